@@ -1,0 +1,53 @@
+"""How two tiles of the same cell relate. Two shapes relate that way exactly if some cell shows it."""
+
+from landtally.functions import integrals, sides, tiles
+from landtally.functions.measures import LEAST_MEASURE
+from landtally.functions.sql import Sql, double, let, sum_over
+
+
+def outlines_meet(tile: Sql, other: Sql) -> Sql:
+    """Whether a side of one tile shares a point with a side of the other."""
+    return f"exists({tiles.sides_near(other, tile)}, o -> exists({tile}.sides, s -> {sides.meet('s', 'o')}))"
+
+
+def starts_inside(tile: Sql, other: Sql, flat_counts: bool = True) -> Sql:
+    """Whether a ring or line of the tile starts inside the other's polygon."""
+    return f"exists({tile}.starts, p -> {'' if flat_counts else 'NOT p.flat AND'} {tiles.encloses(other, 'p.x', 'p.y')})"
+
+
+def meets(tile: Sql, other: Sql) -> Sql:
+    """Whether the shapes share a point: their sides meet, or a ring or line of one is inside the other."""
+    return f"({starts_inside(tile, other)} OR {outlines_meet(tile, other)} OR {starts_inside(other, tile)})"
+
+
+def _common_area(tile: Sql, other: Sql) -> Sql:
+    def ramps(of: Sql) -> Sql:
+        both = f"transform({tiles.closed_sides(of)}, s -> {integrals.ramps('s', tile)})"
+        return f"filter(flatten({both}), r -> {integrals.counts('r')})"
+
+    term = f"IF({integrals.ramps_overlap('a', 'b')}, {integrals.common_area('a', 'b')}, 0D)"
+    return let("other_ramps", ramps(other), sum_over(ramps(tile), "a", sum_over("other_ramps", "b", term)))
+
+
+def _stretches(tile: Sql) -> Sql:
+    forward = f"transform({tile}.sides, s -> {sides.undirected('s')})"
+    return f"filter(transform({forward}, s -> {integrals.stretch('s', tile)}), s -> s.t0 < s.t1)"
+
+
+def _common_length(tile: Sql, other: Sql) -> Sql:
+    term = let("passed", integrals.passage("a", "b"), integrals.length_inside("a", "b", "passed", f"{tile}.south"))
+    edges = f"filter({tiles.closed_sides(other)}, b -> {integrals.bears_on('b', 'a', f'{tile}.south')})"
+    return sum_over(_stretches(tile), "a", sum_over(edges, "b", term))
+
+
+def common_boundary(tile: Sql, other: Sql) -> Sql:
+    """The length of a shape's sides that runs along the sides of another within the cell."""
+    edges = f"filter({other}.sides, b -> {sides.boxes_meet('a', 'b')})"
+    return sum_over(_stretches(tile), "a", sum_over(edges, "b", integrals.length_along("a", "b")))
+
+
+def overlaps(tile: Sql, other: Sql) -> Sql:
+    """Whether a polygon shares positive area, or a line positive length, with the polygon ``other``."""
+    measure = f"IF({tile}.solid, {_common_area(tile, other)}, {_common_length(tile, other)})"
+    nested = f"{starts_inside(tile, other, flat_counts=False)} OR {starts_inside(other, tile, flat_counts=False)}"
+    return f"IF({outlines_meet(tile, other)}, {measure} > {double(LEAST_MEASURE)}, {nested})"

@@ -1,0 +1,89 @@
+"""Tracing the rings of one rebuilt polygon from its fragments, inside a task.
+
+Fragments are straight, meet only at their ends and have their lesser end first. Each has a
+``mask`` with one bit for every operand whose inside changes across it.
+"""
+
+import math
+from collections import defaultdict
+
+import numpy as np
+
+Point = tuple[float, float]
+Ring = list[Point]
+
+_PAIRS_PER_STEP = 2_000_000
+
+
+def _masks_below(x: np.ndarray, y: np.ndarray, fragments: np.ndarray, masks: np.ndarray, skip_own: bool) -> np.ndarray:
+    """Per point, the operands that it is inside of, found by a ray that runs south just east of it."""
+    x1, y1, x2, y2 = fragments.T
+    found = np.zeros(len(x), dtype=masks.dtype)
+    for chunk in np.array_split(np.argsort(x), len(x) * len(masks) // _PAIRS_PER_STEP + 1):
+        if chunk.size:
+            near = np.flatnonzero((np.minimum(x1, x2) <= x[chunk[-1]]) & (np.maximum(x1, x2) > x[chunk[0]]))
+            px, py = x[chunk, None], y[chunk, None]
+            left_of = (x2 - x1)[near] * (py - y1[near]) > (y2 - y1)[near] * (px - x1[near])
+            crossed = ((x1[near] <= px) != (x2[near] <= px)) & (left_of == (x2 > x1)[near])
+            if skip_own:
+                crossed &= near != chunk[:, None]
+            found[chunk] = np.bitwise_xor.reduce(crossed * masks[near], axis=1)
+    return found
+
+
+def _boundary(fragments: np.ndarray, masks: np.ndarray, inside: int) -> dict[Point, list[Point]]:
+    """The fragments with the region on one hand only, as steps that keep it on their left."""
+    middles = (fragments[:, :2] + fragments[:, 2:]) / 2
+    right = _masks_below(*middles.T, fragments, masks, skip_own=True)
+    steps = defaultdict(list)
+    for (x1, y1, x2, y2), on_left, on_right in zip(fragments.tolist(), right ^ masks == inside, right == inside):
+        if on_left:
+            steps[x1, y1].append((x2, y2))
+        elif on_right:
+            steps[x2, y2].append((x1, y1))
+    return steps
+
+
+def _left_turn(before: Point, here: Point, after: Point) -> float:
+    ax, ay, bx, by = here[0] - before[0], here[1] - before[1], after[0] - here[0], after[1] - here[1]
+    return math.atan2(ax * by - ay * bx, ax * bx + ay * by)
+
+
+def _walk(steps: dict[Point, list[Point]]) -> list[Ring]:
+    """Simple rings: turn as far left as possible, and close a ring on coming back to any point."""
+    rings = []
+    for start in sorted(steps):
+        path, visited, before = [start], {start: 0}, start
+        while steps.get(path[-1]):
+            here = path[-1]
+            after = max(steps[here], key=lambda point: _left_turn(before, here, point))
+            steps[here].remove(after)
+            before = here
+            if after in visited:
+                rings.append([*path[visited[after] :], after])
+                while path[-1] != after:
+                    del visited[path.pop()]
+            else:
+                visited[after] = len(path)
+                path.append(after)
+    return rings
+
+
+def _signed_area(ring: Ring) -> float:
+    x, y = (np.array(ring) - ring[0]).T
+    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
+
+
+def _surrounds(outline: Ring, hole: Ring) -> bool:
+    x, y = np.mean(hole[:2], axis=0)[:, None]
+    outline_sides = np.hstack([outline[:-1], outline[1:]])
+    return bool(_masks_below(x, y, outline_sides, np.ones(len(outline_sides), dtype=int), skip_own=False)[0])
+
+
+def trace_polygons(fragments: np.ndarray, masks: np.ndarray, inside: int) -> list[list[Ring]]:
+    """The polygons, each an outline and its holes, of the region within just the operands ``inside``."""
+    rings = sorted((_signed_area(ring), ring) for ring in _walk(_boundary(fragments, masks, inside)))
+    polygons = [[ring] for area, ring in rings if area > 0]
+    for hole in (ring for area, ring in rings if area < 0):
+        next((polygon for polygon in polygons if _surrounds(polygon[0], hole)), []).append(hole)
+    return polygons
