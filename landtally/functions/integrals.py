@@ -61,7 +61,7 @@ def common_area(ramp: Sql, other: Sql) -> Sql:
 
 
 def stretch(side: Sql, tile: Sql) -> Sql:
-    """A side, lesser end first, with the shares ``t0`` to ``t1`` of it that lie in the tile's cell.
+    """A side with the shares ``t0`` to ``t1`` of it that lie in the tile's cell.
 
     A cell owns its west and south edges, so a side along a grid line lies in one cell only.
     """
@@ -104,7 +104,7 @@ def _share_reaching(line: Sql, x: Sql) -> Sql:
 
 
 def passage(line: Sql, edge: Sql) -> Sql:
-    """How a stretch passes a polygon's side.
+    """How a stretch, lesser end first, passes a polygon's side.
 
     ``first`` and ``second`` are the shares at which it reaches the x of the side's ends, ``rise1``
     and ``rise2`` are positive where its own ends are above the side's line, and ``along`` tells

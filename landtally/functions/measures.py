@@ -48,17 +48,11 @@ def length(geom: Sql) -> Sql:
     return sum_over(sides.of_shape(geom), "side", sides.length("side"))
 
 
-def ring_senses(geom: Sql) -> Sql:
-    """Per ring, its area: negative for a clockwise outline or counter-clockwise hole. Per line, 1 if it has length."""
-    of_ring = f"IF(place = 0, 1, -1) * {signed_area('ring')}"
-    sense = f"IF({is_polygon(f'{geom}.type')}, {of_ring}, double(exists(ring, p -> p != ring[0])))"
-    return f"flatten(transform({geom}.pieces, piece -> transform(piece, (ring, place) -> {sense})))"
-
-
-def oriented_sides(geom: Sql, senses: Sql) -> Sql:
-    """All sides of a shape, turned by its ``ring_senses`` so that a polygon lies to their left."""
-    turned = let("path", f"IF({senses}[place] < 0, reverse(ring), ring)", sides.of_path("path"))
-    return f"flatten(transform(flatten({geom}.pieces), (ring, place) -> {turned}))"
+def oriented_sides(geom: Sql) -> Sql:
+    """All sides of a shape, with outlines turned counter-clockwise and holes clockwise."""
+    is_backward = f"{is_polygon(f'{geom}.type')} AND ({signed_area('ring')} < 0) = (place = 0)"
+    turned = let("path", f"IF({is_backward}, reverse(ring), ring)", sides.of_path("path"))
+    return f"flatten(flatten(transform({geom}.pieces, piece -> transform(piece, (ring, place) -> {turned}))))"
 
 
 def centroid(geom: Sql) -> Sql:
@@ -78,5 +72,4 @@ def centroid(geom: Sql) -> Sql:
 
     centre_of_mass = f"IF(mass > {double(LEAST_MEASURE)}, {record(x=mean('x'), y=mean('y'))}, origin)"
     weighed = let("weights", weights, let("mass", sum_over("weights", "weight", "weight"), centre_of_mass))
-    edges = let("senses", ring_senses(geom), oriented_sides(geom, "senses"))
-    return let("origin", f"{geom}.pieces[0][0][0]", let("edges", edges, weighed))
+    return let("origin", f"{geom}.pieces[0][0][0]", let("edges", oriented_sides(geom), weighed))

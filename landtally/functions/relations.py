@@ -1,18 +1,25 @@
 """How two tiles of the same cell relate. Two shapes relate that way exactly if some cell shows it."""
 
 from landtally.functions import integrals, sides, tiles
-from landtally.functions.measures import LEAST_MEASURE
-from landtally.functions.sql import Sql, double, let, sum_over
+from landtally.functions.sql import Sql, double, let, record, sum_over
+
+# Ground is probed this far beside a side, and only along bits of it that are this long.
+_BESIDE_M = 1e-8
+_SHORTEST_BIT_M = 1e-6
+
+
+def _sides_near(tile: Sql, other: Sql) -> Sql:
+    return f"filter({tile}.sides, n -> {tiles.is_near('n', other)})"
 
 
 def outlines_meet(tile: Sql, other: Sql) -> Sql:
     """Whether a side of one tile shares a point with a side of the other."""
-    return f"exists({tiles.sides_near(other, tile)}, o -> exists({tile}.sides, s -> {sides.meet('s', 'o')}))"
+    return f"exists({_sides_near(other, tile)}, o -> exists({tile}.sides, s -> {sides.meet('s', 'o')}))"
 
 
-def starts_inside(tile: Sql, other: Sql, flat_counts: bool = True) -> Sql:
+def starts_inside(tile: Sql, other: Sql) -> Sql:
     """Whether a ring or line of the tile starts inside the other's polygon."""
-    return f"exists({tile}.starts, p -> {'' if flat_counts else 'NOT p.flat AND'} {tiles.encloses(other, 'p.x', 'p.y')})"
+    return f"({other}.solid AND exists({tile}.starts, p -> {tiles.encloses(other, 'p.x', 'p.y')}))"
 
 
 def meets(tile: Sql, other: Sql) -> Sql:
@@ -20,34 +27,38 @@ def meets(tile: Sql, other: Sql) -> Sql:
     return f"({starts_inside(tile, other)} OR {outlines_meet(tile, other)} OR {starts_inside(other, tile)})"
 
 
-def _common_area(tile: Sql, other: Sql) -> Sql:
-    def ramps(of: Sql) -> Sql:
-        both = f"transform({tiles.closed_sides(of)}, s -> {integrals.ramps('s', tile)})"
-        return f"filter(flatten({both}), r -> {integrals.counts('r')})"
-
-    term = f"IF({integrals.ramps_overlap('a', 'b')}, {integrals.common_area('a', 'b')}, 0D)"
-    return let("other_ramps", ramps(other), sum_over(ramps(tile), "a", sum_over("other_ramps", "b", term)))
-
-
-def _stretches(tile: Sql) -> Sql:
-    forward = f"transform({tile}.sides, s -> {sides.undirected('s')})"
-    return f"filter(transform({forward}, s -> {integrals.stretch('s', tile)}), s -> s.t0 < s.t1)"
-
-
-def _common_length(tile: Sql, other: Sql) -> Sql:
-    term = let("passed", integrals.passage("a", "b"), integrals.length_inside("a", "b", "passed", f"{tile}.south"))
-    edges = f"filter({tiles.closed_sides(other)}, b -> {integrals.bears_on('b', 'a', f'{tile}.south')})"
-    return sum_over(_stretches(tile), "a", sum_over(edges, "b", term))
+def enters(tile: Sql, other: Sql) -> Sql:
+    """Whether a polygon shares area, or a line length, with the polygon ``other``. Slow unless they meet.
+
+    Common ground lies beside some side of one of them. Each side is cut where the other shape or the
+    cell's edge may cross it, and the ground is probed on both hands of the middle of each bit. For a
+    line this makes a stretch along the boundary count.
+    """
+    edges = ", ".join(
+        f"try_divide({tile}.{edge} + {far} - s.{axis}1, s.{axis}2 - s.{axis}1)"
+        for axis, edge in (("x", "west"), ("y", "south"))
+        for far in ("0", f"{tile}.size")
+    )
+    crossings = f"transform(filter(way.across, o -> {sides.boxes_meet('s', 'o')}), o -> {sides.crossing_share('s', 'o')})"
+    cuts = f"sort_array(filter(concat(array(0D, 1D, {edges}), {crossings}), share -> share >= 0 AND share <= 1))"
+
+    middle = "(cuts[i - 1] + cuts[i]) / 2"
+    probe = record(
+        x=f"{sides.x_at('s', middle)} - hand * {sides.dy('s')} / span", y=f"{sides.y_at('s', middle)} + hand * {sides.dx('s')} / span"
+    )
+    offsets = f"p.x - {tile}.west, p.y - {tile}.south"
+    in_both = f"""least({offsets}) >= 0 AND greatest({offsets}) <= {tile}.size
+        AND forall(array({other}, {tile}), either -> NOT either.solid OR {tiles.encloses("either", "p.x", "p.y")})"""
+    probed = f"exists(array({double(_BESIDE_M)}, {double(-_BESIDE_M)}), hand -> {let('p', probe, in_both)})"
+    some_bit = f"exists(sequence(1, size(cuts) - 1), i -> (cuts[i] - cuts[i - 1]) * span > {double(_SHORTEST_BIT_M)} AND {probed})"
+
+    ways = f"array({record(along=f'{tile}.sides', across='nearby')}, {record(along='nearby', across=f'{tile}.sides')})"
+    some_side = f"exists(way.along, s -> {let('span', sides.span('s'), let('cuts', cuts, some_bit))})"
+    return let("nearby", _sides_near(other, tile), f"exists(slice({ways}, 1, IF({tile}.solid, 2, 1)), way -> {some_side})")
 
 
 def common_boundary(tile: Sql, other: Sql) -> Sql:
     """The length of a shape's sides that runs along the sides of another within the cell."""
+    stretches = f"filter(transform({tile}.sides, s -> {integrals.stretch('s', tile)}), s -> s.t0 < s.t1)"
     edges = f"filter({other}.sides, b -> {sides.boxes_meet('a', 'b')})"
-    return sum_over(_stretches(tile), "a", sum_over(edges, "b", integrals.length_along("a", "b")))
-
-
-def overlaps(tile: Sql, other: Sql) -> Sql:
-    """Whether a polygon shares positive area, or a line positive length, with the polygon ``other``."""
-    measure = f"IF({tile}.solid, {_common_area(tile, other)}, {_common_length(tile, other)})"
-    nested = f"{starts_inside(tile, other, flat_counts=False)} OR {starts_inside(other, tile, flat_counts=False)}"
-    return f"IF({outlines_meet(tile, other)}, {measure} > {double(LEAST_MEASURE)}, {nested})"
+    return sum_over(stretches, "a", sum_over(edges, "b", integrals.length_along("a", "b")))

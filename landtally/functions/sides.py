@@ -57,13 +57,14 @@ def cross(side: Sql, x: Sql, y: Sql) -> Sql:
     return f"({dx(side)} * ({y} - {side}.y1) - {dy(side)} * ({x} - {side}.x1))"
 
 
-def _span(side: Sql) -> Sql:
+def span(side: Sql) -> Sql:
+    """The side's width plus its height."""
     return f"(abs({dx(side)}) + abs({dy(side)}))"
 
 
 def turn(side: Sql, x: Sql, y: Sql) -> Sql:
     """1 for a point left of the side's line, -1 for one right of it, 0 for one on it."""
-    noise = f"{double(2 * COORDINATE_NOISE_M)} * {_span(side)} + 1e-300D"
+    noise = f"{double(2 * COORDINATE_NOISE_M)} * {span(side)} + 1e-300D"
     return f"signum(rint({cross(side, x, y)} / ({noise})))"
 
 
@@ -74,8 +75,8 @@ def _straddle(side: Sql, other: Sql) -> Sql:
 
 def in_box(side: Sql, xmin: Sql, ymin: Sql, xmax: Sql, ymax: Sql) -> Sql:
     """Whether the side's bounding box shares a point with the given one."""
-    return f"""(({side}.x1 <= {xmax} OR {side}.x2 <= {xmax}) AND ({side}.x1 >= {xmin} OR {side}.x2 >= {xmin})
-        AND ({side}.y1 <= {ymax} OR {side}.y2 <= {ymax}) AND ({side}.y1 >= {ymin} OR {side}.y2 >= {ymin}))"""
+    return f"""(least({side}.x1, {side}.x2) <= {xmax} AND greatest({side}.x1, {side}.x2) >= {xmin}
+        AND least({side}.y1, {side}.y2) <= {ymax} AND greatest({side}.y1, {side}.y2) >= {ymin})"""
 
 
 def boxes_meet(side: Sql, other: Sql) -> Sql:
@@ -102,9 +103,9 @@ def collinear(side: Sql, other: Sql) -> Sql:
 
     def on_line_of(line: Sql, ends: Sql) -> Sql:
         offsets = ", ".join(f"abs({cross(line, f'{ends}.x{end}', f'{ends}.y{end}')})" for end in "12")
-        return f"greatest({offsets}) <= {double(COORDINATE_NOISE_M)} * {_span(line)}"
+        return f"greatest({offsets}) <= {double(COORDINATE_NOISE_M)} * {span(line)}"
 
-    return f"IF({_span(side)} >= {_span(other)}, {on_line_of(side, other)}, {on_line_of(other, side)})"
+    return f"IF({span(side)} >= {span(other)}, {on_line_of(side, other)}, {on_line_of(other, side)})"
 
 
 def holds(side: Sql, x: Sql, y: Sql) -> Sql:

@@ -2,10 +2,8 @@
 
 A tile is a struct of
 
-* ``sides``: the shape's sides that reach the cell, uncut; outlines run counter-clockwise and
-  holes clockwise;
-* ``starts``: ``x`` and ``y`` of the rings or lines that start in the cell, and whether each is
-  ``flat``: a ring without area or a line without length;
+* ``sides``: the shape's sides that reach the cell, uncut;
+* ``starts``: the first points of the rings or lines that start in the cell;
 * ``solid``: true for a polygon, false for a line;
 * ``base``: how often the sides that were left out wind around the cell;
 * ``west``, ``south``, ``size``: the cell;
@@ -18,77 +16,75 @@ inside a polygon thus has a tile with no sides and a base of 1, however detailed
 """
 
 from landtally.functions import sides
-from landtally.functions.measures import LEAST_MEASURE, oriented_sides, ring_senses
 from landtally.functions.sql import Sql, double, let, record
 from landtally.functions.wkt import is_polygon
 
+FIELDS = ("sides", "starts", "solid", "base", "west", "south", "size", "xmin", "ymin", "xmax", "ymax")
+
 # Sides this close to a cell are kept in its tile, so that rounding never drops one that touches it.
 _SLACK_M = 1e-6
 
-FIELDS = ("sides", "starts", "solid", "base", "west", "south", "size", "xmin", "ymin", "xmax", "ymax")
-
 
-def _changed(tile: Sql, **changes: Sql) -> Sql:
-    return record(**{field: changes.get(field, f"{tile}.{field}") for field in FIELDS})
+def starts_of(geom: Sql) -> Sql:
+    return f"transform(flatten({geom}.pieces), path -> path[0])"
 
 
 def whole(geom: Sql) -> Sql:
     """A whole shape as one tile, whose cell is a square around it."""
-    start = record(x="ring[0].x", y="ring[0].y", flat=f"abs(senses[place]) <= {double(LEAST_MEASURE)}")
-    tile = _changed(
-        geom,
-        sides=oriented_sides(geom, "senses"),
-        starts=f"transform(flatten({geom}.pieces), (ring, place) -> {start})",
+    return record(
+        sides=sides.of_shape(geom),
+        starts=starts_of(geom),
         solid=is_polygon(f"{geom}.type"),
         base="0",
         west=f"{geom}.xmin",
         south=f"{geom}.ymin",
         size=f"greatest({geom}.xmax - {geom}.xmin, {geom}.ymax - {geom}.ymin) + 1",
+        **{edge: f"{geom}.{edge}" for edge in ("xmin", "ymin", "xmax", "ymax")},
     )
-    return let("senses", ring_senses(geom), tile)
 
 
-def band(tile: Sql, south: Sql, size: Sql, reach: float) -> Sql:
-    """The part of a ``whole`` tile in one row of cells, with the sides that come within ``reach``."""
-    low, high = f"{south} - {double(reach + _SLACK_M)}", f"{south} + {size} + {double(reach + _SLACK_M)}"
-    in_row = f"filter({tile}.sides, s -> (s.y1 <= {high} OR s.y2 <= {high}) AND (s.y1 >= {low} OR s.y2 >= {low}))"
-    part = _changed(
-        tile,
-        sides="row_sides",
-        south=south,
-        xmin="array_min(concat(row_sides.x1, row_sides.x2))",
-        xmax="array_max(concat(row_sides.x1, row_sides.x2))",
+def band(geom: Sql, all_sides: Sql, south: Sql, size: float, reach: float) -> Sql:
+    """The part of a shape in one row of cells, with those of ``all_sides`` that come within ``reach`` of the row."""
+    low, high = f"{south} - {double(reach + _SLACK_M)}", f"{south} + {double(size + reach + _SLACK_M)}"
+    in_row = f"filter({all_sides}, s -> least(s.y1, s.y2) <= {high} AND greatest(s.y1, s.y2) >= {low})"
+    part = record(
+        sides="kept",
+        starts=starts_of(geom),
+        solid=is_polygon(f"{geom}.type"),
+        xmin=f"IF(fits, {geom}.xmin, array_min(concat(kept.x1, kept.x2))) - {double(reach)}",
+        ymin=f"greatest({geom}.ymin - {double(reach)}, {south})",
+        xmax=f"IF(fits, {geom}.xmax, array_max(concat(kept.x1, kept.x2))) + {double(reach)}",
+        ymax=f"least({geom}.ymax + {double(reach)}, {south} + {double(size)})",
+        fits="fits",
     )
-    return f"IF({tile}.ymin >= {south} AND {tile}.ymax <= {high}, {tile}, {let('row_sides', in_row, part)})"
-
-
-def cut(tile: Sql, west: Sql, south: Sql, size: Sql, reach: float = 0.0) -> Sql:
-    """The tile of a smaller cell within a tile or band, with the sides that come within ``reach``."""
-    margin = double(reach + _SLACK_M)
-    east, north = f"({west} + {size})", f"({south} + {size})"
-    box = (f"{west} - {margin}", f"{south} - {margin}", f"{east} + {margin}", f"{north} + {margin}")
-    off_centre = sides.cross("s", f"({west} + {size} / 2)", f"({south} + {size} / 2)")
-    reaches = f"""{sides.in_box("s", *box)}
-        AND abs({off_centre}) <= (abs({sides.dx("s")}) + abs({sides.dy("s")})) * ({size} / 2 + {margin})"""
-    left_out = f"{winding(tile, west, south)} - {_path_crossings('kept', south, west, south)}"
-    part = _changed(
-        tile,
+    fits = f"{geom}.ymin >= {south} AND {geom}.ymax < {south} + {double(size)}"
+    return let("fits", fits, let("kept", f"IF(fits, {all_sides}, {in_row})", part))
+
+
+def cut(of_band: Sql, west: Sql, south: Sql, size: float, reach: float) -> Sql:
+    """The tile of one cell of a band, with the sides that come within ``reach`` of the cell."""
+    east, north, margin = f"{west} + {double(size)}", f"{south} + {double(size)}", reach + _SLACK_M
+    off_centre = sides.cross("s", f"{west} + {double(size / 2)}", f"{south} + {double(size / 2)}")
+    reaches = f"""least(s.x1, s.x2) <= {west} + {double(size + margin)} AND greatest(s.x1, s.x2) >= {west} - {double(margin)}
+        AND abs({off_centre}) <= {sides.span("s")} * {double(size / 2 + margin)}"""
+    crosses_to_the_west = f"(s.y1 < {south}) != (s.y2 < {south}) AND ({sides.cross('s', west, south)} > 0) = (s.y2 < s.y1)"
+    turns = f"aggregate(listed, 0, (so_far, s) -> IF({crosses_to_the_west}, so_far + IF(s.y2 < s.y1, 1, -1), so_far))"
+    left_out = let("turns", f"transform(array({of_band}.sides, kept), listed -> {turns})", "turns[0] - turns[1]")
+    tile = record(
         sides="kept",
-        starts=f"filter({tile}.starts, p -> p.x >= {west} AND p.x < {east} AND p.y >= {south} AND p.y < {north})",
-        base=f"IF({tile}.solid, {left_out}, 0)",
+        starts=f"filter({of_band}.starts, p -> p.x >= {west} AND p.x < {east} AND p.y >= {south} AND p.y < {north})",
+        solid=f"{of_band}.solid",
+        base=f"IF({of_band}.solid AND NOT {of_band}.fits, {left_out}, 0)",
         west=west,
         south=south,
-        size=size,
-        xmin=f"greatest({tile}.xmin - {double(reach)}, {west})",
-        ymin=f"greatest({tile}.ymin - {double(reach)}, {south})",
-        xmax=f"least({tile}.xmax + {double(reach)}, {east})",
-        ymax=f"least({tile}.ymax + {double(reach)}, {north})",
+        size=double(size),
+        xmin=f"greatest({of_band}.xmin, {west})",
+        ymin=f"{of_band}.ymin",
+        xmax=f"least({of_band}.xmax, {east})",
+        ymax=f"{of_band}.ymax",
     )
-    general = let("kept", f"filter({tile}.sides, s -> {reaches})", part)
-    if reach:
-        return general
-    fits = f"{tile}.xmin > {west} AND {tile}.ymin > {south} AND {tile}.xmax < {east} AND {tile}.ymax < {north}"
-    return f"IF({fits}, {_changed(tile, west=west, south=south, size=size)}, {general})"
+    is_whole = f"{of_band}.xmin >= {west} AND {of_band}.xmax < {east}"
+    return let("kept", f"IF({is_whole}, {of_band}.sides, filter({of_band}.sides, s -> {reaches}))", tile)
 
 
 def is_occupied(tile: Sql) -> Sql:
@@ -96,30 +92,14 @@ def is_occupied(tile: Sql) -> Sql:
     return f"(size({tile}.sides) > 0 OR {tile}.base % 2 != 0)"
 
 
-def framed_by_cell(tile: Sql) -> Sql:
-    """The tile with its box widened to the whole cell, so that all tiles of a cell share one frame."""
-    west, south = f"{tile}.west", f"{tile}.south"
-    return _changed(tile, xmin=west, ymin=south, xmax=f"{west} + {tile}.size", ymax=f"{south} + {tile}.size")
-
-
-def _path_crossings(of_sides: Sql, south: Sql, x: Sql, y: Sql) -> Sql:
-    """Signed crossings of sides with the path from a point down to ``south`` and then west."""
-    first_below, second_below = f"int(w.y1 < {south})", f"int(w.y2 < {south})"
-    return f"""aggregate({of_sides}, 0, (turns, w) -> CASE
-        WHEN w.x1 > {x} AND w.x2 > {x} THEN turns
-        WHEN w.x2 > {x} THEN turns + int({sides.cross("w", x, y)} > 0) - {first_below}
-        WHEN w.x1 > {x} THEN turns + {second_below} - int({sides.cross("w", x, y)} < 0)
-        ELSE turns + {second_below} - {first_below} END)"""
-
-
-def winding(tile: Sql, x: Sql, y: Sql) -> Sql:
-    """How often a polygon winds around a point of the cell."""
-    return f"({tile}.base + {_path_crossings(f'{tile}.sides', f'{tile}.south', x, y)})"
-
-
 def encloses(tile: Sql, x: Sql, y: Sql) -> Sql:
-    """Whether a point of the cell is inside by the even-odd rule; on the boundary it may go either way."""
-    return f"({tile}.solid AND {winding(tile, x, y)} % 2 != 0)"
+    """Whether a point of the cell is inside a polygon by the even-odd rule; on the boundary it may go either way."""
+    first_below, second_below = f"(w.y1 < {tile}.south)", f"(w.y2 < {tile}.south)"
+    is_above = f"(({sides.cross('w', x, y)} > 0) = (w.x1 < w.x2))"
+    return f"""aggregate({tile}.sides, {tile}.base % 2 != 0, (inside, w) -> CASE
+        WHEN (w.x1 > {x}) != (w.x2 > {x}) THEN inside != ({is_above} != IF(w.x1 < w.x2, {first_below}, {second_below}))
+        WHEN w.x1 > {x} THEN inside
+        ELSE inside != ({first_below} != {second_below}) END)"""
 
 
 def boxes_meet(tile: Sql, other: Sql) -> Sql:
@@ -128,11 +108,10 @@ def boxes_meet(tile: Sql, other: Sql) -> Sql:
         AND {tile}.ymin <= {other}.ymax AND {other}.ymin <= {tile}.ymax)"""
 
 
-def sides_near(tile: Sql, box: Sql, reach: float = 0.0) -> Sql:
-    """The sides of a tile that may come within ``reach`` of the box of another."""
-    margin = double(reach + _SLACK_M)
-    low, high = [f"{box}.{axis}min - {margin}" for axis in "xy"], [f"{box}.{axis}max + {margin}" for axis in "xy"]
-    return f"filter({tile}.sides, n -> {sides.in_box('n', *low, *high)})"
+def is_near(side: Sql, tile: Sql, reach: float = 0.0) -> Sql:
+    """False for a side that cannot come within ``reach`` of the tile's box."""
+    shrink, grow = (f" {sign} {double(reach + _SLACK_M)}" if reach else "" for sign in "-+")
+    return sides.in_box(side, f"{tile}.xmin{shrink}", f"{tile}.ymin{shrink}", f"{tile}.xmax{grow}", f"{tile}.ymax{grow}")
 
 
 def closed_sides(tile: Sql) -> Sql:

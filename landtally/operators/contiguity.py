@@ -53,7 +53,7 @@ def with_contiguous_group(polygons: DataFrame, key: str, name: str) -> DataFrame
     Where polygons pile up, most are first linked through points that they have in common, so only
     the stragglers are compared with the pile. ``polygons`` is read twice.
     """
-    tiled = checkpoint(tile_shapes(polygons.selectExpr(f"{key} AS node", "geom"), FEATURE_CELL_M))
+    tiled = checkpoint(tile_shapes(polygons.selectExpr(f"{key} AS node", "geom"), FEATURE_CELL_M, oriented=False))
     loads = tiled.groupBy(*CELL).count().where(f"count > {CROWDED_CELL_ROWS.of(polygons.sparkSession)}")
     crowded, measured = checkpoint_measured(loads, cells="count(*)")
     if measured["cells"]:

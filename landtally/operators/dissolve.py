@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landtally.functions import integrals, tiles
 from landtally.functions.sql import double, record
 from landtally.limits import CROWDED_CELL_ROWS
-from landtally.operators.frames import columns_except, derive, derive_once, named, union_all
+from landtally.operators.frames import columns_except, derive, named, union_all
 from landtally.operators.loops import Loop
 from landtally.operators.overlay import each_ramp
 from landtally.operators.shapes import CELL, Box, tile_shapes
@@ -90,9 +90,10 @@ def _merge(strips: DataFrame, *within: str) -> DataFrame:
 def _as_strips(shapes: DataFrame, extent: Box) -> DataFrame:
     """One row per polygon and cell, with its ``ramps`` in the frame of the whole cell."""
     owner = columns_except(shapes, "geom")
-    tiled = derive(tile_shapes(shapes, FEATURE_CELL_M, extent=extent), tile=tiles.framed_by_cell("tile"))
+    tiled = Loop(tile_shapes(shapes, FEATURE_CELL_M, extent=extent)).unpack("tile", tiles.FIELDS)
+    cell = {"xmin": "tile.west", "xmax": "tile.west + tile.size", "ymax": "tile.south + tile.size", "south": "tile.south"}
     ramp = record(**{field: f"ramp.{field}" for field in integrals.RAMP_FIELDS})
-    ramps = each_ramp(Loop(tiled).unpack("tile", tiles.FIELDS), "ramp", "tile", "tile").select(*owner, *CELL, ramp=ramp)
+    ramps = each_ramp(tiled.let("frame", record(**cell), tuple(cell)), "ramp", "tile", "frame").select(*owner, *CELL, ramp=ramp)
     listed = ramps.groupBy(*owner, *CELL).agg(*named(ramps=f"CAST(collect_list(ramp) AS {_RAMPS_TYPE})"))
     return listed.selectExpr(*CELL, "0D AS strip_lo", f"{double(FEATURE_CELL_M)} AS strip_hi", "ramps")
 
@@ -130,15 +131,17 @@ def covered_area(shapes: DataFrame, zones: ZoneIndex) -> DataFrame:
     """The zones' columns and ``covered_m2``: their area under at least one of the polygons."""
     size, cells_per_zone_cell = double(FEATURE_CELL_M), double(zones.cell_size / FEATURE_CELL_M)
     west, south = f"cell_x * {size}", f"cell_y * {size}"
-    frame = {"south": south, "xmin": west, "ymin": south, "xmax": f"{west} + {size}", "ymax": f"{south} + {size}"}
+    box = {"xmin": west, "ymin": south, "xmax": f"{west} + {size}", "ymax": f"{south} + {size}"}
     unions = _dissolve(_as_strips(shapes, zones.extent)).selectExpr(
         "ramps",
-        f"{record(**frame)} AS tile",
+        f"{record(**box)} AS tile",
         *(f"floor({axis} / {cells_per_zone_cell}) AS {axis}" for axis in CELL),
     )
-    pairs = derive_once(zones.pair_tiles(unions), zone=tiles.cut("other", "tile.xmin", "tile.south", size))
+    # The zone's ramps may reach down to the south edge of its own, larger cell; the union's never do.
+    frame = {"xmin": "tile.xmin", "xmax": "tile.xmax", "ymax": "tile.ymax", "south": "other.south"}
+    pairs = Loop(derive(zones.pair_tiles(unions), frame=record(**frame))).unpack("frame", tuple(frame))
     terms = (
-        each_ramp(Loop(pairs).unpack("tile", tuple(frame)).unpack("zone", tiles.FIELDS), "theirs", "zone", "tile")
+        each_ramp(pairs.unpack("other", tiles.FIELDS), "theirs", "other", "frame")
         .each("ours", "ramps", integrals.RAMP_FIELDS)
         .where(integrals.ramps_overlap("ours", "theirs"))
         .select(*zones.columns, term=integrals.common_area("ours", "theirs"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from landtally.functions import measures, sides
+from landtally.functions import measures, sides, tiles
 from landtally.functions.sql import double, record
 from landtally.operators.frames import columns_except, derive_once, named
 from landtally.operators.loops import Loop
@@ -21,9 +21,7 @@ def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
     loop = over_tiles(derive_once(pairs, meets=MEETS))
     loop = loop.each("theirs", f"IF(meets, array({stand_in}), other.sides)", sides.FIELDS)
     if reach is not None:
-        margin = double(reach + 2 * sides.COORDINATE_NOISE_M)
-        low, high = [f"tile.{axis}min - {margin}" for axis in "xy"], [f"tile.{axis}max + {margin}" for axis in "xy"]
-        loop = loop.where(sides.in_box("theirs", *low, *high))
+        loop = loop.where(tiles.is_near("theirs", "tile", reach))
     loop = (
         loop.each("ours", f"IF(meets, array({stand_in}), tile.sides)", sides.FIELDS)
         .let("outward", record(squared=sides.squared_distance_to_ends("ours", "theirs")), ["squared"])
@@ -33,7 +31,8 @@ def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
     least = gaps.groupBy(*keys).agg(*named(distance="sqrt(min(squared))"))
     if reach is None:
         return least
-    return least.where(f"distance <= {margin}").selectExpr(*keys, f"least(distance, {double(reach)}) AS distance")
+    within = least.where(f"distance <= {double(reach + 2 * sides.COORDINATE_NOISE_M)}")
+    return within.selectExpr(*keys, f"least(distance, {double(reach)}) AS distance")
 
 
 def greatest_offset(pairs: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def named(**expressions: Sql) -> list[Column]:
 
 def derive(rows: DataFrame, **expressions: Sql) -> DataFrame:
     """Add or replace columns."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    columns = {name: f"`{name}`" for name in rows.columns}
+    columns.update({name: f"{text} AS `{name}`" for name, text in expressions.items()})
+    return rows.selectExpr(*columns.values())
 
 
 def derive_once(rows: DataFrame, **expressions: Sql) -> DataFrame:

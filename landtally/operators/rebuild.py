@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.functions import relations, sides, wkt
+from landtally.functions import relations, sides, tiles, wkt
 from landtally.functions.sql import Sql, record
 from landtally.operators.crossings import crossing_point, each_close_pair
 from landtally.operators.frames import columns_except, derive, derive_once, named
@@ -91,15 +91,20 @@ def repair(shapes: DataFrame) -> DataFrame:
 def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     """Polygons cut to each zone they overlap: their columns, ``zone_id``, ``common_m2`` and the cut ``geom``.
 
-    ``key`` identifies a row of ``shapes``. A polygon that no boundary of the zone passes through or
-    touches is returned as it is.
+    ``key`` identifies a row of ``shapes``. A polygon that lies wholly inside the zone, clear of its
+    boundary, is returned as it is.
     """
     shapes, zones = checkpoint(shapes), zones.select("zone_id", "geom")
     keys = [key, "zone_id"]
     pairs = ZoneIndex(zones).pair_shapes(shapes.select(key, "geom"))
     disturbed = f"{relations.outlines_meet('tile', 'other')} OR {relations.starts_inside('other', 'tile')}"
-    contacts = pairs.where(disturbed).selectExpr(*keys, "true AS is_cut").distinct()
-    overlaps = checkpoint(common_area(pairs).join(contacts, keys, "left").join(shapes.hint("merge"), key))
+    enclosed = f"size(filter(tile.starts, p -> {tiles.encloses('other', 'p.x', 'p.y')}))"
+    contacts = pairs.groupBy(*keys).agg(*named(is_disturbed=f"bool_or({disturbed})", rings_inside=f"sum({enclosed})"))
+    judged = derive(
+        common_area(pairs).join(contacts, keys).join(shapes.hint("merge"), key),
+        is_cut="is_disturbed OR rings_inside < size(flatten(geom.pieces))",
+    )
+    overlaps = checkpoint(judged.drop("is_disturbed", "rings_inside"))
 
     # Rays run south, so the zone's sides under and across a polygon's box decide what is inside it.
     outlines = broadcast_if_small(zones.selectExpr("zone_id", f"{sides.of_shape('geom')} AS zone_sides"))
@@ -107,4 +112,4 @@ def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     to_cut = lookup_join(overlaps.where("is_cut").drop("is_cut"), outlines, ["zone_id"])
     carried = columns_except(to_cut, "geom", "zone_sides")
     cut = _common_ground(to_cut, carried, sides.of_shape("geom"), f"filter(zone_sides, s -> {deciding})")
-    return overlaps.where("is_cut IS NULL").drop("is_cut").unionByName(cut)
+    return overlaps.where("NOT is_cut").drop("is_cut").unionByName(cut)

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from landtally.functions import tiles, wkt
+from landtally.functions import measures, sides, tiles, wkt
 from landtally.functions.sql import Sql, clamp, double, let, record
 from landtally.operators.frames import columns_except, derive, derive_once, named
 
@@ -56,35 +56,40 @@ def cells_between(start: Sql, end: Sql, cell_size: float, low: float, high: floa
     return f"sequence({first}, {last})"
 
 
-def _cells_along(tile: Sql, axis: str, cell_size: float, reach: float, extent: Box) -> Sql:
-    low, high = getattr(extent, f"{axis}min"), getattr(extent, f"{axis}max")
-    margin = double(reach)
-    return cells_between(f"{tile}.{axis}min - {margin}", f"{tile}.{axis}max + {margin}", cell_size, low, high)
-
-
 def tile_shapes(
-    shapes: DataFrame, cell_size: float, *, reach: float = 0.0, extent: Box = EARTH, outer: bool = False
+    shapes: DataFrame,
+    cell_size: float,
+    *,
+    reach: float = 0.0,
+    extent: Box = EARTH,
+    oriented: bool = True,
+    outer: bool = False,
 ) -> DataFrame:
     """Replace ``geom`` by one ``cell_x``, ``cell_y`` and ``tile`` row per cell that the shape occupies.
 
     Shapes are cut into rows of cells and then into cells, without a shuffle. With ``reach`` a shape
-    also occupies the cells within that distance. Cells outside ``extent`` are not produced. With
-    ``outer`` every input row yields at least one row, whose cell and tile may be null.
+    also occupies the cells within that distance. Cells outside ``extent`` are not produced. Overlaps
+    can be measured only between ``oriented`` tiles. With ``outer`` every input row yields at least
+    one row, whose cell and tile may be null.
     """
     carried = columns_except(shapes, "geom")
     unpack = "inline_outer" if outer else "inline"
-    size = double(cell_size)
-
-    band = record(cell_y="row_number", band=tiles.band("uncut", f"(row_number * {size})", size, reach))
-    bands = f"""filter(
-        transform({_cells_along("uncut", "y", cell_size, reach, extent)}, row_number -> {band}),
-        candidate -> size(candidate.band.sides) > 0)"""
-    banded = shapes.selectExpr(*carried, f"{unpack}(IF(geom IS NULL, NULL, {let('uncut', tiles.whole('geom'), bands)}))")
-
-    tile = tiles.cut("band", "corner.x", "corner.y", size, reach)
-    corner = record(x=f"column_number * {size}", y=f"cell_y * {size}")
-    cell = record(cell_x="column_number", tile=let("corner", corner, tile))
-    cells = f"""filter(
-        transform({_cells_along("band", "x", cell_size, reach, extent)}, column_number -> {cell}),
-        candidate -> {tiles.is_occupied("candidate.tile")})"""
-    return banded.selectExpr(*carried, "cell_y", f"{unpack}(IF(band IS NULL, NULL, {cells}))")
+    size, margin = double(cell_size), double(reach)
+
+    rows = cells_between(f"geom.ymin - {margin}", f"geom.ymax + {margin}", cell_size, extent.ymin, extent.ymax)
+    band = let("south", f"number * {size}", tiles.band("geom", "all_sides", "south", cell_size, reach))
+    bands = let(
+        "all_sides",
+        measures.oriented_sides("geom") if oriented else sides.of_shape("geom"),
+        f"filter(transform({rows}, number -> {record(cell_y='number', band=band)}), it -> size(it.band.sides) > 0)",
+    )
+    banded = shapes.selectExpr(*carried, f"{unpack}({let('geom', 'geom', f'IF(geom IS NULL, NULL, {bands})')})")
+
+    columns = cells_between("band.xmin", "band.xmax", cell_size, extent.xmin, extent.xmax)
+    tile = let("west", f"number * {size}", tiles.cut("band", "west", "south", cell_size, reach))
+    cells = let(
+        "south",
+        f"cell_y * {size}",
+        f"filter(transform({columns}, number -> {record(cell_x='number', tile=tile)}), it -> {tiles.is_occupied('it.tile')})",
+    )
+    return banded.selectExpr(*carried, "cell_y", f"{unpack}({let('band', 'band', f'IF(band IS NULL, NULL, {cells})')})")

@@ -26,7 +26,8 @@ ZONE_CELL_M = 16384.0
 FEATURE_CELL_M = 1024.0
 
 MEETS = relations.meets("tile", "other")
-OVERLAPS = relations.overlaps("tile", "other")
+ENTERS = relations.enters("tile", "other")
+OVERLAPS = f"({MEETS} AND {ENTERS})"
 
 _BOXES_MEET = tiles.boxes_meet("tile", "other")
 _CROWDED_CELL_BYTES = 64
@@ -165,7 +166,7 @@ class ZoneIndex:
         """
         identity = columns_except(features, "geom")
         if self.is_broadcast:
-            tiled = tile_shapes(features, self.cell_size, extent=self.extent, outer=True)
+            tiled = tile_shapes(features, self.cell_size, extent=self.extent, oriented=False, outer=True)
             matches = self._join_broadcast(tiled, relation, "left")
         else:
             matches = union_all([self.pair_shapes(features).where(relation), features.select(*identity)])

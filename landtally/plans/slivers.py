@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.functions import measures, rules, sides, wkt
+from landtally.functions import measures, rules, sides, tiles, wkt
 from landtally.functions.sql import double, record
 from landtally.operators.crossings import self_crossings
 from landtally.operators.frames import derive, named
@@ -34,13 +34,11 @@ def _with_overlaps(polygons: DataFrame, index: ZoneIndex, tolerance: float) -> D
 
 def _snapped(suspicious: DataFrame, index: ZoneIndex, tolerance: float) -> DataFrame:
     """The polygons, as ``geom``, drawn onto the nearby sides of their suspect zones."""
-    margin = double(tolerance)
-    low, high = [f"tile.{axis}min - {margin}" for axis in "xy"], [f"tile.{axis}max + {margin}" for axis in "xy"]
     pairs = index.pair_shapes(suspicious.select(*_FEATURE, "suspects", "geom")).where(f"array_contains(suspects, {_ZONE})")
     guides = (
         over_tiles(pairs)
         .each("guide", "other.sides", sides.FIELDS)
-        .where(sides.in_box("guide", *low, *high))
+        .where(tiles.is_near("guide", "tile", tolerance))
         .select(*_FEATURE, guide=record(**{field: f"guide.{field}" for field in sides.FIELDS}))
         .groupBy(*_FEATURE)
         .agg(*named(guides="collect_set(guide)"))

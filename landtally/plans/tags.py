@@ -7,7 +7,7 @@ from landtally.functions.measures import LEAST_MEASURE
 from landtally.functions.sql import double
 from landtally.operators.frames import derive, derive_once, named, union_all
 from landtally.operators.shapes import readable, with_geometry
-from landtally.operators.spatial_join import MEETS, OVERLAPS, ZoneIndex, pair_columns, spatial_join
+from landtally.operators.spatial_join import ENTERS, MEETS, OVERLAPS, ZoneIndex, pair_columns, spatial_join
 from landtally.reports.boundaries import Boundaries, land_of
 from landtally.reports.roads import unit_mentions
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR
@@ -161,7 +161,7 @@ def touch_only_contacts(spark: SparkSession, folder: str) -> DataFrame:
     boundary = f"IF(enters OR NOT tile.solid, 0D, {relations.common_boundary('tile', 'other')})"
     shares_a_side = f"boundary_m > {double(LEAST_MEASURE)}"
     return (
-        derive(derive_once(pairs.where(MEETS), enters=OVERLAPS), boundary_m=boundary)
+        derive(derive_once(pairs.where(MEETS), enters=ENTERS), boundary_m=boundary)
         .groupBy(*pair_columns(pairs))
         .agg(*named(enters="bool_or(enters)", boundary_m="sum(boundary_m)"))
         .where("NOT enters")

@@ -10,7 +10,7 @@ from landtally.functions import rules
 from landtally.functions.sql import Sql
 from landtally.operators.frames import columns_except, derive, named
 from landtally.operators.shapes import CELL, readable, unreadable
-from landtally.operators.spatial_join import MEETS, OVERLAPS, ZoneIndex
+from landtally.operators.spatial_join import ENTERS, MEETS, ZoneIndex
 from landtally.sources.schemas import BOUNDARY_LAYERS, CONSULTATION_AREAS, HARVEST_AREAS, LANDSCAPE_UNITS, NATION_AREAS, Table
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import broadcast_if_small
@@ -44,7 +44,7 @@ class Boundaries:
         self._index = ZoneIndex(derive(readable(self._texts), zone_name=name))
         self._relation = MEETS
         if NATION_AREAS in layers:
-            self._relation = f"IF(layer = '{NATION_AREAS.name}', {OVERLAPS}, {MEETS})"
+            self._relation = f"({MEETS} AND (layer != '{NATION_AREAS.name}' OR {ENTERS}))"
 
     def unreadable_zones(self) -> DataFrame:
         """The zones that were set aside, as ``source_table``, ``objectid`` and ``shape``."""

@@ -15,6 +15,7 @@ from landtally.reports.scope import Scope
 from landtally.sources.datasets import DATASETS, ROADS, Dataset
 from landtally.sources.schemas import BOUNDARY_LAYERS, NATION_AREAS
 from landtally.sources.warehouse import Warehouse
+from landtally.workspace import checkpoint
 
 
 class Reports:
@@ -42,7 +43,8 @@ class Reports:
     def _collapsed(self) -> list[DataFrame]:
         if self._candidates is None:
             return []
-        return [labels.report_rows(labels.summarise(self._candidates, self._boundaries), self._scope.options)]
+        summaries = checkpoint(labels.summarise(self._candidates, self._boundaries))
+        return [labels.report_rows(summaries, self._scope.options)]
 
     @cached_property
     def _roads(self) -> list[RoadReport]:

@@ -1,0 +1,13 @@
+"""Checking any job's result against its plain-Python counterpart."""
+
+from tests.support import expected_analyses, expected_reports, guarantees
+from tests.support.compare import assert_same_rows
+from tests.support.tables import Tables
+
+
+def assert_right(job_name: str, rows: list, tables: Tables) -> None:
+    if hasattr(guarantees, job_name) and not hasattr(expected_analyses, job_name):
+        getattr(guarantees, job_name)(rows, tables)
+    else:
+        expected = getattr(expected_analyses, job_name, None) or getattr(expected_reports, job_name)
+        assert_same_rows(rows, expected(tables))
