@@ -86,11 +86,6 @@ def _share_along(line: Sql, edge: Sql) -> Sql:
     return f"abs({first} - {second})"
 
 
-def length_along(line: Sql, edge: Sql) -> Sql:
-    """The length of a stretch that runs along a side."""
-    return f"IF({sides.collinear(line, edge)}, {sides.length(line)} * {_share_along(line, edge)}, 0D)"
-
-
 def bears_on(edge: Sql, line: Sql, south: Sql) -> Sql:
     """False for a polygon's side that cannot add anything to the length of a stretch inside."""
     return f"""(least({edge}.x1, {edge}.x2) <= {line}.x2

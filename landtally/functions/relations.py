@@ -1,11 +1,11 @@
 """How two tiles of the same cell relate. Two shapes relate that way exactly if some cell shows it."""
 
-from landtally.functions import integrals, sides, tiles
+from landtally.functions import sides, tiles
+from landtally.functions.measures import LEAST_MEASURE
 from landtally.functions.sql import Sql, double, let, record, sum_over
 
-# Ground is probed this far beside a side, and only along bits of it that are this long.
+# Ground is probed this far beside a side.
 _BESIDE_M = 1e-8
-_SHORTEST_BIT_M = 1e-6
 
 
 def _sides_near(tile: Sql, other: Sql) -> Sql:
@@ -27,38 +27,49 @@ def meets(tile: Sql, other: Sql) -> Sql:
     return f"({starts_inside(tile, other)} OR {outlines_meet(tile, other)} OR {starts_inside(other, tile)})"
 
 
-def enters(tile: Sql, other: Sql) -> Sql:
-    """Whether a polygon shares area, or a line length, with the polygon ``other``. Slow unless they meet.
+def _with_bits(across: Sql, cell: Sql, body: Sql) -> Sql:
+    """Evaluate ``body`` for the side ``s``, cut wherever the sides ``across`` or the cell's edges may meet it.
 
-    Common ground lies beside some side of one of them. Each side is cut where the other shape or the
-    cell's edge may cross it, and the ground is probed on both hands of the middle of each bit. For a
-    line this makes a stretch along the boundary count.
+    ``body`` sees the sides ``passing`` close to ``s``, and its ``bits`` in the cell: the ``x`` and
+    ``y`` of the middle of each, and its ``length``.
     """
     edges = ", ".join(
-        f"try_divide({tile}.{edge} + {far} - s.{axis}1, s.{axis}2 - s.{axis}1)"
+        f"try_divide({cell}.{edge}{far} - s.{axis}1, s.{axis}2 - s.{axis}1)"
         for axis, edge in (("x", "west"), ("y", "south"))
-        for far in ("0", f"{tile}.size")
+        for far in ("", f" + {cell}.size")
     )
-    crossings = f"transform(filter(way.across, o -> {sides.boxes_meet('s', 'o')}), o -> {sides.crossing_share('s', 'o')})"
-    cuts = f"sort_array(filter(concat(array(0D, 1D, {edges}), {crossings}), share -> share >= 0 AND share <= 1))"
-
-    middle = "(cuts[i - 1] + cuts[i]) / 2"
-    probe = record(
-        x=f"{sides.x_at('s', middle)} - hand * {sides.dy('s')} / span", y=f"{sides.y_at('s', middle)} + hand * {sides.dx('s')} / span"
+    contacts = f"transform(passing, o -> array({sides.crossing_share('s', 'o')}, {sides.foot_share('s', 'o.x1', 'o.y1')}))"
+    cuts = f"sort_array(filter(concat(array(0D, 1D, {edges}), flatten({contacts})), share -> share >= 0 AND share <= 1))"
+    bit = let(
+        "middle",
+        "(cuts[i - 1] + cuts[i]) / 2",
+        record(x=sides.x_at("s", "middle"), y=sides.y_at("s", "middle"), length=f"(cuts[i] - cuts[i - 1]) * {sides.length('s')}"),
     )
-    offsets = f"p.x - {tile}.west, p.y - {tile}.south"
-    in_both = f"""least({offsets}) >= 0 AND greatest({offsets}) <= {tile}.size
-        AND forall(array({other}, {tile}), either -> NOT either.solid OR {tiles.encloses("either", "p.x", "p.y")})"""
-    probed = f"exists(array({double(_BESIDE_M)}, {double(-_BESIDE_M)}), hand -> {let('p', probe, in_both)})"
-    some_bit = f"exists(sequence(1, size(cuts) - 1), i -> (cuts[i] - cuts[i - 1]) * span > {double(_SHORTEST_BIT_M)} AND {probed})"
+    offsets = f"bit.x - {cell}.west, bit.y - {cell}.south"
+    counts = f"bit.length > {double(LEAST_MEASURE)} AND least({offsets}) >= 0 AND greatest({offsets}) < {cell}.size"
+    bits = let("cuts", cuts, f"filter(transform(sequence(1, size(cuts) - 1), i -> {bit}), bit -> {counts})")
+    return let("passing", f"filter({across}, o -> {sides.boxes_meet('s', 'o')})", let("bits", bits, body))
+
+
+_BIT_ON_BOUNDARY = f"exists(passing, o -> {sides.holds('o', 'bit.x', 'bit.y')})"
 
+
+def enters(tile: Sql, other: Sql) -> Sql:
+    """Whether a polygon shares area, or a line length, with the polygon ``other``. Slow unless they meet.
+
+    Common ground lies beside some side of one of them, so the ground is probed on both hands of every
+    bit of a side. A line's stretch along the boundary counts.
+    """
+    probe = record(x=f"bit.x - hand * {sides.dy('s')}", y=f"bit.y + hand * {sides.dx('s')}")
+    in_both = f"forall(array({other}, {tile}), either -> NOT either.solid OR {tiles.encloses('either', 'p.x', 'p.y')})"
+    beside = let("step", f"{double(_BESIDE_M)} / {sides.span('s')}", f"exists(array(step, -step), hand -> {let('p', probe, in_both)})")
+    some_bit = _with_bits("way.across", tile, f"exists(bits, bit -> {beside} OR NOT {tile}.solid AND {_BIT_ON_BOUNDARY})")
     ways = f"array({record(along=f'{tile}.sides', across='nearby')}, {record(along='nearby', across=f'{tile}.sides')})"
-    some_side = f"exists(way.along, s -> {let('span', sides.span('s'), let('cuts', cuts, some_bit))})"
-    return let("nearby", _sides_near(other, tile), f"exists(slice({ways}, 1, IF({tile}.solid, 2, 1)), way -> {some_side})")
+    some_side = f"exists(slice({ways}, 1, IF({tile}.solid, 2, 1)), way -> exists(way.along, s -> {some_bit}))"
+    return let("nearby", _sides_near(other, tile), some_side)
 
 
 def common_boundary(tile: Sql, other: Sql) -> Sql:
-    """The length of a shape's sides that runs along the sides of another within the cell."""
-    stretches = f"filter(transform({tile}.sides, s -> {integrals.stretch('s', tile)}), s -> s.t0 < s.t1)"
-    edges = f"filter({other}.sides, b -> {sides.boxes_meet('a', 'b')})"
-    return sum_over(stretches, "a", sum_over(edges, "b", integrals.length_along("a", "b")))
+    """The length of a shape's sides that runs along the rings of a polygon within the cell."""
+    shared = _with_bits("nearby", tile, sum_over("bits", "bit", f"IF({_BIT_ON_BOUNDARY}, bit.length, 0D)"))
+    return let("nearby", _sides_near(other, tile), sum_over(f"{tile}.sides", "s", shared))

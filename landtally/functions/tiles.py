@@ -3,7 +3,7 @@
 A tile is a struct of
 
 * ``sides``: the shape's sides that reach the cell, uncut;
-* ``starts``: the first points of the rings or lines that start in the cell;
+* ``starts``: the first points of the rings or lines that start in the cell or on its edge;
 * ``solid``: true for a polygon, false for a line;
 * ``base``: how often the sides that were left out wind around the cell;
 * ``west``, ``south``, ``size``: the cell;
@@ -72,7 +72,7 @@ def cut(of_band: Sql, west: Sql, south: Sql, size: float, reach: float) -> Sql:
     left_out = let("turns", f"transform(array({of_band}.sides, kept), listed -> {turns})", "turns[0] - turns[1]")
     tile = record(
         sides="kept",
-        starts=f"filter({of_band}.starts, p -> p.x >= {west} AND p.x < {east} AND p.y >= {south} AND p.y < {north})",
+        starts=f"filter({of_band}.starts, p -> p.x >= {west} AND p.x <= {east} AND p.y >= {south} AND p.y <= {north})",
         solid=f"{of_band}.solid",
         base=f"IF({of_band}.solid AND NOT {of_band}.fits, {left_out}, 0)",
         west=west,

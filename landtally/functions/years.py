@@ -40,4 +40,4 @@ def whole_seconds(time: Sql) -> Sql:
 
 def seconds_between(earlier: Sql, later: Sql) -> Sql:
     """The whole seconds from one time to another, fractions dropped."""
-    return f"timestampdiff(SECOND, {earlier}, {later})"
+    return f"CAST({later} - {earlier} AS bigint)"

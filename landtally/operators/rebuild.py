@@ -98,7 +98,8 @@ def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     keys = [key, "zone_id"]
     pairs = ZoneIndex(zones).pair_shapes(shapes.select(key, "geom"))
     disturbed = f"{relations.outlines_meet('tile', 'other')} OR {relations.starts_inside('other', 'tile')}"
-    enclosed = f"size(filter(tile.starts, p -> {tiles.encloses('other', 'p.x', 'p.y')}))"
+    is_own = "greatest(p.x - tile.west, p.y - tile.south) < tile.size"
+    enclosed = f"size(filter(tile.starts, p -> {is_own} AND {tiles.encloses('other', 'p.x', 'p.y')}))"
     contacts = pairs.groupBy(*keys).agg(*named(is_disturbed=f"bool_or({disturbed})", rings_inside=f"sum({enclosed})"))
     judged = derive(
         common_area(pairs).join(contacts, keys).join(shapes.hint("merge"), key),
