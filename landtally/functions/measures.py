@@ -1,8 +1,6 @@
-"""Planar measures of a ``geom``, in metres. Each is null for an unreadable shape."""
+"""Units, and values derived from a ``geom``. Each is null for an unreadable shape."""
 
-from landtally.functions import sides
-from landtally.functions.sql import Sql, double, let, record, sum_over
-from landtally.functions.wkt import is_polygon
+from landtally.functions.sql import Sql
 
 M2_PER_HECTARE = 10_000
 M2_PER_KM2 = 1_000_000
@@ -22,54 +20,5 @@ def centre(geom: Sql, axis: str) -> Sql:
     return f"(({geom}.{axis}min + {geom}.{axis}max) / 2)"
 
 
-def signed_area(ring: Sql) -> Sql:
-    """The area of a ring, positive if it runs counter-clockwise.
-
-    Coordinates are taken relative to the first point, so that large eastings cost no precision.
-    """
-    inner = f"size({ring}) - 2"
-    rises = f"zip_with(slice({ring}.y, 3, {inner}), slice({ring}.y, 1, {inner}), (after, before) -> after - before)"
-    terms = f"zip_with(slice({ring}.x, 2, {inner}), {rises}, (easting, rise) -> (easting - first_x) * rise)"
-    return f"({let('first_x', f'{ring}[0].x', sum_over(terms, 'term', 'term'))} / 2)"
-
-
-def area(geom: Sql) -> Sql:
-    """Outlines less holes, summed over the pieces of a polygon."""
-    rings = f"transform(piece, (ring, place) -> IF(place = 0, 1, -1) * abs({signed_area('ring')}))"
-    return sum_over(f"flatten(transform({geom}.pieces, piece -> {rings}))", "ring_area", "ring_area")
-
-
 def hectares(geom: Sql) -> Sql:
-    return f"({area(geom)} / {M2_PER_HECTARE})"
-
-
-def length(geom: Sql) -> Sql:
-    """The length of all sides; the gaps between pieces do not count."""
-    return sum_over(sides.of_shape(geom), "side", sides.length("side"))
-
-
-def oriented_sides(geom: Sql) -> Sql:
-    """All sides of a shape, with outlines turned counter-clockwise and holes clockwise."""
-    is_backward = f"{is_polygon(f'{geom}.type')} AND ({signed_area('ring')} < 0) = (place = 0)"
-    turned = let("path", f"IF({is_backward}, reverse(ring), ring)", sides.of_path("path"))
-    return f"flatten(flatten(transform({geom}.pieces, piece -> transform(piece, (ring, place) -> {turned}))))"
-
-
-def centroid(geom: Sql) -> Sql:
-    """The centre of mass as ``struct<x, y>``, or the first point of a shape without positive measure.
-
-    Each side of a line weighs its length; each side of a polygon weighs the signed area of the
-    triangle that it makes with the first point.
-    """
-    solid = is_polygon(f"{geom}.type")
-    triangle = f"{sides.cross('side', 'origin.x', 'origin.y')} / 2"
-    weights = f"IF({solid}, transform(edges, side -> {triangle}), transform(edges, side -> {sides.length('side')}))"
-
-    def mean(axis: str) -> Sql:
-        offsets = f"side.{axis}1 - origin.{axis} + (side.{axis}2 - origin.{axis})"
-        moment = sum_over(f"zip_with(edges, weights, (side, weight) -> weight * ({offsets}))", "term", "term")
-        return f"origin.{axis} + {moment} / mass / IF({solid}, 3, 2)"
-
-    centre_of_mass = f"IF(mass > {double(LEAST_MEASURE)}, {record(x=mean('x'), y=mean('y'))}, origin)"
-    weighed = let("weights", weights, let("mass", sum_over("weights", "weight", "weight"), centre_of_mass))
-    return let("origin", f"{geom}.pieces[0][0][0]", let("edges", oriented_sides(geom), weighed))
+    return f"({geom}.area / {M2_PER_HECTARE})"

@@ -88,11 +88,6 @@ def boxes_meet(side: Sql, other: Sql) -> Sql:
     )
 
 
-def meet(side: Sql, other: Sql) -> Sql:
-    """Whether two sides share a point."""
-    return f"({boxes_meet(side, other)} AND {_straddle(side, other)} <= 0 AND {_straddle(other, side)} <= 0)"
-
-
 def cross_properly(side: Sql, other: Sql) -> Sql:
     """Whether two sides share exactly one point, which is an end of neither."""
     return f"({boxes_meet(side, other)} AND {_straddle(side, other)} < 0 AND {_straddle(other, side)} < 0)"

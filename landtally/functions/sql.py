@@ -21,11 +21,6 @@ def let(name: str, value: Sql, body: Sql) -> Sql:
     return f"aggregate(array(), {value}, (held, nothing) -> held, {name} -> {body})"
 
 
-def sum_over(items: Sql, name: str, term: Sql) -> Sql:
-    """The sum of ``term`` over an array whose elements it calls ``name``."""
-    return f"aggregate({items}, 0D, (so_far, {name}) -> so_far + ({term}))"
-
-
 def clamp(value: Sql, low: Sql, high: Sql) -> Sql:
     """``value`` moved into the closed range from ``low`` to ``high``."""
     return f"least(greatest({value}, {low}), {high})"

@@ -2,8 +2,9 @@
 
 A tile is a struct of
 
-* ``sides``: the shape's sides that reach the cell, uncut;
-* ``starts``: the first points of the rings or lines that start in the cell or on its edge;
+* ``sides``: the shape's sides that reach the cell, uncut, with a polygon on their left;
+* ``starts``: ``x`` and ``y`` of the rings or lines that start in the cell, and whether each is
+  ``flat``: a ring without area or a line without length;
 * ``solid``: true for a polygon, false for a line;
 * ``base``: how often the sides that were left out wind around the cell;
 * ``west``, ``south``, ``size``: the cell;
@@ -16,24 +17,24 @@ inside a polygon thus has a tile with no sides and a base of 1, however detailed
 """
 
 from landtally.functions import sides
-from landtally.functions.sql import Sql, double, let, record
+from landtally.functions.sql import Sql, double, record
 from landtally.functions.wkt import is_polygon
 
 FIELDS = ("sides", "starts", "solid", "base", "west", "south", "size", "xmin", "ymin", "xmax", "ymax")
 
-# Sides this close to a cell are kept in its tile, so that rounding never drops one that touches it.
-_SLACK_M = 1e-6
-
-
-def starts_of(geom: Sql) -> Sql:
-    return f"transform(flatten({geom}.pieces), path -> path[0])"
+TILE_TYPE = """struct<
+    sides: array<struct<x1: double, y1: double, x2: double, y2: double>>,
+    starts: array<struct<x: double, y: double, flat: boolean>>,
+    solid: boolean, base: int, west: double, south: double, size: double,
+    xmin: double, ymin: double, xmax: double, ymax: double>"""
 
 
 def whole(geom: Sql) -> Sql:
-    """A whole shape as one tile, whose cell is a square around it."""
+    """A whole shape as one tile, to find contacts and distances with; its sides keep their direction."""
+    start = record(x="path[0].x", y="path[0].y", flat="false")
     return record(
         sides=sides.of_shape(geom),
-        starts=starts_of(geom),
+        starts=f"transform(flatten({geom}.pieces), path -> {start})",
         solid=is_polygon(f"{geom}.type"),
         base="0",
         west=f"{geom}.xmin",
@@ -43,63 +44,16 @@ def whole(geom: Sql) -> Sql:
     )
 
 
-def band(geom: Sql, all_sides: Sql, south: Sql, size: float, reach: float) -> Sql:
-    """The part of a shape in one row of cells, with those of ``all_sides`` that come within ``reach`` of the row."""
-    low, high = f"{south} - {double(reach + _SLACK_M)}", f"{south} + {double(size + reach + _SLACK_M)}"
-    in_row = f"filter({all_sides}, s -> least(s.y1, s.y2) <= {high} AND greatest(s.y1, s.y2) >= {low})"
-    part = record(
-        sides="kept",
-        starts=starts_of(geom),
-        solid=is_polygon(f"{geom}.type"),
-        xmin=f"IF(fits, {geom}.xmin, array_min(concat(kept.x1, kept.x2))) - {double(reach)}",
-        ymin=f"greatest({geom}.ymin - {double(reach)}, {south})",
-        xmax=f"IF(fits, {geom}.xmax, array_max(concat(kept.x1, kept.x2))) + {double(reach)}",
-        ymax=f"least({geom}.ymax + {double(reach)}, {south} + {double(size)})",
-        fits="fits",
-    )
-    fits = f"{geom}.ymin >= {south} AND {geom}.ymax < {south} + {double(size)}"
-    return let("fits", fits, let("kept", f"IF(fits, {all_sides}, {in_row})", part))
-
-
-def cut(of_band: Sql, west: Sql, south: Sql, size: float, reach: float) -> Sql:
-    """The tile of one cell of a band, with the sides that come within ``reach`` of the cell."""
-    east, north, margin = f"{west} + {double(size)}", f"{south} + {double(size)}", reach + _SLACK_M
-    off_centre = sides.cross("s", f"{west} + {double(size / 2)}", f"{south} + {double(size / 2)}")
-    reaches = f"""least(s.x1, s.x2) <= {west} + {double(size + margin)} AND greatest(s.x1, s.x2) >= {west} - {double(margin)}
-        AND abs({off_centre}) <= {sides.span("s")} * {double(size / 2 + margin)}"""
-    crosses_to_the_west = f"(s.y1 < {south}) != (s.y2 < {south}) AND ({sides.cross('s', west, south)} > 0) = (s.y2 < s.y1)"
-    turns = f"aggregate(listed, 0, (so_far, s) -> IF({crosses_to_the_west}, so_far + IF(s.y2 < s.y1, 1, -1), so_far))"
-    left_out = let("turns", f"transform(array({of_band}.sides, kept), listed -> {turns})", "turns[0] - turns[1]")
-    tile = record(
-        sides="kept",
-        starts=f"filter({of_band}.starts, p -> p.x >= {west} AND p.x <= {east} AND p.y >= {south} AND p.y <= {north})",
-        solid=f"{of_band}.solid",
-        base=f"IF({of_band}.solid AND NOT {of_band}.fits, {left_out}, 0)",
-        west=west,
-        south=south,
-        size=double(size),
-        xmin=f"greatest({of_band}.xmin, {west})",
-        ymin=f"{of_band}.ymin",
-        xmax=f"least({of_band}.xmax, {east})",
-        ymax=f"{of_band}.ymax",
+def of_point(x: Sql, y: Sql, cell_of: Sql) -> Sql:
+    """A single point as a tile in the cell of another."""
+    return record(
+        sides=f"array({record(x1=x, y1=y, x2=x, y2=y)})",
+        starts=f"array({record(x=x, y=y, flat='true')})",
+        solid="false",
+        base="0",
+        **{field: f"{cell_of}.{field}" for field in ("west", "south", "size")},
+        **{"xmin": x, "ymin": y, "xmax": x, "ymax": y},
     )
-    is_whole = f"{of_band}.xmin >= {west} AND {of_band}.xmax < {east}"
-    return let("kept", f"IF({is_whole}, {of_band}.sides, filter({of_band}.sides, s -> {reaches}))", tile)
-
-
-def is_occupied(tile: Sql) -> Sql:
-    """Whether any of the shape is in the cell."""
-    return f"(size({tile}.sides) > 0 OR {tile}.base % 2 != 0)"
-
-
-def encloses(tile: Sql, x: Sql, y: Sql) -> Sql:
-    """Whether a point of the cell is inside a polygon by the even-odd rule; on the boundary it may go either way."""
-    first_below, second_below = f"(w.y1 < {tile}.south)", f"(w.y2 < {tile}.south)"
-    is_above = f"(({sides.cross('w', x, y)} > 0) = (w.x1 < w.x2))"
-    return f"""aggregate({tile}.sides, {tile}.base % 2 != 0, (inside, w) -> CASE
-        WHEN (w.x1 > {x}) != (w.x2 > {x}) THEN inside != ({is_above} != IF(w.x1 < w.x2, {first_below}, {second_below}))
-        WHEN w.x1 > {x} THEN inside
-        ELSE inside != ({first_below} != {second_below}) END)"""
 
 
 def boxes_meet(tile: Sql, other: Sql) -> Sql:
@@ -108,10 +62,10 @@ def boxes_meet(tile: Sql, other: Sql) -> Sql:
         AND {tile}.ymin <= {other}.ymax AND {other}.ymin <= {tile}.ymax)"""
 
 
-def is_near(side: Sql, tile: Sql, reach: float = 0.0) -> Sql:
+def is_near(side: Sql, tile: Sql, reach: float) -> Sql:
     """False for a side that cannot come within ``reach`` of the tile's box."""
-    shrink, grow = (f" {sign} {double(reach + _SLACK_M)}" if reach else "" for sign in "-+")
-    return sides.in_box(side, f"{tile}.xmin{shrink}", f"{tile}.ymin{shrink}", f"{tile}.xmax{grow}", f"{tile}.ymax{grow}")
+    margin = double(reach + 2 * sides.COORDINATE_NOISE_M)
+    return sides.in_box(side, *(f"{tile}.{axis}min - {margin}" for axis in "xy"), *(f"{tile}.{axis}max + {margin}" for axis in "xy"))
 
 
 def closed_sides(tile: Sql) -> Sql:

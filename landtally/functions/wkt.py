@@ -1,119 +1,54 @@
-"""Reading and writing well-known text.
+"""The ``geom`` column, and writing well-known text.
 
 A parsed shape, the ``geom`` column throughout the library, is a struct of
 
 * ``type``: POLYGON, MULTIPOLYGON, LINESTRING or MULTILINESTRING;
 * ``pieces``: for each polygon its rings, outline first, and for each line its one path; a ring or
   path is an array of ``struct<x, y>`` with the points as written;
-* ``xmin``, ``ymin``, ``xmax``, ``ymax``: the bounding box.
-
-Text that cannot be read gives a null ``geom`` and never an error.
+* ``xmin``, ``ymin``, ``xmax``, ``ymax``: the bounding box;
+* ``area``: outlines less holes, each ring counting as the size of its signed area; 0 for a line;
+* ``length``: that of all sides, not counting the gaps between pieces;
+* ``centroid_x``, ``centroid_y``: the centre of mass of a polygon's area or a line's length, or the
+  first point if that is not positive.
 """
 
-from landtally.functions.sql import Sql, let, record
+from landtally.functions.sql import Sql, let
 
 POLYGON = "POLYGON"
 LINE = "LINESTRING"
 
-# Possessive quantifiers keep matching linear and off the stack, however long the text is.
-_NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
-_POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
-_RING_END = r"\)"
-_PIECE_END = r"\)\s*+\)"
-
-
-def _bracketed(item: str, at_least: int = 1) -> str:
-    return rf"\s*+\({item}(?:,{item}){{{at_least - 1},}}+\)\s*+"
-
-
-def _grammar(keyword: str, body: str) -> str:
-    return rf"(?i:{keyword}){body}|(?i:MULTI{keyword}){_bracketed(body)}"
-
-
-_POLYGONS = _grammar(POLYGON, _bracketed(_bracketed(_POINT, at_least=4)))
-_LINES = _grammar(LINE, _bracketed(_POINT, at_least=2))
-_WELL_FORMED = rf"\A\s*+(?:{_POLYGONS}|{_LINES})\z"
-
-
-def keyword(text: Sql) -> Sql:
-    """The geometry type that a text names, in upper case."""
-    return rf"upper(regexp_extract({text}, r'\A\s*+([A-Za-z]++)'))"
+GEOM_TYPE = """struct<
+    type: string, pieces: array<array<array<struct<x: double, y: double>>>>,
+    xmin: double, ymin: double, xmax: double, ymax: double,
+    area: double, length: double, centroid_x: double, centroid_y: double>"""
 
 
 def is_polygon(geometry_type: Sql) -> Sql:
     return f"endswith({geometry_type}, '{POLYGON}')"
 
 
-def _split(text: Sql, geometry_type: Sql, coordinate_type: str) -> Sql:
-    """Pieces, rings and points of well-formed text, with coordinates cast to ``coordinate_type``."""
-
-    def closed_by(part: Sql, brackets: str) -> Sql:
-        return f"filter(split({part}, r'{brackets}'), chunk -> contains(chunk, '('))"
-
-    body = f"substring({text}, instr({text}, '('))"
-    ring_texts = f"""CASE {geometry_type}
-        WHEN 'MULTIPOLYGON' THEN transform({closed_by(body, _PIECE_END)}, part -> {closed_by("part", _RING_END)})
-        WHEN 'POLYGON' THEN array({closed_by(body, _RING_END)})
-        ELSE transform({closed_by(body, _RING_END)}, path_text -> array(path_text)) END"""
-    points = let(
-        "numbers",
-        f"try_cast(regexp_extract_all(ring_text, '[0-9.eE+-]++', 0) AS array<{coordinate_type}>)",
-        f"transform(sequence(0, size(numbers) - 2, 2), i -> {record(x='numbers[i]', y='numbers[i + 1]')})",
-    )
-    return f"transform({ring_texts}, piece -> transform(piece, ring_text -> {points}))"
-
-
-def from_pieces(geometry_type: Sql, pieces: Sql) -> Sql:
-    """A ``geom`` of the given type and pieces."""
-    shape = record(
-        type=geometry_type,
-        pieces="all_pieces",
-        xmin="array_min(all_points.x)",
-        ymin="array_min(all_points.y)",
-        xmax="array_max(all_points.x)",
-        ymax="array_max(all_points.y)",
-    )
-    return let("all_pieces", pieces, let("all_points", "flatten(flatten(all_pieces))", shape))
-
-
-def parse(text: Sql, kind: Sql) -> Sql:
-    """The ``geom`` of a text, or null unless it is a readable shape of ``kind`` (POLYGON or LINE).
-
-    Readable means two finite coordinates per point, two or more points per line, and four or more
-    per ring with the last equal to the first. Keyword case and white space are free.
-    """
-    sound = f"""greatest(-parsed.xmin, -parsed.ymin, parsed.xmax, parsed.ymax) < double('Infinity')
-        AND (NOT {is_polygon("named")}
-            OR forall(flatten(parsed.pieces), ring -> ring[0] = element_at(ring, -1)))"""
-    shape = let("parsed", from_pieces("named", _split(text, "named", "double")), f"IF({sound}, parsed, NULL)")
-    well_formed = f"endswith(named, {kind}) AND {text} RLIKE r'{_WELL_FORMED}'"
-    return let("named", keyword(text), f"IF({well_formed}, {shape}, NULL)")
-
-
 def _listed(items: Sql, name: str, text: Sql) -> Sql:
     return f"array_join(transform({items}, {name} -> {text}), ', ')"
 
 
-def _spell(geometry_type: Sql, pieces: Sql, point_text: Sql) -> Sql:
-    ring = f"concat('(', {_listed('ring', 'point', point_text)}, ')')"
-    piece = let(
-        "rings", _listed("piece", "ring", ring), f"IF({is_polygon(geometry_type)}, concat('(', rings, ')'), rings)"
-    )
-    whole = f"concat({geometry_type}, ' ', IF(startswith({geometry_type}, 'MULTI'), concat('(', body, ')'), body))"
-    return let("body", _listed(pieces, "piece", piece), whole)
-
-
 def to_text(geometry_type: Sql, pieces: Sql) -> Sql:
     """Well-known text that reads back as exactly the same coordinates."""
-    return _spell(geometry_type, pieces, "concat(string(point.x), ' ', string(point.y))")
+    # Cast to text, a ring reads [{1.0, 2.0}, {3.0, 4.0}].
+    points = "replace(replace(btrim(string(ring), '[{}]'), ',', ''), '} {', ', ')"
+    rings = _listed("piece", "ring", f"concat('(', {points}, ')')")
+    piece = let("rings", rings, f"IF({is_polygon(geometry_type)}, concat('(', rings, ')'), rings)")
+    whole = f"concat({geometry_type}, ' ', IF(startswith({geometry_type}, 'MULTI'), concat('(', body, ')'), body))"
+    return let("body", _listed(pieces, "piece", piece), whole)
 
 
-def respell(text: Sql, decimals: int) -> Sql:
+def respell(text: Sql, geometry_type: Sql, decimals: int) -> Sql:
     """Readable text in one uniform spelling, each coordinate rounded half up from its decimal text."""
-
-    def fixed(number: Sql) -> Sql:
-        rounded = f"string(try_cast({number} AS decimal(38, {decimals})))"
-        return f"coalesce({rounded}, format_string('%.{decimals}f', double({number})))"
-
-    point_text = f"concat({fixed('point.x')}, ' ', {fixed('point.y')})"
-    return let("named", keyword(text), _spell("named", _split(text, "named", "string"), point_text))
+    body = f"substring({text}, instr({text}, '('))"
+    tightened = rf"regexp_replace(regexp_replace({body}, r'\s*+([(),])\s*+', '$1'), r'\s++', ' ')"
+    spaced = rf"IF({body} RLIKE r'[\t-\r]| [ ,)]|[( ] |,[^ ]| $', replace({tightened}, ',', ', '), {body})"
+
+    number = "btrim(word, '(),')"
+    rounded = f"string(try_cast({number} AS decimal(38, {decimals})))"
+    fixed = f"replace(word, {number}, coalesce({rounded}, format_string('%.{decimals}f', double({number}))))"
+    is_plain = rf"word RLIKE r'^\(*+[1-9]\d*+\.\d{{{decimals}}}(?<!\.)[),]*+$'"
+    return f"concat({geometry_type}, ' ', array_join(transform(split({spaced}, ' '), word -> IF({is_plain}, word, {fixed})), ' '))"

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 
 from landtally.functions import tiles
 from landtally.functions.projection import z_order
-from landtally.functions.sql import let, record
 from landtally.limits import CROWDED_CELL_ROWS
 from landtally.operators.components import connected_components, with_component
 from landtally.operators.frames import derive, named
 from landtally.operators.shapes import CELL, tile_shapes
 from landtally.operators.skew import lookup_join, with_group_totals
-from landtally.operators.spatial_join import FEATURE_CELL_M, MEETS, pair_tiles
+from landtally.operators.spatial_join import FEATURE_CELL_M, pair_tiles, relate
 from landtally.workspace import checkpoint, checkpoint_measured
 
 
@@ -20,14 +19,13 @@ def _links_by_common_points(tiled: DataFrame) -> DataFrame:
     Each tile is probed at up to 4 by 4 points. The pitches are powers of two, so the lattices of
     large and small polygons coincide.
     """
-
-    def stations(axis: str) -> str:
-        pitch = f"power(2, floor(log2(greatest(tile.{axis}max - tile.{axis}min, 0.01D))) - 1)"
-        steps = f"sequence(floor(tile.{axis}min / pitch), floor(tile.{axis}max / pitch))"
-        return let("pitch", pitch, f"filter(transform({steps}, step -> step * pitch), at -> at >= tile.{axis}min)")
-
-    lattice = f"flatten(transform({stations('x')}, x -> transform({stations('y')}, y -> {record(x='x', y='y')})))"
-    covered = tiled.selectExpr("node", f"inline(filter({lattice}, p -> {tiles.encloses('tile', 'p.x', 'p.y')}))")
+    probes = tiled.withColumnRenamed("tile", "other")
+    for axis in "xy":
+        low, high = f"other.{axis}min", f"other.{axis}max"
+        pitch = f"power(2, floor(log2(greatest({high} - {low}, 0.01D))) - 1)"
+        steps = derive(probes, step=f"explode(sequence(floor({low} / {pitch}), floor({high} / {pitch})))")
+        probes = derive(steps, **{axis: f"step * {pitch}"}).where(f"{axis} BETWEEN {low} AND {high}").drop("step")
+    covered = relate(derive(probes, tile=tiles.of_point("x", "y", "other"))).where("meets").select("node", "x", "y")
     shared = with_group_totals(checkpoint(covered), ["x", "y"], hub="min(node)").where("node != hub")
     return shared.groupBy(*named(source="node", target="hub")).agg(*named(place=f"min({z_order('x', 'y')})"))
 
@@ -43,8 +41,8 @@ def _with_known_groups(tiled: DataFrame, known: DataFrame) -> DataFrame:
 def _contacts(tiled: DataFrame) -> DataFrame:
     """Links between the known groups of tiles that meet. Two tiles of a cell's main group are never paired."""
     others = tiled.selectExpr(*CELL, "known AS target", "is_main AS other_is_main", "tile AS other")
-    pairs = pair_tiles(tiled.where("NOT is_main"), others).where(f"(other_is_main OR known < target) AND {MEETS}")
-    return pairs.selectExpr("known AS source", "target", f"{z_order('tile.xmin', 'tile.ymin')} AS place")
+    pairs = pair_tiles(tiled.where("NOT is_main"), others).where("other_is_main OR known < target")
+    return relate(pairs).where("meets").selectExpr("known AS source", "target", f"{z_order('tile.xmin', 'tile.ymin')} AS place")
 
 
 def with_contiguous_group(polygons: DataFrame, key: str, name: str) -> DataFrame:
@@ -53,7 +51,7 @@ def with_contiguous_group(polygons: DataFrame, key: str, name: str) -> DataFrame
     Where polygons pile up, most are first linked through points that they have in common, so only
     the stragglers are compared with the pile. ``polygons`` is read twice.
     """
-    tiled = checkpoint(tile_shapes(polygons.selectExpr(f"{key} AS node", "geom"), FEATURE_CELL_M, oriented=False))
+    tiled = checkpoint(tile_shapes(polygons.selectExpr(f"{key} AS node", "geom"), FEATURE_CELL_M))
     loads = tiled.groupBy(*CELL).count().where(f"count > {CROWDED_CELL_ROWS.of(polygons.sparkSession)}")
     crowded, measured = checkpoint_measured(loads, cells="count(*)")
     if measured["cells"]:

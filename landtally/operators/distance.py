@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from landtally.functions import measures, sides, tiles
 from landtally.functions.sql import double, record
-from landtally.operators.frames import columns_except, derive_once, named
+from landtally.operators.frames import columns_except, named
 from landtally.operators.loops import Loop
 from landtally.operators.overlay import over_tiles
 from landtally.operators.skew import task_count
-from landtally.operators.spatial_join import MEETS, pair_columns
+from landtally.operators.spatial_join import pair_columns, relate
 
 
 def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
     """
     keys = pair_columns(pairs)
     stand_in = record(x1="tile.xmin", y1="tile.ymin", x2="tile.xmin", y2="tile.ymin")
-    loop = over_tiles(derive_once(pairs, meets=MEETS))
+    loop = over_tiles(relate(pairs))
     loop = loop.each("theirs", f"IF(meets, array({stand_in}), other.sides)", sides.FIELDS)
     if reach is not None:
         loop = loop.where(tiles.is_near("theirs", "tile", reach))

@@ -10,14 +10,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.functions import relations, sides, tiles, wkt
+from landtally.batches.rings import trace_polygons
+from landtally.functions import sides, wkt
 from landtally.functions.sql import Sql, record
 from landtally.operators.crossings import crossing_point, each_close_pair
 from landtally.operators.frames import columns_except, derive, derive_once, named
 from landtally.operators.overlay import common_area
-from landtally.operators.rings import trace_polygons
+from landtally.operators.shapes import readable
 from landtally.operators.skew import lookup_join, task_count
-from landtally.operators.spatial_join import ZoneIndex
+from landtally.operators.spatial_join import ZoneIndex, relate
 from landtally.workspace import broadcast_if_small, checkpoint
 
 # Crossing points are rounded so that three sides through one point agree on where it is.
@@ -79,8 +80,8 @@ def _common_ground(rows: DataFrame, keys: list[str], *operands: Sql) -> DataFram
     dealt = derive_once(rows.repartition(task_count(rows), *keys), sides=all_sides).select(*keys, "sides")
     listed = _fragments(dealt, keys).groupBy(*keys).agg(*named(listed="sort_array(collect_list(array(x1, y1, x2, y2, mask)))"))
     polygons = listed.select(*keys, traced("listed").alias("polygons"))
-    shape = wkt.from_pieces("IF(size(polygons) = 1, 'POLYGON', 'MULTIPOLYGON')", "polygons")
-    return derive_once(polygons, geom=f"IF(size(polygons) > 0, {shape}, NULL)").where("geom IS NOT NULL").drop("polygons")
+    text = wkt.to_text("IF(size(polygons) = 1, 'POLYGON', 'MULTIPOLYGON')", "polygons")
+    return readable(polygons.selectExpr(*keys, f"{text} AS shape"), wkt.POLYGON)
 
 
 def repair(shapes: DataFrame) -> DataFrame:
@@ -97,10 +98,7 @@ def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     shapes, zones = checkpoint(shapes), zones.select("zone_id", "geom")
     keys = [key, "zone_id"]
     pairs = ZoneIndex(zones).pair_shapes(shapes.select(key, "geom"))
-    disturbed = f"{relations.outlines_meet('tile', 'other')} OR {relations.starts_inside('other', 'tile')}"
-    is_own = "greatest(p.x - tile.west, p.y - tile.south) < tile.size"
-    enclosed = f"size(filter(tile.starts, p -> {is_own} AND {tiles.encloses('other', 'p.x', 'p.y')}))"
-    contacts = pairs.groupBy(*keys).agg(*named(is_disturbed=f"bool_or({disturbed})", rings_inside=f"sum({enclosed})"))
+    contacts = relate(pairs).groupBy(*keys).agg(*named(is_disturbed="bool_or(is_divided)", rings_inside="sum(starts_inside)"))
     judged = derive(
         common_area(pairs).join(contacts, keys).join(shapes.hint("merge"), key),
         is_cut="is_disturbed OR rings_inside < size(flatten(geom.pieces))",

@@ -2,11 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landtally.functions import measures, sides, tiles, wkt
-from landtally.functions.sql import Sql, clamp, double, let, record
-from landtally.operators.frames import columns_except, derive, derive_once, named
+from landtally.batches.decode import decode
+from landtally.batches.tiling import cut_into_tiles
+from landtally.functions import tiles, wkt
+from landtally.functions.sql import Sql, clamp, double
+from landtally.operators.frames import derive, named
 
 CELL = ["cell_x", "cell_y"]
 SHAPE_DIGEST = "unhex(sha2(shape, 256))"
@@ -25,18 +29,27 @@ class Box(NamedTuple):
 EARTH = Box(-3e7, -3e7, 3e7, 3e7)
 
 
+def _decoded(kind: str | None) -> Column:
+    wants_polygon = F.expr(f"{repr(kind) if kind else 'shape_kind'} = '{wkt.POLYGON}'")
+    return F.arrow_udf(decode, f"array<{wkt.GEOM_TYPE}>")("shape", wants_polygon)
+
+
 def with_geometry(rows: DataFrame, kind: str | None = None) -> DataFrame:
-    """Add ``geom``, parsed from ``shape`` and null where that is unreadable.
+    """Add ``geom``, parsed from the well-known text in ``shape`` and null where that is unreadable.
+
+    Readable means a shape of the right kind with two finite coordinates per point, two or more points
+    per line, and four or more per ring with the last equal to the first. Keyword case and white space
+    are free, and no text causes an error.
 
     ``kind`` is the kind of shape that the table holds. Rows stacked from several tables name
     theirs in a ``shape_kind`` column instead, which is dropped.
     """
-    return derive_once(rows, geom=wkt.parse("shape", f"'{kind}'" if kind else "shape_kind")).drop("shape_kind")
+    return rows.withColumn("geom", F.explode_outer(_decoded(kind))).drop("shape_kind")
 
 
 def readable(rows: DataFrame, kind: str | None = None) -> DataFrame:
     """The rows whose ``shape`` can be read, with ``geom`` in its place."""
-    return with_geometry(rows, kind).where("geom IS NOT NULL").drop("shape")
+    return rows.withColumn("geom", F.explode(_decoded(kind))).drop("shape", "shape_kind")
 
 
 def unreadable(rows: DataFrame, kind: str | None = None) -> DataFrame:
@@ -57,39 +70,18 @@ def cells_between(start: Sql, end: Sql, cell_size: float, low: float, high: floa
 
 
 def tile_shapes(
-    shapes: DataFrame,
-    cell_size: float,
-    *,
-    reach: float = 0.0,
-    extent: Box = EARTH,
-    oriented: bool = True,
-    outer: bool = False,
+    shapes: DataFrame, cell_size: float, *, reach: float = 0.0, extent: Box = EARTH, outer: bool = False
 ) -> DataFrame:
     """Replace ``geom`` by one ``cell_x``, ``cell_y`` and ``tile`` row per cell that the shape occupies.
 
-    Shapes are cut into rows of cells and then into cells, without a shuffle. With ``reach`` a shape
-    also occupies the cells within that distance. Cells outside ``extent`` are not produced. Overlaps
-    can be measured only between ``oriented`` tiles. With ``outer`` every input row yields at least
-    one row, whose cell and tile may be null.
+    This takes no shuffle. With ``reach`` a shape also occupies the cells within that distance. Cells
+    outside ``extent`` are not produced. With ``outer`` a shape without cells keeps one row of nulls.
     """
-    carried = columns_except(shapes, "geom")
-    unpack = "inline_outer" if outer else "inline"
-    size, margin = double(cell_size), double(reach)
-
-    rows = cells_between(f"geom.ymin - {margin}", f"geom.ymax + {margin}", cell_size, extent.ymin, extent.ymax)
-    band = let("south", f"number * {size}", tiles.band("geom", "all_sides", "south", cell_size, reach))
-    bands = let(
-        "all_sides",
-        measures.oriented_sides("geom") if oriented else sides.of_shape("geom"),
-        f"filter(transform({rows}, number -> {record(cell_y='number', band=band)}), it -> size(it.band.sides) > 0)",
-    )
-    banded = shapes.selectExpr(*carried, f"{unpack}({let('geom', 'geom', f'IF(geom IS NULL, NULL, {bands})')})")
-
-    columns = cells_between("band.xmin", "band.xmax", cell_size, extent.xmin, extent.xmax)
-    tile = let("west", f"number * {size}", tiles.cut("band", "west", "south", cell_size, reach))
-    cells = let(
-        "south",
-        f"cell_y * {size}",
-        f"filter(transform({columns}, number -> {record(cell_x='number', tile=tile)}), it -> {tiles.is_occupied('it.tile')})",
-    )
-    return banded.selectExpr(*carried, "cell_y", f"{unpack}({let('band', 'band', f'IF(band IS NULL, NULL, {cells})')})")
+    bounds = tuple(extent)
+
+    @F.arrow_udf(f"array<struct<cell_x: bigint, cell_y: bigint, tile: {tiles.TILE_TYPE}>>")
+    def cut(geoms: pa.Array, solid: pa.Array) -> pa.Array:
+        return cut_into_tiles(geoms, solid, cell_size, reach, bounds)
+
+    unnest = F.inline_outer if outer else F.inline
+    return shapes.select("*", unnest(cut("geom", F.expr(wkt.is_polygon("geom.type"))))).drop("geom")

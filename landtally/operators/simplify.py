@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landtally.batches.ragged import as_lists, counts_of, fields, firsts, owners
 from landtally.operators.frames import derive
 
 
@@ -27,23 +28,18 @@ def _kept_points(points: np.ndarray, kept: np.ndarray, tolerance: float) -> np.n
     return kept
 
 
-def _offsets(lists: pa.Array) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int32)
-
-
 def simplify(lines: DataFrame, tolerance: float) -> DataFrame:
     """Add ``simplified``: the pieces of a line ``geom`` without the points that matter less than ``tolerance``."""
 
     @F.arrow_udf("array<array<struct<x: double, y: double>>>")
     def thinned(shapes: pa.Array) -> pa.Array:
         paths = shapes.flatten()
-        points, starts = paths.flatten(), _offsets(paths)
-        x, y = (axis.to_numpy(zero_copy_only=False) for axis in points.flatten())
+        points, sizes = paths.flatten(), counts_of(paths)
+        x, y = fields(points)
         kept = np.zeros(len(points), dtype=bool)
-        kept[starts[:-1]] = kept[starts[1:] - 1] = True
+        kept[firsts(sizes)] = kept[np.cumsum(sizes) - 1] = True
         kept = _kept_points(x + 1j * y, kept, tolerance)
-        kept_before = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
-        return pa.ListArray.from_arrays(_offsets(shapes), pa.ListArray.from_arrays(kept_before[starts], points.filter(kept)))
+        return as_lists(as_lists(points.filter(kept), owners(sizes)[kept], len(paths)), owners(counts_of(shapes)), len(shapes))
 
     paths = lines.withColumn("simplified", thinned(F.flatten("geom.pieces")))
     return derive(paths, simplified="transform(simplified, path -> array(path))")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from landtally.functions import sides, wkt
 from landtally.functions.sql import Sql, double, let, record
-from landtally.operators.frames import derive_once
+from landtally.operators.frames import derive
+from landtally.operators.shapes import readable
 
 
 def _closest(candidates: Sql, tolerance: float) -> Sql:
@@ -36,9 +37,9 @@ def _bent(path: Sql, tolerance: float) -> Sql:
 
 
 def snap(shapes: DataFrame, tolerance: float) -> DataFrame:
-    """Add ``snapped``: the polygon ``geom`` drawn onto the sides in its row's ``guides`` array.
+    """Redraw each polygon ``geom`` onto the sides in its row's ``guides`` array, which is dropped.
 
-    No point moves further than the tolerance. ``snapped`` is null if a ring would collapse.
+    No point moves further than the tolerance. A polygon loses its row if a ring would collapse.
     """
     ends = f"array({record(x='guide.x1', y='guide.y1')}, {record(x='guide.x2', y='guide.y2')})"
     ring = let("moved", _moved("ring", tolerance), _bent("moved", tolerance))
@@ -47,5 +48,5 @@ def snap(shapes: DataFrame, tolerance: float) -> DataFrame:
         f"array_distinct(flatten(transform(guides, guide -> {ends})))",
         f"transform(geom.pieces, piece -> transform(piece, ring -> {ring}))",
     )
-    sound = "forall(flatten(drawn), ring -> size(ring) >= 4)"
-    return derive_once(shapes, snapped=let("drawn", pieces, f"IF({sound}, {wkt.from_pieces('geom.type', 'drawn')}, NULL)"))
+    drawn = derive(shapes, shape=wkt.to_text("geom.type", pieces))
+    return readable(drawn.drop("geom", "guides"), wkt.POLYGON)

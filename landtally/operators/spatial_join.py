@@ -13,7 +13,8 @@ its rows and differ in name from those of the other side.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.functions import relations, tiles
+from landtally.batches.refine import relate_tiles
+from landtally.functions import tiles
 from landtally.functions.sql import Sql
 from landtally.limits import BROADCAST_BYTES, CROWDED_CELL_ROWS
 from landtally.operators.frames import columns_except, derive, named, union_all
@@ -25,12 +26,9 @@ from landtally.workspace import checkpoint, checkpoint_measured
 ZONE_CELL_M = 16384.0
 FEATURE_CELL_M = 1024.0
 
-MEETS = relations.meets("tile", "other")
-ENTERS = relations.enters("tile", "other")
-OVERLAPS = f"({MEETS} AND {ENTERS})"
-
 _BOXES_MEET = tiles.boxes_meet("tile", "other")
 _CROWDED_CELL_BYTES = 64
+_RELATION_TYPE = "struct<meets: boolean, is_divided: boolean, starts_inside: bigint, enters: boolean, boundary_m: double>"
 
 
 def _crowded_cells(left: DataFrame, right: DataFrame) -> DataFrame | None:
@@ -120,9 +118,25 @@ def pair_columns(pairs: DataFrame) -> list[str]:
     return columns_except(pairs, *CELL, "tile", "other")
 
 
+def relate(pairs: DataFrame, in_depth: Sql = "false") -> DataFrame:
+    """Add how the two tiles relate. Two shapes relate that way exactly if some of their cells show it.
+
+    * ``meets``: they share a point, because their sides do or a ring or line of one is inside the other.
+    * ``is_divided``: the boundary of ``other`` reaches the shape.
+    * ``starts_inside``: how many of the shape's rings or lines start inside ``other``.
+
+    For the rows where ``in_depth`` holds, with a polygon as ``other``, also
+
+    * ``enters``: a polygon shares area with it, or a line length, a stretch on the boundary included.
+    * ``boundary_m``: the length of the shape's sides that runs along its boundary in the cell.
+    """
+    relation = F.arrow_udf(relate_tiles, _RELATION_TYPE)("tile", "other", F.expr(in_depth))
+    return pairs.select("*", F.inline(F.array(relation)))
+
+
 def meeting(pairs: DataFrame) -> DataFrame:
     """One row per pair of shapes that share a point. Touching counts; lying in a hole does not."""
-    return pairs.where(MEETS).select(*pair_columns(pairs)).distinct()
+    return relate(pairs).where("meets").select(*pair_columns(pairs)).distinct()
 
 
 class ZoneIndex:
@@ -143,35 +157,35 @@ class ZoneIndex:
         self.extent = Box(*(measured[edge] or 0.0 for edge in Box._fields))
         self.is_broadcast = (measured["size"] or 0) <= BROADCAST_BYTES.of(zones.sparkSession)
 
-    def _join_broadcast(self, tiled: DataFrame, condition: Sql, how: str) -> DataFrame:
+    def _join_broadcast(self, tiled: DataFrame, how: str) -> DataFrame:
         zones = F.broadcast(self.tiles.withColumnsRenamed({"cell_x": "zone_x", "cell_y": "zone_y"}))
-        on = F.expr(f"cell_x = zone_x AND cell_y = zone_y AND {_BOXES_MEET} AND {condition}")
+        on = F.expr(f"cell_x = zone_x AND cell_y = zone_y AND {_BOXES_MEET}")
         return tiled.join(zones, on, how).drop("zone_x", "zone_y")
 
     def pair_tiles(self, tiled: DataFrame) -> DataFrame:
         """Tile pairs for rows that already have a cell of this index and a ``tile`` with a box in it."""
         if self.is_broadcast:
-            return self._join_broadcast(tiled, "true", "inner")
+            return self._join_broadcast(tiled, "inner")
         return pair_tiles(checkpoint(tiled), self.tiles)
 
     def pair_shapes(self, features: DataFrame) -> DataFrame:
         """Tile pairs of features and zones."""
         return self.pair_tiles(tile_shapes(features, self.cell_size, extent=self.extent))
 
-    def tag(self, features: DataFrame, relation: Sql = MEETS) -> DataFrame:
-        """One row per feature, with ``zones``: the set of zones for which ``relation`` holds in some cell.
+    def tag(self, features: DataFrame, must_overlap: Sql = "false") -> DataFrame:
+        """One row per feature, with ``zones``: the set of zones that it meets.
 
-        The set is empty for a feature that is unreadable or matches nothing, and never larger
-        than the boundary layer.
+        For the zones where ``must_overlap`` holds, touching is not enough. The set is empty for a
+        feature that is unreadable or matches nothing, and never larger than the boundary layer.
         """
         identity = columns_except(features, "geom")
         if self.is_broadcast:
-            tiled = tile_shapes(features, self.cell_size, extent=self.extent, oriented=False, outer=True)
-            matches = self._join_broadcast(tiled, relation, "left")
+            pairs = self._join_broadcast(tile_shapes(features, self.cell_size, extent=self.extent, outer=True), "left")
         else:
-            matches = union_all([self.pair_shapes(features).where(relation), features.select(*identity)])
-        zone = f"IF(other IS NULL, NULL, struct({', '.join(self.columns)}))"
-        return matches.selectExpr(*identity, f"{zone} AS zone").groupBy(*identity).agg(*named(zones="collect_set(zone)"))
+            pairs = union_all([self.pair_shapes(features), features.select(*identity)])
+        zone = f"IF(IF({must_overlap}, enters, meets), struct({', '.join(self.columns)}), NULL)"
+        matches = relate(pairs, must_overlap).selectExpr(*identity, f"{zone} AS zone")
+        return matches.groupBy(*identity).agg(*named(zones="collect_set(zone)"))
 
 
 def spatial_join(features: DataFrame, zones: DataFrame, how: str = "inner", cell_size: float = ZONE_CELL_M) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.functions import measures, sides, wkt
-from landtally.functions.measures import M2_PER_HECTARE
 from landtally.functions.sql import let, record
 from landtally.operators.crossings import self_crossings
-from landtally.operators.frames import derive, derive_once, named, union_all
+from landtally.operators.frames import derive, named, union_all
 from landtally.operators.rebuild import repair
 from landtally.operators.shapes import readable, with_geometry
 from landtally.operators.skew import lookup_join
@@ -54,14 +53,13 @@ def shape_ingest(spark: SparkSession, folder: str, *, output: str | None = None)
 def shape_text_export(spark: SparkSession, folder: str, *, decimals: int = 2) -> DataFrame:
     """Every feature's shape as well-known text in one uniform spelling, null if it is unreadable."""
     features = with_geometry(Warehouse(spark, folder).feature_texts())
-    return features.selectExpr(*_FEATURE, f"IF(geom IS NULL, NULL, {wkt.respell('shape', decimals)}) AS shape_text")
+    return features.selectExpr(*_FEATURE, f"IF(geom IS NULL, NULL, {wkt.respell('shape', 'geom.type', decimals)}) AS shape_text")
 
 
 def polygon_area_hectares(spark: SparkSession, folder: str) -> DataFrame:
     """The area of every polygon in square metres, and in hectares as the reports print it."""
     polygons = with_geometry(Warehouse(spark, folder).feature_texts(POLYGON_DATASETS))
-    measured = derive_once(polygons, area_m2=measures.area("geom"))
-    return measured.selectExpr(*_FEATURE, "map_label", "area_m2", f"round(area_m2 / {M2_PER_HECTARE}, 2) AS area_ha")
+    return polygons.selectExpr(*_FEATURE, "map_label", "geom.area AS area_m2", f"round({measures.hectares('geom')}, 2) AS area_ha")
 
 
 def crossed_polygon_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def web_mercator_points(spark: SparkSession, folder: str) -> DataFrame:
 def label_lat_long(spark: SparkSession, folder: str) -> DataFrame:
     """A latitude and longitude for each active label: the centre of mass of its first readable shape."""
     features = Warehouse(spark, folder).features(where=rules.ACTIVE)
-    centres = features.selectExpr("dataset", "map_label", "objectid", f"inline(array({measures.centroid('geom')}))")
+    centres = features.selectExpr("dataset", "map_label", "objectid", "geom.centroid_x AS x", "geom.centroid_y AS y")
     return derive(first_per_key(centres, ["dataset", "map_label"], "objectid"), **_DEGREES)
 
 

@@ -33,7 +33,7 @@ def _networked_sections(warehouse: Warehouse) -> DataFrame:
             "objectid",
             "map_label",
             "is_public",
-            f"{measures.length('geom')} AS length",
+            "geom.length AS length",
             f"inline(array({let('points', measures.points('geom'), ends)}))",
         )
     )

@@ -26,7 +26,7 @@ _UNIT = ["zone_id AS unit_objectid", "zone_name AS landscape_unit_name"]
 def nation_overlay_area(spark: SparkSession, folder: str) -> DataFrame:
     """The hectares and share of each active polygon that lie in each member nation's area."""
     warehouse = Warehouse(spark, folder)
-    polygons = derive(warehouse.features(POLYGON_DATASETS, rules.ACTIVE), whole=measures.area("geom")).drop("map_label")
+    polygons = derive(warehouse.features(POLYGON_DATASETS, rules.ACTIVE), whole="geom.area").drop("map_label")
     overlaps = common_area(ZoneIndex(warehouse.zones(NATION_AREAS)).pair_shapes(polygons))
     return overlaps.selectExpr(
         "dataset", "objectid", *_NATION, f"{_COMMON_HA} AS overlap_ha", "try_divide(common_m2, whole) AS feature_share"
@@ -36,7 +36,7 @@ def nation_overlay_area(spark: SparkSession, folder: str) -> DataFrame:
 def nation_overlay_length(spark: SparkSession, folder: str) -> DataFrame:
     """The kilometres and share of each active road and trail that run through each member nation's area."""
     warehouse = Warehouse(spark, folder)
-    lines = derive(warehouse.features(LINE_DATASETS, rules.ACTIVE), whole=measures.length("geom")).drop("map_label")
+    lines = derive(warehouse.features(LINE_DATASETS, rules.ACTIVE), whole="geom.length").drop("map_label")
     overlaps = common_length(ZoneIndex(warehouse.zones(NATION_AREAS)).pair_shapes(lines))
     return overlaps.selectExpr(
         "dataset", "objectid", *_NATION, f"{_COMMON_KM} AS overlap_km", "try_divide(common_m, whole) AS feature_share"
@@ -87,7 +87,7 @@ def landscape_unit_road_density(spark: SparkSession, folder: str) -> DataFrame:
     return (
         units.join(inside.groupBy("zone_id").agg(*named(roads="count(*)", road_km=f"sum({_COMMON_KM})")), "zone_id", "left")
         .fillna(0, ["roads", "road_km"])
-        .selectExpr(*_UNIT, f"{measures.area('geom')} / {M2_PER_KM2} AS area_km2", "roads", "road_km")
+        .selectExpr(*_UNIT, f"geom.area / {M2_PER_KM2} AS area_km2", "roads", "road_km")
         .selectExpr("*", "try_divide(road_km, area_km2) AS km_per_km2")
     )
 
@@ -157,7 +157,7 @@ def tenure_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         "dataset AS other_dataset",
         "objectid AS other_objectid",
         "map_label AS other_label",
-        f"{measures.area('geom')} AS whole",
+        "geom.area AS whole",
         "geom",
     )
     overlaps = common_area(pair_shapes(active_blocks(warehouse), sites))

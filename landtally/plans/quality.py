@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.functions import measures, rules, years
+from landtally.functions import rules, years
 from landtally.functions.measures import M_PER_KM
 from landtally.functions.sql import Sql, double
 from landtally.operators.distance import greatest_offset
-from landtally.operators.frames import derive, derive_once, named, union_all
+from landtally.operators.frames import derive, named, union_all
 from landtally.operators.shapes import readable, with_geometry
 from landtally.operators.skew import pair_join
 from landtally.sources import schemas
@@ -136,7 +136,7 @@ def stated_length_check(spark: SparkSession, folder: str, *, tolerance: float =
         WHEN abs(stated_km - measured_km) <= {double(tolerance)} * measured_km THEN 'agrees'
         WHEN stated_km > measured_km THEN 'overstated'
         ELSE 'understated' END"""
-    measured = derive_once(with_geometry(lines), measured_km=f"{measures.length('geom')} / {M_PER_KM}")
+    measured = derive(with_geometry(lines), measured_km=f"geom.length / {M_PER_KM}")
     return measured.selectExpr("dataset", "objectid", "map_label", "stated_km", "measured_km", f"{verdict} AS verdict")
 
 

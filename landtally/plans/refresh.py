@@ -8,7 +8,7 @@ from landtally.operators.collapse import last_per_key
 from landtally.operators.frames import derive
 from landtally.operators.shapes import readable
 from landtally.operators.skew import lookup_join
-from landtally.operators.spatial_join import MEETS, ZoneIndex
+from landtally.operators.spatial_join import ZoneIndex, relate
 from landtally.plans.tags import LABEL, harvest_area_tags, important_harvest_areas
 from landtally.reports import labels, layout
 from landtally.reports.boundaries import Boundaries
@@ -138,7 +138,7 @@ class HarvestAreaTags:
         """Retag the labels that touch an area that was added, withdrawn or changed, and list the tags that changed."""
         both = important_harvest_areas(earlier_layer).unionByName(important_harvest_areas(layer))
         differing = both.groupBy(*both.columns).count().where("count = 1").select("zone_id", "shape")
-        contacts = ZoneIndex(readable(differing, HARVEST_AREAS.kind)).pair_shapes(readable(self._features)).where(MEETS)
+        contacts = relate(ZoneIndex(readable(differing, HARVEST_AREAS.kind)).pair_shapes(readable(self._features))).where("meets")
         touched = lookup_join(self._features, checkpoint(contacts.select(*LABEL).distinct()), LABEL, "left_semi")
 
         stored = self.table.read().withColumnsRenamed({"iha_id": "old_iha_id", "is_iha": "was_iha"})

@@ -9,7 +9,7 @@ from landtally.operators.frames import derive, named
 from landtally.operators.overlay import common_area, over_tiles
 from landtally.operators.shapes import readable
 from landtally.operators.snap import snap
-from landtally.operators.spatial_join import OVERLAPS, ZoneIndex
+from landtally.operators.spatial_join import ZoneIndex
 from landtally.sources.datasets import POLYGON_DATASETS
 from landtally.sources.schemas import BOUNDARY_LAYERS, LANDSCAPE_UNITS, NATION_AREAS
 from landtally.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ _LARGEST_SLIVER_SHARE = 0.25
 
 def _with_overlaps(polygons: DataFrame, index: ZoneIndex, tolerance: float) -> DataFrame:
     """Add the ``zones`` that each polygon overlaps, and the ``suspects`` among them where that may be a sliver."""
-    thin = f"least({measures.length('geom')} / 2 * {double(tolerance)}, {measures.area('geom')} * {double(_LARGEST_SLIVER_SHARE)})"
+    thin = f"least(geom.length / 2 * {double(tolerance)}, geom.area * {double(_LARGEST_SLIVER_SHARE)})"
     overlaps = common_area(index.pair_shapes(polygons.selectExpr(*_FEATURE, f"{thin} AS thin_m2", "geom")))
     listed = overlaps.groupBy(*_FEATURE).agg(
         *named(zones=f"collect_list({_ZONE})", suspects=f"collect_list({_ZONE}) FILTER (WHERE common_m2 <= thin_m2)")
@@ -43,8 +43,7 @@ def _snapped(suspicious: DataFrame, index: ZoneIndex, tolerance: float) -> DataF
         .groupBy(*_FEATURE)
         .agg(*named(guides="collect_set(guide)"))
     )
-    drawn = snap(suspicious.join(guides, _FEATURE), tolerance)
-    return drawn.where("snapped IS NOT NULL").selectExpr(*_FEATURE, "zones AS zones_before", "snapped AS geom")
+    return snap(suspicious.selectExpr(*_FEATURE, "zones AS zones_before", "geom").join(guides, _FEATURE), tolerance)
 
 
 def _improvements(snapped: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -52,8 +51,8 @@ def _improvements(snapped: DataFrame, index: ZoneIndex) -> DataFrame:
     shapes = snapped.select(*_FEATURE, "geom")
     return (
         snapped.join(self_crossings(shapes), _FEATURE, "left_anti")
-        .join(index.tag(shapes, OVERLAPS), _FEATURE)
-        .where(f"size(zones) < size(zones_before) AND size(array_except(zones, zones_before)) = 0 AND {measures.area('geom')} > 0")
+        .join(index.tag(shapes, must_overlap="true"), _FEATURE)
+        .where("size(zones) < size(zones_before) AND size(array_except(zones, zones_before)) = 0 AND geom.area > 0")
         .selectExpr(*_FEATURE, "geom AS cleaned", "zones AS zones_left")
     )
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.functions import relations, rules, years
+from landtally.functions import rules, years
 from landtally.functions.measures import LEAST_MEASURE
 from landtally.functions.sql import double
-from landtally.operators.frames import derive, derive_once, named, union_all
+from landtally.operators.frames import derive, named, union_all
 from landtally.operators.shapes import readable, with_geometry
-from landtally.operators.spatial_join import ENTERS, MEETS, OVERLAPS, ZoneIndex, pair_columns, spatial_join
+from landtally.operators.spatial_join import ZoneIndex, pair_columns, relate, spatial_join
 from landtally.reports.boundaries import Boundaries, land_of
 from landtally.reports.roads import unit_mentions
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR
@@ -94,7 +94,7 @@ def label_nation_names(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     index = ZoneIndex(warehouse.zones(NATION_AREAS, "fn_area_r IS NOT NULL"))
     return (
-        derive(index.tag(warehouse.features(where=rules.ACTIVE), OVERLAPS), names="sort_array(array_distinct(zones.zone_name))")
+        derive(index.tag(warehouse.features(where=rules.ACTIVE), must_overlap="true"), names="sort_array(array_distinct(zones.zone_name))")
         .groupBy(*LABEL)
         .agg(*named(of_first="min_by(names, objectid)", of_all=rules.union_of_sets("names")))
         .selectExpr(
@@ -158,10 +158,10 @@ def touch_only_contacts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     zones = readable(warehouse.zone_texts(*((layer, "true") for layer in BOUNDARY_LAYERS))).drop("zone_name")
     pairs = ZoneIndex(zones).pair_shapes(warehouse.features(where=rules.ACTIVE))
-    boundary = f"IF(enters OR NOT tile.solid, 0D, {relations.common_boundary('tile', 'other')})"
     shares_a_side = f"boundary_m > {double(LEAST_MEASURE)}"
     return (
-        derive(derive_once(pairs.where(MEETS), enters=ENTERS), boundary_m=boundary)
+        relate(pairs, in_depth="true")
+        .where("meets")
         .groupBy(*pair_columns(pairs))
         .agg(*named(enters="bool_or(enters)", boundary_m="sum(boundary_m)"))
         .where("NOT enters")

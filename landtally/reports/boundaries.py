@@ -10,7 +10,7 @@ from landtally.functions import rules
 from landtally.functions.sql import Sql
 from landtally.operators.frames import columns_except, derive, named
 from landtally.operators.shapes import CELL, readable, unreadable
-from landtally.operators.spatial_join import ENTERS, MEETS, ZoneIndex
+from landtally.operators.spatial_join import ZoneIndex, relate
 from landtally.sources.schemas import BOUNDARY_LAYERS, CONSULTATION_AREAS, HARVEST_AREAS, LANDSCAPE_UNITS, NATION_AREAS, Table
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import broadcast_if_small
@@ -42,9 +42,6 @@ class Boundaries:
         self._texts = warehouse.zone_texts(*((layer, relevant[layer.name]) for layer in layers))
         name = f"IF(layer = '{HARVEST_AREAS.name}', string({rules.harvest_area_id('zone_name')}), zone_name)"
         self._index = ZoneIndex(derive(readable(self._texts), zone_name=name))
-        self._relation = MEETS
-        if NATION_AREAS in layers:
-            self._relation = f"({MEETS} AND (layer != '{NATION_AREAS.name}' OR {ENTERS}))"
 
     def unreadable_zones(self) -> DataFrame:
         """The zones that were set aside, as ``source_table``, ``objectid`` and ``shape``."""
@@ -56,7 +53,7 @@ class Boundaries:
         units = self._index.tiles.where(f"layer = '{LANDSCAPE_UNITS.name}'").selectExpr(
             *CELL, "zone_id AS unit_id", "zone_name AS unit_name", "other AS tile"
         )
-        contacts = self._index.pair_tiles(units).where(f"layer = '{CONSULTATION_AREAS.name}' AND {MEETS}")
+        contacts = relate(self._index.pair_tiles(units).where(f"layer = '{CONSULTATION_AREAS.name}'")).where("meets")
         by_unit = contacts.groupBy(*named(organisation="zone_name"), "unit_id", "unit_name")
         return broadcast_if_small(by_unit.agg(*named(areas="bigint(size(collect_set(zone_id)))")))
 
@@ -67,7 +64,7 @@ class Boundaries:
         ``zone_name`` of each landscape unit, and ``harvest_areas`` the id of each important harvest
         area. ``nations`` names the nations' areas that the shape overlaps; touching is not enough there.
         """
-        return self._index.tag(shapes, self._relation).selectExpr(
+        return self._index.tag(shapes, must_overlap=f"layer = '{NATION_AREAS.name}'").selectExpr(
             *columns_except(shapes, "geom"),
             f"{_zones_of(CONSULTATION_AREAS)}.zone_name AS land",
             f"{_zones_of(LANDSCAPE_UNITS)} AS units",

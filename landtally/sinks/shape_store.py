@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landtally.functions import measures, relations, tiles, wkt
+from landtally.functions import measures, tiles
 from landtally.functions.projection import z_order
 from landtally.functions.sql import Sql, double, let, record
-from landtally.operators.frames import derive
+from landtally.operators.frames import columns_except, derive
 from landtally.operators.shapes import Box
+from landtally.operators.spatial_join import relate
 from landtally.sinks.tables import VersionedTable
 
 REGION_M = 262_144.0
@@ -33,7 +34,7 @@ def _may_reach(window: Box) -> Sql:
 def _as_polygon(box: Sql) -> Sql:
     corners = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax"), ("xmin", "ymin")]
     ring = ", ".join(record(x=f"{box}.{x}", y=f"{box}.{y}") for x, y in corners)
-    return wkt.from_pieces("'POLYGON'", f"array(array(array({ring})))")
+    return record(type="'POLYGON'", pieces=f"array(array(array({ring})))", **{edge: f"{box}.{edge}" for edge in Box._fields})
 
 
 class ShapeStore:
@@ -59,5 +60,7 @@ class ShapeStore:
         framed = near.select("*", F.inline(F.array(*frames))).where(tiles.boxes_meet("geom", "frame"))
         inside = "geom.xmin >= frame.xmin AND geom.xmax <= frame.xmax AND geom.ymin >= frame.ymin AND geom.ymax <= frame.ymax"
         view = let("outline", _as_polygon("frame"), tiles.whole("outline"))
-        reaches = let("view", view, let("shown", tiles.whole("geom"), relations.meets("shown", "view")))
-        return derive(framed, wholly_inside=inside).where(f"wholly_inside OR {reaches}").drop("frame", "region_x", "region_y")
+        # Only a shape that sticks out of the window needs a closer look.
+        pairs = derive(derive(framed, wholly_inside=inside), tile=f"IF(wholly_inside, NULL, {tiles.whole('geom')})", other=f"IF(wholly_inside, NULL, {view})")
+        stored = columns_except(near, "region_x", "region_y")
+        return relate(pairs).where("wholly_inside OR meets").select("window_name", *stored, "wholly_inside")
