@@ -130,7 +130,9 @@ def relate(pairs: DataFrame, in_depth: Sql = "false") -> DataFrame:
     * ``enters``: a polygon shares area with it, or a line length, a stretch on the boundary included.
     * ``boundary_m``: the length of the shape's sides that runs along its boundary in the cell.
     """
-    relation = F.arrow_udf(relate_tiles, _RELATION_TYPE)("tile", "other", F.expr(in_depth))
+    # Most features lie in cells that a zone covers whole, and there their sides are not needed.
+    tile = F.col("tile").withField("sides", F.expr("IF(size(other.sides) > 0, tile.sides, NULL)"))
+    relation = F.arrow_udf(relate_tiles, _RELATION_TYPE)(tile, "other", F.expr(in_depth))
     return pairs.select("*", F.inline(F.array(relation)))
 
 

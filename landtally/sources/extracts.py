@@ -24,9 +24,10 @@ _DIALECT = {
 }
 
 
-def write_extract(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to the CSV extract at ``path``."""
-    rows.write.mode("append").options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+def write_extract(rows: DataFrame, path: str, append: bool = False) -> None:
+    """Write ``rows`` as a new CSV extract, or add them to one."""
+    writer = rows.write.mode("append" if append else "errorifexists")
+    writer.options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:

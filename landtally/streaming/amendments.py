@@ -1,12 +1,13 @@
 """Streams over the log of amendments to cutting permits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from landtally.functions import years
 from landtally.operators.frames import derive, named
 from landtally.sinks.tables import KeyedTable
 from landtally.sources.schemas import HARVEST_AMEND
+from landtally.sources.warehouse import Warehouse
 from landtally.streaming.job import StreamJob, upserting
 
 _PERMIT = ["forest_file_id", "cutting_permit_id"]
@@ -17,8 +18,8 @@ class FirstAmendments(StreamJob):
 
     feeds = (HARVEST_AMEND,)
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    def __init__(self, warehouse: Warehouse, output: str):
+        super().__init__(warehouse, output)
         self._table = KeyedTable(spark, f"{self.output}/first_amendments", [*_PERMIT, "report_year"])
 
     def _writer(self, amendments: DataFrame) -> DataStreamWriter:
@@ -35,8 +36,8 @@ class MonthlyAmendmentCounts(StreamJob):
 
     feeds = (HARVEST_AMEND,)
 
-    def __init__(self, spark: SparkSession, output: str, late_after_hours: int = 720):
-        super().__init__(spark, output)
+    def __init__(self, warehouse: Warehouse, output: str, late_after_hours: int = 720):
+        super().__init__(warehouse, output)
         self._late_after_hours = late_after_hours
         self._table = KeyedTable(spark, f"{self.output}/monthly_counts", ["month_start"])
 

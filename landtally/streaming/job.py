@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landtally.sinks.tables import KeyedTable
 from landtally.sources.schemas import Table
+from landtally.sources.warehouse import Warehouse
 
 
 def open_feed(spark: SparkSession, path: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
@@ -27,12 +28,15 @@ def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress under one folder, and resumes from there when started again."""
+    """A job that keeps its tables and its progress under one folder, and resumes from there when started again.
+
+    The tables in ``feeds`` arrive as streams; boundary layers are read from the warehouse at the start.
+    """
 
     feeds: tuple[Table, ...]
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, output: str):
+        self.warehouse, self.spark = warehouse, warehouse.spark
         self.output = output.rstrip("/")
 
     @abstractmethod

@@ -1,6 +1,6 @@
 """Streams over the revisions of road lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from landtally.functions import rules, years
@@ -25,13 +25,13 @@ class RoadAlerts(StreamJob):
     feeds = (ROAD_LINES,)
 
     def __init__(self, warehouse: Warehouse, output: str, year: int = DEFAULT_YEAR):
-        super().__init__(warehouse.spark, output)
-        self._warehouse, self._year = warehouse, year
+        super().__init__(warehouse, output)
+        self._year = year
         self._alerts = VersionedTable(self.spark, f"{self.output}/alerts")
         self.rejects = VersionedTable(self.spark, f"{self.output}/rejects")
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        land = ZoneIndex(self._warehouse.zones(CONSULTATION_AREAS, land_of(None)))
+        land = ZoneIndex(self.warehouse.zones(CONSULTATION_AREAS, land_of(None)))
 
         def alert(changed: DataFrame, batch: int) -> None:
             alerts = (
@@ -61,8 +61,8 @@ class EditSessions(StreamJob):
 
     feeds = (ROAD_LINES,)
 
-    def __init__(self, spark: SparkSession, output: str, pause_minutes: int = 30):
-        super().__init__(spark, output)
+    def __init__(self, warehouse: Warehouse, output: str, pause_minutes: int = 30):
+        super().__init__(warehouse, output)
         self._pause_minutes = pause_minutes
         self._slots = KeyedTable(spark, f"{self.output}/slots", ["update_userid", "slot"])
 

@@ -1,6 +1,6 @@
 """Streams over special-use and recreation sites."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from landtally.functions import rules, years
@@ -26,8 +26,8 @@ class SpecialUseMatches(StreamJob):
 
     _MATCH = "objectid bigint, map_label string, entry_timestamp timestamp_ntz, new_amend string, region string"
 
-    def __init__(self, spark: SparkSession, output: str, year: int = DEFAULT_YEAR):
-        super().__init__(spark, output)
+    def __init__(self, warehouse: Warehouse, output: str, year: int = DEFAULT_YEAR):
+        super().__init__(warehouse, output)
         self._year = year
 
     def _writer(self, sites: DataFrame, permits: DataFrame) -> DataStreamWriter:
@@ -61,12 +61,12 @@ class RecreationReport(StreamJob):
     feeds = (RECREATION_POLY,)
 
     def __init__(self, warehouse: Warehouse, output: str, year: int = DEFAULT_YEAR, organisation: str = DEFAULT_ORGANISATION):
-        super().__init__(warehouse.spark, output)
-        self._warehouse, self._scope = warehouse, Scope((year,), organisation)
+        super().__init__(warehouse, output)
+        self._scope = Scope((year,), organisation)
         self._summaries = KeyedTable(self.spark, f"{self.output}/report", layout.LABEL_KEY)
 
     def _writer(self, sites: DataFrame) -> DataStreamWriter:
-        boundaries = Boundaries(self._warehouse, self._scope.organisation)
+        boundaries = Boundaries(self.warehouse, self._scope.organisation)
 
         def merge(candidates: DataFrame, batch: int) -> None:
             summaries = labels.summarise(candidates, boundaries)

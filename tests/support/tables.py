@@ -6,6 +6,7 @@ from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +41,20 @@ def write_warehouse(folder: Path, rows: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+def run_in_duckdb(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a query over a warehouse folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        result = connection.sql(statement)
+        return result.columns, result.fetchall()
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def grouped(items: Iterable, key: Callable) -> dict:
     groups = defaultdict(list)
     for item in items:
