@@ -80,6 +80,8 @@ def decode(texts: pa.Array, wants_polygon: pa.Array) -> pa.Array:
     rings = as_lists(as_structs(x=points.real, y=points.imag), ring, len(sizes))
     pieces = as_lists(rings, np.cumsum(~is_hole) - 1, np.count_nonzero(~is_hole))
     shapes = as_structs(
-        type=pc.ascii_upper(chunks.take(keyword_at)), pieces=as_lists(pieces, ring_shape[~is_hole], len(row)), **measures
+        type=pc.ascii_upper(chunks.take(keyword_at)),
+        pieces=as_lists(pieces, ring_shape[~is_hole], len(row)),
+        **measures,
     )
     return as_lists(shapes.filter(is_sound), row[is_sound], len(texts))

@@ -42,7 +42,8 @@ class _Tiles:
         self.starts, self.start_row = fields(column["starts"].flatten()), owners(counts_of(column["starts"]))
         self.solid = column["solid"].fill_null(False).to_numpy(zero_copy_only=False)
         self.base, self.size, *edges = (
-            column[name].to_numpy(zero_copy_only=False) for name in ("base", "size", "west", "south", "xmin", "ymin", "xmax", "ymax")
+            column[name].to_numpy(zero_copy_only=False)
+            for name in ("base", "size", "west", "south", "xmin", "ymin", "xmax", "ymax")
         )
         self.corner, self.box = np.array(edges[:2]), np.array(edges[2:])
 

@@ -39,7 +39,9 @@ class _Grid:
 
     def number(self, coordinates: np.ndarray, axis: int) -> np.ndarray:
         """Cell numbers along an axis, counted from 1."""
-        return np.clip(np.nan_to_num(np.floor(coordinates / self.size)) - self.before[axis], 0, self.last[axis] + 1).astype(np.int64)
+        return np.clip(
+            np.nan_to_num(np.floor(coordinates / self.size)) - self.before[axis], 0, self.last[axis] + 1
+        ).astype(np.int64)
 
     def between(self, first: np.ndarray, last: np.ndarray, axis: int) -> tuple[np.ndarray, np.ndarray]:
         first = np.maximum(first, 1)
@@ -83,7 +85,9 @@ def _cut(geoms: pa.Array, solid: np.ndarray, grid: _Grid, reach: float) -> pa.Ar
     box = {edge: geoms.field(edge).to_numpy(zero_copy_only=False)[owner] for edge in ("xmin", "ymin", "xmax", "ymax")}
     tiles = as_structs(
         sides=per_tile(side_keys, as_structs(**dict(zip(("x1", "y1", "x2", "y2"), sides[:, side[visit]])))),
-        starts=per_tile(grid.key(start_shape, grid.number(starts["y"], 1), grid.number(starts["x"], 0)), as_structs(**starts)),
+        starts=per_tile(
+            grid.key(start_shape, grid.number(starts["y"], 1), grid.number(starts["x"], 0)), as_structs(**starts)
+        ),
         solid=solid[owner],
         base=np.append(0, base)[np.searchsorted(step_keys, keys, side="right")].astype(np.int32),
         west=cell["x"] * grid.size,
@@ -95,7 +99,14 @@ def _cut(geoms: pa.Array, solid: np.ndarray, grid: _Grid, reach: float) -> pa.Ar
     return as_lists(as_structs(cell_x=cell["x"], cell_y=cell["y"], tile=tiles), owner, len(geoms))
 
 
-def cut_into_tiles(geoms: pa.Array, solid: pa.Array, cell_size: float, reach: float, extent: tuple[float, ...]) -> pa.Array:
+def cut_into_tiles(
+    geoms: pa.Array, solid: pa.Array, cell_size: float, reach: float, extent: tuple[float, ...]
+) -> pa.Array:
     """For each shape, its cells within ``extent`` and their tiles, with the sides that come within ``reach``."""
     with np.errstate(all="ignore"):
-        return _cut(geoms, solid.fill_null(False).to_numpy(zero_copy_only=False), _Grid(float(cell_size), extent, len(geoms)), reach)
+        return _cut(
+            geoms,
+            solid.fill_null(False).to_numpy(zero_copy_only=False),
+            _Grid(float(cell_size), extent, len(geoms)),
+            reach,
+        )

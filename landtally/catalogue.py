@@ -20,5 +20,7 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function in ``landtally.plans`` that needs only a session and a folder."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        jobs.update({name: member for name, member in vars(import_module(found.name)).items() if _is_job(member, found.name)})
+        jobs.update(
+            {name: member for name, member in vars(import_module(found.name)).items() if _is_job(member, found.name)}
+        )
     return dict(sorted(jobs.items()))

@@ -83,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--warehouse", required=True, help="folder with one <table>.parquet per table")
     settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+    settings.add_argument(
+        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
+    )
 
     annual = commands.add_parser("annual", parents=[source], help="write, or finish writing, a year's reports and maps")
     annual.add_argument("--output", required=True)
@@ -106,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running and look for new files at this interval, such as '5 minutes'")
     stream.set_defaults(action=_stream)
 
-    commands.add_parser("verify", parents=[source], help="check the tables' columns and labels").set_defaults(action=_verify)
+    commands.add_parser(
+        "verify", parents=[source], help="check the tables' columns and labels"
+    ).set_defaults(action=_verify)
     return parser
 
 

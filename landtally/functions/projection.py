@@ -39,7 +39,9 @@ def _squared_parallel_radius(latitude: float) -> float:
 
 
 _SOUTH, _NORTH = STANDARD_PARALLELS
-_CONE = (_squared_parallel_radius(_SOUTH) - _squared_parallel_radius(_NORTH)) / (_zone_area(_NORTH) - _zone_area(_SOUTH))
+_CONE = (_squared_parallel_radius(_SOUTH) - _squared_parallel_radius(_NORTH)) / (
+    _zone_area(_NORTH) - _zone_area(_SOUTH)
+)
 _AT_EQUATOR = _squared_parallel_radius(_SOUTH) + _CONE * _zone_area(_SOUTH)
 _APEX_NORTHING_M = SEMI_MAJOR_AXIS_M * math.sqrt(_AT_EQUATOR - _CONE * _zone_area(ORIGIN_LATITUDE)) / _CONE
 

@@ -33,7 +33,9 @@ def label(file_id: Sql, sub_id: Sql) -> Sql:
 
 PERMIT_LABEL = label("forest_file_id", "cutting_permit_id")
 ROAD_LABEL = label("forest_file_id", "road_section_id")
-ROAD_AMENDMENT_TEXT = joined_text("map_label", "', Amendment '", "amendment_id", "', Road Associated: '", "road_section_id")
+ROAD_AMENDMENT_TEXT = joined_text(
+    "map_label", "', Amendment '", "amendment_id", "', Road Associated: '", "road_section_id"
+)
 
 
 def is_repair_account(account: Sql) -> Sql:
@@ -67,7 +69,9 @@ def amendment_class(amendment_id: Sql) -> Sql:
 def tenure_text(start: Sql, expiry: Sql) -> Sql:
     """The length of a tenure in calendar years as it is printed: 0 as 1, and N/A without an end."""
     years = f"year({expiry}) - year({start})"
-    return f"coalesce(string(CASE {years} WHEN 0 THEN 1 WHEN {OPEN_ENDED_YEARS} THEN NULL ELSE {years} END), {NO_TENURE})"
+    return (
+        f"coalesce(string(CASE {years} WHEN 0 THEN 1 WHEN {OPEN_ENDED_YEARS} THEN NULL ELSE {years} END), {NO_TENURE})"
+    )
 
 
 def harvest_area_id(text: Sql) -> Sql:
@@ -78,7 +82,9 @@ def harvest_area_id(text: Sql) -> Sql:
     pattern = r"r'\A\s*([-+]?)(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([-+]?\d+))?\s*\z'"
     sign, whole, fraction, exponent = (f"regexp_extract({text}, {pattern}, {group})" for group in range(1, 5))
     digits = f"concat({whole}, {fraction})"
-    places = f"int(least(greatest(length({whole}) + coalesce(try_cast({exponent} AS double), 0), 0), length({text}) + 20))"
+    places = (
+        f"int(least(greatest(length({whole}) + coalesce(try_cast({exponent} AS double), 0), 0), length({text}) + 20))"
+    )
     return f"coalesce(try_cast(concat({sign}, '0', rpad({digits}, {places}, '0')) AS bigint), 0L)"
 
 
@@ -100,7 +106,9 @@ def set_text(values: Sql, separator: str) -> Sql:
 
 def bag_text(counted: Sql, separator: str) -> Sql:
     """Each ``name`` of an array of ``struct<name, times>`` repeated ``times`` times, ascending, as one text."""
-    runs = f"transform(sort_array({counted}), run -> concat(run.name, repeat(concat('{separator}', run.name), run.times - 1)))"
+    runs = (
+        f"transform(sort_array({counted}), run -> concat(run.name, repeat(concat('{separator}', run.name), run.times - 1)))"
+    )
     return f"array_join({runs}, '{separator}')"
 
 

@@ -65,7 +65,9 @@ def boxes_meet(tile: Sql, other: Sql) -> Sql:
 def is_near(side: Sql, tile: Sql, reach: float) -> Sql:
     """False for a side that cannot come within ``reach`` of the tile's box."""
     margin = double(reach + 2 * sides.COORDINATE_NOISE_M)
-    return sides.in_box(side, *(f"{tile}.{axis}min - {margin}" for axis in "xy"), *(f"{tile}.{axis}max + {margin}" for axis in "xy"))
+    return sides.in_box(
+        side, *(f"{tile}.{axis}min - {margin}" for axis in "xy"), *(f"{tile}.{axis}max + {margin}" for axis in "xy")
+    )
 
 
 def closed_sides(tile: Sql) -> Sql:

@@ -47,14 +47,20 @@ def _furthest_reach(radius: float, sign: str) -> Sql:
     dx, dy = sides.dx("side"), sides.dy("side")
     lean = f"{double(radius)} * {dx} * signum({dy}) / ({sides.length('side')} + 1e-300D)"
     share = clamp(f"coalesce(try_divide(word.y - side.y1 {sign} {lean}, {dy}), signum(0 {sign} {dx}))", "0D", "1D")
-    return f"{sides.x_at('side', share)} {sign} sqrt({double(radius**2)} - power(word.y - {sides.y_at('side', share)}, 2))"
+    return (
+        f"{sides.x_at('side', share)} {sign} sqrt({double(radius**2)} - power(word.y - {sides.y_at('side', share)}, 2))"
+    )
 
 
 def _covered_words(lines: DataFrame, radius: float, lattice: _Lattice, extent: Box) -> DataFrame:
     """``column``, ``row`` and ``bits`` of the words with a probe within the radius of a line."""
     reach, width = double(radius), double(lattice.word_width)
     columns = cells_between(
-        f"least(side.x1, side.x2) - {reach}", f"greatest(side.x1, side.x2) + {reach}", lattice.word_width, extent.xmin, extent.xmax
+        f"least(side.x1, side.x2) - {reach}",
+        f"greatest(side.x1, side.x2) + {reach}",
+        lattice.word_width,
+        extent.xmin,
+        extent.xmax,
     )
     at_column_edges = ", ".join(
         f"side.y1 + try_divide({sides.dy('side')} * ({edge} - side.x1), {sides.dx('side')})"
@@ -100,7 +106,8 @@ def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFram
     # The crossing count of ``tiles.encloses``, for all probes of a word at once.
     crossing = f"edge.x1 + try_divide({sides.dx('edge')} * (word.y - edge.y1), {sides.dy('edge')})"
     flips = [f"IF((edge.y1 < word.y) != (edge.y2 < word.y), {lattice.bits_from(crossing)}, 0L)"] + [
-        f"IF((edge.y{end} < word.y) != (edge.y{end} < other.south), {lattice.bits_from(f'edge.x{end}')}, 0L)" for end in "12"
+        f"IF((edge.y{end} < word.y) != (edge.y{end} < other.south), {lattice.bits_from(f'edge.x{end}')}, 0L)"
+        for end in "12"
     ]
     inside = (
         Loop(zones.pair_tiles(placed))
@@ -111,4 +118,6 @@ def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFram
         .groupBy("column", "row", "zone_id")
         .agg(*named(probes="bit_count(bit_xor(flips))"))
     )
-    return inside.groupBy("zone_id").agg(*named(buffered_m2=f"sum(probes) * {double(lattice.probe_gap * lattice.row_height)}"))
+    return inside.groupBy("zone_id").agg(
+        *named(buffered_m2=f"sum(probes) * {double(lattice.probe_gap * lattice.row_height)}")
+    )

@@ -60,7 +60,9 @@ def _components(edges: DataFrame, edge_count: int, least_tasks: int) -> DataFram
 
     links = seen.where("component != least").selectExpr("component AS source", "least AS target", "place")
     merged = _components(links, measured["links"], 1).selectExpr("node AS component", "component AS merged")
-    return lookup_join(labelled, merged, ["component"], "left").selectExpr("node", "coalesce(merged, component) AS component")
+    return lookup_join(labelled, merged, ["component"], "left").selectExpr(
+        "node", "coalesce(merged, component) AS component"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

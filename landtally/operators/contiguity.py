@@ -42,7 +42,11 @@ def _contacts(tiled: DataFrame) -> DataFrame:
     """Links between the known groups of tiles that meet. Two tiles of a cell's main group are never paired."""
     others = tiled.selectExpr(*CELL, "known AS target", "is_main AS other_is_main", "tile AS other")
     pairs = pair_tiles(tiled.where("NOT is_main"), others).where("other_is_main OR known < target")
-    return relate(pairs).where("meets").selectExpr("known AS source", "target", f"{z_order('tile.xmin', 'tile.ymin')} AS place")
+    return (
+        relate(pairs)
+        .where("meets")
+        .selectExpr("known AS source", "target", f"{z_order('tile.xmin', 'tile.ymin')} AS place")
+    )
 
 
 def with_contiguous_group(polygons: DataFrame, key: str, name: str) -> DataFrame:

@@ -29,8 +29,12 @@ def each_close_pair(rows: DataFrame, fields: Sequence[str]) -> Loop:
     def strip_of(x: Sql) -> Sql:
         return f"int(least(greatest(({x} - west) / (east - west + 1e-300D) * strips, 0), strips - 1))"
 
-    in_strip = f"filter(sides, s -> strip BETWEEN {strip_of('least(s.x1, s.x2)')} AND {strip_of('greatest(s.x1, s.x2)')})"
-    divided = f"transform(sequence(0, strips - 1), strip -> {record(strip='strip', members=f'IF(strips = 1, sides, {in_strip})')})"
+    in_strip = (
+        f"filter(sides, s -> strip BETWEEN {strip_of('least(s.x1, s.x2)')} AND {strip_of('greatest(s.x1, s.x2)')})"
+    )
+    divided = (
+        f"transform(sequence(0, strips - 1), strip -> {record(strip='strip', members=f'IF(strips = 1, sides, {in_strip})')})"
+    )
     first_common = strip_of("greatest(least(one.x1, one.x2), least(another.x1, another.x2))")
     return (
         Loop(framed.selectExpr("* EXCEPT (sides)", f"inline({divided})"))
@@ -50,7 +54,9 @@ def self_crossings(shapes: DataFrame) -> DataFrame:
     """Replace ``geom`` by one row per pair of its sides that cross: ``x``, ``y`` and whether in the ``same_ring``."""
     numbered = record(**{field: f"s.{field}" for field in sides.FIELDS}, ring="ring", number="number")
     of_ring = f"transform({sides.of_path('path')}, (s, number) -> {numbered})"
-    rows = derive_once(shapes, sides=f"flatten(transform(flatten(geom.pieces), (path, ring) -> {of_ring}))").drop("geom")
+    rows = derive_once(
+        shapes, sides=f"flatten(transform(flatten(geom.pieces), (path, ring) -> {of_ring}))"
+    ).drop("geom")
     return (
         each_close_pair(rows, (*sides.FIELDS, "ring", "number"))
         .where("one.ring < another.ring OR one.ring = another.ring AND one.number < another.number")
@@ -86,7 +92,11 @@ def _sides_by_cell(lines: DataFrame, name: str) -> DataFrame:
         .unpack("side", sides.FIELDS)
         .each("grid_row", f"arrays_zip({rows})", ["number"])
         .let("span", span, ("lo", "hi"))
-        .each("grid_column", f"arrays_zip({cells_between('span.lo', 'span.hi', SIDE_CELL_M, EARTH.xmin, EARTH.xmax)})", ["number"])
+        .each(
+            "grid_column",
+            f"arrays_zip({cells_between('span.lo', 'span.hi', SIDE_CELL_M, EARTH.xmin, EARTH.xmax)})",
+            ["number"],
+        )
         .select(*columns_except(lines, "geom"), cell_x="grid_column.number", cell_y="grid_row.number", **{name: boxed})
     )
 

@@ -35,7 +35,9 @@ class _Grid:
         size = double(self.cell_size)
         distinct = points.groupBy("x", "y").agg(*named(weight="count(*)", name="min(name)"))
         placed = derive(distinct, cell=f"concat(floor(x / {size}), ' ', floor(y / {size}))", place=z_order("x", "y"))
-        ordered = placed.repartitionByRange(task_count(points), "place", "x", "y").sortWithinPartitions("place", "x", "y")
+        ordered = placed.repartitionByRange(task_count(points), "place", "x", "y").sortWithinPartitions(
+            "place", "x", "y"
+        )
         return checkpoint(derive(ordered, run=f"monotonically_increasing_id() DIV {_PLACES_PER_BUNCH}"))
 
     def _bunches(self, places: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def _union(lists: pa.Array) -> pa.Array:
 
 def _merge(strips: DataFrame, *within: str) -> DataFrame:
     keys = [*_STRIP, *within]
-    gathered = strips.repartition(task_count(strips), *keys).groupBy(*keys).agg(*named(ramps="flatten(collect_list(ramps))"))
+    gathered = (
+        strips.repartition(task_count(strips), *keys).groupBy(*keys).agg(*named(ramps="flatten(collect_list(ramps))"))
+    )
     return gathered.select(*_STRIP, F.arrow_udf(_union, _RAMPS_TYPE)("ramps").alias("ramps"))
 
 
@@ -91,9 +93,13 @@ def _as_strips(shapes: DataFrame, extent: Box) -> DataFrame:
     """One row per polygon and cell, with its ``ramps`` in the frame of the whole cell."""
     owner = columns_except(shapes, "geom")
     tiled = Loop(tile_shapes(shapes, FEATURE_CELL_M, extent=extent)).unpack("tile", tiles.FIELDS)
-    cell = {"xmin": "tile.west", "xmax": "tile.west + tile.size", "ymax": "tile.south + tile.size", "south": "tile.south"}
+    cell = {
+        "xmin": "tile.west", "xmax": "tile.west + tile.size", "ymax": "tile.south + tile.size", "south": "tile.south"
+    }
     ramp = record(**{field: f"ramp.{field}" for field in integrals.RAMP_FIELDS})
-    ramps = each_ramp(tiled.let("frame", record(**cell), tuple(cell)), "ramp", "tile", "frame").select(*owner, *CELL, ramp=ramp)
+    ramps = each_ramp(
+        tiled.let("frame", record(**cell), tuple(cell)), "ramp", "tile", "frame"
+    ).select(*owner, *CELL, ramp=ramp)
     listed = ramps.groupBy(*owner, *CELL).agg(*named(ramps=f"CAST(collect_list(ramp) AS {_RAMPS_TYPE})"))
     return listed.selectExpr(*CELL, "0D AS strip_lo", f"{double(FEATURE_CELL_M)} AS strip_hi", "ramps")
 
@@ -123,7 +129,9 @@ def _dissolve(strips: DataFrame) -> DataFrame:
             return _merge(union_all([*calm, strips]))
         marked = lookup_join(strips, crowded, _STRIP, "left")
         calm.append(marked.where("polygons IS NULL").select(*strips.columns))
-        dealt = derive(marked.where("polygons IS NOT NULL"), hand=f"pmod(hash(ramps), ceil(polygons / {_MERGED_AT_ONCE}))")
+        dealt = derive(
+            marked.where("polygons IS NOT NULL"), hand=f"pmod(hash(ramps), ceil(polygons / {_MERGED_AT_ONCE}))"
+        )
         strips = _merge(_narrowed(dealt.distinct()), "hand")
 
 

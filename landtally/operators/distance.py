@@ -44,11 +44,15 @@ def greatest_offset(pairs: DataFrame) -> DataFrame:
     keys = columns_except(pairs, "geom", "other_geom")
 
     def away(start: str, goal: str) -> str:
-        unshared = f"zip_with({measures.points(start)}, {measures.points(goal)}, (own, twin) -> IF(own = twin, NULL, own))"
+        unshared = (
+            f"zip_with({measures.points(start)}, {measures.points(goal)}, (own, twin) -> IF(own = twin, NULL, own))"
+        )
         return record(points=f"array_prepend({unshared}, {start}.pieces[0][0][0])", sides=sides.of_shape(goal))
 
     dealt = pairs.repartition(task_count(pairs), *keys)
-    ways = dealt.selectExpr(*keys, f"posexplode(array({away('geom', 'other_geom')}, {away('other_geom', 'geom')})) AS (way, leg)")
+    ways = dealt.selectExpr(
+        *keys, f"posexplode(array({away('geom', 'other_geom')}, {away('other_geom', 'geom')})) AS (way, leg)"
+    )
     points = ways.selectExpr(*keys, "way", "leg.sides AS goal", "posexplode(leg.points) AS (number, point)")
     gaps = (
         Loop(points.where("point IS NOT NULL"))

@@ -37,7 +37,9 @@ def _summary(points: DataFrame, width: float, clusters: int) -> tuple[np.ndarray
         cell_size /= 2 if len(cells) > clusters else 8
 
 
-def _one_start(cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _one_start(
+    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of one converged k-means++ run on the summary."""
     centres = random.choice(cells, size=1, p=weights / weights.sum())
     while len(centres) < clusters:
@@ -58,13 +60,18 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the number from 1 of the nearest centre as ``cluster``, and the ``squared`` distance to it."""
     each = ", ".join(f"power(x - {double(centre.real)}, 2) + power(y - {double(centre.imag)}, 2)" for centre in centres)
     measured = derive(points, each=f"array({each})")
-    return derive(measured, cluster="int(array_position(each, array_min(each)))", squared="array_min(each)").drop("each")
+    return derive(
+        measured, cluster="int(array_position(each, array_min(each)))", squared="array_min(each)"
+    ).drop("each")
 
 
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's iterations over all points, ending on centres that each have a point."""
     totals = named(
-        **_MEANS, weight="count(*)", cost="try_sum(try_cast(squared AS decimal(38, 2)))", outlier="max(struct(squared, x, y))"
+        **_MEANS,
+        weight="count(*)",
+        cost="try_sum(try_cast(squared AS decimal(38, 2)))",
+        outlier="max(struct(squared, x, y))",
     )
     refinements = 0
     while True:
@@ -98,4 +105,6 @@ def kmeans(points: DataFrame, clusters: int, seed: int = 1) -> DataFrame:
     def centre(coordinates: np.ndarray) -> Sql:
         return f"element_at(array({', '.join(map(double, coordinates))}), cluster)"
 
-    return derive(_assigned(points, centres), centre_x=centre(centres.real), centre_y=centre(centres.imag)).drop("squared")
+    return derive(
+        _assigned(points, centres), centre_x=centre(centres.real), centre_y=centre(centres.imag)
+    ).drop("squared")

@@ -52,9 +52,18 @@ def _ranked_leaves(targets: DataFrame) -> tuple[DataFrame, int]:
 def _level(leaves: DataFrame, span: int) -> DataFrame:
     """The tree's boxes over ``span`` leaves each, as ``child`` of the ``node`` above. Leaves name their target."""
     if span == 1:
-        return leaves.selectExpr(f"rank DIV {_FAN_OUT} AS node", "target AS child", "xmin", "ymin", "xmax", "ymax", "x", "y")
+        return leaves.selectExpr(
+            f"rank DIV {_FAN_OUT} AS node", "target AS child", "xmin", "ymin", "xmax", "ymax", "x", "y"
+        )
     boxes = leaves.groupBy(*named(child=f"rank DIV {span}")).agg(
-        *named(xmin="min(xmin)", ymin="min(ymin)", xmax="max(xmax)", ymax="max(ymax)", x="min_by(x, rank)", y="min_by(y, rank)")
+        *named(
+            xmin="min(xmin)",
+            ymin="min(ymin)",
+            xmax="max(xmax)",
+            ymax="max(ymax)",
+            x="min_by(x, rank)",
+            y="min_by(y, rank)",
+        )
     )
     return derive(boxes, node=f"child DIV {_FAN_OUT}")
 
@@ -82,7 +91,9 @@ def _candidates(probes: DataFrame, targets: DataFrame, slack: float) -> DataFram
     while span * _FAN_OUT < leaf_count:
         span *= _FAN_OUT
     top = [
-        record(child=f"{box.child}L", **{name: double(box[name]) for name in ("xmin", "ymin", "xmax", "ymax", "x", "y")})
+        record(
+            child=f"{box.child}L", **{name: double(box[name]) for name in ("xmin", "ymin", "xmax", "ymax", "x", "y")}
+        )
         for box in _level(leaves, span).take(_FAN_OUT)
     ]
     visits = _within_bound(boxes.selectExpr("*", f"inline(array({', '.join(top)}))"), boxes.columns, slack)
@@ -106,7 +117,11 @@ def nearest(probes: DataFrame, targets: DataFrame, tie: float = 1e-6) -> DataFra
     candidates = checkpoint(_candidates(probes, targets, 2 * tie))
     target_tiles = derive_once(targets, other=tiles.whole("geom")).drop("geom").hint("merge")
     probe_tiles = derive_once(probes, tile=tiles.whole("geom")).drop("geom").hint("merge")
-    pairs = lookup_join(candidates, target_tiles, ["target"]).repartition(task_count(probes), "probe").join(probe_tiles, "probe")
+    pairs = (
+        lookup_join(candidates, target_tiles, ["target"])
+        .repartition(task_count(probes), "probe")
+        .join(probe_tiles, "probe")
+    )
     distances = derive(separation(pairs), least="min(distance) OVER (PARTITION BY probe)")
     tied = distances.where(f"distance <= least + {double(tie)}")
     return tied.groupBy("probe").agg(*named(target="min(target)", distance="min(distance)"))

@@ -36,7 +36,9 @@ def _fragments(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Cut each row's ``sides`` wherever they meet, and keep the fragments that bound some operand."""
     is_earlier = "one.mask < another.mask OR one.mask = another.mask AND one.number < another.number"
     forward, backward = crossing_point("one", "another"), crossing_point("another", "one")
-    crossing = {axis: f"round(IF({is_earlier}, {forward[axis]}, {backward[axis]}), {_CROSSING_DECIMALS})" for axis in "xy"}
+    crossing = {
+        axis: f"round(IF({is_earlier}, {forward[axis]}, {backward[axis]}), {_CROSSING_DECIMALS})" for axis in "xy"
+    }
     ends = [(f"another.x{end}", f"another.y{end}") for end in "12"]
     stops = [
         record(x="crossing.x", y="crossing.y", applies="contact.crosses"),
@@ -59,7 +61,9 @@ def _fragments(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
     along_side = f"OVER (PARTITION BY {', '.join(keys)}, mask, number ORDER BY progress, x, y)"
     steps = derive(cuts, step=record(x1="x", y1="y", x2=f"lead(x) {along_side}", y2=f"lead(y) {along_side}"))
-    fragments = steps.where(sides.has_length("step")).selectExpr(*keys, "mask", f"inline(array({sides.undirected('step')}))")
+    fragments = steps.where(sides.has_length("step")).selectExpr(
+        *keys, "mask", f"inline(array({sides.undirected('step')}))"
+    )
     return fragments.groupBy(*keys, *sides.FIELDS).agg(*named(mask="bit_xor(mask)")).where("mask != 0")
 
 
@@ -78,7 +82,11 @@ def _common_ground(rows: DataFrame, keys: list[str], *operands: Sql) -> DataFram
 
     all_sides = f"concat({', '.join(_operand(operand, 2**place) for place, operand in enumerate(operands))})"
     dealt = derive_once(rows.repartition(task_count(rows), *keys), sides=all_sides).select(*keys, "sides")
-    listed = _fragments(dealt, keys).groupBy(*keys).agg(*named(listed="sort_array(collect_list(array(x1, y1, x2, y2, mask)))"))
+    listed = (
+        _fragments(dealt, keys)
+        .groupBy(*keys)
+        .agg(*named(listed="sort_array(collect_list(array(x1, y1, x2, y2, mask)))"))
+    )
     polygons = listed.select(*keys, traced("listed").alias("polygons"))
     text = wkt.to_text("IF(size(polygons) = 1, 'POLYGON', 'MULTIPOLYGON')", "polygons")
     return readable(polygons.selectExpr(*keys, f"{text} AS shape"), wkt.POLYGON)
@@ -98,7 +106,9 @@ def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     shapes, zones = checkpoint(shapes), zones.select("zone_id", "geom")
     keys = [key, "zone_id"]
     pairs = ZoneIndex(zones).pair_shapes(shapes.select(key, "geom"))
-    contacts = relate(pairs).groupBy(*keys).agg(*named(is_disturbed="bool_or(is_divided)", rings_inside="sum(starts_inside)"))
+    contacts = (
+        relate(pairs).groupBy(*keys).agg(*named(is_disturbed="bool_or(is_divided)", rings_inside="sum(starts_inside)"))
+    )
     judged = derive(
         common_area(pairs).join(contacts, keys).join(shapes.hint("merge"), key),
         is_cut="is_disturbed OR rings_inside < size(flatten(geom.pieces))",

@@ -33,7 +33,9 @@ def _distances(links: pd.DataFrame, portals: pd.DataFrame) -> dict[Point, float]
     """Distances of a block's junctions, starting from its sources and from what its portals know."""
     neighbours = defaultdict(list)
     queue = [(known, point) for known, point in zip(portals["distance"], _points(portals)) if known < math.inf]
-    for start, end, length, is_source in zip(_points(links, "1"), _points(links, "2"), links["length"], links["is_source"]):
+    for start, end, length, is_source in zip(
+        _points(links, "1"), _points(links, "2"), links["length"], links["is_source"]
+    ):
         neighbours[start].append((end, length))
         neighbours[end].append((start, length))
         if is_source:

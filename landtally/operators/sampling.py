@@ -24,7 +24,9 @@ def stratified_sample(rows: DataFrame, strata: list[str], key: str, rate: float,
         stratum_rows=f"sum(lot_rows) OVER ({stratum})",
         rows_before=f"sum(lot_rows) OVER ({stratum} ORDER BY lot) - lot_rows",
     )
-    quotas = derive(lots, sampled_rows=f"(stratum_rows * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
+    quotas = derive(
+        lots, sampled_rows=f"(stratum_rows * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+    )
     ranked = derive(
         tickets.join(quotas.where("rows_before < sampled_rows"), [*strata, "lot"]),
         rank=f"rows_before + row_number() OVER ({stratum}, lot ORDER BY ticket, {key})",

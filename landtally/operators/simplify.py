@@ -39,7 +39,9 @@ def simplify(lines: DataFrame, tolerance: float) -> DataFrame:
         kept = np.zeros(len(points), dtype=bool)
         kept[firsts(sizes)] = kept[np.cumsum(sizes) - 1] = True
         kept = _kept_points(x + 1j * y, kept, tolerance)
-        return as_lists(as_lists(points.filter(kept), owners(sizes)[kept], len(paths)), owners(counts_of(shapes)), len(shapes))
+        return as_lists(
+            as_lists(points.filter(kept), owners(sizes)[kept], len(paths)), owners(counts_of(shapes)), len(shapes)
+        )
 
     paths = lines.withColumn("simplified", thinned(F.flatten("geom.pieces")))
     return derive(paths, simplified="transform(simplified, path -> array(path))")

@@ -28,7 +28,9 @@ FEATURE_CELL_M = 1024.0
 
 _BOXES_MEET = tiles.boxes_meet("tile", "other")
 _CROWDED_CELL_BYTES = 64
-_RELATION_TYPE = "struct<meets: boolean, is_divided: boolean, starts_inside: bigint, enters: boolean, boundary_m: double>"
+_RELATION_TYPE = (
+    "struct<meets: boolean, is_divided: boolean, starts_inside: bigint, enters: boolean, boundary_m: double>"
+)
 
 
 def _crowded_cells(left: DataFrame, right: DataFrame) -> DataFrame | None:
@@ -41,7 +43,9 @@ def _crowded_cells(left: DataFrame, right: DataFrame) -> DataFrame | None:
     spark = left.sparkSession
     limit = CROWDED_CELL_ROWS.of(spark)
     boxes = union_all(
-        rows.selectExpr(*CELL, f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin) AS span", f"{flag} AS is_left")
+        rows.selectExpr(
+            *CELL, f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin) AS span", f"{flag} AS is_left"
+        )
         for rows, box, flag in ((left, "tile", "true"), (right, "other", "false"))
     )
     loads = boxes.groupBy(*CELL).agg(
@@ -96,7 +100,9 @@ def pair_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
     plan_columns = ["pitch", "left_salts", "right_salts"]
     patch_keys = ["patch_x", "patch_y", "left_salt", "right_salt"]
     keys, tasks = [*CELL, *patch_keys], task_count(left)
-    first_patch = " AND ".join(f"patch_{axis} = floor(greatest(tile.{axis}min, other.{axis}min) / pitch)" for axis in "xy")
+    first_patch = " AND ".join(
+        f"patch_{axis} = floor(greatest(tile.{axis}min, other.{axis}min) / pitch)" for axis in "xy"
+    )
     return (
         left.repartition(tasks, *keys)
         .join(right.drop(*plan_columns).repartition(tasks, *keys).hint("merge"), keys)
@@ -190,7 +196,9 @@ class ZoneIndex:
         return matches.groupBy(*identity).agg(*named(zones="collect_set(zone)"))
 
 
-def spatial_join(features: DataFrame, zones: DataFrame, how: str = "inner", cell_size: float = ZONE_CELL_M) -> DataFrame:
+def spatial_join(
+    features: DataFrame, zones: DataFrame, how: str = "inner", cell_size: float = ZONE_CELL_M
+) -> DataFrame:
     """Join features with the zones whose shapes share a point with theirs; ``geom`` is dropped.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.

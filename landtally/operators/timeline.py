@@ -17,7 +17,9 @@ def timeline(rows: DataFrame, keys: list[str], time: str, **aggregates: Sql) ->
     dated = rows.where(f"{time} IS NOT NULL")
     salts = salts_per_key(dated, keys)
     hot_day = f"IF({salts} > 1, date({time}), NULL)" if salts else "date(NULL)"
-    moments = derive(dated.groupBy(*keys, time).agg(*named(**aggregates)), owner=f"struct({', '.join(keys)})", day=hot_day)
+    moments = derive(
+        dated.groupBy(*keys, time).agg(*named(**aggregates)), owner=f"struct({', '.join(keys)})", day=hot_day
+    )
 
     in_day = f"OVER (PARTITION BY owner, day ORDER BY {time})"
     ordered = derive(

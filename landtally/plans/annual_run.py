@@ -67,7 +67,9 @@ class AnnualRun:
     ):
         self._warehouse, self._scope = warehouse, Scope((year,), organisation, options)
         self.outputs = YearOutputs(warehouse, output, year)
-        self.rejects = KeyedTable(warehouse.spark, f"{self.outputs.folder}/rejects/shapes_{year}", ["source_table", "objectid"])
+        self.rejects = KeyedTable(
+            warehouse.spark, f"{self.outputs.folder}/rejects/shapes_{year}", ["source_table", "objectid"]
+        )
         self._notes = Folder(warehouse.spark, f"{self.outputs.folder}/_run_{year}")
 
     def pending(self) -> list[Dataset]:
@@ -106,7 +108,9 @@ class AnnualRun:
         parts = [self._warehouse.spark.sql(f"SELECT inline(array({', '.join(listed)}))")]
         parts[0] = parts[0].selectExpr("*", *(f"string(NULL) AS {name}" for name in ("new_amend", "is_iha", "value")))
         for dataset in DATASETS:
-            for table, columns in ((self.outputs.table(dataset), ["new_amend", "is_iha"]), (self.outputs.map(dataset), ["value"])):
+            for table, columns in (
+                (self.outputs.table(dataset), ["new_amend", "is_iha"]), (self.outputs.map(dataset), ["value"])
+            ):
                 if table.has_files():
                     parts.append(table.read().selectExpr(f"'{dataset.name}' AS dataset", *columns))
         totals = named(

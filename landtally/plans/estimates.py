@@ -34,7 +34,9 @@ def approx_amended_permits(spark: SparkSession, folder: str, *, output: str | No
     )
     stored = VersionedTable(spark, output or new_folder(spark, "permit-sketches")).write(monthly)
     estimate = f"theta_sketch_estimate(theta_union_agg(permits, {_SKETCH_SIZE_BITS}))"
-    return stored.rollup("amend_year", "amend_month").agg(*named(amendments="sum(amendments)", permits_estimate=estimate))
+    return stored.rollup("amend_year", "amend_month").agg(
+        *named(amendments="sum(amendments)", permits_estimate=estimate)
+    )
 
 
 def approx_block_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,16 +47,29 @@ def approx_block_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         derive(polygons, size_ha=measures.hectares("geom"))
         .groupBy("dataset", "district_code")
         .agg(*named(features="count(*)", sizes=quantiles, max_ha="max(size_ha)"))
-        .selectExpr("dataset", "district_code", "features", "sizes[0] AS p50_ha", "sizes[1] AS p90_ha", "sizes[2] AS p99_ha", "max_ha")
+        .selectExpr(
+            "dataset",
+            "district_code",
+            "features",
+            "sizes[0] AS p50_ha",
+            "sizes[1] AS p90_ha",
+            "sizes[2] AS p99_ha",
+            "max_ha",
+        )
     )
 
 
 def _busiest_files(warehouse: Warehouse, table: Table, share: float) -> DataFrame:
     files = warehouse.table(table).select("forest_file_id").where("forest_file_id IS NOT NULL")
     suspects = files.freqItems(["forest_file_id"], share / 2).first()[0]
-    counted = files.groupBy(F.when(F.col("forest_file_id").isin(suspects), F.col("forest_file_id")).alias("forest_file_id")).count()
+    counted = files.groupBy(
+        F.when(F.col("forest_file_id").isin(suspects), F.col("forest_file_id")).alias("forest_file_id")
+    ).count()
     totalled = counted.selectExpr(
-        f"'{table.name}' AS source_table", "forest_file_id", "count AS rows_estimate", "sum(count) OVER () AS total_rows"
+        f"'{table.name}' AS source_table",
+        "forest_file_id",
+        "count AS rows_estimate",
+        "sum(count) OVER () AS total_rows",
     )
     return totalled.where(f"forest_file_id IS NOT NULL AND rows_estimate >= total_rows * {double(0.75 * share)}")
 

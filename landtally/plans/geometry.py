@@ -27,7 +27,9 @@ def shape_ingest(spark: SparkSession, folder: str, *, output: str | None = None)
     warehouse = Warehouse(spark, folder)
     tables = [table for table in TENURE_TABLES if table.kind]
     texts = union_all(
-        warehouse.table(table).selectExpr(f"'{table.name}' AS source_table", "objectid", "shape", f"'{table.kind}' AS shape_kind")
+        warehouse.table(table).selectExpr(
+            f"'{table.name}' AS source_table", "objectid", "shape", f"'{table.kind}' AS shape_kind"
+        )
         for table in tables
     )
     parsed = derive(
@@ -37,7 +39,9 @@ def shape_ingest(spark: SparkSession, folder: str, *, output: str | None = None)
         shape="IF(geom IS NULL, shape, NULL)",
         part="IF(geom IS NULL, 'rejects', 'geometry')",
     )
-    stored = VersionedTable(spark, output or new_folder(spark, "shapes")).write(parsed, partition_by=["part"], srid=SRID)
+    stored = VersionedTable(spark, output or new_folder(spark, "shapes")).write(
+        parsed, partition_by=["part"], srid=SRID
+    )
     return stored.selectExpr(
         "source_table",
         "objectid",
@@ -53,13 +57,17 @@ def shape_ingest(spark: SparkSession, folder: str, *, output: str | None = None)
 def shape_text_export(spark: SparkSession, folder: str, *, decimals: int = 2) -> DataFrame:
     """Every feature's shape as well-known text in one uniform spelling, null if it is unreadable."""
     features = with_geometry(Warehouse(spark, folder).feature_texts())
-    return features.selectExpr(*_FEATURE, f"IF(geom IS NULL, NULL, {wkt.respell('shape', 'geom.type', decimals)}) AS shape_text")
+    return features.selectExpr(
+        *_FEATURE, f"IF(geom IS NULL, NULL, {wkt.respell('shape', 'geom.type', decimals)}) AS shape_text"
+    )
 
 
 def polygon_area_hectares(spark: SparkSession, folder: str) -> DataFrame:
     """The area of every polygon in square metres, and in hectares as the reports print it."""
     polygons = with_geometry(Warehouse(spark, folder).feature_texts(POLYGON_DATASETS))
-    return polygons.selectExpr(*_FEATURE, "map_label", "geom.area AS area_m2", f"round({measures.hectares('geom')}, 2) AS area_ha")
+    return polygons.selectExpr(
+        *_FEATURE, "map_label", "geom.area AS area_m2", f"round({measures.hectares('geom')}, 2) AS area_ha"
+    )
 
 
 def crossed_polygon_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +76,10 @@ def crossed_polygon_audit(spark: SparkSession, folder: str) -> DataFrame:
     # Crossings on one meridian can differ in their last digits, which must not decide between them.
     first = "struct(round(x, 7), y)"
     totals = named(
-        within_ring="count_if(same_ring)", between_rings="count_if(NOT same_ring)", x=f"min_by(x, {first})", y=f"min_by(y, {first})"
+        within_ring="count_if(same_ring)",
+        between_rings="count_if(NOT same_ring)",
+        x=f"min_by(x, {first})",
+        y=f"min_by(y, {first})",
     )
     return crossings.groupBy(*_FEATURE, "map_label").agg(*totals)
 
@@ -89,8 +100,12 @@ def duplicate_outlines(spark: SparkSession, folder: str) -> DataFrame:
 
     Outlines are compared by their box and a 128-bit hash of their set of sides, so only that is shuffled.
     """
-    undirected = f"transform(filter({sides.of_shape('geom')}, s -> {sides.has_length('s')}), s -> {sides.undirected('s')})"
-    side_set = let("listed", f"sort_array({undirected})", "filter(listed, (s, place) -> place = 0 OR s != listed[place - 1])")
+    undirected = (
+        f"transform(filter({sides.of_shape('geom')}, s -> {sides.has_length('s')}), s -> {sides.undirected('s')})"
+    )
+    side_set = let(
+        "listed", f"sort_array({undirected})", "filter(listed, (s, place) -> place = 0 OR s != listed[place - 1])"
+    )
     fingerprint = let(
         "side_set",
         side_set,

@@ -50,7 +50,9 @@ def road_revision_history(spark: SparkSession, folder: str, *, output: str | Non
     return VersionedTable(spark, output or new_folder(spark, "road-history")).write(periods)
 
 
-def tenures_in_force_monthly(spark: SparkSession, folder: str, *, first_year: int = 2016, last_year: int = 2025) -> DataFrame:
+def tenures_in_force_monthly(
+    spark: SparkSession, folder: str, *, first_year: int = 2016, last_year: int = 2025
+) -> DataFrame:
     """The active cutting and road authorisations in force at the start of every month, by region.
 
     Each tenure adds one at its first month and takes it away after its last, and a running sum does
@@ -62,7 +64,11 @@ def tenures_in_force_monthly(spark: SparkSession, folder: str, *, first_year: in
 
     def first_month_from(time: Sql) -> Sql:
         has_begun = f"int({time} > CAST(trunc(date({time}), 'MONTH') AS timestamp_ntz))"
-        return clamp(f"coalesce(12 * (year({time}) - {first_year}) + month({time}) - 1 + {has_begun}, {months})", "0", str(months))
+        return clamp(
+            f"coalesce(12 * (year({time}) - {first_year}) + month({time}) - 1 + {has_begun}, {months})",
+            "0",
+            str(months),
+        )
 
     tenures = union_all(
         warehouse.table(dataset.table)
@@ -76,7 +82,9 @@ def tenures_in_force_monthly(spark: SparkSession, folder: str, *, first_year: in
         )
         for dataset in datasets
     )
-    earlier = "PARTITION BY dataset, region, map_label ORDER BY opens, closes ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = (
+        "PARTITION BY dataset, region, map_label ORDER BY opens, closes ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     spans = derive(
         tenures.where("opens < closes").groupBy(*tenures.columns).count(),
         uncovered_from=f"least(greatest(opens, max(closes) OVER ({earlier})), closes)",
@@ -86,7 +94,9 @@ def tenures_in_force_monthly(spark: SparkSession, folder: str, *, first_year: in
         record(month="uncovered_from", features="0L", labels="1L"),
         record(month="closes", features="-count", labels="-1L"),
     ]
-    series = [record(dataset=f"'{dataset.name}'", region=f"'{region}'") for dataset in datasets for region in rules.REGIONS]
+    series = [
+        record(dataset=f"'{dataset.name}'", region=f"'{region}'") for dataset in datasets for region in rules.REGIONS
+    ]
     calendar = spark.sql(f"SELECT inline(array({', '.join(series)}))").selectExpr(
         "*", f"explode(sequence(0, {months - 1})) AS month", "0L AS features", "0L AS labels"
     )

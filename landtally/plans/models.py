@@ -57,7 +57,9 @@ def district_from_location(spark: SparkSession, folder: str, *, output: str | No
     cell = ["level", "cell_x", "cell_y"]
     votes = _in_voting_cells(points.where("row_role = 'training'")).groupBy(*cell, *named(code="actual_code")).count()
     # Whole-number weights add up to the same total in any order.
-    weight = f"bigint(1e9 * power({_COARSER_GRID_WEIGHT}, level) * count / (sum(count) OVER (PARTITION BY {', '.join(cell)}) + 2))"
+    weight = (
+        f"bigint(1e9 * power({_COARSER_GRID_WEIGHT}, level) * count / (sum(count) OVER (PARTITION BY {', '.join(cell)}) + 2))"
+    )
     model = broadcast_if_small(votes.selectExpr(*cell, "code", f"{weight} AS weight"))
 
     block = ["objectid", "map_label", "row_role", "actual_code"]
@@ -77,9 +79,18 @@ def district_from_location(spark: SparkSession, folder: str, *, output: str | No
 
 def _permits(warehouse: Warehouse, scored_from: str) -> DataFrame:
     """Each issued label's first row, with coarse model inputs and whether it ``was_amended``."""
-    columns = ["file_type_code", "upper(district_code) AS district_code", "issue_date", f"year({HARVEST.expiry}) - year(issue_date) AS term"]
-    blocks = derive(with_geometry(warehouse.feature_texts([HARVEST], columns=columns)), size=f"log2({measures.hectares('geom')})")
-    amended = warehouse.table(HARVEST_AMEND).selectExpr(f"{rules.PERMIT_LABEL} AS map_label", "true AS amended").distinct()
+    columns = [
+        "file_type_code",
+        "upper(district_code) AS district_code",
+        "issue_date",
+        f"year({HARVEST.expiry}) - year(issue_date) AS term",
+    ]
+    blocks = derive(
+        with_geometry(warehouse.feature_texts([HARVEST], columns=columns)), size=f"log2({measures.hectares('geom')})"
+    )
+    amended = (
+        warehouse.table(HARVEST_AMEND).selectExpr(f"{rules.PERMIT_LABEL} AS map_label", "true AS amended").distinct()
+    )
     return (
         first_per_key(blocks.drop("dataset", "shape", "geom"), ["map_label"], "objectid")
         .where("issue_date IS NOT NULL")
@@ -123,7 +134,10 @@ def _scored(permits: DataFrame) -> DataFrame:
     counts = encoded.where("NOT is_scored").groupBy(*profile).count().repartition(1).sortWithinPartitions(*profile)
     training = checkpoint(counts).select(features.alias("features"), *named(label="double(was_amended)"), "count")
     model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(training)
-    terms = [double(model.intercept), *(f"{double(weight)} * {value}" for weight, value in zip(model.coefficients.toArray(), inputs))]
+    terms = [
+        double(model.intercept),
+        *(f"{double(weight)} * {value}" for weight, value in zip(model.coefficients.toArray(), inputs)),
+    ]
     return derive(encoded.where("is_scored"), score=f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 

@@ -49,7 +49,11 @@ def _networked_sections(warehouse: Warehouse) -> DataFrame:
 
 def road_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Each active road section with the network that shared end points join it to, and whether that has a public road."""
-    totals = {"network_sections": "count(*)", "network_km": f"sum(length) / {M_PER_KM}", "has_public_road": "bool_or(is_public)"}
+    totals = {
+        "network_sections": "count(*)",
+        "network_km": f"sum(length) / {M_PER_KM}",
+        "has_public_road": "bool_or(is_public)",
+    }
     sections = _networked_sections(Warehouse(spark, folder))
     return with_group_totals(sections, ["network_id"], **totals).select("objectid", "map_label", "network_id", *totals)
 
@@ -57,9 +61,19 @@ def road_networks(spark: SparkSession, folder: str) -> DataFrame:
 def distance_to_public_road(spark: SparkSession, folder: str) -> DataFrame:
     """How far one must drive from each active road section to reach a public road."""
     sections = _networked_sections(Warehouse(spark, folder))
-    served = with_group_totals(sections, ["network_id"], network_links="count(*)", is_served="bool_or(is_public)").where("is_served")
+    served = with_group_totals(
+        sections, ["network_id"], network_links="count(*)", is_served="bool_or(is_public)"
+    ).where("is_served")
     links = served.selectExpr(
-        "objectid AS link", "x1", "y1", "x2", "y2", "length", "is_public AS is_source", "network_id AS network", "network_links"
+        "objectid AS link",
+        "x1",
+        "y1",
+        "x2",
+        "y2",
+        "length",
+        "is_public AS is_source",
+        "network_id AS network",
+        "network_links",
     )
     distances = distance_to_sources(links).toDF("objectid", "distance_m")
     return sections.join(distances, "objectid", "left").selectExpr(
@@ -72,7 +86,11 @@ def harvest_openings(spark: SparkSession, folder: str) -> DataFrame:
     texts = Warehouse(spark, folder).feature_texts([HARVEST], rules.ACTIVE)
     outlines = checkpoint(derive(distinct_shapes(texts), hectares=measures.hectares("geom")))
     grouped = with_contiguous_group(outlines, "objectid", "opening_id").select("digest", "hectares", "opening_id")
-    blocks = checkpoint(lookup_join(checkpoint(texts.selectExpr("objectid", "map_label", f"{SHAPE_DIGEST} AS digest")), grouped, ["digest"]))
+    blocks = checkpoint(
+        lookup_join(
+            checkpoint(texts.selectExpr("objectid", "map_label", f"{SHAPE_DIGEST} AS digest")), grouped, ["digest"]
+        )
+    )
     totals = {"opening_blocks": "count(*)", "opening_labels": "count(DISTINCT map_label)", "summed_ha": "sum(hectares)"}
     return with_group_totals(blocks, ["opening_id"], **totals).select("objectid", "map_label", "opening_id", *totals)
 
@@ -82,7 +100,11 @@ def activity_hotspots(spark: SparkSession, folder: str, *, radius_m: float = 250
     features = Warehouse(spark, folder).features(where=rules.ACTIVE)
     points = features.select(*named(name="struct(dataset, objectid)", **_CENTRE))
     return density_clusters(points, radius_m, least_points).selectExpr(
-        "name.*", "neighbours", "point_role", "cluster.dataset AS hotspot_dataset", "cluster.objectid AS hotspot_objectid"
+        "name.*",
+        "neighbours",
+        "point_role",
+        "cluster.dataset AS hotspot_dataset",
+        "cluster.objectid AS hotspot_objectid",
     )
 
 

@@ -62,7 +62,9 @@ def harvest_area_pressure(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     areas = warehouse.zones(HARVEST_AREAS, rules.IMPORTANT_HARVEST_AREA)
     index = ZoneIndex(areas.drop("zone_name"))
-    blocks, sections = (warehouse.features([dataset], rules.ACTIVE).select("objectid", "geom") for dataset in (HARVEST, ROADS))
+    blocks, sections = (
+        warehouse.features([dataset], rules.ACTIVE).select("objectid", "geom") for dataset in (HARVEST, ROADS)
+    )
     cutting = common_area(index.pair_shapes(blocks)).groupBy("zone_id")
     building = common_length(index.pair_shapes(sections)).groupBy("zone_id")
     return (
@@ -85,7 +87,9 @@ def landscape_unit_road_density(spark: SparkSession, folder: str) -> DataFrame:
     roads = last_per_key(sections, ["map_label"], "amendment_id", "objectid").select("objectid", "geom")
     inside = common_length(ZoneIndex(units.drop("zone_name")).pair_shapes(roads))
     return (
-        units.join(inside.groupBy("zone_id").agg(*named(roads="count(*)", road_km=f"sum({_COMMON_KM})")), "zone_id", "left")
+        units.join(
+            inside.groupBy("zone_id").agg(*named(roads="count(*)", road_km=f"sum({_COMMON_KM})")), "zone_id", "left"
+        )
         .fillna(0, ["roads", "road_km"])
         .selectExpr(*_UNIT, f"geom.area / {M2_PER_KM2} AS area_km2", "roads", "road_km")
         .selectExpr("*", "try_divide(road_km, area_km2) AS km_per_km2")
@@ -134,19 +138,27 @@ def road_buffer_footprint(spark: SparkSession, folder: str, *, distance_m: float
     disturbed = buffered_area(warehouse.features([ROADS], rules.ACTIVE), distance_m, ZoneIndex(units.drop("zone_name")))
     return (
         units.join(disturbed, "zone_id", "left")
-        .selectExpr(*_UNIT, f"{measures.hectares('geom')} AS unit_ha", f"coalesce(buffered_m2, 0D) / {M2_PER_HECTARE} AS disturbed_ha")
+        .selectExpr(
+            *_UNIT,
+            f"{measures.hectares('geom')} AS unit_ha",
+            f"coalesce(buffered_m2, 0D) / {M2_PER_HECTARE} AS disturbed_ha",
+        )
     )
 
 
 def active_blocks(warehouse: Warehouse) -> DataFrame:
     """The readable active harvest blocks as ``block_objectid``, ``block_label`` and ``geom``."""
-    return warehouse.features([HARVEST], rules.ACTIVE).selectExpr("objectid AS block_objectid", "map_label AS block_label", "geom")
+    return warehouse.features([HARVEST], rules.ACTIVE).selectExpr(
+        "objectid AS block_objectid", "map_label AS block_label", "geom"
+    )
 
 
 def roads_through_harvest_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Which active road sections run through which active harvest blocks, and for how many metres."""
     warehouse = Warehouse(spark, folder)
-    sections = warehouse.features([ROADS], rules.ACTIVE).selectExpr("objectid AS section_objectid", "map_label AS road_label", "geom")
+    sections = warehouse.features([ROADS], rules.ACTIVE).selectExpr(
+        "objectid AS section_objectid", "map_label AS road_label", "geom"
+    )
     return common_length(pair_shapes(sections, active_blocks(warehouse))).withColumnRenamed("common_m", "inside_m")
 
 
@@ -161,4 +173,6 @@ def tenure_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         "geom",
     )
     overlaps = common_area(pair_shapes(active_blocks(warehouse), sites))
-    return derive(overlaps, overlap_ha=_COMMON_HA, other_share="try_divide(common_m2, whole)").drop("whole", "common_m2")
+    return derive(
+        overlaps, overlap_ha=_COMMON_HA, other_share="try_divide(common_m2, whole)"
+    ).drop("whole", "common_m2")

@@ -27,8 +27,12 @@ def near_harvest_areas(spark: SparkSession, folder: str, *, distance_m: float =
 def nearest_road_to_block(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest active road section for every active harvest block, however far away it is."""
     warehouse = Warehouse(spark, folder)
-    blocks = checkpoint(warehouse.features([HARVEST], rules.ACTIVE).selectExpr("objectid AS probe", "map_label AS block_label", "geom"))
-    roads = checkpoint(distinct_shapes(warehouse.feature_texts([ROADS], rules.ACTIVE)).selectExpr("objectid AS target", "geom"))
+    blocks = checkpoint(
+        warehouse.features([HARVEST], rules.ACTIVE).selectExpr("objectid AS probe", "map_label AS block_label", "geom")
+    )
+    roads = checkpoint(
+        distinct_shapes(warehouse.feature_texts([ROADS], rules.ACTIVE)).selectExpr("objectid AS target", "geom")
+    )
     road_labels = warehouse.table(ROAD_SECTIONS).selectExpr("objectid AS target", "map_label AS road_label")
     found = lookup_join(checkpoint(nearest(blocks, roads)), road_labels, ["target"])
     return blocks.join(found, "probe", "left").selectExpr(
@@ -42,5 +46,11 @@ def trail_road_crossings(spark: SparkSession, folder: str) -> DataFrame:
     trails = warehouse.features([TRAILS], rules.ACTIVE).selectExpr("objectid AS trail_objectid", "geom")
     roads = warehouse.features([ROADS], rules.ACTIVE).selectExpr("objectid AS section_objectid", "geom")
     return line_crossings(trails, roads).selectExpr(
-        "trail_objectid", "left_side AS trail_side", "section_objectid", "right_side AS road_side", "x", "y", "angle_degrees"
+        "trail_objectid",
+        "left_side AS trail_side",
+        "section_objectid",
+        "right_side AS road_side",
+        "x",
+        "y",
+        "angle_degrees",
     )

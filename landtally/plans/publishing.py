@@ -92,7 +92,9 @@ def harvest_report_backfill(
     """
     years = tuple(range(first_year, last_year + 1))
     rows = Reports(Warehouse(spark, folder), Scope(years, organisation), [HARVEST]).rows()
-    columns = ["report_year", "map_label", "region", "new_amend", "issue_date", "area_ha", "landscape_unit", "iha_id", "fn"]
+    columns = [
+        "report_year", "map_label", "region", "new_amend", "issue_date", "area_ha", "landscape_unit", "iha_id", "fn"
+    ]
     history = PartitionedTable(spark, output or new_folder(spark, "harvest-history"), "report_year")
     history.replace(rows.select(*columns).hint("rebalance", "report_year"), years)
     return history.read()
@@ -126,6 +128,11 @@ def nation_engagement_lists(
     """The year's reported labels per member nation, stored in one folder each and one for unassigned labels."""
     labels = Reports(Warehouse(spark, folder), Scope((year,), organisation)).labels()
     lists = labels.selectExpr(
-        "explode_outer(nations) AS nation_name", "dataset", "map_label", "iha_id", "is_iha", "bigint(size(nations)) AS nations"
+        "explode_outer(nations) AS nation_name",
+        "dataset",
+        "map_label",
+        "iha_id",
+        "is_iha",
+        "bigint(size(nations)) AS nations",
     )
     return _write_per_recipient(lists, "nation_name", output or new_folder(spark, "nation-lists"))

@@ -63,7 +63,9 @@ def _audited_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
 def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature table, the number of repeated rows, conflicting labels, and missing or unusable values."""
     warehouse = Warehouse(spark, folder)
-    rows = warehouse.spread(union_all(_audited_rows(warehouse, dataset) for dataset in DATASETS), [d.table for d in DATASETS])
+    rows = warehouse.spread(
+        union_all(_audited_rows(warehouse, dataset) for dataset in DATASETS), [d.table for d in DATASETS]
+    )
     faults = named(**{fault: f"sum({fault})" for fault in _ROW_FAULTS})
     audited = (
         derive(with_geometry(rows), unreadable_shapes="geom IS NULL")
@@ -116,7 +118,9 @@ def year_end_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     lost = union_all(
         warehouse.table(table)
         .where(years.between_years(time))
-        .selectExpr(f"'{table.name}' AS source_table", f"year({time}) AS report_year", _label(table), f"{time} AS moment")
+        .selectExpr(
+            f"'{table.name}' AS source_table", f"year({time}) AS report_year", _label(table), f"{time} AS moment"
+        )
         for table, time in _EVENT_TIMES
     )
     totals = named(lost_events="count(*)", first_lost="min(moment)", last_lost="max(moment)")
@@ -143,7 +147,11 @@ def stated_length_check(spark: SparkSession, folder: str, *, tolerance: float =
 def road_line_section_offset(spark: SparkSession, folder: str, *, displaced_beyond_m: float = 100.0) -> DataFrame:
     """How far each surveyed road line in use strays from each active section of its label."""
     warehouse = Warehouse(spark, folder)
-    in_use = warehouse.table(schemas.ROAD_LINES).where(rules.NOT_RETIRED).selectExpr("objectid", _label(schemas.ROAD_LINES), "shape")
+    in_use = (
+        warehouse.table(schemas.ROAD_LINES)
+        .where(rules.NOT_RETIRED)
+        .selectExpr("objectid", _label(schemas.ROAD_LINES), "shape")
+    )
     lines = readable(warehouse.spread(in_use, [schemas.ROAD_LINES]), schemas.ROAD_LINES.kind)
     sections = warehouse.features([ROADS], rules.ACTIVE)
     pairs = pair_join(

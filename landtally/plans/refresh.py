@@ -27,7 +27,9 @@ class HarvestReportDraft:
     Each label's first amendment so far is stored with it, so a refresh needs only the new amendments.
     """
 
-    def __init__(self, warehouse: Warehouse, path: str, year: int = DEFAULT_YEAR, organisation: str = DEFAULT_ORGANISATION):
+    def __init__(
+        self, warehouse: Warehouse, path: str, year: int = DEFAULT_YEAR, organisation: str = DEFAULT_ORGANISATION
+    ):
         self._warehouse, self._scope = warehouse, Scope((year,), organisation)
         self._boundaries = Boundaries(warehouse, organisation)
         self.table = KeyedTable(warehouse.spark, path, ["map_label"])
@@ -58,9 +60,15 @@ class HarvestReportDraft:
         """The stored report with each label's ``merge_action`` relative to an earlier version of the table."""
         values = ["new_amend", "issue_date", "area_ha", "landscape_unit", "iha_id", "fn"]
         compared = f"struct({', '.join(values)})"
-        action = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before = {compared} THEN 'unchanged' ELSE 'updated' END"
+        action = (
+            f"CASE WHEN before IS NULL THEN 'inserted' WHEN before = {compared} THEN 'unchanged' ELSE 'updated' END"
+        )
         earlier = self.table.read(version).selectExpr("map_label", f"{compared} AS before")
-        return self.table.read().join(earlier, "map_label", "left").selectExpr("map_label", f"{action} AS merge_action", *values)
+        return (
+            self.table.read()
+            .join(earlier, "map_label", "left")
+            .selectExpr("map_label", f"{action} AS merge_action", *values)
+        )
 
 
 def harvest_report_late_refresh(
@@ -102,7 +110,9 @@ class EngagementRecord:
             did_engage_occur=f"coalesce(answer, '{layout.UNANSWERED}')",
             if_no_engage="IF(answer = 'No', reason, NULL)",
         )
-        return self.report.write(answered.select(*report.drop("answer_number").columns, "answer_number").orderBy("map_label"))
+        return self.report.write(
+            answered.select(*report.drop("answer_number").columns, "answer_number").orderBy("map_label")
+        )
 
     def merge(self, answers: DataFrame) -> DataFrame:
         """Merge rows of ``map_label``, ``answer_number``, ``answer`` and ``reason``; a label's highest number wins.
@@ -138,7 +148,9 @@ class HarvestAreaTags:
         """Retag the labels that touch an area that was added, withdrawn or changed, and list the tags that changed."""
         both = important_harvest_areas(earlier_layer).unionByName(important_harvest_areas(layer))
         differing = both.groupBy(*both.columns).count().where("count = 1").select("zone_id", "shape")
-        contacts = relate(ZoneIndex(readable(differing, HARVEST_AREAS.kind)).pair_shapes(readable(self._features))).where("meets")
+        contacts = relate(
+            ZoneIndex(readable(differing, HARVEST_AREAS.kind)).pair_shapes(readable(self._features))
+        ).where("meets")
         touched = lookup_join(self._features, checkpoint(contacts.select(*LABEL).distinct()), LABEL, "left_semi")
 
         stored = self.table.read().withColumnsRenamed({"iha_id": "old_iha_id", "is_iha": "was_iha"})

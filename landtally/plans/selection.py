@@ -10,7 +10,14 @@ from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import ROAD_SECTION_VALUES, candidates, current_road_lines
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, Scope
 from landtally.sources.datasets import HARVEST
-from landtally.sources.schemas import CONSULTATION_AREAS, HARVEST_AMEND, HARVEST_AUTH, LANDSCAPE_UNITS, ROAD_LINES, ROAD_SECTIONS
+from landtally.sources.schemas import (
+    CONSULTATION_AREAS,
+    HARVEST_AMEND,
+    HARVEST_AUTH,
+    LANDSCAPE_UNITS,
+    ROAD_LINES,
+    ROAD_SECTIONS,
+)
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint
 
@@ -83,7 +90,9 @@ def harvest_exclusion_reasons(
     """
     warehouse = Warehouse(spark, folder)
     boundaries = Boundaries(warehouse, organisation, [CONSULTATION_AREAS, LANDSCAPE_UNITS])
-    dated = candidates(warehouse, HARVEST, Scope((year,), organisation)).select("objectid", "map_label", "shape", "shape_kind")
+    dated = candidates(warehouse, HARVEST, Scope((year,), organisation)).select(
+        "objectid", "map_label", "shape", "shape_kind"
+    )
     shapes = derive(with_geometry(warehouse.spread(dated, [HARVEST_AUTH])), is_readable="geom IS NOT NULL")
     located = checkpoint(boundaries.locate(shapes.drop("shape")))
     taken = boundaries.qualify(located).select("objectid", "map_label").distinct()
@@ -98,6 +107,10 @@ def harvest_exclusion_reasons(
     return (
         warehouse.table(HARVEST_AUTH)
         .join(located.selectExpr("objectid", "is_readable", "size(land) > 0 AS is_on_land"), "objectid", "left")
-        .join(with_group_totals(taken, ["map_label"], first_objectid="min(objectid)").drop("map_label"), "objectid", "left")
+        .join(
+            with_group_totals(taken, ["map_label"], first_objectid="min(objectid)").drop("map_label"),
+            "objectid",
+            "left",
+        )
         .selectExpr("objectid", "map_label", f"{outcome} AS outcome")
     )

@@ -34,7 +34,9 @@ def _with_overlaps(polygons: DataFrame, index: ZoneIndex, tolerance: float) -> D
 
 def _snapped(suspicious: DataFrame, index: ZoneIndex, tolerance: float) -> DataFrame:
     """The polygons, as ``geom``, drawn onto the nearby sides of their suspect zones."""
-    pairs = index.pair_shapes(suspicious.select(*_FEATURE, "suspects", "geom")).where(f"array_contains(suspects, {_ZONE})")
+    pairs = index.pair_shapes(suspicious.select(*_FEATURE, "suspects", "geom")).where(
+        f"array_contains(suspects, {_ZONE})"
+    )
     guides = (
         over_tiles(pairs)
         .each("guide", "other.sides", sides.FIELDS)
@@ -66,7 +68,9 @@ def boundary_sliver_cleanup(spark: SparkSession, folder: str, *, tolerance_m: fl
     units and nations are those that the polygon overlaps before and after.
     """
     warehouse = Warehouse(spark, folder)
-    index = ZoneIndex(readable(warehouse.zone_texts(*((layer, "true") for layer in BOUNDARY_LAYERS))), reach=tolerance_m)
+    index = ZoneIndex(
+        readable(warehouse.zone_texts(*((layer, "true") for layer in BOUNDARY_LAYERS))), reach=tolerance_m
+    )
     polygons = checkpoint(_with_overlaps(checkpoint(warehouse.features(POLYGON_DATASETS)), index, tolerance_m))
     snapped = checkpoint(_snapped(polygons.where("size(suspects) > 0"), index, tolerance_m))
     decided = derive(

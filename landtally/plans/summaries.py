@@ -18,7 +18,9 @@ def report_summary_rollup(
 
     Equal road rows count once. The grand total is there even if nothing is reported.
     """
-    rows = Reports(Warehouse(spark, folder), Scope((year,), organisation, ReportOptions(distinct_road_rows=True))).rows()
+    rows = Reports(
+        Warehouse(spark, folder), Scope((year,), organisation, ReportOptions(distinct_road_rows=True))
+    ).rows()
     groups = ["dataset", "region", "new_amend"]
     totals = {
         "report_rows": "count(*)",
@@ -33,7 +35,11 @@ def report_summary_rollup(
         .agg(*named(summary_level=f"{len(groups)} - bit_count(grouping_id())", **totals))
     )
     nothing = spark.sql("SELECT 0 AS summary_level, 0L AS report_rows, 0L AS labels, 0L AS iha_labels")
-    return union_all([rolled, nothing]).groupBy("summary_level", *groups).agg(*named(**{name: f"sum({name})" for name in totals}))
+    return (
+        union_all([rolled, nothing])
+        .groupBy("summary_level", *groups)
+        .agg(*named(**{name: f"sum({name})" for name in totals}))
+    )
 
 
 def year_over_year_changes(

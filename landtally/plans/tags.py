@@ -41,7 +41,13 @@ def label_landscape_units(spark: SparkSession, folder: str) -> DataFrame:
     return (
         tagged.selectExpr(*LABEL, "posexplode_outer(zones.zone_name) AS (place, name)")
         .groupBy(*LABEL)
-        .agg(*named(features="count_if(coalesce(place, 0) = 0)", names="collect_set(name)", untagged="count_if(place IS NULL)"))
+        .agg(
+            *named(
+                features="count_if(coalesce(place, 0) = 0)",
+                names="collect_set(name)",
+                untagged="count_if(place IS NULL)",
+            )
+        )
         .selectExpr(
             *LABEL,
             "features",
@@ -55,7 +61,9 @@ def label_landscape_units(spark: SparkSession, folder: str) -> DataFrame:
 def important_harvest_areas(layer: DataFrame) -> DataFrame:
     """The important areas among rows of the harvest area layer, as ``zone_id``, numeric ``area_id`` and ``shape``."""
     important = layer.where(rules.IMPORTANT_HARVEST_AREA)
-    return important.selectExpr("objectid AS zone_id", f"{rules.harvest_area_id('treaty_side_agreement_id')} AS area_id", "shape")
+    return important.selectExpr(
+        "objectid AS zone_id", f"{rules.harvest_area_id('treaty_side_agreement_id')} AS area_id", "shape"
+    )
 
 
 def harvest_area_tags(feature_texts: DataFrame, layer: DataFrame) -> DataFrame:
@@ -94,7 +102,10 @@ def label_nation_names(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     index = ZoneIndex(warehouse.zones(NATION_AREAS, "fn_area_r IS NOT NULL"))
     return (
-        derive(index.tag(warehouse.features(where=rules.ACTIVE), must_overlap="true"), names="sort_array(array_distinct(zones.zone_name))")
+        derive(
+            index.tag(warehouse.features(where=rules.ACTIVE), must_overlap="true"),
+            names="sort_array(array_distinct(zones.zone_name))",
+        )
         .groupBy(*LABEL)
         .agg(*named(of_first="min_by(names, objectid)", of_all=rules.union_of_sets("names")))
         .selectExpr(
@@ -116,7 +127,9 @@ def expiring_tenures(spark: SparkSession, folder: str, *, year: int = DEFAULT_YE
     """Per organisation, the cutting and road labels on its land that expire in a coming reporting year."""
     warehouse = Warehouse(spark, folder)
     expiring = union_all(
-        warehouse.feature_texts([dataset], f"{rules.ACTIVE} AND {years.in_year(dataset.expiry, year)}", [f"{dataset.expiry} AS expiry"])
+        warehouse.feature_texts(
+            [dataset], f"{rules.ACTIVE} AND {years.in_year(dataset.expiry, year)}", [f"{dataset.expiry} AS expiry"]
+        )
         for dataset in (HARVEST, ROADS)
     )
     return (

@@ -11,7 +11,14 @@ from landtally.functions.sql import Sql
 from landtally.operators.frames import columns_except, derive, named
 from landtally.operators.shapes import CELL, readable, unreadable
 from landtally.operators.spatial_join import ZoneIndex, relate
-from landtally.sources.schemas import BOUNDARY_LAYERS, CONSULTATION_AREAS, HARVEST_AREAS, LANDSCAPE_UNITS, NATION_AREAS, Table
+from landtally.sources.schemas import (
+    BOUNDARY_LAYERS,
+    CONSULTATION_AREAS,
+    HARVEST_AREAS,
+    LANDSCAPE_UNITS,
+    NATION_AREAS,
+    Table,
+)
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import broadcast_if_small
 

@@ -26,7 +26,9 @@ class Reports:
     nations' layer is not read and both are empty.
     """
 
-    def __init__(self, warehouse: Warehouse, scope: Scope, datasets: Sequence[Dataset] = DATASETS, with_nations: bool = True):
+    def __init__(
+        self, warehouse: Warehouse, scope: Scope, datasets: Sequence[Dataset] = DATASETS, with_nations: bool = True
+    ):
         self._warehouse, self._scope, self._datasets = warehouse, scope, datasets
         layers = [layer for layer in BOUNDARY_LAYERS if with_nations or layer != NATION_AREAS]
         self._boundaries = Boundaries(warehouse, scope.organisation, layers)
@@ -68,5 +70,9 @@ class Reports:
         considered = [report.shapes_considered() for report in self._roads]
         if self._candidates is not None:
             tables = ", ".join(f"'{dataset.name}', '{dataset.table.name}'" for dataset in DATASETS)
-            considered.append(self._candidates.selectExpr(f"map({tables})[dataset] AS source_table", "objectid", "shape", "shape_kind"))
+            considered.append(
+                self._candidates.selectExpr(
+                    f"map({tables})[dataset] AS source_table", "objectid", "shape", "shape_kind"
+                )
+            )
         return unreadable(union_all(considered)).unionByName(self._boundaries.unreadable_zones())

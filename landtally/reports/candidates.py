@@ -22,7 +22,9 @@ from landtally.sources.warehouse import Warehouse
 _NO_TIME = "CAST(NULL AS timestamp_ntz)"
 
 
-def _candidates(rows: DataFrame, dataset: Dataset, scope: Scope, appearance: Callable[[int], Sql], *attributes: Sql) -> DataFrame:
+def _candidates(
+    rows: DataFrame, dataset: Dataset, scope: Scope, appearance: Callable[[int], Sql], *attributes: Sql
+) -> DataFrame:
     """``appearance`` gives, for a year, the row's appearance in it or null."""
     appearances = [appearance(year) for year in scope.years]
     tenure = rules.tenure_text(dataset.start, dataset.expiry) if dataset.expiry else rules.NO_TENURE
@@ -41,7 +43,9 @@ def _candidates(rows: DataFrame, dataset: Dataset, scope: Scope, appearance: Cal
 
 
 def _by_amendment_number(year: int, condition: Sql) -> Sql:
-    appearance = record(report_year=str(year), new_amend=rules.amendment_class("amendment_id"), first_amend_date=_NO_TIME)
+    appearance = record(
+        report_year=str(year), new_amend=rules.amendment_class("amendment_id"), first_amend_date=_NO_TIME
+    )
     return f"IF({condition}, {appearance}, NULL)"
 
 
@@ -56,11 +60,15 @@ def harvest_candidates(blocks: DataFrame, amendments: DataFrame, scope: Scope) -
         f"amended_{year}": f"min(amend_status_date) FILTER (WHERE {scope.in_year('amend_status_date', year)})"
         for year in scope.years
     }
-    first_amendments = amendments.where(scope.in_any_year("amend_status_date")).groupBy("map_label").agg(*named(**earliest))
+    first_amendments = (
+        amendments.where(scope.in_any_year("amend_status_date")).groupBy("map_label").agg(*named(**earliest))
+    )
 
     def appearance(year: int) -> Sql:
         amended = f"amended_{year}"
-        fields = record(report_year=str(year), new_amend=rules.permit_class(amended, "issue_date"), first_amend_date=amended)
+        fields = record(
+            report_year=str(year), new_amend=rules.permit_class(amended, "issue_date"), first_amend_date=amended
+        )
         return f"IF({amended} IS NOT NULL OR {scope.in_year('issue_date', year)}, {fields}, NULL)"
 
     rows = lookup_join(blocks.where(rules.ACTIVE), first_amendments, ["map_label"], "left")
@@ -83,7 +91,9 @@ def recreation_candidates(projects: DataFrame, dataset: Dataset, scope: Scope) -
     """Active recreation sites or trails that were established in a year."""
     rows = projects.where(f"{rules.ACTIVE} AND {scope.in_any_year(dataset.start)}")
     attributes = ["project_type", "feature_length AS length_km"] if dataset == TRAILS else ["project_type"]
-    return _candidates(rows, dataset, scope, lambda year: _by_amendment_number(year, scope.in_year(dataset.start, year)), *attributes)
+    return _candidates(
+        rows, dataset, scope, lambda year: _by_amendment_number(year, scope.in_year(dataset.start, year)), *attributes
+    )
 
 
 def candidates(warehouse: Warehouse, dataset: Dataset, scope: Scope) -> DataFrame:

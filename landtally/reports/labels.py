@@ -43,5 +43,7 @@ def merge(summaries: DataFrame) -> DataFrame:
 
 def report_rows(summaries: DataFrame, options: ReportOptions) -> DataFrame:
     """The report row of each summary."""
-    unpacked = summaries.selectExpr("* EXCEPT (first, unit_names)", "first.*", f"{rules.unit_text('unit_names')} AS landscape_unit")
+    unpacked = summaries.selectExpr(
+        "* EXCEPT (first, unit_names)", "first.*", f"{rules.unit_text('unit_names')} AS landscape_unit"
+    )
     return layout.complete(unpacked, options)

@@ -43,7 +43,10 @@ class RoadReport:
             is_active=f"({rules.ACTIVE}) IS TRUE",
             is_awarded=f"{scope.in_year('award_date', year)} IS TRUE",
         )
-        lines = derive(current_road_lines(warehouse.table(ROAD_LINES)), is_changed=f"{scope.in_year('change_timestamp4', year)} IS TRUE")
+        lines = derive(
+            current_road_lines(warehouse.table(ROAD_LINES)),
+            is_changed=f"{scope.in_year('change_timestamp4', year)} IS TRUE",
+        )
 
         authorised = sections.where(rules.ACTIVE).groupBy("map_label").agg(*named(has_award="bool_or(is_awarded)"))
         self._line_texts = warehouse.spread(
@@ -52,14 +55,25 @@ class RoadReport:
             .select("objectid", "map_label", "is_changed", "change_timestamp4", "entry_timestamp", "shape"),
             [ROAD_LINES],
         )
-        on_land = derive(boundaries.locate(readable(self._line_texts, ROAD_LINES.kind)), organisation="explode(array_distinct(land))")
+        on_land = derive(
+            boundaries.locate(readable(self._line_texts, ROAD_LINES.kind)), organisation="explode(array_distinct(land))"
+        )
         self._lines = checkpoint(
-            derive(on_land, areas_met="size(filter(land, name -> name = organisation))").drop("land", "units", "harvest_areas")
+            derive(on_land, areas_met="size(filter(land, name -> name = organisation))").drop(
+                "land", "units", "harvest_areas"
+            )
         )
 
         self._section_texts = warehouse.spread(
             lookup_join(sections, self._lines.select("map_label").distinct(), ["map_label"], "left_semi").select(
-                "objectid", "map_label", "is_active", "is_awarded", "award_date", *ROAD_SECTION_VALUES, *_SECTION_CODES, "shape"
+                "objectid",
+                "map_label",
+                "is_active",
+                "is_awarded",
+                "award_date",
+                *ROAD_SECTION_VALUES,
+                *_SECTION_CODES,
+                "shape",
             ),
             [ROAD_SECTIONS],
         )
@@ -88,7 +102,9 @@ class RoadReport:
             .groupBy("map_label")
             .agg(*named(all_ids="collect_set(id)", awarded_ids="collect_set(id) FILTER (WHERE is_awarded)"))
         )
-        tagged = from_lines.join(unit_mentions(self._sections, self._boundaries), _ROAD, "left").join(from_sections, "map_label")
+        tagged = from_lines.join(
+            unit_mentions(self._sections, self._boundaries), _ROAD, "left"
+        ).join(from_sections, "map_label")
         return tagged.selectExpr(
             *_ROAD,
             "first_line",
@@ -110,7 +126,15 @@ class RoadReport:
             new_amend=rules.road_class("award_date", "change_timestamp4"),
             landscape_unit=rules.road_unit_text("bag"),
         )
-        working = ("bag", "is_changed", "is_awarded", "award_date", "change_timestamp4", "section_objectid", "harvest_areas_met")
+        working = (
+            "bag",
+            "is_changed",
+            "is_awarded",
+            "award_date",
+            "change_timestamp4",
+            "section_objectid",
+            "harvest_areas_met",
+        )
         return layout.complete(values.drop(*working), self._options)
 
     def labels(self) -> DataFrame:

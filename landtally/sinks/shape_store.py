@@ -34,7 +34,9 @@ def _may_reach(window: Box) -> Sql:
 def _as_polygon(box: Sql) -> Sql:
     corners = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax"), ("xmin", "ymin")]
     ring = ", ".join(record(x=f"{box}.{x}", y=f"{box}.{y}") for x, y in corners)
-    return record(type="'POLYGON'", pieces=f"array(array(array({ring})))", **{edge: f"{box}.{edge}" for edge in Box._fields})
+    return record(
+        type="'POLYGON'", pieces=f"array(array(array({ring})))", **{edge: f"{box}.{edge}" for edge in Box._fields}
+    )
 
 
 class ShapeStore:
@@ -45,7 +47,10 @@ class ShapeStore:
 
     def write(self, shapes: DataFrame) -> None:
         is_compact = f"greatest(geom.xmax - geom.xmin, geom.ymax - geom.ymin) < {double(2 * _OVERHANG_M)}"
-        regions = {f"region_{axis}": f"IF({is_compact}, floor({measures.centre('geom', axis)} / {double(REGION_M)}), NULL)" for axis in "xy"}
+        regions = {
+            f"region_{axis}": f"IF({is_compact}, floor({measures.centre('geom', axis)} / {double(REGION_M)}), NULL)"
+            for axis in "xy"
+        }
         place = F.expr(z_order(measures.centre("geom", "x"), measures.centre("geom", "y")))
         arranged = derive(shapes, **regions).hint("rebalance", *regions).sortWithinPartitions(*regions, place)
         self._table.write(arranged, partition_by=list(regions))
@@ -53,14 +58,23 @@ class ShapeStore:
     def search(self, windows: Mapping[str, Box]) -> DataFrame:
         """The stored rows once per ``window_name`` that their shape shares a point with, and if it is ``wholly_inside``."""
         frames = [
-            F.struct(F.lit(name).alias("window_name"), F.expr(record(**dict(zip(Box._fields, map(double, box))))).alias("frame"))
+            F.struct(
+                F.lit(name).alias("window_name"),
+                F.expr(record(**dict(zip(Box._fields, map(double, box))))).alias("frame"),
+            )
             for name, box in windows.items()
         ]
         near = self._table.read().where(" OR ".join(map(_may_reach, windows.values())))
         framed = near.select("*", F.inline(F.array(*frames))).where(tiles.boxes_meet("geom", "frame"))
-        inside = "geom.xmin >= frame.xmin AND geom.xmax <= frame.xmax AND geom.ymin >= frame.ymin AND geom.ymax <= frame.ymax"
+        inside = (
+            "geom.xmin >= frame.xmin AND geom.xmax <= frame.xmax AND geom.ymin >= frame.ymin AND geom.ymax <= frame.ymax"
+        )
         view = let("outline", _as_polygon("frame"), tiles.whole("outline"))
         # Only a shape that sticks out of the window needs a closer look.
-        pairs = derive(derive(framed, wholly_inside=inside), tile=f"IF(wholly_inside, NULL, {tiles.whole('geom')})", other=f"IF(wholly_inside, NULL, {view})")
+        pairs = derive(
+            derive(framed, wholly_inside=inside),
+            tile=f"IF(wholly_inside, NULL, {tiles.whole('geom')})",
+            other=f"IF(wholly_inside, NULL, {view})",
+        )
         stored = columns_except(near, "region_x", "region_y")
         return relate(pairs).where("wholly_inside OR meets").select("window_name", *stored, "wholly_inside")

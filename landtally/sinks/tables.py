@@ -144,7 +144,9 @@ class KeyedTable(VersionedTable):
         layers = self._load(note, note["folders"])
         if only_keys_of is not None:
             wanted = only_keys_of.selectExpr(*(f"{key} AS _wanted_{key}" for key in self.keys))
-            layers = layers.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in self.keys)), "left_semi")
+            layers = layers.join(
+                wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in self.keys)), "left_semi"
+            )
         return (self._newest(layers) if len(note["folders"]) > 1 else layers).drop("_layer")
 
     def upsert(self, changes: DataFrame, **remarks: Any) -> None:

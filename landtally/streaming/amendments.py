@@ -20,11 +20,13 @@ class FirstAmendments(StreamJob):
 
     def __init__(self, warehouse: Warehouse, output: str):
         super().__init__(warehouse, output)
-        self._table = KeyedTable(spark, f"{self.output}/first_amendments", [*_PERMIT, "report_year"])
+        self._table = KeyedTable(self.spark, f"{self.output}/first_amendments", [*_PERMIT, "report_year"])
 
     def _writer(self, amendments: DataFrame) -> DataStreamWriter:
         dated = derive(amendments, report_year=years.report_year("amend_status_date")).where("report_year IS NOT NULL")
-        totals = named(first_amend_date="min(amend_status_date)", last_amend_date="max(amend_status_date)", amendments="count(*)")
+        totals = named(
+            first_amend_date="min(amend_status_date)", last_amend_date="max(amend_status_date)", amendments="count(*)"
+        )
         return upserting(dated.groupBy(*self._table.keys).agg(*totals), self._table)
 
     def read(self) -> DataFrame:
@@ -39,7 +41,7 @@ class MonthlyAmendmentCounts(StreamJob):
     def __init__(self, warehouse: Warehouse, output: str, late_after_hours: int = 720):
         super().__init__(warehouse, output)
         self._late_after_hours = late_after_hours
-        self._table = KeyedTable(spark, f"{self.output}/monthly_counts", ["month_start"])
+        self._table = KeyedTable(self.spark, f"{self.output}/monthly_counts", ["month_start"])
 
     def _writer(self, amendments: DataFrame) -> DataStreamWriter:
         dated = amendments.where("amend_status_date IS NOT NULL")
@@ -47,9 +49,17 @@ class MonthlyAmendmentCounts(StreamJob):
         deliveries = dated.selectExpr("amend_status_date", "true AS is_delivery", f"{is_late} AS is_late")
         first_sightings = dated.select(*_PERMIT, "amend_status_date").dropDuplicates()
         counts = (
-            deliveries.unionByName(first_sightings.selectExpr("amend_status_date", "false AS is_delivery", "false AS is_late"))
+            deliveries.unionByName(
+                first_sightings.selectExpr("amend_status_date", "false AS is_delivery", "false AS is_late")
+            )
             .groupBy(*named(month_start="trunc(date(amend_status_date), 'MONTH')"))
-            .agg(*named(deliveries="count_if(is_delivery)", amendments="count_if(NOT is_delivery)", late_deliveries="count_if(is_late)"))
+            .agg(
+                *named(
+                    deliveries="count_if(is_delivery)",
+                    amendments="count_if(NOT is_delivery)",
+                    late_deliveries="count_if(is_late)",
+                )
+            )
         )
         return upserting(counts, self._table)
 

@@ -24,7 +24,9 @@ def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
     The rows hold running totals, so a batch that is run again after a failure stores the same values.
     """
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changes, batch: table.upsert(changes, batch=batch))
+    return aggregate.writeStream.outputMode("update").foreachBatch(
+        lambda changes, batch: table.upsert(changes, batch=batch)
+    )
 
 
 class StreamJob(ABC):
@@ -50,4 +52,6 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking for more ``every`` interval such as '5 minutes'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(*streams).option("checkpointLocation", f"{self.output}/_progress").trigger(**trigger).start()
+        return (
+            self._writer(*streams).option("checkpointLocation", f"{self.output}/_progress").trigger(**trigger).start()
+        )

@@ -64,15 +64,21 @@ class EditSessions(StreamJob):
     def __init__(self, warehouse: Warehouse, output: str, pause_minutes: int = 30):
         super().__init__(warehouse, output)
         self._pause_minutes = pause_minutes
-        self._slots = KeyedTable(spark, f"{self.output}/slots", ["update_userid", "slot"])
+        self._slots = KeyedTable(self.spark, f"{self.output}/slots", ["update_userid", "slot"])
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         seconds = years.seconds_between("TIMESTAMP_NTZ '0001-01-01 00:00:00'", "update_timestamp")
         totals = named(
-            earliest="min(update_timestamp)", latest="max(update_timestamp)", edits="count(*)", retired_lines="count(retirement_date)"
+            earliest="min(update_timestamp)",
+            latest="max(update_timestamp)",
+            edits="count(*)",
+            retired_lines="count(retirement_date)",
         )
         edits = lines.where("update_userid IS NOT NULL AND update_timestamp IS NOT NULL")
-        return upserting(edits.groupBy("update_userid", *named(slot=f"{seconds} DIV {60 * self._pause_minutes}")).agg(*totals), self._slots)
+        return upserting(
+            edits.groupBy("update_userid", *named(slot=f"{seconds} DIV {60 * self._pause_minutes}")).agg(*totals),
+            self._slots,
+        )
 
     def read(self) -> DataFrame:
         in_order = "OVER (PARTITION BY update_userid ORDER BY slot)"
@@ -85,4 +91,9 @@ class EditSessions(StreamJob):
             filtered_account=rules.is_repair_account("update_userid"),
         )
         marked = derive(self._slots.read(), opens=f"({continues}) IS NOT TRUE")
-        return derive(marked, sitting=f"count_if(opens) {in_order}").groupBy("update_userid", "sitting").agg(*totals).drop("sitting")
+        return (
+            derive(marked, sitting=f"count_if(opens) {in_order}")
+            .groupBy("update_userid", "sitting")
+            .agg(*totals)
+            .drop("sitting")
+        )

@@ -44,7 +44,9 @@ class SpecialUseMatches(StreamJob):
             .dropDuplicates()
             .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
         )
-        matches = in_use.join(entered, ["map_label", "salt"]).select("objectid", "map_label", "entry_timestamp", "new_amend", "region")
+        matches = in_use.join(entered, ["map_label", "salt"]).select(
+            "objectid", "map_label", "entry_timestamp", "new_amend", "region"
+        )
         return matches.writeStream.format("parquet").option("path", f"{self.output}/matches")
 
     def read(self) -> DataFrame:
@@ -60,7 +62,9 @@ class RecreationReport(StreamJob):
 
     feeds = (RECREATION_POLY,)
 
-    def __init__(self, warehouse: Warehouse, output: str, year: int = DEFAULT_YEAR, organisation: str = DEFAULT_ORGANISATION):
+    def __init__(
+        self, warehouse: Warehouse, output: str, year: int = DEFAULT_YEAR, organisation: str = DEFAULT_ORGANISATION
+    ):
         super().__init__(warehouse, output)
         self._scope = Scope((year,), organisation)
         self._summaries = KeyedTable(self.spark, f"{self.output}/report", layout.LABEL_KEY)
@@ -78,4 +82,6 @@ class RecreationReport(StreamJob):
         return recreation_candidates(sites, RECREATION_AREAS, self._scope).writeStream.foreachBatch(merge)
 
     def read(self) -> DataFrame:
-        return labels.report_rows(self._summaries.read(), self._scope.options).select(*layout.COLUMNS[RECREATION_AREAS.name])
+        return labels.report_rows(self._summaries.read(), self._scope.options).select(
+            *layout.COLUMNS[RECREATION_AREAS.name]
+        )

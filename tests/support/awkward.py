@@ -62,7 +62,9 @@ def polygon_text(*pieces: list[Ring]) -> str:
 
 
 def line_text(*lines: Ring) -> str:
-    return f"LINESTRING {_listed(lines[0])}" if len(lines) == 1 else f"MULTILINESTRING ({', '.join(map(_listed, lines))})"
+    return (
+        f"LINESTRING {_listed(lines[0])}" if len(lines) == 1 else f"MULTILINESTRING ({', '.join(map(_listed, lines))})"
+    )
 
 
 class Draw(Random):
@@ -74,7 +76,9 @@ class Draw(Random):
 
     def time(self) -> datetime | None:
         day = datetime(2025, 8, 20) - timedelta(days=self.randint(0, self.choice([300, 300, 700, 3000])))
-        return self.choice([None, self.choice(YEAR_EDGES), self.choice(YEAR_EDGES), day, day, day, day + timedelta(seconds=4000.5)])
+        return self.choice(
+            [None, self.choice(YEAR_EDGES), self.choice(YEAR_EDGES), day, day, day, day + timedelta(seconds=4000.5)]
+        )
 
     def _rewritten(self, ring: Ring) -> Ring:
         start = self.randrange(len(ring) - 1)
@@ -92,7 +96,19 @@ class Draw(Random):
                 [[rectangle(x, y, x + w, y + h)]],
                 [[diamond(x, y, w)]],
                 [[[(x, y), (x + 2 * w, y + h), (x + w, y + 3 * h), (x, y)]]],
-                [[[(x, y), (x + 2 * w, y), (x + 2 * w, y + h), (x + w, y + h), (x + w, y + 2 * h), (x, y + 2 * h), (x, y)]]],
+                [
+                    [
+                        [
+                            (x, y),
+                            (x + 2 * w, y),
+                            (x + 2 * w, y + h),
+                            (x + w, y + h),
+                            (x + w, y + 2 * h),
+                            (x, y + 2 * h),
+                            (x, y),
+                        ]
+                    ]
+                ],
                 [[rectangle(x - w - 1, y - h - 1, x + w + 1, y + h + 1), rectangle(x - w, y - h, x + w, y + h)]],
                 [[rectangle(x - w, y - w - 1, x + w + 1, y + w + 1), diamond(x, y, w)]],
                 [[rectangle(x, y, x + w, y + h)], [diamond(x - 2 * w - self.choice([0, 150]), y, w)]],
@@ -104,7 +120,10 @@ class Draw(Random):
 
     def tangled_polygon(self) -> list[list[Ring]]:
         x, y = self.place()
-        rings = [[(x + self.randint(0, 4), y + self.randint(0, 4)) for _ in range(self.randint(3, 7))] for _ in range(self.randint(1, 2))]
+        rings = [
+            [(x + self.randint(0, 4), y + self.randint(0, 4)) for _ in range(self.randint(3, 7))]
+            for _ in range(self.randint(1, 2))
+        ]
         closed = [ring + ring[:1] for ring in rings]
         return self.choice([[closed], [[ring] for ring in closed], [[closed[0]], [closed[0]]]])
 
@@ -121,7 +140,16 @@ class Draw(Random):
     def ids(self, prefix: str) -> tuple[str | None, str | None]:
         """A file id and a permit or section id. The last two odd pairs spell the same label."""
         usual = f"{prefix}{self.randint(1, 14)}", self.choice(["1", "2", "A"])
-        odd = self.choice([(None, "1"), (f"{prefix}2", None), (f"{prefix}2", ""), (None, None), (f"{prefix}3 B", "1"), (f"{prefix}3", "B 1")])
+        odd = self.choice(
+            [
+                (None, "1"),
+                (f"{prefix}2", None),
+                (f"{prefix}2", ""),
+                (None, None),
+                (f"{prefix}3 B", "1"),
+                (f"{prefix}3", "B 1"),
+            ]
+        )
         return self.choices([usual, (f"{prefix}1", "1"), odd], [7, 2, 1])[0]
 
     def feature(self, map_label: str, solid: bool, district_column: str, **values) -> dict:
@@ -156,7 +184,9 @@ def _layers(draw: Draw) -> dict[str, list[dict]]:
         return polygon_text(*draw.valid_polygon(16))
 
     home = polygon_text([rectangle(-400, -300, 8, 260), diamond(-8, 8, 6)])
-    names = ["Orrowan Nations", "Orrowan Nations", "Orrowan Nations ", "ORROWAN NATIONS", "Zel / O'Tam Société", "", None]
+    names = [
+        "Orrowan Nations", "Orrowan Nations", "Orrowan Nations ", "ORROWAN NATIONS", "Zel / O'Tam Société", "", None
+    ]
     units = [
         {"landscape_unit_name": name, "shape": polygon_text([ring])}
         for name, ring in [
@@ -184,7 +214,9 @@ def _layers(draw: Draw) -> dict[str, list[dict]]:
             }
             for text in AREA_IDS * 2
         ],
-        "nation_areas": [{"fn_area_r": name, "shape": zone()} for name in ["Hul & Mow", "Osk / Lum", "Tam'et", "Łuʔa", None] * 2],
+        "nation_areas": [
+            {"fn_area_r": name, "shape": zone()} for name in ["Hul & Mow", "Osk / Lum", "Tam'et", "Łuʔa", None] * 2
+        ],
     }
 
 
@@ -208,11 +240,19 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all twelve tables."""
     draw = Draw(seed)
     amendments = [
-        dict(zip(("forest_file_id", "cutting_permit_id"), draw.ids("A")), amend_status_date=draw.time(), entry_timestamp=draw.time())
+        dict(
+            zip(("forest_file_id", "cutting_permit_id"), draw.ids("A")),
+            amend_status_date=draw.time(),
+            entry_timestamp=draw.time(),
+        )
         for _ in range(70)
     ]
     permits = [
-        {"forest_file_id": f"S{draw.randint(1, 22)}", "entry_timestamp": draw.time(), "update_userid": draw.choice(ACCOUNTS)}
+        {
+            "forest_file_id": f"S{draw.randint(1, 22)}",
+            "entry_timestamp": draw.time(),
+            "update_userid": draw.choice(ACCOUNTS),
+        }
         for _ in range(40)
     ]
     tables = {
@@ -245,16 +285,27 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
             for _ in range(110)
         ],
         "special_use_poly": [
-            draw.feature(f"S{draw.randint(3, 25)}", True, "admin_district_code", retirement_date=draw.choice([None, None, None, draw.time()]))
+            draw.feature(
+                f"S{draw.randint(3, 25)}",
+                True,
+                "admin_district_code",
+                retirement_date=draw.choice([None, None, None, draw.time()]),
+            )
             for _ in range(50)
         ],
         "recreation_poly": [
-            draw.feature(f"REC{draw.randint(1, 15)}", True, "geographic_district_code", project_established_date=draw.time())
+            draw.feature(
+                f"REC{draw.randint(1, 15)}", True, "geographic_district_code", project_established_date=draw.time()
+            )
             for _ in range(50)
         ],
         "recreation_lines": [
             draw.feature(
-                f"REC{draw.randint(10, 30)}", False, "district_code", project_established_date=draw.time(), feature_length=draw.stated_length()
+                f"REC{draw.randint(10, 30)}",
+                False,
+                "district_code",
+                project_established_date=draw.time(),
+                feature_length=draw.stated_length(),
             )
             for _ in range(50)
         ],

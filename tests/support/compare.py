@@ -18,7 +18,9 @@ class Rounded(float):
 def same_value(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, int | float | Fraction):
         slack = 0.0101 if getattr(expected, "is_tie", False) else 1e-7
-        return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=slack) or math.isnan(actual) and math.isnan(expected)
+        return (
+            math.isclose(actual, expected, rel_tol=1e-11, abs_tol=slack) or math.isnan(actual) and math.isnan(expected)
+        )
     return actual == expected
 
 

@@ -70,7 +70,11 @@ def read(text: str | None, kind: str) -> Shape | None:
         return None
     parts = body if keyword.startswith("MULTI") else [body]
     if kind == "POLYGON":
-        return Shape(keyword, parts) if all(len(ring) >= 4 and ring[0] == ring[-1] for part in parts for ring in part) else None
+        return (
+            Shape(keyword, parts)
+            if all(len(ring) >= 4 and ring[0] == ring[-1] for part in parts for ring in part)
+            else None
+        )
     return Shape(keyword, [[line] for line in parts]) if all(len(line) >= 2 for line in parts) else None
 
 
@@ -210,7 +214,11 @@ def distance(a: Shape, b: Shape) -> float:
 def self_crossings(shape: Shape) -> list[tuple[Point, bool]]:
     """Each crossing of two of a shape's sides, and whether they belong to one ring."""
     ring_of = [number for number, ring in enumerate(shape.rings) for _ in ring[1:]]
-    found = ((crossing(shape.sides[i], shape.sides[j]), ring_of[i] == ring_of[j]) for i, j in close_sides(shape, shape) if i < j)
+    found = (
+        (crossing(shape.sides[i], shape.sides[j]), ring_of[i] == ring_of[j])
+        for i, j in close_sides(shape, shape)
+        if i < j
+    )
     return [(point, same_ring) for point, same_ring in found if point]
 
 
@@ -226,7 +234,10 @@ def centroid(shape: Shape) -> tuple[float, float]:
     total = sum(weight for weight, _ in masses)
     if total <= 0:
         return float(shape.points[0][0]), float(shape.points[0][1])
-    x, y = (sum(weight * sum(p[axis] for p in corners) / len(corners) for weight, corners in masses) / total for axis in (0, 1))
+    x, y = (
+        sum(weight * sum(p[axis] for p in corners) / len(corners) for weight, corners in masses) / total
+        for axis in (0, 1)
+    )
     return float(x), float(y)
 
 

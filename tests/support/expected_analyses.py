@@ -68,21 +68,29 @@ def shape_ingest(tables):
 def shape_text_export(tables):
     def respelled(row) -> str:
         body = re.sub(r"\s*([(),])\s*", r"\1", row.shape[row.shape.index("(") :])
-        rounded = re.sub(r"[^\s(),]+", lambda number: f"{Decimal(number[0]).quantize(Decimal('0.01'), ROUND_HALF_UP) + 0:f}", body)
+        rounded = re.sub(
+            r"[^\s(),]+", lambda number: f"{Decimal(number[0]).quantize(Decimal('0.01'), ROUND_HALF_UP) + 0:f}", body
+        )
         return f"{row.geom.keyword} {' '.join(rounded.split()).replace(',', ', ')}"
 
     return [(row.dataset, row.objectid, row.geom and respelled(row)) for row in tables.features()]
 
 
 def polygon_area_hectares(tables):
-    return [(*named(row), row.geom and row.geom.area, row.geom and Rounded(row.geom.area / 10_000)) for row in tables.features(*POLYGONS)]
+    return [
+        (*named(row), row.geom and row.geom.area, row.geom and Rounded(row.geom.area / 10_000))
+        for row in tables.features(*POLYGONS)
+    ]
 
 
 @cache
 def crossed_polygon_audit(tables):
-    crossed = [(row, found) for row in tables.features(*POLYGONS, readable=True) if (found := exact.self_crossings(row.geom))]
+    crossed = [
+        (row, found) for row in tables.features(*POLYGONS, readable=True) if (found := exact.self_crossings(row.geom))
+    ]
     return [
-        (*named(row), sum(same for _, same in found), sum(not same for _, same in found), *min(found)[0]) for row, found in crossed
+        (*named(row), sum(same for _, same in found), sum(not same for _, same in found), *min(found)[0])
+        for row, found in crossed
     ]
 
 
@@ -132,14 +140,22 @@ def stated_length_check(tables):
         elif stated is None or not math.isfinite(stated):
             verdict = "not_stated"
         else:
-            verdict = "agrees" if abs(stated - measured) <= 0.05 * measured else "overstated" if stated > measured else "understated"
+            verdict = (
+                "agrees"
+                if abs(stated - measured) <= 0.05 * measured
+                else "overstated"
+                if stated > measured
+                else "understated"
+            )
         yield *named(row), stated, measured, verdict
 
 
 def road_line_section_offset(tables):
     sections = grouped(in_use(tables, "forest_road"), lambda row: row.map_label)
     for line in tables["road_lines"]:
-        for section in sections.get(label_of("road_lines", line), []) if line.geom and line.retirement_date is None else ():
+        for section in sections.get(
+            label_of("road_lines", line), []
+        ) if line.geom and line.retirement_date is None else ():
             offset = Rounded(exact.point_distances(line.geom, section.geom).max())
             yield line.objectid, section.objectid, section.map_label, offset, offset > 100
 
@@ -154,21 +170,40 @@ def year_end_gap_audit(tables):
         "recreation_poly": "project_established_date",
         "recreation_lines": "project_established_date",
     }
-    events = [(table, label_of(table, row), getattr(row, column)) for table, column in times.items() for row in tables[table]]
-    lost = grouped((event for event in events if event[2] and not report_year(event[2])), lambda event: (event[0], event[2].year, event[1]))
+    events = [
+        (table, label_of(table, row), getattr(row, column)) for table, column in times.items() for row in tables[table]
+    ]
+    lost = grouped(
+        (event for event in events if event[2] and not report_year(event[2])),
+        lambda event: (event[0], event[2].year, event[1]),
+    )
     return [(*key, len(events), min(events)[2], max(events)[2]) for key, events in lost.items()]
 
 
 def dated_amendments(tables) -> dict:
-    return grouped((row for row in tables["harvest_amend"] if row.amend_status_date), lambda row: (row.forest_file_id, row.cutting_permit_id))
+    return grouped(
+        (row for row in tables["harvest_amend"] if row.amend_status_date),
+        lambda row: (row.forest_file_id, row.cutting_permit_id),
+    )
 
 
 def amendment_history(tables):
     for ids, rows in dated_amendments(tables).items():
         before, years = None, {None}
-        for number, (time, copies) in enumerate(sorted(Counter(row.amend_status_date for row in rows).items()), start=1):
+        for number, (time, copies) in enumerate(
+            sorted(Counter(row.amend_status_date for row in rows).items()), start=1
+        ):
             year = report_year(time)
-            yield *ids, time, copies, number, before, before and (time - before) // timedelta(seconds=1), year, year not in years
+            yield (
+                *ids,
+                time,
+                copies,
+                number,
+                before,
+                before and (time - before) // timedelta(seconds=1),
+                year,
+                year not in years,
+            )
             before = time
             years.add(year)
 
@@ -178,7 +213,9 @@ def road_revision_history(tables):
     for ids, rows in grouped(dated, lambda row: (row.forest_file_id, row.road_section_id)).items():
         versions = sorted({row.update_timestamp: row for row in rows}.items())
         for number, (start, row) in enumerate(versions, start=1):
-            ends = [time for time in (*(time for time, _ in versions[number : number + 1]), row.retirement_date) if time]
+            ends = [
+                time for time in (*(time for time, _ in versions[number : number + 1]), row.retirement_date) if time
+            ]
             yield *ids, start, max(start, min(ends)) if ends else None, number, row.objectid, not ends
 
 
@@ -186,13 +223,19 @@ def tenures_in_force_monthly(tables):
     for (dataset, (start, end)), where in product(TENURE_DATES.items(), ("North", "South")):
         rows = [row for row in tables.features(dataset, active=True) if region(row) == where and getattr(row, start)]
         for month in (datetime(year, number, 1) for year in range(2016, 2026) for number in range(1, 13)):
-            names = [row.map_label for row in rows if getattr(row, start) <= month < (getattr(row, end) or datetime.max)]
+            names = [
+                row.map_label for row in rows if getattr(row, start) <= month < (getattr(row, end) or datetime.max)
+            ]
             yield dataset, where, month.date(), len(names), len(set(names))
 
 
 def feature_consultation_pairs(tables):
     areas = tables.layer("consultation_areas")
-    return [(*named(row), area.objectid, area.contact_organization_name) for row in tables.features() for area in areas.meeting(row.geom)]
+    return [
+        (*named(row), area.objectid, area.contact_organization_name)
+        for row in tables.features()
+        for area in areas.meeting(row.geom)
+    ]
 
 
 def organisations(tables, row) -> Counter:
@@ -202,13 +245,24 @@ def organisations(tables, row) -> Counter:
 
 def expiring_tenures(tables):
     expiries = [(row, getattr(row, TENURE_DATES[row.dataset][1])) for row in in_use(tables, *TENURE_DATES)]
-    notices = [(name, row.dataset, row.map_label, end) for row, end in expiries if in_year(end, 2026) for name in organisations(tables, row)]
-    return [(*key, len(rows), min(rows)[3], max(rows)[3]) for key, rows in grouped(notices, lambda notice: notice[:3]).items()]
+    notices = [
+        (name, row.dataset, row.map_label, end)
+        for row, end in expiries
+        if in_year(end, 2026)
+        for name in organisations(tables, row)
+    ]
+    return [
+        (*key, len(rows), min(rows)[3], max(rows)[3])
+        for key, rows in grouped(notices, lambda notice: notice[:3]).items()
+    ]
 
 
 def shared_consultation_matrix(tables):
     concerned = [sorted(organisations(tables, row)) for row in in_use(tables)]
-    each, both = Counter(name for names in concerned for name in names), Counter(pair for names in concerned for pair in combinations(names, 2))
+    each, both = (
+        Counter(name for names in concerned for name in names),
+        Counter(pair for names in concerned for pair in combinations(names, 2)),
+    )
     return [(a, b, shared, each[a], each[b], shared / (each[a] + each[b] - shared)) for (a, b), shared in both.items()]
 
 
@@ -220,7 +274,10 @@ def label_landscape_units(tables):
 
 
 def label_harvest_area_ids(tables, statuses=("ACTIVE",)):
-    texts = {key: iha_text(tables.important_areas(statuses), rows) for key, rows in by_label(tables.features(active=True)).items()}
+    texts = {
+        key: iha_text(tables.important_areas(statuses), rows)
+        for key, rows in by_label(tables.features(active=True)).items()
+    }
     return [(*key, text, "YES" if text else "NO") for key, text in texts.items()]
 
 
@@ -245,23 +302,37 @@ def overlaps(rows, zones: Nearby) -> list[tuple]:
 def per_zone(rows, zones: Nearby, unit: int) -> dict:
     """For each readable zone, how many rows overlap it and by how much in all."""
     found = grouped(overlaps(rows, zones), lambda overlap: overlap[1].objectid)
-    return {zone.objectid: (len(found[zone.objectid]), sum(o[2] for o in found[zone.objectid]) / unit) for zone in zones.rows}
+    return {
+        zone.objectid: (len(found[zone.objectid]), sum(o[2] for o in found[zone.objectid]) / unit)
+        for zone in zones.rows
+    }
 
 
 def nation_overlay_area(tables):
     found = overlaps(in_use(tables, *POLYGONS), tables.layer("nation_areas"))
-    return [(row.dataset, row.objectid, zone.objectid, zone.fn_area_r, m2 / 10_000, m2 / row.geom.area) for row, zone, m2 in found]
+    return [
+        (row.dataset, row.objectid, zone.objectid, zone.fn_area_r, m2 / 10_000, m2 / row.geom.area)
+        for row, zone, m2 in found
+    ]
 
 
 def nation_overlay_length(tables):
     found = overlaps(in_use(tables, *LINES), tables.layer("nation_areas"))
-    return [(row.dataset, row.objectid, zone.objectid, zone.fn_area_r, m / 1000, m / row.geom.length) for row, zone, m in found]
+    return [
+        (row.dataset, row.objectid, zone.objectid, zone.fn_area_r, m / 1000, m / row.geom.length)
+        for row, zone, m in found
+    ]
 
 
 def harvest_area_pressure(tables):
     areas = tables.important_areas()
-    blocks, roads = per_zone(in_use(tables, "forest_auth"), areas, 10_000), per_zone(in_use(tables, "forest_road"), areas, 1000)
-    return [(a.objectid, a.treaty_side_agreement_id, a.geom.area / 10_000, *blocks[a.objectid], *roads[a.objectid]) for a in areas.rows]
+    blocks, roads = (
+        per_zone(in_use(tables, "forest_auth"), areas, 10_000), per_zone(in_use(tables, "forest_road"), areas, 1000)
+    )
+    return [
+        (a.objectid, a.treaty_side_agreement_id, a.geom.area / 10_000, *blocks[a.objectid], *roads[a.objectid])
+        for a in areas.rows
+    ]
 
 
 def landscape_unit_road_density(tables):
@@ -276,30 +347,51 @@ def landscape_unit_road_density(tables):
 
 
 def landscape_unit_harvest_history(tables):
-    blocks = [row for row in tables["harvest_auth"] if row.life_cycle_status_code in ("ACTIVE", "RETIRED") and row.issue_date]
-    by_unit = grouped(overlaps(blocks, tables.layer("landscape_units")), lambda o: (o[1].objectid, o[1].landscape_unit_name))
+    blocks = [
+        row for row in tables["harvest_auth"] if row.life_cycle_status_code in ("ACTIVE", "RETIRED") and row.issue_date
+    ]
+    by_unit = grouped(
+        overlaps(blocks, tables.layer("landscape_units")), lambda o: (o[1].objectid, o[1].landscape_unit_name)
+    )
     for unit, found in by_unit.items():
         issued = [(row.issue_date.year, m2 / 10_000) for row, _, m2 in found]
         for year, count in Counter(year for year, _ in issued).items():
-            yield *unit, year, count, *(sum(ha for when, ha in issued if first <= when <= year) for first in (year, 0, year - 4))
+            yield (
+                *unit,
+                year,
+                count,
+                *(sum(ha for when, ha in issued if first <= when <= year) for first in (year, 0, year - 4)),
+            )
 
 
 def contiguous(blocks) -> list[list]:
     nearby = Nearby(blocks)
-    group = components([row.objectid for row in blocks], [(a.objectid, b.objectid) for a in blocks for b in nearby.meeting(a.geom)])
+    group = components(
+        [row.objectid for row in blocks], [(a.objectid, b.objectid) for a in blocks for b in nearby.meeting(a.geom)]
+    )
     return list(grouped(blocks, lambda row: group[row.objectid]).values())
 
 
 def dissolved_harvest_footprint(tables):
-    for found in grouped(overlaps(in_use(tables, "forest_auth"), tables.layer("landscape_units")), lambda o: o[1].objectid).values():
+    for found in grouped(
+        overlaps(in_use(tables, "forest_auth"), tables.layer("landscape_units")), lambda o: o[1].objectid
+    ).values():
         unit, covered = found[0][1], 0.0
         for rows in contiguous([row for row, _, _ in found]):
             shapes = list({row.geom for row in rows})
             if len(shapes) == 1:
                 covered += exact.overlap(shapes[0], unit.geom)
             else:
-                covered += exact.area_where([unit.geom, *shapes], lambda members: members[0] and any(members[1:]), shapes)
-        yield unit.objectid, unit.landscape_unit_name, len(found), sum(m2 for _, _, m2 in found) / 10_000, covered / 10_000
+                covered += exact.area_where(
+                    [unit.geom, *shapes], lambda members: members[0] and any(members[1:]), shapes
+                )
+        yield (
+            unit.objectid,
+            unit.landscape_unit_name,
+            len(found),
+            sum(m2 for _, _, m2 in found) / 10_000,
+            covered / 10_000,
+        )
 
 
 def roads_through_harvest_blocks(tables):
@@ -309,7 +401,9 @@ def roads_through_harvest_blocks(tables):
 
 def tenure_conflicts(tables):
     found = overlaps(in_use(tables, "spec_use", "recr_poly"), Nearby(in_use(tables, "forest_auth")))
-    return [(block.objectid, block.map_label, *named(site), m2 / 10_000, m2 / site.geom.area) for site, block, m2 in found]
+    return [
+        (block.objectid, block.map_label, *named(site), m2 / 10_000, m2 / site.geom.area) for site, block, m2 in found
+    ]
 
 
 def near_harvest_areas(tables):
@@ -326,7 +420,9 @@ def nearest_road_to_block(tables):
             yield block.objectid, block.map_label, None, None, None
             continue
         some_distance = exact.distance(block.geom, roads.rows[roads.box_gaps(block.geom).argmin()].geom)
-        measured = [(exact.distance(block.geom, road.geom), road) for road in roads.around(block.geom, some_distance + 1)]
+        measured = [
+            (exact.distance(block.geom, road.geom), road) for road in roads.around(block.geom, some_distance + 1)
+        ]
         least = min(metres for metres, _ in measured)
         road = next(road for metres, road in measured if metres <= least + 1e-6)
         yield block.objectid, block.map_label, road.objectid, road.map_label, least
@@ -372,7 +468,9 @@ def map_window_lookup(tables):
     features = Nearby(tables.features())
     for name, kilometres in windows.items():
         west, south, east, north = (1000 * edge for edge in kilometres)
-        frame = exact.read(f"POLYGON (({west} {south}, {east} {south}, {east} {north}, {west} {north}, {west} {south}))", "POLYGON")
+        frame = exact.read(
+            f"POLYGON (({west} {south}, {east} {south}, {east} {north}, {west} {north}, {west} {south}))", "POLYGON"
+        )
         for row in features.meeting(frame):
             yield name, *named(row), all(west <= x <= east and south <= y <= north for x, y in row.geom.points)
 
@@ -386,7 +484,9 @@ def road_networks(tables):
     links = [(ends[0][1].objectid, row.objectid) for ends in junctions(sections).values() for _, row in ends]
     network = components([row.objectid for row in sections], links)
     for first, rows in grouped(sections, lambda row: network[row.objectid]).items():
-        totals = len(rows), sum(row.geom.length for row in rows) / 1000, any(row.file_type_code == "R20" for row in rows)
+        totals = (
+            len(rows), sum(row.geom.length for row in rows) / 1000, any(row.file_type_code == "R20" for row in rows)
+        )
         yield from ((row.objectid, row.map_label, first, *totals) for row in rows)
 
 
@@ -437,7 +537,11 @@ def activity_hotspots(tables):
 
 def road_lines_upsert(tables):
     def rank(row):
-        return -math.inf if row.revision_count is None else row.revision_count, row.update_timestamp or datetime.min, row.objectid
+        return (
+            -math.inf if row.revision_count is None else row.revision_count,
+            row.update_timestamp or datetime.min,
+            row.objectid,
+        )
 
     for ids, rows in grouped(tables["road_lines"], lambda row: (row.forest_file_id, row.road_section_id)).items():
         if (row := max(rows, key=rank)).retirement_date is None:
@@ -458,9 +562,20 @@ def stream_first_amendment(tables):
 
 def stream_amendment_monthly_counts(tables):
     dated = [row for rows in dated_amendments(tables).values() for row in rows]
-    for month, rows in grouped(dated, lambda row: date(row.amend_status_date.year, row.amend_status_date.month, 1)).items():
-        late = [row for row in rows if row.entry_timestamp and row.entry_timestamp - row.amend_status_date > timedelta(hours=720)]
-        yield month, len(rows), len({(row.forest_file_id, row.cutting_permit_id, row.amend_status_date) for row in rows}), len(late)
+    for month, rows in grouped(
+        dated, lambda row: date(row.amend_status_date.year, row.amend_status_date.month, 1)
+    ).items():
+        late = [
+            row
+            for row in rows
+            if row.entry_timestamp and row.entry_timestamp - row.amend_status_date > timedelta(hours=720)
+        ]
+        yield (
+            month,
+            len(rows),
+            len({(row.forest_file_id, row.cutting_permit_id, row.amend_status_date) for row in rows}),
+            len(late),
+        )
 
 
 def stream_road_alerts(tables):
@@ -480,7 +595,9 @@ def stream_special_use_match(tables):
 
 def stream_edit_sessions(tables):
     edits = [row for row in tables["road_lines"] if row.update_userid is not None and row.update_timestamp]
-    for account, rows in grouped(sorted(edits, key=lambda row: row.update_timestamp), lambda row: row.update_userid).items():
+    for account, rows in grouped(
+        sorted(edits, key=lambda row: row.update_timestamp), lambda row: row.update_userid
+    ).items():
         sittings = []
         for row in rows:
             if not sittings or row.update_timestamp - sittings[-1][-1].update_timestamp > timedelta(minutes=30):
@@ -488,4 +605,11 @@ def stream_edit_sessions(tables):
             sittings[-1].append(row)
         for sitting in sittings:
             retired = sum(row.retirement_date is not None for row in sitting)
-            yield account, sitting[0].update_timestamp, sitting[-1].update_timestamp, len(sitting), retired, not by_staff(sitting[0])
+            yield (
+                account,
+                sitting[0].update_timestamp,
+                sitting[-1].update_timestamp,
+                len(sitting),
+                retired,
+                not by_staff(sitting[0]),
+            )

@@ -48,7 +48,9 @@ def area_id(text: str | None) -> int:
 
 
 def iha_text(areas: Nearby, rows) -> str | None:
-    ids = {i for row in rows for i in [area_id(area.treaty_side_agreement_id) for area in areas.meeting(row.geom)] or [0]}
+    ids = {
+        i for row in rows for i in [area_id(area.treaty_side_agreement_id) for area in areas.meeting(row.geom)] or [0]
+    }
     return None if ids == {0} else "; ".join(map(str, sorted(ids)))
 
 
@@ -63,7 +65,12 @@ def land_met(tables: Tables, row, organisation: str) -> int:
 
 @cache
 def unit_contacts(tables: Tables, organisation: str) -> Counter:
-    return +Counter({(unit.objectid, unit.landscape_unit_name): land_met(tables, unit, organisation) for unit in tables["landscape_units"]})
+    return +Counter(
+        {
+            (unit.objectid, unit.landscape_unit_name): land_met(tables, unit, organisation)
+            for unit in tables["landscape_units"]
+        }
+    )
 
 
 def listed_units(tables: Tables, row, organisation: str) -> set[str]:
@@ -86,15 +93,33 @@ def first_amendment_in_year(tables, year=2025, known_before=None):
 
 def selected_blocks(tables, year=2025, known_before=None):
     """Each selected block with an amendment and its class, by objectid and then by date."""
-    firsts = grouped(sorted(first_amendment_in_year(tables, year, known_before), key=lambda first: first[3]), lambda first: first[2])
+    firsts = grouped(
+        sorted(first_amendment_in_year(tables, year, known_before), key=lambda first: first[3]), lambda first: first[2]
+    )
     for row in tables.features("forest_auth", active=True):
         for file, permit, _, amended in firsts.get(row.map_label) or [(None,) * 4] * in_year(row.issue_date, year):
-            yield row, file, permit, amended, "Amended" if amended and row.issue_date and amended > row.issue_date + GRACE else "New"
+            yield (
+                row,
+                file,
+                permit,
+                amended,
+                "Amended" if amended and row.issue_date and amended > row.issue_date + GRACE else "New",
+            )
 
 
 def harvest_selection(tables):
     return [
-        (row.objectid, row.map_label, file, permit, row.issue_date, amended, kind, region(row), tenure(row.issue_date, row.current_expiry_date_calc))
+        (
+            row.objectid,
+            row.map_label,
+            file,
+            permit,
+            row.issue_date,
+            amended,
+            kind,
+            region(row),
+            tenure(row.issue_date, row.current_expiry_date_calc),
+        )
         for row, file, permit, amended, kind in selected_blocks(tables)
     ]
 
@@ -110,7 +135,9 @@ def road_pairs(tables, year=2025):
                 values = {
                     "map_label": section.map_label,
                     "file_amend_section": f"{section.map_label}, Amendment {number}, Road Associated: {section.road_section_id or ''}",
-                    "new_amend": "New" if changed and awarded and awarded > changed.replace(microsecond=0) + GRACE else "Amended",
+                    "new_amend": "New"
+                    if changed and awarded and awarded > changed.replace(microsecond=0) + GRACE
+                    else "Amended",
                     "region": region(section),
                     "tenure_length_yrs": tenure(awarded, section.expiry_date),
                     "entry_timestamp": line.entry_timestamp,
@@ -130,9 +157,15 @@ def sections_by_label(tables):
 
 
 def mentions(tables, map_label, organisation):
-    units = [unit for section in sections_by_label(tables)[map_label] for unit in tables.layer("landscape_units").meeting(section.geom)]
+    units = [
+        unit
+        for section in sections_by_label(tables)[map_label]
+        for unit in tables.layer("landscape_units").meeting(section.geom)
+    ]
     contacts = unit_contacts(tables, organisation)
-    return sorted(unit.landscape_unit_name for unit in units for _ in range(contacts[unit.objectid, unit.landscape_unit_name]))
+    return sorted(
+        unit.landscape_unit_name for unit in units for _ in range(contacts[unit.objectid, unit.landscape_unit_name])
+    )
 
 
 def road_landscape_units(tables):
@@ -165,7 +198,9 @@ def _road_rows(tables, year, organisation):
         names = mentions(tables, map_label, organisation)
         for pair in pairs:
             row = _row(tables, "forest_road", pair.section, pairs[0].line, [p.section for p in pairs], **pair.values)
-            copies = land_met(tables, pair.line, organisation) * max(1, len(tables.important_areas().meeting(pair.section.geom)))
+            copies = land_met(tables, pair.line, organisation) * max(
+                1, len(tables.important_areas().meeting(pair.section.geom))
+            )
             yield from [{**row, "landscape_unit": ", ".join(names) if names else None}] * copies
 
 
@@ -175,7 +210,11 @@ def _dated(tables, dataset, year, known_before):
         return [(row, kind) for row, *_, kind in selected_blocks(tables, year, known_before)]
     rows = tables.features(dataset, active=True)
     if dataset == "spec_use":
-        files = {permit.forest_file_id for permit in tables["special_use_permit"] if by_staff(permit) and in_year(permit.entry_timestamp, year)}
+        files = {
+            permit.forest_file_id
+            for permit in tables["special_use_permit"]
+            if by_staff(permit) and in_year(permit.entry_timestamp, year)
+        }
         rows = [row for row in rows if row.retirement_date is None and row.map_label in files]
     else:
         rows = [row for row in rows if in_year(row.project_established_date, year)]
@@ -188,17 +227,25 @@ def report(tables, dataset, year=2025, organisation=ORGANISATION, known_before=N
     if dataset == "forest_road":
         return list(_road_rows(tables, year, organisation))
     dated = _dated(tables, dataset, year, known_before)
-    taken = [(row, kind) for row, kind in dated if land_met(tables, row, organisation) and listed_units(tables, row, organisation)]
+    taken = [
+        (row, kind)
+        for row, kind in dated
+        if land_met(tables, row, organisation) and listed_units(tables, row, organisation)
+    ]
     rows = []
     for members in grouped(taken, lambda member: member[0].map_label).values():
         first, kind = members[0]
         values = {
             "region": region(first),
             "new_amend": kind,
-            "tenure_length_yrs": tenure(first.issue_date, first.current_expiry_date_calc) if dataset == "forest_auth" else "N/A",
+            "tenure_length_yrs": tenure(first.issue_date, first.current_expiry_date_calc)
+            if dataset == "forest_auth"
+            else "N/A",
             "area_ha": Rounded(first.geom.area / 10_000) if first.geom.solid else None,
             "length_km": getattr(first, "feature_length", None),
-            "landscape_unit": joined([name for row, _ in members for name in listed_units(tables, row, organisation)], "; "),
+            "landscape_unit": joined(
+                [name for row, _ in members for name in listed_units(tables, row, organisation)], "; "
+            ),
         }
         rows.append(_row(tables, dataset, first, first, [row for row, _ in members], **values))
     return rows
@@ -225,7 +272,14 @@ def harvest_report(tables):
 
 
 def road_report(tables):
-    return _printed(tables, "forest_road", "file_type_description", "entry_timestamp", "road_section_length_km", "file_amend_section")
+    return _printed(
+        tables,
+        "forest_road",
+        "file_type_description",
+        "entry_timestamp",
+        "road_section_length_km",
+        "file_amend_section",
+    )
 
 
 def special_use_report(tables):
@@ -248,22 +302,45 @@ def annual_report_run(tables):
 
 
 def map_features_export(tables):
-    names = {"POLYGON": "Polygon", "MULTIPOLYGON": "MultiPolygon", "LINESTRING": "LineString", "MULTILINESTRING": "MultiLineString"}
+    names = {
+        "POLYGON": "Polygon",
+        "MULTIPOLYGON": "MultiPolygon",
+        "LINESTRING": "LineString",
+        "MULTILINESTRING": "MultiLineString",
+    }
     for dataset in FEATURE_TABLES:
         for row in labels(tables, dataset):
             xs, ys = zip(*(exact.mercator(*exact.degrees(*point)) for point in row["geom"].points))
             issued = row["issue_date"] and row["issue_date"].strftime("%Y-%m-%d %H:%M:%S")
             shape = names[row["geom"].keyword], len(xs), min(xs), min(ys), max(xs), max(ys)
-            yield dataset, row["map_label"], *shape, row["new_amend"], row["fn"], issued, 21 if dataset == "forest_road" else 20
+            yield (
+                dataset,
+                row["map_label"],
+                *shape,
+                row["new_amend"],
+                row["fn"],
+                issued,
+                21 if dataset == "forest_road" else 20,
+            )
 
 
 def report_tables_append(tables):
     editions = Counter()
-    for dataset, year in (("forest_auth", 2025), ("recr_line", 2025), ("forest_auth", 2025), ("forest_auth", 2024), ("recr_line", 2010)):
+    for dataset, year in (
+        ("forest_auth", 2025), ("recr_line", 2025), ("forest_auth", 2025), ("forest_auth", 2024), ("recr_line", 2010)
+    ):
         if rows := report(tables, dataset, year):
             editions[year, dataset] += 1
             names = [row["map_label"] for row in rows]
-            yield year, dataset, editions[year, dataset], len(rows), sum(row["new_amend"] == "Amended" for row in rows), min(names), max(names)
+            yield (
+                year,
+                dataset,
+                editions[year, dataset],
+                len(rows),
+                sum(row["new_amend"] == "Amended" for row in rows),
+                min(names),
+                max(names),
+            )
 
 
 def harvest_exclusion_reasons(tables):
@@ -286,7 +363,9 @@ def harvest_exclusion_reasons(tables):
 def all_organisations_register(tables):
     for name in {area.contact_organization_name for area in tables["consultation_areas"]} - {None}:
         for dataset in FEATURE_TABLES:
-            for row in picked(labels(tables, dataset, organisation=name), "dataset map_label landscape_unit iha_id is_iha"):
+            for row in picked(
+                labels(tables, dataset, organisation=name), "dataset map_label landscape_unit iha_id is_iha"
+            ):
                 yield name, *row
 
 
@@ -302,7 +381,12 @@ def report_summary_rollup(tables):
         groups = grouped(distinct, lambda row: (row["dataset"], row["region"], row["new_amend"])[:level])
         for key, members in (groups or ({} if level else {(): []})).items():
             areas = [row["area_ha"] for row in members if row.get("area_ha") is not None]
-            lengths = [km for row in members for km in (row.get("length_km"), row.get("road_section_length_km")) if km is not None]
+            lengths = [
+                km
+                for row in members
+                for km in (row.get("length_km"), row.get("road_section_length_km"))
+                if km is not None
+            ]
             flags = {(row["dataset"], row["map_label"]): row["is_iha"] == "YES" for row in members}
             sums = sum(areas) if areas else None, sum(lengths) if lengths else None
             yield level, *key, *[None] * (3 - level), len(members), len(flags), sum(flags.values()), *sums
@@ -324,8 +408,20 @@ def _harvest_values(tables, columns, **scope):
 def year_over_year_changes(tables):
     before, now = (_harvest_values(tables, "new_amend area_ha iha_id", year=year) for year in (2024, 2025))
     for name in before | now:
-        change = "added" if name not in before else "dropped" if name not in now else "same" if before[name] == now[name] else "changed"
-        yield name, change, *(value for pair in zip(before.get(name, [None] * 3), now.get(name, [None] * 3)) for value in pair)
+        change = (
+            "added"
+            if name not in before
+            else "dropped"
+            if name not in now
+            else "same"
+            if before[name] == now[name]
+            else "changed"
+        )
+        yield (
+            name,
+            change,
+            *(value for pair in zip(before.get(name, [None] * 3), now.get(name, [None] * 3)) for value in pair),
+        )
 
 
 def harvest_report_late_refresh(tables):

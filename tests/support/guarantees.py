@@ -28,7 +28,10 @@ def assert_valid_cover(text: str, sources: list[exact.Shape]) -> None:
 
 def crossed_polygon_repair(rows, tables):
     shapes = {(row.dataset, row.objectid): row.geom for row in tables.features(*POLYGONS)}
-    areas = {found[:2]: exact.area_where([shapes[found[:2]]], all, [shapes[found[:2]]]) for found in crossed_polygon_audit(tables)}
+    areas = {
+        found[:2]: exact.area_where([shapes[found[:2]]], all, [shapes[found[:2]]])
+        for found in crossed_polygon_audit(tables)
+    }
     assert_same_rows(((*row[:2], row.repaired_ha) for row in rows), ((*key, m2 / 10_000) for key, m2 in areas.items()))
     for row in rows:
         if areas[row[:2]]:
@@ -39,7 +42,10 @@ def crossed_polygon_repair(rows, tables):
 
 def nation_clipped_shapes(rows, tables):
     found = overlaps(in_use(tables, "forest_auth"), tables.layer("nation_areas"))
-    assert_same_rows(((*row[:3], row.clipped_ha) for row in rows), ((b.objectid, b.map_label, z.objectid, m2 / 10_000) for b, z, m2 in found))
+    assert_same_rows(
+        ((*row[:3], row.clipped_ha) for row in rows),
+        ((b.objectid, b.map_label, z.objectid, m2 / 10_000) for b, z, m2 in found),
+    )
     sources = {(block.objectid, zone.objectid): (block.geom, zone.geom, m2) for block, zone, m2 in found}
     for row in rows:
         block, zone, m2 = sources[row.objectid, row.nation_objectid]
@@ -55,10 +61,17 @@ def boundary_sliver_cleanup(rows, tables):
 
     def tags(found):
         units = [zone.landscape_unit_name for layer, zone in found if layer == "landscape_units"]
-        return joined(units, "; "), joined({zone.fn_area_r for layer, zone in found if layer == "nation_areas"} - {None}, " & ")
+        return (
+            joined(units, "; "),
+            joined({zone.fn_area_r for layer, zone in found if layer == "nation_areas"} - {None}, " & "),
+        )
 
     shapes = {(row.dataset, row.objectid): row.geom for row in tables.features(*POLYGONS, readable=True)}
-    unsound = {(row.dataset, row.objectid) for row in tables.features(*POLYGONS) if row.life_cycle_status_code in ("PENDING", None)}
+    unsound = {
+        (row.dataset, row.objectid)
+        for row in tables.features(*POLYGONS)
+        if row.life_cycle_status_code in ("PENDING", None)
+    }
     assert sorted(row[:2] for row in rows) == sorted(shapes)
     for row in rows:
         shape, cleaned = shapes[row[:2]], exact.read(row.cleaned_shape, "POLYGON")
@@ -93,19 +106,24 @@ def _follows_closely(line: list, thinned: list) -> bool:
         places = {
             last
             for first, last in product(places, where[point])
-            if first < last and exact.distances(points[first : last + 1], points[None, [first, last]]).max() <= 10 + 1e-9
+            if first < last
+            and exact.distances(points[first : last + 1], points[None, [first, last]]).max() <= 10 + 1e-9
         }
     return len(line) - 1 in places
 
 
 def simplified_map_lines(rows, tables):
     shapes = {(row.dataset, row.objectid): row.geom for row in in_use(tables, *LINES)}
-    assert_same_rows((row[:4] for row in rows), ((*key, len(shape.pieces), len(shape.points)) for key, shape in shapes.items()))
+    assert_same_rows(
+        (row[:4] for row in rows), ((*key, len(shape.pieces), len(shape.points)) for key, shape in shapes.items())
+    )
     for row in rows:
         thinned = exact.read(row.simplified_shape, "LINESTRING")
         assert len(thinned.points) == row.kept_points
         assert all(_follows_closely(*lines) for lines in zip(shapes[row[:2]].rings, thinned.rings, strict=True))
-    yardstick = sum(_douglas_peucker_count(np.array(line, dtype=float)) for shape in shapes.values() for line in shape.rings)
+    yardstick = sum(
+        _douglas_peucker_count(np.array(line, dtype=float)) for shape in shapes.values() for line in shape.rings
+    )
     assert sum(row.kept_points for row in rows) <= 1.2 * yardstick
 
 
@@ -116,7 +134,10 @@ def _probes_near(lines: list[exact.Shape], radius: float, gap: float) -> np.ndar
     for start, end in (side for line in lines for side in line.ends @ turn):
         stops = np.linspace(start, end, int(np.linalg.norm(end - start) / 200) + 2)
         for bit in np.stack([stops[:-1], stops[1:]], axis=1):
-            spans = (np.arange(low, high + 1) for low, high in zip((bit.min(axis=0) - radius) // gap, (bit.max(axis=0) + radius) // gap))
+            spans = (
+                np.arange(low, high + 1)
+                for low, high in zip((bit.min(axis=0) - radius) // gap, (bit.max(axis=0) + radius) // gap)
+            )
             probes = np.stack(np.meshgrid(*spans), axis=-1).reshape(-1, 2) * gap
             found.append(probes[exact.distances(probes, bit[None]) <= radius] @ (1, 1j))
     distinct = np.unique(np.concatenate(found))
@@ -125,21 +146,32 @@ def _probes_near(lines: list[exact.Shape], radius: float, gap: float) -> np.ndar
 
 def road_buffer_footprint(rows, tables):
     units, roads, gap = tables.layer("landscape_units").rows, Nearby(in_use(tables, "forest_road")), 3.0
-    assert_same_rows((row[:3] for row in rows), ((unit.objectid, unit.landscape_unit_name, unit.geom.area / 10_000) for unit in units))
+    assert_same_rows(
+        (row[:3] for row in rows),
+        ((unit.objectid, unit.landscape_unit_name, unit.geom.area / 10_000) for unit in units),
+    )
     estimates = {row.unit_objectid: row.disturbed_ha for row in rows}
     for unit in units:
-        near = [line for line in {road.geom for road in roads.around(unit.geom, 100)} if exact.distance(line, unit.geom) <= 100]
+        near = [
+            line
+            for line in {road.geom for road in roads.around(unit.geom, 100)}
+            if exact.distance(line, unit.geom) <= 100
+        ]
         x, y = _probes_near(near, 50, gap).T
         is_inside = np.zeros(len(x), dtype=bool)
         for (x1, y1), (x2, y2) in unit.geom.ends:
             is_inside ^= ((y1 > y) != (y2 > y)) & (((x2 - x1) * (y - y1) > (y2 - y1) * (x - x1)) == (y2 > y1))
         hectares = is_inside.sum() * gap**2 / 10_000
-        assert abs(estimates[unit.objectid] - hectares) <= (max(0.02 * hectares, 0.1) if near else 0), (unit.objectid, hectares)
+        assert abs(estimates[unit.objectid] - hectares) <= (max(0.02 * hectares, 0.1) if near else 0), (
+            unit.objectid, hectares
+        )
 
 
 def approx_amended_permits(rows, tables):
     dated = [row for row in tables["harvest_amend"] if row.amend_status_date]
-    periods = grouped(product(dated, range(3)), lambda pair: (*pair[0].amend_status_date.timetuple()[: pair[1]], None, None)[:2])
+    periods = grouped(
+        product(dated, range(3)), lambda pair: (*pair[0].amend_status_date.timetuple()[: pair[1]], None, None)[:2]
+    )
     assert_same_rows((row[:3] for row in rows), ((*period, len(members)) for period, members in periods.items()))
     for row in rows:
         permits = len({label_of("harvest_amend", member) for member, _ in periods[row[:2]]})
@@ -149,7 +181,9 @@ def approx_amended_permits(rows, tables):
 def approx_block_size_quantiles(rows, tables):
     groups = grouped(in_use(tables, *POLYGONS), lambda row: (row.dataset, row.district))
     sizes = {key: np.sort([float(row.geom.area / 10_000) for row in members]) for key, members in groups.items()}
-    assert_same_rows(((*row[:3], row.max_ha) for row in rows), ((*key, len(listed), listed[-1]) for key, listed in sizes.items()))
+    assert_same_rows(
+        ((*row[:3], row.max_ha) for row in rows), ((*key, len(listed), listed[-1]) for key, listed in sizes.items())
+    )
     for row in rows:
         assert row.p50_ha <= row.p90_ha <= row.p99_ha <= row.max_ha
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:6]):
@@ -161,7 +195,9 @@ def approx_busiest_files(rows, tables):
     for table in ("harvest_amend", "road_lines"):
         counts = Counter(row.forest_file_id for row in tables[table] if row.forest_file_id is not None)
         listed, total = [row for row in rows if row.source_table == table], counts.total()
-        assert {file for file, count in counts.items() if count >= 0.002 * total} <= {row.forest_file_id for row in listed}
+        assert {file for file, count in counts.items() if count >= 0.002 * total} <= {
+            row.forest_file_id for row in listed
+        }
         for row in listed:
             assert row.total_rows == total and counts[row.forest_file_id] >= 0.001 * total
             assert abs(row.rows_estimate - counts[row.forest_file_id]) <= 0.001 * total
@@ -171,14 +207,21 @@ def engagement_audit_sample(rows, tables):
     population = picked(report(tables, "forest_auth"), "map_label region new_amend is_iha")
     sizes = Counter(row[1:] for row in population)
     assert len({row[:4] for row in rows} & set(population)) == len(rows)
-    assert Counter(row[1:] for row in rows) == {(*stratum, size, math.ceil(size / 20)): math.ceil(size / 20) for stratum, size in sizes.items()}
+    assert Counter(row[1:] for row in rows) == {
+        (*stratum, size, math.ceil(size / 20)): math.ceil(size / 20) for stratum, size in sizes.items()
+    }
 
 
 def district_from_location(rows, tables):
     blocks = tables.features("forest_auth", readable=True)
     training = [row.district.upper() for row in blocks if row.district is not None and row.objectid % 5]
     expected = [
-        (row.objectid, row.map_label, "missing" if row.district is None else "held_out", row.district and row.district.upper())
+        (
+            row.objectid,
+            row.map_label,
+            "missing" if row.district is None else "held_out",
+            row.district and row.district.upper(),
+        )
         for row in blocks
         if row.district is None or row.objectid % 5 == 0
     ]
@@ -191,9 +234,15 @@ def district_from_location(rows, tables):
 
 def amendment_likelihood(rows, tables):
     amended = {label_of("harvest_amend", row) for row in tables["harvest_amend"]}
-    issued = [members[0] for members in grouped(tables["harvest_auth"], lambda row: row.map_label).values() if members[0].issue_date]
+    issued = [
+        members[0]
+        for members in grouped(tables["harvest_auth"], lambda row: row.map_label).values()
+        if members[0].issue_date
+    ]
     scored = [row for row in issued if row.issue_date >= datetime(2024, 9, 1)]
-    assert_same_rows((row[:3] for row in rows), ((row.map_label, row.objectid, row.map_label in amended) for row in scored))
+    assert_same_rows(
+        (row[:3] for row in rows), ((row.map_label, row.objectid, row.map_label in amended) for row in scored)
+    )
     assert all(0 <= row.score <= 1 for row in rows)
     if len(issued) - len(scored) >= 500:
         yes, no = (np.array([row.score for row in rows if row.was_amended == outcome]) for outcome in (True, False))
@@ -221,6 +270,8 @@ def field_work_areas(rows, tables):
     if rows:
         points, own = (np.array([complex(*row[first : first + 2]) for row in rows]) for first in (1, 4))
         clusters = min(12, len(set(points)))
-        assert sorted(area for area, _ in {(row.work_area, place) for row, place in zip(rows, own)}) == list(range(1, clusters + 1))
+        assert sorted(
+            area for area, _ in {(row.work_area, place) for row, place in zip(rows, own)}
+        ) == list(range(1, clusters + 1))
         assert np.all(np.abs(points - own) <= np.abs(points[:, None] - np.unique(own)).min(axis=1) + 1e-6)
         assert (np.abs(points - own) ** 2).sum() <= 1.25 * best_kmeans_cost(points, clusters) + 1e-9

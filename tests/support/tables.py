@@ -14,7 +14,13 @@ import pyarrow.parquet as pq
 from landtally.sources.schemas import TABLES
 from tests.support import exact
 
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 FEATURE_TABLES = {
     "forest_auth": "harvest_auth",
     "forest_road": "road_sections",
@@ -95,12 +101,16 @@ class Tables:
         dataset = {table: dataset for dataset, table in FEATURE_TABLES.items()}.get(name)
         for row in rows if SCHEMAS[name].kind else ():
             row.geom, row.dataset = exact.read(row.shape, SCHEMAS[name].kind), dataset
-            row.district = next((value for column, value in vars(row).items() if column.endswith("district_code")), None)
+            row.district = next(
+                (value for column, value in vars(row).items() if column.endswith("district_code")), None
+            )
         return sorted(rows, key=lambda row: getattr(row, "objectid", 0))
 
     def features(self, *datasets: str, active: bool = False, readable: bool = False) -> list[SimpleNamespace]:
         rows = [row for dataset in datasets or FEATURE_TABLES for row in self[FEATURE_TABLES[dataset]]]
-        return [row for row in rows if (row.geom or not readable) and (row.life_cycle_status_code == "ACTIVE" or not active)]
+        return [
+            row for row in rows if (row.geom or not readable) and (row.life_cycle_status_code == "ACTIVE" or not active)
+        ]
 
     @cache
     def layer(self, name: str) -> Nearby:
@@ -108,4 +118,6 @@ class Tables:
 
     @cache
     def important_areas(self, statuses: tuple[str, ...] = ("ACTIVE",)) -> Nearby:
-        return Nearby(row for row in self["harvest_areas"] if row.area_type == "Important Harvest Area" and row.status in statuses)
+        return Nearby(
+            row for row in self["harvest_areas"] if row.area_type == "Important Harvest Area" and row.status in statuses
+        )

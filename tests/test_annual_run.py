@@ -43,9 +43,17 @@ def two_labels(tmp_path) -> str:
             {**block, "objectid": 1, "shape": box(1, 1, 2, 2)},
             {**block, "objectid": 2, "shape": box(15, 1, 16, 2)},
             {**block, "objectid": 3, "shape": "POLYGON EMPTY"},
-            {**block, "objectid": 4, "shape": box(5, 5, 6, 6), "map_label": "A2 1", "issue_date": datetime(2025, 8, 31, 12)},
+            {
+                **block,
+                "objectid": 4,
+                "shape": box(5, 5, 6, 6),
+                "map_label": "A2 1",
+                "issue_date": datetime(2025, 8, 31, 12),
+            },
+        ],
+        "harvest_amend": [
+            {"forest_file_id": "A1", "cutting_permit_id": "1", "amend_status_date": datetime(2025, 2, 3)}
         ],
-        "harvest_amend": [{"forest_file_id": "A1", "cutting_permit_id": "1", "amend_status_date": datetime(2025, 2, 3)}],
     }
     return write_warehouse(tmp_path / "warehouse", rows)
 
@@ -74,9 +82,13 @@ def test_an_interrupted_run_is_completed_without_redoing_or_doubling_anything(sp
         annual_report_run(spark, awkward.folder, organisation="Another", output=str(tmp_path))
 
 
-def test_the_command_line_run_skips_empty_datasets_and_sets_unreadable_shapes_aside(spark, two_labels, tmp_path, caplog):
+def test_the_command_line_run_skips_empty_datasets_and_sets_unreadable_shapes_aside(
+    spark, two_labels, tmp_path, caplog
+):
     (tmp_path / "nations.csv").write_text(f'objectid,fn_area_r,shape\n1,Whole,"{box(0, 0, 20, 20)}"\n')
-    arguments = ["--organisation", ORGANISATION, "--nation-layer", f"{tmp_path}/nations.csv", "--output", f"{tmp_path}/out"]
+    arguments = [
+        "--organisation", ORGANISATION, "--nation-layer", f"{tmp_path}/nations.csv", "--output", f"{tmp_path}/out"
+    ]
     assert main(["annual", "--warehouse", two_labels, *arguments]) == 0
 
     assert "forest_road has nothing to report" in caplog.text
@@ -85,7 +97,9 @@ def test_the_command_line_run_skips_empty_datasets_and_sets_unreadable_shapes_as
     assert run.rejects.read().collect() == [("harvest_auth", 3, "POLYGON EMPTY")]
     (feature,) = (json.loads(row.value) for row in run.outputs.map(HARVEST).read().collect())
     assert list(feature["properties"]) == layout.COLUMNS[HARVEST.name]
-    assert {"fn": "Whole", "issue_date": "2020-01-01 00:00:00", "amend_date": None}.items() <= feature["properties"].items()
+    assert {
+        "fn": "Whole", "issue_date": "2020-01-01 00:00:00", "amend_date": None
+    }.items() <= feature["properties"].items()
     (outline,) = feature["geometry"]["coordinates"]
     assert (feature["type"], feature["geometry"]["type"], outline[0]) == ("Feature", "Polygon", outline[-1])
 
@@ -96,12 +110,16 @@ def test_options_depart_from_the_standard_rules(spark, two_labels):
         return sorted(report.select("map_label", "iha_id", "fn", "amend_date").collect())
 
     assert reported(ReportOptions()) == [("A1 1", "0; 12", "West", None)]
-    departures = ReportOptions(include_last_day=True, drop_zero_id=True, keep_amend_date=True, nations_from_all_shapes=True)
+    departures = ReportOptions(
+        include_last_day=True, drop_zero_id=True, keep_amend_date=True, nations_from_all_shapes=True
+    )
     assert reported(departures) == [("A1 1", "12", "East & West", datetime(2025, 2, 3)), ("A2 1", None, "West", None)]
 
 
 def test_a_rerun_replaces_map_features_even_with_nothing(spark, awkward, tmp_path):
-    assert_right("map_features_export", map_features_export(spark, awkward.folder, output=str(tmp_path)).collect(), awkward)
+    assert_right(
+        "map_features_export", map_features_export(spark, awkward.folder, output=str(tmp_path)).collect(), awkward
+    )
     assert map_features_export(spark, awkward.folder, organisation="Landless", output=str(tmp_path)).isEmpty()
     assert YearOutputs(Warehouse(spark, awkward.folder), str(tmp_path), 2025).map(HARVEST).read().isEmpty()
 
@@ -122,5 +140,7 @@ def test_a_null_label_stops_the_run(spark, tmp_path):
 def test_the_command_line_lists_jobs_and_runs_one_with_parameters(spark, two_labels, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "run harvest_report: Cutting authorisations" in capsys.readouterr().out
-    assert main(["run", "harvest_selection", "--warehouse", two_labels, "--set", "year=2020", "--save", f"{tmp_path}/saved"]) == 0
+    assert main(
+        ["run", "harvest_selection", "--warehouse", two_labels, "--set", "year=2020", "--save", f"{tmp_path}/saved"]
+    ) == 0
     assert sorted(row.objectid for row in spark.read.parquet(f"{tmp_path}/saved").collect()) == [1, 2, 3]

@@ -22,7 +22,9 @@ def rows(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, rows, as_if_huge, how):
     lookup = spark.range(30).selectExpr("id % 20 AS key", "id AS found")
-    assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == Counter(rows.join(lookup, "key", how).collect())
+    assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == Counter(
+        rows.join(lookup, "key", how).collect()
+    )
 
 
 def test_a_key_that_is_hot_on_both_sides_is_shared_by_all_tasks(rows, as_if_huge, configure):
@@ -30,7 +32,9 @@ def test_a_key_that_is_hot_on_both_sides_is_shared_by_all_tasks(rows, as_if_huge
     others = rows.withColumnRenamed("id", "other_id")
     joined = pair_join(rows, others, ["key"])
     assert Counter(joined.collect()) == Counter(rows.join(others, "key").collect())
-    per_task = Counter(row.task for row in joined.selectExpr("key", "spark_partition_id() AS task").collect() if row.key == 0)
+    per_task = Counter(
+        row.task for row in joined.selectExpr("key", "spark_partition_id() AS task").collect() if row.key == 0
+    )
     assert max(per_task.values()) < per_task.total() / 2
 
 

@@ -29,7 +29,15 @@ def test_answers_outlive_a_rebuild_and_a_lower_number_does_not_replace_them(spar
     record = EngagementRecord(spark, str(tmp_path))
     record.publish(report("A", "B", "C"))
     # The answers are made up for the test.
-    record.merge(answers(("A", 1, "Yes", None), ("A", 5, "No", "late"), ("B", 2, "Yes", "x"), ("B", 9, None, None), ("Z", 3, "Yes", None)))
+    record.merge(
+        answers(
+            ("A", 1, "Yes", None),
+            ("A", 5, "No", "late"),
+            ("B", 2, "Yes", "x"),
+            ("B", 9, None, None),
+            ("Z", 3, "Yes", None),
+        )
+    )
     record.merge(answers(("A", 4, "Yes", None), ("Z", 3, "Yes", None), ("C", 6, "Maybe", None)))
     assert sorted(record.publish(report("A", "B", "D")).collect()) == [
         ("A", "No", "late", 5),

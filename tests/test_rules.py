@@ -26,7 +26,9 @@ def test_a_year_ends_as_its_last_day_begins(spark):
     assert values_of(spark, years.report_year("t"), "t timestamp_ntz", cases) == cases
     taken = values_of(spark, f"{years.in_year('t', 2025)} IS TRUE", "t timestamp_ntz", cases)
     assert taken == {time: year == 2025 for time, year in cases.items()}
-    assert values_of(spark, years.in_year("t", 2025, include_last_day=True), "t timestamp_ntz", cases)[datetime(2025, 8, 31, 10)]
+    assert values_of(
+        spark, years.in_year("t", 2025, include_last_day=True), "t timestamp_ntz", cases
+    )[datetime(2025, 8, 31, 10)]
 
 
 def test_a_permit_is_amended_only_after_the_grace_period(spark):

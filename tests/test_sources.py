@@ -34,7 +34,26 @@ def test_all_tables_survive_the_trip_through_extracts(spark, awkward, tmp_path):
 
 
 def test_hard_texts_survive_the_trip_through_an_extract(spark, tmp_path):
-    texts = ["", None, " ", " a ", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\rb", "a\r\nb", "\n", "\r", "#1", "NULL", "\\N", "é😀"]
+    texts = [
+        "",
+        None,
+        " ",
+        " a ",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a,b",
+        "a\nb",
+        "a\rb",
+        "a\r\nb",
+        "\n",
+        "\r",
+        "#1",
+        "NULL",
+        "\\N",
+        "é😀",
+    ]
     rows = [(text, datetime(2025, 3, 9, 2, 30, 0, 1), None, text) for text in texts]
     write_extract(spark.createDataFrame(rows, SPECIAL_USE_PERMIT.ddl), f"{tmp_path}/extract")
     loaded, unfit = load_extract(spark, f"{tmp_path}/extract", SPECIAL_USE_PERMIT, str(tmp_path))
@@ -45,7 +64,12 @@ def test_hard_texts_survive_the_trip_through_an_extract(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
 def test_columns_go_by_name_and_unfit_records_are_quarantined(spark, tmp_path, line_end):
     # The second and third record are corrupted on purpose for the test.
-    lines = ["UPDATE_USERID,remark,update_timestamp,entry_timestamp,forest_file_id", "jlee,x,,2025-01-02 03:04:05,S1", "jlee,x,soon,,S2", "S3"]
+    lines = [
+        "UPDATE_USERID,remark,update_timestamp,entry_timestamp,forest_file_id",
+        "jlee,x,,2025-01-02 03:04:05,S1",
+        "jlee,x,soon,,S2",
+        "S3",
+    ]
     (tmp_path / "extract.csv").write_bytes(line_end.join([*lines, ""]).encode())
     loaded, unfit = load_extract(spark, f"{tmp_path}/extract.csv", SPECIAL_USE_PERMIT, str(tmp_path))
     assert loaded.collect() == [("S1", datetime(2025, 1, 2, 3, 4, 5), None, "jlee")]
@@ -72,7 +96,9 @@ def test_both_layer_formats_give_the_same_zones(spark, tmp_path):
 def test_layers_of_unknown_format_or_in_another_grid_or_with_unfit_records_are_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="must end in .parquet or .csv"):
         load_layer(spark, f"{tmp_path}/nations.csv.bak", NATION_AREAS)
-    spark.createDataFrame(ZONES, NATION_AREAS.ddl).selectExpr("*", "4326 AS srid").write.parquet(f"{tmp_path}/degrees.parquet")
+    spark.createDataFrame(ZONES, NATION_AREAS.ddl).selectExpr("*", "4326 AS srid").write.parquet(
+        f"{tmp_path}/degrees.parquet"
+    )
     with pytest.raises(SourceError, match="EPSG:4326"):
         load_layer(spark, f"{tmp_path}/degrees.parquet", NATION_AREAS)
     (tmp_path / "nations.csv").write_text("objectid,fn_area_r,shape\nfirst,Osk,\n")
@@ -85,7 +111,9 @@ def test_a_database_table_is_read_in_ranges_and_typed_as_declared(spark, tmp_pat
 
     def load(reader, **options):
         requests.append(options)
-        return spark.sql("SELECT 3, 90" if "query" in options else "SELECT 3BD AS OBJECTID, 'x' AS SHAPE, 'Osk' AS FN_AREA_R")
+        return spark.sql(
+            "SELECT 3, 90" if "query" in options else "SELECT 3BD AS OBJECTID, 'x' AS SHAPE, 'Osk' AS FN_AREA_R"
+        )
 
     monkeypatch.setattr(DataFrameReader, "load", load)
     # The address is made up for the test, and nothing connects to it.

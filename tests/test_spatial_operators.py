@@ -41,7 +41,9 @@ POLYGONS = {
 
 def shapes(spark, key: str, texts: dict, kind: str = POLYGON):
     key_type = "string" if isinstance(next(iter(texts)), str) else "bigint"
-    return with_geometry(spark.createDataFrame(list(texts.items()), f"{key} {key_type}, shape string"), kind).drop("shape")
+    return with_geometry(
+        spark.createDataFrame(list(texts.items()), f"{key} {key_type}, shape string"), kind
+    ).drop("shape")
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +69,9 @@ def test_join_types(spark, frame):
 def test_touching_is_no_overlap_but_a_line_on_the_boundary_is(spark, frame, cell_size):
     index = ZoneIndex(frame, cell_size)
     areas = common_area(index.pair_shapes(shapes(spark, "name", POLYGONS))).drop("zone_id")
-    assert dict(areas.collect()) == pytest.approx({"crossing": 100, "inside": 200, "around": 9600, "second piece inside": 25})
+    assert dict(areas.collect()) == pytest.approx(
+        {"crossing": 100, "inside": 200, "around": 9600, "second piece inside": 25}
+    )
 
     lines = {
         "through the hole": "LINESTRING (-10 50, 110 50)",
@@ -100,29 +104,46 @@ def test_a_crowded_cell_of_piled_and_scattered_polygons_dissolves_exactly(spark)
 
 
 def test_buffers_of_lines_along_the_axes_are_estimated_closely(spark):
-    roads = {1: "LINESTRING (100 500, 3100 500)", 2: "LINESTRING (5500 100, 5500 3100)", 3: "LINESTRING (9000 500, 9000 500)"}
+    roads = {
+        1: "LINESTRING (100 500, 3100 500)", 2: "LINESTRING (5500 100, 5500 3100)", 3: "LINESTRING (9000 500, 9000 500)"
+    }
     zones = {1: box(0, 0, 4000, 4000), 2: box(4000, 0, 5500, 4000), 3: box(8000, 0, 9900, 4000)}
     estimates = buffered_area(shapes(spark, "road", roads, LINE), 50, ZoneIndex(shapes(spark, "zone_id", zones)))
     disc = math.pi * 50**2
-    assert dict(estimates.collect()) == pytest.approx({1: 300_000 + disc, 2: 150_000 + disc / 2, 3: disc}, rel=0.01, abs=500)
+    assert dict(estimates.collect()) == pytest.approx(
+        {1: 300_000 + disc, 2: 150_000 + disc / 2, 3: disc}, rel=0.01, abs=500
+    )
 
 
 def test_the_nearest_target_may_be_far_and_ties_go_to_the_lowest_id(spark):
     probes = shapes(spark, "probe", {1: FRAME, 2: box(2e6, 0, 2e6 + 10, 10), 3: box(1000, 0, 1010, 10)})
     lines = {9: "LINESTRING (45 50, 52 50)", 7: "LINESTRING (1030 -5, 1030 50)", 5: "LINESTRING (980 -5, 980 50)"}
     lines |= {100 + step: f"LINESTRING ({-1000 * step} 0, {-1000 * step} 9)" for step in range(1, 300)}
-    assert sorted(nearest(probes, shapes(spark, "target", lines, LINE)).collect()) == [(1, 9, 5), (2, 7, 2e6 - 1030), (3, 5, 20)]
+    assert sorted(nearest(probes, shapes(spark, "target", lines, LINE)).collect()) == [
+        (1, 9, 5), (2, 7, 2e6 - 1030), (3, 5, 20)
+    ]
 
 
 def test_only_outlines_that_overstep_by_a_sliver_are_snapped(spark, tmp_path):
-    units = {"West": "POLYGON ((0 0, 1000 0, 1000.3 500, 1000 1000, 0 1000, 0 0))", "East": "POLYGON ((1000 0, 2000 0, 2000 1000, 1000 1000, 1000.3 500, 1000 0))"}
-    blocks = {"sliver": box(900, 400, 1000.6, 600), "near": box(900, 100, 999.5, 200), "astride": box(900, 700, 1050, 800)}
+    units = {
+        "West": "POLYGON ((0 0, 1000 0, 1000.3 500, 1000 1000, 0 1000, 0 0))",
+        "East": "POLYGON ((1000 0, 2000 0, 2000 1000, 1000 1000, 1000.3 500, 1000 0))",
+    }
+    blocks = {
+        "sliver": box(900, 400, 1000.6, 600), "near": box(900, 100, 999.5, 200), "astride": box(900, 700, 1050, 800)
+    }
     rows = {
-        "landscape_units": [{"objectid": i, "landscape_unit_name": name, "shape": text} for i, (name, text) in enumerate(units.items())],
-        "harvest_auth": [{"objectid": i, "map_label": name, "shape": text} for i, (name, text) in enumerate(blocks.items())],
+        "landscape_units": [
+            {"objectid": i, "landscape_unit_name": name, "shape": text} for i, (name, text) in enumerate(units.items())
+        ],
+        "harvest_auth": [
+            {"objectid": i, "map_label": name, "shape": text} for i, (name, text) in enumerate(blocks.items())
+        ],
     }
     cleaned = boundary_sliver_cleanup(spark, write_warehouse(tmp_path, rows))
-    assert sorted(cleaned.select("map_label", "outcome", "landscape_unit_before", "landscape_unit_after").collect()) == [
+    assert sorted(
+        cleaned.select("map_label", "outcome", "landscape_unit_before", "landscape_unit_after").collect()
+    ) == [
         ("astride", "unchanged", "East; West", "East; West"),
         ("near", "unchanged", "West", "West"),
         ("sliver", "snapped", "East; West", "West"),

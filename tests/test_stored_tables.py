@@ -36,7 +36,9 @@ def test_upserts_replace_rows_by_key_across_a_fold(spark, tmp_path):
     for step, keys in enumerate((["a", None, "b"], [None], ["a", "c"], ["c"])):
         table.upsert(spark.createDataFrame([(key, step) for key in keys], "key string, step int"))
         expected.update(dict.fromkeys(keys, step))
-        assert sorted(table.read().collect(), key=lambda row: str(row[0])) == sorted(expected.items(), key=lambda item: str(item[0]))
+        assert sorted(table.read().collect(), key=lambda row: str(row[0])) == sorted(
+            expected.items(), key=lambda item: str(item[0])
+        )
     assert table.read(only_keys_of=spark.sql("SELECT string(NULL) AS key")).collect() == [(None, 1)]
 
 
@@ -50,6 +52,11 @@ def test_a_note_is_never_replaced(spark, tmp_path):
 
 def test_folder_names_are_safe_and_keep_similar_names_apart(spark):
     names = ["Osk / Lum", "OSK / LUM", "Osk / Lum ", "Łuʔa", "", "..", None]
-    found = [row[0] for row in spark.createDataFrame([(name,) for name in names], "name string").selectExpr(folder_name("name")).collect()]
+    found = [
+        row[0]
+        for row in spark.createDataFrame(
+            [(name,) for name in names], "name string"
+        ).selectExpr(folder_name("name")).collect()
+    ]
     assert len(set(found)) == len(names)
     assert all(name.isascii() and name.replace("-", "").isalnum() for name in found)

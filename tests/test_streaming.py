@@ -25,7 +25,9 @@ def deliver(awkward, landing, job_type: type[StreamJob], *parts: int) -> None:
 def run_with_a_crash(spark, awkward, folder, job_type: type[StreamJob]) -> StreamJob:
     def run() -> StreamJob:
         job = job_type(Warehouse(spark, awkward.folder), f"{folder}/output")
-        job.start(*(open_feed(spark, f"{folder}/landing/{table.name}", table, 1) for table in job.feeds)).awaitTermination()
+        job.start(
+            *(open_feed(spark, f"{folder}/landing/{table.name}", table, 1) for table in job.feeds)
+        ).awaitTermination()
         return job
 
     deliver(awkward, folder / "landing", job_type, 0, 1)
@@ -54,8 +56,14 @@ def test_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, job_type, co
 def test_alerts_are_sent_once_and_unreadable_lines_are_set_aside(spark, awkward, tmp_path):
     job = run_with_a_crash(spark, awkward, tmp_path, RoadAlerts)
     assert_right("stream_road_alerts", job.read().collect(), awkward)
-    changed = [row for row in awkward["road_lines"] if by_staff(row) and not row.retirement_date and in_year(row.change_timestamp4, 2025)]
-    assert sorted(row.objectid for row in job.rejects.read().collect()) == [row.objectid for row in changed if not row.geom]
+    changed = [
+        row
+        for row in awkward["road_lines"]
+        if by_staff(row) and not row.retirement_date and in_year(row.change_timestamp4, 2025)
+    ]
+    assert sorted(row.objectid for row in job.rejects.read().collect()) == [
+        row.objectid for row in changed if not row.geom
+    ]
 
 
 def test_the_command_line_starts_a_stream(spark, awkward, tmp_path):
