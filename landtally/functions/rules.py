@@ -106,10 +106,8 @@ def set_text(values: Sql, separator: str) -> Sql:
 
 def bag_text(counted: Sql, separator: str) -> Sql:
     """Each ``name`` of an array of ``struct<name, times>`` repeated ``times`` times, ascending, as one text."""
-    runs = (
-        f"transform(sort_array({counted}), run -> concat(run.name, repeat(concat('{separator}', run.name), run.times - 1)))"
-    )
-    return f"array_join({runs}, '{separator}')"
+    repeated = f"concat(run.name, repeat(concat('{separator}', run.name), run.times - 1))"
+    return f"array_join(transform(sort_array({counted}), run -> {repeated}), '{separator}')"
 
 
 def unit_text(names: Sql) -> Sql:

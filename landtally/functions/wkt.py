@@ -51,6 +51,5 @@ def respell(text: Sql, geometry_type: Sql, decimals: int) -> Sql:
     rounded = f"string(try_cast({number} AS decimal(38, {decimals})))"
     fixed = f"replace(word, {number}, coalesce({rounded}, format_string('%.{decimals}f', double({number}))))"
     is_plain = rf"word RLIKE r'^\(*+[1-9]\d*+\.\d{{{decimals}}}(?<!\.)[),]*+$'"
-    return (
-        f"concat({geometry_type}, ' ', array_join(transform(split({spaced}, ' '), word -> IF({is_plain}, word, {fixed})), ' '))"
-    )
+    words = f"transform(split({spaced}, ' '), word -> IF({is_plain}, word, {fixed}))"
+    return f"concat({geometry_type}, ' ', array_join({words}, ' '))"

@@ -32,9 +32,8 @@ def each_close_pair(rows: DataFrame, fields: Sequence[str]) -> Loop:
     in_strip = (
         f"filter(sides, s -> strip BETWEEN {strip_of('least(s.x1, s.x2)')} AND {strip_of('greatest(s.x1, s.x2)')})"
     )
-    divided = (
-        f"transform(sequence(0, strips - 1), strip -> {record(strip='strip', members=f'IF(strips = 1, sides, {in_strip})')})"
-    )
+    strip = record(strip="strip", members=f"IF(strips = 1, sides, {in_strip})")
+    divided = f"transform(sequence(0, strips - 1), strip -> {strip})"
     first_common = strip_of("greatest(least(one.x1, one.x2), least(another.x1, another.x2))")
     return (
         Loop(framed.selectExpr("* EXCEPT (sides)", f"inline({divided})"))

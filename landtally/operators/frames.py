@@ -1,9 +1,9 @@
 """Small conveniences for composing DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,11 @@ def derive_once(rows: DataFrame, **expressions: Sql) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({values}))")
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Sql]]) -> DataFrame:
+    """A few rows of SQL literals, such as the groups that a summary must show even when they are empty."""
+    return spark.sql(f"SELECT inline(array({', '.join(record(**row) for row in rows)}))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -193,7 +193,9 @@ class ZoneIndex:
             pairs = union_all([self.pair_shapes(features), features.select(*identity)])
         zone = f"IF(IF({must_overlap}, enters, meets), struct({', '.join(self.columns)}), NULL)"
         matches = relate(pairs, must_overlap).selectExpr(*identity, f"{zone} AS zone")
-        return matches.groupBy(*identity).agg(*named(zones="collect_set(zone)"))
+        # Spark gathers sets by sorting on the keys, which is far quicker when the first key tells rows apart.
+        keys = [*named(sort_key=f"xxhash64({', '.join(identity)})"), *identity]
+        return matches.groupBy(*keys).agg(*named(zones="collect_set(zone)")).drop("sort_key")
 
 
 def spatial_join(

@@ -4,28 +4,29 @@ The output folder records the run's progress, so starting it again completes it:
 
     tables/<dataset>_<year>      the report table
     maps/<dataset>_<year>        its GeoJSON Features
-    rejects/shapes_<year>        shapes that were needed but could not be read
+    rejects/shapes_<year>        the sources' shapes that could not be read
     _run_<year>/                 one note per attempt and per finished dataset
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.files import Folder
-from landtally.functions.sql import record
-from landtally.operators.frames import named, union_all
+from landtally.operators.frames import literal_rows, named, union_all
+from landtally.operators.shapes import unreadable
 from landtally.reports.builder import Reports
-from landtally.reports.outputs import YearOutputs
+from landtally.reports.outputs import YearOutputs, counted_labels
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, STANDARD_RULES, ReportOptions, Scope
-from landtally.session import side_by_side
-from landtally.sinks.tables import KeyedTable
+from landtally.session import concurrently
+from landtally.sinks.tables import VersionedTable
 from landtally.sources.datasets import DATASETS, ROADS, Dataset
-from landtally.sources.schemas import NATION_AREAS
+from landtally.sources.schemas import NATION_AREAS, TABLES
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint_measured, new_folder
+from landtally.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,24 +34,25 @@ log = logging.getLogger(__name__)
 class Attempt:
     """One attempt at the datasets that a run has not finished yet."""
 
-    def __init__(self, number: int, reports: Reports, datasets: Sequence[Dataset], outputs: YearOutputs, notes: Folder):
+    def __init__(self, number: int, reports: Reports, outputs: YearOutputs, notes: Folder):
         self._number, self._reports, self._outputs, self._notes = number, reports, outputs, notes
-        self._labels, self._label_counts = checkpoint_measured(
-            reports.labels(), **{dataset.name: f"count_if(dataset = '{dataset.name}')" for dataset in datasets}
-        )
+        self._labels, self._label_counts = counted_labels(reports)
 
     def write_table(self, dataset: Dataset) -> None:
         """Write a dataset's report table, unless it is empty or an earlier attempt completed it."""
         if self._label_counts[dataset.name] and not self._outputs.table(dataset).has_files():
-            self._outputs.write_table(dataset, self._reports.road_rows() if dataset == ROADS else self._labels)
+            self._outputs.write_table(dataset, self._reports.rows() if dataset == ROADS else self._labels)
+
+    def write_map(self, dataset: Dataset) -> None:
+        """Write a dataset's map features, unless it is empty or an earlier attempt completed them."""
+        if self._label_counts[dataset.name] and not self._outputs.map(dataset).has_files():
+            self._outputs.write_map(dataset, self._labels)
 
     def finish(self, dataset: Dataset) -> None:
         """Write whatever a dataset still lacks, then record it as finished."""
-        self.write_table(dataset)
         if not self._label_counts[dataset.name]:
             log.warning("%s has nothing to report; no table or map features are written", dataset.name)
-        elif not self._outputs.map(dataset).has_files():
-            self._outputs.write_map(dataset, self._labels)
+        concurrently(self._labels.sparkSession, [partial(self.write_table, dataset), partial(self.write_map, dataset)])
         self._notes.write_note(f"{dataset.name}.json", {"finished_in": self._number})
 
 
@@ -65,63 +67,60 @@ class AnnualRun:
         organisation: str = DEFAULT_ORGANISATION,
         options: ReportOptions = STANDARD_RULES,
     ):
-        self._warehouse, self._scope = warehouse, Scope((year,), organisation, options)
+        self._warehouse, self._spark = warehouse, warehouse.spark
+        self._scope = Scope((year,), organisation, options)
+        self._parameters = {"organisation": organisation, **asdict(options)}
         self.outputs = YearOutputs(warehouse, output, year)
-        self.rejects = KeyedTable(
-            warehouse.spark, f"{self.outputs.folder}/rejects/shapes_{year}", ["source_table", "objectid"]
-        )
-        self._notes = Folder(warehouse.spark, f"{self.outputs.folder}/_run_{year}")
+        self.rejects = VersionedTable(self._spark, f"{self.outputs.folder}/rejects/shapes_{year}")
+        self._notes = Folder(self._spark, f"{self.outputs.folder}/_run_{year}")
 
-    def pending(self) -> list[Dataset]:
+    def pending(self) -> Sequence[Dataset]:
         """The datasets that no attempt has finished."""
         noted = self._notes.names()
-        parameters = self._parameters()
-        if "attempt-1.json" in noted and self._notes.read_note("attempt-1.json") != parameters:
-            raise ValueError(f"{self.outputs.folder} holds this year's run with other parameters than {parameters}")
+        if "attempt-1.json" in noted and self._notes.read_note("attempt-1.json") != self._parameters:
+            raise ValueError(f"{self.outputs.folder} holds this year's run with other parameters")
         return [dataset for dataset in DATASETS if f"{dataset.name}.json" not in noted]
 
-    def _parameters(self) -> dict:
-        return {"organisation": self._scope.organisation, **asdict(self._scope.options)}
+    def _set_unreadable_shapes_aside(self) -> None:
+        if not self.rejects.has_files():
+            self.rejects.write(unreadable(self._warehouse.shape_texts(TABLES)))
 
     def begin_attempt(self) -> Attempt:
         """Check the sources, set unreadable shapes aside and work out the reports that are still pending."""
         datasets = self.pending()
         self._warehouse.verify()
         number = 1 + sum(name.startswith("attempt-") for name in self._notes.names())
-        self._notes.write_note(f"attempt-{number}.json", self._parameters())
-        reports = Reports(self._warehouse, self._scope, datasets)
-        attempt = Attempt(number, reports, datasets, self.outputs, self._notes)
-        if not self.rejects.has_files():
-            self.rejects.upsert(reports.rejects())
-        return attempt
+        self._notes.write_note(f"attempt-{number}.json", self._parameters)
+        steps = [partial(Reports, self._warehouse, self._scope, datasets), self._set_unreadable_shapes_aside]
+        reports, _ = concurrently(self._spark, steps)
+        return Attempt(number, reports, self.outputs, self._notes)
 
     def complete(self) -> None:
         """Finish every pending dataset. On a finished run this changes nothing."""
         if datasets := self.pending():
-            side_by_side(self._warehouse.spark, self.begin_attempt().finish, datasets)
+            attempt = self.begin_attempt()
+            concurrently(self._spark, [partial(attempt.finish, dataset) for dataset in datasets])
+
+    def _finished_in(self, dataset: Dataset) -> int | None:
+        note = f"{dataset.name}.json"
+        return self._notes.read_note(note)["finished_in"] if note in self._notes.names() else None
 
     def summary(self) -> DataFrame:
         """One row per dataset, counted from what the folder holds."""
-        finished = [dataset for dataset in DATASETS if dataset not in self.pending()]
-        attempts = {dataset.name: self._notes.read_note(f"{dataset.name}.json")["finished_in"] for dataset in finished}
-        listed = [record(dataset=f"'{d.name}'", finished_in=f"int({attempts.get(d.name, 'NULL')})") for d in DATASETS]
-        parts = [self._warehouse.spark.sql(f"SELECT inline(array({', '.join(listed)}))")]
-        parts[0] = parts[0].selectExpr("*", *(f"string(NULL) AS {name}" for name in ("new_amend", "is_iha", "value")))
+        per_row = {"report_rows": "1L", "new_rows": "bigint(new_amend = 'New')", "iha_rows": "bigint(is_iha = 'YES')"}
+        per_feature = {"map_features": "1L"}
+        zeros = dict.fromkeys([*per_row, *per_feature], "0L")
+        states, tallies = [], []
         for dataset in DATASETS:
-            for table, columns in (
-                (self.outputs.table(dataset), ["new_amend", "is_iha"]), (self.outputs.map(dataset), ["value"])
-            ):
-                if table.has_files():
-                    parts.append(table.read().selectExpr(f"'{dataset.name}' AS dataset", *columns))
+            name = f"'{dataset.name}'"
+            states.append({"dataset": name, **zeros, "finished_in": f"int({self._finished_in(dataset) or 'NULL'})"})
+            for stored, tally in ((self.outputs.table(dataset), per_row), (self.outputs.map(dataset), per_feature)):
+                if stored.has_files():
+                    tallies.append(stored.read().select(*named(dataset=name, **tally)))
         totals = named(
-            report_rows="count(new_amend)",
-            new_rows="count_if(new_amend = 'New')",
-            iha_rows="count_if(is_iha = 'YES')",
-            map_features="count(value)",
-            written="count(new_amend) > 0",
-            finished_in="max(finished_in)",
+            **{name: f"sum({name})" for name in zeros}, written="sum(report_rows) > 0", finished_in="max(finished_in)"
         )
-        return union_all(parts).groupBy("dataset").agg(*totals)
+        return union_all([literal_rows(self._spark, states), *tallies]).groupBy("dataset").agg(*totals)
 
 
 def annual_report_run(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landtally.functions import measures, sides, wkt
 from landtally.functions.sql import let, record
 from landtally.operators.crossings import self_crossings
-from landtally.operators.frames import derive, named, union_all
+from landtally.operators.frames import derive, named
 from landtally.operators.rebuild import repair
 from landtally.operators.shapes import readable, with_geometry
 from landtally.operators.skew import lookup_join
@@ -24,16 +24,8 @@ def shape_ingest(spark: SparkSession, folder: str, *, output: str | None = None)
     The table is divided into ``part=geometry``, with the structured shapes and their ``srid``, and
     ``part=rejects``, with the text of the rows that are missing a shape or could not be read.
     """
-    warehouse = Warehouse(spark, folder)
-    tables = [table for table in TENURE_TABLES if table.kind]
-    texts = union_all(
-        warehouse.table(table).selectExpr(
-            f"'{table.name}' AS source_table", "objectid", "shape", f"'{table.kind}' AS shape_kind"
-        )
-        for table in tables
-    )
     parsed = derive(
-        with_geometry(warehouse.spread(texts, tables)),
+        with_geometry(Warehouse(spark, folder).shape_texts(TENURE_TABLES)),
         outcome="CASE WHEN geom IS NOT NULL THEN 'ok' WHEN shape IS NULL THEN 'missing' ELSE 'rejected' END",
         srid=f"IF(geom IS NULL, NULL, {SRID})",
         shape="IF(geom IS NULL, shape, NULL)",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landtally.functions import rules, years
 from landtally.functions.sql import Sql, clamp, record
-from landtally.operators.frames import derive, named, union_all
+from landtally.operators.frames import derive, literal_rows, named, union_all
 from landtally.operators.timeline import timeline
 from landtally.sinks.tables import VersionedTable
 from landtally.sources.datasets import HARVEST, ROADS
@@ -82,9 +82,8 @@ def tenures_in_force_monthly(
         )
         for dataset in datasets
     )
-    earlier = (
-        "PARTITION BY dataset, region, map_label ORDER BY opens, closes ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    earlier = """PARTITION BY map_label, dataset, region ORDER BY opens, closes
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     spans = derive(
         tenures.where("opens < closes").groupBy(*tenures.columns).count(),
         uncovered_from=f"least(greatest(opens, max(closes) OVER ({earlier})), closes)",
@@ -95,9 +94,9 @@ def tenures_in_force_monthly(
         record(month="closes", features="-count", labels="-1L"),
     ]
     series = [
-        record(dataset=f"'{dataset.name}'", region=f"'{region}'") for dataset in datasets for region in rules.REGIONS
+        {"dataset": f"'{dataset.name}'", "region": f"'{region}'"} for dataset in datasets for region in rules.REGIONS
     ]
-    calendar = spark.sql(f"SELECT inline(array({', '.join(series)}))").selectExpr(
+    calendar = literal_rows(spark, series).selectExpr(
         "*", f"explode(sequence(0, {months - 1})) AS month", "0L AS features", "0L AS labels"
     )
     running = "OVER (PARTITION BY dataset, region ORDER BY month)"

@@ -56,10 +56,9 @@ def district_from_location(spark: SparkSession, folder: str, *, output: str | No
 
     cell = ["level", "cell_x", "cell_y"]
     votes = _in_voting_cells(points.where("row_role = 'training'")).groupBy(*cell, *named(code="actual_code")).count()
+    share = f"count / (sum(count) OVER (PARTITION BY {', '.join(cell)}) + 2)"
     # Whole-number weights add up to the same total in any order.
-    weight = (
-        f"bigint(1e9 * power({_COARSER_GRID_WEIGHT}, level) * count / (sum(count) OVER (PARTITION BY {', '.join(cell)}) + 2))"
-    )
+    weight = f"bigint(1e9 * power({_COARSER_GRID_WEIGHT}, level) * {share})"
     model = broadcast_if_small(votes.selectExpr(*cell, "code", f"{weight} AS weight"))
 
     block = ["objectid", "map_label", "row_role", "actual_code"]

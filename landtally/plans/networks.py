@@ -48,7 +48,7 @@ def _networked_sections(warehouse: Warehouse) -> DataFrame:
 
 
 def road_networks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each active road section with the network that shared end points join it to, and whether that has a public road."""
+    """Each active road section with the network that shared ends join it to, and whether that has a public road."""
     totals = {
         "network_sections": "count(*)",
         "network_km": f"sum(length) / {M_PER_KM}",

@@ -10,7 +10,7 @@ from landtally.reports import layout
 from landtally.reports.builder import Reports
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, Scope
 from landtally.sinks.tables import PartitionedTable, VersionedTable, folder_name
-from landtally.sources.datasets import HARVEST, TRAILS, Dataset, dataset_named
+from landtally.sources.datasets import DATASETS, HARVEST, TRAILS, Dataset, dataset_named
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint, new_folder
 
@@ -30,26 +30,26 @@ class ReportArchive:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path.rstrip("/")
 
-    def editions_of(self, year: int, dataset_name: str) -> VersionedTable:
+    def editions_of(self, year: int, dataset: Dataset) -> VersionedTable:
         """A dataset's table in a year's collection; its versions are the editions."""
-        return VersionedTable(self._spark, f"{self._path}/{year}/{dataset_name}")
+        return VersionedTable(self._spark, f"{self._path}/{year}/{dataset.name}")
 
     def publish(self, year: int, dataset: Dataset, rows: DataFrame) -> None:
         """Add a year's and dataset's part of stacked report ``rows`` as a new edition, unless it is empty."""
         own = rows.where(f"report_year = {year} AND dataset = '{dataset.name}'")
         if not own.isEmpty():
-            self.editions_of(year, dataset.name).write(layout.as_table(own, dataset))
+            self.editions_of(year, dataset).write(layout.as_table(own, dataset))
 
     def catalogue(self) -> DataFrame:
         """One row per edition found in the archive, with its size and range of labels."""
-        columns = "int({}) AS report_year, '{}' AS dataset, int({}) AS edition"
-        parts = [self._spark.sql(f"SELECT {columns.format(0, '', 0)}, '' AS map_label, '' AS new_amend WHERE false")]
-        for year in filter(str.isdigit, Folder(self._spark, self._path).names()):
-            for name in Folder(self._spark, f"{self._path}/{year}").names():
-                table = self.editions_of(int(year), name)
+        layout_ddl = "report_year int, dataset string, edition int, map_label string, new_amend string"
+        parts = [self._spark.createDataFrame([], layout_ddl).limit(0)]
+        for year in map(int, filter(str.isdigit, Folder(self._spark, self._path).names())):
+            for dataset in DATASETS:
+                table = self.editions_of(year, dataset)
                 for edition in table.versions():
-                    place = columns.format(year, name, edition).split(", ")
-                    parts.append(table.read(edition).selectExpr(*place, "map_label", "new_amend"))
+                    place = named(report_year=str(year), dataset=f"'{dataset.name}'", edition=str(edition))
+                    parts.append(table.read(edition).select(*place, "map_label", "new_amend"))
         totals = named(
             report_rows="count(*)",
             amended_rows="count_if(new_amend = 'Amended')",

@@ -6,7 +6,7 @@ from landtally.functions import rules, years
 from landtally.functions.measures import M_PER_KM
 from landtally.functions.sql import Sql, double
 from landtally.operators.distance import greatest_offset
-from landtally.operators.frames import derive, named, union_all
+from landtally.operators.frames import derive, literal_rows, named, union_all
 from landtally.operators.shapes import readable, with_geometry
 from landtally.operators.skew import pair_join
 from landtally.sources import schemas
@@ -84,8 +84,8 @@ def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
             *faults,
         )
     )
-    names = ", ".join(f"'{dataset.name}'" for dataset in DATASETS)
-    return spark.sql(f"SELECT explode(array({names})) AS dataset").join(audited, "dataset", "left").fillna(0)
+    every_dataset = literal_rows(spark, ({"dataset": f"'{dataset.name}'"} for dataset in DATASETS))
+    return every_dataset.join(audited, "dataset", "left").fillna(0)
 
 
 def unmatched_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,10 @@ from landtally.functions.sql import double, record
 from landtally.operators.crossings import self_crossings
 from landtally.operators.frames import derive, named
 from landtally.operators.overlay import common_area, over_tiles
-from landtally.operators.shapes import readable
 from landtally.operators.snap import snap
 from landtally.operators.spatial_join import ZoneIndex
 from landtally.sources.datasets import POLYGON_DATASETS
-from landtally.sources.schemas import BOUNDARY_LAYERS, LANDSCAPE_UNITS, NATION_AREAS
+from landtally.sources.schemas import LANDSCAPE_UNITS, NATION_AREAS
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint
 
@@ -68,9 +67,7 @@ def boundary_sliver_cleanup(spark: SparkSession, folder: str, *, tolerance_m: fl
     units and nations are those that the polygon overlaps before and after.
     """
     warehouse = Warehouse(spark, folder)
-    index = ZoneIndex(
-        readable(warehouse.zone_texts(*((layer, "true") for layer in BOUNDARY_LAYERS))), reach=tolerance_m
-    )
+    index = ZoneIndex(warehouse.all_zones(), reach=tolerance_m)
     polygons = checkpoint(_with_overlaps(checkpoint(warehouse.features(POLYGON_DATASETS)), index, tolerance_m))
     snapped = checkpoint(_snapped(polygons.where("size(suspects) > 0"), index, tolerance_m))
     decided = derive(

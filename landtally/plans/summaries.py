@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.operators.frames import named, union_all
+from landtally.operators.frames import literal_rows, named, union_all
 from landtally.operators.sampling import stratified_sample
 from landtally.reports.builder import Reports
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, ReportOptions, Scope
@@ -34,7 +34,7 @@ def report_summary_rollup(
         .rollup(*groups)
         .agg(*named(summary_level=f"{len(groups)} - bit_count(grouping_id())", **totals))
     )
-    nothing = spark.sql("SELECT 0 AS summary_level, 0L AS report_rows, 0L AS labels, 0L AS iha_labels")
+    nothing = literal_rows(spark, [{"summary_level": "0", "report_rows": "0L", "labels": "0L", "iha_labels": "0L"}])
     return (
         union_all([rolled, nothing])
         .groupBy("summary_level", *groups)

@@ -12,7 +12,7 @@ from landtally.reports.boundaries import Boundaries, land_of
 from landtally.reports.roads import unit_mentions
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR
 from landtally.sources.datasets import HARVEST, ROADS
-from landtally.sources.schemas import BOUNDARY_LAYERS, CONSULTATION_AREAS, HARVEST_AREAS, LANDSCAPE_UNITS, NATION_AREAS
+from landtally.sources.schemas import CONSULTATION_AREAS, HARVEST_AREAS, LANDSCAPE_UNITS, NATION_AREAS
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint
 
@@ -40,7 +40,7 @@ def label_landscape_units(spark: SparkSession, folder: str) -> DataFrame:
     tagged = ZoneIndex(warehouse.zones(LANDSCAPE_UNITS)).tag(features)
     return (
         tagged.selectExpr(*LABEL, "posexplode_outer(zones.zone_name) AS (place, name)")
-        .groupBy(*LABEL)
+        .groupBy("map_label", "dataset")
         .agg(
             *named(
                 features="count_if(coalesce(place, 0) = 0)",
@@ -72,7 +72,7 @@ def harvest_area_tags(feature_texts: DataFrame, layer: DataFrame) -> DataFrame:
     return (
         index.tag(with_geometry(feature_texts).drop("shape"))
         .selectExpr(*LABEL, f"explode({rules.harvest_area_contribution('zones.area_id')}) AS id")
-        .groupBy(*LABEL)
+        .groupBy("map_label", "dataset")
         .agg(*named(ids="collect_set(id)"))
         .selectExpr(*LABEL, f"{rules.harvest_area_text('ids')} AS iha_id")
         .selectExpr("*", f"{rules.yes_if_present('iha_id')} AS is_iha")
@@ -98,7 +98,7 @@ def road_landscape_units(spark: SparkSession, folder: str, *, organisation: str
 
 
 def label_nation_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Each active label with the nations under its first shape and under all its shapes, and how many the first misses."""
+    """Each active label with the nations under its first shape and under all, and how many the first misses."""
     warehouse = Warehouse(spark, folder)
     index = ZoneIndex(warehouse.zones(NATION_AREAS, "fn_area_r IS NOT NULL"))
     return (
@@ -106,7 +106,7 @@ def label_nation_names(spark: SparkSession, folder: str) -> DataFrame:
             index.tag(warehouse.features(where=rules.ACTIVE), must_overlap="true"),
             names="sort_array(array_distinct(zones.zone_name))",
         )
-        .groupBy(*LABEL)
+        .groupBy("map_label", "dataset")
         .agg(*named(of_first="min_by(names, objectid)", of_all=rules.union_of_sets("names")))
         .selectExpr(
             *LABEL,
@@ -169,7 +169,7 @@ def shared_consultation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def touch_only_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Active features that touch a zone of any layer without entering it, and the boundary they share."""
     warehouse = Warehouse(spark, folder)
-    zones = readable(warehouse.zone_texts(*((layer, "true") for layer in BOUNDARY_LAYERS))).drop("zone_name")
+    zones = warehouse.all_zones().drop("zone_name")
     pairs = ZoneIndex(zones).pair_shapes(warehouse.features(where=rules.ACTIVE))
     shares_a_side = f"boundary_m > {double(LEAST_MEASURE)}"
     return (

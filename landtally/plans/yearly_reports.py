@@ -1,17 +1,19 @@
 """Each yearly report on its own, and the map features of all five."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.functions.projection import WEB_MERCATOR
 from landtally.operators.frames import derive, union_all
 from landtally.reports.builder import Reports
-from landtally.reports.outputs import YearOutputs
+from landtally.reports.outputs import YearOutputs, counted_labels
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, STANDARD_RULES, ReportOptions, Scope
-from landtally.session import side_by_side
+from landtally.session import concurrently
 from landtally.sinks.geojson import parse_features
 from landtally.sources.datasets import DATASETS, HARVEST, RECREATION_AREAS, ROADS, SPECIAL_USE, TRAILS, Dataset
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint_measured, new_folder
+from landtally.workspace import new_folder
 
 
 def yearly_report(
@@ -36,7 +38,7 @@ def harvest_report(spark: SparkSession, folder: str, **parameters) -> DataFrame:
 
 
 def road_report(spark: SparkSession, folder: str, **parameters) -> DataFrame:
-    """Road sections awarded or changed on the organisation's land in the year, one or more rows per line and section."""
+    """Road sections awarded or changed on the organisation's land in the year, paired with their lines."""
     return yearly_report(spark, folder, ROADS, **parameters)
 
 
@@ -70,10 +72,7 @@ def map_features_export(
     """
     warehouse = Warehouse(spark, folder)
     outputs = YearOutputs(warehouse, output or new_folder(spark, "maps"), year)
-    labels, counts = checkpoint_measured(
-        Reports(warehouse, Scope((year,), organisation)).labels(),
-        **{dataset.name: f"count_if(dataset = '{dataset.name}')" for dataset in DATASETS},
-    )
+    labels, counts = counted_labels(Reports(warehouse, Scope((year,), organisation)))
 
     def export(dataset: Dataset) -> DataFrame:
         if counts[dataset.name]:
@@ -86,7 +85,8 @@ def map_features_export(
         for end in ("min", "max")
         for place, axis in enumerate("xy")
     ]
-    return parse_features(union_all(side_by_side(spark, export, DATASETS))).selectExpr(
+    written = concurrently(spark, [partial(export, dataset) for dataset in DATASETS])
+    return parse_features(union_all(written)).selectExpr(
         "dataset",
         "properties.map_label AS map_label",
         "geometry_type",

@@ -1,7 +1,6 @@
 """The boundary layers as the reports use them, in one index, so that a shape is located in one pass."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from landtally.functions import rules
 from landtally.functions.sql import Sql
 from landtally.operators.frames import columns_except, derive, named
-from landtally.operators.shapes import CELL, readable, unreadable
+from landtally.operators.shapes import CELL
 from landtally.operators.spatial_join import ZoneIndex, relate
 from landtally.sources.schemas import (
     BOUNDARY_LAYERS,
@@ -33,10 +32,21 @@ def _zones_of(layer: Table) -> Sql:
     return f"filter(zones, zone -> zone.layer = '{layer.name}')"
 
 
+def _unit_contacts(index: ZoneIndex) -> DataFrame:
+    units = index.tiles.where(f"layer = '{LANDSCAPE_UNITS.name}'").selectExpr(
+        *CELL, "zone_id AS unit_id", "zone_name AS unit_name", "other AS tile"
+    )
+    contacts = relate(index.pair_tiles(units).where(f"layer = '{CONSULTATION_AREAS.name}'")).where("meets")
+    by_unit = contacts.groupBy("unit_id", "unit_name", *named(organisation="zone_name"))
+    return by_unit.agg(*named(areas="bigint(size(collect_set(zone_id)))"))
+
+
 class Boundaries:
     """An organisation's land, the landscape units, the important harvest areas and the nations' areas.
 
     Leave a layer out of ``layers`` if its tags are not needed; shapes then lie in none of its zones.
+    ``unit_contacts`` lists per ``organisation`` each ``unit_id`` and ``unit_name`` on its land, with how
+    many of its consultation ``areas`` that unit meets.
     """
 
     def __init__(self, warehouse: Warehouse, organisation: str | None, layers: Sequence[Table] = BOUNDARY_LAYERS):
@@ -46,23 +56,10 @@ class Boundaries:
             HARVEST_AREAS.name: rules.IMPORTANT_HARVEST_AREA,
             NATION_AREAS.name: "fn_area_r IS NOT NULL",
         }
-        self._texts = warehouse.zone_texts(*((layer, relevant[layer.name]) for layer in layers))
+        zones = warehouse.layered_zones(*((layer, relevant[layer.name]) for layer in layers))
         name = f"IF(layer = '{HARVEST_AREAS.name}', string({rules.harvest_area_id('zone_name')}), zone_name)"
-        self._index = ZoneIndex(derive(readable(self._texts), zone_name=name))
-
-    def unreadable_zones(self) -> DataFrame:
-        """The zones that were set aside, as ``source_table``, ``objectid`` and ``shape``."""
-        return unreadable(self._texts).selectExpr("layer AS source_table", "zone_id AS objectid", "shape")
-
-    @cached_property
-    def unit_contacts(self) -> DataFrame:
-        """Per ``organisation``, each ``unit_id`` and ``unit_name`` on its land and how many of its ``areas`` that meets."""
-        units = self._index.tiles.where(f"layer = '{LANDSCAPE_UNITS.name}'").selectExpr(
-            *CELL, "zone_id AS unit_id", "zone_name AS unit_name", "other AS tile"
-        )
-        contacts = relate(self._index.pair_tiles(units).where(f"layer = '{CONSULTATION_AREAS.name}'")).where("meets")
-        by_unit = contacts.groupBy(*named(organisation="zone_name"), "unit_id", "unit_name")
-        return broadcast_if_small(by_unit.agg(*named(areas="bigint(size(collect_set(zone_id)))")))
+        self._index = ZoneIndex(derive(zones, zone_name=name))
+        self.unit_contacts = broadcast_if_small(_unit_contacts(self._index))
 
     def locate(self, shapes: DataFrame) -> DataFrame:
         """Replace ``geom`` by arrays with one element per zone that the shape meets.

@@ -1,25 +1,40 @@
 """The reports of a scope, built together so that they share the boundary index and the passes over it."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from landtally.operators.frames import union_all
-from landtally.operators.shapes import unreadable
 from landtally.reports import labels
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
 from landtally.reports.roads import RoadReport
 from landtally.reports.scope import Scope
+from landtally.session import concurrently
 from landtally.sources.datasets import DATASETS, ROADS, Dataset
 from landtally.sources.schemas import BOUNDARY_LAYERS, NATION_AREAS
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint
 
 
+class _CollapsedReports:
+    """The reports that have one row per label, for all their datasets and years in one pass."""
+
+    def __init__(self, warehouse: Warehouse, boundaries: Boundaries, scope: Scope, datasets: Sequence[Dataset]):
+        stacked = union_all(candidates(warehouse, dataset, scope) for dataset in datasets)
+        summaries = labels.summarise(warehouse.spread(stacked, [dataset.table for dataset in datasets]), boundaries)
+        self._rows = labels.report_rows(checkpoint(summaries), scope.options)
+
+    def labels(self) -> DataFrame:
+        return self._rows
+
+    def rows(self) -> DataFrame:
+        return self._rows
+
+
 class Reports:
-    """The rows of several reports, stacked.
+    """The rows of several reports, stacked. Building them does all the spatial work.
 
     Besides every column of every report's layout, rows have their ``organisation``, ``report_year``
     and ``dataset``, and ``nations``: the names that make up ``fn``. Without ``with_nations`` the
@@ -29,50 +44,17 @@ class Reports:
     def __init__(
         self, warehouse: Warehouse, scope: Scope, datasets: Sequence[Dataset] = DATASETS, with_nations: bool = True
     ):
-        self._warehouse, self._scope, self._datasets = warehouse, scope, datasets
         layers = [layer for layer in BOUNDARY_LAYERS if with_nations or layer != NATION_AREAS]
-        self._boundaries = Boundaries(warehouse, scope.organisation, layers)
-
-    @cached_property
-    def _candidates(self) -> DataFrame | None:
-        datasets = [dataset for dataset in self._datasets if dataset != ROADS]
-        if not datasets:
-            return None
-        stacked = union_all(candidates(self._warehouse, dataset, self._scope) for dataset in datasets)
-        return self._warehouse.spread(stacked, [dataset.table for dataset in datasets])
-
-    @cached_property
-    def _collapsed(self) -> list[DataFrame]:
-        if self._candidates is None:
-            return []
-        summaries = checkpoint(labels.summarise(self._candidates, self._boundaries))
-        return [labels.report_rows(summaries, self._scope.options)]
-
-    @cached_property
-    def _roads(self) -> list[RoadReport]:
-        years = self._scope.years if ROADS in self._datasets else ()
-        return [RoadReport(self._warehouse, self._boundaries, self._scope, year) for year in years]
+        inputs = warehouse, Boundaries(warehouse, scope.organisation, layers), scope
+        builders = [partial(RoadReport, *inputs, year) for year in scope.years if ROADS in datasets]
+        if others := [dataset for dataset in datasets if dataset != ROADS]:
+            builders.append(partial(_CollapsedReports, *inputs, others))
+        self._parts = concurrently(warehouse.spark, builders)
 
     def labels(self) -> DataFrame:
         """One row per label, with the ``objectid`` of the shape that stands for it; for roads, that of a line."""
-        return union_all([*self._collapsed, *(report.labels() for report in self._roads)])
-
-    def road_rows(self) -> DataFrame:
-        """The rows of the road report, which may have many per label."""
-        return union_all(report.rows() for report in self._roads)
+        return union_all(part.labels() for part in self._parts)
 
     def rows(self) -> DataFrame:
-        """The rows of all the reports."""
-        return union_all([*self._collapsed, *(report.rows() for report in self._roads)])
-
-    def rejects(self) -> DataFrame:
-        """``source_table``, ``objectid`` and ``shape`` of the shapes that these reports needed but could not read."""
-        considered = [report.shapes_considered() for report in self._roads]
-        if self._candidates is not None:
-            tables = ", ".join(f"'{dataset.name}', '{dataset.table.name}'" for dataset in DATASETS)
-            considered.append(
-                self._candidates.selectExpr(
-                    f"map({tables})[dataset] AS source_table", "objectid", "shape", "shape_kind"
-                )
-            )
-        return unreadable(union_all(considered)).unionByName(self._boundaries.unreadable_zones())
+        """The rows of all the reports; only the road report can have several per label."""
+        return union_all(part.rows() for part in self._parts)

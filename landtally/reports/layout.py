@@ -8,7 +8,7 @@ from landtally.reports.scope import ReportOptions
 from landtally.sources.datasets import HARVEST, RECREATION_AREAS, ROADS, SPECIAL_USE, TRAILS, Dataset
 
 # What identifies a label across the reports of all organisations and years.
-LABEL_KEY = ["organisation", "report_year", "dataset", "map_label"]
+LABEL_KEY = ["map_label", "dataset", "report_year", "organisation"]
 
 # The template's fixed texts.
 UNANSWERED = "Enter Yes or No"

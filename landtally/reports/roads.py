@@ -2,16 +2,17 @@
 
 A pair is taken if its line changed or its section was awarded in the year, and its line is on the
 organisation's land. Nations come from the line; harvest areas and landscape units come from the
-section. Each side is located once and the tags are worked out per label, so pairs are formed only
-to print them.
+section. Lines and sections are located together, once, and the tags are worked out per label, so
+pairs are formed only to print them.
 """
 
 from pyspark.sql import DataFrame
 
 from landtally.functions import rules
+from landtally.functions.wkt import LINE
 from landtally.operators.collapse import bag_per_key, first_per_key
 from landtally.operators.frames import derive, named, union_all
-from landtally.operators.shapes import readable, with_geometry
+from landtally.operators.shapes import with_geometry
 from landtally.operators.skew import lookup_join, pair_join
 from landtally.reports import layout
 from landtally.reports.boundaries import Boundaries
@@ -22,8 +23,17 @@ from landtally.sources.schemas import ROAD_LINES, ROAD_SECTIONS
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint
 
-_ROAD = ["organisation", "map_label"]
-_SECTION_CODES = ["file_type_description", "file_status_code", "file_type_code"]
+_ROAD = ["map_label", "organisation"]
+_OF_LINE = ["is_changed", "change_timestamp4", "entry_timestamp"]
+_OF_SECTION = [
+    "is_awarded",
+    "award_date",
+    "file_type_description",
+    "file_status_code",
+    "file_type_code",
+    *ROAD_SECTION_VALUES,
+]
+_IS_TAKEN = "is_changed OR is_awarded"
 
 
 def unit_mentions(located_sections: DataFrame, boundaries: Boundaries) -> DataFrame:
@@ -32,91 +42,68 @@ def unit_mentions(located_sections: DataFrame, boundaries: Boundaries) -> DataFr
     return bag_per_key(by_unit.join(boundaries.unit_contacts, "unit_id"), _ROAD, "unit_name", times="areas")
 
 
-class RoadReport:
-    """One year's road report. Building it locates the lines and sections that can appear in it."""
-
-    def __init__(self, warehouse: Warehouse, boundaries: Boundaries, scope: Scope, year: int):
-        self._boundaries, self._options, self._year = boundaries, scope.options, year
-        sections = derive(
-            warehouse.table(ROAD_SECTIONS),
-            **ROAD_SECTION_VALUES,
-            is_active=f"({rules.ACTIVE}) IS TRUE",
-            is_awarded=f"{scope.in_year('award_date', year)} IS TRUE",
-        )
-        lines = derive(
-            current_road_lines(warehouse.table(ROAD_LINES)),
-            is_changed=f"{scope.in_year('change_timestamp4', year)} IS TRUE",
+def _candidates(warehouse: Warehouse, scope: Scope, year: int) -> DataFrame:
+    """The lines that have a pair in the year, stacked on all sections of their labels, whatever their status."""
+    lines = derive(
+        current_road_lines(warehouse.table(ROAD_LINES)),
+        is_changed=f"{scope.in_year('change_timestamp4', year)} IS TRUE",
+    )
+    sections = derive(
+        warehouse.table(ROAD_SECTIONS), **ROAD_SECTION_VALUES, is_awarded=f"{scope.in_year('award_date', year)} IS TRUE"
+    )
+    section_role = f"IF({rules.ACTIVE}, 'active section', 'other section')"
+    stacked = union_all(
+        [
+            lines.selectExpr("objectid", "map_label", "'line' AS role", *_OF_LINE, "shape"),
+            sections.selectExpr("objectid", "map_label", f"{section_role} AS role", *_OF_SECTION, "shape"),
+        ]
+    )
+    states = named(
+        has_both="bool_or(role = 'line') AND bool_or(role = 'active section')",
+        has_change="bool_or(is_changed)",
+        has_award="bool_or(is_awarded AND role = 'active section')",
+    )
+    in_play = stacked.groupBy("map_label").agg(*states).where("has_both AND (has_change OR has_award)")
+    paired = lookup_join(stacked, in_play, ["map_label"]).where("role != 'line' OR is_changed OR has_award")
+    return warehouse.spread(paired.select(*stacked.columns), [ROAD_LINES, ROAD_SECTIONS])
+
+
+def _road_tags(lines: DataFrame, sections: DataFrame, boundaries: Boundaries) -> DataFrame:
+    """Per organisation and label: its first line, and the tags that all its rows share."""
+    from_lines = lines.groupBy(*_ROAD).agg(
+        *named(
+            first_line=f"min_by(struct(objectid, {', '.join(_OF_LINE)}), objectid)",
+            nations="min_by(nations, objectid)",
+            all_nations=rules.union_of_sets("nations"),
+            has_change="bool_or(is_changed)",
         )
+    )
+    from_sections = (
+        sections.where("role = 'active section'")
+        .selectExpr("map_label", "is_awarded", f"explode({rules.harvest_area_contribution('harvest_areas')}) AS id")
+        .groupBy("map_label")
+        .agg(*named(all_ids="collect_set(id)", awarded_ids="collect_set(id) FILTER (WHERE is_awarded)"))
+    )
+    tags = from_lines.join(unit_mentions(sections, boundaries), _ROAD, "left").join(from_sections, "map_label")
+    ids = "IF(has_change, all_ids, awarded_ids) AS harvest_area_ids"
+    return tags.selectExpr(*_ROAD, "first_line", "nations", "all_nations", ids, "bag")
 
-        authorised = sections.where(rules.ACTIVE).groupBy("map_label").agg(*named(has_award="bool_or(is_awarded)"))
-        self._line_texts = warehouse.spread(
-            lookup_join(lines, authorised, ["map_label"])
-            .where("is_changed OR has_award")
-            .select("objectid", "map_label", "is_changed", "change_timestamp4", "entry_timestamp", "shape"),
-            [ROAD_LINES],
-        )
-        on_land = derive(
-            boundaries.locate(readable(self._line_texts, ROAD_LINES.kind)), organisation="explode(array_distinct(land))"
-        )
-        self._lines = checkpoint(
-            derive(on_land, areas_met="size(filter(land, name -> name = organisation))").drop(
-                "land", "units", "harvest_areas"
-            )
-        )
 
-        self._section_texts = warehouse.spread(
-            lookup_join(sections, self._lines.select("map_label").distinct(), ["map_label"], "left_semi").select(
-                "objectid",
-                "map_label",
-                "is_active",
-                "is_awarded",
-                "award_date",
-                *ROAD_SECTION_VALUES,
-                *_SECTION_CODES,
-                "shape",
-            ),
-            [ROAD_SECTIONS],
-        )
-        located = boundaries.locate(with_geometry(self._section_texts, ROAD_SECTIONS.kind).drop("shape"))
-        self._sections = checkpoint(located.withColumnRenamed("objectid", "section_objectid").drop("land", "nations"))
-
-    def shapes_considered(self) -> DataFrame:
-        """The lines and sections whose shapes were looked at, unparsed."""
-        return union_all(
-            texts.selectExpr(f"'{table.name}' AS source_table", "objectid", "shape", f"'{table.kind}' AS shape_kind")
-            for table, texts in ((ROAD_LINES, self._line_texts), (ROAD_SECTIONS, self._section_texts))
-        )
+class RoadReport:
+    """One year's road report. Building it locates the lines and sections that can appear in it."""
 
-    def _roads(self) -> DataFrame:
-        """Per organisation and label: its first line, and the tags that all its rows share."""
-        from_lines = self._lines.groupBy(*_ROAD).agg(
-            *named(
-                first_line="min_by(struct(objectid, is_changed, change_timestamp4, entry_timestamp), objectid)",
-                nations="min_by(nations, objectid)",
-                all_nations=rules.union_of_sets("nations"),
-                has_change="bool_or(is_changed)",
-            )
-        )
-        from_sections = (
-            derive(self._sections.where("is_active"), id=f"explode({rules.harvest_area_contribution('harvest_areas')})")
-            .groupBy("map_label")
-            .agg(*named(all_ids="collect_set(id)", awarded_ids="collect_set(id) FILTER (WHERE is_awarded)"))
+    def __init__(self, warehouse: Warehouse, boundaries: Boundaries, scope: Scope, year: int):
+        self._options, self._year = scope.options, year
+        located = checkpoint(boundaries.locate(with_geometry(_candidates(warehouse, scope, year), LINE).drop("shape")))
+        on_land = derive(located.where("role = 'line'"), organisation="explode(array_distinct(land))")
+        self._lines = on_land.selectExpr(
+            *_ROAD, *_OF_LINE, "size(filter(land, name -> name = organisation)) AS areas_met"
         )
-        tagged = from_lines.join(
-            unit_mentions(self._sections, self._boundaries), _ROAD, "left"
-        ).join(from_sections, "map_label")
-        return tagged.selectExpr(
-            *_ROAD,
-            "first_line",
-            "nations",
-            "all_nations",
-            "IF(has_change, all_ids, awarded_ids) AS harvest_area_ids",
-            "bag",
+        sections = located.where("role = 'active section'").selectExpr(
+            "map_label", "objectid AS section_objectid", *_OF_SECTION, "size(harvest_areas) AS harvest_areas_met"
         )
-
-    def _active_sections(self) -> DataFrame:
-        active = derive(self._sections.where("is_active"), harvest_areas_met="size(harvest_areas)")
-        return active.drop("is_active", "units", "harvest_areas")
+        tags = _road_tags(on_land, located.where("role != 'line'"), boundaries)
+        self._sections = checkpoint(lookup_join(sections, tags, ["map_label"]))
 
     def _printed(self, pairs: DataFrame) -> DataFrame:
         values = derive(
@@ -126,32 +113,20 @@ class RoadReport:
             new_amend=rules.road_class("award_date", "change_timestamp4"),
             landscape_unit=rules.road_unit_text("bag"),
         )
-        working = (
-            "bag",
-            "is_changed",
-            "is_awarded",
-            "award_date",
-            "change_timestamp4",
-            "section_objectid",
-            "harvest_areas_met",
-        )
-        return layout.complete(values.drop(*working), self._options)
+        dates = ("is_changed", "change_timestamp4", "is_awarded", "award_date")
+        return layout.complete(values.drop(*dates, "bag", "section_objectid", "harvest_areas_met"), self._options)
 
     def labels(self) -> DataFrame:
         """One row per label: that of its first line with the first section that the line is paired with."""
-        first_lines = self._roads().selectExpr("* EXCEPT (first_line)", "first_line.*")
-        pairs = lookup_join(self._active_sections(), first_lines, ["map_label"]).where("is_changed OR is_awarded")
+        pairs = self._sections.selectExpr("* EXCEPT (first_line)", "first_line.*").where(_IS_TAKEN)
         return self._printed(first_per_key(pairs, _ROAD, "section_objectid"))
 
     def rows(self) -> DataFrame:
         """Every pair, once per consultation area that its line meets and harvest area that its section meets."""
-        lines = self._lines.drop("nations", "objectid")
-        sections = self._active_sections().drop("section_objectid")
-        if self._options.distinct_road_rows:
-            lines, sections = lines.drop("areas_met").distinct(), sections.drop("harvest_areas_met").distinct()
-        tagged = lookup_join(sections, self._roads().drop("first_line"), ["map_label"])
-        pairs = pair_join(lines, checkpoint(tagged), _ROAD).where("is_changed OR is_awarded")
+        lines, sections = self._lines, self._sections.drop("first_line")
         if self._options.distinct_road_rows:
-            return self._printed(pairs).distinct()
+            lines, sections = lines.drop("areas_met"), sections.drop("section_objectid", "harvest_areas_met")
+            return self._printed(pair_join(lines.distinct(), sections.distinct(), _ROAD).where(_IS_TAKEN)).distinct()
+        pairs = pair_join(lines, sections, _ROAD).where(_IS_TAKEN)
         repeated = derive(pairs, copy="explode(sequence(1, areas_met * greatest(harvest_areas_met, 1)))")
         return self._printed(repeated.drop("copy", "areas_met"))

@@ -2,14 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,13 +27,18 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run a Spark action per item concurrently, so that small jobs share the cluster instead of queueing."""
+def concurrently[Result](spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at the same time, so that their Spark jobs share the cluster instead of queueing.
+
+    All steps run to their end before the first failure, if any, is raised.
+    """
 
-    def in_session(item: Item) -> Result:
+    def in_session(step: Callable[[], Result]) -> Result:
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        return action(item)
+        return step()
 
-    with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(in_session), step) for step in steps]
     return [outcome.result() for outcome in started]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.functions import measures, tiles
@@ -22,21 +22,21 @@ _OVERHANG_M = REGION_M / 8
 
 def _may_reach(window: Box) -> Sql:
     """A test on regions, which skips folders, and on boxes, which skips row groups by their statistics."""
-    regions = [
-        f"region_{axis} BETWEEN {math.floor((low - _OVERHANG_M) / REGION_M)} AND {math.floor((high + _OVERHANG_M) / REGION_M)}"
-        for axis, low, high in (("x", window.xmin, window.xmax), ("y", window.ymin, window.ymax))
-    ]
-    return f"""((region_x IS NULL OR {" AND ".join(regions)})
-        AND geom.xmin <= {double(window.xmax)} AND geom.xmax >= {double(window.xmin)}
-        AND geom.ymin <= {double(window.ymax)} AND geom.ymax >= {double(window.ymin)})"""
+    regions, boxes = [], []
+    for axis, low, high in (("x", window.xmin, window.xmax), ("y", window.ymin, window.ymax)):
+        first, last = math.floor((low - _OVERHANG_M) / REGION_M), math.floor((high + _OVERHANG_M) / REGION_M)
+        regions.append(f"region_{axis} BETWEEN {first} AND {last}")
+        boxes.append(f"geom.{axis}min <= {double(high)} AND geom.{axis}max >= {double(low)}")
+    return f"((region_x IS NULL OR {' AND '.join(regions)}) AND {' AND '.join(boxes)})"
 
 
-def _as_polygon(box: Sql) -> Sql:
-    corners = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax"), ("xmin", "ymin")]
-    ring = ", ".join(record(x=f"{box}.{x}", y=f"{box}.{y}") for x, y in corners)
-    return record(
-        type="'POLYGON'", pieces=f"array(array(array({ring})))", **{edge: f"{box}.{edge}" for edge in Box._fields}
-    )
+def _framed(name: str, window: Box) -> Column:
+    """A window's name, and its rectangle as the polygon ``frame``."""
+    west, south, east, north = edges = [double(edge) for edge in window]
+    corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
+    ring = ", ".join(record(x=x, y=y) for x, y in corners)
+    frame = record(type="'POLYGON'", pieces=f"array(array(array({ring})))", **dict(zip(Box._fields, edges)))
+    return F.struct(F.lit(name).alias("window_name"), F.expr(frame).alias("frame"))
 
 
 class ShapeStore:
@@ -46,35 +46,31 @@ class ShapeStore:
         self._table = VersionedTable(spark, path)
 
     def write(self, shapes: DataFrame) -> None:
+        """Make the rows with a ``geom`` the store's content."""
+        centre = {axis: measures.centre("geom", axis) for axis in "xy"}
         is_compact = f"greatest(geom.xmax - geom.xmin, geom.ymax - geom.ymin) < {double(2 * _OVERHANG_M)}"
         regions = {
-            f"region_{axis}": f"IF({is_compact}, floor({measures.centre('geom', axis)} / {double(REGION_M)}), NULL)"
-            for axis in "xy"
+            f"region_{axis}": f"IF({is_compact}, floor({centre[axis]} / {double(REGION_M)}), NULL)" for axis in "xy"
         }
-        place = F.expr(z_order(measures.centre("geom", "x"), measures.centre("geom", "y")))
-        arranged = derive(shapes, **regions).hint("rebalance", *regions).sortWithinPartitions(*regions, place)
-        self._table.write(arranged, partition_by=list(regions))
+        by_region = derive(shapes, **regions).hint("rebalance", *regions)
+        self._table.write(
+            by_region.sortWithinPartitions(*regions, F.expr(z_order(**centre))), partition_by=list(regions)
+        )
 
     def search(self, windows: Mapping[str, Box]) -> DataFrame:
-        """The stored rows once per ``window_name`` that their shape shares a point with, and if it is ``wholly_inside``."""
-        frames = [
-            F.struct(
-                F.lit(name).alias("window_name"),
-                F.expr(record(**dict(zip(Box._fields, map(double, box))))).alias("frame"),
-            )
-            for name, box in windows.items()
-        ]
+        """The stored rows once per ``window_name`` that their shape reaches, and whether it is ``wholly_inside``."""
         near = self._table.read().where(" OR ".join(map(_may_reach, windows.values())))
-        framed = near.select("*", F.inline(F.array(*frames))).where(tiles.boxes_meet("geom", "frame"))
-        inside = (
-            "geom.xmin >= frame.xmin AND geom.xmax <= frame.xmax AND geom.ymin >= frame.ymin AND geom.ymax <= frame.ymax"
+        frames = F.array(*(_framed(name, window) for name, window in windows.items()))
+        inside = " AND ".join(f"geom.{a}min >= frame.{a}min AND geom.{a}max <= frame.{a}max" for a in "xy")
+        boxed = derive(
+            near.select("*", F.inline(frames)).where(tiles.boxes_meet("geom", "frame")), wholly_inside=inside
         )
-        view = let("outline", _as_polygon("frame"), tiles.whole("outline"))
+
         # Only a shape that sticks out of the window needs a closer look.
-        pairs = derive(
-            derive(framed, wholly_inside=inside),
-            tile=f"IF(wholly_inside, NULL, {tiles.whole('geom')})",
-            other=f"IF(wholly_inside, NULL, {view})",
-        )
-        stored = columns_except(near, "region_x", "region_y")
-        return relate(pairs).where("wholly_inside OR meets").select("window_name", *stored, "wholly_inside")
+        def if_doubtful(shape: Sql) -> Sql:
+            return f"IF(wholly_inside, NULL, {let('outline', shape, tiles.whole('outline'))})"
+
+        found = relate(
+            derive(boxed, tile=if_doubtful("geom"), other=if_doubtful("frame"))
+        ).where("wholly_inside OR meets")
+        return found.select("window_name", *columns_except(near, "region_x", "region_y"), "wholly_inside")

@@ -1,19 +1,22 @@
 """The warehouse: the tables that every job reads."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from landtally.files import Folder
 from landtally.functions.sql import Sql
+from landtally.functions.wkt import POLYGON
 from landtally.operators.frames import union_all
 from landtally.operators.shapes import readable
+from landtally.session import concurrently
 from landtally.sources.datasets import DATASETS, Dataset
 from landtally.sources.layers import load_layer
-from landtally.sources.schemas import TABLES, ZONE_NAME, SourceError, Table
+from landtally.sources.schemas import BOUNDARY_LAYERS, TABLES, ZONE_NAME, SourceError, Table
 
 # Below this much input per core, a scan has too few splits to keep all cores parsing shapes.
-_SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
+_SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 class Warehouse:
@@ -37,9 +40,10 @@ class Warehouse:
 
     def verify(self, tables: Sequence[Table] = TABLES) -> None:
         """Stop with a ``SourceError`` if a table lacks a declared column or has a row without a label."""
-        for table in tables:
-            if table.name not in self.layer_paths:
-                table.require_columns(self.spark.read.parquet(self.path(table)).columns, self.path(table))
+        stored = [table for table in tables if table.name not in self.layer_paths]
+        found = concurrently(self.spark, [partial(self.spark.read.parquet, self.path(table)) for table in stored])
+        for table, rows in zip(stored, found):
+            table.require_columns(rows.columns, self.path(table))
         unlabelled = [
             self.table(table).where("map_label IS NULL").selectExpr(f"'{table.name}' AS source_table", "objectid")
             for table in tables
@@ -55,6 +59,17 @@ class Warehouse:
         size = sum(Folder(self.spark, self.path(table)).size() for table in tables)
         return rows.repartition(cores, "objectid") if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
+    def shape_texts(self, tables: Sequence[Table]) -> DataFrame:
+        """The ``source_table``, ``objectid`` and unparsed shape of all rows of those tables that have shapes."""
+        shaped = [table for table in tables if table.kind]
+        rows = union_all(
+            self.table(table).selectExpr(
+                f"'{table.name}' AS source_table", "objectid", "shape", f"'{table.kind}' AS shape_kind"
+            )
+            for table in shaped
+        )
+        return self.spread(rows, shaped)
+
     def feature_texts(
         self, datasets: Sequence[Dataset] = DATASETS, where: Sql = "true", columns: Sequence[Sql] = ()
     ) -> DataFrame:
@@ -84,22 +99,22 @@ class Warehouse:
         """Like ``feature_texts``, but only the readable features, with ``geom``."""
         return readable(self.feature_texts(datasets, where, columns))
 
-    def zone_texts(self, *layers: tuple[Table, Sql | Column]) -> DataFrame:
-        """Rows of boundary layers, each given with a filter, as ``layer``, ``zone_id``, ``zone_name`` and text."""
+    def layered_zones(self, *layers: tuple[Table, Sql | Column]) -> DataFrame:
+        """The readable zones of boundary layers, each given with a filter: ``layer`` and what ``zones`` gives."""
         rows = union_all(
             self.table(layer)
             .where(where)
             .selectExpr(
-                f"'{layer.name}' AS layer",
-                "objectid",
-                f"{ZONE_NAME[layer.name]} AS zone_name",
-                "shape",
-                f"'{layer.kind}' AS shape_kind",
+                f"'{layer.name}' AS layer", "objectid AS zone_id", f"{ZONE_NAME[layer.name]} AS zone_name", "shape"
             )
             for layer, where in layers
         )
-        return self.spread(rows, (layer for layer, _ in layers)).withColumnRenamed("objectid", "zone_id")
+        return readable(rows, POLYGON)
 
     def zones(self, layer: Table, where: Sql | Column = "true") -> DataFrame:
         """The readable zones of one boundary layer as ``zone_id``, ``zone_name`` and ``geom``."""
-        return readable(self.zone_texts((layer, where))).drop("layer")
+        return self.layered_zones((layer, where)).drop("layer")
+
+    def all_zones(self) -> DataFrame:
+        """The readable zones of all boundary layers."""
+        return self.layered_zones(*((layer, "true") for layer in BOUNDARY_LAYERS))

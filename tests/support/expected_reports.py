@@ -132,9 +132,10 @@ def road_pairs(tables, year=2025):
             changed, awarded = line.change_timestamp4, section.award_date
             if line.retirement_date is None and by_staff(line) and (in_year(changed, year) or in_year(awarded, year)):
                 number = "" if section.amendment_id is None else section.amendment_id
+                road = section.road_section_id or ""
                 values = {
                     "map_label": section.map_label,
-                    "file_amend_section": f"{section.map_label}, Amendment {number}, Road Associated: {section.road_section_id or ''}",
+                    "file_amend_section": f"{section.map_label}, Amendment {number}, Road Associated: {road}",
                     "new_amend": "New"
                     if changed and awarded and awarded > changed.replace(microsecond=0) + GRACE
                     else "Amended",
@@ -262,8 +263,9 @@ def labels(tables, dataset, **scope) -> list[dict]:
 def _printed(tables, dataset, description, date, size, extra=""):
     return picked(
         report(tables, dataset),
-        f"""region landscape_unit map_label {extra} agency legislation {description} file_status_code file_type_code new_amend
-        {date} tenure_length_yrs {size} spatial lat_long is_iha iha_id did_engage_occur if_no_engage fn amend_date""",
+        f"""region landscape_unit map_label {extra} agency legislation {description} file_status_code
+        file_type_code new_amend {date} tenure_length_yrs {size} spatial lat_long is_iha iha_id
+        did_engage_occur if_no_engage fn amend_date""",
     )
 
 

@@ -90,7 +90,7 @@ class Nearby:
 
 
 class Tables:
-    """The rows of a warehouse folder. A row with a shape also has ``geom``, and a feature its ``dataset`` and ``district``."""
+    """The rows of a warehouse folder. A row with a shape also has ``geom``, ``dataset`` and ``district``."""
 
     def __init__(self, folder: str):
         self.folder = folder
