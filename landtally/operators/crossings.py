@@ -10,7 +10,7 @@ from landtally.operators.frames import columns_except, derive, derive_once
 from landtally.operators.loops import Loop
 from landtally.operators.shapes import CELL, EARTH, cells_between
 from landtally.operators.spatial_join import pair_tiles
-from landtally.workspace import checkpoint
+from landtally.workspace import checkpoint_all
 
 SIDE_CELL_M = 256.0
 
@@ -106,7 +106,7 @@ def line_crossings(left: DataFrame, right: DataFrame) -> DataFrame:
     Gives the columns of both, ``left_side`` and ``right_side`` (numbered from 1 in the order of the
     text), the crossing's ``x`` and ``y`` and the smaller ``angle_degrees``.
     """
-    pairs = pair_tiles(checkpoint(_sides_by_cell(left, "tile")), checkpoint(_sides_by_cell(right, "other")))
+    pairs = pair_tiles(*checkpoint_all(_sides_by_cell(left, "tile"), _sides_by_cell(right, "other")))
     crossed = pairs.where(sides.cross_properly("tile", "other"))
     located = derive(
         crossed,

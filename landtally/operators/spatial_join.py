@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from landtally.batches.refine import relate_tiles
 from landtally.functions import tiles
-from landtally.functions.sql import Sql
+from landtally.functions.sql import Sql, double
 from landtally.limits import BROADCAST_BYTES, CROWDED_CELL_ROWS
 from landtally.operators.frames import columns_except, derive, named, union_all
 from landtally.operators.shapes import CELL, Box, tile_shapes
-from landtally.operators.skew import salt_sides, task_count
-from landtally.workspace import checkpoint, checkpoint_measured
+from landtally.operators.skew import lookup_join, salt_sides, task_count
+from landtally.workspace import checkpoint, checkpoint_all, checkpoint_measured
 
 # Cell sides in metres. Powers of two keep cell edges exact and nest the finer grid in the coarser.
 ZONE_CELL_M = 16384.0
@@ -33,50 +33,58 @@ _RELATION_TYPE = (
 )
 
 
-def _crowded_cells(left: DataFrame, right: DataFrame) -> DataFrame | None:
-    """Cells that would yield too many pairs, each with a finer ``pitch`` and the salts it needs.
+def _cell_loads(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Per cell, its rows on each side, a finer ``pitch`` for it, and about how many ``patches`` that fills.
 
-    The pitch is the root mean square of the box sizes in the cell, which keeps the number of rows
-    within a small multiple however mixed the sizes are. Boxes that lie on top of each other cannot
-    be separated by any grid, so each side is salted as well.
+    The pitch is twice the root mean square of the box sizes, which keeps the rows that patching adds
+    within a small multiple however mixed the sizes are.
     """
-    spark = left.sparkSession
-    limit = CROWDED_CELL_ROWS.of(spark)
     boxes = union_all(
-        rows.selectExpr(
-            *CELL, f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin) AS span", f"{flag} AS is_left"
-        )
-        for rows, box, flag in ((left, "tile", "true"), (right, "other", "false"))
+        rows.selectExpr(*CELL, f"{is_left} AS is_left", *(f"{box}.{edge}" for edge in Box._fields))
+        for rows, box, is_left in ((left, "tile", True), (right, "other", False))
     )
-    loads = boxes.groupBy(*CELL).agg(
+    pitch = "greatest(2 * sqrt(avg(power(greatest(xmax - xmin, ymax - ymin), 2))), 0.01D)"
+    return boxes.groupBy(*CELL).agg(
         *named(
             lefts="double(count_if(is_left))",
             rights="double(count_if(NOT is_left))",
-            pitch="greatest(2 * sqrt(avg(span * span)), 0.01D)",
+            pitch=pitch,
+            patches=f"(1 + stddev_pop(xmin) / {pitch}) * (1 + stddev_pop(ymin) / {pitch})",
         )
     )
-    shares = f"int(least(ceil(lefts * rights / {limit**3}), {4 * task_count(left)}))"
+
+
+def _crowded_cells(left: DataFrame, right: DataFrame) -> DataFrame | None:
+    """The cells with too many rows or pairs, each with its ``pitch`` and the salts for either side.
+
+    Boxes that lie on top of each other cannot be separated by any grid. The larger side is therefore
+    salted until no key has more than a fair share of all the pairs. A cell that is empty on one side
+    gets no salts at all.
+    """
+    spark = left.sparkSession
+    limit = CROWDED_CELL_ROWS.of(spark)
     crowded, measured = checkpoint_measured(
-        loads.where(f"lefts * rights > {limit**2} OR lefts + rights > {limit**2}").selectExpr(
-            *CELL,
-            "pitch",
-            f"IF(lefts >= rights, {shares}, 1) AS left_salts",
-            f"IF(lefts >= rights, 1, {shares}) AS right_salts",
-        ),
+        _cell_loads(left, right).where(f"greatest(lefts * rights, lefts + rights) > {limit**2}"),
         cells="count(*)",
+        pairs="sum(lefts * rights / patches)",
     )
     if measured["cells"] == 0:
         return None
+    fair_share = max(limit**2, measured["pairs"] / (4 * task_count(left)))
+    salts = f"int(ceil(lefts * rights / power(patches, 2) / {double(fair_share)}))"
+    planned = crowded.selectExpr(
+        *CELL,
+        "pitch",
+        f"IF(lefts >= rights, {salts}, 1) AS left_salts",
+        f"IF(lefts >= rights, 1, {salts}) AS right_salts",
+    )
     fits = measured["cells"] * _CROWDED_CELL_BYTES <= BROADCAST_BYTES.of(spark)
-    return F.broadcast(crowded) if fits else crowded.hint("merge")
+    return F.broadcast(planned) if fits else planned.hint("merge")
 
 
 def _into_patches(rows: DataFrame, crowded: DataFrame, box: str) -> DataFrame:
-    """Repeat each row of a crowded cell for the patches, ``pitch`` wide, that its box reaches.
-
-    A cell without rows on one of the sides has no salts, and is left out because it has no pairs.
-    """
-    rows = rows.join(crowded, CELL, "left").fillna({"left_salts": 1, "right_salts": 1})
+    """Repeat each row of a crowded cell for the patches, ``pitch`` wide, that its box reaches."""
+    rows = lookup_join(rows, crowded, CELL, "left").fillna({"left_salts": 1, "right_salts": 1})
     rows = rows.where("left_salts > 0 AND right_salts > 0")
     for axis in "xy":
         patches = f"sequence(floor({box}.{axis}min / pitch), floor({box}.{axis}max / pitch))"
@@ -111,12 +119,10 @@ def pair_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def pair_shapes(left: DataFrame, right: DataFrame, cell_size: float = FEATURE_CELL_M, reach: float = 0.0) -> DataFrame:
-    """Tile pairs of two large tables of shapes, for all shapes that come within ``reach`` of each other."""
-    return pair_tiles(
-        checkpoint(tile_shapes(left, cell_size)),
-        checkpoint(tile_shapes(right, cell_size, reach=reach).withColumnRenamed("tile", "other")),
-    )
+def pair_shapes(left: DataFrame, right: DataFrame, cell_size: float = FEATURE_CELL_M) -> DataFrame:
+    """Tile pairs of two large tables of shapes."""
+    tiled = tile_shapes(left, cell_size), tile_shapes(right, cell_size).withColumnRenamed("tile", "other")
+    return pair_tiles(*checkpoint_all(*tiled))
 
 
 def pair_columns(pairs: DataFrame) -> list[str]:

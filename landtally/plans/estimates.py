@@ -59,19 +59,14 @@ def approx_block_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _busiest_files(warehouse: Warehouse, table: Table, share: float) -> DataFrame:
-    files = warehouse.table(table).select("forest_file_id").where("forest_file_id IS NOT NULL")
-    suspects = files.freqItems(["forest_file_id"], share / 2).first()[0]
-    counted = files.groupBy(
-        F.when(F.col("forest_file_id").isin(suspects), F.col("forest_file_id")).alias("forest_file_id")
+def _suspect_counts(warehouse: Warehouse, table: Table, share: float) -> DataFrame:
+    """The rows of each file that may hold ``share`` of a log, and under a null id those of all other files."""
+    file = F.col("forest_file_id")
+    files = warehouse.table(table).select(file).where(file.isNotNull())
+    suspects = files.freqItems(["forest_file_id"], share).first()[0]
+    return files.groupBy(
+        F.lit(table.name).alias("source_table"), F.when(file.isin(suspects), file).alias("file")
     ).count()
-    totalled = counted.selectExpr(
-        f"'{table.name}' AS source_table",
-        "forest_file_id",
-        "count AS rows_estimate",
-        "sum(count) OVER () AS total_rows",
-    )
-    return totalled.where(f"forest_file_id IS NOT NULL AND rows_estimate >= total_rows * {double(0.75 * share)}")
 
 
 def approx_busiest_files(spark: SparkSession, folder: str, *, share: float = 0.002) -> DataFrame:
@@ -81,4 +76,13 @@ def approx_busiest_files(spark: SparkSession, folder: str, *, share: float = 0.0
     down to three quarters of the share may be listed as well.
     """
     warehouse = Warehouse(spark, folder)
-    return union_all(_busiest_files(warehouse, table, share) for table in (HARVEST_AMEND, ROAD_LINES))
+    return (
+        union_all(_suspect_counts(warehouse, table, share / 2) for table in (HARVEST_AMEND, ROAD_LINES))
+        .selectExpr(
+            "source_table",
+            "file AS forest_file_id",
+            "count AS rows_estimate",
+            "sum(count) OVER (PARTITION BY source_table) AS total_rows",
+        )
+        .where(f"forest_file_id IS NOT NULL AND rows_estimate >= total_rows * {double(0.75 * share)}")
+    )

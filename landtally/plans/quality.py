@@ -12,7 +12,7 @@ from landtally.operators.skew import pair_join
 from landtally.sources import schemas
 from landtally.sources.datasets import DATASETS, ROADS, TRAILS, Dataset
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint
+from landtally.workspace import checkpoint_all
 
 # Tables whose label is not a ``map_label`` column.
 _LABELS = {
@@ -154,13 +154,12 @@ def road_line_section_offset(spark: SparkSession, folder: str, *, displaced_beyo
     )
     lines = readable(warehouse.spread(in_use, [schemas.ROAD_LINES]), schemas.ROAD_LINES.kind)
     sections = warehouse.features([ROADS], rules.ACTIVE)
-    pairs = pair_join(
-        checkpoint(lines.withColumnRenamed("objectid", "line_objectid")),
-        checkpoint(sections.selectExpr("objectid AS section_objectid", "map_label", "geom AS other_geom")),
-        ["map_label"],
+    lines, sections = checkpoint_all(
+        lines.withColumnRenamed("objectid", "line_objectid"),
+        sections.selectExpr("objectid AS section_objectid", "map_label", "geom AS other_geom"),
     )
     return (
-        greatest_offset(pairs)
+        greatest_offset(pair_join(lines, sections, ["map_label"]))
         .selectExpr("line_objectid", "section_objectid", "map_label", "round(`offset`, 2) AS offset_m")
         .selectExpr("*", f"offset_m > {double(displaced_beyond_m)} AS displaced")
     )

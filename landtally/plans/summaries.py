@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.operators.frames import literal_rows, named, union_all
+from landtally.operators.frames import derive, literal_rows, named, union_all
 from landtally.operators.sampling import stratified_sample
 from landtally.reports.builder import Reports
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, ReportOptions, Scope
@@ -18,28 +18,24 @@ def report_summary_rollup(
 
     Equal road rows count once. The grand total is there even if nothing is reported.
     """
-    rows = Reports(
-        Warehouse(spark, folder), Scope((year,), organisation, ReportOptions(distinct_road_rows=True))
-    ).rows()
+    scope = Scope((year,), organisation, ReportOptions(distinct_road_rows=True))
     groups = ["dataset", "region", "new_amend"]
+    levels = derive(
+        Reports(Warehouse(spark, folder), scope, with_nations=False).rows(),
+        summary_level=f"explode(sequence(0, {len(groups)}))",
+    )
+    shown = {name: f"IF(summary_level >= {level}, {name}, NULL)" for level, name in enumerate(groups, start=1)}
     totals = {
         "report_rows": "count(*)",
-        "labels": "count(DISTINCT label)",
-        "iha_labels": "count(DISTINCT label) FILTER (WHERE is_iha = 'YES')",
+        "labels": "1L",
+        "iha_labels": "max(bigint(is_iha = 'YES'))",
         "area_ha": "sum(area_ha)",
         "length_km": "sum(coalesce(road_section_length_km, length_km))",
     }
-    rolled = (
-        rows.selectExpr("*", "struct(dataset, map_label) AS label")
-        .rollup(*groups)
-        .agg(*named(summary_level=f"{len(groups)} - bit_count(grouping_id())", **totals))
-    )
+    per_label = levels.groupBy("map_label", "summary_level", *named(home="dataset", **shown)).agg(*named(**totals))
     nothing = literal_rows(spark, [{"summary_level": "0", "report_rows": "0L", "labels": "0L", "iha_labels": "0L"}])
-    return (
-        union_all([rolled, nothing])
-        .groupBy("summary_level", *groups)
-        .agg(*named(**{name: f"sum({name})" for name in totals}))
-    )
+    sums = named(**{name: f"sum({name})" for name in totals})
+    return union_all([per_label, nothing]).groupBy("summary_level", *groups).agg(*sums)
 
 
 def year_over_year_changes(

@@ -5,25 +5,31 @@ executor never loses an intermediate result.
 """
 
 import tempfile
+import threading
 import uuid
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.limits import BROADCAST_BYTES
+from landtally.session import concurrently
+
+_CHOOSING_FOLDER = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="landtally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="landtally-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -38,6 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, [partial(checkpoint, frame) for frame in frames])
+
+
 def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate SQL ``aggregates`` over them in the same pass."""
     observation = Observation()
