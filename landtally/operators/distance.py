@@ -38,26 +38,27 @@ def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
 def greatest_offset(pairs: DataFrame) -> DataFrame:
     """Replace ``geom`` and ``other_geom`` by ``offset``: the furthest that a point of one is from the other's sides.
 
-    This is the Hausdorff distance taken at the written points. Points that both shapes have are at
-    distance 0 and are not measured; one always is, so that equal shapes keep their row.
+    This is the Hausdorff distance taken at the written points. A point's distance to its twin, the
+    point as far along the other shape, is a bound that rules out most sides at a glance.
     """
     keys = columns_except(pairs, "geom", "other_geom")
-
-    def away(start: str, goal: str) -> str:
-        unshared = (
-            f"zip_with({measures.points(start)}, {measures.points(goal)}, (own, twin) -> IF(own = twin, NULL, own))"
-        )
-        return record(points=f"array_prepend({unshared}, {start}.pieces[0][0][0])", sides=sides.of_shape(goal))
-
-    dealt = pairs.repartition(task_count(pairs), *keys)
-    ways = dealt.selectExpr(
-        *keys, f"posexplode(array({away('geom', 'other_geom')}, {away('other_geom', 'geom')})) AS (way, leg)"
+    legs = [
+        record(points=measures.points(start), goal=sides.of_shape(goal))
+        for start, goal in (("geom", "other_geom"), ("other_geom", "geom"))
+    ]
+    points = (
+        pairs.repartition(task_count(pairs), *keys)
+        .selectExpr(*keys, f"posexplode(array({', '.join(legs)})) AS (way, leg)")
+        .selectExpr(*keys, "way", "leg.goal", "size(leg.points) AS points", "posexplode(leg.points) AS (number, point)")
     )
-    points = ways.selectExpr(*keys, "way", "leg.sides AS goal", "posexplode(leg.points) AS (number, point)")
+    box = [f"point.{axis} {sign} bound.metres" for sign in "-+" for axis in "xy"]
     gaps = (
-        Loop(points.where("point IS NOT NULL"))
+        Loop(points)
         .unpack("point", ("x", "y"))
+        .let("twin", "goal[int(number / points * size(goal))]", sides.FIELDS)
+        .let("bound", record(metres="abs(twin.x1 - point.x) + abs(twin.y1 - point.y) + 1"), ["metres"])
         .each("side", "goal", sides.FIELDS)
+        .where(sides.in_box("side", *box))
         .select(*keys, "way", "number", squared=sides.squared_distance("side", "point.x", "point.y"))
     )
     nearest = gaps.groupBy(*keys, "way", "number").agg(*named(squared="min(squared)"))

@@ -42,6 +42,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Sql]]) -> Data
     return spark.sql(f"SELECT inline(array({', '.join(record(**row) for row in rows)}))")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that costs no task to read."""
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return spark.sql("SELECT 0 WHERE false").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

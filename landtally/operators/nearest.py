@@ -16,7 +16,7 @@ from landtally.functions.projection import z_order
 from landtally.functions.sql import double, let, record
 from landtally.limits import BROADCAST_BYTES
 from landtally.operators.distance import separation
-from landtally.operators.frames import derive, derive_once, named
+from landtally.operators.frames import derive, derive_once, named, no_rows
 from landtally.operators.skew import lookup_join, task_count
 from landtally.workspace import checkpoint
 
@@ -85,7 +85,7 @@ def _candidates(probes: DataFrame, targets: DataFrame, slack: float) -> DataFram
     leaves, leaf_count = _ranked_leaves(targets)
     boxes = _piece_boxes(probes, "probe", "probe_").repartition(task_count(probes), "probe")
     if leaf_count == 0:
-        return boxes.selectExpr("probe", "bigint(NULL) AS target").where("false")
+        return no_rows(probes.sparkSession, "probe bigint, target bigint")
 
     span = 1
     while span * _FAN_OUT < leaf_count:

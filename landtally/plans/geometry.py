@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.functions import measures, sides, wkt
-from landtally.functions.sql import let, record
+from landtally.functions.sql import Sql, let
 from landtally.operators.crossings import self_crossings
 from landtally.operators.frames import derive, named
 from landtally.operators.rebuild import repair
@@ -31,10 +31,8 @@ def shape_ingest(spark: SparkSession, folder: str, *, output: str | None = None)
         shape="IF(geom IS NULL, shape, NULL)",
         part="IF(geom IS NULL, 'rejects', 'geometry')",
     )
-    stored = VersionedTable(spark, output or new_folder(spark, "shapes")).write(
-        parsed, partition_by=["part"], srid=SRID
-    )
-    return stored.selectExpr(
+    table = VersionedTable(spark, output or new_folder(spark, "shapes"))
+    return table.write(parsed, partition_by=["part"], srid=SRID).selectExpr(
         "source_table",
         "objectid",
         "outcome",
@@ -87,24 +85,21 @@ def crossed_polygon_repair(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _outline_fingerprint(geom: Sql) -> Sql:
+    """A 128-bit hash of a shape's set of sides, regardless of their order and direction."""
+    with_length = f"filter({sides.of_shape(geom)}, s -> {sides.has_length('s')})"
+    listed = f"sort_array(transform({with_length}, s -> {sides.undirected('s')}))"
+    distinct = let("listed", listed, "filter(listed, (s, place) -> place = 0 OR s != listed[place - 1])")
+    return let("side_set", distinct, "struct(xxhash64(1, side_set), xxhash64(2, reverse(side_set)))")
+
+
 def duplicate_outlines(spark: SparkSession, folder: str) -> DataFrame:
     """Polygons entered more than once in a dataset, whatever their label, spelling, starting point or direction.
 
-    Outlines are compared by their box and a 128-bit hash of their set of sides, so only that is shuffled.
+    Outlines are compared by fingerprint, so no shape is shuffled.
     """
-    undirected = (
-        f"transform(filter({sides.of_shape('geom')}, s -> {sides.has_length('s')}), s -> {sides.undirected('s')})"
-    )
-    side_set = let(
-        "listed", f"sort_array({undirected})", "filter(listed, (s, place) -> place = 0 OR s != listed[place - 1])"
-    )
-    fingerprint = let(
-        "side_set",
-        side_set,
-        record(first="xxhash64(1, side_set)", second="xxhash64(2, reverse(side_set))", x="geom.xmin", y="geom.ymin"),
-    )
     polygons = Warehouse(spark, folder).features(POLYGON_DATASETS)
-    outlines = checkpoint(polygons.selectExpr(*_FEATURE, "map_label", f"{fingerprint} AS outline"))
+    outlines = checkpoint(polygons.selectExpr(*_FEATURE, "map_label", f"{_outline_fingerprint('geom')} AS outline"))
     groups = (
         outlines.groupBy("dataset", "outline")
         .agg(*named(group_id="min(objectid)", group_rows="count(*)", group_labels="count(DISTINCT map_label)"))

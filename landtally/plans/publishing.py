@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.files import Folder
-from landtally.operators.frames import derive, named, union_all
+from landtally.operators.frames import derive, named, no_rows, union_all
 from landtally.reports import layout
 from landtally.reports.builder import Reports
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, Scope
@@ -42,8 +42,9 @@ class ReportArchive:
 
     def catalogue(self) -> DataFrame:
         """One row per edition found in the archive, with its size and range of labels."""
-        layout_ddl = "report_year int, dataset string, edition int, map_label string, new_amend string"
-        parts = [self._spark.createDataFrame([], layout_ddl).limit(0)]
+        parts = [
+            no_rows(self._spark, "report_year int, dataset string, edition int, map_label string, new_amend string")
+        ]
         for year in map(int, filter(str.isdigit, Folder(self._spark, self._path).names())):
             for dataset in DATASETS:
                 table = self.editions_of(year, dataset)

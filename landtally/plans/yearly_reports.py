@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.functions.projection import WEB_MERCATOR
-from landtally.operators.frames import derive, union_all
+from landtally.operators.frames import derive, no_rows, union_all
 from landtally.reports.builder import Reports
 from landtally.reports.outputs import YearOutputs, counted_labels
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, STANDARD_RULES, ReportOptions, Scope
@@ -78,7 +78,7 @@ def map_features_export(
         if counts[dataset.name]:
             return derive(outputs.write_map(dataset, labels, srid), dataset=f"'{dataset.name}'")
         outputs.map(dataset).clear()
-        return labels.selectExpr("string(NULL) AS value", "dataset").where("false")
+        return no_rows(spark, "value string, dataset string")
 
     bounds = [
         f"array_{end}(transform(positions, position -> position[{place}])) AS {axis}{end}"

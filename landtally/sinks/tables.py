@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from landtally.files import Folder
 from landtally.functions.sql import Sql
-from landtally.operators.frames import derive, union_all
+from landtally.operators.frames import derive, no_rows, union_all
 
 
 def folder_name(text: Sql, if_null: str = "unnamed") -> Sql:
@@ -63,7 +63,7 @@ class VersionedTable:
         schema = StructType.fromJson(note["schema"])
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.format(self.file_format).schema(schema).load(paths).select(*schema.names)
 
     def has_files(self) -> bool:
