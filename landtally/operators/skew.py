@@ -7,6 +7,7 @@ them first, which reads their input twice: checkpoint an input that is costly to
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from landtally.functions.sql import Sql
 from landtally.limits import HOT_KEY_ROWS
 from landtally.operators.frames import derive, named
+from landtally.session import concurrently
 
 # A key outside the hottest few hundred holds under half a percent of the rows and joins as usual.
 _HOTTEST_KEYS = 256
@@ -68,7 +70,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
 def pair_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side or on both."""
-    left_salts, right_salts = salts_per_key(left, keys), salts_per_key(right, keys)
+    left_salts, right_salts = concurrently(
+        left.sparkSession, [partial(salts_per_key, side, keys) for side in (left, right)]
+    )
     salted = []
     if left_salts:
         left, right = salt_sides(left, right, left_salts, "left_salt")

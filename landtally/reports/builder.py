@@ -9,8 +9,8 @@ from landtally.operators.frames import union_all
 from landtally.reports import labels
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
-from landtally.reports.roads import RoadReport
-from landtally.reports.scope import Scope
+from landtally.reports.roads import RoadReport, road_candidates
+from landtally.reports.scope import ReportOptions, Scope
 from landtally.session import concurrently
 from landtally.sources.datasets import DATASETS, ROADS, Dataset
 from landtally.sources.schemas import BOUNDARY_LAYERS, NATION_AREAS
@@ -18,13 +18,16 @@ from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint
 
 
+def _stacked_candidates(warehouse: Warehouse, scope: Scope, datasets: Sequence[Dataset]) -> DataFrame:
+    stacked = union_all(candidates(warehouse, dataset, scope) for dataset in datasets)
+    return warehouse.spread(stacked, [dataset.table for dataset in datasets])
+
+
 class _CollapsedReports:
     """The reports that have one row per label, for all their datasets and years in one pass."""
 
-    def __init__(self, warehouse: Warehouse, boundaries: Boundaries, scope: Scope, datasets: Sequence[Dataset]):
-        stacked = union_all(candidates(warehouse, dataset, scope) for dataset in datasets)
-        summaries = labels.summarise(warehouse.spread(stacked, [dataset.table for dataset in datasets]), boundaries)
-        self._rows = labels.report_rows(checkpoint(summaries), scope.options)
+    def __init__(self, selected: DataFrame, boundaries: Boundaries, options: ReportOptions):
+        self._rows = labels.report_rows(checkpoint(labels.summarise(selected, boundaries)), options)
 
     def labels(self) -> DataFrame:
         return self._rows
@@ -45,11 +48,20 @@ class Reports:
         self, warehouse: Warehouse, scope: Scope, datasets: Sequence[Dataset] = DATASETS, with_nations: bool = True
     ):
         layers = [layer for layer in BOUNDARY_LAYERS if with_nations or layer != NATION_AREAS]
-        inputs = warehouse, Boundaries(warehouse, scope.organisation, layers), scope
-        builders = [partial(RoadReport, *inputs, year) for year in scope.years if ROADS in datasets]
+        selections = [
+            (RoadReport, partial(road_candidates, warehouse, scope, year)) for year in scope.years if ROADS in datasets
+        ]
         if others := [dataset for dataset in datasets if dataset != ROADS]:
-            builders.append(partial(_CollapsedReports, *inputs, others))
-        self._parts = concurrently(warehouse.spark, builders)
+            selections.append((_CollapsedReports, partial(_stacked_candidates, warehouse, scope, others)))
+        report_types, selectors = zip(*selections)
+
+        spark = warehouse.spark
+        boundaries, *selected = concurrently(
+            spark, [partial(Boundaries, warehouse, scope.organisation, layers), *selectors]
+        )
+        self._parts = concurrently(
+            spark, [partial(build, rows, boundaries, scope.options) for build, rows in zip(report_types, selected)]
+        )
 
     def labels(self) -> DataFrame:
         """One row per label, with the ``objectid`` of the shape that stands for it; for roads, that of a line."""

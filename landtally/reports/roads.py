@@ -17,7 +17,7 @@ from landtally.operators.skew import lookup_join, pair_join
 from landtally.reports import layout
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import ROAD_SECTION_VALUES, current_road_lines
-from landtally.reports.scope import Scope
+from landtally.reports.scope import ReportOptions, Scope
 from landtally.sources.datasets import ROADS
 from landtally.sources.schemas import ROAD_LINES, ROAD_SECTIONS
 from landtally.sources.warehouse import Warehouse
@@ -33,7 +33,6 @@ _OF_SECTION = [
     "file_type_code",
     *ROAD_SECTION_VALUES,
 ]
-_IS_TAKEN = "is_changed OR is_awarded"
 
 
 def unit_mentions(located_sections: DataFrame, boundaries: Boundaries) -> DataFrame:
@@ -42,7 +41,7 @@ def unit_mentions(located_sections: DataFrame, boundaries: Boundaries) -> DataFr
     return bag_per_key(by_unit.join(boundaries.unit_contacts, "unit_id"), _ROAD, "unit_name", times="areas")
 
 
-def _candidates(warehouse: Warehouse, scope: Scope, year: int) -> DataFrame:
+def road_candidates(warehouse: Warehouse, scope: Scope, year: int) -> DataFrame:
     """The lines that have a pair in the year, stacked on all sections of their labels, whatever their status."""
     lines = derive(
         current_road_lines(warehouse.table(ROAD_LINES)),
@@ -65,7 +64,7 @@ def _candidates(warehouse: Warehouse, scope: Scope, year: int) -> DataFrame:
     )
     in_play = stacked.groupBy("map_label").agg(*states).where("has_both AND (has_change OR has_award)")
     paired = lookup_join(stacked, in_play, ["map_label"]).where("role != 'line' OR is_changed OR has_award")
-    return warehouse.spread(paired.select(*stacked.columns), [ROAD_LINES, ROAD_SECTIONS])
+    return warehouse.spread(paired.selectExpr(*stacked.columns, f"{year} AS report_year"), [ROAD_LINES, ROAD_SECTIONS])
 
 
 def _road_tags(lines: DataFrame, sections: DataFrame, boundaries: Boundaries) -> DataFrame:
@@ -89,44 +88,49 @@ def _road_tags(lines: DataFrame, sections: DataFrame, boundaries: Boundaries) ->
     return tags.selectExpr(*_ROAD, "first_line", "nations", "all_nations", ids, "bag")
 
 
+def _classified(pairs: DataFrame) -> DataFrame:
+    """The pairs that count in the year, with ``new_amend`` in place of their dates."""
+    taken = derive(
+        pairs.where("is_changed OR is_awarded"), new_amend=rules.road_class("award_date", "change_timestamp4")
+    )
+    return taken.drop("is_changed", "change_timestamp4", "is_awarded", "award_date")
+
+
 class RoadReport:
-    """One year's road report. Building it locates the lines and sections that can appear in it."""
+    """One year's road report, from its ``road_candidates``. Building it locates them."""
 
-    def __init__(self, warehouse: Warehouse, boundaries: Boundaries, scope: Scope, year: int):
-        self._options, self._year = scope.options, year
-        located = checkpoint(boundaries.locate(with_geometry(_candidates(warehouse, scope, year), LINE).drop("shape")))
+    def __init__(self, selected: DataFrame, boundaries: Boundaries, options: ReportOptions):
+        self._options = options
+        located = checkpoint(boundaries.locate(with_geometry(selected, LINE).drop("shape")))
         on_land = derive(located.where("role = 'line'"), organisation="explode(array_distinct(land))")
         self._lines = on_land.selectExpr(
             *_ROAD, *_OF_LINE, "size(filter(land, name -> name = organisation)) AS areas_met"
         )
         sections = located.where("role = 'active section'").selectExpr(
-            "map_label", "objectid AS section_objectid", *_OF_SECTION, "size(harvest_areas) AS harvest_areas_met"
+            "map_label",
+            "report_year",
+            "objectid AS section_objectid",
+            *_OF_SECTION,
+            "size(harvest_areas) AS harvest_areas_met",
         )
         tags = _road_tags(on_land, located.where("role != 'line'"), boundaries)
         self._sections = checkpoint(lookup_join(sections, tags, ["map_label"]))
 
-    def _printed(self, pairs: DataFrame) -> DataFrame:
-        values = derive(
-            pairs,
-            dataset=f"'{ROADS.name}'",
-            report_year=str(self._year),
-            new_amend=rules.road_class("award_date", "change_timestamp4"),
-            landscape_unit=rules.road_unit_text("bag"),
-        )
-        dates = ("is_changed", "change_timestamp4", "is_awarded", "award_date")
-        return layout.complete(values.drop(*dates, "bag", "section_objectid", "harvest_areas_met"), self._options)
+    def _printed(self, classified: DataFrame) -> DataFrame:
+        values = derive(classified, dataset=f"'{ROADS.name}'", landscape_unit=rules.road_unit_text("bag"))
+        return layout.complete(values.drop("bag"), self._options)
 
     def labels(self) -> DataFrame:
         """One row per label: that of its first line with the first section that the line is paired with."""
-        pairs = self._sections.selectExpr("* EXCEPT (first_line)", "first_line.*").where(_IS_TAKEN)
-        return self._printed(first_per_key(pairs, _ROAD, "section_objectid"))
+        pairs = _classified(self._sections.selectExpr("* EXCEPT (first_line, harvest_areas_met)", "first_line.*"))
+        return self._printed(first_per_key(pairs, _ROAD, "section_objectid").drop("section_objectid"))
 
     def rows(self) -> DataFrame:
         """Every pair, once per consultation area that its line meets and harvest area that its section meets."""
-        lines, sections = self._lines, self._sections.drop("first_line")
+        lines, sections = self._lines, self._sections.drop("first_line", "section_objectid")
         if self._options.distinct_road_rows:
-            lines, sections = lines.drop("areas_met"), sections.drop("section_objectid", "harvest_areas_met")
-            return self._printed(pair_join(lines.distinct(), sections.distinct(), _ROAD).where(_IS_TAKEN)).distinct()
-        pairs = pair_join(lines, sections, _ROAD).where(_IS_TAKEN)
-        repeated = derive(pairs, copy="explode(sequence(1, areas_met * greatest(harvest_areas_met, 1)))")
-        return self._printed(repeated.drop("copy", "areas_met"))
+            pairs = pair_join(lines.drop("areas_met").distinct(), sections.drop("harvest_areas_met").distinct(), _ROAD)
+            return self._printed(_classified(pairs).distinct())
+        copies = "explode(sequence(1, areas_met * greatest(harvest_areas_met, 1)))"
+        repeated = derive(_classified(pair_join(lines, sections, _ROAD)), copy=copies)
+        return self._printed(repeated.drop("copy", "areas_met", "harvest_areas_met"))
