@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 from landtally.batches.ragged import as_structs, counts_of, fields, firsts, owners, ranges
+from landtally.batches.side_tree import SideTree
 from landtally.functions.measures import LEAST_MEASURE
 from landtally.functions.sides import COORDINATE_NOISE_M
 
-_COMPARISONS_PER_STEP = 250_000
+_COMPARISONS_PER_STEP = 32_000
 
 # Ground is probed this far beside a side.
 _BESIDE_M = 1e-8
@@ -47,7 +48,7 @@ class _Tiles:
         )
         self.corner, self.box = np.array(edges[:2]), np.array(edges[2:])
 
-    def against(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _against(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each position in ``rows`` with each side of that row's tile, a bounded number at a time."""
         counts, first = self.side_counts[rows], firsts(self.side_counts)[rows]
         steps = np.flatnonzero(np.diff(np.cumsum(counts) // _COMPARISONS_PER_STEP)) + 1
@@ -58,11 +59,11 @@ class _Tiles:
     def locate(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each point is inside its row's polygon by the even-odd rule, and whether it is on a side."""
         crossings, on_side = self.base[rows].astype(float), np.zeros(len(rows), dtype=bool)
-        for point, side in self.against(rows):
-            (x1, y1, x2, y2), px, south = self.sides[:, side], x[point], self.corner[1, rows[point]]
+        for point, side in self._against(rows):
+            (x1, y1, x2, y2), px, south = self.sides.take(side, axis=1), x[point], self.corner[1, rows[point]]
             turns = ((x1 <= px) & (y1 < south)) != ((x2 <= px) & (y2 < south))
             beneath = np.flatnonzero((np.minimum(x1, x2) <= px) & (px <= np.maximum(x1, x2)))
-            edge, px, py = self.sides[:, side[beneath]], px[beneath], y[point[beneath]]
+            edge, px, py = self.sides.take(side[beneath], axis=1), px[beneath], y[point[beneath]]
             turns[beneath] ^= ((edge[0] <= px) != (edge[2] <= px)) & ((_cross(edge, px, py) > 0) == (edge[0] < edge[2]))
             crossings += np.bincount(point[turns], minlength=len(rows))
             on_side[point[beneath][(_turn(edge, px, py) == 0) & _boxes_meet(edge, np.array([px, py, px, py]))]] = True
@@ -72,10 +73,12 @@ class _Tiles:
 def _contacts(ours: _Tiles, theirs: _Tiles) -> np.ndarray:
     """The numbers of our and of their sides that share a point, as two rows."""
     near, found = np.flatnonzero(_boxes_meet(theirs.sides, ours.box[:, theirs.side_row])), []
-    for item, side in ours.against(theirs.side_row[near]):
-        close = _boxes_meet(ours.sides[:, side], theirs.sides[:, near[item]])
-        pairs = np.array([side[close], near[item[close]]])
-        a, b = ours.sides[:, pairs[0]], theirs.sides[:, pairs[1]]
+    tree, queries = SideTree(ours.sides, ours.side_counts), theirs.sides.take(near, axis=1)
+    for query, side in tree.search(
+        theirs.side_row[near], lambda query, boxes, _: _boxes_meet(queries.take(query, axis=1), boxes)
+    ):
+        pairs = np.array([side, near[query]])
+        a, b = ours.sides.take(pairs[0], axis=1), theirs.sides.take(pairs[1], axis=1)
         found.append(pairs[:, (_turn(a, *b[:2]) * _turn(a, *b[2:]) <= 0) & (_turn(b, *a[:2]) * _turn(b, *a[2:]) <= 0)])
     return np.hstack(found)
 
@@ -85,8 +88,8 @@ def _along_contacts(ours: _Tiles, theirs: _Tiles, contacts: np.ndarray) -> tuple
 
     Each side is cut where their sides and the cell's edges meet it, and judged at the middle of each bit.
     """
-    a, b, row = ours.sides[:, contacts[0]], theirs.sides[:, contacts[1]], ours.side_row[contacts[0]]
-    step, corner = a[2:] - a[:2], ours.corner[:, row]
+    a, b, row = ours.sides.take(contacts[0], axis=1), theirs.sides.take(contacts[1], axis=1), ours.side_row[contacts[0]]
+    step, corner = a[2:] - a[:2], ours.corner.take(row, axis=1)
     feet = [((end - a[:2]) * step).sum(axis=0) / (step**2).sum(axis=0) for end in (a[:2], a[2:], b[:2], b[2:])]
     crossing = _cross(b, *a[:2]) / (_cross(b, *a[:2]) - _cross(b, *a[2:]))
     shares = np.vstack([*feet, crossing, (corner - a[:2]) / step, (corner + ours.size[row] - a[:2]) / step])
@@ -96,7 +99,7 @@ def _along_contacts(ours: _Tiles, theirs: _Tiles, contacts: np.ndarray) -> tuple
     side, start, end = cuts.real[bit].astype(np.int64), cuts.imag[bit], cuts.imag[bit + 1]
     row, step = ours.side_row[side], ours.sides[2:, side] - ours.sides[:2, side]
     middle, length = ours.sides[:2, side] + step * (start + end) / 2, np.hypot(*step) * (end - start)
-    offset = middle - ours.corner[:, row]
+    offset = middle - ours.corner.take(row, axis=1)
     length *= (length > LEAST_MEASURE) & ((offset >= 0) & (offset < ours.size[row])).all(axis=0)
 
     is_inside, is_shared = theirs.locate(row, *middle)

@@ -1,0 +1,84 @@
+"""Nested boxes over each row's sides, so that two long shapes are not compared side by side."""
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from landtally.batches.ragged import as_structs, counts_of, fields, firsts, owners, ranges
+
+_FAN_OUT = 16
+_VISITS_PER_STEP = 2_000
+
+# Given queries, the boxes that they visit and one side in each box: which visits are worth pursuing?
+Judge = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+class _Level(NamedTuple):
+    """Boxes with one of the sides in each, and where the children of each box above them are."""
+
+    boxes: np.ndarray
+    some_side: np.ndarray
+    first_child: np.ndarray
+    children: np.ndarray
+
+
+class SideTree:
+    """Consecutive sides lie close together, so runs of them make tight boxes without any sorting."""
+
+    def __init__(self, sides: np.ndarray, counts: np.ndarray):
+        boxes, some_side = np.vstack([np.minimum(sides[:2], sides[2:]), np.maximum(sides[:2], sides[2:])]), sides
+        self._levels = []
+        while counts.max(initial=0) > _FAN_OUT:
+            parents = -(-counts // _FAN_OUT)
+            row, number = ranges(np.zeros_like(parents), parents)
+            first = firsts(counts)[row] + number * _FAN_OUT
+            self._levels.append(_Level(boxes, some_side, first, np.diff(first, append=boxes.shape[1])))
+            low, high = np.minimum.reduceat(boxes[:2], first, axis=1), np.maximum.reduceat(boxes[2:], first, axis=1)
+            boxes, some_side, counts = np.vstack([low, high]), some_side.take(first, axis=1), parents
+        self._levels.append(_Level(boxes, some_side, firsts(counts), counts))
+
+    def search(self, rows: np.ndarray, is_promising: Judge) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For queries numbered like ``rows``, the sides of their row that stay promising, in bounded steps."""
+        waiting = [(len(self._levels) - 1, np.arange(len(rows)), rows)]
+        while waiting:
+            depth, queries, parents = waiting.pop()
+            if len(queries) > _VISITS_PER_STEP:
+                waiting.append((depth, queries[_VISITS_PER_STEP:], parents[_VISITS_PER_STEP:]))
+            level, parents = self._levels[depth], parents[:_VISITS_PER_STEP]
+            visit, nodes = ranges(level.first_child[parents], level.children[parents])
+            kept = is_promising(queries[visit], level.boxes.take(nodes, axis=1), level.some_side.take(nodes, axis=1))
+            if depth == 0:
+                yield queries[visit[kept]], nodes[kept]
+            else:
+                waiting.append((depth - 1, queries[visit[kept]], nodes[kept]))
+
+
+def _point_distances(ours: pa.Array, theirs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each end of our sides, its row and its distance to the nearest of their sides in that row."""
+    sides, side_row = fields(ours.flatten()), owners(counts_of(ours))
+    is_last = (sides[2:] != np.roll(sides[:2], -1, axis=1)).any(axis=0) | (side_row != np.roll(side_row, -1))
+    points, row = np.hstack([sides[:2], sides[2:, is_last]]), np.append(side_row, side_row[is_last])
+    least = np.full(len(row), np.inf)
+
+    def may_be_nearer(point: np.ndarray, boxes: np.ndarray, side: np.ndarray) -> np.ndarray:
+        place = points.take(point, axis=1)
+        step, offset = side[2:] - side[:2], place - side[:2]
+        share = np.clip((offset * step).sum(axis=0) / np.maximum((step**2).sum(axis=0), 1e-300), 0, 1)
+        np.fmin.at(least, point, ((offset - share * step) ** 2).sum(axis=0))
+        return ((place - np.clip(place, boxes[:2], boxes[2:])) ** 2).sum(axis=0) < least[point]
+
+    for _ in SideTree(fields(theirs.flatten()), counts_of(theirs)).search(row, may_be_nearer):
+        pass
+    return row, np.sqrt(least)
+
+
+def gaps_between(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    """Per row, the ``least`` and ``greatest`` distance from a point of either list of sides to the other list."""
+    least, greatest = np.full(len(ours), np.inf), np.zeros(len(ours))
+    with np.errstate(all="ignore"):
+        for row, distances in (_point_distances(ours, theirs), _point_distances(theirs, ours)):
+            np.minimum.at(least, row, distances)
+            np.maximum.at(greatest, row, distances)
+    return as_structs(least=least, greatest=greatest)

@@ -58,7 +58,7 @@ def _cut(geoms: pa.Array, solid: np.ndarray, grid: _Grid, reach: float) -> pa.Ar
     # Each side in each row of cells that it reaches, with the columns it passes there.
     low, high = np.minimum(sides[1], sides[3]), np.maximum(sides[1], sides[3])
     side, row = grid.between(grid.number(low - margin, 1), grid.number(high + margin, 1), 1)
-    (x1, y1, x2, y2), shape, south = sides[:, side], side_shape[side], (row + grid.before[1]) * grid.size
+    (x1, y1, x2, y2), shape, south = sides.take(side, axis=1), side_shape[side], (row + grid.before[1]) * grid.size
     shares = np.clip((np.array([south - margin, south + grid.size + margin]) - y1) / (y2 - y1), 0, 1)
     passed = x1 + np.where(y1 == y2, [[0], [1]], shares) * (x2 - x1)
     first, last = grid.number(passed.min(axis=0) - margin, 0), grid.number(passed.max(axis=0) + margin, 0)
@@ -84,7 +84,7 @@ def _cut(geoms: pa.Array, solid: np.ndarray, grid: _Grid, reach: float) -> pa.Ar
     cell = {"x": cell_x + grid.before[0], "y": cell_y + grid.before[1]}
     box = {edge: geoms.field(edge).to_numpy(zero_copy_only=False)[owner] for edge in ("xmin", "ymin", "xmax", "ymax")}
     tiles = as_structs(
-        sides=per_tile(side_keys, as_structs(**dict(zip(("x1", "y1", "x2", "y2"), sides[:, side[visit]])))),
+        sides=per_tile(side_keys, as_structs(**dict(zip(("x1", "y1", "x2", "y2"), sides.take(side[visit], axis=1))))),
         starts=per_tile(
             grid.key(start_shape, grid.number(starts["y"], 1), grid.number(starts["x"], 0)), as_structs(**starts)
         ),

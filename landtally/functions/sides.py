@@ -3,21 +3,41 @@
 from landtally.functions.sql import Sql, clamp, double, let, record
 
 FIELDS = ("x1", "y1", "x2", "y2")
+NUMBERED_FIELDS = (*FIELDS, "owner", "ring", "number")
 
 # Decimal coordinates of a few million metres lose about this much when stored as doubles. A point
 # closer than this to a line was written exactly on it, so the predicates treat it that way.
 COORDINATE_NOISE_M = 5e-10
 
 
-def of_path(path: Sql) -> Sql:
-    """The sides that join consecutive points of a ring or line."""
-    ends = {field: f"slice({path}.{field[0]}, {field[1]}, size({path}) - 1)" for field in FIELDS}
-    return let("ends", record(**ends), "arrays_zip(ends.x1, ends.y1, ends.x2, ends.y2)")
+def _of_path(path: Sql, **marks: Sql) -> Sql:
+    """The sides that join consecutive points of a ring or line, zipped with arrays of ``marks``."""
+    columns = {field: f"slice({path}.{field[0]}, {field[1]}, size({path}) - 1)" for field in FIELDS} | marks
+    return let("zipped", record(**columns), f"arrays_zip({', '.join(f'zipped.{name}' for name in columns)})")
 
 
 def of_shape(geom: Sql) -> Sql:
     """All sides of a shape, in the order of its text."""
-    return f"flatten(transform(flatten({geom}.pieces), path -> {of_path('path')}))"
+    return f"flatten(transform(flatten({geom}.pieces), path -> {_of_path('path')}))"
+
+
+def numbered(geom: Sql, owner: int = 0) -> Sql:
+    """All sides of a shape, each also with the ``owner`` given here, its ``ring`` and its ``number`` in that."""
+    count = "size(path) - 1"
+    marked = _of_path(
+        "path",
+        owner=f"array_repeat({owner}, {count})",
+        ring=f"array_repeat(ring, {count})",
+        number=f"sequence(1, {count})",
+    )
+    return f"flatten(transform(flatten({geom}.pieces), (path, ring) -> {marked}))"
+
+
+def precedes(side: Sql, other: Sql) -> Sql:
+    """Whether one ``numbered`` side comes before another."""
+    return f"""CASE WHEN {side}.owner != {other}.owner THEN {side}.owner < {other}.owner
+        WHEN {side}.ring != {other}.ring THEN {side}.ring < {other}.ring
+        ELSE {side}.number < {other}.number END"""
 
 
 def dx(side: Sql) -> Sql:
@@ -133,11 +153,6 @@ def squared_distance(side: Sql, x: Sql, y: Sql) -> Sql:
         ELSE power({cross(side, x, y)}, 2) / (power({dx(side)}, 2) + power({dy(side)}, 2)) END"""
 
 
-def squared_distance_to_ends(side: Sql, other: Sql) -> Sql:
-    """The squared distance from the side to the nearer end of another."""
-    return f"least({', '.join(squared_distance(side, f'{other}.x{end}', f'{other}.y{end}') for end in '12')})"
-
-
 def acute_angle(side: Sql, other: Sql) -> Sql:
     """The smaller angle between two sides, in degrees."""
     sine = f"abs({dx(side)} * {dy(other)} - {dy(side)} * {dx(other)})"

@@ -18,10 +18,11 @@ from landtally.operators.shapes import Box, cells_between
 from landtally.operators.spatial_join import ZoneIndex
 
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+_WORD = ("word_column", "word_row")
 
 
 class _Lattice:
-    """Rows an eighth to a sixth of the radius apart, with four probes per row height."""
+    """Rows a twelfth to a sixth of the radius apart, with four probes per row height."""
 
     def __init__(self, radius: float):
         self.row_height = 2.0 ** math.floor(math.log2(radius / 6))
@@ -53,7 +54,7 @@ def _furthest_reach(radius: float, sign: str) -> Sql:
 
 
 def _covered_words(lines: DataFrame, radius: float, lattice: _Lattice, extent: Box) -> DataFrame:
-    """``column``, ``row`` and ``bits`` of the words with a probe within the radius of a line."""
+    """``word_column``, ``word_row`` and ``bits`` of the words with a probe within the radius of a line."""
     reach, width = double(radius), double(lattice.word_width)
     columns = cells_between(
         f"least(side.x1, side.x2) - {reach}",
@@ -64,7 +65,7 @@ def _covered_words(lines: DataFrame, radius: float, lattice: _Lattice, extent: B
     )
     at_column_edges = ", ".join(
         f"side.y1 + try_divide({sides.dy('side')} * ({edge} - side.x1), {sides.dx('side')})"
-        for edge in (f"across.number * {width} - {reach}", f"(across.number + 1) * {width} + {reach}")
+        for edge in (f"word_column * {width} - {reach}", f"(word_column + 1) * {width} + {reach}")
     )
     rows = cells_between(
         f"greatest(least(side.y1, side.y2), least({at_column_edges})) - {reach}",
@@ -76,18 +77,14 @@ def _covered_words(lines: DataFrame, radius: float, lattice: _Lattice, extent: B
     bits = (
         Loop(lines.selectExpr(f"explode({sides.of_shape('geom')}) AS side"))
         .unpack("side", sides.FIELDS)
-        .each("across", f"arrays_zip({columns})", ["number"])
-        .each("up", f"arrays_zip({rows})", ["number"])
-        .let("word", lattice.word("across.number", "up.number"), ("x", "y"))
+        .count("word_column", columns)
+        .count("word_row", rows)
+        .let("word", lattice.word(*_WORD), ("x", "y"))
         .let("near", record(west=_furthest_reach(radius, "-"), east=_furthest_reach(radius, "+")), ("west", "east"))
         .where("NOT isnan(near.west) AND NOT isnan(near.east)")
-        .select(
-            column="across.number",
-            row="up.number",
-            bits=f"{lattice.bits_from('near.west')} & ~{lattice.bits_from('near.east')}",
-        )
+        .select(*_WORD, bits=f"{lattice.bits_from('near.west')} & ~{lattice.bits_from('near.east')}")
     )
-    return bits.groupBy("column", "row").agg(*named(bits="bit_or(bits)")).where("bits != 0")
+    return bits.groupBy(*_WORD).agg(*named(bits="bit_or(bits)")).where("bits != 0")
 
 
 def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFrame:
@@ -95,7 +92,7 @@ def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFram
     lattice = _Lattice(radius)
     if lattice.word_width > zones.cell_size:
         raise ValueError(f"a radius of {radius} m needs a zone index with cells of {lattice.word_width} m or more")
-    words = derive(_covered_words(lines, radius, lattice, zones.extent), word=lattice.word("column", "row"))
+    words = derive(_covered_words(lines, radius, lattice, zones.extent), word=lattice.word(*_WORD))
     placed = derive(
         words,
         cell_x=f"floor(word.x / {double(zones.cell_size)})",
@@ -114,8 +111,8 @@ def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFram
         .unpack("word", ("x", "y"))
         .unpack("other", tiles.FIELDS)
         .each("edge", tiles.closed_sides("other"), sides.FIELDS)
-        .select("column", "row", "zone_id", flips=f"bits & ({' ^ '.join(flips)})")
-        .groupBy("column", "row", "zone_id")
+        .select(*_WORD, "zone_id", flips=f"bits & ({' ^ '.join(flips)})")
+        .groupBy(*_WORD, "zone_id")
         .agg(*named(probes="bit_count(bit_xor(flips))"))
     )
     return inside.groupBy("zone_id").agg(

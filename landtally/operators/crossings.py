@@ -1,11 +1,9 @@
 """Sides that cross: within one shape, and between the shapes of two tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from landtally.functions import sides
-from landtally.functions.sql import Sql, double, record
+from landtally.functions.sql import Sql, double, let, record
 from landtally.operators.frames import columns_except, derive, derive_once
 from landtally.operators.loops import Loop
 from landtally.operators.shapes import CELL, EARTH, cells_between
@@ -14,32 +12,33 @@ from landtally.workspace import checkpoint_all
 
 SIDE_CELL_M = 256.0
 
-_SIDES_PER_STRIP = 64
+_SHORTEST_RUN = 8
 
 
-def each_close_pair(rows: DataFrame, fields: Sequence[str]) -> Loop:
-    """Loop over the ordered pairs ``one`` and ``another`` of a row's ``sides`` whose boxes meet.
+def each_close_pair(rows: DataFrame, numbered_sides: Sql) -> Loop:
+    """Loop over the ordered pairs ``one`` and ``another`` of a row's sides whose boxes meet, each with itself too.
 
-    A side is paired with itself too. A long array is first divided into vertical strips, and a pair
-    is visited only in the first strip that holds both.
+    Consecutive sides are first boxed in runs, which grow with the shape, and only runs that are close
+    are opened. A run's box is given as its diagonal, so it is tested like a side.
     """
-    strips = f"int(least(size(sides) / {_SIDES_PER_STRIP}, sqrt(size(sides)))) + 1"
-    framed = derive_once(rows, strips=strips, west="array_min(sides.x1)", east="array_max(sides.x1) + 1")
-
-    def strip_of(x: Sql) -> Sql:
-        return f"int(least(greatest(({x} - west) / (east - west + 1e-300D) * strips, 0), strips - 1))"
-
-    in_strip = (
-        f"filter(sides, s -> strip BETWEEN {strip_of('least(s.x1, s.x2)')} AND {strip_of('greatest(s.x1, s.x2)')})"
-    )
-    strip = record(strip="strip", members=f"IF(strips = 1, sides, {in_strip})")
-    divided = f"transform(sequence(0, strips - 1), strip -> {strip})"
-    first_common = strip_of("greatest(least(one.x1, one.x2), least(another.x1, another.x2))")
+    extremes = {
+        f"{axis}{end}": f"array_{pick}(concat(run.{axis}1, run.{axis}2))"
+        for end, pick in (("1", "min"), ("2", "max"))
+        for axis in "xy"
+    }
+    boxed = let("run", "slice(listed, start, stride)", record(members="run", **extremes))
+    stride = f"greatest({_SHORTEST_RUN}, int(cbrt(size(listed))))"
+    runs = let("stride", stride, f"transform(sequence(1, size(listed), stride), start -> {boxed})")
+    run_fields = ("members", *extremes)
     return (
-        Loop(framed.selectExpr("* EXCEPT (sides)", f"inline({divided})"))
-        .each("one", "members", fields)
-        .each("another", "members", fields)
-        .where(f"{sides.boxes_meet('one', 'another')} AND strip = {first_common}")
+        Loop(derive_once(rows, runs=let("listed", numbered_sides, runs)))
+        .each("this_run", "runs", run_fields)
+        .each("that_run", "runs", run_fields)
+        .where(sides.boxes_meet("this_run", "that_run"))
+        .each("one", "this_run.members", sides.NUMBERED_FIELDS)
+        .where(sides.boxes_meet("one", "that_run"))
+        .each("another", "that_run.members", sides.NUMBERED_FIELDS)
+        .where(sides.boxes_meet("one", "another"))
     )
 
 
@@ -51,14 +50,9 @@ def crossing_point(side: Sql, other: Sql) -> dict[str, Sql]:
 
 def self_crossings(shapes: DataFrame) -> DataFrame:
     """Replace ``geom`` by one row per pair of its sides that cross: ``x``, ``y`` and whether in the ``same_ring``."""
-    numbered = record(**{field: f"s.{field}" for field in sides.FIELDS}, ring="ring", number="number")
-    of_ring = f"transform({sides.of_path('path')}, (s, number) -> {numbered})"
-    rows = derive_once(
-        shapes, sides=f"flatten(transform(flatten(geom.pieces), (path, ring) -> {of_ring}))"
-    ).drop("geom")
     return (
-        each_close_pair(rows, (*sides.FIELDS, "ring", "number"))
-        .where("one.ring < another.ring OR one.ring = another.ring AND one.number < another.number")
+        each_close_pair(shapes, sides.numbered("geom"))
+        .where(sides.precedes("one", "another"))
         .where(sides.cross_properly("one", "another"))
         .let("crossing", record(**crossing_point("one", "another")), ("x", "y"))
         .select(*columns_except(shapes, "geom"), same_ring="one.ring = another.ring", x="crossing.x", y="crossing.y")
@@ -72,7 +66,7 @@ def _sides_by_cell(lines: DataFrame, name: str) -> DataFrame:
     rows = cells_between("least(side.y1, side.y2)", "greatest(side.y1, side.y2)", SIDE_CELL_M, EARTH.ymin, EARTH.ymax)
     at_row_edges = ", ".join(
         f"side.x1 + try_divide({sides.dx('side')} * ({edge} * {size} - side.y1), {sides.dy('side')})"
-        for edge in ("grid_row.number", "(grid_row.number + 1)")
+        for edge in ("cell_y", "(cell_y + 1)")
     )
     span = record(
         lo=f"greatest(least(side.x1, side.x2), least({at_row_edges}) - 1e-6D)",
@@ -81,22 +75,18 @@ def _sides_by_cell(lines: DataFrame, name: str) -> DataFrame:
     boxed = record(
         **{field: f"side.{field}" for field in sides.FIELDS},
         number="position + 1",
-        xmin=f"greatest(span.lo, grid_column.number * {size})",
-        ymin=f"greatest(least(side.y1, side.y2), grid_row.number * {size})",
-        xmax=f"least(span.hi, (grid_column.number + 1) * {size})",
-        ymax=f"least(greatest(side.y1, side.y2), (grid_row.number + 1) * {size})",
+        xmin=f"greatest(span.lo, cell_x * {size})",
+        ymin=f"greatest(least(side.y1, side.y2), cell_y * {size})",
+        xmax=f"least(span.hi, (cell_x + 1) * {size})",
+        ymax=f"least(greatest(side.y1, side.y2), (cell_y + 1) * {size})",
     )
     return (
         Loop(numbered)
         .unpack("side", sides.FIELDS)
-        .each("grid_row", f"arrays_zip({rows})", ["number"])
+        .count("cell_y", rows)
         .let("span", span, ("lo", "hi"))
-        .each(
-            "grid_column",
-            f"arrays_zip({cells_between('span.lo', 'span.hi', SIDE_CELL_M, EARTH.xmin, EARTH.xmax)})",
-            ["number"],
-        )
-        .select(*columns_except(lines, "geom"), cell_x="grid_column.number", cell_y="grid_row.number", **{name: boxed})
+        .count("cell_x", cells_between("span.lo", "span.hi", SIDE_CELL_M, EARTH.xmin, EARTH.xmax))
+        .select(*columns_except(lines, "geom"), *CELL, **{name: boxed})
     )
 
 

@@ -1,34 +1,28 @@
 """Distances between shapes that have already been paired."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landtally.functions import measures, sides, tiles
-from landtally.functions.sql import double, record
+from landtally.batches.side_tree import gaps_between
+from landtally.functions import sides
+from landtally.functions.sql import Sql, double
 from landtally.operators.frames import columns_except, named
-from landtally.operators.loops import Loop
-from landtally.operators.overlay import over_tiles
 from landtally.operators.skew import task_count
 from landtally.operators.spatial_join import pair_columns, relate
 
 
+def _gaps(our_sides: Sql, their_sides: Sql) -> Column:
+    return F.arrow_udf(gaps_between, "struct<least: double, greatest: double>")(F.expr(our_sides), F.expr(their_sides))
+
+
 def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
     """The least ``distance`` between each pair of shapes, 0 if they meet, from their tile pairs.
 
     If the tiles were paired with a ``reach``, pass it: pairs further apart are left out.
     """
     keys = pair_columns(pairs)
-    stand_in = record(x1="tile.xmin", y1="tile.ymin", x2="tile.xmin", y2="tile.ymin")
-    loop = over_tiles(relate(pairs))
-    loop = loop.each("theirs", f"IF(meets, array({stand_in}), other.sides)", sides.FIELDS)
-    if reach is not None:
-        loop = loop.where(tiles.is_near("theirs", "tile", reach))
-    loop = (
-        loop.each("ours", f"IF(meets, array({stand_in}), tile.sides)", sides.FIELDS)
-        .let("outward", record(squared=sides.squared_distance_to_ends("ours", "theirs")), ["squared"])
-        .let("inward", record(squared=sides.squared_distance_to_ends("theirs", "ours")), ["squared"])
-    )
-    gaps = loop.select(*keys, squared="least(outward.squared, inward.squared)")
-    least = gaps.groupBy(*keys).agg(*named(distance="sqrt(min(squared))"))
+    gap = _gaps("IF(meets, NULL, tile.sides)", "IF(meets, NULL, other.sides)")["least"]
+    least = relate(pairs).withColumn("gap", gap).groupBy(*keys).agg(*named(distance="min(IF(meets, 0D, gap))"))
     if reach is None:
         return least
     within = least.where(f"distance <= {double(reach + 2 * sides.COORDINATE_NOISE_M)}")
@@ -38,28 +32,8 @@ def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
 def greatest_offset(pairs: DataFrame) -> DataFrame:
     """Replace ``geom`` and ``other_geom`` by ``offset``: the furthest that a point of one is from the other's sides.
 
-    This is the Hausdorff distance taken at the written points. A point's distance to its twin, the
-    point as far along the other shape, is a bound that rules out most sides at a glance.
+    This is the Hausdorff distance taken at the written points.
     """
     keys = columns_except(pairs, "geom", "other_geom")
-    legs = [
-        record(points=measures.points(start), goal=sides.of_shape(goal))
-        for start, goal in (("geom", "other_geom"), ("other_geom", "geom"))
-    ]
-    points = (
-        pairs.repartition(task_count(pairs), *keys)
-        .selectExpr(*keys, f"posexplode(array({', '.join(legs)})) AS (way, leg)")
-        .selectExpr(*keys, "way", "leg.goal", "size(leg.points) AS points", "posexplode(leg.points) AS (number, point)")
-    )
-    box = [f"point.{axis} {sign} bound.metres" for sign in "-+" for axis in "xy"]
-    gaps = (
-        Loop(points)
-        .unpack("point", ("x", "y"))
-        .let("twin", "goal[int(number / points * size(goal))]", sides.FIELDS)
-        .let("bound", record(metres="abs(twin.x1 - point.x) + abs(twin.y1 - point.y) + 1"), ["metres"])
-        .each("side", "goal", sides.FIELDS)
-        .where(sides.in_box("side", *box))
-        .select(*keys, "way", "number", squared=sides.squared_distance("side", "point.x", "point.y"))
-    )
-    nearest = gaps.groupBy(*keys, "way", "number").agg(*named(squared="min(squared)"))
-    return nearest.groupBy(*keys).agg(*named(offset="sqrt(max(squared))"))
+    offset = _gaps(sides.of_shape("geom"), sides.of_shape("other_geom"))["greatest"]
+    return pairs.repartition(task_count(pairs), *keys).select(*keys, offset.alias("offset"))

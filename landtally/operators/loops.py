@@ -40,6 +40,10 @@ class Loop:
         columns = ", ".join(f"{name}_{field}" for field in fields)
         return Loop(self.rows.selectExpr("*", f"inline({self._flat(records)}) AS ({columns})"), (*self.variables, name))
 
+    def count(self, name: str, numbers: Sql) -> "Loop":
+        """Repeat each row for the elements of an array of numbers, as the plain column ``name``."""
+        return Loop(self.rows.selectExpr("*", f"explode({self._flat(numbers)}) AS {name}"), self.variables)
+
     def let(self, name: str, record: Sql, fields: Sequence[str]) -> "Loop":
         """Evaluate one struct per row, once."""
         return self.each(name, f"array({record})", fields)

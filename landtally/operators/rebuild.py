@@ -14,7 +14,7 @@ from landtally.batches.rings import trace_polygons
 from landtally.functions import sides, wkt
 from landtally.functions.sql import Sql, record
 from landtally.operators.crossings import crossing_point, each_close_pair
-from landtally.operators.frames import columns_except, derive, derive_once, named
+from landtally.operators.frames import columns_except, derive, named
 from landtally.operators.overlay import common_area
 from landtally.operators.shapes import readable
 from landtally.operators.skew import lookup_join, task_count
@@ -27,14 +27,12 @@ _CROSSING_DECIMALS = 7
 _PIECES_TYPE = "array<array<array<struct<x: double, y: double>>>>"
 
 
-def _operand(of_sides: Sql, mask: int) -> Sql:
-    marked = record(**{field: f"s.{field}" for field in sides.FIELDS}, mask=str(mask), number="number")
-    return f"transform(filter({of_sides}, s -> {sides.has_length('s')}), (s, number) -> {marked})"
+def _fragments(rows: DataFrame, keys: list[str], numbered_sides: Sql) -> DataFrame:
+    """Cut each row's sides wherever they meet, and keep the fragments that bound some operand.
 
-
-def _fragments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Cut each row's ``sides`` wherever they meet, and keep the fragments that bound some operand."""
-    is_earlier = "one.mask < another.mask OR one.mask = another.mask AND one.number < another.number"
+    A fragment's ``mask`` has a bit for each operand that has an odd number of sides along it.
+    """
+    is_earlier = sides.precedes("one", "another")
     forward, backward = crossing_point("one", "another"), crossing_point("another", "one")
     crossing = {
         axis: f"round(IF({is_earlier}, {forward[axis]}, {backward[axis]}), {_CROSSING_DECIMALS})" for axis in "xy"
@@ -45,21 +43,22 @@ def _fragments(rows: DataFrame, keys: list[str]) -> DataFrame:
         *(record(x=x, y=y, applies=sides.holds("one", x, y)) for x, y in ends),
     ]
     cuts = (
-        each_close_pair(rows, (*sides.FIELDS, "mask", "number"))
+        each_close_pair(rows, numbered_sides)
         .let("contact", record(crosses=sides.cross_properly("one", "another")), ["crosses"])
         .let("crossing", record(**{axis: f"IF(contact.crosses, {crossing[axis]}, NULL)" for axis in "xy"}), ("x", "y"))
         .each("stop", f"array({', '.join(stops)})", ("x", "y", "applies"))
         .where("stop.applies")
         .select(
             *keys,
-            mask="one.mask",
+            mask="shiftleft(1, one.owner)",
+            ring="one.ring",
             number="one.number",
             x="stop.x",
             y="stop.y",
             progress=f"(stop.x - one.x1) * {sides.dx('one')} + (stop.y - one.y1) * {sides.dy('one')}",
         )
     )
-    along_side = f"OVER (PARTITION BY {', '.join(keys)}, mask, number ORDER BY progress, x, y)"
+    along_side = f"OVER (PARTITION BY {', '.join(keys)}, mask, ring, number ORDER BY progress, x, y)"
     steps = derive(cuts, step=record(x1="x", y1="y", x2=f"lead(x) {along_side}", y2=f"lead(y) {along_side}"))
     fragments = steps.where(sides.has_length("step")).selectExpr(
         *keys, "mask", f"inline(array({sides.undirected('step')}))"
@@ -68,7 +67,10 @@ def _fragments(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _common_ground(rows: DataFrame, keys: list[str], *operands: Sql) -> DataFrame:
-    """``keys`` and the ``geom`` inside all operands, each an array of sides; no row if it has no area."""
+    """``keys`` and the ``geom`` inside all operands; no row if that has no area.
+
+    Each operand is an array of numbered sides whose owner is the operand's position.
+    """
     inside_all = 2 ** len(operands) - 1
 
     @F.pandas_udf(_PIECES_TYPE)
@@ -80,13 +82,8 @@ def _common_ground(rows: DataFrame, keys: list[str], *operands: Sql) -> DataFram
 
         return batch.map(pieces)
 
-    all_sides = f"concat({', '.join(_operand(operand, 2**place) for place, operand in enumerate(operands))})"
-    dealt = derive_once(rows.repartition(task_count(rows), *keys), sides=all_sides).select(*keys, "sides")
-    listed = (
-        _fragments(dealt, keys)
-        .groupBy(*keys)
-        .agg(*named(listed="sort_array(collect_list(array(x1, y1, x2, y2, mask)))"))
-    )
+    fragments = _fragments(rows.repartition(task_count(rows), *keys), keys, f"concat({', '.join(operands)})")
+    listed = fragments.groupBy(*keys).agg(*named(listed="sort_array(collect_list(array(x1, y1, x2, y2, mask)))"))
     polygons = listed.select(*keys, traced("listed").alias("polygons"))
     text = wkt.to_text("IF(size(polygons) = 1, 'POLYGON', 'MULTIPOLYGON')", "polygons")
     return readable(polygons.selectExpr(*keys, f"{text} AS shape"), wkt.POLYGON)
@@ -94,7 +91,7 @@ def _common_ground(rows: DataFrame, keys: list[str], *operands: Sql) -> DataFram
 
 def repair(shapes: DataFrame) -> DataFrame:
     """Rebuild polygons as valid ones that cover their even-odd inside; those without area lose their row."""
-    return _common_ground(shapes, columns_except(shapes, "geom"), sides.of_shape("geom"))
+    return _common_ground(shapes, columns_except(shapes, "geom"), sides.numbered("geom"))
 
 
 def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
@@ -116,9 +113,9 @@ def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     overlaps = checkpoint(judged.drop("is_disturbed", "rings_inside"))
 
     # Rays run south, so the zone's sides under and across a polygon's box decide what is inside it.
-    outlines = broadcast_if_small(zones.selectExpr("zone_id", f"{sides.of_shape('geom')} AS zone_sides"))
+    outlines = broadcast_if_small(zones.selectExpr("zone_id", f"{sides.numbered('geom', owner=1)} AS zone_sides"))
     deciding = sides.in_box("s", "geom.xmin", "double('-Infinity')", "geom.xmax", "geom.ymax")
     to_cut = lookup_join(overlaps.where("is_cut").drop("is_cut"), outlines, ["zone_id"])
     carried = columns_except(to_cut, "geom", "zone_sides")
-    cut = _common_ground(to_cut, carried, sides.of_shape("geom"), f"filter(zone_sides, s -> {deciding})")
+    cut = _common_ground(to_cut, carried, sides.numbered("geom"), f"filter(zone_sides, s -> {deciding})")
     return overlaps.where("NOT is_cut").drop("is_cut").unionByName(cut)
