@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from landtally.batches.ragged import as_lists, as_structs, counts_of, firsts, owners
+from landtally.batches.ragged import as_lists, as_structs, counts_of, firsts, flags, owners
 
 _NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?"
 _POINT = rf"\s*{_NUMBER}\s+{_NUMBER}\s*"
@@ -55,8 +55,8 @@ def decode(texts: pa.Array, wants_polygon: pa.Array) -> pa.Array:
     """For each text a list with its ``geom``, empty unless it is a readable shape of the wanted kind."""
     raw = texts.cast(pa.large_binary())
     matches = pc.if_else(wants_polygon, pc.match_substring_regex(raw, _POLYGONS), pc.match_substring_regex(raw, _LINES))
-    row = np.flatnonzero(matches.fill_null(False))
-    solid = wants_polygon.take(row).to_numpy(zero_copy_only=False)
+    row = np.flatnonzero(flags(matches))
+    solid = flags(wants_polygon)[row]
 
     # Split at opening brackets, a text is its keyword and its rings, with a blank before each outline.
     split = pc.split_pattern(texts.take(row), "(")

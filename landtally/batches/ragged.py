@@ -26,9 +26,14 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return run, np.arange(len(run)) + (starts - firsts(counts))[run]
 
 
-def fields(structs: pa.Array) -> np.ndarray:
-    """Structs of numbers as a matrix with one row per field."""
-    return np.array([field.to_numpy(zero_copy_only=False) for field in structs.flatten()])
+def fields(structs: pa.Array) -> list[np.ndarray]:
+    """One array per field of some structs."""
+    return [field.to_numpy(zero_copy_only=False) for field in structs.flatten()]
+
+
+def flags(booleans: pa.Array) -> np.ndarray:
+    """Booleans with null as false."""
+    return booleans.fill_null(False).to_numpy(zero_copy_only=False)
 
 
 def as_structs(**columns: np.ndarray | pa.Array) -> pa.Array:

@@ -1,14 +1,11 @@
-"""The exact test behind the grid join: how the two tiles of each joined row relate."""
-
-from collections.abc import Iterator
+"""The exact tests behind the grid join: how the two tiles of each joined row relate, and how far apart they are."""
 
 import numpy as np
 import pyarrow as pa
 
-from landtally.batches.ragged import as_structs, counts_of, fields, firsts, owners, ranges
-from landtally.batches.side_tree import SideTree
+from landtally.batches.ragged import as_structs, counts_of, fields, firsts, flags, owners, ranges
+from landtally.batches.sides import Sides, SideTree
 from landtally.functions.measures import LEAST_MEASURE
-from landtally.functions.sides import COORDINATE_NOISE_M
 
 _COMPARISONS_PER_STEP = 32_000
 
@@ -16,123 +13,142 @@ _COMPARISONS_PER_STEP = 32_000
 _BESIDE_M = 1e-8
 
 
-def _cross(sides: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    x1, y1, x2, y2 = sides
-    return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-
-
-def _turn(sides: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """1 for a point left of its side's line, -1 for one right of it, 0 for one on it."""
-    cross = _cross(sides, x, y)
-    return np.sign(cross) * (np.abs(cross) > COORDINATE_NOISE_M * np.abs(sides[2:] - sides[:2]).sum(axis=0))
-
-
-def _boxes_meet(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """Whether the boxes that two sides, or any two pairs of corners, span share a point."""
-    low = np.maximum(np.minimum(ours[:2], ours[2:]), np.minimum(theirs[:2], theirs[2:]))
-    return (low <= np.minimum(np.maximum(ours[:2], ours[2:]), np.maximum(theirs[:2], theirs[2:]))).all(axis=0)
-
-
 class _Tiles:
     """One tile per row; a null tile is empty."""
 
     def __init__(self, structs: pa.Array):
-        column = dict(zip(structs.type.names, structs.flatten()))
-        self.side_counts = counts_of(column["sides"])
-        self.sides, self.side_row = fields(column["sides"].flatten()), owners(self.side_counts)
-        self.starts, self.start_row = fields(column["starts"].flatten()), owners(counts_of(column["starts"]))
-        self.solid = column["solid"].fill_null(False).to_numpy(zero_copy_only=False)
-        self.base, self.size, *edges = (
-            column[name].to_numpy(zero_copy_only=False)
-            for name in ("base", "size", "west", "south", "xmin", "ymin", "xmax", "ymax")
-        )
-        self.corner, self.box = np.array(edges[:2]), np.array(edges[2:])
-
-    def _against(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each position in ``rows`` with each side of that row's tile, a bounded number at a time."""
-        counts, first = self.side_counts[rows], firsts(self.side_counts)[rows]
-        steps = np.flatnonzero(np.diff(np.cumsum(counts) // _COMPARISONS_PER_STEP)) + 1
-        for items in np.split(np.arange(len(rows)), steps):
-            item, side = ranges(first[items], counts[items])
-            yield items[item], side
+        columns = dict(zip(structs.type.names, structs.flatten()))
+
+        def numbers(name: str) -> np.ndarray:
+            return columns[name].to_numpy(zero_copy_only=False)
+
+        self.rows = len(structs)
+        self.sides, self.side_counts = Sides(*fields(columns["sides"].flatten())), counts_of(columns["sides"])
+        self.side_row = owners(self.side_counts)
+        self.starts, self.start_row = fields(columns["starts"].flatten()), owners(counts_of(columns["starts"]))
+        self.solid, self.base = flags(columns["solid"]), numbers("base")
+        self.west, self.south, self.size = map(numbers, ("west", "south", "size"))
+        self.box = Sides(*map(numbers, ("xmin", "ymin", "xmax", "ymax")))
 
     def locate(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each point is inside its row's polygon by the even-odd rule, and whether it is on a side."""
         crossings, on_side = self.base[rows].astype(float), np.zeros(len(rows), dtype=bool)
-        for point, side in self._against(rows):
-            (x1, y1, x2, y2), px, south = self.sides.take(side, axis=1), x[point], self.corner[1, rows[point]]
-            turns = ((x1 <= px) & (y1 < south)) != ((x2 <= px) & (y2 < south))
-            beneath = np.flatnonzero((np.minimum(x1, x2) <= px) & (px <= np.maximum(x1, x2)))
-            edge, px, py = self.sides.take(side[beneath], axis=1), px[beneath], y[point[beneath]]
-            turns[beneath] ^= ((edge[0] <= px) != (edge[2] <= px)) & ((_cross(edge, px, py) > 0) == (edge[0] < edge[2]))
-            crossings += np.bincount(point[turns], minlength=len(rows))
-            on_side[point[beneath][(_turn(edge, px, py) == 0) & _boxes_meet(edge, np.array([px, py, px, py]))]] = True
+        counts, first = self.side_counts[rows], firsts(self.side_counts)[rows]
+        steps = np.flatnonzero(np.diff(np.cumsum(counts) // _COMPARISONS_PER_STEP)) + 1
+        for points in np.split(np.arange(len(rows)), steps):
+            which, side = ranges(first[points], counts[points])
+            point, edge = points[which], self.sides.pick(side)
+            px, py, south = x[point], y[point], self.south[rows[point]]
+            passes_beneath = ((edge.x1 <= px) != (edge.x2 <= px)) & ((edge.cross(px, py) > 0) == (edge.dx > 0))
+            leaves_to_the_west = ((edge.x1 <= px) & (edge.y1 < south)) != ((edge.x2 <= px) & (edge.y2 < south))
+            np.add.at(crossings, point[passes_beneath != leaves_to_the_west], 1.0)
+            on_side[point[edge.holds(px, py)]] = True
         return self.solid[rows] & (crossings % 2 == 1), on_side
 
+    def in_cell(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether each point is in its row's cell, which owns its west and south edges."""
+        east, north = x - self.west[rows], y - self.south[rows]
+        return (np.minimum(east, north) >= 0) & (np.maximum(east, north) < self.size[rows])
+
+    def per_row(self, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, amounts, self.rows).astype(float)
+
+
+def _contacts(ours: _Tiles, theirs: _Tiles) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of our and of their sides that share a point."""
+    near = np.flatnonzero(theirs.sides.boxes_meet(ours.box.pick(theirs.side_row)))
+
+    def boxes_meet(query: np.ndarray, boxes: Sides, _: Sides) -> np.ndarray:
+        return boxes.boxes_meet(theirs.sides.pick(near[query]))
+
+    our_sides, their_sides = [], []
+    for query, side in SideTree(ours.sides, ours.side_counts).search(theirs.side_row[near], boxes_meet):
+        one, other = ours.sides.pick(side), theirs.sides.pick(near[query])
+        meet = one.line_reaches(other) & other.line_reaches(one)
+        our_sides.append(side[meet])
+        their_sides.append(near[query[meet]])
+    return np.concatenate(our_sides), np.concatenate(their_sides)
+
+
+def _bits(ours: _Tiles, side: np.ndarray, met: Sides) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Our sides, cut where the sides they ``met`` and the cell's edges reach them: each bit's side, start and end."""
+    own, row = ours.sides.pick(side), ours.side_row[side]
+    before, after = met.cross(own.x1, own.y1), met.cross(own.x2, own.y2)
+    shares = [
+        np.zeros(len(side)),
+        np.ones(len(side)),
+        before / (before - after),
+        own.foot_share(met.x1, met.y1),
+        own.foot_share(met.x2, met.y2),
+        *((ours.west[row] + across - own.x1) / own.dx for across in (0, ours.size[row])),
+        *((ours.south[row] + across - own.y1) / own.dy for across in (0, ours.size[row])),
+    ]
+    # Complex numbers sort by their real part first, here by side and then by share.
+    cuts = np.unique(side + 1j * np.clip(np.nan_to_num(shares), 0, 1))
+    bit = np.flatnonzero(np.diff(cuts.real) == 0)
+    return cuts.real[bit].astype(np.int64), cuts.imag[bit], cuts.imag[bit + 1]
 
-def _contacts(ours: _Tiles, theirs: _Tiles) -> np.ndarray:
-    """The numbers of our and of their sides that share a point, as two rows."""
-    near, found = np.flatnonzero(_boxes_meet(theirs.sides, ours.box[:, theirs.side_row])), []
-    tree, queries = SideTree(ours.sides, ours.side_counts), theirs.sides.take(near, axis=1)
-    for query, side in tree.search(
-        theirs.side_row[near], lambda query, boxes, _: _boxes_meet(queries.take(query, axis=1), boxes)
-    ):
-        pairs = np.array([side, near[query]])
-        a, b = ours.sides.take(pairs[0], axis=1), theirs.sides.take(pairs[1], axis=1)
-        found.append(pairs[:, (_turn(a, *b[:2]) * _turn(a, *b[2:]) <= 0) & (_turn(b, *a[:2]) * _turn(b, *a[2:]) <= 0)])
-    return np.hstack(found)
 
+def _along_contacts(ours: _Tiles, theirs: _Tiles, side: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, whether our contact sides border or run in common ground, and for how long they run on their sides."""
+    side, start, end = _bits(ours, side, theirs.sides.pick(met))
+    own, row = ours.sides.pick(side), ours.side_row[side]
+    x, y = own.at((start + end) / 2)
+    side_length = np.hypot(own.dx, own.dy)
+    length = side_length * (end - start)
+    counts = (length > LEAST_MEASURE) & ours.in_cell(row, x, y)
 
-def _along_contacts(ours: _Tiles, theirs: _Tiles, contacts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the length of our contact sides that borders or runs in common ground, and that runs on their sides.
+    is_inside, is_shared = theirs.locate(row, x, y)
+    is_common = ~ours.solid[row] & (is_inside | is_shared)
+    for aside in (_BESIDE_M / side_length, -_BESIDE_M / side_length):
+        probe = row, x - aside * own.dy, y + aside * own.dx
+        is_common |= ours.locate(*probe)[0] & theirs.locate(*probe)[0]
+    return ours.per_row(row, counts & is_common) > 0, ours.per_row(row, length * (counts & is_shared))
 
-    Each side is cut where their sides and the cell's edges meet it, and judged at the middle of each bit.
-    """
-    a, b, row = ours.sides.take(contacts[0], axis=1), theirs.sides.take(contacts[1], axis=1), ours.side_row[contacts[0]]
-    step, corner = a[2:] - a[:2], ours.corner.take(row, axis=1)
-    feet = [((end - a[:2]) * step).sum(axis=0) / (step**2).sum(axis=0) for end in (a[:2], a[2:], b[:2], b[2:])]
-    crossing = _cross(b, *a[:2]) / (_cross(b, *a[:2]) - _cross(b, *a[2:]))
-    shares = np.vstack([*feet, crossing, (corner - a[:2]) / step, (corner + ours.size[row] - a[:2]) / step])
-    cuts = np.unique(contacts[0] + 1j * np.clip(np.nan_to_num(shares), 0, 1))
 
-    bit = np.flatnonzero(np.diff(cuts.real) == 0)
-    side, start, end = cuts.real[bit].astype(np.int64), cuts.imag[bit], cuts.imag[bit + 1]
-    row, step = ours.side_row[side], ours.sides[2:, side] - ours.sides[:2, side]
-    middle, length = ours.sides[:2, side] + step * (start + end) / 2, np.hypot(*step) * (end - start)
-    offset = middle - ours.corner.take(row, axis=1)
-    length *= (length > LEAST_MEASURE) & ((offset >= 0) & (offset < ours.size[row])).all(axis=0)
+def _starts_inside(ours: _Tiles, theirs: _Tiles) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, how many of our rings or lines start inside their polygon, and whether one clearly enters it there."""
+    x, y, is_flat = ours.starts
+    is_inside, is_on_side = theirs.locate(ours.start_row, x, y)
+    enters = is_inside & ~is_on_side & ~is_flat
+    return ours.per_row(ours.start_row, is_inside).astype(np.int64), ours.per_row(ours.start_row, enters) > 0
 
-    is_inside, is_shared = theirs.locate(row, *middle)
-    is_common = ~ours.solid[row] & (is_inside | is_shared)
-    beside = np.array([-step[1], step[0]]) * _BESIDE_M / np.hypot(*step)
-    for probe in (middle + beside, middle - beside):
-        is_common |= ours.locate(row, *probe)[0] & theirs.locate(row, *probe)[0]
-    return np.bincount(row, length * is_common, len(ours.solid)), np.bincount(row, length * is_shared, len(ours.solid))
-
-
-def _relate(ours: _Tiles, theirs: _Tiles, in_depth: np.ndarray) -> pa.Array:
-    rows, contacts = len(in_depth), _contacts(ours, theirs)
-    examined = contacts[:, in_depth[ours.side_row[contacts[0]]]]
-    enters, starts_inside, boundary = np.zeros(rows, dtype=bool), [], []
-    for one, other, pairs in ((ours, theirs, examined), (theirs, ours, examined[::-1])):
-        x, y, is_flat = one.starts
-        is_inside, is_on_side = other.locate(one.start_row, x, y)
-        starts_inside.append(np.bincount(one.start_row[is_inside], minlength=rows))
-        common, shared = _along_contacts(one, other, pairs)
-        enters[one.start_row[is_inside & ~is_on_side & (is_flat == 0)]] = True
-        enters |= common > 0
-        boundary.append(shared)
-    sides_meet = np.bincount(ours.side_row[contacts[0]], minlength=rows) > 0
+
+def relate_tiles(tiles: pa.Array, others: pa.Array, in_depth: pa.Array) -> pa.Array:
+    """The fields that ``operators.spatial_join.relate`` adds to each row."""
+    ours, theirs, is_wanted = _Tiles(tiles), _Tiles(others), flags(in_depth)
+    with np.errstate(all="ignore"):
+        our_starts, we_enter = _starts_inside(ours, theirs)
+        their_starts, they_enter = _starts_inside(theirs, ours)
+        our_side, their_side = _contacts(ours, theirs)
+        examined = is_wanted[ours.side_row[our_side]]
+        along_ours, boundary = _along_contacts(ours, theirs, our_side[examined], their_side[examined])
+        along_theirs, _ = _along_contacts(theirs, ours, their_side[examined], our_side[examined])
+    is_divided = their_starts > 0
+    is_divided[ours.side_row[our_side]] = True
     return as_structs(
-        meets=sides_meet | (sum(starts_inside) > 0),
-        is_divided=sides_meet | (starts_inside[1] > 0),
-        starts_inside=starts_inside[0],
-        enters=enters & in_depth,
-        boundary_m=boundary[0].astype(float),
+        meets=is_divided | (our_starts > 0),
+        is_divided=is_divided,
+        starts_inside=our_starts,
+        enters=is_wanted & (we_enter | they_enter | along_ours | along_theirs),
+        boundary_m=boundary,
     )
 
 
-def relate_tiles(tiles: pa.Array, others: pa.Array, in_depth: pa.Array) -> pa.Array:
-    """The fields that ``operators.spatial_join.relate`` adds to each row."""
+def _ends(side_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, x and y of the ends of all sides; an end that starts the next side is given once."""
+    sides, row = Sides(*fields(side_lists.flatten())), owners(counts_of(side_lists))
+    is_last = (sides.x2 != np.roll(sides.x1, -1)) | (sides.y2 != np.roll(sides.y1, -1)) | (row != np.roll(row, -1))
+    return np.append(row, row[is_last]), np.append(sides.x1, sides.x2[is_last]), np.append(sides.y1, sides.y2[is_last])
+
+
+def gaps_between(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    """Per row, the ``least`` and ``greatest`` distance from a point of either list of sides to the other list."""
+    least, greatest = np.full(len(ours), np.inf), np.zeros(len(ours))
     with np.errstate(all="ignore"):
-        return _relate(_Tiles(tiles), _Tiles(others), in_depth.fill_null(False).to_numpy(zero_copy_only=False))
+        for start, goal in ((ours, theirs), (theirs, ours)):
+            row, x, y = _ends(start)
+            distances = SideTree(Sides(*fields(goal.flatten())), counts_of(goal)).distances(row, x, y)
+            np.minimum.at(least, row, distances)
+            np.maximum.at(greatest, row, distances)
+    return as_structs(least=least, greatest=greatest)

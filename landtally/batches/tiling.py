@@ -1,112 +1,159 @@
 """Cutting a batch of shapes into the tiles described in ``functions.tiles``."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-from landtally.batches.ragged import as_lists, as_structs, counts_of, fields, firsts, owners, ranges
+from landtally.batches.ragged import as_lists, as_structs, counts_of, fields, firsts, flags, owners, ranges
+from landtally.batches.sides import Sides
+from landtally.functions.sides import COORDINATE_NOISE_M
 
 # Sides this close to a cell are kept in its tile, so that rounding never drops one that touches it.
 _SLACK_M = 1e-6
 
 
-def _oriented_sides(pieces: pa.Array, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict, np.ndarray]:
-    """All sides, with each polygon on their left, and their shapes; the rings' starts, and their shapes."""
-    rings = pieces.flatten().flatten()
-    rings_per_piece, sizes = counts_of(pieces.flatten()), counts_of(rings)
-    ring_shape, ring = owners(counts_of(pieces))[owners(rings_per_piece)], owners(sizes - 1)
-    x, y = fields(rings.flatten())
-    start_x, start_y, at = x[firsts(sizes)], y[firsts(sizes)], np.arange(len(ring)) + ring
-    sides = np.array([x[at], y[at], x[at + 1], y[at + 1]])
+class _Outlines:
+    """The sides of all shapes, with each polygon on their left, and the starts of their rings."""
+
+    def __init__(self, pieces: pa.Array, solid: np.ndarray):
+        rings = pieces.flatten().flatten()
+        ring_piece, sizes = owners(counts_of(pieces.flatten())), counts_of(rings)
+        self.ring_shape = owners(counts_of(pieces))[ring_piece]
+        x, y = fields(rings.flatten())
+        start_x, start_y = x[firsts(sizes)], y[firsts(sizes)]
+        ring, point = ranges(firsts(sizes), sizes - 1)
+        written = Sides(x[point], y[point], x[point + 1], y[point + 1])
 
-    x1, y1, x2, y2 = sides
-    span = np.bincount(ring, np.abs(x2 - x1) + np.abs(y2 - y1), len(sizes))
-    area = np.bincount(ring, (x1 - start_x[ring] + (x2 - start_x[ring])) * (y2 - y1), len(sizes)) / 2
-    is_outline = np.diff(owners(rings_per_piece), prepend=-1) > 0
-    is_backward = solid[ring_shape] & ((area < 0) == is_outline)
-    is_flat = np.where(solid[ring_shape], np.abs(area) <= 1e-9 * span, span == 0)
-    starts = {"x": start_x, "y": start_y, "flat": is_flat}
-    return np.where(is_backward[ring], sides[[2, 3, 0, 1]], sides), ring_shape[ring], starts, ring_shape
+        beside_start = (written.x1 - start_x[ring]) + (written.x2 - start_x[ring])
+        area = np.bincount(ring, beside_start * written.dy, len(rings)) / 2
+        span = np.bincount(ring, np.abs(written.dx) + np.abs(written.dy), len(rings))
+        is_ring, is_outline = solid[self.ring_shape], np.diff(ring_piece, prepend=-1) > 0
+        is_flat = np.where(is_ring, np.abs(area) <= COORDINATE_NOISE_M * span, span == 0)
+        is_backward = (is_ring & ((area < 0) == is_outline))[ring]
+        tail, head = point + is_backward, point + ~is_backward
 
+        self.sides, self.side_shape = Sides(x[tail], y[tail], x[head], y[head]), self.ring_shape[ring]
+        self.starts = {"x": start_x, "y": start_y, "flat": is_flat}
 
-class _Grid:
-    """The cells within an extent, with one more on each hand that stands for everything beyond."""
 
-    def __init__(self, size: float, extent: tuple[float, ...], shapes: int):
+class _Axis:
+    """Cells along one axis, numbered from 1. Numbers 0 and ``last + 1`` stand for everything beyond the extent."""
+
+    def __init__(self, size: float, low: float, high: float):
         self.size = size
-        self.before = np.floor(np.array(extent[:2]) / size).astype(np.int64) - 1
-        self.last = np.floor(np.array(extent[2:]) / size).astype(np.int64) - self.before
-        self.dimensions = shapes, self.last[1] + 3, self.last[0] + 3
+        self.offset = int(low // size) - 1
+        self.last = int(high // size) - self.offset
+
+    def number(self, coordinates: np.ndarray) -> np.ndarray:
+        cells = np.nan_to_num(np.floor(coordinates / self.size))
+        return np.clip(cells - self.offset, 0, self.last + 1).astype(np.int64)
 
-    def number(self, coordinates: np.ndarray, axis: int) -> np.ndarray:
-        """Cell numbers along an axis, counted from 1."""
-        return np.clip(
-            np.nan_to_num(np.floor(coordinates / self.size)) - self.before[axis], 0, self.last[axis] + 1
-        ).astype(np.int64)
+    def low_edge(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers + self.offset) * self.size
 
-    def between(self, first: np.ndarray, last: np.ndarray, axis: int) -> tuple[np.ndarray, np.ndarray]:
+    def between(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells within the extent of each range of numbers: which range, and the number."""
         first = np.maximum(first, 1)
-        return ranges(first, np.minimum(last, self.last[axis]) - first + 1)
+        return ranges(first, np.minimum(last, self.last) - first + 1)
+
+
+class _Grid(NamedTuple):
+    columns: _Axis
+    rows: _Axis
+    shapes: int
+
+    def _dimensions(self) -> tuple[int, int, int]:
+        return self.shapes, self.rows.last + 2, self.columns.last + 3
 
     def key(self, shape: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
-        return np.ravel_multi_index((shape, row, column), self.dimensions)
-
-
-def _cut(geoms: pa.Array, solid: np.ndarray, grid: _Grid, reach: float) -> pa.Array:
-    sides, side_shape, starts, start_shape = _oriented_sides(geoms.field("pieces"), solid)
-    margin = reach + _SLACK_M
-
-    # Each side in each row of cells that it reaches, with the columns it passes there.
-    low, high = np.minimum(sides[1], sides[3]), np.maximum(sides[1], sides[3])
-    side, row = grid.between(grid.number(low - margin, 1), grid.number(high + margin, 1), 1)
-    (x1, y1, x2, y2), shape, south = sides.take(side, axis=1), side_shape[side], (row + grid.before[1]) * grid.size
-    shares = np.clip((np.array([south - margin, south + grid.size + margin]) - y1) / (y2 - y1), 0, 1)
-    passed = x1 + np.where(y1 == y2, [[0], [1]], shares) * (x2 - x1)
-    first, last = grid.number(passed.min(axis=0) - margin, 0), grid.number(passed.max(axis=0) + margin, 0)
-    visit, column = grid.between(first, last, 0)
-    side_keys = grid.key(shape[visit], row[visit], column)
-
-    # A side that crosses a row's south edge adds to the base of all cells east of it. The changes
-    # cancel within each row, so one running sum serves the whole batch.
-    crossing = np.flatnonzero(solid[shape] & ((y1 < south) != (y2 < south)))
-    step_keys = grid.key(shape, row, last + 1)[crossing]
-    crossing, step_keys = crossing[np.argsort(step_keys)], np.sort(step_keys)
-    base = np.cumsum(np.where(y2 < y1, 1, -1)[crossing])
-    entering = np.flatnonzero(base % 2)
-    run, column = grid.between(last[crossing[entering]] + 1, last[crossing[entering + 1]], 0)
-    keys = np.union1d(side_keys, grid.key(shape[crossing[entering]][run], row[crossing[entering]][run], column))
-
-    def per_tile(item_keys: np.ndarray, items: pa.Array) -> pa.Array:
-        order = np.flatnonzero(np.isin(item_keys, keys))
-        order = order[np.argsort(item_keys[order], kind="stable")]
-        return as_lists(items.take(order), np.searchsorted(keys, item_keys[order]), len(keys))
-
-    owner, cell_y, cell_x = np.unravel_index(keys, grid.dimensions)
-    cell = {"x": cell_x + grid.before[0], "y": cell_y + grid.before[1]}
-    box = {edge: geoms.field(edge).to_numpy(zero_copy_only=False)[owner] for edge in ("xmin", "ymin", "xmax", "ymax")}
-    tiles = as_structs(
-        sides=per_tile(side_keys, as_structs(**dict(zip(("x1", "y1", "x2", "y2"), sides.take(side[visit], axis=1))))),
-        starts=per_tile(
-            grid.key(start_shape, grid.number(starts["y"], 1), grid.number(starts["x"], 0)), as_structs(**starts)
-        ),
-        solid=solid[owner],
-        base=np.append(0, base)[np.searchsorted(step_keys, keys, side="right")].astype(np.int32),
-        west=cell["x"] * grid.size,
-        south=cell["y"] * grid.size,
-        size=np.full(len(keys), grid.size),
-        **{f"{axis}min": np.maximum(box[f"{axis}min"] - reach, cell[axis] * grid.size) for axis in "xy"},
-        **{f"{axis}max": np.minimum(box[f"{axis}max"] + reach, (cell[axis] + 1) * grid.size) for axis in "xy"},
-    )
-    return as_lists(as_structs(cell_x=cell["x"], cell_y=cell["y"], tile=tiles), owner, len(geoms))
+        """One number per tile, which sorts by shape, then row, then column."""
+        return np.ravel_multi_index((shape, row, column), self._dimensions())
+
+    def parts(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        return np.unravel_index(keys, self._dimensions())
+
+
+class _Passages(NamedTuple):
+    """Each side in each row of cells that it reaches, with the columns that it passes there.
+
+    ``turn`` is 1 for a polygon's side that crosses the row's south edge going south, -1 going north.
+    """
+
+    side: np.ndarray
+    shape: np.ndarray
+    row: np.ndarray
+    first_column: np.ndarray
+    last_column: np.ndarray
+    turn: np.ndarray
 
 
-def cut_into_tiles(
-    geoms: pa.Array, solid: pa.Array, cell_size: float, reach: float, extent: tuple[float, ...]
-) -> pa.Array:
-    """For each shape, its cells within ``extent`` and their tiles, with the sides that come within ``reach``."""
+def _passages(outlines: _Outlines, solid: np.ndarray, grid: _Grid, margin: float) -> _Passages:
+    boxes = outlines.sides.boxes()
+    side, row = grid.rows.between(grid.rows.number(boxes.y1 - margin), grid.rows.number(boxes.y2 + margin))
+    passing, shape, south = outlines.sides.pick(side), outlines.side_shape[side], grid.rows.low_edge(row)
+    shares = np.clip((np.array([south - margin, south + grid.rows.size + margin]) - passing.y1) / passing.dy, 0, 1)
+    x = passing.x1 + np.where(passing.dy == 0, [[0], [1]], shares) * passing.dx
+    first, last = grid.columns.number(x.min(axis=0) - margin), grid.columns.number(x.max(axis=0) + margin)
+    turn = solid[shape] * ((passing.y2 < south).astype(np.int32) - (passing.y1 < south))
+    return _Passages(side, shape, row, first, last, turn)
+
+
+def _bases(passages: _Passages, grid: _Grid, side_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tiles, those inside a polygon included, and their bases.
+
+    A side's turn adds to the base of all cells east of it. The turns cancel within each row, so one
+    running sum serves the whole batch.
+    """
+    turning = np.flatnonzero(passages.turn)
+    step_keys = grid.key(passages.shape[turning], passages.row[turning], passages.last_column[turning] + 1)
+    eastward = np.argsort(step_keys)
+    step_keys, running = step_keys[eastward], np.cumsum(passages.turn[turning[eastward]])
+
+    shape, row, column = grid.parts(step_keys)
+    entering = np.flatnonzero(running % 2)
+    stretch, inner_column = grid.columns.between(column[entering], column[entering + 1] - 1)
+    keys = np.union1d(side_keys, grid.key(shape[entering[stretch]], row[entering[stretch]], inner_column))
+    return keys, np.append(0, running)[np.searchsorted(step_keys, keys, side="right")].astype(np.int32)
+
+
+def _per_tile(items: pa.Array, item_keys: np.ndarray, tile_keys: np.ndarray) -> pa.Array:
+    kept = np.flatnonzero(np.isin(item_keys, tile_keys))
+    kept = kept[np.argsort(item_keys[kept], kind="stable")]
+    return as_lists(items.take(kept), np.searchsorted(tile_keys, item_keys[kept]), len(tile_keys))
+
+
+def cut_into_tiles(geoms: pa.Array, is_polygon: pa.Array, size: float, reach: float, extent: tuple) -> pa.Array:
+    """For each shape, its cells within the box ``extent`` and their tiles, with the sides within ``reach``."""
+    size, solid = float(size), flags(is_polygon)
+    grid = _Grid(_Axis(size, *extent[0::2]), _Axis(size, *extent[1::2]), len(geoms))
     with np.errstate(all="ignore"):
-        return _cut(
-            geoms,
-            solid.fill_null(False).to_numpy(zero_copy_only=False),
-            _Grid(float(cell_size), extent, len(geoms)),
-            reach,
-        )
+        outlines = _Outlines(geoms.field("pieces"), solid)
+        passages = _passages(outlines, solid, grid, reach + _SLACK_M)
+    passage, column = grid.columns.between(passages.first_column, passages.last_column)
+    side_keys = grid.key(passages.shape[passage], passages.row[passage], column)
+    starts = outlines.starts
+    start_keys = grid.key(outlines.ring_shape, grid.rows.number(starts["y"]), grid.columns.number(starts["x"]))
+
+    keys, bases = _bases(passages, grid, side_keys)
+    shape, row, column = grid.parts(keys)
+    west, south = grid.columns.low_edge(column), grid.rows.low_edge(row)
+
+    def edge(name: str) -> np.ndarray:
+        return geoms.field(name).to_numpy(zero_copy_only=False)[shape]
+
+    tiles = as_structs(
+        sides=_per_tile(as_structs(**outlines.sides.pick(passages.side[passage])._asdict()), side_keys, keys),
+        starts=_per_tile(as_structs(**starts), start_keys, keys),
+        solid=solid[shape],
+        base=bases,
+        west=west,
+        south=south,
+        size=np.full(len(keys), size),
+        xmin=np.maximum(edge("xmin") - reach, west),
+        ymin=np.maximum(edge("ymin") - reach, south),
+        xmax=np.minimum(edge("xmax") + reach, west + size),
+        ymax=np.minimum(edge("ymax") + reach, south + size),
+    )
+    cells = as_structs(cell_x=column + grid.columns.offset, cell_y=row + grid.rows.offset, tile=tiles)
+    return as_lists(cells, shape, len(geoms))

@@ -10,7 +10,7 @@ NUMBERED_FIELDS = (*FIELDS, "owner", "ring", "number")
 COORDINATE_NOISE_M = 5e-10
 
 
-def _of_path(path: Sql, **marks: Sql) -> Sql:
+def of_path(path: Sql, **marks: Sql) -> Sql:
     """The sides that join consecutive points of a ring or line, zipped with arrays of ``marks``."""
     columns = {field: f"slice({path}.{field[0]}, {field[1]}, size({path}) - 1)" for field in FIELDS} | marks
     return let("zipped", record(**columns), f"arrays_zip({', '.join(f'zipped.{name}' for name in columns)})")
@@ -18,13 +18,13 @@ def _of_path(path: Sql, **marks: Sql) -> Sql:
 
 def of_shape(geom: Sql) -> Sql:
     """All sides of a shape, in the order of its text."""
-    return f"flatten(transform(flatten({geom}.pieces), path -> {_of_path('path')}))"
+    return f"flatten(transform(flatten({geom}.pieces), path -> {of_path('path')}))"
 
 
 def numbered(geom: Sql, owner: int = 0) -> Sql:
     """All sides of a shape, each also with the ``owner`` given here, its ``ring`` and its ``number`` in that."""
     count = "size(path) - 1"
-    marked = _of_path(
+    marked = of_path(
         "path",
         owner=f"array_repeat({owner}, {count})",
         ring=f"array_repeat(ring, {count})",

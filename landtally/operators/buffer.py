@@ -100,7 +100,7 @@ def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFram
         tile=record(xmin="word.x", ymin="word.y", xmax=f"word.x + {double(63 * lattice.probe_gap)}", ymax="word.y"),
     )
 
-    # The crossing count of ``tiles.encloses``, for all probes of a word at once.
+    # Each side flips the probes whose path, as described in ``functions.tiles``, it crosses.
     crossing = f"edge.x1 + try_divide({sides.dx('edge')} * (word.y - edge.y1), {sides.dy('edge')})"
     flips = [f"IF((edge.y1 < word.y) != (edge.y2 < word.y), {lattice.bits_from(crossing)}, 0L)"] + [
         f"IF((edge.y{end} < word.y) != (edge.y{end} < other.south), {lattice.bits_from(f'edge.x{end}')}, 0L)"

@@ -5,11 +5,10 @@ of several. Union is associative, so a crowded cell is reduced a few polygons at
 partial aggregate, and no task ever compares all polygons of a pile with each other.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landtally.batches.union import union_of_ramps
 from landtally.functions import integrals, tiles
 from landtally.functions.sql import double, record
 from landtally.limits import CROWDED_CELL_ROWS
@@ -27,79 +26,25 @@ _RAMPS_TYPE = f"array<struct<{', '.join(f'{field}: double' for field in integral
 
 _MERGED_AT_ONCE = 8
 _RAMPS_PER_STRIP = 512
-_RAMP_PAIRS_PER_SWEEP = 1_000_000
-_CLOSE_M = 1e-9
-
-
-def _sweep(group: np.ndarray, ramps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ramps of the union of each group of ramps, with their groups.
-
-    Each group is cut into slabs in which no ramp ends or crosses another. Going up through a slab,
-    a ramp is on the union's outline where the running sum of the weights leaves or reaches zero.
-    Complex numbers serve as (group, x) pairs, because NumPy sorts them in that order.
-    """
-    lo, hi, depth, slope, weight = ramps.T
-    cuts = np.union1d(group + 1j * lo, group + 1j * hi)
-    while True:
-        first = np.searchsorted(cuts, group + 1j * lo)
-        spans = np.searchsorted(cuts, group + 1j * hi) - first
-        ramp = np.repeat(np.arange(len(group)), spans)
-        slab = np.arange(len(ramp)) - np.repeat(np.cumsum(spans) - spans - first, spans)
-        upward = np.lexsort((-(depth[ramp] + slope[ramp] * (cuts.imag[slab] + cuts.imag[slab + 1]) / 2), slab))
-        ramp, slab = ramp[upward], slab[upward]
-        west, east = cuts.imag[slab], cuts.imag[slab + 1]
-        converging = np.diff(slope[ramp])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            crossing = -np.diff(depth[ramp]) / converging
-        room = np.minimum(crossing - west[1:], east[1:] - crossing)
-        crosses = (np.diff(slab) == 0) & (room > _CLOSE_M / np.clip(np.abs(converging), _CLOSE_M**2, 1))
-        if not crosses.any():
-            break
-        cuts = np.union1d(cuts, group[ramp[1:]][crosses] + 1j * crossing[crosses])
-
-    before = np.cumsum(weight[ramp]) - weight[ramp]
-    below = before - before[np.searchsorted(slab, slab)]
-    change = (below + weight[ramp] > 0).astype(float) - (below > 0)
-    outline = np.flatnonzero(change)
-    outline = outline[np.lexsort((slab[outline], ramp[outline]))]
-    ramp, slab, change = ramp[outline], slab[outline], change[outline]
-    starts = (np.diff(ramp, prepend=-1) != 0) | (np.diff(slab, prepend=-1) != 1) | (np.diff(change, prepend=0) != 0)
-    ends, kept = np.roll(starts, -1), ramp[starts]
-    merged = [cuts.imag[slab[starts]], cuts.imag[slab[ends] + 1], depth[kept], slope[kept], change[starts]]
-    return group[kept], np.column_stack(merged)
-
-
-def _union(lists: pa.Array) -> pa.Array:
-    """For each list of ramps, the ramps of the ground that they cover at least once."""
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    group = np.repeat(np.arange(len(lists)), sizes)
-    ramps = np.column_stack([field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()])
-    steps = np.flatnonzero(np.diff(np.cumsum(sizes**2)[group] // _RAMP_PAIRS_PER_SWEEP)) + 1
-    groups, merged = zip(*map(_sweep, np.split(group, steps), np.split(ramps, steps)))
-    offsets = np.searchsorted(np.concatenate(groups), np.arange(len(lists) + 1)).astype(np.int32)
-    fields = [pa.array(column) for column in np.concatenate(merged).T]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(lists.type.value_type)))
 
 
 def _merge(strips: DataFrame, *within: str) -> DataFrame:
+    """The union of each strip's rows, or of each group of them that the columns ``within`` set apart."""
     keys = [*_STRIP, *within]
     gathered = (
         strips.repartition(task_count(strips), *keys).groupBy(*keys).agg(*named(ramps="flatten(collect_list(ramps))"))
     )
-    return gathered.select(*_STRIP, F.arrow_udf(_union, _RAMPS_TYPE)("ramps").alias("ramps"))
+    return gathered.select(*_STRIP, F.arrow_udf(union_of_ramps, _RAMPS_TYPE)("ramps").alias("ramps"))
 
 
 def _as_strips(shapes: DataFrame, extent: Box) -> DataFrame:
     """One row per polygon and cell, with its ``ramps`` in the frame of the whole cell."""
     owner = columns_except(shapes, "geom")
     tiled = Loop(tile_shapes(shapes, FEATURE_CELL_M, extent=extent)).unpack("tile", tiles.FIELDS)
-    cell = {
-        "xmin": "tile.west", "xmax": "tile.west + tile.size", "ymax": "tile.south + tile.size", "south": "tile.south"
-    }
-    ramp = record(**{field: f"ramp.{field}" for field in integrals.RAMP_FIELDS})
-    ramps = each_ramp(
-        tiled.let("frame", record(**cell), tuple(cell)), "ramp", "tile", "frame"
-    ).select(*owner, *CELL, ramp=ramp)
+    size = double(FEATURE_CELL_M)
+    cell = {"xmin": "tile.west", "xmax": f"tile.west + {size}", "ymax": f"tile.south + {size}", "south": "tile.south"}
+    loop = each_ramp(tiled.let("frame", record(**cell), tuple(cell)), "ramp", "tile", "frame")
+    ramps = loop.select(*owner, *CELL, ramp=record(**{field: f"ramp.{field}" for field in integrals.RAMP_FIELDS}))
     listed = ramps.groupBy(*owner, *CELL).agg(*named(ramps=f"CAST(collect_list(ramp) AS {_RAMPS_TYPE})"))
     return listed.selectExpr(*CELL, "0D AS strip_lo", f"{double(FEATURE_CELL_M)} AS strip_hi", "ramps")
 

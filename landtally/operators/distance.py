@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landtally.batches.side_tree import gaps_between
+from landtally.batches.refine import gaps_between
 from landtally.functions import sides
 from landtally.functions.sql import Sql, double
 from landtally.operators.frames import columns_except, named

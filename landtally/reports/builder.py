@@ -55,6 +55,7 @@ class Reports:
             selections.append((_CollapsedReports, partial(_stacked_candidates, warehouse, scope, others)))
         report_types, selectors = zip(*selections)
 
+        # Selecting rows needs no boundaries, so it goes on while they are indexed.
         spark = warehouse.spark
         boundaries, *selected = concurrently(
             spark, [partial(Boundaries, warehouse, scope.organisation, layers), *selectors]

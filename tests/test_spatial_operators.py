@@ -6,6 +6,7 @@ import pytest
 
 from landtally.functions.wkt import LINE, POLYGON
 from landtally.operators.buffer import buffered_area
+from landtally.operators.crossings import self_crossings
 from landtally.operators.dissolve import covered_area
 from landtally.operators.nearest import nearest
 from landtally.operators.overlay import common_area, common_length
@@ -95,6 +96,12 @@ def test_a_figure_of_eight_is_repaired_into_two_lobes(spark):
     assert (repaired.type, len(repaired.pieces), repaired.area) == ("MULTIPOLYGON", 2, 50)
 
 
+def test_a_crossing_between_distant_runs_of_a_long_ring_is_found_once(spark):
+    teeth = ", ".join(f"{x} {x % 2}" for x in range(3001))
+    text = f"POLYGON (({teeth}, 3000 50, 1200.5 50, 1200.5 -9, 0 -9, 0 0))"
+    assert self_crossings(shapes(spark, "name", {"saw": text})).collect() == [("saw", True, 1200.5, 0.5)]
+
+
 def test_a_crowded_cell_of_piled_and_scattered_polygons_dissolves_exactly(spark):
     pile = [box(600 + step / 4, 600, 700 + step / 4, 650) for step in range(201)]
     specks = [box(7 * x, 7 * y, 7 * x + 2, 7 * y + 3) for x in range(70) for y in range(70)]
