@@ -56,6 +56,8 @@ def _annual(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.verify(warehouse.present_tables())
     result = batch_jobs()[arguments.job](spark, arguments.warehouse, **dict(arguments.set))
     if arguments.save is None:
         result.show(truncate=40)

@@ -16,6 +16,8 @@ this path equally often from anywhere in it, so ``base`` stands in for all of th
 inside a polygon thus has a tile with no sides and a base of 1, however detailed the outline is.
 """
 
+from itertools import pairwise
+
 from landtally.functions import sides
 from landtally.functions.sql import Sql, double, record
 from landtally.functions.wkt import is_polygon
@@ -44,6 +46,25 @@ def whole(geom: Sql) -> Sql:
     )
 
 
+def of_box(xmin: Sql, ymin: Sql, xmax: Sql, ymax: Sql) -> Sql:
+    """A rectangle as one tile."""
+    corners = [(xmin, ymin), (xmax, ymin), (xmax, ymax), (xmin, ymax), (xmin, ymin)]
+    outline = [record(**dict(zip(sides.FIELDS, start + end))) for start, end in pairwise(corners)]
+    return record(
+        sides=f"array({', '.join(outline)})",
+        starts=f"array({record(x=xmin, y=ymin, flat='false')})",
+        solid="true",
+        base="0",
+        west=xmin,
+        south=ymin,
+        size=f"greatest({xmax} - {xmin}, {ymax} - {ymin}) + 1",
+        xmin=xmin,
+        ymin=ymin,
+        xmax=xmax,
+        ymax=ymax,
+    )
+
+
 def of_point(x: Sql, y: Sql, cell_of: Sql) -> Sql:
     """A single point as a tile in the cell of another."""
     return record(
@@ -52,7 +73,10 @@ def of_point(x: Sql, y: Sql, cell_of: Sql) -> Sql:
         solid="false",
         base="0",
         **{field: f"{cell_of}.{field}" for field in ("west", "south", "size")},
-        **{"xmin": x, "ymin": y, "xmax": x, "ymax": y},
+        xmin=x,
+        ymin=y,
+        xmax=x,
+        ymax=y,
     )
 
 

@@ -34,7 +34,7 @@ _RELATION_TYPE = (
 
 
 def _cell_loads(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Per cell, its rows on each side, a finer ``pitch`` for it, and about how many ``patches`` that fills.
+    """Per cell, its rows on each side, a finer ``pitch`` for it, and about how many ``patches`` of that size they fill.
 
     The pitch is twice the root mean square of the box sizes, which keeps the rows that patching adds
     within a small multiple however mixed the sizes are.

@@ -77,7 +77,7 @@ def map_window_lookup(
 ) -> DataFrame:
     """Store all readable features by location, then fetch those in each named map window from that store."""
     store = ShapeStore(spark, output or new_folder(spark, "shape-store"))
-    store.write(Warehouse(spark, folder).features())
+    store.write(Warehouse(spark, folder).feature_texts())
     found = store.search({name: Box(*box) for name, box in (windows or DEFAULT_WINDOWS).items()})
     return found.select("window_name", "dataset", "objectid", "map_label", "wholly_inside")
 

@@ -21,7 +21,7 @@ from landtally.workspace import broadcast_if_small, checkpoint, checkpoint_measu
 
 log = logging.getLogger(__name__)
 
-# Sides of the grids on which blocks vote for their district. Consecutive grids are staggered, and
+# Sides of the grids on which blocks vote for their district. Their lines do not coincide, and
 # the last has a single cell, so every place gets some votes.
 _VOTING_CELLS_M = (*(4000 * 1.6**level for level in range(10)), 1e300)
 

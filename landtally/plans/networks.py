@@ -20,7 +20,7 @@ from landtally.reports.scope import DEFAULT_ORGANISATION
 from landtally.sources.datasets import HARVEST, ROADS
 from landtally.sources.schemas import CONSULTATION_AREAS
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint
+from landtally.workspace import checkpoint, checkpoint_all
 
 _CENTRE = {axis: measures.centre("geom", axis) for axis in "xy"}
 
@@ -61,20 +61,9 @@ def road_networks(spark: SparkSession, folder: str) -> DataFrame:
 def distance_to_public_road(spark: SparkSession, folder: str) -> DataFrame:
     """How far one must drive from each active road section to reach a public road."""
     sections = _networked_sections(Warehouse(spark, folder))
-    served = with_group_totals(
-        sections, ["network_id"], network_links="count(*)", is_served="bool_or(is_public)"
-    ).where("is_served")
-    links = served.selectExpr(
-        "objectid AS link",
-        "x1",
-        "y1",
-        "x2",
-        "y2",
-        "length",
-        "is_public AS is_source",
-        "network_id AS network",
-        "network_links",
-    )
+    networks = with_group_totals(sections, ["network_id"], network_links="count(*)", is_served="bool_or(is_public)")
+    names = {"objectid": "link", "is_public": "is_source", "network_id": "network"}
+    links = networks.where("is_served").drop("is_served", "map_label").withColumnsRenamed(names)
     distances = distance_to_sources(links).toDF("objectid", "distance_m")
     return sections.join(distances, "objectid", "left").selectExpr(
         "objectid", "map_label", "distance_m", "distance_m IS NOT NULL AS reachable"
@@ -84,13 +73,12 @@ def distance_to_public_road(spark: SparkSession, folder: str) -> DataFrame:
 def harvest_openings(spark: SparkSession, folder: str) -> DataFrame:
     """Each active harvest block with the contiguous opening that it is part of, and that opening's size."""
     texts = Warehouse(spark, folder).feature_texts([HARVEST], rules.ACTIVE)
-    outlines = checkpoint(derive(distinct_shapes(texts), hectares=measures.hectares("geom")))
-    grouped = with_contiguous_group(outlines, "objectid", "opening_id").select("digest", "hectares", "opening_id")
-    blocks = checkpoint(
-        lookup_join(
-            checkpoint(texts.selectExpr("objectid", "map_label", f"{SHAPE_DIGEST} AS digest")), grouped, ["digest"]
-        )
+    outlines, copies = checkpoint_all(
+        derive(distinct_shapes(texts), hectares=measures.hectares("geom")),
+        texts.selectExpr("objectid", "map_label", f"{SHAPE_DIGEST} AS digest"),
     )
+    grouped = with_contiguous_group(outlines, "objectid", "opening_id").select("digest", "hectares", "opening_id")
+    blocks = checkpoint(lookup_join(copies, grouped, ["digest"]))
     totals = {"opening_blocks": "count(*)", "opening_labels": "count(DISTINCT map_label)", "summed_ha": "sum(hectares)"}
     return with_group_totals(blocks, ["opening_id"], **totals).select("objectid", "map_label", "opening_id", *totals)
 

@@ -86,10 +86,9 @@ def landscape_unit_road_density(spark: SparkSession, folder: str) -> DataFrame:
     sections = warehouse.features([ROADS], rules.ACTIVE, ["amendment_id"])
     roads = last_per_key(sections, ["map_label"], "amendment_id", "objectid").select("objectid", "geom")
     inside = common_length(ZoneIndex(units.drop("zone_name")).pair_shapes(roads))
+    totals = inside.groupBy("zone_id").agg(*named(roads="count(*)", road_km=f"sum({_COMMON_KM})"))
     return (
-        units.join(
-            inside.groupBy("zone_id").agg(*named(roads="count(*)", road_km=f"sum({_COMMON_KM})")), "zone_id", "left"
-        )
+        units.join(totals, "zone_id", "left")
         .fillna(0, ["roads", "road_km"])
         .selectExpr(*_UNIT, f"geom.area / {M2_PER_KM2} AS area_km2", "roads", "road_km")
         .selectExpr("*", "try_divide(road_km, area_km2) AS km_per_km2")
@@ -136,17 +135,14 @@ def road_buffer_footprint(spark: SparkSession, folder: str, *, distance_m: float
     warehouse = Warehouse(spark, folder)
     units = warehouse.zones(LANDSCAPE_UNITS)
     disturbed = buffered_area(warehouse.features([ROADS], rules.ACTIVE), distance_m, ZoneIndex(units.drop("zone_name")))
-    return (
-        units.join(disturbed, "zone_id", "left")
-        .selectExpr(
-            *_UNIT,
-            f"{measures.hectares('geom')} AS unit_ha",
-            f"coalesce(buffered_m2, 0D) / {M2_PER_HECTARE} AS disturbed_ha",
-        )
+    return units.join(disturbed, "zone_id", "left").selectExpr(
+        *_UNIT,
+        f"{measures.hectares('geom')} AS unit_ha",
+        f"coalesce(buffered_m2, 0D) / {M2_PER_HECTARE} AS disturbed_ha",
     )
 
 
-def active_blocks(warehouse: Warehouse) -> DataFrame:
+def _active_blocks(warehouse: Warehouse) -> DataFrame:
     """The readable active harvest blocks as ``block_objectid``, ``block_label`` and ``geom``."""
     return warehouse.features([HARVEST], rules.ACTIVE).selectExpr(
         "objectid AS block_objectid", "map_label AS block_label", "geom"
@@ -159,7 +155,7 @@ def roads_through_harvest_blocks(spark: SparkSession, folder: str) -> DataFrame:
     sections = warehouse.features([ROADS], rules.ACTIVE).selectExpr(
         "objectid AS section_objectid", "map_label AS road_label", "geom"
     )
-    return common_length(pair_shapes(sections, active_blocks(warehouse))).withColumnRenamed("common_m", "inside_m")
+    return common_length(pair_shapes(sections, _active_blocks(warehouse))).withColumnRenamed("common_m", "inside_m")
 
 
 def tenure_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +168,6 @@ def tenure_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         "geom.area AS whole",
         "geom",
     )
-    overlaps = common_area(pair_shapes(active_blocks(warehouse), sites))
-    return derive(
-        overlaps, overlap_ha=_COMMON_HA, other_share="try_divide(common_m2, whole)"
-    ).drop("whole", "common_m2")
+    overlaps = common_area(pair_shapes(_active_blocks(warehouse), sites))
+    measured = derive(overlaps, overlap_ha=_COMMON_HA, other_share="try_divide(common_m2, whole)")
+    return measured.drop("whole", "common_m2")

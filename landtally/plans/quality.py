@@ -1,6 +1,6 @@
 """Faults in the sources that would silently change the reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from landtally.functions import rules, years
 from landtally.functions.measures import M_PER_KM
@@ -45,16 +45,18 @@ def _label(table: schemas.Table) -> Sql:
 
 def _audited_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     content = ", ".join(f"string({column})" for column in dataset.table.columns if column != "objectid")
+    is_undated = f"{dataset.start} IS NULL" if dataset.start else "false"
+    ends_too_early = f"{dataset.expiry} < {dataset.start}" if dataset.expiry else "false"
     return warehouse.table(dataset.table).selectExpr(
         f"'{dataset.name}' AS dataset",
         "objectid",
         "map_label",
-        "array(life_cycle_status_code) AS status",
+        "life_cycle_status_code AS status",
         f"unhex(sha2(to_json(array({content})), 256)) AS content",
         f"({rules.KNOWN_STATUS}) IS NOT TRUE AS unknown_status",
         f"{dataset.district} IS NULL AS null_district",
-        f"{dataset.start or 'true'} IS NULL AS null_date",
-        f"{f'{dataset.expiry} < {dataset.start}' if dataset.expiry else 'false'} AS expiry_before_start",
+        f"{is_undated} AS null_date",
+        f"{ends_too_early} AS expiry_before_start",
         "shape",
         f"'{dataset.table.kind}' AS shape_kind",
     )
@@ -63,26 +65,25 @@ def _audited_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
 def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature table, the number of repeated rows, conflicting labels, and missing or unusable values."""
     warehouse = Warehouse(spark, folder)
-    rows = warehouse.spread(
-        union_all(_audited_rows(warehouse, dataset) for dataset in DATASETS), [d.table for d in DATASETS]
-    )
-    faults = named(**{fault: f"sum({fault})" for fault in _ROW_FAULTS})
-    audited = (
-        derive(with_geometry(rows), unreadable_shapes="geom IS NULL")
+    stacked = union_all(_audited_rows(warehouse, dataset) for dataset in DATASETS)
+    rows = with_geometry(warehouse.spread(stacked, [dataset.table for dataset in DATASETS]))
+
+    def summed(*counts: str) -> list[Column]:
+        return named(**{count: f"sum({count})" for count in counts})
+
+    per_content = (
+        derive(rows, unreadable_shapes="geom IS NULL")
         .groupBy("dataset", "map_label", "status", "content")
-        .agg(*named(total_rows="count(*)", **{fault: f"count_if({fault})" for fault in _ROW_FAULTS}))
-        .groupBy("dataset", "map_label")
-        .agg(*named(total_rows="sum(total_rows)", contents="count(*)", conflicts="min(status) != max(status)"), *faults)
-        .groupBy("dataset")
-        .agg(
-            *named(
-                total_rows="sum(total_rows)",
-                labels="count(*)",
-                repeated_rows="sum(total_rows - contents)",
-                conflicting_labels="count_if(conflicts)",
-            ),
-            *faults,
-        )
+        .agg(*named(total_rows="count(*)", repeated_rows="count(*) - 1", **{f: f"count_if({f})" for f in _ROW_FAULTS}))
+    )
+    counts = summed("total_rows", "repeated_rows", *_ROW_FAULTS)
+    per_label = per_content.groupBy("dataset", "map_label").agg(
+        *counts, *named(statuses="count(DISTINCT struct(status))")
+    )
+    audited = per_label.groupBy("dataset").agg(
+        *summed("total_rows"),
+        *named(labels="count(*)", repeated_rows="sum(repeated_rows)", conflicting_labels="count_if(statuses > 1)"),
+        *summed(*_ROW_FAULTS),
     )
     every_dataset = literal_rows(spark, ({"dataset": f"'{dataset.name}'"} for dataset in DATASETS))
     return every_dataset.join(audited, "dataset", "left").fillna(0)
@@ -145,7 +146,7 @@ def stated_length_check(spark: SparkSession, folder: str, *, tolerance: float =
 
 
 def road_line_section_offset(spark: SparkSession, folder: str, *, displaced_beyond_m: float = 100.0) -> DataFrame:
-    """How far each surveyed road line in use strays from each active section of its label."""
+    """How far each road line in use strays from each active section of its label."""
     warehouse = Warehouse(spark, folder)
     in_use = (
         warehouse.table(schemas.ROAD_LINES)

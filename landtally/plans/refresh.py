@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landtally.functions import rules
 from landtally.operators.collapse import last_per_key
-from landtally.operators.frames import derive
+from landtally.operators.frames import columns_except, derive
 from landtally.operators.shapes import readable
 from landtally.operators.skew import lookup_join
 from landtally.operators.spatial_join import ZoneIndex, relate
@@ -105,14 +105,13 @@ class EngagementRecord:
         """Store a report with one row per label, filled in with the answers so far, and return it as read back."""
         if not self.answers.has_files():
             return self.report.write(derive(report, answer_number="bigint(NULL)").orderBy("map_label"))
+        columns = columns_except(report, "answer_number")
         answered = derive(
-            report.drop("answer_number").join(self.answers.read(), "map_label", "left"),
+            report.select(*columns).join(self.answers.read(), "map_label", "left"),
             did_engage_occur=f"coalesce(answer, '{layout.UNANSWERED}')",
             if_no_engage="IF(answer = 'No', reason, NULL)",
         )
-        return self.report.write(
-            answered.select(*report.drop("answer_number").columns, "answer_number").orderBy("map_label")
-        )
+        return self.report.write(answered.select(*columns, "answer_number").orderBy("map_label"))
 
     def merge(self, answers: DataFrame) -> DataFrame:
         """Merge rows of ``map_label``, ``answer_number``, ``answer`` and ``reason``; a label's highest number wins.
@@ -148,9 +147,8 @@ class HarvestAreaTags:
         """Retag the labels that touch an area that was added, withdrawn or changed, and list the tags that changed."""
         both = important_harvest_areas(earlier_layer).unionByName(important_harvest_areas(layer))
         differing = both.groupBy(*both.columns).count().where("count = 1").select("zone_id", "shape")
-        contacts = relate(
-            ZoneIndex(readable(differing, HARVEST_AREAS.kind)).pair_shapes(readable(self._features))
-        ).where("meets")
+        index = ZoneIndex(readable(differing, HARVEST_AREAS.kind))
+        contacts = relate(index.pair_shapes(readable(self._features))).where("meets")
         touched = lookup_join(self._features, checkpoint(contacts.select(*LABEL).distinct()), LABEL, "left_semi")
 
         stored = self.table.read().withColumnsRenamed({"iha_id": "old_iha_id", "is_iha": "was_iha"})

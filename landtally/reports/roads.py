@@ -1,4 +1,4 @@
-"""The road report, which pairs surveyed lines with authorised sections of the same label.
+"""The road report, which pairs mapped centre lines with authorised sections of the same label.
 
 A pair is taken if its line changed or its section was awarded in the year, and its line is on the
 organisation's land. Nations come from the line; harvest areas and landscape units come from the

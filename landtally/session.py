@@ -1,9 +1,10 @@
 """A Spark session with the settings that suit these jobs, and running several jobs in it at once."""
 
+import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,9 +29,19 @@ SETTINGS = {
 }
 
 
+def _submitted_settings() -> dict[str, str]:
+    """What ``spark-submit`` was given, if it started this process."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return {}
+    SparkContext._ensure_initialized()
+    return dict(SparkConf().getAll())
+
+
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("landtally").config(map={**SETTINGS, **(settings or {})})
+    """Start or join a session. The master and settings given to ``spark-submit`` come before the defaults here."""
+    submitted = _submitted_settings()
+    defaults = {key: value for key, value in SETTINGS.items() if key not in submitted}
+    builder = SparkSession.builder.appName("landtally").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -3,14 +3,15 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.functions import measures, tiles
 from landtally.functions.projection import z_order
-from landtally.functions.sql import Sql, double, let, record
+from landtally.functions.sql import Sql, double, record
 from landtally.operators.frames import columns_except, derive
-from landtally.operators.shapes import Box
+from landtally.operators.shapes import Box, with_geometry
+from landtally.operators.skew import task_count
 from landtally.operators.spatial_join import relate
 from landtally.sinks.tables import VersionedTable
 
@@ -19,6 +20,13 @@ REGION_M = 262_144.0
 # A shape may reach this far from its centre and still be filed under the centre's region.
 _OVERHANG_M = REGION_M / 8
 
+_REGION = ["region_x", "region_y"]
+
+
+def _region(axis: str) -> Sql:
+    is_compact = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) < {double(2 * _OVERHANG_M)}"
+    return f"IF({is_compact}, floor({measures.centre('box', axis)} / {double(REGION_M)}), NULL)"
+
 
 def _may_reach(window: Box) -> Sql:
     """A test on regions, which skips folders, and on boxes, which skips row groups by their statistics."""
@@ -26,51 +34,47 @@ def _may_reach(window: Box) -> Sql:
     for axis, low, high in (("x", window.xmin, window.xmax), ("y", window.ymin, window.ymax)):
         first, last = math.floor((low - _OVERHANG_M) / REGION_M), math.floor((high + _OVERHANG_M) / REGION_M)
         regions.append(f"region_{axis} BETWEEN {first} AND {last}")
-        boxes.append(f"geom.{axis}min <= {double(high)} AND geom.{axis}max >= {double(low)}")
+        boxes.append(f"box.{axis}min <= {double(high)} AND box.{axis}max >= {double(low)}")
     return f"((region_x IS NULL OR {' AND '.join(regions)}) AND {' AND '.join(boxes)})"
 
 
-def _framed(name: str, window: Box) -> Column:
-    """A window's name, and its rectangle as the polygon ``frame``."""
-    west, south, east, north = edges = [double(edge) for edge in window]
-    corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
-    ring = ", ".join(record(x=x, y=y) for x, y in corners)
-    frame = record(type="'POLYGON'", pieces=f"array(array(array({ring})))", **dict(zip(Box._fields, edges)))
-    return F.struct(F.lit(name).alias("window_name"), F.expr(frame).alias("frame"))
-
-
 class ShapeStore:
-    """Shapes in one folder per square region, sorted along a Z curve; very large ones have a folder of their own."""
+    """Shape texts with their boxes, in one folder per square region and sorted along a Z curve.
+
+    Very large shapes have a folder of their own, which every search reads.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path)
 
-    def write(self, shapes: DataFrame) -> None:
-        """Make the rows with a ``geom`` the store's content."""
-        centre = {axis: measures.centre("geom", axis) for axis in "xy"}
-        is_compact = f"greatest(geom.xmax - geom.xmin, geom.ymax - geom.ymin) < {double(2 * _OVERHANG_M)}"
-        regions = {
-            f"region_{axis}": f"IF({is_compact}, floor({centre[axis]} / {double(REGION_M)}), NULL)" for axis in "xy"
-        }
-        by_region = derive(shapes, **regions).hint("rebalance", *regions)
-        self._table.write(
-            by_region.sortWithinPartitions(*regions, F.expr(z_order(**centre))), partition_by=list(regions)
+    def write(self, texts: DataFrame) -> None:
+        """Make the readable ones of these rows, which have ``shape`` and ``shape_kind``, the store's content."""
+        box = record(**{edge: f"geom.{edge}" for edge in Box._fields})
+        boxed = with_geometry(derive(texts, kind="shape_kind")).where("geom IS NOT NULL")
+        placed = derive(
+            derive(boxed, box=box).drop("geom"),
+            region_x=_region("x"),
+            region_y=_region("y"),
+            place=z_order(measures.centre("box", "x"), measures.centre("box", "y")),
+            tie_break=f"xxhash64({', '.join(columns_except(texts, 'shape', 'shape_kind'))})",
         )
+        # Ranges give files of even size, and the tie-break splits a pile of shapes in one place.
+        arranged = placed.repartitionByRange(task_count(texts), *_REGION, "place", "tie_break")
+        self._table.write(arranged.sortWithinPartitions(*_REGION, "place").drop("place", "tie_break"), _REGION)
 
     def search(self, windows: Mapping[str, Box]) -> DataFrame:
         """The stored rows once per ``window_name`` that their shape reaches, and whether it is ``wholly_inside``."""
         near = self._table.read().where(" OR ".join(map(_may_reach, windows.values())))
-        frames = F.array(*(_framed(name, window) for name, window in windows.items()))
-        inside = " AND ".join(f"geom.{a}min >= frame.{a}min AND geom.{a}max <= frame.{a}max" for a in "xy")
-        boxed = derive(
-            near.select("*", F.inline(frames)).where(tiles.boxes_meet("geom", "frame")), wholly_inside=inside
-        )
-
-        # Only a shape that sticks out of the window needs a closer look.
-        def if_doubtful(shape: Sql) -> Sql:
-            return f"IF(wholly_inside, NULL, {let('outline', shape, tiles.whole('outline'))})"
-
-        found = relate(
-            derive(boxed, tile=if_doubtful("geom"), other=if_doubtful("frame"))
-        ).where("wholly_inside OR meets")
-        return found.select("window_name", *columns_except(near, "region_x", "region_y"), "wholly_inside")
+        frames = [
+            F.struct(F.lit(name).alias("window_name"), F.expr(tiles.of_box(*map(double, window))).alias("other"))
+            for name, window in windows.items()
+        ]
+        framed = near.select("*", F.inline(F.array(*frames))).where(tiles.boxes_meet("box", "other"))
+        inside = " AND ".join(f"box.{axis}min >= other.{axis}min AND box.{axis}max <= other.{axis}max" for axis in "xy")
+        columns = ["window_name", *columns_except(near, *_REGION, "kind", "box")]
+
+        # Only a shape that sticks out of the window needs parsing and a closer look.
+        doubtful = framed.where(f"NOT ({inside})").repartition(task_count(near), *columns)
+        pairs = derive(with_geometry(derive(doubtful, shape_kind="kind")), tile=tiles.whole("geom"))
+        reaching = relate(pairs).where("meets").selectExpr(*columns, "false AS wholly_inside")
+        return framed.where(inside).selectExpr(*columns, "true AS wholly_inside").unionByName(reaching)

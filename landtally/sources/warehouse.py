@@ -22,7 +22,8 @@ _SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
 class Warehouse:
     """A folder with one ``<table>.parquet`` file or folder per table, read with declared schemas.
 
-    ``layer_paths`` names files that replace boundary layers of the folder, by table name.
+    ``layer_paths`` names files that replace boundary layers of the folder, by table name. Spark
+    reads a column that a file lacks as null, so ``verify`` a new delivery before running jobs on it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layer_paths: Mapping[str, str] | None = None):
@@ -38,6 +39,9 @@ class Warehouse:
             return load_layer(self.spark, self.path(table), table)
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def present_tables(self) -> list[Table]:
+        return [table for table in TABLES if Folder(self.spark, self.path(table)).exists()]
+
     def verify(self, tables: Sequence[Table] = TABLES) -> None:
         """Stop with a ``SourceError`` if a table lacks a declared column or has a row without a label."""
         stored = [table for table in tables if table.name not in self.layer_paths]

@@ -34,7 +34,10 @@ class FirstAmendments(StreamJob):
 
 
 class MonthlyAmendmentCounts(StreamJob):
-    """Per calendar month, the rows delivered, the distinct amendments among them and the rows that came late."""
+    """Per calendar month, the rows delivered, the distinct amendments among them and the rows that came late.
+
+    Copies of one amendment pass through one task, so the size of a batch bounds what they can cost.
+    """
 
     feeds = (HARVEST_AMEND,)
 

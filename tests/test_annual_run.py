@@ -16,8 +16,8 @@ from landtally.sources.datasets import DATASETS, HARVEST, ROADS, SPECIAL_USE
 from landtally.sources.schemas import SourceError
 from landtally.sources.warehouse import Warehouse
 from tests.support.awkward import polygon_text, rectangle
+from tests.support.counterparts import assert_right
 from tests.support.tables import as_arrow, file_states, write_warehouse
-from tests.support.verdict import assert_right
 
 ORGANISATION = "O'Tam ${Société}"
 

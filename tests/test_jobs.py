@@ -3,8 +3,8 @@
 import pytest
 
 from landtally.catalogue import batch_jobs
+from tests.support.counterparts import assert_right
 from tests.support.tables import Tables, write_warehouse
-from tests.support.verdict import assert_right
 
 JOBS = batch_jobs()
 

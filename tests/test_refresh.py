@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from landtally.plans.refresh import CurrentRoads, EngagementRecord, HarvestAreaTags, HarvestReportDraft
 from landtally.sources.schemas import HARVEST_AMEND, HARVEST_AREAS, ROAD_LINES
 from landtally.sources.warehouse import Warehouse
-from tests.support.verdict import assert_right
+from tests.support.counterparts import assert_right
 
 
 def test_a_refreshed_draft_is_the_full_report_and_a_repeated_refresh_writes_no_rows(spark, awkward, tmp_path):

@@ -9,8 +9,8 @@ from landtally.streaming.amendments import FirstAmendments, MonthlyAmendmentCoun
 from landtally.streaming.job import StreamJob, open_feed
 from landtally.streaming.roads import EditSessions, RoadAlerts
 from landtally.streaming.sites import RecreationReport, SpecialUseMatches
+from tests.support.counterparts import assert_right
 from tests.support.expected_reports import by_staff, in_year
-from tests.support.verdict import assert_right
 
 
 def deliver(awkward, landing, job_type: type[StreamJob], *parts: int) -> None:
