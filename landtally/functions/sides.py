@@ -114,7 +114,7 @@ def cross_properly(side: Sql, other: Sql) -> Sql:
 
 
 def collinear(side: Sql, other: Sql) -> Sql:
-    """Whether two sides with length lie on one line, judged from whichever is the longer."""
+    """Whether two sides with length lie on one line, as seen from whichever is the longer."""
 
     def on_line_of(line: Sql, ends: Sql) -> Sql:
         offsets = ", ".join(f"abs({cross(line, f'{ends}.x{end}', f'{ends}.y{end}')})" for end in "12")

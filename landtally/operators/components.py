@@ -30,7 +30,7 @@ def _least_connected(first: np.ndarray, second: np.ndarray, nodes: int) -> np.nd
     return root
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each node of one task's edges with the least node that those edges connect it to."""
     held = list(batches)
     if held:
@@ -46,7 +46,7 @@ def _components(edges: DataFrame, edge_count: int, least_tasks: int) -> DataFram
     tasks = max(least_tasks, math.ceil(edge_count / TASK_EDGES.of(edges.sparkSession)))
     node_type = edges.schema["source"].dataType.simpleString()
     contracted = edges.repartitionByRange(tasks, "place", "source", "target").mapInPandas(
-        _contract, f"node {node_type}, component {node_type}, place bigint"
+        _merge_locally, f"node {node_type}, component {node_type}, place bigint"
     )
     # A node has at most one row per task, so this window is never large.
     sightings = "OVER (PARTITION BY node ORDER BY component)"

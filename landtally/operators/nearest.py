@@ -23,6 +23,9 @@ from landtally.workspace import checkpoint
 _FAN_OUT = 16
 _NODE_BYTES = 96
 
+# A box of the tree, and one point of a target in it.
+_BOX = ("xmin", "ymin", "xmax", "ymax", "x", "y")
+
 
 def _piece_boxes(shapes: DataFrame, owner: str, prefix: str = "") -> DataFrame:
     """The box of every piece, and one of its points."""
@@ -52,48 +55,47 @@ def _ranked_leaves(targets: DataFrame) -> tuple[DataFrame, int]:
 def _level(leaves: DataFrame, span: int) -> DataFrame:
     """The tree's boxes over ``span`` leaves each, as ``child`` of the ``node`` above. Leaves name their target."""
     if span == 1:
-        return leaves.selectExpr(
-            f"rank DIV {_FAN_OUT} AS node", "target AS child", "xmin", "ymin", "xmax", "ymax", "x", "y"
-        )
+        return leaves.selectExpr(f"rank DIV {_FAN_OUT} AS node", "target AS child", *_BOX)
+    off_middle = f"pmod(rank - {span // 2}, {span})"
     boxes = leaves.groupBy(*named(child=f"rank DIV {span}")).agg(
         *named(
             xmin="min(xmin)",
             ymin="min(ymin)",
             xmax="max(xmax)",
             ymax="max(ymax)",
-            x="min_by(x, rank)",
-            y="min_by(y, rank)",
+            x=f"min_by(x, {off_middle})",
+            y=f"min_by(y, {off_middle})",
         )
     )
     return derive(boxes, node=f"child DIV {_FAN_OUT}")
 
 
 def _within_bound(visits: DataFrame, probe_columns: list[str], slack: float) -> DataFrame:
-    """Keep the visits to boxes that may hold the nearest target, and step down into them."""
+    """Keep the visits to boxes that may hold the nearest target, and step down into them.
+
+    The probe's bound from the level above, ``at_most``, rules out most boxes before it is tightened.
+    """
     gaps = [f"greatest({axis}min - probe_{axis}max, probe_{axis}min - {axis}max, 0D)" for axis in "xy"]
-    bounded = visits.selectExpr(
-        *probe_columns,
-        "child AS node",
-        f"sqrt(power({gaps[0]}, 2) + power({gaps[1]}, 2)) AS at_least",
-        "min(sqrt(power(x - probe_x, 2) + power(y - probe_y, 2))) OVER (PARTITION BY probe) AS at_most",
-    )
-    return bounded.where(f"at_least <= at_most + {double(slack)}").drop("at_least", "at_most")
+    may_hold_nearest = f"sqrt(power({gaps[0]}, 2) + power({gaps[1]}, 2)) <= at_most + {double(slack)}"
+    to_known_point = "sqrt(power(x - probe_x, 2) + power(y - probe_y, 2))"
+    tightened = f"min(least(at_most, {to_known_point})) OVER (PARTITION BY probe)"
+    bounded = derive(visits.where(may_hold_nearest), at_most=tightened)
+    return bounded.where(may_hold_nearest).selectExpr(*probe_columns, "child AS node")
 
 
 def _candidates(probes: DataFrame, targets: DataFrame, slack: float) -> DataFrame:
     """Pairs of ``probe`` and ``target`` that include every target within ``slack`` of being the nearest."""
     leaves, leaf_count = _ranked_leaves(targets)
-    boxes = _piece_boxes(probes, "probe", "probe_").repartition(task_count(probes), "probe")
     if leaf_count == 0:
         return no_rows(probes.sparkSession, "probe bigint, target bigint")
+    unbounded = derive(_piece_boxes(probes, "probe", "probe_"), at_most="double('Infinity')")
+    boxes = unbounded.repartition(task_count(probes), "probe")
 
     span = 1
     while span * _FAN_OUT < leaf_count:
         span *= _FAN_OUT
     top = [
-        record(
-            child=f"{box.child}L", **{name: double(box[name]) for name in ("xmin", "ymin", "xmax", "ymax", "x", "y")}
-        )
+        record(child=f"{box.child}L", **{name: double(box[name]) for name in _BOX})
         for box in _level(leaves, span).take(_FAN_OUT)
     ]
     visits = _within_bound(boxes.selectExpr("*", f"inline(array({', '.join(top)}))"), boxes.columns, slack)

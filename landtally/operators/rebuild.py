@@ -106,11 +106,11 @@ def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     contacts = (
         relate(pairs).groupBy(*keys).agg(*named(is_disturbed="bool_or(is_divided)", rings_inside="sum(starts_inside)"))
     )
-    judged = derive(
+    marked = derive(
         common_area(pairs).join(contacts, keys).join(shapes.hint("merge"), key),
         is_cut="is_disturbed OR rings_inside < size(flatten(geom.pieces))",
     )
-    overlaps = checkpoint(judged.drop("is_disturbed", "rings_inside"))
+    overlaps = checkpoint(marked.drop("is_disturbed", "rings_inside"))
 
     # Rays run south, so the zone's sides under and across a polygon's box decide what is inside it.
     outlines = broadcast_if_small(zones.selectExpr("zone_id", f"{sides.numbered('geom', owner=1)} AS zone_sides"))

@@ -122,10 +122,10 @@ class EngagementRecord:
         fault = """CASE WHEN answer IS NULL THEN 'missing_answer' WHEN answer NOT IN ('Yes', 'No') THEN 'unknown_answer'
             WHEN is_reported IS NULL THEN 'label_not_reported' END"""
         matched = lookup_join(answers, report.selectExpr("map_label", "true AS is_reported"), ["map_label"], "left")
-        judged = checkpoint(matched.selectExpr("map_label", "answer_number", "answer", "reason", f"{fault} AS fault"))
-        self.rejects.upsert(last_per_key(judged.where("fault IS NOT NULL"), self.rejects.keys, "answer", "reason"))
+        checked = checkpoint(matched.selectExpr("map_label", "answer_number", "answer", "reason", f"{fault} AS fault"))
+        self.rejects.upsert(last_per_key(checked.where("fault IS NOT NULL"), self.rejects.keys, "answer", "reason"))
 
-        accepted = judged.where("fault IS NULL").drop("fault")
+        accepted = checked.where("fault IS NULL").drop("fault")
         if self.answers.has_files():
             accepted = accepted.unionByName(self.answers.read(only_keys_of=accepted))
         self.answers.upsert(last_per_key(accepted, ["map_label"], "answer_number", "answer", "reason"))
