@@ -19,7 +19,7 @@ from landtally.operators.skew import lookup_join, task_count
 from landtally.workspace import checkpoint_measured
 
 
-def _least_connected(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
     root = np.arange(nodes)
     while not np.array_equal(root[first], root[second]):
@@ -38,16 +38,15 @@ def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]), sort=True)
         place = np.empty(len(nodes), dtype=np.int64)
         place[numbers] = np.tile(edges["place"], 2)
-        root = _least_connected(numbers[: len(edges)], numbers[len(edges) :], len(nodes))
+        root = least_connected(numbers[: len(edges)], numbers[len(edges) :], len(nodes))
         yield pd.DataFrame({"node": nodes, "component": nodes[root], "place": place[root]})
 
 
 def _components(edges: DataFrame, edge_count: int, least_tasks: int) -> DataFrame:
     tasks = max(least_tasks, math.ceil(edge_count / TASK_EDGES.of(edges.sparkSession)))
     node_type = edges.schema["source"].dataType.simpleString()
-    contracted = edges.repartitionByRange(tasks, "place", "source", "target").mapInPandas(
-        _merge_locally, f"node {node_type}, component {node_type}, place bigint"
-    )
+    dealt = edges.repartitionByRange(tasks, "place", "source", "target") if tasks > 1 else edges.coalesce(1)
+    contracted = dealt.mapInPandas(_merge_locally, f"node {node_type}, component {node_type}, place bigint")
     # A node has at most one row per task, so this window is never large.
     sightings = "OVER (PARTITION BY node ORDER BY component)"
     seen, measured = checkpoint_measured(
