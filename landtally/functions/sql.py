@@ -24,3 +24,8 @@ def let(name: str, value: Sql, body: Sql) -> Sql:
 def clamp(value: Sql, low: Sql, high: Sql) -> Sql:
     """``value`` moved into the closed range from ``low`` to ``high``."""
     return f"least(greatest({value}, {low}), {high})"
+
+
+def quote(text: str) -> Sql:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
