@@ -38,7 +38,7 @@ from landtally.llm.hashing import HashIndex, mix, run_starts, tally
 from landtally.llm.parity_sketch import SegmentedSketches, ShingleSets, bit_sketches, segmented_sketches, shingle_sets
 from landtally.operators.components import connected_components
 from landtally.operators.frames import derive, named
-from landtally.operators.skew import lookup_join, pair_join
+from landtally.operators.skew import lookup_join, pair_join, with_group_totals
 from landtally.workspace import broadcast_if_small, checkpoint, checkpoint_measured
 
 _PACKED_SLICE_BYTES = 4 << 20
@@ -165,9 +165,9 @@ def _sets_with_possible_partners(texts: DataFrame, nodes: DataFrame, width: int,
         .agg(*named(oddity="greatest(min(1 - coalesce(matched, 0) / filled), 0)"))
     )
     sets = map_texts(
-        texts.join(broadcast_if_small(possible), "row_key").selectExpr("doc_id AS node", "oddity", "text"),
+        texts.join(broadcast_if_small(possible), "row_key").withColumnRenamed("doc_id", "node"),
         partial(_describe_sets, width, threshold),
-        "node bigint, oddity double, n_shingles bigint, shingles array<bigint>, bits array<bigint>,"
+        "node bigint, row_key string, oddity double, n_shingles bigint, shingles array<bigint>, bits array<bigint>,"
         " star_keys array<bigint>",
     )
     return stored(derive(sets, set_id="monotonically_increasing_id()"), "shingle-sets")
@@ -184,15 +184,15 @@ def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFr
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that reach the threshold, as edges between their nodes."""
+    """The pairs that reach the threshold, as edges between their sets."""
     common, whole = threshold.as_integer_ratio()
     return (
-        _with_both_sides(pairs, sets, "node", "n_shingles", "shingles")
+        _with_both_sides(pairs, sets, "n_shingles", "shingles")
         .where(
             f"{common + whole}L * size(array_intersect(shingles, other_shingles))"
             f" >= {common} * (n_shingles + other_n_shingles)"
         )
-        .selectExpr("node AS source", "other_node AS target", "other_node AS place")
+        .selectExpr("set_id AS source", "other_set_id AS target", "other_set_id AS place")
     )
 
 
@@ -203,14 +203,11 @@ def _star_pairs(sets: DataFrame) -> DataFrame:
     return pairs.select("set_id", "other_set_id").distinct()
 
 
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return derive(rows.join(components, "node", "left"), component="coalesce(component, node)")
-
-
 def _unsettled_sets(sets: DataFrame, stars: DataFrame, threshold: Fraction) -> DataFrame:
     """Sets that share enough shingles with other groups to link with one, and the largest partner they can have."""
     common, whole = threshold.as_integer_ratio()
-    members = broadcast_if_small(_with_components(sets.select("set_id", "node"), stars).drop("node"))
+    grouped = sets.select("set_id").join(stars.toDF("set_id", "component"), "set_id", "left")
+    members = broadcast_if_small(derive(grouped, component="coalesce(component, set_id)"))
     shingles = sets.join(members, "set_id").selectExpr("set_id", "component", "n_shingles", "explode(shingles) AS key")
     contested = shingles.groupBy("key").agg(*named(contested="min(component) != max(component)")).where("contested")
     return (
@@ -251,7 +248,8 @@ def _pairs_across_groups(unsettled: DataFrame, sets: DataFrame, threshold: Fract
     )
 
 
-def _linked_nodes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The connected components of the sets that have a link."""
     stars = checkpoint(connected_components(_verified(_star_pairs(sets), sets, threshold)))
     unsettled, measured = checkpoint_measured(_unsettled_sets(sets, stars, threshold), count="count(*)")
     if not measured["count"]:
@@ -272,7 +270,7 @@ def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.75
     and ``component_id`` is the least id reachable by links.
 
     A null or wordless text links with nothing. Neither does a row without an id, whose ``component_id`` is null.
-    Rows that share an id each get a result row, and their links count for all of them.
+    Rows that share an id are separate documents.
     """
     if not 0.5 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0.5 and at most 1, and the width at least 1")
@@ -288,9 +286,11 @@ def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.75
         .agg(*named(node="min(doc_id)", row_key="min_by(row_key, doc_id)", sketches="first(sketches)"))
     )
     sets = _sets_with_possible_partners(texts, nodes, width, ratio)
-    labelled = _with_components(nodes.select("fingerprint", "node"), _linked_nodes(sets, ratio))
+    linked = sets.select("set_id", "node", "row_key").join(_linked_sets(sets, ratio).toDF("set_id", "group"), "set_id")
+    leaders = with_group_totals(checkpoint(linked), ["group"], leader="min(node)").select("row_key", "leader")
+    labelled = nodes.join(leaders.distinct(), "row_key", "left").select("fingerprint", "leader", "node")
     return lookup_join(profiles.drop("sketches"), labelled, ["fingerprint"], "left").selectExpr(
-        "doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, coalesce(component, doc_id)) AS component_id", "row_key"
+        "doc_id", "n_shingles", "IF(doc_id IS NULL, NULL, coalesce(leader, node, doc_id)) AS component_id", "row_key"
     )
 
 
