@@ -48,6 +48,10 @@ class TokenColumns(NamedTuple):
     schema: str
     compute: Callable[[ByteBpe, np.ndarray, np.ndarray], Columns]
 
+    def followed_by(self, other: "TokenColumns") -> "TokenColumns":
+        first, second = self.compute, other.compute
+        return TokenColumns(f"{self.schema}, {other.schema}", lambda *encoded: {**first(*encoded), **second(*encoded)})
+
 
 TOKEN_IDS = TokenColumns("token_ids array<int>", lambda _, ids, counts: {"token_ids": lists_of(ids, counts)})
 
@@ -62,7 +66,7 @@ class Chunks(NamedTuple):
 
 
 def cut_chunks(texts: pa.Array, chunk_bytes: int) -> Chunks:
-    """Cut texts between characters into chunks of ``chunk_bytes`` on average, by a polynomial rolling hash."""
+    """Cut texts between characters into chunks of about ``chunk_bytes``, by a polynomial rolling hash."""
     data, offsets = text_bytes(texts)
     rolling = data * np.uint32(_ROLLING_BASE)
     for step in _WINDOW_STEPS:
@@ -71,7 +75,9 @@ def cut_chunks(texts: pa.Array, chunk_bytes: int) -> Chunks:
     # A text's cuts must not depend on the text before it in the batch.
     shortest = max(2 * _WINDOW_STEPS[-1], chunk_bytes // 8)
     chosen = chosen[chosen - offsets[np.searchsorted(offsets, chosen, "right") - 1] >= shortest]
-    chosen = chosen[(data[chosen] & 0xC0 != 0x80) & (np.diff(chosen, prepend=0) >= shortest)]
+    chosen = chosen[np.diff(chosen, prepend=0) >= shortest]
+    while (mid_character := (data.take(chosen, mode="wrap") & 0xC0) == 0x80).any():
+        chosen += mid_character
     cuts = np.union1d(chosen, offsets)
     owner = np.searchsorted(offsets, cuts[:-1], "right") - 1
     return Chunks(data, cuts, owner, span_hashes(data, cuts[:-1], cuts[1:]))
