@@ -10,15 +10,63 @@ from landtally.llm.bpe import ByteBpe
 from landtally.llm.chunked_encoding import TokenColumns, encode_documents
 from landtally.llm.decontamination import contamination
 from landtally.llm.frames import Columns
+from landtally.llm.identifiers import KINDS
 from landtally.llm.jaccard_join import jaccard_groups
+from landtally.llm.language_id import identify_languages, train_language_model
+from landtally.llm.license_scan import scan_licenses
+from landtally.llm.lm_scoring import score_documents, train_corpus_model
+from landtally.llm.sanitisation import personal_data
+from landtally.llm.semantic_dedup import near_duplicate_vectors
+from landtally.llm.site_quality import assess_quality
+from landtally.llm.text_classifier import Classifier, train_classifier
 from landtally.llm.training_order import write_training_shards
 from landtally.workspace import new_folder
 
+# Documents have no URL. Their source is the host, and their language the section of it.
+DOCUMENT_ADDRESS = "concat(coalesce(source, ''), '/', coalesce(lang, ''), '/')"
+
+# What `near_duplicate_groups` computes, by brute force in DuckDB.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE
+split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
+        AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT one.doc_id AS source, other.doc_id AS target
+    FROM sized one JOIN sized other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))),
+reached(doc_id, node) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, target FROM reached JOIN links ON node = source),
+components AS (SELECT doc_id, min(node) AS component_id FROM reached GROUP BY doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN components USING (doc_id)
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _held_out(folds: int, fold: int) -> str:
+    """Whether a document is in the given fold by the checksum of its id. One without an id is in none."""
+    return f"coalesce(crc32(CAST(doc_id AS STRING)) % {folds} = {fold}, false)"
+
+
+def defect_classifier(spark: SparkSession, documents: DataFrame, folder: str) -> Classifier:
+    """A classifier for ``low_quality`` and ``toxic`` text, fitted on those documents that ``labels`` covers."""
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality = 0 AS low_quality", "toxic = 1 AS toxic")
+    return train_classifier(documents, labels)
+
+
 def _token_digests(tokenizer: ByteBpe, ids: np.ndarray, counts: np.ndarray) -> Columns:
     per_text = np.split(ids.astype("<u4"), firsts(counts))[1:]
     return {
@@ -31,11 +79,59 @@ def _token_digests(tokenizer: ByteBpe, ids: np.ndarray, counts: np.ndarray) -> C
 TOKEN_DIGESTS = TokenColumns("n_tokens bigint, ids_sha256 string, decoded_sha256 string", _token_digests)
 
 
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.95 or more, its group, and whether it is the one that is kept."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its direct identifiers counted and digested, and all spans to mask as ``kind:start:end``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return personal_data(read_table(spark, folder)).selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(spans, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed(f'filter(spans, span -> span.kind IN {KINDS})')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def training_shards(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Write the documents as shuffled binary shards, by default into the shared folder, and list every sequence."""
     return write_training_shards(read_table(spark, folder), output or new_folder(spark, "training-shards"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its predicted language and language spans. A quarter of the documents is not learned from."""
+    documents, held_out = read_table(spark, folder), _held_out(4, 2)
+    predicted = identify_languages(documents, train_language_model(documents.where(f"NOT {held_out}")))
+    return predicted.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "spans")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by unigram counts and by the neural model. A fifth is not learned from."""
+    documents, held_out = read_table(spark, folder), _held_out(5, 1)
+    model = train_corpus_model(documents.where(f"NOT {held_out}"))
+    return score_documents(documents, model).selectExpr(
+        "doc_id",
+        f"{held_out} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.tokens}L AS train_tokens",
+        "unigram_score AS base_score",
+        "score",
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the chances that it is junk or toxic given its text and its site, and whether it is kept."""
+    documents = read_table(spark, folder)
+    assessed = assess_quality(documents, defect_classifier(spark, documents, folder), DOCUMENT_ADDRESS)
+    return assessed.select("doc_id", "kept", "score", "host", "section", "low_quality", "toxic")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the benchmark items of which it holds half or more, in any order."""
     return contamination(read_table(spark, folder), read_table(spark, folder, "benchmark"))
@@ -46,6 +142,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_groups(read_table(spark, folder)).drop("row_key")
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses that it names or whose notices it holds, and the best containment of a notice."""
+    return scan_licenses(read_table(spark, folder)).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(phrases) AS BIGINT) AS n_base",
+        "CAST(array_min(phrases.word) AS BIGINT) AS first_word",
+        "CAST(array_max(phrases.word) AS BIGINT) AS last_word",
+        "array_join(array_sort(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(array_sort(array_union(phrases.label, notices.label)), ',') AS labels",
+        "coalesce(array_max(notices.containment), 0) AS score",
+    )
+
+
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids (as 32-bit little-endian) and of their decoding."""
     return encode_documents(read_table(spark, folder), output=TOKEN_DIGESTS)
