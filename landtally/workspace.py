@@ -18,6 +18,9 @@ from landtally.session import concurrently
 
 _CHOOSING_FOLDER = threading.Lock()
 
+_HASHED_ROW_BYTES = 48
+_BROADCAST_HEAP_SHARE = 1 / 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may fall back on a temporary one."""
@@ -58,8 +61,13 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a lookup table and mark it for broadcast if its measured size allows."""
-    stored, measured = checkpoint_measured(rows, size="coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    if measured["size"] <= BROADCAST_BYTES.of(rows.sparkSession):
+    """Checkpoint a lookup table and mark it for broadcast if its measured size allows.
+
+    Spark builds the hash table in the submitting process, so it must also be small for that one's heap.
+    """
+    size = f"coalesce(sum({_HASHED_ROW_BYTES} + octet_length(to_json(struct(*)))), 0)"
+    stored, measured = checkpoint_measured(rows, size=size)
+    heap = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if measured["size"] <= min(BROADCAST_BYTES.of(rows.sparkSession), heap * _BROADCAST_HEAP_SHARE):
         return F.broadcast(stored)
     return stored.hint("merge")
