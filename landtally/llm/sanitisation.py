@@ -6,6 +6,9 @@ not enough if another term nearly always stands beside one. Over ``N`` documents
 term's **disclosure** is the largest share ``PMI / IC`` that it reveals of any entity; at 1, the term alone identifies
 it. Terms above a threshold are masked in every document, also where the entity itself is absent. This is the model of
 Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
+
+In a passage that is copied with small edits, every rare word would seem to reveal the entity beside it. ``n(c, t)``
+therefore counts different surroundings rather than documents. The estimate is sharpest after deduplication.
 """
 
 import re
@@ -134,7 +137,7 @@ def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     return checkpoint(
         lookup_join(candidates, frequencies, ["key"])
         .groupBy("term", "key")
-        .agg(*named(disclosure=f"max(1 + ln(together / with_term) / ln({total} / with_entity))"))
+        .agg(*named(disclosure=f"max(1 + ln(settings / with_term) / ln({total} / with_entity))"))
         .where(f"disclosure >= {policy.generalise_at}")
     )
 

@@ -68,6 +68,13 @@ def test_disclosure_is_the_share_of_information_revealed(spark):
     assert found == pytest.approx({"zyxol": 1.0, "qorvex": revealed / carried})
 
 
+def test_rare_words_of_an_edited_copy_reveal_nothing(spark):
+    rng = random.Random(2)
+    words = f"{prose(rng, 15)} vuvuzela 10.0.0.1 {prose(rng, 15)}".split()
+    copies = [" ".join(f"edit{n}" if at == n % 40 else word for at, word in enumerate(words)) for n in range(80)]
+    assert disclosing_terms(documents(spark, enumerate([*copies, "a vuvuzela", *["other"] * 500]))).collect() == []
+
+
 def test_revealing_terms_are_masked_everywhere_and_clean_rows_are_untouched(spark, as_if_huge):
     rows = [*clinic_corpus(), (700, "call +1 4242 4242 4242 or 4242-4242-4242-4242, a1.2.3.4@b.c"), *odd_rows()]
     frame = documents(spark, rows).selectExpr("*", "-1 AS size")
