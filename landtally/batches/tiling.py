@@ -1,6 +1,6 @@
 """Cutting a batch of shapes into the tiles described in ``functions.tiles``."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +37,22 @@ class _Outlines:
         self.starts = {"x": start_x, "y": start_y, "flat": is_flat}
 
 
-class _Axis:
-    """Cells along one axis, numbered from 1. Numbers 0 and ``last + 1`` stand for everything beyond the extent."""
+class _Axis(NamedTuple):
+    """Per shape, its cells along one axis, numbered from 1. Numbers 0 and ``last + 1`` stand for everything beyond."""
 
-    def __init__(self, size: float, low: float, high: float):
-        self.size = size
-        self.offset = int(low // size) - 1
-        self.last = int(high // size) - self.offset
+    size: float
+    offset: np.ndarray
+    last: np.ndarray
+
+    @classmethod
+    def around(cls, geoms: pa.Array, axis: str, size: float, margin: float, low: float, high: float) -> Self:
+        """The cells within ``margin`` of each shape's box that lie from ``low`` to ``high``."""
+        start, end = (geoms.field(axis + edge).fill_null(0).to_numpy() for edge in ("min", "max"))
+        first, final = np.floor(np.clip([start - margin, end + margin], low, high) / size).astype(np.int64)
+        return cls(size, first - 1, final - first + 1)
+
+    def of(self, shapes: np.ndarray) -> Self:
+        return _Axis(self.size, self.offset[shapes], self.last[shapes])
 
     def number(self, coordinates: np.ndarray) -> np.ndarray:
         cells = np.nan_to_num(np.floor(coordinates / self.size))
@@ -61,10 +70,9 @@ class _Axis:
 class _Grid(NamedTuple):
     columns: _Axis
     rows: _Axis
-    shapes: int
 
     def _dimensions(self) -> tuple[int, int, int]:
-        return self.shapes, self.rows.last + 2, self.columns.last + 3
+        return len(self.rows.last), self.rows.last.max(initial=0) + 2, self.columns.last.max(initial=0) + 3
 
     def key(self, shape: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
         """One number per tile, which sorts by shape, then row, then column."""
@@ -89,12 +97,13 @@ class _Passages(NamedTuple):
 
 
 def _passages(outlines: _Outlines, solid: np.ndarray, grid: _Grid, margin: float) -> _Passages:
-    boxes = outlines.sides.boxes()
-    side, row = grid.rows.between(grid.rows.number(boxes.y1 - margin), grid.rows.number(boxes.y2 + margin))
-    passing, shape, south = outlines.sides.pick(side), outlines.side_shape[side], grid.rows.low_edge(row)
+    boxes, rows = outlines.sides.boxes(), grid.rows.of(outlines.side_shape)
+    side, row = rows.between(rows.number(boxes.y1 - margin), rows.number(boxes.y2 + margin))
+    passing, shape = outlines.sides.pick(side), outlines.side_shape[side]
+    columns, south = grid.columns.of(shape), grid.rows.of(shape).low_edge(row)
     shares = np.clip((np.array([south - margin, south + grid.rows.size + margin]) - passing.y1) / passing.dy, 0, 1)
     x = passing.x1 + np.where(passing.dy == 0, [[0], [1]], shares) * passing.dx
-    first, last = grid.columns.number(x.min(axis=0) - margin), grid.columns.number(x.max(axis=0) + margin)
+    first, last = columns.number(x.min(axis=0) - margin), columns.number(x.max(axis=0) + margin)
     turn = solid[shape] * ((passing.y2 < south).astype(np.int32) - (passing.y1 < south))
     return _Passages(side, shape, row, first, last, turn)
 
@@ -112,7 +121,7 @@ def _bases(passages: _Passages, grid: _Grid, side_keys: np.ndarray) -> tuple[np.
 
     shape, row, column = grid.parts(step_keys)
     entering = np.flatnonzero(running % 2)
-    stretch, inner_column = grid.columns.between(column[entering], column[entering + 1] - 1)
+    stretch, inner_column = grid.columns.of(shape[entering]).between(column[entering], column[entering + 1] - 1)
     keys = np.union1d(side_keys, grid.key(shape[entering[stretch]], row[entering[stretch]], inner_column))
     return keys, np.append(0, running)[np.searchsorted(step_keys, keys, side="right")].astype(np.int32)
 
@@ -125,19 +134,20 @@ def _per_tile(items: pa.Array, item_keys: np.ndarray, tile_keys: np.ndarray) ->
 
 def cut_into_tiles(geoms: pa.Array, is_polygon: pa.Array, size: float, reach: float, extent: tuple) -> pa.Array:
     """For each shape, its cells within the box ``extent`` and their tiles, with the sides within ``reach``."""
-    size, solid = float(size), flags(is_polygon)
-    grid = _Grid(_Axis(size, *extent[0::2]), _Axis(size, *extent[1::2]), len(geoms))
+    size, solid, margin = float(size), flags(is_polygon), reach + _SLACK_M
+    grid = _Grid(*(_Axis.around(geoms, axis, size, margin, *extent[place::2]) for place, axis in enumerate("xy")))
     with np.errstate(all="ignore"):
         outlines = _Outlines(geoms.field("pieces"), solid)
-        passages = _passages(outlines, solid, grid, reach + _SLACK_M)
-    passage, column = grid.columns.between(passages.first_column, passages.last_column)
+        passages = _passages(outlines, solid, grid, margin)
+    passage, column = grid.columns.of(passages.shape).between(passages.first_column, passages.last_column)
     side_keys = grid.key(passages.shape[passage], passages.row[passage], column)
-    starts = outlines.starts
-    start_keys = grid.key(outlines.ring_shape, grid.rows.number(starts["y"]), grid.columns.number(starts["x"]))
+    starts, owner = outlines.starts, outlines.ring_shape
+    start_keys = grid.key(owner, grid.rows.of(owner).number(starts["y"]), grid.columns.of(owner).number(starts["x"]))
 
     keys, bases = _bases(passages, grid, side_keys)
     shape, row, column = grid.parts(keys)
-    west, south = grid.columns.low_edge(column), grid.rows.low_edge(row)
+    columns, rows = grid.columns.of(shape), grid.rows.of(shape)
+    west, south = columns.low_edge(column), rows.low_edge(row)
 
     def edge(name: str) -> np.ndarray:
         return geoms.field(name).to_numpy(zero_copy_only=False)[shape]
@@ -155,5 +165,5 @@ def cut_into_tiles(geoms: pa.Array, is_polygon: pa.Array, size: float, reach: fl
         xmax=np.minimum(edge("xmax") + reach, west + size),
         ymax=np.minimum(edge("ymax") + reach, south + size),
     )
-    cells = as_structs(cell_x=column + grid.columns.offset, cell_y=row + grid.rows.offset, tile=tiles)
+    cells = as_structs(cell_x=column + columns.offset, cell_y=row + rows.offset, tile=tiles)
     return as_lists(cells, shape, len(geoms))

@@ -7,9 +7,9 @@ from landtally.functions.projection import z_order
 from landtally.limits import CROWDED_CELL_ROWS
 from landtally.operators.components import connected_components, with_component
 from landtally.operators.frames import derive, named
-from landtally.operators.shapes import CELL, tile_shapes
+from landtally.operators.shapes import CELL, cut_ordinary_shapes, grid_level, tile_shapes
 from landtally.operators.skew import lookup_join, with_group_totals
-from landtally.operators.spatial_join import FEATURE_CELL_M, pair_tiles, relate
+from landtally.operators.spatial_join import FEATURE_CELL_M, meeting, pair_shapes, pair_tiles, relate
 from landtally.workspace import checkpoint, checkpoint_measured
 
 
@@ -55,7 +55,8 @@ def with_contiguous_group(polygons: DataFrame, key: str, name: str) -> DataFrame
     Where polygons pile up, most are first linked through points that they have in common, so only
     the stragglers are compared with the pile. ``polygons`` is read twice.
     """
-    tiled = checkpoint(tile_shapes(polygons.selectExpr(f"{key} AS node", "geom"), FEATURE_CELL_M))
+    shapes = polygons.selectExpr(f"{key} AS node", "geom")
+    tiled, higher_levels = cut_ordinary_shapes(shapes, FEATURE_CELL_M, tile_shapes)
     loads = tiled.groupBy(*CELL).count().where(f"count > {CROWDED_CELL_ROWS.of(polygons.sparkSession)}")
     crowded, measured = checkpoint_measured(loads, cells="count(*)")
     if measured["cells"]:
@@ -63,4 +64,7 @@ def with_contiguous_group(polygons: DataFrame, key: str, name: str) -> DataFrame
         links = piled.unionByName(_contacts(_with_known_groups(tiled, connected_components(piled))))
     else:
         links = _contacts(derive(tiled, known="node", is_main="false"))
+    if higher_levels:
+        oversized = shapes.where(f"{grid_level(FEATURE_CELL_M)} > 0").toDF("source", "geom")
+        links = links.unionByName(derive(meeting(pair_shapes(oversized, shapes.toDF("target", "geom"))), place="0L"))
     return with_component(polygons.drop("geom"), key, links, name)

@@ -6,11 +6,11 @@ from landtally.functions import sides
 from landtally.functions.sql import Sql, double, let, record
 from landtally.operators.frames import columns_except, derive, derive_once
 from landtally.operators.loops import Loop
-from landtally.operators.shapes import CELL, EARTH, cells_between
-from landtally.operators.spatial_join import pair_tiles
-from landtally.workspace import checkpoint_all
+from landtally.operators.shapes import CELL
+from landtally.operators.spatial_join import pair_shapes
 
-SIDE_CELL_M = 256.0
+# Single sides are paired in cells that are this many times narrower than those for whole shapes.
+_SIDE_CELLS_ACROSS = 4
 
 _SHORTEST_RUN = 8
 
@@ -59,11 +59,11 @@ def self_crossings(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _sides_by_cell(lines: DataFrame, name: str) -> DataFrame:
-    """Each side, numbered from 1, in every cell it passes, as a struct ``name`` with its box there."""
-    size = double(SIDE_CELL_M)
+def _sides_by_cell(lines: DataFrame, shape_cell_size: float) -> DataFrame:
+    """Each side, numbered from 1, in every cell it passes, as a struct ``tile`` with its box there."""
+    size = double(shape_cell_size / _SIDE_CELLS_ACROSS)
     numbered = lines.selectExpr("* EXCEPT (geom)", f"posexplode({sides.of_shape('geom')}) AS (position, side)")
-    rows = cells_between("least(side.y1, side.y2)", "greatest(side.y1, side.y2)", SIDE_CELL_M, EARTH.ymin, EARTH.ymax)
+    rows = f"sequence(floor(least(side.y1, side.y2) / {size}), floor(greatest(side.y1, side.y2) / {size}))"
     at_row_edges = ", ".join(
         f"side.x1 + try_divide({sides.dx('side')} * ({edge} * {size} - side.y1), {sides.dy('side')})"
         for edge in ("cell_y", "(cell_y + 1)")
@@ -85,8 +85,8 @@ def _sides_by_cell(lines: DataFrame, name: str) -> DataFrame:
         .unpack("side", sides.FIELDS)
         .count("cell_y", rows)
         .let("span", span, ("lo", "hi"))
-        .count("cell_x", cells_between("span.lo", "span.hi", SIDE_CELL_M, EARTH.xmin, EARTH.xmax))
-        .select(*columns_except(lines, "geom"), *CELL, **{name: boxed})
+        .count("cell_x", f"sequence(floor(span.lo / {size}), floor(span.hi / {size}))")
+        .select(*columns_except(lines, "geom"), *CELL, tile=boxed)
     )
 
 
@@ -96,7 +96,7 @@ def line_crossings(left: DataFrame, right: DataFrame) -> DataFrame:
     Gives the columns of both, ``left_side`` and ``right_side`` (numbered from 1 in the order of the
     text), the crossing's ``x`` and ``y`` and the smaller ``angle_degrees``.
     """
-    pairs = pair_tiles(*checkpoint_all(_sides_by_cell(left, "tile"), _sides_by_cell(right, "other")))
+    pairs = pair_shapes(left, right, cut=_sides_by_cell)
     crossed = pairs.where(sides.cross_properly("tile", "other"))
     located = derive(
         crossed,

@@ -13,6 +13,9 @@ from landtally.operators.frames import named
 from landtally.operators.loops import Loop
 from landtally.operators.spatial_join import pair_columns
 
+# What may be left of terms that cancel, as a share of the largest. It matters only for shapes of continental size.
+_ROUNDING = 2e-15
+
 
 def over_tiles(pairs: DataFrame) -> Loop:
     """A loop over tile pairs, with ``tile`` and ``other`` as its variables."""
@@ -30,8 +33,8 @@ def each_ramp(loop: Loop, name: str, tile: str, frame: str) -> Loop:
 
 def _positive_totals(pairs: DataFrame, loop: Loop, term: Sql, name: str) -> DataFrame:
     keys = pair_columns(pairs)
-    totals = loop.select(*keys, term=term).groupBy(*keys).agg(*named(**{name: "sum(term)"}))
-    return totals.where(f"{name} > {double(LEAST_MEASURE)}")
+    totals = loop.select(*keys, term=term).groupBy(*keys).agg(*named(**{name: "sum(term)"}, largest="max(abs(term))"))
+    return totals.where(f"{name} > greatest({double(LEAST_MEASURE)}, largest * {double(_ROUNDING)})").drop("largest")
 
 
 def common_area(pairs: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """From shape text to ``geom`` columns, and from shapes to the tiles that spatial joins work on."""
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landtally.batches.decode import decode
@@ -11,6 +13,7 @@ from landtally.batches.tiling import cut_into_tiles
 from landtally.functions import tiles, wkt
 from landtally.functions.sql import Sql, clamp, double
 from landtally.operators.frames import derive, named
+from landtally.workspace import checkpoint
 
 CELL = ["cell_x", "cell_y"]
 SHAPE_DIGEST = "unhex(sha2(shape, 256))"
@@ -25,8 +28,11 @@ class Box(NamedTuple):
     ymax: float
 
 
-# No place on Earth projects beyond this box, so a mistyped coordinate cannot ask for endless cells.
-EARTH = Box(-3e7, -3e7, 3e7, 3e7)
+EVERYWHERE = Box(-math.inf, -math.inf, math.inf, math.inf)
+
+# A shape that spans more cells than this, as one with a mistyped coordinate may, goes to a grid of the next level.
+MOST_CELLS_ACROSS = 256
+LEVEL_FACTOR = 16
 
 
 def _decoded(kind: str | None) -> Column:
@@ -69,13 +75,31 @@ def cells_between(start: Sql, end: Sql, cell_size: float, low: float, high: floa
     return f"sequence({first}, {last})"
 
 
+def grid_level(cell_size: float) -> Sql:
+    """How often ``cell_size`` must grow by ``LEVEL_FACTOR`` until ``geom`` spans few cells, with exact numbers."""
+    half_spans = [f"geom.{axis}max / 2 - geom.{axis}min / 2, abs(geom.{axis}min) / {double(2**40)}" for axis in "xy"]
+    excess = f"greatest({', '.join(half_spans)}) / {double(MOST_CELLS_ACROSS * cell_size / 2)}"
+    return f"int(ceil(log({LEVEL_FACTOR}, greatest({excess}, 1D))))"
+
+
+def cut_ordinary_shapes(
+    shapes: DataFrame, cell_size: float, cut: Callable[[DataFrame, float], DataFrame]
+) -> tuple[DataFrame, set[int]]:
+    """Checkpoint what ``cut`` makes of the shapes of level 0, and find the levels of the others in the same pass."""
+    level, seen = grid_level(cell_size), Observation()
+    ordinary = shapes.observe(seen, *named(levels=f"collect_set({level})")).where(f"{level} = 0")
+    cells = checkpoint(cut(ordinary, cell_size))
+    return cells, set(seen.get["levels"]) - {0}
+
+
 def tile_shapes(
-    shapes: DataFrame, cell_size: float, *, reach: float = 0.0, extent: Box = EARTH, outer: bool = False
+    shapes: DataFrame, cell_size: float, *, reach: float = 0.0, extent: Box = EVERYWHERE, outer: bool = False
 ) -> DataFrame:
     """Replace ``geom`` by one ``cell_x``, ``cell_y`` and ``tile`` row per cell that the shape occupies.
 
     This takes no shuffle. With ``reach`` a shape also occupies the cells within that distance. Cells
-    outside ``extent`` are not produced. With ``outer`` a shape without cells keeps one row of nulls.
+    outside ``extent`` are not produced; without one, the shapes must be of level 0 for this cell size.
+    With ``outer`` a shape without cells keeps one row of nulls.
     """
     bounds = tuple(extent)
 

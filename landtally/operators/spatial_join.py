@@ -8,19 +8,33 @@ its rows and differ in name from those of the other side.
 * ``ZoneIndex`` pairs features with boundary layers. Its tiles are measured and broadcast, so the
   features are tested where they are read; an index too large for that is joined by shuffle.
 * ``pair_shapes`` pairs two tables that both grow, by shuffle.
+
+Coordinates have no limit. Shapes too large for the grid are paired on coarser ones.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landtally.batches.refine import relate_tiles
 from landtally.functions import tiles
-from landtally.functions.sql import Sql, double
+from landtally.functions.sql import Sql, double, record
 from landtally.limits import BROADCAST_BYTES, CROWDED_CELL_ROWS
 from landtally.operators.frames import columns_except, derive, named, union_all
-from landtally.operators.shapes import CELL, Box, tile_shapes
+from landtally.operators.shapes import (
+    CELL,
+    LEVEL_FACTOR,
+    MOST_CELLS_ACROSS,
+    Box,
+    cut_ordinary_shapes,
+    grid_level,
+    tile_shapes,
+)
 from landtally.operators.skew import lookup_join, salt_sides, task_count
-from landtally.workspace import checkpoint, checkpoint_all, checkpoint_measured
+from landtally.session import concurrently
+from landtally.workspace import checkpoint, checkpoint_measured
 
 # Cell sides in metres. Powers of two keep cell edges exact and nest the finer grid in the coarser.
 ZONE_CELL_M = 16384.0
@@ -49,7 +63,7 @@ def _cell_loads(left: DataFrame, right: DataFrame) -> DataFrame:
             lefts="double(count_if(is_left))",
             rights="double(count_if(NOT is_left))",
             pitch=pitch,
-            patches=f"(1 + stddev_pop(xmin) / {pitch}) * (1 + stddev_pop(ymin) / {pitch})",
+            patches=f"nanvl((1 + stddev_pop(xmin) / {pitch}) * (1 + stddev_pop(ymin) / {pitch}), 1D)",
         )
     )
 
@@ -119,10 +133,39 @@ def pair_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def pair_shapes(left: DataFrame, right: DataFrame, cell_size: float = FEATURE_CELL_M) -> DataFrame:
-    """Tile pairs of two large tables of shapes."""
-    tiled = tile_shapes(left, cell_size), tile_shapes(right, cell_size).withColumnRenamed("tile", "other")
-    return pair_tiles(*checkpoint_all(*tiled))
+def _pair_coarsely(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair the rows of large cells. Each ``tile`` gets the box that both have in common, to keep measures precise."""
+    pairs = pair_tiles(checkpoint(left), checkpoint(right).withColumnRenamed("tile", "other"))
+    tile = F.col("tile")
+    for edge, inner in zip(Box._fields, (F.greatest, F.greatest, F.least, F.least)):
+        tile = tile.withField(edge, inner(f"tile.{edge}", f"other.{edge}"))
+    return pairs.withColumn("tile", tile)
+
+
+def pair_shapes(
+    left: DataFrame,
+    right: DataFrame,
+    cell_size: float = FEATURE_CELL_M,
+    cut: Callable[[DataFrame, float], DataFrame] = tile_shapes,
+) -> DataFrame:
+    """Tile pairs of two large tables of shapes. Two shapes meet on the grid that suits the larger of them.
+
+    ``cut`` turns shapes into rows with a cell of the given size and a ``tile`` that has a box in it.
+    """
+    (ours, our_levels), (theirs, their_levels) = concurrently(
+        left.sparkSession, [partial(cut_ordinary_shapes, side, cell_size, cut) for side in (left, right)]
+    )
+
+    def coarse(shapes: DataFrame, comparison: str, level: int) -> DataFrame:
+        return cut(shapes.where(f"{grid_level(cell_size)} {comparison} {level}"), cell_size * LEVEL_FACTOR**level)
+
+    return union_all(
+        [
+            pair_tiles(ours, theirs.withColumnRenamed("tile", "other")),
+            *(_pair_coarsely(coarse(left, "=", level), coarse(right, "<=", level)) for level in our_levels),
+            *(_pair_coarsely(coarse(left, "<", level), coarse(right, "=", level)) for level in their_levels),
+        ]
+    )
 
 
 def pair_columns(pairs: DataFrame) -> list[str]:
@@ -142,10 +185,18 @@ def relate(pairs: DataFrame, in_depth: Sql = "false") -> DataFrame:
     * ``enters``: a polygon shares area with it, or a line length, a stretch on the boundary included.
     * ``boundary_m``: the length of the shape's sides that runs along its boundary in the cell.
     """
-    # Most features lie in cells that a zone covers whole, and there their sides are not needed.
-    tile = F.col("tile").withField("sides", F.expr("IF(size(other.sides) > 0, tile.sides, NULL)"))
-    relation = F.arrow_udf(relate_tiles, _RELATION_TYPE)(tile, "other", F.expr(in_depth))
-    return pairs.select("*", F.inline(F.array(relation)))
+    # Most features lie in cells that a zone covers whole. That settles it, and Python sees only nulls.
+    is_covered = "size(other.sides) = 0"
+    covered = record(
+        meets="size(tile.starts) > 0",
+        is_divided="false",
+        starts_inside="bigint(size(tile.starts))",
+        enters=f"({in_depth}) IS TRUE AND array_contains(tile.starts.flat, false)",
+        boundary_m="0D",
+    )
+    doubtful = [F.expr(f"IF({is_covered}, NULL, {side})") for side in ("tile", "other")]
+    examined = F.arrow_udf(relate_tiles, _RELATION_TYPE)(*doubtful, F.expr(in_depth))
+    return pairs.select("*", F.inline(F.array(F.when(F.expr(is_covered), F.expr(covered)).otherwise(examined))))
 
 
 def meeting(pairs: DataFrame) -> DataFrame:
@@ -154,21 +205,35 @@ def meeting(pairs: DataFrame) -> DataFrame:
 
 
 class ZoneIndex:
-    """The tiles of a boundary layer, built once and joined with any number of feature tables."""
+    """The tiles of a boundary layer, built once and joined with any number of feature tables.
+
+    If the layer spans too many cells of ``cell_size``, the index takes larger ones. That bounds the tiles of every
+    zone, and of every feature too, since features are cut only within the layer's extent.
+    """
 
     def __init__(self, zones: DataFrame, cell_size: float = ZONE_CELL_M, reach: float = 0.0):
         self.cell_size = cell_size
         self.columns = columns_except(zones, "geom")
+        self._build(zones, reach)
+        half_span = max(self.extent.xmax / 2 - self.extent.xmin / 2, self.extent.ymax / 2 - self.extent.ymin / 2)
+        self.cell_size *= LEVEL_FACTOR**self._highest_level
+        while half_span / self.cell_size > MOST_CELLS_ACROSS:
+            self.cell_size *= 2
+        if self.cell_size != cell_size:
+            self._build(zones, reach)
+
+    def _build(self, zones: DataFrame, reach: float) -> None:
+        """Cut the zones that suit the cell size, and measure all of them in the same pass."""
+        level, layer = grid_level(self.cell_size), Observation()
+        edges = {edge: f"coalesce({edge[1:]}(geom.{edge}), 0D)" for edge in Box._fields}
+        suited = zones.observe(layer, *named(**edges, level=f"coalesce(max({level}), 0)")).where(f"{level} = 0")
         attributes = f"octet_length(to_json(struct({', '.join(self.columns)})))"
         self.tiles, measured = checkpoint_measured(
-            tile_shapes(zones, cell_size, reach=reach).withColumnRenamed("tile", "other"),
+            tile_shapes(suited, self.cell_size, reach=reach).withColumnRenamed("tile", "other"),
             size=f"sum(160 + {attributes} + 48 * size(other.sides) + 32 * size(other.starts))",
-            xmin="min(other.xmin)",
-            ymin="min(other.ymin)",
-            xmax="max(other.xmax)",
-            ymax="max(other.ymax)",
         )
-        self.extent = Box(*(measured[edge] or 0.0 for edge in Box._fields))
+        xmin, ymin, xmax, ymax, self._highest_level = map(layer.get.get, (*Box._fields, "level"))
+        self.extent = Box(xmin - reach, ymin - reach, xmax + reach, ymax + reach)
         self.is_broadcast = (measured["size"] or 0) <= BROADCAST_BYTES.of(zones.sparkSession)
 
     def _join_broadcast(self, tiled: DataFrame, how: str) -> DataFrame:
