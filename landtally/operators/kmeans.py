@@ -15,7 +15,6 @@ from landtally.workspace import checkpoint_measured
 _FIRST_GRID_SIDE = 32
 _CELLS_PER_CLUSTER = 20
 _STARTS = 20
-_MOST_REFINEMENTS = 10
 _WORTHWHILE_GAIN = 0.005
 
 _MEANS = {axis: f"coalesce(double(try_avg(try_cast({axis} AS decimal(28, 10)))), min({axis}))" for axis in "xy"}
@@ -66,14 +65,13 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iterations over all points, ending on centres that each have a point."""
+    """Lloyd's iterations over all points until one gains next to nothing, ending on centres that each have a point."""
     totals = named(
         **_MEANS,
         weight="count(*)",
         cost="try_sum(try_cast(squared AS decimal(38, 2)))",
         outlier="max(struct(squared, x, y))",
     )
-    refinements = 0
     while True:
         clusters = sorted(_assigned(points, centres).groupBy("cluster").agg(*totals).collect())
         if len(clusters) < len(centres):
@@ -83,9 +81,9 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         means = _as_points(clusters)
         gain = np.abs(means - centres) ** 2 @ [cluster.weight for cluster in clusters]
         cost = float(sum(cluster.cost or 0 for cluster in clusters))
-        if gain <= _WORTHWHILE_GAIN * cost or refinements == _MOST_REFINEMENTS:
+        if gain <= _WORTHWHILE_GAIN * cost:
             return centres
-        centres, refinements = means, refinements + 1
+        centres = means
 
 
 def kmeans(points: DataFrame, clusters: int, seed: int = 1) -> DataFrame:

@@ -1,15 +1,17 @@
 """Predictions learned from the cutting authorisations."""
 
+import json
 import logging
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtally.functions import measures, rules
-from landtally.functions.sql import Sql, clamp, double, record
+from landtally.functions.sql import clamp, double, record
 from landtally.operators.collapse import first_per_key
 from landtally.operators.frames import derive, named
 from landtally.operators.shapes import with_geometry
@@ -28,10 +30,12 @@ _VOTING_CELLS_M = (*(4000 * 1.6**level for level in range(10)), 1e300)
 # Each grid counts this much less than the next finer one.
 _COARSER_GRID_WEIGHT = 0.7
 
-# Values of a category beyond the most frequent ones share one coefficient.
-_VALUES_PER_CATEGORY = 32
 _CATEGORIES = ("file_type_code", "district_code")
 _MEASURES = ("size_class", "size_unknown", "term_years", "term_unknown")
+_HASHED_FEATURES = 1 << 16
+
+# Tasks finish in any order, which shows in the last digits of a fitted model.
+_COEFFICIENT_DECIMALS = 5
 
 
 def _in_voting_cells(points: DataFrame) -> DataFrame:
@@ -110,34 +114,21 @@ def _permits(warehouse: Warehouse, scored_from: str) -> DataFrame:
     )
 
 
-def _encode(permits: DataFrame) -> tuple[DataFrame, list[Sql]]:
-    """Number the categories by their values in training, and list the model's inputs."""
-    inputs = list(_MEASURES)
-    for category in _CATEGORIES:
-        counted = permits.where(f"NOT is_scored AND {category} IS NOT NULL").groupBy(category).count()
-        values = [row[0] for row in counted.orderBy(F.desc("count"), category).take(_VALUES_PER_CATEGORY)]
-        permits = permits.withColumn(category, F.array_position(F.lit(values).cast("array<string>"), F.col(category)))
-        inputs += [f"double({category} <=> {number})" for number in range(1, len(values) + 1)]
-    return permits, inputs
-
-
 def _scored(permits: DataFrame) -> DataFrame:
     """Fit a logistic regression on the earlier permits and add a ``score`` to the later ones.
 
-    The inputs are coarse, so Spark reduces any number of permits to a bounded table of counts. Fitting
-    on that table in a fixed order makes the model the same on every run.
+    Every value of a category is a feature. Permits with equal inputs are fitted as one weighted row.
     """
-    encoded, inputs = _encode(permits)
-    features = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
-    profile = [*_CATEGORIES, *_MEASURES, "was_amended"]
-    counts = encoded.where("NOT is_scored").groupBy(*profile).count().repartition(1).sortWithinPartitions(*profile)
-    training = checkpoint(counts).select(features.alias("features"), *named(label="double(was_amended)"), "count")
-    model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(training)
-    terms = [
-        double(model.intercept),
-        *(f"{double(weight)} * {value}" for weight, value in zip(model.coefficients.toArray(), inputs)),
-    ]
-    return derive(encoded.where("is_scored"), score=f"1 / (1 + exp(-({' + '.join(terms)})))")
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=[*_CATEGORIES, *_MEASURES], outputCol="features")
+    earlier = derive(permits.where("NOT is_scored"), label="double(was_amended)")
+    counts = earlier.groupBy(*_CATEGORIES, *_MEASURES, "label").count()
+    model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(hasher.transform(checkpoint(counts)))
+    *weights, intercept = np.round(np.append(model.coefficients.toArray(), model.intercept), _COEFFICIENT_DECIMALS)
+    weights = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda index, value: F.get(weights, index) * value)
+    log_odds = F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
+    return hasher.transform(permits.where("is_scored")).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def amendment_likelihood(
