@@ -17,7 +17,7 @@ from landtally.limits import HOT_KEY_ROWS
 from landtally.operators.frames import derive, named
 from landtally.session import concurrently
 
-# A key outside the hottest few hundred holds under half a percent of the rows and joins as usual.
+# Keys are salted up to this number or that of the tasks. Any further key holds less than one task's share of the rows.
 _HOTTEST_KEYS = 256
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
@@ -37,7 +37,8 @@ def salts_per_key(rows: DataFrame, keys: list[str]) -> Sql | None:
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
     key_hash = f"xxhash64({', '.join(keys)})"
     sightings = rows.selectExpr(f"{key_hash} AS key_hash").sample(share, seed=0).groupBy("key_hash").count()
-    hot = sightings.where(f"count > {limit * share}").orderBy(F.desc("count")).take(_HOTTEST_KEYS)
+    hottest_first = sightings.where(f"count > {limit * share}").orderBy(F.desc("count"))
+    hot = hottest_first.take(max(_HOTTEST_KEYS, task_count(rows)))
     if not hot:
         return None
     most = 4 * task_count(rows)
@@ -48,7 +49,8 @@ def salts_per_key(rows: DataFrame, keys: list[str]) -> Sql | None:
 def salt_sides(split: DataFrame, copied: DataFrame, salts: Sql, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``split`` one of ``salts`` values in column ``salt``, and ``copied`` a row for each.
 
-    The value depends only on the row, so a task that is run again sends it to the same place.
+    The value depends only on the row, so a task that is run again sends it to the same place. Equal rows
+    get the same value, so rows should still have the column that identifies them.
     """
     return (
         derive(split, **{salt: f"IF({salts} > 1, pmod(hash(*), {salts}), 0)"}),
@@ -83,6 +85,16 @@ def pair_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(right, [*keys, *salted]).drop(*salted)
 
 
+def either_join(left: DataFrame, right: DataFrame, keys: list[str], of_left: Sql, of_right: Sql) -> DataFrame:
+    """The pairs of a ``pair_join`` for which the left row passes ``of_left`` or the right row ``of_right``.
+
+    The tests are part of the join key, so no other pair is ever formed.
+    """
+    left = derive(left, left_passes=f"({of_left}) IS TRUE")
+    right = derive(right, left_passes=f"explode(IF({of_right}, array(true, false), array(true)))")
+    return pair_join(left, right, [*keys, "left_passes"]).drop("left_passes")
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], **aggregates: Sql) -> DataFrame:
     """Add aggregates over each row's group, as a window would without putting a group in one task."""
     return lookup_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landtally.functions import rules, years
 from landtally.operators.frames import derive, named
 from landtally.operators.shapes import with_geometry
-from landtally.operators.skew import lookup_join, pair_join, with_group_totals
+from landtally.operators.skew import either_join, lookup_join, with_group_totals
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import ROAD_SECTION_VALUES, candidates, current_road_lines
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, Scope
@@ -64,20 +64,17 @@ def road_selection(spark: SparkSession, folder: str, *, year: int = DEFAULT_YEAR
     )
     sections = warehouse.table(ROAD_SECTIONS).where(rules.ACTIVE)
     sections = sections.select("map_label", "award_date", *named(section_objectid="objectid", **ROAD_SECTION_VALUES))
-    return (
-        pair_join(lines, sections, ["map_label"])
-        .where(f"{years.in_year('change_timestamp4', year)} OR {years.in_year('award_date', year)}")
-        .selectExpr(
-            "line_objectid",
-            "section_objectid",
-            "map_label",
-            "file_amend_section",
-            f"{rules.road_class('award_date', 'change_timestamp4')} AS new_amend",
-            "region",
-            "tenure_length_yrs",
-            "entry_timestamp",
-            "road_section_length_km",
-        )
+    is_changed, is_awarded = (years.in_year(date, year) for date in ("change_timestamp4", "award_date"))
+    return either_join(lines, sections, ["map_label"], is_changed, is_awarded).selectExpr(
+        "line_objectid",
+        "section_objectid",
+        "map_label",
+        "file_amend_section",
+        f"{rules.road_class('award_date', 'change_timestamp4')} AS new_amend",
+        "region",
+        "tenure_length_yrs",
+        "entry_timestamp",
+        "road_section_length_km",
     )
 
 

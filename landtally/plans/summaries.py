@@ -1,14 +1,18 @@
 """Totals, comparisons and samples of the yearly reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.operators.frames import derive, literal_rows, named, union_all
 from landtally.operators.sampling import stratified_sample
+from landtally.plans.quality import year_end_gap_audit
 from landtally.reports.builder import Reports
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, ReportOptions, Scope
+from landtally.session import concurrently
 from landtally.sources.datasets import HARVEST
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint
+from landtally.workspace import broadcast_if_small, checkpoint
 
 
 def report_summary_rollup(
@@ -20,11 +24,6 @@ def report_summary_rollup(
     """
     scope = Scope((year,), organisation, ReportOptions(distinct_road_rows=True))
     groups = ["dataset", "region", "new_amend"]
-    levels = derive(
-        Reports(Warehouse(spark, folder), scope, with_nations=False).rows(),
-        summary_level=f"explode(sequence(0, {len(groups)}))",
-    )
-    shown = {name: f"IF(summary_level >= {level}, {name}, NULL)" for level, name in enumerate(groups, start=1)}
     totals = {
         "report_rows": "count(*)",
         "labels": "1L",
@@ -32,7 +31,12 @@ def report_summary_rollup(
         "area_ha": "sum(area_ha)",
         "length_km": "sum(coalesce(road_section_length_km, length_km))",
     }
-    per_label = levels.groupBy("map_label", "summary_level", *named(home="dataset", **shown)).agg(*named(**totals))
+    rows = Reports(Warehouse(spark, folder), scope, with_nations=False).rows()
+    finest = rows.groupBy("map_label", *groups).agg(*named(**totals))
+    levels = derive(finest, summary_level=f"explode(sequence(0, {len(groups)}))")
+    shown = {name: f"IF(summary_level >= {level}, {name}, NULL)" for level, name in enumerate(groups, start=1)}
+    merged = {name: f"max({name})" if name.endswith("labels") else f"sum({name})" for name in totals}
+    per_label = levels.groupBy("map_label", "summary_level", *named(home="dataset", **shown)).agg(*named(**merged))
     nothing = literal_rows(spark, [{"summary_level": "0", "report_rows": "0L", "labels": "0L", "iha_labels": "0L"}])
     sums = named(**{name: f"sum({name})" for name in totals})
     return union_all([per_label, nothing]).groupBy("summary_level", *groups).agg(*sums)
@@ -55,6 +59,25 @@ def year_over_year_changes(
     return rows.groupBy("map_label").agg(*named(**sides)).selectExpr("map_label", f"{change} AS change_type", *values)
 
 
+def year_end_gap_labels(
+    spark: SparkSession, folder: str, *, year: int = DEFAULT_YEAR, organisation: str = DEFAULT_ORGANISATION
+) -> DataFrame:
+    """The labels that each report would gain if all of 31 August counted.
+
+    Only labels with a date on that day can differ, so only their shapes are located.
+    """
+    warehouse = Warehouse(spark, folder)
+    gap_events = year_end_gap_audit(spark, folder).where(f"report_year = {year}")
+    in_gap = broadcast_if_small(gap_events.select("map_label").distinct())
+
+    def reported(options: ReportOptions) -> DataFrame:
+        reports = Reports(warehouse, Scope((year,), organisation, options), with_nations=False, only_labels=in_gap)
+        return reports.labels().select("dataset", "map_label")
+
+    full, usual = concurrently(spark, [partial(reported, ReportOptions(include_last_day=day)) for day in (True, False)])
+    return full.subtract(usual)
+
+
 def engagement_audit_sample(
     spark: SparkSession,
     folder: str,

@@ -41,11 +41,16 @@ class Reports:
 
     Besides every column of every report's layout, rows have their ``organisation``, ``report_year``
     and ``dataset``, and ``nations``: the names that make up ``fn``. Without ``with_nations`` the
-    nations' layer is not read and both are empty.
+    nations' layer is not read and both are empty. ``only_labels`` limits the reports to its values of ``map_label``.
     """
 
     def __init__(
-        self, warehouse: Warehouse, scope: Scope, datasets: Sequence[Dataset] = DATASETS, with_nations: bool = True
+        self,
+        warehouse: Warehouse,
+        scope: Scope,
+        datasets: Sequence[Dataset] = DATASETS,
+        with_nations: bool = True,
+        only_labels: DataFrame | None = None,
     ):
         layers = [layer for layer in BOUNDARY_LAYERS if with_nations or layer != NATION_AREAS]
         selections = [
@@ -60,6 +65,8 @@ class Reports:
         boundaries, *selected = concurrently(
             spark, [partial(Boundaries, warehouse, scope.organisation, layers), *selectors]
         )
+        if only_labels is not None:
+            selected = [rows.join(only_labels, "map_label", "left_semi") for rows in selected]
         self._parts = concurrently(
             spark, [partial(build, rows, boundaries, scope.options) for build, rows in zip(report_types, selected)]
         )

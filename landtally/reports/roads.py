@@ -9,11 +9,12 @@ pairs are formed only to print them.
 from pyspark.sql import DataFrame
 
 from landtally.functions import rules
+from landtally.functions.sql import Sql, record
 from landtally.functions.wkt import LINE
 from landtally.operators.collapse import bag_per_key, first_per_key
-from landtally.operators.frames import derive, named, union_all
+from landtally.operators.frames import columns_except, derive, named, union_all
 from landtally.operators.shapes import with_geometry
-from landtally.operators.skew import lookup_join, pair_join
+from landtally.operators.skew import either_join, lookup_join
 from landtally.reports import layout
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import ROAD_SECTION_VALUES, current_road_lines
@@ -21,9 +22,10 @@ from landtally.reports.scope import ReportOptions, Scope
 from landtally.sources.datasets import ROADS
 from landtally.sources.schemas import ROAD_LINES, ROAD_SECTIONS
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint
+from landtally.workspace import checkpoint, checkpoint_all
 
 _ROAD = ["map_label", "organisation"]
+_DATING = ["is_changed", "change_timestamp4", "is_awarded", "award_date"]
 _OF_LINE = ["is_changed", "change_timestamp4", "entry_timestamp"]
 _OF_SECTION = [
     "is_awarded",
@@ -85,7 +87,8 @@ def _road_tags(lines: DataFrame, sections: DataFrame, boundaries: Boundaries) ->
     )
     tags = from_lines.join(unit_mentions(sections, boundaries), _ROAD, "left").join(from_sections, "map_label")
     ids = "IF(has_change, all_ids, awarded_ids) AS harvest_area_ids"
-    return tags.selectExpr(*_ROAD, "first_line", "nations", "all_nations", ids, "bag")
+    units = f"{rules.road_unit_text('bag')} AS landscape_unit"
+    return tags.selectExpr(*_ROAD, "first_line", "nations", "all_nations", ids, units)
 
 
 def _classified(pairs: DataFrame) -> DataFrame:
@@ -93,7 +96,36 @@ def _classified(pairs: DataFrame) -> DataFrame:
     taken = derive(
         pairs.where("is_changed OR is_awarded"), new_amend=rules.road_class("award_date", "change_timestamp4")
     )
-    return taken.drop("is_changed", "change_timestamp4", "is_awarded", "award_date")
+    return taken.drop(*_DATING)
+
+
+def _by_printed_values(rows: DataFrame, counts: str, date: str) -> DataFrame:
+    """One row for all that differ only in the ``date`` and in whether it ``counts`` in the year.
+
+    The date becomes a struct of its extremes: among the rows that count, among all, and null if some date is.
+    """
+    extremes = record(
+        counted=f"array(min({date}) FILTER (WHERE {counts}), max({date}) FILTER (WHERE {counts}))",
+        overall=f"array(min({date}), max({date}), IF(count({date}) < count(*), NULL, max({date})))",
+    )
+    totals = named(**{counts: f"bool_or({counts})", date: extremes})
+    return rows.groupBy(*columns_except(rows, counts, date)).agg(*totals)
+
+
+def _distinct_pairs(lines: DataFrame, sections: DataFrame) -> DataFrame:
+    """Each printed row once, without forming its repeats. If any two dates give a class, two extreme ones do."""
+    sides = checkpoint_all(
+        _by_printed_values(lines, "is_changed", "change_timestamp4"),
+        _by_printed_values(sections, "is_awarded", "award_date"),
+    )
+
+    def classes(condition: str, changes: str, awards: str) -> Sql:
+        for_change = f"transform(award_date.{awards}, award -> {rules.road_class('award', 'change')})"
+        return f"IF({condition}, flatten(transform(change_timestamp4.{changes}, change -> {for_change})), array())"
+
+    found = classes("is_changed", "counted", "overall"), classes("is_awarded", "overall", "counted")
+    pairs = either_join(*sides, _ROAD, "is_changed", "is_awarded")
+    return derive(pairs, new_amend=f"explode(array_union({', '.join(found)}))").drop(*_DATING)
 
 
 class RoadReport:
@@ -104,7 +136,7 @@ class RoadReport:
         located = checkpoint(boundaries.locate(with_geometry(selected, LINE).drop("shape")))
         on_land = derive(located.where("role = 'line'"), organisation="explode(array_distinct(land))")
         self._lines = on_land.selectExpr(
-            *_ROAD, *_OF_LINE, "size(filter(land, name -> name = organisation)) AS areas_met"
+            *_ROAD, "objectid", *_OF_LINE, "size(filter(land, name -> name = organisation)) AS areas_met"
         )
         sections = located.where("role = 'active section'").selectExpr(
             "map_label",
@@ -117,8 +149,7 @@ class RoadReport:
         self._sections = checkpoint(lookup_join(sections, tags, ["map_label"]))
 
     def _printed(self, classified: DataFrame) -> DataFrame:
-        values = derive(classified, dataset=f"'{ROADS.name}'", landscape_unit=rules.road_unit_text("bag"))
-        return layout.complete(values.drop("bag"), self._options)
+        return layout.complete(derive(classified, dataset=f"'{ROADS.name}'"), self._options)
 
     def labels(self) -> DataFrame:
         """One row per label: that of its first line with the first section that the line is paired with."""
@@ -127,10 +158,10 @@ class RoadReport:
 
     def rows(self) -> DataFrame:
         """Every pair, once per consultation area that its line meets and harvest area that its section meets."""
-        lines, sections = self._lines, self._sections.drop("first_line", "section_objectid")
+        lines, sections = self._lines, self._sections.drop("first_line")
+        unprinted = "objectid", "section_objectid", "areas_met", "harvest_areas_met"
         if self._options.distinct_road_rows:
-            pairs = pair_join(lines.drop("areas_met").distinct(), sections.drop("harvest_areas_met").distinct(), _ROAD)
-            return self._printed(_classified(pairs).distinct())
-        copies = "explode(sequence(1, areas_met * greatest(harvest_areas_met, 1)))"
-        repeated = derive(_classified(pair_join(lines, sections, _ROAD)), copy=copies)
-        return self._printed(repeated.drop("copy", "areas_met", "harvest_areas_met"))
+            return self._printed(_distinct_pairs(lines.drop(*unprinted), sections.drop(*unprinted)))
+        pairs = _classified(either_join(lines, sections, _ROAD, "is_changed", "is_awarded"))
+        repeated = derive(pairs, copy="explode(sequence(1, areas_met * greatest(harvest_areas_met, 1)))")
+        return self._printed(repeated.drop("copy", *unprinted))
