@@ -51,6 +51,18 @@ def _measures(points: np.ndarray, ring: np.ndarray, shape: np.ndarray, is_hole:
     return {**measures, "centroid_x": centre.real, "centroid_y": centre.imag}
 
 
+def as_shapes(
+    types: pa.Array, points: np.ndarray, sizes: np.ndarray, ring_shape: np.ndarray, is_hole: np.ndarray
+) -> pa.Array:
+    """A measured ``geom`` for each of ``types``, from the complex points of rings of the given ``sizes``."""
+    ring = owners(sizes)
+    with np.errstate(all="ignore"):
+        measures = _measures(points, ring, ring_shape[ring], is_hole, flags(pc.ends_with(types, "POLYGON")))
+    rings = as_lists(as_structs(x=points.real, y=points.imag), ring, len(sizes))
+    pieces = as_lists(rings, np.cumsum(~is_hole) - 1, np.count_nonzero(~is_hole))
+    return as_structs(type=types, pieces=as_lists(pieces, ring_shape[~is_hole], len(types)), **measures)
+
+
 def decode(texts: pa.Array, wants_polygon: pa.Array) -> pa.Array:
     """For each text a list with its ``geom``, empty unless it is a readable shape of the wanted kind."""
     raw = texts.cast(pa.large_binary())
@@ -69,19 +81,10 @@ def decode(texts: pa.Array, wants_polygon: pa.Array) -> pa.Array:
     numbers = pc.ascii_split_whitespace(pc.replace_substring(chunks.take(ring_at), ",", " "))
     points = pc.ascii_ltrim(numbers.flatten(), "+").cast(pa.float64()).to_numpy().view(complex)
     sizes = counts_of(numbers) // 2
-    ring = owners(sizes)
-    with np.errstate(all="ignore"):
-        measures = _measures(points, ring, ring_shape[ring], is_hole, solid)
 
     is_sound = np.ones(len(row), dtype=bool)
-    is_sound[ring_shape[ring[~np.isfinite(points)]]] = False
+    is_sound[ring_shape[owners(sizes)[~np.isfinite(points)]]] = False
     is_sound[ring_shape[solid[ring_shape] & (points[firsts(sizes)] != points[np.cumsum(sizes) - 1])]] = False
 
-    rings = as_lists(as_structs(x=points.real, y=points.imag), ring, len(sizes))
-    pieces = as_lists(rings, np.cumsum(~is_hole) - 1, np.count_nonzero(~is_hole))
-    shapes = as_structs(
-        type=pc.ascii_upper(chunks.take(keyword_at)),
-        pieces=as_lists(pieces, ring_shape[~is_hole], len(row)),
-        **measures,
-    )
+    shapes = as_shapes(pc.ascii_upper(chunks.take(keyword_at)), points, sizes, ring_shape, is_hole)
     return as_lists(shapes.filter(is_sound), row[is_sound], len(texts))

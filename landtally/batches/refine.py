@@ -13,7 +13,7 @@ _COMPARISONS_PER_STEP = 32_000
 _BESIDE_M = 1e-8
 
 
-class _Tiles:
+class Tiles:
     """One tile per row; a null tile is empty."""
 
     def __init__(self, structs: pa.Array):
@@ -54,7 +54,7 @@ class _Tiles:
         return np.bincount(rows, amounts, self.rows).astype(float)
 
 
-def _contacts(ours: _Tiles, theirs: _Tiles) -> tuple[np.ndarray, np.ndarray]:
+def _contacts(ours: Tiles, theirs: Tiles) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of our and of their sides that share a point."""
     near = np.flatnonzero(theirs.sides.boxes_meet(ours.box.pick(theirs.side_row)))
 
@@ -70,7 +70,7 @@ def _contacts(ours: _Tiles, theirs: _Tiles) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(our_sides), np.concatenate(their_sides)
 
 
-def _bits(ours: _Tiles, side: np.ndarray, met: Sides) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bits(ours: Tiles, side: np.ndarray, met: Sides) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Our sides, cut where the sides they ``met`` and the cell's edges reach them: each bit's side, start and end."""
     own, row = ours.sides.pick(side), ours.side_row[side]
     before, after = met.cross(own.x1, own.y1), met.cross(own.x2, own.y2)
@@ -89,7 +89,7 @@ def _bits(ours: _Tiles, side: np.ndarray, met: Sides) -> tuple[np.ndarray, np.nd
     return cuts.real[bit].astype(np.int64), cuts.imag[bit], cuts.imag[bit + 1]
 
 
-def _along_contacts(ours: _Tiles, theirs: _Tiles, side: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _along_contacts(ours: Tiles, theirs: Tiles, side: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row, whether our contact sides border or run in common ground, and for how long they run on their sides."""
     side, start, end = _bits(ours, side, theirs.sides.pick(met))
     own, row = ours.sides.pick(side), ours.side_row[side]
@@ -106,7 +106,7 @@ def _along_contacts(ours: _Tiles, theirs: _Tiles, side: np.ndarray, met: np.ndar
     return ours.per_row(row, counts & is_common) > 0, ours.per_row(row, length * (counts & is_shared))
 
 
-def _starts_inside(ours: _Tiles, theirs: _Tiles) -> tuple[np.ndarray, np.ndarray]:
+def _starts_inside(ours: Tiles, theirs: Tiles) -> tuple[np.ndarray, np.ndarray]:
     """Per row, how many of our rings or lines start inside their polygon, and whether one clearly enters it there."""
     x, y, is_flat = ours.starts
     is_inside, is_on_side = theirs.locate(ours.start_row, x, y)
@@ -116,7 +116,7 @@ def _starts_inside(ours: _Tiles, theirs: _Tiles) -> tuple[np.ndarray, np.ndarray
 
 def relate_tiles(tiles: pa.Array, others: pa.Array, in_depth: pa.Array) -> pa.Array:
     """The fields that ``operators.spatial_join.relate`` adds to each row."""
-    ours, theirs, is_wanted = _Tiles(tiles), _Tiles(others), flags(in_depth)
+    ours, theirs, is_wanted = Tiles(tiles), Tiles(others), flags(in_depth)
     with np.errstate(all="ignore"):
         our_starts, we_enter = _starts_inside(ours, theirs)
         their_starts, they_enter = _starts_inside(theirs, ours)
@@ -142,6 +142,15 @@ def _ends(side_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(row, row[is_last]), np.append(sides.x1, sides.x2[is_last]), np.append(sides.y1, sides.y2[is_last])
 
 
+def furthest_from(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    """Per row, the greatest distance from the start or the middle of one of our sides to their sides."""
+    starts, row, greatest = Sides(*fields(ours.flatten())), owners(counts_of(ours)), np.zeros(len(ours))
+    goals = SideTree(Sides(*fields(theirs.flatten())[:4]), counts_of(theirs))
+    for share in (0.0, 0.5):
+        np.maximum.at(greatest, row, goals.distances(row, *starts.at(share)))
+    return pa.array(greatest)
+
+
 def gaps_between(ours: pa.Array, theirs: pa.Array) -> pa.Array:
     """Per row, the ``least`` and ``greatest`` distance from a point of either list of sides to the other list."""
     least, greatest = np.full(len(ours), np.inf), np.zeros(len(ours))

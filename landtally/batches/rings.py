@@ -1,89 +1,120 @@
-"""Tracing the rings of one rebuilt polygon from its fragments, inside a task.
+"""Tracing the rings of a batch of rebuilt polygons from their fragments.
 
-Fragments are straight, meet only at their ends and have their lesser end first. Each has a
-``mask`` with one bit for every operand whose inside changes across it.
+Fragments are straight, meet only at their ends and have their lesser end first. Each operand has a mask, and a
+fragment's ``mask`` is the XOR of those of the operands whose inside changes across it.
 """
 
-import math
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
-
-Point = tuple[float, float]
-Ring = list[Point]
-
-_PAIRS_PER_STEP = 2_000_000
-
-
-def _masks_below(x: np.ndarray, y: np.ndarray, fragments: np.ndarray, masks: np.ndarray, skip_own: bool) -> np.ndarray:
-    """Per point, the operands that it is inside of, found by a ray that runs south just east of it."""
-    x1, y1, x2, y2 = fragments.T
-    found = np.zeros(len(x), dtype=masks.dtype)
-    for chunk in np.array_split(np.argsort(x), len(x) * len(masks) // _PAIRS_PER_STEP + 1):
-        if chunk.size:
-            near = np.flatnonzero((np.minimum(x1, x2) <= x[chunk[-1]]) & (np.maximum(x1, x2) > x[chunk[0]]))
-            px, py = x[chunk, None], y[chunk, None]
-            left_of = (x2 - x1)[near] * (py - y1[near]) > (y2 - y1)[near] * (px - x1[near])
-            crossed = ((x1[near] <= px) != (x2[near] <= px)) & (left_of == (x2 > x1)[near])
-            if skip_own:
-                crossed &= near != chunk[:, None]
-            found[chunk] = np.bitwise_xor.reduce(crossed * masks[near], axis=1)
-    return found
-
-
-def _boundary(fragments: np.ndarray, masks: np.ndarray, inside: int) -> dict[Point, list[Point]]:
-    """The fragments with the region on one hand only, as steps that keep it on their left."""
-    middles = (fragments[:, :2] + fragments[:, 2:]) / 2
-    right = _masks_below(*middles.T, fragments, masks, skip_own=True)
-    steps = defaultdict(list)
-    for (x1, y1, x2, y2), on_left, on_right in zip(fragments.tolist(), right ^ masks == inside, right == inside):
-        if on_left:
-            steps[x1, y1].append((x2, y2))
-        elif on_right:
-            steps[x2, y2].append((x1, y1))
-    return steps
-
-
-def _left_turn(before: Point, here: Point, after: Point) -> float:
-    ax, ay, bx, by = here[0] - before[0], here[1] - before[1], after[0] - here[0], after[1] - here[1]
-    return math.atan2(ax * by - ay * bx, ax * bx + ay * by)
-
-
-def _walk(steps: dict[Point, list[Point]]) -> list[Ring]:
-    """Simple rings: turn as far left as possible, and close a ring on coming back to any point."""
-    rings = []
-    for start in sorted(steps):
-        path, visited, before = [start], {start: 0}, start
-        while steps.get(path[-1]):
-            here = path[-1]
-            after = max(steps[here], key=lambda point: _left_turn(before, here, point))
-            steps[here].remove(after)
-            before = here
-            if after in visited:
-                rings.append([*path[visited[after] :], after])
-                while path[-1] != after:
-                    del visited[path.pop()]
-            else:
-                visited[after] = len(path)
-                path.append(after)
-    return rings
-
-
-def _signed_area(ring: Ring) -> float:
-    x, y = (np.array(ring) - ring[0]).T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-
-
-def _surrounds(outline: Ring, hole: Ring) -> bool:
-    x, y = np.mean(hole[:2], axis=0)[:, None]
-    outline_sides = np.hstack([outline[:-1], outline[1:]])
-    return bool(_masks_below(x, y, outline_sides, np.ones(len(outline_sides), dtype=int), skip_own=False)[0])
-
-
-def trace_polygons(fragments: np.ndarray, masks: np.ndarray, inside: int) -> list[list[Ring]]:
-    """The polygons, each an outline and its holes, of the region within just the operands ``inside``."""
-    rings = sorted((_signed_area(ring), ring) for ring in _walk(_boundary(fragments, masks, inside)))
-    polygons = [[ring] for area, ring in rings if area > 0]
-    for hole in (ring for area, ring in rings if area < 0):
-        next((polygon for polygon in polygons if _surrounds(polygon[0], hole)), []).append(hole)
-    return polygons
+import pyarrow as pa
+
+from landtally.batches.decode import as_shapes
+from landtally.batches.ragged import as_lists, as_structs, counts_of, fields, firsts, owners, ranges
+from landtally.batches.sides import Sides
+
+_PAIRS_PER_STEP = 1_000_000
+
+
+def _sides_below(rows: np.ndarray, points: np.ndarray, side_rows: np.ndarray, sides: Sides) -> Iterator[tuple]:
+    """In bounded steps, each complex point with the sides of its row that a ray running south just east of it meets."""
+    order = np.lexsort((points.real, rows))
+    places = (rows + 1j * points.real)[order]
+    first, last = (np.searchsorted(places, side_rows + 1j * x) for x in sides.boxes()[::2])
+    steps = np.flatnonzero(np.diff(np.cumsum(last - first) // _PAIRS_PER_STEP)) + 1
+    for some in np.split(np.arange(len(side_rows)), steps):
+        which, place = ranges(first[some], (last - first)[some])
+        point, side = order[place], some[which]
+        spanning = sides.pick(side)
+        below = (spanning.cross(points.real[point], points.imag[point]) > 0) == (spanning.dx > 0)
+        yield point[below], side[below]
+
+
+def _successors(tails: np.ndarray, heads: np.ndarray, directions: np.ndarray, hand: int) -> np.ndarray:
+    """For each step, the one from its head that turns furthest left (``hand`` 1) or right (-1); itself if none."""
+    order = np.argsort(tails, kind="stable")
+    first, last = (np.searchsorted(tails[order], heads, side) for side in ("left", "right"))
+    step, place = ranges(first, last - first)
+    options = order[place]
+    options = options[np.lexsort((-hand * np.angle(directions[options] / directions[step]), step))]
+    following = np.arange(len(tails))
+    following[last > first] = options[firsts(last - first)[last > first]]
+    return following
+
+
+def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each step of a permutation, the least step of its cycle and how far ahead that lies, by pointer doubling."""
+    least, ahead, stride = np.arange(len(following)), np.zeros(len(following), np.int64), 1
+    while (better := least[following] < least).any():
+        least, ahead = np.minimum(least, least[following]), np.where(better, ahead[following] + stride, ahead)
+        following, stride = following[following], 2 * stride
+    return least, ahead
+
+
+def _closed_walks(
+    tails: np.ndarray, heads: np.ndarray, directions: np.ndarray, hand: int, rows: np.ndarray, failed: np.ndarray
+) -> np.ndarray:
+    """``_successors`` as a permutation. A row whose steps do not close up is marked as ``failed`` and stands still."""
+    following, own = _successors(tails, heads, directions, hand), np.arange(len(tails))
+    failed[rows[(np.bincount(following, minlength=len(own)) != 1) | (following == own)]] = True
+    return np.where(failed[rows], own, following)
+
+
+def _outline_of_each(
+    ring: np.ndarray, area: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """For an outline itself, for a hole the smallest outline around it, and -1 if there is none."""
+    outline = np.where(area > 0, np.arange(len(area)), -1)
+    holes, outer = np.flatnonzero(area < 0), np.flatnonzero(area[ring] > 0)
+    sides = Sides(start.real, start.imag, end.real, end.imag).pick(outer)
+    crossed = _sides_below(row[holes], (start + end)[holes] / 2, row[outer], sides)
+    pairs = np.concatenate([holes[point] * len(area) + ring[outer[side]] for point, side in crossed])
+    pairs, crossings = np.unique(pairs, return_counts=True)
+    hole, around = np.divmod(pairs[crossings % 2 == 1], max(len(area), 1))
+    order = np.lexsort((area[around], hole))
+    hole, smallest = np.unique(hole[order], return_index=True)
+    outline[hole] = around[order[smallest]]
+    return outline
+
+
+def trace_polygons(fragment_lists: pa.Array, inside: int, inset: float = 0.0) -> pa.Array:
+    """Per list, the region whose operands' masks XOR to ``inside``: a list of at most one ``geom``, and ``is_traced``.
+
+    That flag is false, and there is no shape, if rounding left fragments that do not form rings. With ``inset``, the
+    points on the boundary of any operand but the one of mask 1 move that far into the region.
+    """
+    *ends, mask = fields(fragment_lists.flatten())
+    sides, row, failed = Sides(*ends), owners(counts_of(fragment_lists)), np.zeros(len(fragment_lists), bool)
+    corners = np.stack([np.tile(row, 2), np.append(sides.x1, sides.x2), np.append(sides.y1, sides.y2)]) + 0.0
+    (_, x, y), node = np.unique(corners, axis=1, return_inverse=True)
+    place, (lesser, greater) = x + 1j * y, node.reshape(2, -1)
+    is_set_back = np.bincount(node, np.tile(mask != 1, 2), len(place)) > 0
+
+    right = np.zeros_like(mask)
+    for point, side in _sides_below(row, (place[lesser] + place[greater]) / 2, row, sides):
+        np.bitwise_xor.at(right, point[point != side], mask[side[point != side]])
+    forward, bounding = right ^ mask == inside, (right ^ mask == inside) | (right == inside)
+    tail, head = np.where(forward, [lesser, greater], [greater, lesser])[:, bounding]
+    row, direction = row[bounding], place[head] - place[tail]
+
+    # Turning left walks around each face. Where that walk touches itself, turning right splits it into simple rings.
+    face = _cycles(_closed_walks(tail, head, direction, 1, row, failed))[0] * len(place)
+    following = _closed_walks(face + tail, face + head, direction, -1, row, failed)
+    ring, ahead = _cycles(following)
+    area = np.bincount(ring, ((place[tail] - place[tail[ring]]).conj() * direction).imag, len(ring))
+    outline = _outline_of_each(ring, area, row, place[tail], place[head])
+    failed[row[(area < 0) & (outline < 0)]] = True
+
+    inward = 1j * np.exp(1j * (np.angle(direction) + np.angle(direction[following] / direction) / 2))
+    points = place[head] + inset * inward * is_set_back[head]
+    steps = np.flatnonzero((area[ring] != 0) & ~failed[row])
+    # A ring's least step comes last in its walk, and once more in front to close it.
+    openings = steps[ahead[steps] == 0]
+    steps, ahead = np.append(steps, openings), np.append(ahead[steps], np.full(len(openings), len(ring)))
+    steps = steps[np.lexsort((-ahead, ring[steps], area[ring[steps]] < 0, outline[ring[steps]]))]
+    starts = np.flatnonzero(np.diff(ring[steps], prepend=-1))
+    rows, ring_shape = np.unique(row[steps[starts]], return_inverse=True)
+    is_hole = area[ring[steps[starts]]] < 0
+    types = np.where(np.bincount(ring_shape[~is_hole], minlength=len(rows)) > 1, "MULTIPOLYGON", "POLYGON")
+    shapes = as_shapes(pa.array(types), points[steps], np.diff(starts, append=len(steps)), ring_shape, is_hole)
+    return as_structs(geoms=as_lists(shapes, rows, len(failed)), is_traced=~failed)

@@ -21,7 +21,7 @@ def of_shape(geom: Sql) -> Sql:
     return f"flatten(transform(flatten({geom}.pieces), path -> {of_path('path')}))"
 
 
-def numbered(geom: Sql, owner: int = 0) -> Sql:
+def numbered(geom: Sql, owner: Sql = "1L") -> Sql:
     """All sides of a shape, each also with the ``owner`` given here, its ``ring`` and its ``number`` in that."""
     count = "size(path) - 1"
     marked = of_path(

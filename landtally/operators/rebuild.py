@@ -1,36 +1,39 @@
 """New polygons from old sides: repairing crossed rings and clipping to zones.
 
 Spark finds where the sides meet, cuts them into fragments there and cancels fragments that lie on
-top of each other. Only the last step, walking one shape's fragments into rings, runs in Python, and
-only for the shapes that need rebuilding.
+top of each other. Only the last step, walking each shape's fragments into rings, runs on Arrow
+batches, and only for the shapes that need rebuilding. A side's ``owner`` is the mask of its operand.
 """
 
-import numpy as np
-import pandas as pd
+import logging
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.batches.rings import trace_polygons
 from landtally.functions import sides, wkt
-from landtally.functions.sql import Sql, record
+from landtally.functions.sql import Sql, double, let, record
 from landtally.operators.crossings import crossing_point, each_close_pair
 from landtally.operators.frames import columns_except, derive, named
 from landtally.operators.overlay import common_area
-from landtally.operators.shapes import readable
 from landtally.operators.skew import lookup_join, task_count
 from landtally.operators.spatial_join import ZoneIndex, relate
-from landtally.workspace import broadcast_if_small, checkpoint
+from landtally.workspace import broadcast_if_small, checkpoint, checkpoint_measured
+
+log = logging.getLogger(__name__)
 
 # Crossing points are rounded so that three sides through one point agree on where it is.
 _CROSSING_DECIMALS = 7
 
-_PIECES_TYPE = "array<array<array<struct<x: double, y: double>>>>"
+# The masks of a polygon and of the one zone that it is cut to.
+_POLYGON, _ZONE = 1, 2
 
 
 def _fragments(rows: DataFrame, keys: list[str], numbered_sides: Sql) -> DataFrame:
     """Cut each row's sides wherever they meet, and keep the fragments that bound some operand.
 
-    A fragment's ``mask`` has a bit for each operand that has an odd number of sides along it.
+    A fragment's ``mask`` is the XOR of the owners of all sides along it.
     """
     is_earlier = sides.precedes("one", "another")
     forward, backward = crossing_point("one", "another"), crossing_point("another", "one")
@@ -50,7 +53,7 @@ def _fragments(rows: DataFrame, keys: list[str], numbered_sides: Sql) -> DataFra
         .where("stop.applies")
         .select(
             *keys,
-            mask="shiftleft(1, one.owner)",
+            mask="one.owner",
             ring="one.ring",
             number="one.number",
             x="stop.x",
@@ -66,39 +69,69 @@ def _fragments(rows: DataFrame, keys: list[str], numbered_sides: Sql) -> DataFra
     return fragments.groupBy(*keys, *sides.FIELDS).agg(*named(mask="bit_xor(mask)")).where("mask != 0")
 
 
-def _common_ground(rows: DataFrame, keys: list[str], *operands: Sql) -> DataFrame:
-    """``keys`` and the ``geom`` inside all operands; no row if that has no area.
+def _rebuilt(rows: DataFrame, keys: list[str], numbered_sides: Sql, inside: int, inset: float = 0.0) -> DataFrame:
+    """``keys``, ``is_traced`` and the ``geom`` in which the owners of the surrounding sides XOR to ``inside``.
 
-    Each operand is an array of numbered sides whose owner is the operand's position.
+    ``geom`` is null if that region has no area or, which is logged, if it could not be traced. A row whose sides all
+    cancel is left out.
     """
-    inside_all = 2 ** len(operands) - 1
 
-    @F.pandas_udf(_PIECES_TYPE)
-    def traced(batch: pd.Series) -> pd.Series:
-        def pieces(listed: np.ndarray) -> list:
-            table = np.stack(listed)
-            polygons = trace_polygons(table[:, :4], table[:, 4].astype(int), inside_all)
-            return [[[{"x": x, "y": y} for x, y in ring] for ring in polygon] for polygon in polygons]
+    @F.arrow_udf(f"struct<geoms: array<{wkt.GEOM_TYPE}>, is_traced: boolean>")
+    def traced(fragment_lists: pa.Array) -> pa.Array:
+        return trace_polygons(fragment_lists, inside, inset)
 
-        return batch.map(pieces)
-
-    fragments = _fragments(rows.repartition(task_count(rows), *keys), keys, f"concat({', '.join(operands)})")
-    listed = fragments.groupBy(*keys).agg(*named(listed="sort_array(collect_list(array(x1, y1, x2, y2, mask)))"))
-    polygons = listed.select(*keys, traced("listed").alias("polygons"))
-    text = wkt.to_text("IF(size(polygons) = 1, 'POLYGON', 'MULTIPOLYGON')", "polygons")
-    return readable(polygons.selectExpr(*keys, f"{text} AS shape"), wkt.POLYGON)
+    narrowed = rows.selectExpr(*keys, f"{numbered_sides} AS all_sides").repartition(task_count(rows), *keys)
+    listed = _fragments(narrowed, keys, "all_sides").groupBy(*keys).agg(
+        *named(listed="sort_array(collect_list(struct(x1, y1, x2, y2, mask)))")
+    )
+    results = listed.select(*keys, F.inline(F.array(traced("listed"))))
+    rebuilt, measured = checkpoint_measured(
+        results.selectExpr(*keys, "is_traced", "get(geoms, 0) AS geom"), failures="count_if(NOT is_traced)"
+    )
+    if measured["failures"]:
+        log.warning("%d rebuilt shapes could not be traced and are null", measured["failures"])
+    return rebuilt
 
 
 def repair(shapes: DataFrame) -> DataFrame:
-    """Rebuild polygons as valid ones that cover their even-odd inside; those without area lose their row."""
-    return _common_ground(shapes, columns_except(shapes, "geom"), sides.numbered("geom"))
+    """Rebuild polygons as valid ones that cover their even-odd inside, and say whether each ``is_traced``."""
+    return _rebuilt(shapes, columns_except(shapes, "geom"), sides.numbered("geom"), _POLYGON)
+
+
+def with_zone_sides(pairs: DataFrame, zones: DataFrame, zone_keys: list[str], margin: float = 0.0) -> DataFrame:
+    """To rows with a polygon and a zone, add the ``zone_sides`` that decide what is in the zone around the polygon.
+
+    Rays run south, so these are the sides under and across the polygon's box, widened by ``margin``. They have their
+    lesser end first, so that zones with a common border agree on where a side crosses it.
+    """
+    owner = f"shiftleft(shiftrightunsigned(xxhash64({', '.join(zone_keys)}), 2), 1)"
+    ends = {field: f"ends.{field}" for field in sides.FIELDS}
+    forward = record(**{field: f"s.{field}" for field in sides.NUMBERED_FIELDS} | ends)
+    outline = f"transform({sides.numbered('geom', owner)}, s -> {let('ends', sides.undirected('s'), forward)})"
+    outlines = broadcast_if_small(zones.selectExpr(*zone_keys, f"{outline} AS outline"))
+    west, east, north = (f"geom.{edge} {double(margin)}" for edge in ("xmin -", "xmax +", "ymax +"))
+    deciding = sides.in_box("s", west, "double('-Infinity')", east, north)
+    joined = lookup_join(pairs, outlines, zone_keys)
+    return derive(joined, zone_sides=f"filter(outline, s -> {deciding})").drop("outline")
+
+
+def intersection(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """For rows ``with_zone_sides`` of one zone, the part of the polygon within it."""
+    fields = {field: f"s.{field}" for field in sides.NUMBERED_FIELDS} | {"owner": f"{_ZONE}L"}
+    both = f"concat({sides.numbered('geom')}, transform(zone_sides, s -> {record(**fields)}))"
+    return _rebuilt(pairs, keys, both, _POLYGON ^ _ZONE)
+
+
+def subtraction(pairs: DataFrame, keys: list[str], clearance: float) -> DataFrame:
+    """For rows ``with_zone_sides`` of any zones, the part of the polygon outside them, set back by ``clearance``."""
+    return _rebuilt(pairs, keys, f"concat({sides.numbered('geom')}, zone_sides)", _POLYGON, clearance)
 
 
 def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     """Polygons cut to each zone they overlap: their columns, ``zone_id``, ``common_m2`` and the cut ``geom``.
 
     ``key`` identifies a row of ``shapes``. A polygon that lies wholly inside the zone, clear of its
-    boundary, is returned as it is.
+    boundary, is returned as it is. A cut that cannot be traced keeps its row, with a null ``geom``.
     """
     shapes, zones = checkpoint(shapes), zones.select("zone_id", "geom")
     keys = [key, "zone_id"]
@@ -112,10 +145,6 @@ def clip(shapes: DataFrame, key: str, zones: DataFrame) -> DataFrame:
     )
     overlaps = checkpoint(marked.drop("is_disturbed", "rings_inside"))
 
-    # Rays run south, so the zone's sides under and across a polygon's box decide what is inside it.
-    outlines = broadcast_if_small(zones.selectExpr("zone_id", f"{sides.numbered('geom', owner=1)} AS zone_sides"))
-    deciding = sides.in_box("s", "geom.xmin", "double('-Infinity')", "geom.xmax", "geom.ymax")
-    to_cut = lookup_join(overlaps.where("is_cut").drop("is_cut"), outlines, ["zone_id"])
-    carried = columns_except(to_cut, "geom", "zone_sides")
-    cut = _common_ground(to_cut, carried, sides.numbered("geom"), f"filter(zone_sides, s -> {deciding})")
-    return overlaps.where("NOT is_cut").drop("is_cut").unionByName(cut)
+    cut = intersection(with_zone_sides(overlaps.where("is_cut").select(*keys, "geom"), zones, ["zone_id"]), keys)
+    redrawn = overlaps.where("is_cut").drop("geom").join(cut.drop("is_traced"), keys, "left")
+    return overlaps.where("NOT is_cut").unionByName(redrawn).drop("is_cut")

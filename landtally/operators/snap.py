@@ -1,52 +1,53 @@
-"""Snapping polygon outlines onto boundary sides that run within a tolerance of them."""
+"""Snapping polygon outlines back onto the boundaries that they overstep by a sliver."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landtally.functions import sides, wkt
-from landtally.functions.sql import Sql, double, let, record
-from landtally.operators.frames import derive
-from landtally.operators.shapes import readable
+from landtally.batches.refine import furthest_from
+from landtally.functions import sides
+from landtally.functions.sql import double
+from landtally.operators.frames import derive, named
+from landtally.operators.overlay import common_area
+from landtally.operators.rebuild import intersection, subtraction, with_zone_sides
+from landtally.operators.spatial_join import ZoneIndex
+from landtally.workspace import checkpoint
 
+# Touching a zone counts as meeting it, so a snapped stretch ends this far short of the boundary.
+CLEARANCE_M = 0.001
 
-def _closest(candidates: Sql, tolerance: float) -> Sql:
-    """The candidate point nearest to ``point``, null if none is within the tolerance."""
-    ranked = f"transform({candidates}, c -> {record(distance='hypot(c.x - point.x, c.y - point.y)', place='c')})"
-    return let("best", f"array_min({ranked})", f"IF(best.distance <= {double(tolerance)}, best.place, NULL)")
 
+def find_slivers(
+    polygons: DataFrame, keys: list[str], zones: DataFrame, index: ZoneIndex, tolerance: float
+) -> DataFrame:
+    """A row per polygon and zone that it enters no deeper than ``tolerance``, with ``geom`` and ``zone_sides``.
 
-def _moved(ring: Sql, tolerance: float) -> Sql:
-    """Each point moved onto the nearest corner of the guides, or failing that onto the nearest guide."""
-    foot = let(
-        "share",
-        sides.foot_share("guide", "point.x", "point.y"),
-        record(x=sides.x_at("guide", "share"), y=sides.y_at("guide", "share")),
+    ``index`` is that of ``zones``, which have ``layer`` and ``zone_id``. However narrow a polygon is, it lies
+    somewhere: neither half of it nor its largest part in a layer is a sliver.
+    """
+    zone = ["layer", "zone_id"]
+    measured = derive(polygons.select(*keys, "geom"), whole_m2="geom.area", perimeter_m="geom.length")
+    in_layer = f"OVER (PARTITION BY {', '.join(keys)}, layer)"
+    overlaps = derive(
+        common_area(index.pair_shapes(measured)),
+        largest_m2=f"greatest(max(common_m2) {in_layer}, whole_m2 - sum(common_m2) {in_layer})",
     )
-    feet = f"transform(guides, guide -> {foot})"
-    return f"transform({ring}, point -> coalesce({_closest('corners', tolerance)}, {_closest(feet, tolerance)}, point))"
-
+    lesser = overlaps.where("common_m2 < least(largest_m2, whole_m2 / 2)")
+    small = lesser.where(f"common_m2 <= perimeter_m * {double(tolerance)}")
+    suspects = checkpoint(small.select(*keys, *index.columns).join(polygons.select(*keys, "geom"), keys))
+    suspects = checkpoint(with_zone_sides(suspects, zones, zone, tolerance))
 
-def _bent(path: Sql, tolerance: float) -> Sql:
-    """The ring with its sides bent through the corners of the guides that they pass closely."""
-    passed = f"""filter(corners, c -> NOT array_contains({path}, c)
-        AND {sides.squared_distance("side", "c.x", "c.y")} <= {double(tolerance**2)})"""
-    ranked = f"transform({passed}, c -> {record(share=sides.foot_share('side', 'c.x', 'c.y'), place='c')})"
-    stops = f"sort_array(filter({ranked}, stop -> stop.share > 0 AND stop.share < 1)).place"
-    steps = f"filter({sides.of_path(path)}, side -> {sides.has_length('side')})"
-    walked = f"flatten(transform({steps}, side -> array_prepend({stops}, {record(x='side.x1', y='side.y1')})))"
-    return f"array_append({walked}, {path}[0])"
+    common = intersection(suspects, [*keys, *zone]).where("geom IS NOT NULL").withColumnRenamed("geom", "common")
+    furthest = F.arrow_udf(furthest_from, "double")
+    rim = F.expr(sides.of_shape("common"))
+    depths = [furthest(rim, F.expr(boundary)) for boundary in (sides.of_shape("geom"), "zone_sides")]
+    shallow = F.greatest(*depths) <= tolerance + 2 * sides.COORDINATE_NOISE_M
+    return suspects.join(common, [*keys, *zone]).where(shallow).select(*suspects.columns)
 
 
-def snap(shapes: DataFrame, tolerance: float) -> DataFrame:
-    """Redraw each polygon ``geom`` onto the sides in its row's ``guides`` array, which is dropped.
+def snap(slivers: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``geom``: each polygon of ``find_slivers`` without them, null if that could not be traced.
 
-    No point moves further than the tolerance. A polygon loses its row if a ring would collapse.
+    The outline follows the boundary where it overstepped it, ``CLEARANCE_M`` short of it, and is otherwise unchanged.
     """
-    ends = f"array({record(x='guide.x1', y='guide.y1')}, {record(x='guide.x2', y='guide.y2')})"
-    ring = let("moved", _moved("ring", tolerance), _bent("moved", tolerance))
-    pieces = let(
-        "corners",
-        f"array_distinct(flatten(transform(guides, guide -> {ends})))",
-        f"transform(geom.pieces, piece -> transform(piece, ring -> {ring}))",
-    )
-    drawn = derive(shapes, shape=wkt.to_text("geom.type", pieces))
-    return readable(drawn.drop("geom", "guides"), wkt.POLYGON)
+    gathered = slivers.groupBy(*keys).agg(*named(geom="first(geom)", zone_sides="flatten(collect_list(zone_sides))"))
+    return subtraction(gathered, keys, CLEARANCE_M).drop("is_traced")

@@ -75,13 +75,16 @@ def crossed_polygon_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crossed_polygon_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Each polygon whose rings cross, rebuilt as a valid one that covers what an odd number of rings enclose."""
+    """Each polygon whose rings cross, rebuilt as a valid one that covers what an odd number of rings enclose.
+
+    One that encloses nothing has no shape and 0 hectares. One that could not be traced has neither.
+    """
     crossed = checkpoint(crossed_polygon_audit(spark, folder).select(*_FEATURE))
     texts = Warehouse(spark, folder).feature_texts(POLYGON_DATASETS).join(crossed, _FEATURE, "left_semi")
     return crossed.join(repair(readable(texts).drop("map_label")), _FEATURE, "left").selectExpr(
         *_FEATURE,
         f"{wkt.to_text('geom.type', 'geom.pieces')} AS repaired_shape",
-        f"coalesce({measures.hectares('geom')}, 0D) AS repaired_ha",
+        f"IF(NOT is_traced, NULL, coalesce({measures.hectares('geom')}, 0D)) AS repaired_ha",
     )
 
 

@@ -2,90 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.functions import measures, rules, sides, tiles, wkt
-from landtally.functions.sql import double, record
+from landtally.functions import measures, rules, wkt
 from landtally.operators.crossings import self_crossings
 from landtally.operators.frames import derive, named
-from landtally.operators.overlay import common_area, over_tiles
-from landtally.operators.snap import snap
+from landtally.operators.shapes import readable
+from landtally.operators.snap import find_slivers, snap
 from landtally.operators.spatial_join import ZoneIndex
 from landtally.sources.datasets import POLYGON_DATASETS
-from landtally.sources.schemas import LANDSCAPE_UNITS, NATION_AREAS
+from landtally.sources.schemas import LANDSCAPE_UNITS, NATION_AREAS, TRACED_OUTLINES
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint
+from landtally.workspace import broadcast_if_small, checkpoint, checkpoint_all
 
-_FEATURE = ["dataset", "objectid"]
-_ZONE = "struct(layer, zone_id, zone_name)"
 
-# An overlap that makes up more of a polygon than this is part of it, however thin.
-_LARGEST_SLIVER_SHARE = 0.25
+def _cleaned(warehouse: Warehouse, polygons: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    polygons, zones = checkpoint_all(polygons, warehouse.all_zones())
+    index = ZoneIndex(zones)
 
+    def tagged(shapes: DataFrame) -> DataFrame:
+        """The ``zones`` of each shape by the rule of the reports."""
+        return index.tag(shapes.select(*keys, "geom"), must_overlap=f"layer = '{NATION_AREAS.name}'")
 
-def _with_overlaps(polygons: DataFrame, index: ZoneIndex, tolerance: float) -> DataFrame:
-    """Add the ``zones`` that each polygon overlaps, and the ``suspects`` among them where that may be a sliver."""
-    thin = f"least(geom.length / 2 * {double(tolerance)}, geom.area * {double(_LARGEST_SLIVER_SHARE)})"
-    overlaps = common_area(index.pair_shapes(polygons.selectExpr(*_FEATURE, f"{thin} AS thin_m2", "geom")))
-    listed = overlaps.groupBy(*_FEATURE).agg(
-        *named(zones=f"collect_list({_ZONE})", suspects=f"collect_list({_ZONE}) FILTER (WHERE common_m2 <= thin_m2)")
+    crossed = broadcast_if_small(self_crossings(polygons).selectExpr(*keys, "true AS is_crossed").distinct())
+    slivers = checkpoint(find_slivers(polygons.join(crossed, keys, "left_anti"), keys, zones, index, tolerance))
+    overstepped = slivers.groupBy(*keys).agg(*named(overstepped=f"collect_list(struct({', '.join(index.columns)}))"))
+    snapped = checkpoint(snap(slivers, keys).where("geom IS NOT NULL"))
+    accepted = (
+        snapped.join(self_crossings(snapped), keys, "left_anti")
+        .join(tagged(snapped), keys)
+        .join(overstepped, keys)
+        .where("NOT arrays_overlap(zones, overstepped)")
+        .selectExpr(*keys, "geom AS cleaned", "zones AS zones_left")
     )
-    return derive(polygons.join(listed, _FEATURE, "left"), zones="coalesce(zones, array())")
-
-
-def _snapped(suspicious: DataFrame, index: ZoneIndex, tolerance: float) -> DataFrame:
-    """The polygons, as ``geom``, drawn onto the nearby sides of their suspect zones."""
-    pairs = index.pair_shapes(suspicious.select(*_FEATURE, "suspects", "geom")).where(
-        f"array_contains(suspects, {_ZONE})"
-    )
-    guides = (
-        over_tiles(pairs)
-        .each("guide", "other.sides", sides.FIELDS)
-        .where(tiles.is_near("guide", "tile", tolerance))
-        .select(*_FEATURE, guide=record(**{field: f"guide.{field}" for field in sides.FIELDS}))
-        .groupBy(*_FEATURE)
-        .agg(*named(guides="collect_set(guide)"))
-    )
-    return snap(suspicious.selectExpr(*_FEATURE, "zones AS zones_before", "geom").join(guides, _FEATURE), tolerance)
-
-
-def _improvements(snapped: DataFrame, index: ZoneIndex) -> DataFrame:
-    """The snapped polygons that are free of crossings, have left a zone and have entered none."""
-    shapes = snapped.select(*_FEATURE, "geom")
-    return (
-        snapped.join(self_crossings(shapes), _FEATURE, "left_anti")
-        .join(index.tag(shapes, must_overlap="true"), _FEATURE)
-        .where("size(zones) < size(zones_before) AND size(array_except(zones, zones_before)) = 0 AND geom.area > 0")
-        .selectExpr(*_FEATURE, "geom AS cleaned", "zones AS zones_left")
-    )
-
-
-def boundary_sliver_cleanup(spark: SparkSession, folder: str, *, tolerance_m: float = 1.0) -> DataFrame:
-    """Every readable polygon with its outline snapped onto the boundaries that it oversteps by a sliver.
-
-    A polygon is snapped only onto zones that it barely overlaps, so one that merely lies near a
-    boundary is not pulled into contact with it. The result is kept only if it is a sound polygon that
-    overlaps fewer zones; ``outcome`` is then ``snapped``, and otherwise ``unchanged``. The landscape
-    units and nations are those that the polygon overlaps before and after.
-    """
-    warehouse = Warehouse(spark, folder)
-    index = ZoneIndex(warehouse.all_zones(), reach=tolerance_m)
-    polygons = checkpoint(_with_overlaps(checkpoint(warehouse.features(POLYGON_DATASETS)), index, tolerance_m))
-    snapped = checkpoint(_snapped(polygons.where("size(suspects) > 0"), index, tolerance_m))
+    outcome = """CASE WHEN cleaned IS NOT NULL THEN 'snapped'
+        WHEN is_crossed OR overstepped IS NOT NULL THEN 'refused' ELSE 'unchanged' END"""
+    judged = polygons.join(tagged(polygons), keys).join(overstepped, keys, "left").join(accepted, keys, "left")
     decided = derive(
-        polygons.join(_improvements(snapped, index), _FEATURE, "left"),
-        outcome="IF(cleaned IS NULL, 'unchanged', 'snapped')",
+        judged.join(crossed, keys, "left"),
+        outcome=outcome,
         cleaned="coalesce(cleaned, geom)",
         zones_left="coalesce(zones_left, zones)",
     )
 
-    def names(zones: str, layer_name: str) -> str:
-        return f"filter({zones}, zone -> zone.layer = '{layer_name}').zone_name"
+    def names(listed: str, layer_name: str) -> str:
+        return f"filter({listed}, zone -> zone.layer = '{layer_name}').zone_name"
 
     return decided.selectExpr(
-        *_FEATURE,
+        *keys,
         "map_label",
         "outcome",
         f"{wkt.to_text('cleaned.type', 'cleaned.pieces')} AS cleaned_shape",
-        "size(zones) - size(zones_left) AS slivers_removed",
+        "IF(outcome = 'snapped', size(overstepped), 0) AS slivers_removed",
         f"{measures.hectares('geom')} AS area_ha_before",
         f"{measures.hectares('cleaned')} AS area_ha_after",
         f"{rules.unit_text(names('zones', LANDSCAPE_UNITS.name))} AS landscape_unit_before",
@@ -93,3 +59,23 @@ def boundary_sliver_cleanup(spark: SparkSession, folder: str, *, tolerance_m: fl
         f"{rules.nation_text(names('zones', NATION_AREAS.name))} AS fn_before",
         f"{rules.nation_text(names('zones_left', NATION_AREAS.name))} AS fn_after",
     )
+
+
+def boundary_sliver_cleanup(spark: SparkSession, folder: str, *, tolerance_m: float = 1.0) -> DataFrame:
+    """Every readable polygon with its outline snapped back onto the boundaries that it oversteps by a sliver.
+
+    A sliver is an overlap no deeper than the tolerance. Where there is one, the outline is redrawn along the boundary,
+    a millimetre short of it, so that it no longer even touches that zone; ``outcome`` is then ``snapped``. It is
+    ``refused``, and the shape stays, if the redrawn one is unsound or still in contact, or if the rings cross to begin
+    with, so that no overlap can be measured. A polygon that only touches a boundary or lies near it is ``unchanged``.
+    Landscape units and nations are tagged as in the reports.
+    """
+    warehouse = Warehouse(spark, folder)
+    return _cleaned(warehouse, warehouse.features(POLYGON_DATASETS), ["dataset", "objectid"], tolerance_m)
+
+
+def traced_outline_cleanup(spark: SparkSession, folder: str, *, tolerance_m: float = 1.0) -> DataFrame:
+    """Every readable hand-traced outline, cleaned as by ``boundary_sliver_cleanup`` before it becomes a tenure."""
+    warehouse = Warehouse(spark, folder)
+    outlines = readable(warehouse.spread(warehouse.table(TRACED_OUTLINES), [TRACED_OUTLINES]), TRACED_OUTLINES.kind)
+    return _cleaned(warehouse, outlines, ["objectid"], tolerance_m)

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve warehouse tables."""
+"""Declared schemas of the warehouse tables."""
 
 from dataclasses import dataclass
 
@@ -125,6 +125,9 @@ RECREATION_LINES = _with_shape(
     district_code=TEXT,
 )
 
+# Plots traced by hand and not yet entered as tenures. No report reads them, so a warehouse need not have this table.
+TRACED_OUTLINES = _with_shape("traced_outlines", POLYGON, map_label=TEXT)
+
 BOUNDARY_LAYERS = (CONSULTATION_AREAS, LANDSCAPE_UNITS, HARVEST_AREAS, NATION_AREAS)
 TENURE_TABLES = (
     HARVEST_AUTH,
@@ -145,3 +148,10 @@ ZONE_NAME = {
     HARVEST_AREAS.name: "treaty_side_agreement_id",
     NATION_AREAS.name: "fn_area_r",
 }
+
+
+def table_named(name: str) -> Table:
+    for table in (*TABLES, TRACED_OUTLINES):
+        if table.name == name:
+            return table
+    raise SourceError(f"there is no table called {name!r}")
