@@ -1,33 +1,43 @@
-"""The nearest shape of another table, however far away it is.
+"""The nearest line of another table, however far away it is.
 
-The pieces of the targets are sorted along a Z curve and packed into a tree of boxes, one table per
-level. All probes descend it together, one join per level. At each level the distance to a known
-target point bounds a probe's search, and boxes beyond that bound are dropped. A remote probe thus
-visits a few boxes per level instead of everything within a growing radius.
+The sides of the targets are sorted along a Z curve and cut into blocks of equal size, over which stands
+a tree of boxes, one table per level. All probes descend it together, one join per level. At each level
+the distance to a known target point bounds a probe's search, and boxes beyond that bound are dropped.
+A remote probe thus visits a few boxes per level instead of everything within a growing radius.
+
+A probe is then sent to its most promising block, which gives an exact distance, and only after that to
+the other blocks within that distance. A block answers with its best side, so however many targets are
+piled up, no row is made for the others.
 """
 
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.functions import tiles
+from landtally.batches.closest import closest_sides
+from landtally.batches.refine import Tiles
+from landtally.batches.sides import Sides
+from landtally.functions import sides, tiles
 from landtally.functions.projection import z_order
 from landtally.functions.sql import double, let, record
-from landtally.limits import BROADCAST_BYTES
-from landtally.operators.distance import separation
+from landtally.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_EDGES
 from landtally.operators.frames import derive, derive_once, named, no_rows
-from landtally.operators.skew import lookup_join, task_count
-from landtally.workspace import checkpoint
+from landtally.operators.skew import lookup_join, salt_sides, task_count
+from landtally.workspace import broadcast_if_small, checkpoint
 
 _FAN_OUT = 16
 _NODE_BYTES = 96
 
+# A block holds this share of the edges that fit into a task, since its search tree is built there too.
+_BLOCK_SHARE = 1 / 64
+
 # A box of the tree, and one point of a target in it.
 _BOX = ("xmin", "ymin", "xmax", "ymax", "x", "y")
 
 
-def _piece_boxes(shapes: DataFrame, owner: str, prefix: str = "") -> DataFrame:
+def _piece_boxes(probes: DataFrame) -> DataFrame:
     """The box of every piece, and one of its points."""
     box = {
         "xmin": "array_min(points.x)",
@@ -37,14 +47,15 @@ def _piece_boxes(shapes: DataFrame, owner: str, prefix: str = "") -> DataFrame:
         "x": "points[int(size(points) / 2)].x",
         "y": "points[int(size(points) / 2)].y",
     }
-    boxed = let("points", "flatten(piece)", record(**{prefix + name: value for name, value in box.items()}))
-    return shapes.selectExpr(owner, f"inline(transform(geom.pieces, piece -> {boxed}))")
+    boxed = let("points", "flatten(piece)", record(**{f"probe_{name}": value for name, value in box.items()}))
+    return probes.selectExpr("probe", f"inline(transform(geom.pieces, piece -> {boxed}))")
 
 
-def _ranked_leaves(targets: DataFrame) -> tuple[DataFrame, int]:
-    """The targets' piece boxes with their ``rank`` along the Z curve, and how many there are."""
-    boxes = derive(_piece_boxes(targets, "target"), place=z_order("x", "y"))
-    ordered = boxes.repartitionByRange(task_count(targets), "place", "target").sortWithinPartitions("place", "target")
+def _ranked_sides(targets: DataFrame) -> tuple[DataFrame, int]:
+    """The targets' sides with their ``rank`` along the Z curve, and how many there are."""
+    listed = targets.selectExpr("target", f"inline({sides.of_shape('geom')})")
+    placed = checkpoint(derive(listed, place=z_order("(x1 / 2 + x2 / 2)", "(y1 / 2 + y2 / 2)")))
+    ordered = placed.repartitionByRange(task_count(targets), "place", "target").sortWithinPartitions("place", "target")
     numbered = checkpoint(derive(ordered, task="spark_partition_id()", number="monotonically_increasing_id()"))
     per_task = sorted(numbered.groupBy("task").agg(F.min("number"), F.count("*")).collect())
     before = [0, *accumulate(count for _, _, count in per_task)]
@@ -52,21 +63,19 @@ def _ranked_leaves(targets: DataFrame) -> tuple[DataFrame, int]:
     return derive(numbered, rank=f"number + map({shifts or '0, 0L'})[task]"), before[-1]
 
 
+def _block_boxes(blocked: DataFrame, block_size: int) -> DataFrame:
+    """The leaves of the tree, ranked by block."""
+    edges = {f"{axis}min": f"min(least({axis}1, {axis}2))" for axis in "xy"}
+    edges |= {f"{axis}max": f"max(greatest({axis}1, {axis}2))" for axis in "xy"}
+    middle = {axis: f"min_by({axis}1, pmod(rank - {block_size // 2}, {block_size}))" for axis in "xy"}
+    return checkpoint(blocked.groupBy("block").agg(*named(**edges, **middle)).withColumnRenamed("block", "rank"))
+
+
 def _level(leaves: DataFrame, span: int) -> DataFrame:
-    """The tree's boxes over ``span`` leaves each, as ``child`` of the ``node`` above. Leaves name their target."""
-    if span == 1:
-        return leaves.selectExpr(f"rank DIV {_FAN_OUT} AS node", "target AS child", *_BOX)
-    off_middle = f"pmod(rank - {span // 2}, {span})"
-    boxes = leaves.groupBy(*named(child=f"rank DIV {span}")).agg(
-        *named(
-            xmin="min(xmin)",
-            ymin="min(ymin)",
-            xmax="max(xmax)",
-            ymax="max(ymax)",
-            x=f"min_by(x, {off_middle})",
-            y=f"min_by(y, {off_middle})",
-        )
-    )
+    """The tree's boxes over ``span`` leaves each, as ``child`` of the ``node`` above."""
+    edges = {edge: f"{edge[1:]}({edge})" for edge in _BOX[:4]}
+    middle = {axis: f"min_by({axis}, pmod(rank - {span // 2}, {span}))" for axis in "xy"}
+    boxes = leaves.groupBy(*named(child=f"rank DIV {span}")).agg(*named(**edges, **middle))
     return derive(boxes, node=f"child DIV {_FAN_OUT}")
 
 
@@ -76,19 +85,20 @@ def _within_bound(visits: DataFrame, probe_columns: list[str], slack: float) ->
     The probe's bound from the level above, ``at_most``, rules out most boxes before it is tightened.
     """
     gaps = [f"greatest({axis}min - probe_{axis}max, probe_{axis}min - {axis}max, 0D)" for axis in "xy"]
-    may_hold_nearest = f"sqrt(power({gaps[0]}, 2) + power({gaps[1]}, 2)) <= at_most + {double(slack)}"
-    to_known_point = "sqrt(power(x - probe_x, 2) + power(y - probe_y, 2))"
-    tightened = f"min(least(at_most, {to_known_point})) OVER (PARTITION BY probe)"
-    bounded = derive(visits.where(may_hold_nearest), at_most=tightened)
-    return bounded.where(may_hold_nearest).selectExpr(*probe_columns, "child AS node")
-
-
-def _candidates(probes: DataFrame, targets: DataFrame, slack: float) -> DataFrame:
-    """Pairs of ``probe`` and ``target`` that include every target within ``slack`` of being the nearest."""
-    leaves, leaf_count = _ranked_leaves(targets)
-    if leaf_count == 0:
-        return no_rows(probes.sparkSession, "probe bigint, target bigint")
-    unbounded = derive(_piece_boxes(probes, "probe", "probe_"), at_most="double('Infinity')")
+    measured = derive(
+        visits,
+        gap=f"sqrt(power({gaps[0]}, 2) + power({gaps[1]}, 2))",
+        to_known_point="sqrt(power(x - probe_x, 2) + power(y - probe_y, 2))",
+    )
+    may_hold_nearest = f"gap <= at_most + {double(slack)}"
+    tightened = "min(least(at_most, to_known_point)) OVER (PARTITION BY probe)"
+    bounded = derive(measured.where(may_hold_nearest), at_most=tightened)
+    return bounded.where(may_hold_nearest).selectExpr(*probe_columns, "child AS node", "gap", "to_known_point")
+
+
+def _candidate_blocks(probes: DataFrame, leaves: DataFrame, leaf_count: int, slack: float) -> DataFrame:
+    """Each ``probe`` with every ``block`` that may hold its nearest target, the ``gap`` to it and its ``turn``."""
+    unbounded = derive(_piece_boxes(probes), at_most="double('Infinity')")
     boxes = unbounded.repartition(task_count(probes), "probe")
 
     span = 1
@@ -106,24 +116,53 @@ def _candidates(probes: DataFrame, targets: DataFrame, slack: float) -> DataFram
         else:
             visits = lookup_join(checkpoint(visits), _level(leaves, span).hint("merge"), ["node"])
         visits = _within_bound(visits, boxes.columns, slack)
-    return visits.selectExpr("probe", "node AS target").distinct()
+    blocks = visits.groupBy("probe", *named(block="node")).agg(*named(gap="min(gap)", promise="min(to_known_point)"))
+    return derive(blocks, turn="row_number() OVER (PARTITION BY probe ORDER BY gap, promise, block)").drop("promise")
+
+
+def _search(visits: DataFrame, probes: DataFrame, blocked: DataFrame, tie: float) -> DataFrame:
+    """What each ``probe`` finds in the ``block`` it visits, up to ``at_most`` away: ``target`` and ``distance``."""
+
+    def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        *ends, target = (column.to_numpy() for column in block.select([*sides.FIELDS, "target"]).sort_by("target"))
+        shapes = Tiles(visitors["tile"].combine_chunks())
+        row, side, distance = closest_sides(shapes, visitors["at_most"].to_numpy(), Sides(*ends), tie)
+        return pa.table({"probe": visitors["probe"].take(row), "target": target[side], "distance": distance})
+
+    visits, tasks = checkpoint(visits), task_count(probes)
+    salts = visits.groupBy("block").agg(*named(salts=f"ceil(count(*) / {HOT_KEY_ROWS.of(probes.sparkSession)})"))
+    salts = broadcast_if_small(salts)
+    visitors, held = salt_sides(visits.join(salts, "block"), blocked.join(salts, "block"), "salts", "salt")
+    shapes = derive_once(probes, tile=tiles.whole("geom")).drop("geom").hint("merge")
+    visitors = visitors.join(shapes, "probe").repartition(tasks, "block", "salt").groupBy("block", "salt")
+    held = held.selectExpr("block AS home", "salt AS copy", "target", *sides.FIELDS).repartition(tasks, "home", "copy")
+    found = visitors.cogroup(held.groupBy("home", "copy"))
+    return found.applyInArrow(search, "probe bigint, target bigint, distance double")
+
+
+def contenders(probes: DataFrame, targets: DataFrame, tie: float) -> DataFrame:
+    """A few rows of ``probe``, ``target`` and ``distance`` for each probe, among them those that decide ``nearest``."""
+    ranked, side_count = _ranked_sides(targets)
+    if side_count == 0:
+        return no_rows(probes.sparkSession, "probe bigint, target bigint, distance double")
+    block_size = max(int(TASK_EDGES.of(probes.sparkSession) * _BLOCK_SHARE), _FAN_OUT)
+    blocked = derive(ranked, block=f"rank DIV {block_size}")
+    leaves, leaf_count = _block_boxes(blocked, block_size), -(-side_count // block_size)
+    candidates = checkpoint(_candidate_blocks(probes, leaves, leaf_count, 2 * tie))
+
+    first_visits = candidates.where("turn = 1").selectExpr("probe", "block", "double('Infinity') AS at_most")
+    first = checkpoint(_search(first_visits, probes, blocked, tie))
+    bounded = candidates.join(first.groupBy("probe").agg(*named(at_most="min(distance)")), "probe")
+    further_visits = bounded.where(f"turn > 1 AND gap <= at_most + {double(2 * tie)}").drop("turn", "gap")
+    return first.unionByName(_search(further_visits, probes, blocked, tie))
 
 
 def nearest(probes: DataFrame, targets: DataFrame, tie: float = 1e-6) -> DataFrame:
-    """Each ``probe`` with its nearest ``target`` and the least ``distance``; no rows if there are no targets.
+    """Each ``probe`` with its nearest ``target`` line and the least ``distance``; no rows if there are no targets.
 
-    Both tables have that bigint id and ``geom``, and are read twice. Targets within ``tie`` of the
-    least distance are tied, and the lowest id among them wins.
+    Both tables have that bigint id and ``geom``, and the probes are read several times. Targets within
+    ``tie`` of the least distance are tied, and the lowest id among them wins.
     """
-    probes, targets = probes.select("probe", "geom"), targets.select("target", "geom")
-    candidates = checkpoint(_candidates(probes, targets, 2 * tie))
-    target_tiles = derive_once(targets, other=tiles.whole("geom")).drop("geom").hint("merge")
-    probe_tiles = derive_once(probes, tile=tiles.whole("geom")).drop("geom").hint("merge")
-    pairs = (
-        lookup_join(candidates, target_tiles, ["target"])
-        .repartition(task_count(probes), "probe")
-        .join(probe_tiles, "probe")
-    )
-    distances = derive(separation(pairs), least="min(distance) OVER (PARTITION BY probe)")
-    tied = distances.where(f"distance <= least + {double(tie)}")
+    found = contenders(probes.select("probe", "geom"), targets, tie)
+    tied = derive(found, least="min(distance) OVER (PARTITION BY probe)").where(f"distance <= least + {double(tie)}")
     return tied.groupBy("probe").agg(*named(target="min(target)", distance="min(distance)"))

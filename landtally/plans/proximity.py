@@ -12,7 +12,7 @@ from landtally.operators.spatial_join import ZoneIndex
 from landtally.sources.datasets import HARVEST, ROADS, TRAILS
 from landtally.sources.schemas import HARVEST_AREAS, ROAD_SECTIONS
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import checkpoint, checkpoint_all
+from landtally.workspace import checkpoint
 
 
 def near_harvest_areas(spark: SparkSession, folder: str, *, distance_m: float = 500.0) -> DataFrame:
@@ -27,10 +27,9 @@ def near_harvest_areas(spark: SparkSession, folder: str, *, distance_m: float =
 def nearest_road_to_block(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest active road section for every active harvest block, however far away it is."""
     warehouse = Warehouse(spark, folder)
-    blocks, roads = checkpoint_all(
-        warehouse.features([HARVEST], rules.ACTIVE).selectExpr("objectid AS probe", "map_label AS block_label", "geom"),
-        distinct_shapes(warehouse.feature_texts([ROADS], rules.ACTIVE)).selectExpr("objectid AS target", "geom"),
-    )
+    active = warehouse.features([HARVEST], rules.ACTIVE)
+    blocks = checkpoint(active.selectExpr("objectid AS probe", "map_label AS block_label", "geom"))
+    roads = distinct_shapes(warehouse.feature_texts([ROADS], rules.ACTIVE)).selectExpr("objectid AS target", "geom")
     road_labels = warehouse.table(ROAD_SECTIONS).selectExpr("objectid AS target", "map_label AS road_label")
     found = lookup_join(checkpoint(nearest(blocks, roads)), road_labels, ["target"])
     return blocks.join(found, "probe", "left").selectExpr(
