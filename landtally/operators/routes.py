@@ -1,111 +1,132 @@
 """Shortest routes to the nearest of many sources over links that join at equal end points.
 
-Links are dealt into blocks of bounded size, and each task runs Dijkstra's algorithm on one block.
-A network that fits into a block is finished at once. A larger one is split by place; its blocks then
-trade distances at the junctions they share, the portals, until none improves.
+Links are dealt into blocks of bounded size. A network that fits into a block is finished at once. A larger one is
+split by place, and its blocks share some junctions, the portals. Each block contracts its chains and dead ends, which
+leaves a much smaller network between the portals, and that is solved in the same way. Only a network that does not
+shrink, such as a street grid, has its blocks trade distances at the portals until none improves.
 """
 
-import heapq
 import math
-from collections import defaultdict
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landtally.batches.paths import Links, contract, relax, settle
 from landtally.functions.projection import z_order
 from landtally.limits import TASK_EDGES
-from landtally.operators.frames import derive
+from landtally.operators.frames import derive, named
 from landtally.operators.skew import task_count
 from landtally.workspace import checkpoint, checkpoint_measured
 
-Point = tuple[float, float]
-
 # A junction has at most one row per block, so this window is never large.
 _AT_JUNCTION = "OVER (PARTITION BY x, y)"
+_UNKNOWN = "double('Infinity')"
 
+# Links carry the least distance known at each end.
+_LINK = "x1 double, y1 double, x2 double, y2 double, length double, known1 double, known2 double"
+_ENDS = "inline(array(struct(x1 AS x, y1 AS y, known1 AS distance), struct(x2 AS x, y2 AS y, known2 AS distance)))"
 
-def _points(rows: pd.DataFrame, suffix: str = "") -> list[Point]:
-    return list(zip(rows[f"x{suffix}"].tolist(), rows[f"y{suffix}"].tolist()))
 
+class _Block:
+    """A block's links and portals with numbered junctions, and what both know of each junction."""
 
-def _distances(links: pd.DataFrame, portals: pd.DataFrame) -> dict[Point, float]:
-    """Distances of a block's junctions, starting from its sources and from what its portals know."""
-    neighbours = defaultdict(list)
-    queue = [(known, point) for known, point in zip(portals["distance"], _points(portals)) if known < math.inf]
-    for start, end, length, is_source in zip(
-        _points(links, "1"), _points(links, "2"), links["length"], links["is_source"]
-    ):
-        neighbours[start].append((end, length))
-        neighbours[end].append((start, length))
-        if is_source:
-            queue += [(0.0, start), (0.0, end)]
-    heapq.heapify(queue)
-    reached = defaultdict(lambda: math.inf)
-    while queue:
-        distance, junction = heapq.heappop(queue)
-        if junction not in reached:
-            reached[junction] = distance
-            for neighbour, length in neighbours[junction]:
-                if neighbour not in reached:
-                    heapq.heappush(queue, (distance + length, neighbour))
-    return reached
+    def __init__(self, links: pd.DataFrame, portals: pd.DataFrame):
+        places = [(rows[f"x{end}"] + 1j * rows[f"y{end}"]) for rows, end in ((links, 1), (links, 2), (portals, ""))]
+        self.places, numbers = np.unique(np.concatenate(places), return_inverse=True)
+        start, end, self.portals = np.split(numbers, [len(links), 2 * len(links)])
+        self.links, self.known = Links(start, end, links["length"].to_numpy()), np.full(len(self.places), np.inf)
+        np.minimum.at(self.known, numbers, np.concatenate([links["known1"], links["known2"], portals["distance"]]))
 
+    def as_rows(self, links: Links) -> pd.DataFrame:
+        columns = {"length": links.length}
+        for end, junctions in ((1, links.start), (2, links.end)):
+            place = self.places[junctions]
+            columns |= {f"x{end}": place.real, f"y{end}": place.imag, f"known{end}": self.known[junctions]}
+        return pd.DataFrame(columns)
 
-def _portal_distances(links: pd.DataFrame, portals: pd.DataFrame) -> pd.DataFrame:
-    reached = _distances(links, portals)
-    return portals.assign(distance=[reached[point] for point in _points(portals)])
 
+def _contract_block(links: pd.DataFrame, portals: pd.DataFrame) -> pd.DataFrame:
+    """The links that remain between a block's portals. A portal that knows a distance says so in a link to itself."""
+    block = _Block(links, portals)
+    core, _ = contract(block.links, block.known, np.isin(np.arange(len(block.known)), block.portals))
+    informed = np.setdiff1d(block.portals[np.isfinite(block.known[block.portals])], core[:2])
+    remaining = Links(*map(np.append, core, (informed, informed, np.zeros(len(informed)))))
+    return block.as_rows(remaining).assign(block=links["block"].iloc[0])
 
-def _link_distances(links: pd.DataFrame, portals: pd.DataFrame) -> pd.DataFrame:
-    reached = _distances(links, portals)
-    nearer = [min(reached[start], reached[end]) for start, end in zip(_points(links, "1"), _points(links, "2"))]
-    return pd.DataFrame({"link": links["link"], "distance": nearer})
 
+def _relax_block(links: pd.DataFrame, portals: pd.DataFrame) -> pd.DataFrame:
+    """Pass on the news of a block's portals, and what its links know."""
+    block = _Block(links, portals)
+    informed = [ends[np.isfinite(links[name])] for ends, name in zip(block.links, ("known1", "known2"))]
+    relax(block.links, block.known, np.concatenate([block.portals[portals["is_news"]], *informed]))
+    return portals.assign(distance=block.known[block.portals]).drop(columns="is_news")
+
+
+def _settle_block(links: pd.DataFrame, portals: pd.DataFrame) -> pd.DataFrame:
+    block = _Block(links, portals)
+    settle(block.links, block.known)
+    return block.as_rows(block.links).assign(link=links["link"].to_numpy())
 
-def _into_blocks(links: DataFrame) -> DataFrame:
-    limit = TASK_EDGES.of(links.sparkSession)
-    stored, measured = checkpoint_measured(links, links="count(*)")
-    blocks = max(task_count(links), math.ceil(measured["links"] / limit))
-    place_in_large_network = F.expr(f"IF(network_links > {limit}, struct({z_order('x1', 'y1')}, link), NULL)")
-    dealt = stored.repartitionByRange(blocks, "network", place_in_large_network)
-    return checkpoint(derive(dealt, block="spark_partition_id()").drop("network", "network_links"))
 
+def _per_block(links: DataFrame, portals: DataFrame, step: Callable, schema: str) -> DataFrame:
+    tasks = task_count(links)
+    blocks = links.repartition(tasks, "block").groupBy("block")
+    together = blocks.cogroup(portals.repartition(tasks, "home").groupBy("home"))
+    return together.applyInPandas(step, schema)
 
-def _settled_portals(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("block AS home", "inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))")
-    shared = derive(ends.distinct(), blocks=f"count(*) {_AT_JUNCTION}").where("blocks > 1")
-    portals = shared.selectExpr("home", "x", "y", "double('Infinity') AS distance", "true AS is_news")
+
+def _traded(links: DataFrame, portals: DataFrame) -> DataFrame:
+    """The portals once their blocks have nothing new to tell each other."""
+    portals = derive(portals, is_news="true")
     while True:
         portals, measured = checkpoint_measured(portals, news="count_if(is_news)")
-        known = portals.drop("is_news")
         if not measured["news"]:
-            return known
+            return portals.drop("is_news")
         stale = portals.where("is_news").select("home").distinct()
-        relaxed = (
-            links.join(stale.toDF("block"), "block", "left_semi")
-            .groupBy("block")
-            .cogroup(known.join(stale, "home", "left_semi").groupBy("home"))
-            .applyInPandas(_portal_distances, "home int, x double, y double, distance double")
+        relaxed = _per_block(
+            links.join(stale.toDF("block"), "block", "left_semi"),
+            portals.join(stale, "home", "left_semi"),
+            _relax_block,
+            "home int, x double, y double, distance double",
         )
         best = f"min(distance) {_AT_JUNCTION}"
-        portals = relaxed.unionByName(known.join(stale, "home", "left_anti"))
+        portals = relaxed.unionByName(portals.drop("is_news").join(stale, "home", "left_anti"))
         portals = portals.selectExpr("home", "x", "y", f"{best} AS best", f"{best} < distance AS is_news")
         portals = portals.withColumnRenamed("best", "distance")
 
 
+def _settled(links: DataFrame, least_blocks: int) -> DataFrame:
+    """The checkpointed ``links`` with their final ``known1`` and ``known2``."""
+    limit = TASK_EDGES.of(links.sparkSession)
+    place_in_large_network = F.expr(f"IF(network_links > {limit}, struct({z_order('x1', 'y1')}, link), NULL)")
+    blocks = max(least_blocks, math.ceil(links.count() / limit))
+    dealt = links.repartitionByRange(blocks, "network", place_in_large_network)
+    blocked = checkpoint(derive(dealt, block="spark_partition_id()"))
+
+    large = blocked.where(f"network_links > {limit}")
+    ends = large.selectExpr("block AS home", _ENDS).drop("distance").distinct()
+    shared = derive(ends, blocks=f"count(*) {_AT_JUNCTION}", distance=_UNKNOWN).where("blocks > 1").drop("blocks")
+    portals, measured = checkpoint_measured(shared, portals="count(*)")
+    if measured["portals"]:
+        contracted = _per_block(large, portals, _contract_block, f"{_LINK}, block int")
+        core = checkpoint(derive(contracted, link="xxhash64(x2, y2)", network="0", network_links=f"{limit + 1}"))
+        if core.count() > large.count() / 2:
+            portals = _traded(core, portals)
+        else:
+            known = _settled(core, 1).selectExpr(_ENDS).groupBy("x", "y").agg(*named(distance="min(distance)"))
+            portals = portals.drop("distance").join(known, ["x", "y"])
+    return _per_block(blocked, portals, _settle_block, f"{_LINK}, link bigint")
+
+
 def distance_to_sources(links: DataFrame) -> DataFrame:
     """Each ``link`` with the ``distance`` from its nearer end to an end of a source, null without a route.
 
     ``links`` has a bigint ``link``, its ends ``x1``, ``y1``, ``x2``, ``y2``, its ``length``, whether
     it ``is_source``, the connected ``network`` it belongs to and that network's ``network_links``.
     """
-    blocked = _into_blocks(links)
-    tasks = max(task_count(links), blocked.rdd.getNumPartitions())
-    solved = (
-        blocked.repartition(tasks, "block")
-        .groupBy("block")
-        .cogroup(_settled_portals(blocked).repartition(tasks, "home").groupBy("home"))
-        .applyInPandas(_link_distances, "link bigint, distance double")
-    )
-    return derive(solved, distance="nullif(distance, double('Infinity'))")
+    known = f"IF(is_source, 0D, {_UNKNOWN})"
+    solved = _settled(checkpoint(derive(links, known1=known, known2=known).drop("is_source")), task_count(links))
+    return solved.selectExpr("link", f"nullif(least(known1, known2), {_UNKNOWN}) AS distance")
