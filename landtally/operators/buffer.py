@@ -4,6 +4,9 @@ The plane is probed on a fixed lattice, 64 probes of a row to a machine word. A
 of the probes near it, and ``bit_or`` merges all sides before the shuffle, so the work after it is
 bounded by the ground covered however many lines lie there. Rows and columns are shifted against
 each other by the golden ratio, so that straight lines along an axis do not line up with the probes.
+
+An edge that runs east to west can still be off by a word or two. That is nothing among many words, so
+only the zones with few are probed again, on a lattice with sixteen times as many.
 """
 
 import math
@@ -12,20 +15,25 @@ from pyspark.sql import DataFrame
 
 from landtally.functions import sides, tiles
 from landtally.functions.sql import Sql, clamp, double, record
-from landtally.operators.frames import derive, named
+from landtally.operators.distance import separation
+from landtally.operators.frames import columns_except, derive, named
 from landtally.operators.loops import Loop
 from landtally.operators.shapes import Box, cells_between
-from landtally.operators.spatial_join import ZoneIndex
+from landtally.operators.spatial_join import ZONE_CELL_M, ZoneIndex
+from landtally.workspace import broadcast_if_small, checkpoint
 
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _WORD = ("word_column", "word_row")
 
+_COARSE_ROWS_PER_RADIUS, _FINE_ROWS_PER_RADIUS = 6, 24
+_WORDS_OF_A_SETTLED_ZONE = 1024
+
 
 class _Lattice:
-    """Rows a twelfth to a sixth of the radius apart, with four probes per row height."""
+    """Rows at most ``spacing`` apart, with four probes per row height."""
 
-    def __init__(self, radius: float):
-        self.row_height = 2.0 ** math.floor(math.log2(radius / 6))
+    def __init__(self, spacing: float):
+        self.row_height = 2.0 ** math.floor(math.log2(spacing))
         self.probe_gap = self.row_height / 4
         self.word_width = 64 * self.probe_gap
 
@@ -87,11 +95,7 @@ def _covered_words(lines: DataFrame, radius: float, lattice: _Lattice, extent: B
     return bits.groupBy(*_WORD).agg(*named(bits="bit_or(bits)")).where("bits != 0")
 
 
-def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFrame:
-    """``zone_id`` and ``buffered_m2``: about how much of the zone is within ``radius`` of a line."""
-    lattice = _Lattice(radius)
-    if lattice.word_width > zones.cell_size:
-        raise ValueError(f"a radius of {radius} m needs a zone index with cells of {lattice.word_width} m or more")
+def _probed_area(lines: DataFrame, radius: float, zones: ZoneIndex, lattice: _Lattice) -> DataFrame:
     words = derive(_covered_words(lines, radius, lattice, zones.extent), word=lattice.word(*_WORD))
     placed = derive(
         words,
@@ -118,3 +122,20 @@ def buffered_area(lines: DataFrame, radius: float, zones: ZoneIndex) -> DataFram
     return inside.groupBy("zone_id").agg(
         *named(buffered_m2=f"sum(probes) * {double(lattice.probe_gap * lattice.row_height)}")
     )
+
+
+def buffered_area(lines: DataFrame, radius: float, zones: DataFrame) -> DataFrame:
+    """``zone_id`` and ``buffered_m2``: about how much of each zone is within ``radius`` of a line.
+
+    The columns of ``lines`` must identify its rows. A zone with no such ground has no row.
+    """
+    coarse, fine = (_Lattice(radius / rows) for rows in (_COARSE_ROWS_PER_RADIUS, _FINE_ROWS_PER_RADIUS))
+    zones, cell_size = zones.select("zone_id", "geom"), max(ZONE_CELL_M, coarse.word_width)
+    enough = _WORDS_OF_A_SETTLED_ZONE * coarse.word_width * coarse.row_height
+    rough = _probed_area(lines, radius, ZoneIndex(zones, cell_size), coarse)
+    settled = checkpoint(rough.where(f"buffered_m2 >= {enough}"))
+
+    doubtful = ZoneIndex(zones.join(settled, "zone_id", "left_anti"), cell_size, reach=radius)
+    identity = columns_except(lines, "geom")
+    near = broadcast_if_small(separation(doubtful.pair_shapes(lines), radius).select(*identity).distinct())
+    return settled.unionByName(_probed_area(lines.join(near, identity, "left_semi"), radius, doubtful, fine))

@@ -121,12 +121,15 @@ def dissolved_harvest_footprint(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     index = ZoneIndex(warehouse.zones(LANDSCAPE_UNITS))
     blocks = checkpoint(distinct_shapes(warehouse.feature_texts([HARVEST], rules.ACTIVE)).drop("digest"))
+    # Where no blocks overlap, the two totals differ only by rounding.
+    covered = f"covered_m2 / {M2_PER_HECTARE}"
+    footprint = f"IF({covered} BETWEEN summed_ha AND summed_ha + 1e-8D * (1 + summed_ha), summed_ha, {covered})"
     return (
         common_area(index.pair_shapes(blocks))
         .groupBy("zone_id", "zone_name")
         .agg(*named(blocks="sum(copies)", summed_ha=f"sum(copies * {_COMMON_HA})"))
         .join(covered_area(blocks.drop("copies"), index).drop("zone_name"), "zone_id", "left")
-        .selectExpr(*_UNIT, "blocks", "summed_ha", f"least(covered_m2 / {M2_PER_HECTARE}, summed_ha) AS footprint_ha")
+        .selectExpr(*_UNIT, "blocks", "summed_ha", f"{footprint} AS footprint_ha")
     )
 
 
@@ -134,7 +137,7 @@ def road_buffer_footprint(spark: SparkSession, folder: str, *, distance_m: float
     """An estimate of the ground within a distance of an active road in each landscape unit."""
     warehouse = Warehouse(spark, folder)
     units = warehouse.zones(LANDSCAPE_UNITS)
-    disturbed = buffered_area(warehouse.features([ROADS], rules.ACTIVE), distance_m, ZoneIndex(units.drop("zone_name")))
+    disturbed = buffered_area(warehouse.features([ROADS], rules.ACTIVE).select("objectid", "geom"), distance_m, units)
     return units.join(disturbed, "zone_id", "left").selectExpr(
         *_UNIT,
         f"{measures.hectares('geom')} AS unit_ha",
