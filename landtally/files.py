@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._hadoop_path(self._root, name))
+
     def names(self) -> list[str]:
         """Names of the entries, none if the folder does not exist yet."""
         if not self.exists():

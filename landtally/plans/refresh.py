@@ -175,7 +175,8 @@ class CurrentRoads:
         winners = last_per_key(revisions.select(*self._ROAD, *self._VALUES, "retirement_date"), self._ROAD, *self._RANK)
         if self.table.has_files():
             road, rank = (f"struct({', '.join(columns)})" for columns in (self._ROAD, self._RANK))
-            known = self.table.read().selectExpr(f"{road} AS known_road", f"{rank} AS known_rank")
+            winners = checkpoint(winners)
+            known = self.table.read(only_keys_of=winners).selectExpr(f"{road} AS known_road", f"{rank} AS known_rank")
             outranked = F.expr(f"{road} = known_road AND {rank} <= known_rank")
             winners, measured = checkpoint_measured(winners.join(known, outranked, "left_anti"), roads="count(*)")
             if not measured["roads"]:

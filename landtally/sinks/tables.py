@@ -11,6 +11,7 @@ read and can simply be run again. Old versions stay readable until a retention p
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -22,6 +23,9 @@ from landtally.files import Folder
 from landtally.functions.sql import Sql
 from landtally.operators.frames import derive, no_rows, union_all
 
+# This many appended folders of one tier are rewritten as one folder of the next.
+_FOLDERS_PER_TIER = 8
+
 
 def folder_name(text: Sql, if_null: str = "unnamed") -> Sql:
     """A folder name for any text that is safe on every file system and differs for different texts."""
@@ -29,6 +33,10 @@ def folder_name(text: Sql, if_null: str = "unnamed") -> Sql:
     return f"coalesce(concat({slug}, '-', left(sha2({text}, 256), 12)), '{if_null}')"
 
 
+def _note_name(version: int) -> str:
+    return f"{version:06d}.json"
+
+
 class VersionedTable:
     """A table whose newest version is its content."""
 
@@ -38,14 +46,21 @@ class VersionedTable:
         self.file_format = file_format
         self._log = Folder(spark, f"{self.path}/_log")
 
+    def latest_version(self) -> int:
+        """0 for a table that was never written. Versions have no gaps, so a long log is searched, not listed."""
+        beyond = 1
+        while self._log.has(_note_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._log.has(_note_name(n))) - 1
+
     def versions(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json"))
+        return list(range(1, self.latest_version() + 1))
 
     def _note(self, version: int | None = None) -> dict[str, Any]:
-        version = version or max(self.versions(), default=0)
+        version = version or self.latest_version()
         if version == 0:
             return {"version": 0, "folders": [], "remarks": {}}
-        return self._log.read_note(f"{version:06d}.json")
+        return self._log.read_note(_note_name(version))
 
     def _store(self, rows: DataFrame, after: dict[str, Any], partition_by: Sequence[str] = ()) -> str:
         folder = f"v{after['version'] + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -55,7 +70,7 @@ class VersionedTable:
     def _commit(self, after: dict[str, Any], **content: Any) -> None:
         """Record the version that follows ``after``; this fails if another writer got there first."""
         version = after["version"] + 1
-        self._log.write_note(f"{version:06d}.json", {**after, "version": version, **content})
+        self._log.write_note(_note_name(version), {**after, "version": version, **content})
 
     def _load(self, note: dict[str, Any], folders: Iterable[str]) -> DataFrame:
         if note["version"] == 0:
@@ -66,6 +81,10 @@ class VersionedTable:
             return no_rows(self.spark, schema)
         return self.spark.read.format(self.file_format).schema(schema).load(paths).select(*schema.names)
 
+    def folders(self) -> list[str]:
+        """The paths of the folders that make up the newest version."""
+        return [f"{self.path}/{folder}" for folder in self._note()["folders"]]
+
     def has_files(self) -> bool:
         """Whether the table has been written and not cleared since."""
         return bool(self._note()["folders"])
@@ -86,10 +105,19 @@ class VersionedTable:
         return self.read()
 
     def append(self, rows: DataFrame, **remarks: Any) -> None:
-        """Add ``rows`` to the table's content."""
+        """Add ``rows`` to the table's content.
+
+        Recent folders are folded together like the digits of a counter, so both the folders of the table and the
+        times that a row is rewritten grow only with the logarithm of the number of appends.
+        """
         latest = self._note()
-        folders = [*latest["folders"], self._store(rows, latest)]
-        self._commit(latest, folders=folders, schema=rows.schema.jsonValue(), remarks=remarks)
+        kept, tiers, folded, tier = list(latest["folders"]), latest.get("tiers", {}), [], 0
+        while [tiers.get(folder) for folder in kept[1 - _FOLDERS_PER_TIER :]] == [tier] * (_FOLDERS_PER_TIER - 1):
+            folded += [kept.pop() for _ in range(_FOLDERS_PER_TIER - 1)]
+            tier += 1
+        content = rows.unionByName(self._load(latest, folded)).hint("rebalance") if folded else rows
+        tiers = {folder: tiers.get(folder) for folder in kept} | {self._store(content, latest): tier}
+        self._commit(latest, folders=list(tiers), tiers=tiers, schema=rows.schema.jsonValue(), remarks=remarks)
 
     def clear(self) -> None:
         """Make the table empty. A table that has no files is left as it is."""

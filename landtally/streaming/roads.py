@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from landtally.functions import rules, years
 from landtally.operators.frames import derive, named
-from landtally.operators.shapes import readable, unreadable
+from landtally.operators.shapes import with_geometry
 from landtally.operators.spatial_join import ZoneIndex, meeting
 from landtally.reports.boundaries import land_of
 from landtally.reports.candidates import current_road_lines
@@ -16,6 +16,13 @@ from landtally.sources.warehouse import Warehouse
 from landtally.streaming.job import StreamJob, upserting
 
 
+def _append_once(table: VersionedTable, rows: DataFrame, batch: int) -> None:
+    """Append a batch unless the table has taken it already. An empty batch is written only to create the table."""
+    taken = table.remarks().get("batch")
+    if taken is None or (taken < batch and not rows.isEmpty()):
+        table.append(rows, batch=batch)
+
+
 class RoadAlerts(StreamJob):
     """One alert per road line that changed in the reporting year and organisation whose land it touches.
 
@@ -34,15 +41,19 @@ class RoadAlerts(StreamJob):
         land = ZoneIndex(self.warehouse.zones(CONSULTATION_AREAS, land_of(None)))
 
         def alert(changed: DataFrame, batch: int) -> None:
+            decoded = with_geometry(changed, ROAD_LINES.kind).persist()
             alerts = (
-                meeting(land.pair_shapes(readable(changed, ROAD_LINES.kind)))
+                meeting(land.pair_shapes(decoded.drop("shape")))
                 .groupBy("objectid", *named(contact_organization_name="zone_name"), "map_label", "change_timestamp4")
                 .agg(*named(areas_met="count(*)"))
+                .persist()
             )
-            # Each table notes the last batch it took, so a batch that is run again is not appended twice.
-            for table, rows in ((self._alerts, alerts), (self.rejects, unreadable(changed, ROAD_LINES.kind))):
-                if table.remarks().get("batch", -1) < batch:
-                    table.append(rows, batch=batch)
+            try:
+                _append_once(self._alerts, alerts, batch)
+                _append_once(self.rejects, decoded.where("geom IS NULL").drop("geom"), batch)
+            finally:
+                alerts.unpersist()
+                decoded.unpersist()
 
         in_year = current_road_lines(lines).where(years.in_year("change_timestamp4", self._year))
         return in_year.select("objectid", "map_label", "change_timestamp4", "shape").writeStream.foreachBatch(alert)

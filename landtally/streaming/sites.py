@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from landtally.files import Folder
 from landtally.functions import rules, years
 from landtally.reports import labels, layout
 from landtally.reports.boundaries import Boundaries
@@ -15,34 +16,39 @@ from landtally.sources.warehouse import Warehouse
 from landtally.streaming.job import StreamJob
 from landtally.workspace import checkpoint
 
-# Hot labels cannot be known ahead of a stream, so every label's sites are spread over this many keys.
-_SALTS = 8
-
 
 class SpecialUseMatches(StreamJob):
-    """Special-use sites matched with the permits entered for them in the reporting year, whichever arrives first."""
+    """Special-use sites matched with the permits entered for them in the reporting year, whichever arrives first.
+
+    Hot labels cannot be known ahead of a stream, so every label's sites are spread over ``salts`` keys, and every
+    permit is kept that many times. The stored state depends on that number, so a resumed job keeps its first.
+    """
 
     feeds = (SPECIAL_USE_POLY, SPECIAL_USE_PERMIT)
 
     _MATCH = "objectid bigint, map_label string, entry_timestamp timestamp_ntz, new_amend string, region string"
 
-    def __init__(self, warehouse: Warehouse, output: str, year: int = DEFAULT_YEAR):
+    def __init__(self, warehouse: Warehouse, output: str, year: int = DEFAULT_YEAR, salts: int = 8):
         super().__init__(warehouse, output)
-        self._year = year
+        self._year, self._salts = year, salts
 
     def _writer(self, sites: DataFrame, permits: DataFrame) -> DataStreamWriter:
+        notes = Folder(self.spark, self.output)
+        if not notes.has("_salts.json"):
+            notes.write_note("_salts.json", {"salts": self._salts})
+        salts = notes.read_note("_salts.json")["salts"]
         in_use = sites.where(f"{rules.ACTIVE} AND {rules.NOT_RETIRED}").selectExpr(
             "objectid",
             "map_label",
             f"{rules.amendment_class('amendment_id')} AS new_amend",
             f"{rules.region(SPECIAL_USE.district)} AS region",
-            f"pmod(hash(objectid), {_SALTS}) AS salt",
+            f"pmod(hash(objectid), {salts}) AS salt",
         )
         entered = (
             permits.where(f"{rules.EDITED_BY_STAFF} AND {years.in_year('entry_timestamp', self._year)}")
             .selectExpr("forest_file_id AS map_label", "entry_timestamp")
             .dropDuplicates()
-            .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+            .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
         )
         matches = in_use.join(entered, ["map_label", "salt"]).select(
             "objectid", "map_label", "entry_timestamp", "new_amend", "region"
