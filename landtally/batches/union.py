@@ -1,5 +1,6 @@
 """The union of a few polygons within one cell, each given as ramps (see ``functions.integrals``)."""
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -49,13 +50,13 @@ def _slabs(ramps: _Ramps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cuts = np.union1d(cuts, ramps.row[ramp[1:]][crosses] + 1j * crossing[crosses])
 
 
-def _outline(ramps: _Ramps) -> _Ramps:
-    """The ramps of the union: those where, going up through a slab, the sum of the weights leaves or reaches zero."""
+def _outline(ramps: _Ramps, is_covered: Callable[[np.ndarray], np.ndarray]) -> _Ramps:
+    """The ramps at which, going up through a slab, the sum of the weights starts or stops counting as covered."""
     x, slab, ramp = _slabs(ramps)
     weight = ramps.weight[ramp]
     before = np.cumsum(weight) - weight
     below = before - before[np.searchsorted(slab, slab)]
-    change = (below + weight > 0).astype(float) - (below > 0)
+    change = is_covered(below + weight).astype(float) - is_covered(below)
 
     exposed = np.flatnonzero(change)
     exposed = exposed[np.lexsort((slab[exposed], ramp[exposed]))]
@@ -65,12 +66,12 @@ def _outline(ramps: _Ramps) -> _Ramps:
     return ramps.pick(ramp[opens])._replace(lo=x[slab[opens]], hi=x[slab[closes] + 1], weight=change[opens])
 
 
-def union_of_ramps(lists: pa.Array) -> pa.Array:
-    """For each list of ramps, the ramps of the ground that they cover at least once."""
+def union_of_ramps(lists: pa.Array, is_covered: Callable[[np.ndarray], np.ndarray] = lambda n: n > 0) -> pa.Array:
+    """For each list of ramps, the ramps of the ground where the sum of their weights ``is_covered``."""
     sizes = counts_of(lists)
     ramps = _Ramps(owners(sizes), *fields(lists.flatten()))
     steps = np.flatnonzero(np.diff(np.cumsum(sizes**2)[ramps.row] // _RAMP_PAIRS_PER_SWEEP)) + 1
-    outlines = [_outline(ramps.pick(some)) for some in np.split(np.arange(sizes.sum()), steps)]
+    outlines = [_outline(ramps.pick(some), is_covered) for some in np.split(np.arange(sizes.sum()), steps)]
     merged = _Ramps(*map(np.concatenate, zip(*outlines)))._asdict()
     row = merged.pop("row")
     return as_lists(as_structs(**merged), row, len(lists))

@@ -9,6 +9,7 @@ from landtally.functions import sides
 from landtally.functions.sql import Sql, clamp, record
 
 RAMP_FIELDS = ("lo", "hi", "depth", "slope", "weight")
+RAMPS_TYPE = f"array<struct<{', '.join(f'{field}: double' for field in RAMP_FIELDS)}>>"
 STRETCH_FIELDS = (*sides.FIELDS, "t0", "t1")
 PASSAGE_FIELDS = ("first", "second", "rise1", "rise2", "along")
 

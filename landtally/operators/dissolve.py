@@ -5,6 +5,7 @@ of several. Union is associative, so a crowded cell is reduced a few polygons at
 partial aggregate, and no task ever compares all polygons of a pile with each other.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,6 @@ from landtally.workspace import checkpoint, checkpoint_measured
 
 # A strip is the part of a cell from ``strip_lo`` to ``strip_hi`` metres east of its west edge.
 _STRIP = [*CELL, "strip_lo", "strip_hi"]
-_RAMPS_TYPE = f"array<struct<{', '.join(f'{field}: double' for field in integrals.RAMP_FIELDS)}>>"
 
 _MERGED_AT_ONCE = 8
 _RAMPS_PER_STRIP = 512
@@ -34,18 +34,27 @@ def _merge(strips: DataFrame, *within: str) -> DataFrame:
     gathered = (
         strips.repartition(task_count(strips), *keys).groupBy(*keys).agg(*named(ramps="flatten(collect_list(ramps))"))
     )
-    return gathered.select(*_STRIP, F.arrow_udf(union_of_ramps, _RAMPS_TYPE)("ramps").alias("ramps"))
+
+    @F.arrow_udf(integrals.RAMPS_TYPE)
+    def union(lists: pa.Array) -> pa.Array:
+        return union_of_ramps(lists)
+
+    return gathered.select(*_STRIP, union("ramps").alias("ramps"))
+
+
+def ramps_per_cell(tiled: DataFrame) -> DataFrame:
+    """Replace each polygon's ``tile`` by its ``ramps`` in the frame of the whole cell."""
+    owner = columns_except(tiled, "tile")
+    cell = dict(xmin="tile.west", xmax="tile.west + tile.size", ymax="tile.south + tile.size", south="tile.south")
+    framed = Loop(tiled).unpack("tile", tiles.FIELDS).let("frame", record(**cell), tuple(cell))
+    ramp = record(**{field: f"ramp.{field}" for field in integrals.RAMP_FIELDS})
+    ramps = each_ramp(framed, "ramp", "tile", "frame").select(*owner, ramp=ramp)
+    return ramps.groupBy(*owner).agg(*named(ramps=f"CAST(collect_list(ramp) AS {integrals.RAMPS_TYPE})"))
 
 
 def _as_strips(shapes: DataFrame, extent: Box) -> DataFrame:
-    """One row per polygon and cell, with its ``ramps`` in the frame of the whole cell."""
-    owner = columns_except(shapes, "geom")
-    tiled = Loop(tile_shapes(shapes, FEATURE_CELL_M, extent=extent)).unpack("tile", tiles.FIELDS)
-    size = double(FEATURE_CELL_M)
-    cell = {"xmin": "tile.west", "xmax": f"tile.west + {size}", "ymax": f"tile.south + {size}", "south": "tile.south"}
-    loop = each_ramp(tiled.let("frame", record(**cell), tuple(cell)), "ramp", "tile", "frame")
-    ramps = loop.select(*owner, *CELL, ramp=record(**{field: f"ramp.{field}" for field in integrals.RAMP_FIELDS}))
-    listed = ramps.groupBy(*owner, *CELL).agg(*named(ramps=f"CAST(collect_list(ramp) AS {_RAMPS_TYPE})"))
+    """One row per polygon and cell, with its ``ramps``."""
+    listed = ramps_per_cell(tile_shapes(shapes, FEATURE_CELL_M, extent=extent))
     return listed.selectExpr(*CELL, "0D AS strip_lo", f"{double(FEATURE_CELL_M)} AS strip_hi", "ramps")
 
 
