@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from landtally.catalogue import batch_jobs
 from landtally.plans.annual_run import annual_report_run
+from landtally.plans.loading import DATABASE_RELATIONS, load_database
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, ReportOptions
 from landtally.session import open_session
 from landtally.sources.extracts import write_extract
@@ -55,10 +57,18 @@ def _annual(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ).orderBy("dataset").show()
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    given = {"url": arguments.database, "user": arguments.user, "password": arguments.password}
+    connection = {option: value for option, value in given.items() if value is not None}
+    profile = load_database(spark, connection, arguments.output, DATABASE_RELATIONS | dict(arguments.table))
+    profile.select("source_table", "loaded_rows").distinct().orderBy("source_table").show()
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     warehouse.verify(warehouse.present_tables())
-    result = batch_jobs()[arguments.job](spark, arguments.warehouse, **dict(arguments.set))
+    parameters = {name: ReportOptions(**value) if name == "options" else value for name, value in arguments.set}
+    result = batch_jobs()[arguments.job](spark, arguments.warehouse, **parameters)
     if arguments.save is None:
         result.show(truncate=40)
     elif arguments.save.endswith(".csv"):
@@ -98,6 +108,16 @@ def _parser() -> argparse.ArgumentParser:
         annual.add_argument(f"--{option.name.replace('_', '-')}", action="store_true")
     annual.set_defaults(action=_annual)
 
+    load = commands.add_parser("load", help="copy the warehouse's tables out of a database")
+    load.add_argument("--database", required=True, metavar="JDBC_URL")
+    load.add_argument("--user")
+    load.add_argument("--password", default=os.environ.get("LANDTALLY_PASSWORD"), help="default: $LANDTALLY_PASSWORD")
+    load.add_argument("--output", required=True, help="the warehouse folder to create or bring up to date")
+    load.add_argument(
+        "--table", type=_setting, action="append", default=[], metavar="NAME=RELATION", help="where a table is found"
+    )
+    load.set_defaults(action=_load)
+
     run = commands.add_parser("run", parents=[source, settings], help="run one batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     run.add_argument("--save", help="a new folder for the result: CSV if it ends in .csv, otherwise Parquet")

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from landtally.files import Folder
@@ -11,9 +12,10 @@ from landtally.functions.wkt import POLYGON
 from landtally.operators.frames import union_all
 from landtally.operators.shapes import readable
 from landtally.session import concurrently
+from landtally.sinks.tables import VersionedTable
 from landtally.sources.datasets import DATASETS, Dataset
 from landtally.sources.layers import load_layer
-from landtally.sources.schemas import BOUNDARY_LAYERS, TABLES, ZONE_NAME, SourceError, Table
+from landtally.sources.schemas import BOUNDARY_LAYERS, NATION_AREAS, TABLES, ZONE_NAME, SourceError, Table
 
 # Below this much input per core, a scan has too few splits to keep all cores parsing shapes.
 _SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
@@ -22,32 +24,48 @@ _SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
 class Warehouse:
     """A folder with one ``<table>.parquet`` file or folder per table, read with declared schemas.
 
-    ``layer_paths`` names files that replace boundary layers of the folder, by table name. Spark
-    reads a column that a file lacks as null, so ``verify`` a new delivery before running jobs on it.
+    ``layer_paths`` names files that replace boundary layers of the folder, by table name. A table may also be
+    a ``VersionedTable``, as copies from a database are. One that is absent or lacks a column is a ``SourceError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layer_paths: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.layer_paths = dict(layer_paths or {})
+        self._files: dict[str, list[str]] = {}
+
+    def with_nation_layer(self, path: str | None) -> "Warehouse":
+        """This warehouse with the layer file at ``path``, if one is given, in place of its nations' areas."""
+        return Warehouse(self.spark, self.folder, {**self.layer_paths, NATION_AREAS.name: path}) if path else self
 
     def path(self, table: Table) -> str:
         return self.layer_paths.get(table.name, f"{self.folder}/{table.name}.parquet")
 
     def table(self, table: Table) -> DataFrame:
+        path = self.path(table)
         if table.name in self.layer_paths:
-            return load_layer(self.spark, self.path(table), table)
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+            return load_layer(self.spark, path, table)
+        if table.name not in self._files:
+            self._files[table.name] = self._checked_files(table)
+        return self.spark.read.schema(table.ddl).parquet(*self._files[table.name])
+
+    def _checked_files(self, table: Table) -> list[str]:
+        """Where a table's current files are. Spark would read a column that they lack as null, so that is refused."""
+        path = self.path(table)
+        files = VersionedTable(self.spark, path).folders() or [path]
+        try:
+            found = self.spark.read.parquet(*files).columns
+        except AnalysisException as error:
+            raise SourceError(f"cannot read {table.name} at {path}: {error.getMessage()}") from None
+        table.require_columns(found, path)
+        return files
 
     def present_tables(self) -> list[Table]:
         return [table for table in TABLES if Folder(self.spark, self.path(table)).exists()]
 
     def verify(self, tables: Sequence[Table] = TABLES) -> None:
         """Stop with a ``SourceError`` if a table lacks a declared column or has a row without a label."""
-        stored = [table for table in tables if table.name not in self.layer_paths]
-        found = concurrently(self.spark, [partial(self.spark.read.parquet, self.path(table)) for table in stored])
-        for table, rows in zip(stored, found):
-            table.require_columns(rows.columns, self.path(table))
+        concurrently(self.spark, [partial(self.table, table) for table in tables])
         unlabelled = [
             self.table(table).where("map_label IS NULL").selectExpr(f"'{table.name}' AS source_table", "objectid")
             for table in tables
