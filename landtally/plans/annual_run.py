@@ -24,7 +24,7 @@ from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, STANDARD
 from landtally.session import concurrently
 from landtally.sinks.tables import VersionedTable
 from landtally.sources.datasets import DATASETS, ROADS, Dataset
-from landtally.sources.schemas import NATION_AREAS, TABLES
+from landtally.sources.schemas import TABLES
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import new_folder
 
@@ -138,7 +138,7 @@ def annual_report_run(
     ``nation_layer`` is the path of a layer file to use instead of the warehouse's nation areas. If
     ``output`` holds a run that stopped midway, that run is completed.
     """
-    warehouse = Warehouse(spark, folder, {NATION_AREAS.name: nation_layer} if nation_layer else None)
+    warehouse = Warehouse(spark, folder).with_nation_layer(nation_layer)
     run = AnnualRun(warehouse, output or new_folder(spark, "annual-run"), year, organisation, options)
     run.complete()
     return run.summary().drop("finished_in")

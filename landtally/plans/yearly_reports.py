@@ -1,5 +1,6 @@
 """Each yearly report on its own, and the map features of all five."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,15 @@ def yearly_report(
     *,
     year: int = DEFAULT_YEAR,
     organisation: str = DEFAULT_ORGANISATION,
+    nation_layer: str | None = None,
     options: ReportOptions = STANDARD_RULES,
     output: str | None = None,
 ) -> DataFrame:
-    """Write one dataset's report, sorted by label, and return it as read back."""
-    warehouse = Warehouse(spark, folder)
+    """Write one dataset's report, sorted by label, and return it as read back.
+
+    ``nation_layer`` is the path of a layer file to use instead of the warehouse's nation areas.
+    """
+    warehouse = Warehouse(spark, folder).with_nation_layer(nation_layer)
     rows = Reports(warehouse, Scope((year,), organisation, options), [dataset]).rows()
     return YearOutputs(warehouse, output or new_folder(spark, "report"), year).write_table(dataset, rows)
 
@@ -42,6 +47,13 @@ def road_report(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     return yearly_report(spark, folder, ROADS, **parameters)
 
 
+def road_report_distinct(
+    spark: SparkSession, folder: str, *, options: ReportOptions = STANDARD_RULES, **parameters
+) -> DataFrame:
+    """The road report with equal rows printed once."""
+    return yearly_report(spark, folder, ROADS, options=replace(options, distinct_road_rows=True), **parameters)
+
+
 def special_use_report(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Special-use permits entered on the organisation's land in the year, one row per label."""
     return yearly_report(spark, folder, SPECIAL_USE, **parameters)
@@ -63,16 +75,19 @@ def map_features_export(
     *,
     year: int = DEFAULT_YEAR,
     organisation: str = DEFAULT_ORGANISATION,
+    nation_layer: str | None = None,
+    options: ReportOptions = STANDARD_RULES,
     srid: int = WEB_MERCATOR,
     output: str | None = None,
 ) -> DataFrame:
     """Write every reported label as a GeoJSON Feature, and describe each Feature as read back from the files.
 
-    A rerun replaces a dataset's features for the year. An empty dataset gets no folder.
+    A rerun replaces a dataset's features for the year. An empty dataset gets no folder. Give the same
+    ``nation_layer`` and ``options`` as for the tables, so that both agree.
     """
-    warehouse = Warehouse(spark, folder)
+    warehouse = Warehouse(spark, folder).with_nation_layer(nation_layer)
     outputs = YearOutputs(warehouse, output or new_folder(spark, "maps"), year)
-    labels, counts = counted_labels(Reports(warehouse, Scope((year,), organisation)))
+    labels, counts = counted_labels(Reports(warehouse, Scope((year,), organisation, options)))
 
     def export(dataset: Dataset) -> DataFrame:
         if counts[dataset.name]:
