@@ -56,6 +56,8 @@ def as_if_huge(configure) -> None:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The sample warehouse with some thousands of features."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample warehouse sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -613,3 +613,24 @@ def stream_edit_sessions(tables):
                 retired,
                 not by_staff(sitting[0]),
             )
+
+
+def boundary_coverage_audit(tables):
+    units, land = tables.layer("landscape_units"), tables.layer("consultation_areas")
+    unzoned = Counter(
+        name
+        for row in tables.features(active=True)
+        if not units.meeting(row.geom)
+        for name in {area.contact_organization_name for area in land.meeting(row.geom)}
+    )
+    named = [row for row in tables["consultation_areas"] if row.contact_organization_name is not None]
+    for name, areas in grouped(named, lambda row: row.contact_organization_name).items():
+        own = [area.geom for area in areas if area.geom]
+        shapes = [*own, *{unit.geom for shape in own for unit in units.around(shape)}]
+        tests = (
+            lambda members: any(members[: len(own)]),
+            lambda members: sum(members[: len(own)]) > 1,
+            lambda members: any(members[: len(own)]) and not any(members[len(own) :]),
+        )
+        hectares = [Rounded(exact.area_where(shapes, test, shapes) / 10_000 if own else 0) for test in tests]
+        yield name, len(areas), len(areas) - len(own), *hectares, unzoned[name]

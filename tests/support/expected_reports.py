@@ -284,6 +284,34 @@ def road_report(tables):
     )
 
 
+def road_report_distinct(tables):
+    return list({repr(row): row for row in road_report(tables)}.values())
+
+
+class _WithLastDay(Tables):
+    """The same tables with every time on 31 August 2025 moved to the start of that day, where it counts."""
+
+    @cache
+    def __getitem__(self, name):
+        last_day = datetime(2025, 8, 31)
+
+        def moved(value):
+            return last_day if isinstance(value, datetime) and value.date() == last_day.date() else value
+
+        return [
+            SimpleNamespace(**{column: moved(value) for column, value in vars(row).items()})
+            for row in super().__getitem__(name)
+        ]
+
+
+def year_end_gap_labels(tables):
+    full, usual = (
+        {(dataset, row["map_label"]) for dataset in FEATURE_TABLES for row in report(source, dataset)}
+        for source in (_WithLastDay(tables.folder), tables)
+    )
+    return list(full - usual)
+
+
 def special_use_report(tables):
     return _printed(tables, "spec_use", "file_type_description", "issue_date", "area_ha")
 
@@ -433,3 +461,12 @@ def harvest_report_late_refresh(tables):
         (name, "inserted" if name not in draft else "unchanged" if draft[name] == values else "updated", *values)
         for name, values in _harvest_values(tables, columns).items()
     ]
+
+
+def nation_changes(earlier: Tables, later: Tables):
+    for dataset in FEATURE_TABLES:
+        for old, new in zip(labels(earlier, dataset), labels(later, dataset), strict=True):
+            if old["fn"] != new["fn"]:
+                before, after = set(old["nations"]), set(new["nations"])
+                gained, lost = len(after - before), len(before - after)
+                yield dataset, old["map_label"], old["fn"], new["fn"], new["fn"], gained, lost

@@ -55,36 +55,44 @@ def nation_clipped_shapes(rows, tables):
             assert_valid_cover(row.clipped_shape, [block, zone])
 
 
-def boundary_sliver_cleanup(rows, tables):
-    def zones(shape):
-        return [(layer, zone) for layer in LAYERS for zone, m2 in tables.layer(layer).overlapping(shape) if m2 > 1e-6]
-
-    def tags(found):
-        units = [zone.landscape_unit_name for layer, zone in found if layer == "landscape_units"]
-        return (
-            joined(units, "; "),
-            joined({zone.fn_area_r for layer, zone in found if layer == "nation_areas"} - {None}, " & "),
-        )
+def _assert_cleaned(rows, tables, polygons: dict) -> None:
+    def tags(shape):
+        units = [unit.landscape_unit_name for unit in tables.layer("landscape_units").meeting(shape)]
+        nations = {area.fn_area_r for area, m2 in tables.layer("nation_areas").overlapping(shape) if m2 > 1e-6}
+        return joined(units, "; "), joined(nations - {None}, " & ")
 
-    shapes = {(row.dataset, row.objectid): row.geom for row in tables.features(*POLYGONS, readable=True)}
-    unsound = {
-        (row.dataset, row.objectid)
-        for row in tables.features(*POLYGONS)
-        if row.life_cycle_status_code in ("PENDING", None)
-    }
-    assert sorted(row[:2] for row in rows) == sorted(shapes)
+    def key_of(row):
+        return row[: row.__fields__.index("map_label")]
+
+    assert sorted(map(key_of, rows)) == sorted(polygons)
     for row in rows:
-        shape, cleaned = shapes[row[:2]], exact.read(row.cleaned_shape, "POLYGON")
-        if row.outcome == "unchanged":
-            assert cleaned.pieces == shape.pieces and row.slivers_removed == 0
-        else:
+        source, cleaned = polygons[key_of(row)], exact.read(row.cleaned_shape, "POLYGON")
+        shape = source.geom
+        is_pending = getattr(source, "life_cycle_status_code", "") in ("PENDING", None)
+        is_sound = not is_pending and not exact.self_crossings(shape)
+        if row.outcome == "snapped":
             assert row.slivers_removed > 0 and not exact.self_crossings(cleaned)
-            assert exact.point_distances(shape, cleaned).max() <= 2
-        if row[:2] not in unsound:
-            before, after = zones(shape), zones(cleaned if row.slivers_removed else shape)
-            assert len(before) - len(after) == row.slivers_removed
-            assert (row.landscape_unit_before, row.fn_before) == tags(before)
-            assert (row.landscape_unit_after, row.fn_after) == tags(after)
+            assert all(exact.on_boundary(shape, point) or exact.inside(shape, point) for point in cleaned.points)
+        else:
+            assert row.outcome in ("unchanged", "refused")
+            assert cleaned.pieces == shape.pieces and row.slivers_removed == 0
+        if is_sound:
+            assert (row.landscape_unit_before, row.fn_before) == tags(shape)
+            assert (row.landscape_unit_after, row.fn_after) == tags(cleaned if row.slivers_removed else shape)
+        if is_sound and row.slivers_removed:
+            overlapped = [zone for layer in LAYERS for zone, m2 in tables.layer(layer).overlapping(shape) if m2 > 1e-6]
+            assert sum(not exact.meet(cleaned, zone.geom) for zone in overlapped) == row.slivers_removed
+            assert exact.distances(np.array(cleaned.points, dtype=float), shape.ends).max() <= 1.002
+            assert 0 < shape.area - cleaned.area <= 1.002 * shape.length
+
+
+def boundary_sliver_cleanup(rows, tables):
+    polygons = tables.features(*POLYGONS, readable=True)
+    _assert_cleaned(rows, tables, {(row.dataset, row.objectid): row for row in polygons})
+
+
+def traced_outline_cleanup(rows, tables):
+    _assert_cleaned(rows, tables, {(row.objectid,): row for row in tables["traced_outlines"] if row.geom})
 
 
 def _douglas_peucker_count(points: np.ndarray) -> int:

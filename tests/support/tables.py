@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from landtally.sources.schemas import TABLES
+from landtally.sources.schemas import TABLES, TRACED_OUTLINES
 from tests.support import exact
 
 ARROW_TYPES = {
@@ -31,7 +31,7 @@ FEATURE_TABLES = {
 POLYGONS = ("forest_auth", "spec_use", "recr_poly")
 LINES = ("forest_road", "recr_line")
 LAYERS = ("consultation_areas", "landscape_units", "harvest_areas", "nation_areas")
-SCHEMAS = {table.name: table for table in TABLES}
+SCHEMAS = {table.name: table for table in (*TABLES, TRACED_OUTLINES)}
 
 
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
@@ -40,7 +40,7 @@ def as_arrow(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_warehouse(folder: Path, rows: Mapping[str, list[dict]]) -> str:
-    """Write all twelve tables; those not given are empty, and columns not given are null."""
+    """Write all tables; those not given are empty, and columns not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(as_arrow(name, rows.get(name, [])), folder / f"{name}.parquet")

@@ -16,6 +16,7 @@ from landtally.sources.datasets import DATASETS, HARVEST, ROADS, SPECIAL_USE
 from landtally.sources.schemas import SourceError
 from landtally.sources.warehouse import Warehouse
 from tests.support.awkward import polygon_text, rectangle
+from tests.support.columns import assert_columns
 from tests.support.counterparts import assert_right
 from tests.support.tables import as_arrow, file_states, write_warehouse
 
@@ -66,7 +67,9 @@ def test_an_interrupted_run_is_completed_without_redoing_or_doubling_anything(sp
     attempt.write_table(SPECIAL_USE)
     interrupted = file_states(tmp_path)
 
-    assert_right("annual_report_run", annual_report_run(spark, awkward.folder, output=str(tmp_path)).collect(), awkward)
+    summary = annual_report_run(spark, awkward.folder, output=str(tmp_path))
+    assert_columns("annual_report_run", summary)
+    assert_right("annual_report_run", summary.collect(), awkward)
     finished = file_states(tmp_path)
     assert interrupted.items() <= finished.items()
     attempts = dict(run.summary().select("dataset", "finished_in").collect())
@@ -117,9 +120,9 @@ def test_options_depart_from_the_standard_rules(spark, two_labels):
 
 
 def test_a_rerun_replaces_map_features_even_with_nothing(spark, awkward, tmp_path):
-    assert_right(
-        "map_features_export", map_features_export(spark, awkward.folder, output=str(tmp_path)).collect(), awkward
-    )
+    features = map_features_export(spark, awkward.folder, output=str(tmp_path))
+    assert_columns("map_features_export", features)
+    assert_right("map_features_export", features.collect(), awkward)
     assert map_features_export(spark, awkward.folder, organisation="Landless", output=str(tmp_path)).isEmpty()
     assert YearOutputs(Warehouse(spark, awkward.folder), str(tmp_path), 2025).map(HARVEST).read().isEmpty()
 

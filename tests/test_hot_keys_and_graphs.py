@@ -1,7 +1,9 @@
 """Operators that must cope with hot keys, long chains and hubs."""
 
+import heapq
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -11,7 +13,10 @@ from landtally.operators.components import connected_components
 from landtally.operators.kmeans import kmeans
 from landtally.operators.routes import distance_to_sources
 from landtally.operators.sampling import stratified_sample
-from landtally.operators.skew import lookup_join, pair_join
+from landtally.operators.skew import either_join, lookup_join, pair_join
+from landtally.plans.models import amendment_likelihood
+from landtally.plans.selection import road_selection
+from tests.support.tables import write_warehouse
 
 
 @pytest.fixture
@@ -38,6 +43,39 @@ def test_a_key_that_is_hot_on_both_sides_is_shared_by_all_tasks(rows, as_if_huge
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_an_either_join_equals_the_filtered_join(rows, as_if_huge):
+    others, tests = rows.withColumnRenamed("id", "other_id"), ("nullif(id % 5, 1) = 0", "nullif(other_id % 7, 1) = 0")
+    plain = rows.join(others, "key").where(" OR ".join(tests))
+    assert Counter(either_join(rows, others, ["key"], *tests).collect()) == Counter(plain.collect())
+
+
+def test_a_hot_road_label_forms_only_the_pairs_that_are_taken(spark, tmp_path):
+    # All pairs of this label would be ten billion.
+    line = {"forest_file_id": "R1", "road_section_id": "1", "update_userid": "jlee"}
+    rows = {
+        "road_lines": [{"objectid": number, **line} for number in range(100_000)],
+        "road_sections": [
+            {"objectid": number, "map_label": "R1 1", "life_cycle_status_code": "ACTIVE"} for number in range(100_000)
+        ],
+    }
+    rows["road_lines"][0]["change_timestamp4"] = rows["road_sections"][0]["award_date"] = datetime(2025, 1, 1)
+    selected = road_selection(spark, write_warehouse(tmp_path, rows))
+    assert selected.count() == 199_999
+    joins = [line for line in selected._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "left_passes" in joins[0] and "award_date" not in joins[0]
+
+
+def test_the_amendment_model_tells_many_type_codes_apart(spark, tmp_path):
+    blocks = [
+        dict(objectid=n, map_label=f"A{n} 1", file_type_code=f"T{n % 80}", issue_date=datetime(2020 + n // 160, 1, 1))
+        for n in range(880)
+    ]
+    amendments = [{"forest_file_id": f"A{n}", "cutting_permit_id": "1"} for n in range(0, 880, 2)]
+    folder = write_warehouse(tmp_path, {"harvest_auth": blocks, "harvest_amend": amendments})
+    verdicts = Counter((row.was_amended, row.score > 0.5) for row in amendment_likelihood(spark, folder).collect())
+    assert verdicts == {(True, True): 40, (False, False): 40}
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark, configure):
     configure({limits.TASK_EDGES.key: "500"})
     chain = random.Random(1).sample(range(2000), 2000)
@@ -56,6 +94,35 @@ def test_routes_cross_the_blocks_of_a_large_network(spark, configure):
     assert dict(distance_to_sources(spark.createDataFrame(links, columns)).collect()) == {0: 0, **expected, 99: None}
 
 
+def dijkstra(links: list[tuple]) -> dict:
+    neighbours, reached = defaultdict(list), {}
+    for a, b, length, _ in links:
+        neighbours[a].append((b, length))
+        neighbours[b].append((a, length))
+    queue = sorted((0.0, end) for *ends, _, is_source in links if is_source for end in ends)
+    while queue:
+        distance, junction = heapq.heappop(queue)
+        if reached.setdefault(junction, distance) == distance:
+            for neighbour, length in neighbours.pop(junction, ()):
+                heapq.heappush(queue, (distance + length, neighbour))
+    return {number: min(reached[a], reached[b]) for number, (a, b, *_) in enumerate(links)}
+
+
+@pytest.mark.parametrize(("width", "height", "task_edges"), [(20_000, 1, 1000), (14, 14, 150)], ids=["comb", "grid"])
+def test_routes_over_many_blocks_equal_dijkstra(spark, configure, width, height, task_edges):
+    configure({limits.TASK_EDGES.key: str(task_edges)})
+    rng = random.Random(2)
+    links = [
+        ((float(x), float(y)), (x + east, y + north), float(rng.randint(0, 99)), x == y == 0 or rng.random() < 1e-4)
+        for x in range(width)
+        for y in range(height)
+        for east, north in ((1.0, 0.0), (0.0, 1.0))
+    ]
+    columns = ["link", "x1", "y1", "x2", "y2", "length", "is_source", "network", "network_links"]
+    frame = spark.createDataFrame([(n, *a, *b, *rest, 0, len(links)) for n, (a, b, *rest) in enumerate(links)], columns)
+    assert dict(distance_to_sources(frame).collect()) == dijkstra(links)
+
+
 def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(spark):
     points = spark.createDataFrame([(0.0, 0.0)] * 5 + [(0.01, 0.0), (1e6, 1e6)], "x double, y double")
     assert {(row.x, row.centre_x) for row in kmeans(points, 12).collect()} == {(0, 0), (0.01, 0.01), (1e6, 1e6)}

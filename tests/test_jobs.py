@@ -3,6 +3,7 @@
 import pytest
 
 from landtally.catalogue import batch_jobs
+from tests.support.columns import assert_columns
 from tests.support.counterparts import assert_right
 from tests.support.tables import Tables, write_warehouse
 
@@ -11,6 +12,9 @@ JOBS = batch_jobs()
 # These have tests of their own, on extracts and on an output folder.
 TESTED_ELSEWHERE = ("load_extracts", "annual_report_run", "map_features_export")
 
+# The awkward rows lie on a lattice, so none of them oversteps a boundary by a sliver.
+TESTED_ON_THE_SAMPLE = ("traced_outline_cleanup",)
+
 WITH_PATHS_FOR_HUGE_TABLES = (
     "activity_hotspots",
     "amendment_history",
@@ -19,6 +23,7 @@ WITH_PATHS_FOR_HUGE_TABLES = (
     "harvest_selection",
     "nearest_road_to_block",
     "road_report",
+    "road_report_distinct",
     "road_revision_history",
     "tenure_conflicts",
     "trail_road_crossings",
@@ -27,18 +32,24 @@ WITH_PATHS_FOR_HUGE_TABLES = (
 WITH_STEPS_THAT_DEPEND_ON_COUNTS = (
     "amendment_likelihood",
     "approx_busiest_files",
+    "boundary_coverage_audit",
+    "boundary_sliver_cleanup",
     "distance_to_public_road",
     "field_work_areas",
     "nearest_road_to_block",
     "report_summary_rollup",
+    "road_buffer_footprint",
     "source_quality_audit",
+    "tenure_conflicts",
     "tenures_in_force_monthly",
 )
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_ELSEWHERE])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_ELSEWHERE + TESTED_ON_THE_SAMPLE])
 def test_job_is_right_on_awkward_rows(spark, awkward, name):
-    rows = JOBS[name](spark, awkward.folder).collect()
+    result = JOBS[name](spark, awkward.folder)
+    assert_columns(name, result)
+    rows = result.collect()
     assert rows
     assert_right(name, rows, awkward)
 
@@ -59,9 +70,13 @@ def sample(sample_folder) -> Tables:
     return Tables(sample_folder)
 
 
-@pytest.mark.parametrize("name", ["harvest_report", "nation_overlay_area", "touch_only_contacts"])
+@pytest.mark.parametrize(
+    "name", ["harvest_report", "nation_overlay_area", "touch_only_contacts", *TESTED_ON_THE_SAMPLE]
+)
 def test_job_is_right_on_the_sample_warehouse(spark, sample, name):
-    assert_right(name, JOBS[name](spark, sample.folder).collect(), sample)
+    result = JOBS[name](spark, sample.folder)
+    assert_columns(name, result)
+    assert_right(name, result.collect(), sample)
 
 
 @pytest.mark.parametrize("name", ["district_from_location", "amendment_likelihood", "field_work_areas"])

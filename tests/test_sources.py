@@ -3,18 +3,21 @@
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader
 
-from landtally.plans.loading import describe_layers, load_extracts
+from landtally.cli import main
+from landtally.plans.loading import DATABASE_RELATIONS, describe_layers, load_database, load_extracts
+from landtally.plans.yearly_reports import harvest_report
 from landtally.sinks.tables import VersionedTable
-from landtally.sources.database import copy_tables
 from landtally.sources.extracts import load_extract, write_extract
 from landtally.sources.layers import load_layer
-from landtally.sources.schemas import NATION_AREAS, SPECIAL_USE_PERMIT, TENURE_TABLES, SourceError
+from landtally.sources.schemas import NATION_AREAS, SPECIAL_USE_PERMIT, TENURE_TABLES, SourceError, table_named
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import new_folder, shared_folder
+from tests.support.columns import assert_columns
 from tests.support.compare import assert_same_rows
+from tests.support.tables import as_arrow, write_warehouse
 
 HEADER = "forest_file_id,entry_timestamp,update_timestamp,update_userid"
 ZONES = [(1, ' Łu "ʔa", ', "POLYGON ((0 0, 200 0, 200 100, 0 0))"), (2, None, "POLYGON EMPTY"), (3, "", None)]
@@ -106,21 +109,51 @@ def test_layers_of_unknown_format_or_in_another_grid_or_with_unfit_records_are_r
         load_layer(spark, f"{tmp_path}/nations.csv", NATION_AREAS)
 
 
-def test_a_database_table_is_read_in_ranges_and_typed_as_declared(spark, tmp_path, monkeypatch):
-    requests = []
-
-    def load(reader, **options):
-        requests.append(options)
-        return spark.sql(
-            "SELECT 3, 90" if "query" in options else "SELECT 3BD AS OBJECTID, 'x' AS SHAPE, 'Osk' AS FN_AREA_R"
-        )
-
-    monkeypatch.setattr(DataFrameReader, "load", load)
-    # The address is made up for the test, and nothing connects to it.
-    copy_tables(spark, {"url": "jdbc:example://nowhere"}, {"nation_areas": "gis.nations"}, str(tmp_path))
-    wanted = {"dbtable": "gis.nations", "partitionColumn": "objectid", "lowerBound": "3", "upperBound": "90"}
-    assert wanted.items() <= requests[-1].items()
-    assert Warehouse(spark, str(tmp_path)).table(NATION_AREAS).collect() == [(3, "Osk", "x")]
+@pytest.fixture
+def database(spark, awkward, tmp_path) -> str:
+    """The address of an in-memory database, without server or port, that holds the awkward rows."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{tmp_path.name}"
+    for name, relation in DATABASE_RELATIONS.items():
+        rows = Warehouse(spark, awkward.folder).table(table_named(name))
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", relation)
+    return url
+
+
+def test_a_database_is_copied_and_loading_again_doubles_nothing(spark, awkward, database, as_if_huge, tmp_path):
+    # The account is made up for the test.
+    assert main(["load", "--database", database, "--user", "APP", "--password", "none", "--output", str(tmp_path)]) == 0
+    profile = load_database(spark, {"url": database}, str(tmp_path))
+    assert_columns("load_database", profile)
+    for table in map(table_named, DATABASE_RELATIONS):
+        copy, source = (Warehouse(spark, folder).table(table) for folder in (str(tmp_path), awkward.folder))
+        assert_same_rows(copy.collect(), source.collect())
+    for column in profile.collect():
+        values = [getattr(row, column.column_name) for row in awkward[column.source_table]]
+        times = [value for value in values if isinstance(value, datetime)]
+        assert column[2:5] == (len(values), values.count(None), len(set(values) - {None}))
+        assert column[6:] == (min(times, default=None), max(times, default=None))
+
+
+def test_a_failed_connection_or_a_missing_table_or_column_stops_a_load_before_it_writes(spark, database, tmp_path):
+    faults = {
+        "not found": ("jdbc:derby:memory:absent", "HARVEST_AREAS"),
+        "NOWHERE' does not exist": (database, "NOWHERE"),
+        "lacks the column.*fn_area_r": (database, "HARVEST_AREAS"),
+    }
+    for message, (url, relation) in faults.items():
+        with pytest.raises(SourceError, match=message):
+            load_database(spark, {"url": url}, str(tmp_path), {"road_lines": "ROAD_LINES", "nation_areas": relation})
+    assert not list(tmp_path.iterdir())
+
+
+def test_any_job_stops_at_a_missing_column_or_table(spark, tmp_path):
+    folder = write_warehouse(tmp_path, {})
+    pq.write_table(as_arrow("harvest_auth", []).drop("life_cycle_status_code"), tmp_path / "harvest_auth.parquet")
+    with pytest.raises(SourceError, match="harvest_auth.*lacks the column.*life_cycle_status_code"):
+        harvest_report(spark, folder)
+    with pytest.raises(SourceError, match="cannot read"):
+        harvest_report(spark, f"{folder}/elsewhere")
 
 
 def test_working_folders_are_made_where_the_cluster_says(spark):

@@ -1,20 +1,26 @@
 """The spatial operators on shapes whose answers can be worked out by hand."""
 
 import math
+import random
+from collections import Counter
 
 import pytest
 
+from landtally.catalogue import batch_jobs
 from landtally.functions.wkt import LINE, POLYGON
 from landtally.operators.buffer import buffered_area
 from landtally.operators.crossings import self_crossings
 from landtally.operators.dissolve import covered_area
-from landtally.operators.nearest import nearest
+from landtally.operators.nearest import contenders, nearest
 from landtally.operators.overlay import common_area, common_length
 from landtally.operators.rebuild import repair
 from landtally.operators.shapes import with_geometry
 from landtally.operators.spatial_join import ZoneIndex, spatial_join
 from landtally.plans.slivers import boundary_sliver_cleanup
-from tests.support.tables import write_warehouse
+from landtally.plans.tags import label_landscape_units, label_nation_names
+from tests.support import exact
+from tests.support.counterparts import assert_right
+from tests.support.tables import Tables, write_warehouse
 
 
 def ring(west, south, east, north) -> str:
@@ -91,6 +97,47 @@ def test_a_mistyped_coordinate_does_not_stop_a_join(spark, frame):
     assert spatial_join(stray, frame).collect() == [("stray", 1)]
 
 
+def test_zones_may_lie_anywhere_and_have_any_size(spark):
+    spike = "POLYGON ((200 0, 300 0, 250 1e15, 200 0))"
+    zones = {1: FRAME, 2: box(4e7, 0, 4e7 + 9, 9), 3: spike, 4: box(1e300, 0, 2e300, 1)}
+    places = box(1, 1, 2, 2), box(4e7 + 9, 9, 4e7 + 20, 20), box(240, 5e6, 260, 5e6 + 1), box(45, 45, 55, 55)
+    joined = spatial_join(shapes(spark, "name", dict(zip("abcd", places))), shapes(spark, "zone_id", zones))
+    assert sorted(joined.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def features(*texts: str) -> list[dict]:
+    return [
+        {"objectid": number, "map_label": f"L{number}", "life_cycle_status_code": "ACTIVE", "shape": text}
+        for number, text in enumerate(texts)
+    ]
+
+
+@pytest.mark.parametrize(
+    "name", ["tenure_conflicts", "harvest_openings", "roads_through_harvest_blocks", "trail_road_crossings"]
+)
+def test_features_may_lie_anywhere_and_have_any_size(spark, tmp_path, name):
+    places = (1e6, 4e7, -3e9)
+    mistyped = "POLYGON ((1000020 20, 7000000 20, 7000000 6000000, 1000020 60, 1000020 20))"
+    rows = {
+        "harvest_auth": features(
+            *(box(x + step, 0, x + step + 100, 100) for x in places for step in (0, 100)),
+            mistyped,
+            box(5e6, 9, 5e6 + 50, 20),
+        ),
+        "special_use_poly": features(
+            *(box(x + 10, 10, x + 50, 50) for x in places), box(6e6, 1e6, 6e6 + 30, 1e6 + 30), box(-9e6, 0, 2e6, 16)
+        ),
+        "road_sections": features(
+            *(f"LINESTRING ({x - 50} 30, {x + 150} 40)" for x in places), "LINESTRING (0 4, 5e7 4)"
+        ),
+        "recreation_lines": features(
+            *(f"LINESTRING ({x} -9, {x + 9} 99)" for x in places), "LINESTRING (7 -8e6, 7 8e6)"
+        ),
+    }
+    tables = Tables(write_warehouse(tmp_path, rows))
+    assert_right(name, batch_jobs()[name](spark, tables.folder).collect(), tables)
+
+
 def test_a_figure_of_eight_is_repaired_into_two_lobes(spark):
     repaired = repair(shapes(spark, "name", {"eight": "POLYGON ((0 0, 10 10, 10 0, 0 10, 0 0))"})).first().geom
     assert (repaired.type, len(repaired.pieces), repaired.area) == ("MULTIPOLYGON", 2, 50)
@@ -115,13 +162,48 @@ def test_buffers_of_lines_along_the_axes_are_estimated_closely(spark):
         1: "LINESTRING (100 500, 3100 500)", 2: "LINESTRING (5500 100, 5500 3100)", 3: "LINESTRING (9000 500, 9000 500)"
     }
     zones = {1: box(0, 0, 4000, 4000), 2: box(4000, 0, 5500, 4000), 3: box(8000, 0, 9900, 4000)}
-    estimates = buffered_area(shapes(spark, "road", roads, LINE), 50, ZoneIndex(shapes(spark, "zone_id", zones)))
+    estimates = buffered_area(shapes(spark, "road", roads, LINE), 50, shapes(spark, "zone_id", zones))
     disc = math.pi * 50**2
     assert dict(estimates.collect()) == pytest.approx(
         {1: 300_000 + disc, 2: 150_000 + disc / 2, 3: disc}, rel=0.01, abs=500
     )
 
 
+def test_buffers_along_the_borders_of_small_zones_are_within_a_tenth_of_a_hectare(spark):
+    rng = random.Random(1)
+    cases = [(840034, 660320, 800, 0, False), (840203, 620141, 1100, -29, False)]
+    for step in range(400):
+        offset = rng.choice([0, rng.randint(-49, 49), rng.randint(50, 900)])
+        corner = 5000 * (step % 20) + rng.randrange(999), 5000 * (step // 20) + rng.randrange(999)
+        cases.append((*corner, rng.randint(100, 3000), offset, step % 4 == 0))
+    zones, roads, expected = {}, {}, {}
+    for number, (x, y, length, offset, runs_north) in enumerate(cases):
+        zones[number] = box(x, y, x + 1000, y + length) if runs_north else box(x, y, x + length, y + 1000)
+        ends = [(x + offset, y + along) if runs_north else (x + along, y + offset) for along in (-200, length + 200)]
+        roads[number] = f"LINESTRING ({', '.join(f'{east} {north}' for east, north in ends)})"
+        expected[number] = length * min(offset + 50, 100)
+    estimates = buffered_area(shapes(spark, "road", roads, LINE), 50, shapes(spark, "zone_id", zones))
+    assert dict(estimates.collect()) == pytest.approx(expected, abs=300)
+
+
+def test_rows_per_probe_do_not_grow_with_a_pile(spark):
+    rng = random.Random(2)
+
+    def corner(east: int) -> tuple[float, float]:
+        return east + rng.randrange(30_000) / 100, rng.randrange(30_000) / 100
+
+    blocks = {n: box(x, y, x + 40, y + 40) for n, (x, y) in enumerate(corner(5000 * (n % 2)) for n in range(60))}
+    for pile in (500, 4000):
+        lines = {n: "LINESTRING ({} {}, {} {}, {} {})".format(*corner(0), *corner(0), *corner(0)) for n in range(pile)}
+        found = contenders(shapes(spark, "probe", blocks), shapes(spark, "target", lines, LINE), 1e-6).collect()
+        assert max(Counter(row.probe for row in found).values()) <= 2
+        for probe in (0, 1):
+            block = exact.read(blocks[probe], "POLYGON")
+            distance, target = min((exact.distance(block, exact.read(lines[n], "LINESTRING")), n) for n in lines)
+            best = min((row.distance, row.target) for row in found if row.probe == probe)
+            assert best == (pytest.approx(distance), target)
+
+
 def test_the_nearest_target_may_be_far_and_ties_go_to_the_lowest_id(spark):
     probes = shapes(spark, "probe", {1: FRAME, 2: box(2e6, 0, 2e6 + 10, 10), 3: box(1000, 0, 1010, 10)})
     lines = {9: "LINESTRING (45 50, 52 50)", 7: "LINESTRING (1030 -5, 1030 50)", 5: "LINESTRING (980 -5, 980 50)"}
@@ -137,21 +219,26 @@ def test_only_outlines_that_overstep_by_a_sliver_are_snapped(spark, tmp_path):
         "East": "POLYGON ((1000 0, 2000 0, 2000 1000, 1000 1000, 1000.3 500, 1000 0))",
     }
     blocks = {
-        "sliver": box(900, 400, 1000.6, 600), "near": box(900, 100, 999.5, 200), "astride": box(900, 700, 1050, 800)
+        box(900, 400, 1000.6, 600): ("snapped", "East; West", "West"),
+        box(999.2, 50, 1000.7, 90): ("snapped", "East; West", "West"),
+        box(1000.2, 450, 1100, 550): ("snapped", "East; West", "East"),
+        f"MULTIPOLYGON (({ring(900, 0, 950, 50)}), ({ring(1000.3, 9, 1000.8, 12)}))": ("snapped", "East; West", "West"),
+        box(900, 100, 999.5, 200): ("unchanged", "West", "West"),
+        box(900, 700, 1050, 800): ("unchanged", "East; West", "East; West"),
+        "POLYGON ((800 850, 1003 900, 800 950, 800 850))": ("unchanged", "East; West", "East; West"),
+        "POLYGON ((800 200, 1000.6 300, 1000.6 200, 800 310, 800 200))": ("refused", "East; West", "East; West"),
     }
-    rows = {
-        "landscape_units": [
-            {"objectid": i, "landscape_unit_name": name, "shape": text} for i, (name, text) in enumerate(units.items())
-        ],
-        "harvest_auth": [
-            {"objectid": i, "map_label": name, "shape": text} for i, (name, text) in enumerate(blocks.items())
-        ],
+    layers = {
+        table: [{"objectid": number, column: name, "shape": units[name]} for number, name in enumerate(units)]
+        for table, column in (("landscape_units", "landscape_unit_name"), ("nation_areas", "fn_area_r"))
     }
-    cleaned = boundary_sliver_cleanup(spark, write_warehouse(tmp_path, rows))
-    assert sorted(
-        cleaned.select("map_label", "outcome", "landscape_unit_before", "landscape_unit_after").collect()
-    ) == [
-        ("astride", "unchanged", "East; West", "East; West"),
-        ("near", "unchanged", "West", "West"),
-        ("sliver", "snapped", "East; West", "West"),
+    before = write_warehouse(tmp_path / "before", {**layers, "harvest_auth": features(*blocks)})
+    cleaned = sorted(boundary_sliver_cleanup(spark, before).collect())
+    assert [(row.outcome, row.landscape_unit_before, row.landscape_unit_after) for row in cleaned] == [*blocks.values()]
+
+    redrawn = features(*(row.cleaned_shape for row in cleaned))
+    after = write_warehouse(tmp_path / "after", {**layers, "harvest_auth": redrawn})
+    tags = label_landscape_units(spark, after).join(label_nation_names(spark, after), "map_label")
+    assert sorted(tags.select("map_label", "landscape_unit", "fn").collect()) == [
+        (row.map_label, row.landscape_unit_after, row.fn_after) for row in cleaned
     ]

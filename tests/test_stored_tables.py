@@ -42,6 +42,17 @@ def test_upserts_replace_rows_by_key_across_a_fold(spark, tmp_path):
     assert table.read(only_keys_of=spark.sql("SELECT string(NULL) AS key")).collect() == [(None, 1)]
 
 
+def test_many_appends_keep_few_folders_and_every_row_once(spark, tmp_path):
+    table, most_folders = VersionedTable(spark, str(tmp_path)), 0
+    for batch in range(66):
+        table.append(spark.range(batch, batch + 1, numPartitions=1))
+        most_folders = max(most_folders, len(table.folders()))
+        assert table.latest_version() == batch + 1
+    assert (most_folders, len(table.folders())) == (14, 3)
+    assert sorted(row.id for row in table.read().collect()) == list(range(66))
+    assert table.read(20).count() == 20
+
+
 def test_a_note_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_note("note.json", {"writer": "Łu"})
