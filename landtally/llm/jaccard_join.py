@@ -8,7 +8,9 @@ Documents with equal sets are one node. The distinct sets go through three steps
 2. **Stars.** Each remaining set is verified against the most typical holder of a few of its segments. That connects
    a group of near copies of any size with a number of comparisons in proportion to it.
 3. **The rest.** Sets that still share enough with *other* groups probe those with their rarest ``slack + 1``
-   segments. Candidates pass the Hamming bound of the bit sketches and are verified.
+   segments. Among many edited copies of one text such candidates are dense, so they never become rows: the segments
+   only decide which blocks of sets meet. A task tests two blocks by the Hamming bound of their bit sketches, verifies
+   what passes, and returns just the links that join groups.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.batches.ragged import as_structs, counts_of, firsts, owners, ranges
+from landtally.batches.ragged import as_structs, counts_of, fields, firsts, flags, ranges
 from landtally.llm.frames import (
     Batches,
     Columns,
@@ -31,11 +33,19 @@ from landtally.llm.frames import (
     map_batches,
     map_groups,
     map_texts,
+    slices,
     stored,
     without_rows,
 )
 from landtally.llm.hashing import HashIndex, mix, run_starts, tally
-from landtally.llm.parity_sketch import SegmentedSketches, ShingleSets, bit_sketches, segmented_sketches, shingle_sets
+from landtally.llm.parity_sketch import (
+    SegmentedSketches,
+    ShingleSets,
+    band_of,
+    bit_sketches,
+    segmented_sketches,
+    shingle_sets,
+)
 from landtally.operators.components import connected_components
 from landtally.operators.frames import derive, named
 from landtally.operators.skew import lookup_join, pair_join, with_group_totals
@@ -45,16 +55,11 @@ _PACKED_SLICE_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _FEWEST_BUCKETS = 128
 _STAR_SEGMENTS = 8
+_SHINGLES_PER_BLOCK = 1 << 18
 
 # In a pack, this key marks a segment already known to be matched, and this sketch id stands for its holders.
 _MATCHED = 0
 
-# Sketches of a possible pair differ in width by a factor of two at most; the wider one is folded.
-_HAMMING_DISTANCE = """aggregate(
-    transform(slice(bits, 1, least(size(bits), size(other_bits))), (word, i) -> bit_count(word ^ other_bits[i]
-        ^ coalesce(get(bits, i + size(other_bits)), get(other_bits, i + size(bits)), 0L))),
-    0L, (total, differing) -> total + differing)"""
-
 
 def _sketch_ids(fingerprints: np.ndarray, sketches: SegmentedSketches) -> np.ndarray:
     return mix(fingerprints[sketches.owner, 0] + sketches.band.astype(np.uint64))
@@ -72,21 +77,28 @@ def _profile(width: int, threshold: Fraction, batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _held_segments(texts: pa.Array, width: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every filled segment of the texts' sketches, and the id of its sketch."""
+    sets = shingle_sets(texts, width)
+    sketches = segmented_sketches(sets, threshold)
+    return sketches.keys, np.repeat(_sketch_ids(sets.fingerprints(), sketches), sketches.filled)
+
+
 def _pack_segments(width: int, threshold: Fraction, buckets: int, batch: pa.RecordBatch) -> Columns:
     """One row per bucket with the segments that belong there.
 
     A segment with several holders in this batch is sent once, and the news that it is matched travels under its
     holders' ids. A bucket therefore stays small however many documents share a passage.
     """
-    sets = shingle_sets(batch["text"].unique(), width)
-    sketches = segmented_sketches(sets, threshold)
-    holders = np.repeat(_sketch_ids(sets.fingerprints(), sketches), sketches.filled)
-    distinct, counts = tally(sketches.keys)
+    distinct_texts = slices([pa.record_batch({"text": batch["text"].unique()})])
+    held = [_held_segments(some["text"], width, threshold) for some in distinct_texts]
+    keys, holders = map(np.concatenate, zip(*held))
+    distinct, counts = tally(keys)
     frequent = distinct[counts > 2]
-    matched = HashIndex(frequent).find(sketches.keys) >= 0
+    matched = HashIndex(frequent).find(keys) >= 0
 
-    route = np.concatenate([np.where(matched, holders, sketches.keys), frequent])
-    keys = np.concatenate([np.where(matched, _MATCHED, sketches.keys), frequent]).astype(np.uint32)
+    route = np.concatenate([np.where(matched, holders, keys), frequent])
+    keys = np.concatenate([np.where(matched, _MATCHED, keys), frequent]).astype(np.uint32)
     holders = np.concatenate([holders, np.full_like(frequent, _MATCHED)])
     bucket = ((route >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
@@ -118,7 +130,6 @@ def _describe_sets(width: int, threshold: Fraction, batch: pa.RecordBatch) -> Co
     return {
         "n_shingles": sets.sizes,
         "shingles": lists_of(*sets),
-        "bits": lists_of(*bit_sketches(sets)),
         "star_keys": lists_of(sketches.keys[leading], np.bincount(sketches.owner[sketch], minlength=len(batch))),
     }
 
@@ -167,40 +178,32 @@ def _sets_with_possible_partners(texts: DataFrame, nodes: DataFrame, width: int,
     sets = map_texts(
         texts.join(broadcast_if_small(possible), "row_key").withColumnRenamed("doc_id", "node"),
         partial(_describe_sets, width, threshold),
-        "node bigint, row_key string, oddity double, n_shingles bigint, shingles array<bigint>, bits array<bigint>,"
+        "node bigint, row_key string, oddity double, n_shingles bigint, shingles array<bigint>,"
         " star_keys array<bigint>",
     )
     return stored(derive(sets, set_id="monotonically_increasing_id()"), "shingle-sets")
 
 
-def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumnsRenamed({column: f"other_{column}" for column in columns})
-
-
-def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """Add ``columns`` of both sets of each pair. Adaptive execution splits the partition of a star's centre."""
-    side = sets.select("set_id", *columns)
-    return side.join(broadcast_if_small(pairs), "set_id").join(_as_other(side, *side.columns), "other_set_id")
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that reach the threshold, as edges between their sets."""
+    """The pairs that reach the threshold, as edges. Adaptive execution splits the partition of a star's centre."""
     common, whole = threshold.as_integer_ratio()
+    side = sets.select("set_id", "shingles")
     return (
-        _with_both_sides(pairs, sets, "n_shingles", "shingles")
+        side.join(broadcast_if_small(pairs), "set_id")
+        .join(side.toDF("centre", "others"), "centre")
         .where(
-            f"{common + whole}L * size(array_intersect(shingles, other_shingles))"
-            f" >= {common} * (n_shingles + other_n_shingles)"
+            f"{common + whole}L * size(array_intersect(shingles, others))"
+            f" >= {common}L * (size(shingles) + size(others))"
         )
-        .selectExpr("set_id AS source", "other_set_id AS target", "other_set_id AS place")
+        .selectExpr("set_id AS source", "centre AS target", "centre AS place")
     )
 
 
 def _star_pairs(sets: DataFrame) -> DataFrame:
     holders = sets.selectExpr("set_id", "node", "oddity", "explode(star_keys) AS key")
-    centres = holders.groupBy("key").agg(*named(other_set_id="min(struct(oddity, node, set_id)).set_id"))
-    pairs = lookup_join(holders, centres, ["key"]).where("set_id != other_set_id")
-    return pairs.select("set_id", "other_set_id").distinct()
+    centres = holders.groupBy("key").agg(*named(centre="min(struct(oddity, node, set_id)).set_id"))
+    pairs = lookup_join(holders, centres, ["key"]).where("set_id != centre")
+    return pairs.select("set_id", "centre").distinct()
 
 
 def _unsettled_sets(sets: DataFrame, stars: DataFrame, threshold: Fraction) -> DataFrame:
@@ -219,9 +222,11 @@ def _unsettled_sets(sets: DataFrame, stars: DataFrame, threshold: Fraction) -> D
     )
 
 
-def _pairs_across_groups(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair from different groups that no bound rules out. The set in the smaller group does the probing."""
-    common, whole = threshold.as_integer_ratio()
+def _probed_segments(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every holder of every segment that some set probes with, and whether it ``is_probe`` itself.
+
+    Of two sets, the one in the smaller group does the probing. Segments that cannot lead to a partner are free.
+    """
     ranks = unsettled.groupBy("component").agg(*named(rank="struct(count(*) AS members, component)"))
     ranked = broadcast_if_small(lookup_join(unsettled, ranks, ["component"]).drop("component"))
     lists = map_batches(
@@ -233,19 +238,62 @@ def _pairs_across_groups(unsettled: DataFrame, sets: DataFrame, threshold: Fract
     holders = segments.groupBy("key").agg(*named(holders="count(*)", top="max(rank)", smallest="min(n_shingles)"))
     rarity = "row_number() OVER (PARTITION BY set_id, band ORDER BY IF(promising, holders, 0), key)"
     rated = derive(lookup_join(segments, holders, ["key"]), promising="top > rank AND smallest <= reach")
-    columns = ["set_id", "rank", "n_shingles", "reach"]
-    probes = checkpoint(derive(rated, rarity=rarity).where("rarity <= probes AND promising").select("key", *columns))
-    pairs = (
-        pair_join(probes, _as_other(segments.select("key", *columns), *columns), ["key"])
-        .where("rank < other_rank AND other_n_shingles <= reach AND n_shingles <= other_reach")
-        .select("set_id", "other_set_id")
-        .distinct()
+    marked = checkpoint(
+        derive(rated, rarity=rarity).selectExpr(
+            "key", "holders", "top", "set_id", "rank", "reach", "rarity <= probes AND promising AS is_probe"
+        )
     )
-    return (
-        _with_both_sides(pairs, sets, "n_shingles", "bits")
-        .where(f"{whole + common} * {_HAMMING_DISTANCE} <= {whole - common} * (n_shingles + other_n_shingles)")
-        .select("set_id", "other_set_id")
+    return lookup_join(marked, marked.where("is_probe").select("key").distinct(), ["key"], "left_semi")
+
+
+def _compare_blocks(threshold: Fraction, task: pa.Table) -> Columns:
+    """Enough verified links between the probing sets of a task and its other sets to join the groups that link."""
+    rows, (common, whole) = task.combine_chunks().to_batches()[0], threshold.as_integer_ratio()
+    sets = ShingleSets(hashes_in(rows["shingles"].flatten()), counts_of(rows["shingles"]))
+    shingles = np.split(sets.shingles, firsts(sets.sizes)[1:])
+    reach, is_probe = rows["reach"].to_numpy(), flags(rows["is_probe"])
+    rank = np.unique(np.stack(fields(rows["rank"])), axis=1, return_inverse=True)[1]
+    group, links = rank.copy(), []
+    for band in np.unique(band_of(sets.sizes[is_probe])):
+        probes = np.flatnonzero(is_probe & (band_of(sets.sizes) == band))
+        near = np.flatnonzero(~is_probe & (sets.sizes <= reach[probes].max()) & (reach >= sets.sizes[probes].min()))
+        theirs = bit_sketches(sets.pick(near), band)
+        for probe, sketch in zip(probes, bit_sketches(sets.pick(probes), band)):
+            apart = np.flatnonzero((rank[near] > rank[probe]) & (group[near] != group[probe]))
+            distances = np.bitwise_count(theirs[apart] ^ sketch).sum(axis=1, dtype=np.int64)
+            excess = (whole + common) * distances - (whole - common) * (sets.sizes[probe] + sets.sizes[near[apart]])
+            waiting = near[apart][excess <= 0][np.argsort(excess[excess <= 0])]
+            while len(waiting):
+                other, waiting = waiting[0], waiting[1:]
+                shared = len(np.intersect1d(shingles[probe], shingles[other], assume_unique=True))
+                if (whole + common) * shared >= common * (sets.sizes[probe] + sets.sizes[other]):
+                    links.append((probe, other))
+                    group[group == group[probe]] = group[other]
+                    waiting = waiting[group[waiting] != group[other]]
+    source, target = rows["set_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
+    return {"source": source, "target": target, "place": target}
+
+
+def _links_across_groups(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Deal the holders of probed segments into blocks, and compare the blocks that some such segment connects.
+
+    A set is placed with the largest group that holds its commonest segment, which keeps likely partners together.
+    """
+    probed = checkpoint(_probed_segments(unsettled, sets, threshold))
+    homes = probed.groupBy("set_id", "rank", "reach").agg(
+        *named(home="max(struct(holders, top)).top.component", is_probe="bool_or(is_probe)")
+    )
+    sized = with_group_totals(checkpoint(homes), ["home"], blocks=f"ceil(sum(reach) / {_SHINGLES_PER_BLOCK})")
+    placed = checkpoint(derive(sized, block="xxhash64(home, pmod(xxhash64(set_id), blocks))").drop("home", "blocks"))
+    in_blocks = probed.select("key", "set_id", "is_probe").join(placed.select("set_id", "block"), "set_id")
+    by_block = checkpoint(in_blocks.groupBy("key", "block").agg(*named(is_probe="bool_or(is_probe)")))
+    probing, holding = by_block.where("is_probe").drop("is_probe"), by_block.selectExpr("key", "block AS other")
+    tasks = checkpoint(pair_join(probing, holding, ["key"]).select("block", "other").distinct())
+    roles = pair_join(placed.where("is_probe"), tasks, ["block"]).unionByName(
+        pair_join(derive(placed, is_probe="false").withColumnRenamed("block", "other"), tasks, ["other"])
     )
+    loaded = sets.select("set_id", "shingles").join(broadcast_if_small(roles), "set_id").groupBy("block", "other")
+    return map_groups(loaded, partial(_compare_blocks, threshold), "source bigint, target bigint, place bigint")
 
 
 def _linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -254,8 +302,7 @@ def _linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     unsettled, measured = checkpoint_measured(_unsettled_sets(sets, stars, threshold), count="count(*)")
     if not measured["count"]:
         return stars
-    pairs = _pairs_across_groups(unsettled, sets, threshold)
-    bridges, measured = checkpoint_measured(_verified(pairs, sets, threshold), count="count(*)")
+    bridges, measured = checkpoint_measured(_links_across_groups(unsettled, sets, threshold), count="count(*)")
     if not measured["count"]:
         return stars
     spokes = stars.selectExpr("node AS source", "component AS target", "component AS place")

@@ -32,6 +32,9 @@ class ShingleSets(NamedTuple):
     shingles: np.ndarray
     sizes: np.ndarray
 
+    def pick(self, which: np.ndarray) -> "ShingleSets":
+        return ShingleSets(self.shingles[ranges(firsts(self.sizes)[which], self.sizes[which])[1]], self.sizes[which])
+
     def fingerprints(self) -> np.ndarray:
         """Two 64-bit sums per set, which together identify it."""
         ends = np.cumsum(self.sizes)
@@ -59,7 +62,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(*distinct_per_list(gram_hashes(padded, width)[ranges(firsts(spaced), counts)[1]], counts))
 
 
-def _band_of(sizes: np.ndarray) -> np.ndarray:
+def band_of(sizes: np.ndarray) -> np.ndarray:
     """The least power of two above each size, as an exponent."""
     return np.maximum(np.frexp(sizes)[1], _LOWEST_BAND).astype(np.int64)
 
@@ -67,8 +70,8 @@ def _band_of(sizes: np.ndarray) -> np.ndarray:
 def segmented_sketches(sets: ShingleSets, threshold: Fraction) -> SegmentedSketches:
     """Sketch each non-empty set for every band in which it can reach the Jaccard ``threshold``."""
     common, whole = threshold.as_integer_ratio()
-    lowest = _band_of(-(-sets.sizes * common // whole))
-    owner, band = ranges(lowest, (_band_of(sets.sizes) - lowest + 1) * (sets.sizes > 0))
+    lowest = band_of(-(-sets.sizes * common // whole))
+    owner, band = ranges(lowest, (band_of(sets.sizes) - lowest + 1) * (sets.sizes > 0))
     sizes, largest = sets.sizes[owner], (1 << band) - 1
     slack = np.minimum(sizes, largest) * (whole - common) // common
     # Half as many segments again as the pigeonhole needs, so that the empty ones can be ignored.
@@ -81,14 +84,10 @@ def segmented_sketches(sets: ShingleSets, threshold: Fraction) -> SegmentedSketc
     return SegmentedSketches(owner, band, slack, np.bincount(sketch[starts], minlength=len(owner)), keys)
 
 
-def bit_sketches(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit words of each set's bit sketch, and how many it has.
-
-    That number is a power of two, and XORing the halves of a sketch gives the sketch of half the width.
-    """
-    widths = 1 << np.frexp(sets.sizes * _BITS_PER_SHINGLE // 64)[1].astype(np.int64)
-    owner = owners(sets.sizes)
-    word = firsts(widths)[owner] + ((sets.shingles >> 6).view(np.int64) & (widths - 1)[owner])
-    words = np.zeros(widths.sum(), np.uint64)
-    np.bitwise_xor.at(words, word, np.uint64(1) << (sets.shingles & 63))
-    return words, widths
+def bit_sketches(sets: ShingleSets, band: int) -> np.ndarray:
+    """A row of 64-bit words for each set, with enough bits for the sets of that band and their partners."""
+    width = (_BITS_PER_SHINGLE << band) // 64
+    words = np.zeros((len(sets.sizes), width), np.uint64)
+    word = (sets.shingles >> 6).view(np.int64) % width
+    np.bitwise_xor.at(words, (owners(sets.sizes), word), np.uint64(1) << (sets.shingles & 63))
+    return words
