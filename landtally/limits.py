@@ -19,7 +19,7 @@ class Limit:
 # Measured bytes up to which a table is broadcast; a larger one is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.landtally.broadcastBytes", 128 * 1024 * 1024)
 
-# Rows of one join key beyond which the key is salted over several tasks.
+# Rows of one join key beyond which the key is salted over several tasks, however large the table is.
 HOT_KEY_ROWS = Limit("spark.landtally.hotKeyRows", 10_000)
 
 # Rows of one grid cell beyond which the cell is subdivided before its rows are compared.

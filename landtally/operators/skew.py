@@ -19,7 +19,8 @@ from landtally.session import concurrently
 
 # Keys are salted up to this number or that of the tasks. Any further key holds less than one task's share of the rows.
 _HOTTEST_KEYS = 256
-_SIGHTINGS_OF_A_HOT_KEY = 100
+_SIGHTINGS_OF_A_HOT_KEY = 200
+_CHANCE_SIGHTINGS = 3
 
 
 def task_count(rows: DataFrame) -> int:
@@ -31,19 +32,20 @@ def task_count(rows: DataFrame) -> int:
 def salts_per_key(rows: DataFrame, keys: list[str]) -> Sql | None:
     """An expression for the number of tasks that a row's key needs; None if no key is hot.
 
-    The counts are estimates. They only decide how rows are spread, and every row is processed.
+    A key is hot if it has more rows than the limit, or than one task's share of all rows. The counts are
+    estimates. They only decide how rows are spread, and every row is processed.
     """
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    limit, tasks = HOT_KEY_ROWS.of(rows.sparkSession), task_count(rows)
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
     key_hash = f"xxhash64({', '.join(keys)})"
-    sightings = rows.selectExpr(f"{key_hash} AS key_hash").sample(share, seed=0).groupBy("key_hash").count()
-    hottest_first = sightings.where(f"count > {limit * share}").orderBy(F.desc("count"))
-    hot = hottest_first.take(max(_HOTTEST_KEYS, task_count(rows)))
+    sightings = rows.selectExpr(f"{key_hash} AS key_hash").sample(share, seed=0).rollup("key_hash").count()
+    counts = dict(sightings.orderBy(F.desc("count"), "key_hash").take(1 + max(_HOTTEST_KEYS, tasks)))
+    per_salt = min(limit * share, counts.pop(None, 0) / tasks)
+    hot = {key: seen for key, seen in counts.items() if seen > max(per_salt, _CHANCE_SIGHTINGS)}
     if not hot:
         return None
-    most = 4 * task_count(rows)
-    salts = ", ".join(f"{key}L, {min(math.ceil(seen / (limit * share)), most)}" for key, seen in hot)
-    return f"IF({key_hash} IN ({', '.join(f'{key}L' for key, _ in hot)}), map({salts})[{key_hash}], 1)"
+    salts = ", ".join(f"{key}L, {min(math.ceil(seen / per_salt), 4 * tasks)}" for key, seen in hot.items())
+    return f"IF({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), map({salts})[{key_hash}], 1)"
 
 
 def salt_sides(split: DataFrame, copied: DataFrame, salts: Sql, salt: str) -> tuple[DataFrame, DataFrame]:
