@@ -16,6 +16,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for libraries that do not know the session's default one."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
