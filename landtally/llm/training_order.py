@@ -192,7 +192,7 @@ def write_training_shards(
     ranged = fragments.repartitionById(max(layout.shards, 1), F.expr(f"CAST(slot DIV {shard_sequences} AS INT)"))
     map_batches(
         ranged,
-        partial(_write_shard, target.path, layout),
+        partial(_write_shard, target.uri(), layout),
         "slot bigint, sequence_id bigint, shard string, byte_offset bigint, n_tokens bigint, doc_ids array<bigint>,"
         " sha256 string",
     ).write.parquet(f"{target.path}/sequences.parquet")
