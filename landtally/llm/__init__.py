@@ -7,6 +7,7 @@ Unless an operator says otherwise, a table of documents needs ``doc_id`` (a whol
 
 * other columns are never read, whatever their names, and filters hand them on unchanged;
 * a null text counts as an empty one, and a text of any length is processed whole;
+* bytes that are not UTF-8 are read as replacement characters;
 * every input row gets its own result row, also if its id is null or the row is repeated;
 * an empty table gives an empty result with the usual columns.
 

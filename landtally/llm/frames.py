@@ -26,7 +26,8 @@ SLICE_BYTES = 1 << 20
 
 def texts_of(documents: DataFrame, *more: str) -> DataFrame:
     """Only ``doc_id``, ``text`` and the SQL expressions in ``more``."""
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text", *more)
+    text = "make_valid_utf8(CAST(text AS STRING)) AS text"
+    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", text, *more)
 
 
 def keyed_texts(documents: DataFrame, *more: str) -> DataFrame:

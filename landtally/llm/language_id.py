@@ -76,7 +76,7 @@ def _count_features(languages: list[str], bits: int, scripts: Broadcast, batches
 
 def train_language_model(documents: DataFrame) -> LanguageModel:
     """Count the features of every row of ``documents`` that has a ``lang``."""
-    labelled = documents.selectExpr("CAST(text AS STRING) AS text", "CAST(lang AS STRING) AS lang").dropna()
+    labelled = texts_of(documents, "CAST(lang AS STRING) AS lang").drop("doc_id").dropna()
     names = documents.selectExpr("CAST(lang AS STRING) AS lang").dropna().distinct().take(_MOST_LANGUAGES + 1)
     if len(names) > _MOST_LANGUAGES:
         raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
@@ -155,7 +155,8 @@ def _label_batch(shared_model: Broadcast, penalty: float, batch: pa.RecordBatch)
 
     first = run_starts(text, labels)
     last, origin = np.append(first[1:], len(text)) - 1, words.offsets[text[first]]
-    spans = as_structs(start=words.starts[first] - origin, end=words.ends[last] - origin, lang=names.take(labels[first]))
+    begin, end = words.starts[first] - origin, words.ends[last] - origin
+    spans = as_structs(start=begin, end=end, lang=names.take(labels[first]))
     per_row = np.bincount(np.flatnonzero(lettered)[text[first]], minlength=len(batch))
     return {"lang_pred": names.take(predicted), "score": score, "spans": lists_of(spans, per_row)}
 
