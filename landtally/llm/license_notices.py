@@ -8,7 +8,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# One characteristic sentence from each of the standard notices of widely used public licenses, with its label.
+# Names of widely used public licenses and characteristic sentences of their standard notices, each with its label.
 TEMPLATES = {
     "Licensed under the Apache License, Version 2.0": "apache",
     "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed"
@@ -24,6 +24,7 @@ TEMPLATES = {
     " work": "cc0",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
     " License as published by the Free Software Foundation": "gpl",
+    "GNU General Public License": "gpl",
     "GNU Affero Public License": "agpl",
     "GNU Lesser Public License": "lgpl",
     "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"

@@ -95,7 +95,10 @@ def _template_prefixes(
     return literal_rows(blocks.sparkSession, rows).selectExpr("*", prefix)
 
 
-def _matching_blocks(rows: DataFrame, templates: Mapping[str, str], vocabulary: list[str], share: Fraction) -> DataFrame:
+def _matching_blocks(
+    rows: DataFrame, templates: Mapping[str, str], vocabulary: list[str], share: Fraction
+) -> DataFrame:
+    """The ``row`` and ``notice`` of every match. A pair is verified only at its first shared token, and so once."""
     blocks = rows.selectExpr("row", "posexplode(blocks) AS (block, words)")
     frequency = dict(blocks.selectExpr("explode(words) AS word").groupBy("word").count().collect())
     ordered = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
@@ -130,7 +133,7 @@ def scan_licenses(
     """
     words = [word for wording in (*templates, *phrases) for word in _words_of(wording)]
     if not templates or not phrases or len(words) > _MOST_TEMPLATE_WORDS or not 0 < threshold <= 1:
-        raise ValueError(f"give templates and phrases of at most {_MOST_TEMPLATE_WORDS} words and a threshold in (0, 1]")
+        raise ValueError(f"give templates and phrases of up to {_MOST_TEMPLATE_WORDS} words and a threshold in (0, 1]")
     vocabulary = sorted(set(words))
     rows = stored(_read_blocks(documents, phrases, vocabulary), "license-blocks")
     matches = _matching_blocks(rows, templates, vocabulary, Fraction(threshold).limit_denominator(10_000))

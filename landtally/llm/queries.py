@@ -34,8 +34,8 @@ split AS (
     ) AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
@@ -63,7 +63,8 @@ def _held_out(folds: int, fold: int) -> str:
 
 def defect_classifier(spark: SparkSession, documents: DataFrame, folder: str) -> Classifier:
     """A classifier for ``low_quality`` and ``toxic`` text, fitted on those documents that ``labels`` covers."""
-    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality = 0 AS low_quality", "toxic = 1 AS toxic")
+    defects = "quality = 0 AS low_quality", "toxic = 1 AS toxic"
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", *defects)
     return train_classifier(documents, labels)
 
 

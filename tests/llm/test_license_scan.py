@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, odd_rows, plain_words, prose
 def phrases_by_brute_force(text):
     words = plain_words(text)
     wanted = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    return [(label, at) for phrase, label in wanted for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    return [(label, at) for run, label in wanted for at in range(len(words)) if words[at : at + len(run)] == run]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
@@ -50,8 +50,8 @@ def test_a_wrapped_notice_is_one_block(spark):
 
 
 def test_phrases_and_word_counts_on_odd_rows(spark):
-    texts = ["MIT License; mit\n\nLICENSE", "MİT license", "submit license", "cc-by cc_by CC  BY", "apache licenseé", "cc"]
-    rows = [*enumerate(texts), (50, "the GNU General.\nPublic License"), *odd_rows()]
+    texts = ["MIT License; mit\n\nLICENSE", "MİT license", "submit license", "cc-by cc_by CC  BY", "apache licenseé"]
+    rows = [*enumerate(texts), (49, "cc"), (50, "the GNU General.\nPublic License"), *odd_rows()]
     found = scan_licenses(documents(spark, rows)).collect()
     assert Counter((row.doc_id, row.n_words, *map(tuple, row.phrases)) for row in found) == Counter(
         (doc_id, len(plain_words(text)), *phrases_by_brute_force(text)) for doc_id, text in rows
