@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from landtally.batches.ragged import flags, owners
 from landtally.llm.frames import Columns, HashFilter, keyed_rows, keyed_texts, lists_of, map_texts
-from landtally.llm.hashing import distinct_per_list, span_hashes
+from landtally.llm.hashing import distinct_per_list, span_hashes, tally
 from landtally.llm.identifiers import TELLTALE, Span, find_identifiers
 from landtally.llm.words import PLAIN_WORD, split_words, text_bytes
-from landtally.operators.frames import named
+from landtally.operators.frames import named, no_rows
 from landtally.operators.skew import lookup_join
 from landtally.workspace import broadcast_if_small, checkpoint
 
@@ -105,18 +105,38 @@ def _co_occurrence_rows(policy: Policy, batch: pa.RecordBatch) -> Columns:
     return {"entity": _hashes_of(entities), "term": terms, "key": _hashes_of(terms), "setting": _hashes_of(settings)}
 
 
-def _keys_per_text(wanted: Broadcast, batch: pa.RecordBatch) -> Columns:
-    words = split_words(batch["text"], PLAIN_WORD)
+def _wanted_keys(wanted: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of each text that pass the filter, and how many they are."""
+    words = split_words(texts, PLAIN_WORD)
     passed = wanted.value.may_hold(words.hashes)
-    counts = np.bincount(owners(words.counts)[passed], minlength=len(batch))
-    return {"keys": lists_of(*distinct_per_list(words.hashes[passed], counts))}
+    return distinct_per_list(words.hashes[passed], np.bincount(owners(words.counts)[passed], minlength=len(texts)))
+
+
+def _shared_filter(terms: DataFrame) -> Broadcast:
+    return terms.sparkSession.sparkContext.broadcast(HashFilter(terms.select("key")))
+
+
+def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The number of documents ``with_term`` for the ``key`` of each of ``terms``, and of a few other terms."""
+    wanted = _shared_filter(terms)
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        return dict(zip(("key", "with_term"), tally(_wanted_keys(wanted, batch["text"])[0])))
+
+    per_batch = map_texts(texts.select("text"), count, "key bigint, with_term bigint")
+    return per_batch.groupBy("key").agg(*named(with_term="sum(with_term)"))
 
 
 def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``row_key`` and ``key`` for every document and each of ``terms`` in it, and for a few other terms."""
-    wanted = texts.sparkSession.sparkContext.broadcast(HashFilter(terms.select("key")))
-    found = map_texts(texts, partial(_keys_per_text, wanted), "row_key string, keys array<bigint>")
-    return found.where(F.lit(not terms.isEmpty())).selectExpr("row_key", "explode(keys) AS key")
+    if terms.isEmpty():
+        return no_rows(texts.sparkSession, "row_key string, key bigint")
+    wanted = _shared_filter(terms)
+
+    def find(batch: pa.RecordBatch) -> Columns:
+        return {"keys": lists_of(*_wanted_keys(wanted, batch["text"]))}
+
+    return map_texts(texts, find, "row_key string, keys array<bigint>").selectExpr("row_key", "explode(keys) AS key")
 
 
 def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -133,9 +153,8 @@ def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     # An entity that every document names carries no information that a term could reveal.
     entities = pairs.where(f"term = '' AND together < {total}").selectExpr("entity", "together AS with_entity")
     candidates = checkpoint(lookup_join(pairs.where("term != ''"), entities, ["entity"]))
-    frequencies = _holders(texts, candidates).groupBy("key").agg(*named(with_term="count(*)"))
     return checkpoint(
-        lookup_join(candidates, frequencies, ["key"])
+        lookup_join(candidates, _frequencies(texts, candidates), ["key"])
         .groupBy("term", "key")
         .agg(*named(disclosure=f"max(1 + ln(settings / with_term) / ln({total} / with_entity))"))
         .where(f"disclosure >= {policy.generalise_at}")
