@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landtally.batches.decode import decode
+from landtally.batches.ragged import counts_of
 from landtally.batches.tiling import cut_into_tiles
 from landtally.functions import tiles, wkt
 from landtally.functions.sql import Sql, clamp, double
-from landtally.operators.frames import derive, named
+from landtally.operators.frames import columns_except, derive, named
 from landtally.workspace import checkpoint
 
 CELL = ["cell_x", "cell_y"]
@@ -35,9 +36,17 @@ MOST_CELLS_ACROSS = 256
 LEVEL_FACTOR = 16
 
 
+def _wants_polygon(kind: str | None = None) -> Column:
+    return F.expr(f"{repr(kind) if kind else 'shape_kind'} = '{wkt.POLYGON}'")
+
+
 def _decoded(kind: str | None) -> Column:
-    wants_polygon = F.expr(f"{repr(kind) if kind else 'shape_kind'} = '{wkt.POLYGON}'")
-    return F.arrow_udf(decode, f"array<{wkt.GEOM_TYPE}>")("shape", wants_polygon)
+    return F.arrow_udf(decode, f"array<{wkt.GEOM_TYPE}>")("shape", _wants_polygon(kind))
+
+
+def attributes_of(shapes: DataFrame) -> list[str]:
+    """The columns other than the geometry, which is ``geom`` or, still unparsed, ``shape`` with ``shape_kind``."""
+    return columns_except(shapes, *(["geom"] if "geom" in shapes.columns else ["shape", "shape_kind"]))
 
 
 def with_geometry(rows: DataFrame, kind: str | None = None) -> DataFrame:
@@ -99,13 +108,21 @@ def tile_shapes(
 
     This takes no shuffle. With ``reach`` a shape also occupies the cells within that distance. Cells
     outside ``extent`` are not produced; without one, the shapes must be of level 0 for this cell size.
-    With ``outer`` a shape without cells keeps one row of nulls.
+    With ``outer`` a shape without cells keeps one row of nulls. Unparsed shapes are decoded in the same step.
     """
-    bounds = tuple(extent)
+    bounds, cells_type = tuple(extent), f"array<struct<cell_x: bigint, cell_y: bigint, tile: {tiles.TILE_TYPE}>>"
 
-    @F.arrow_udf(f"array<struct<cell_x: bigint, cell_y: bigint, tile: {tiles.TILE_TYPE}>>")
     def cut(geoms: pa.Array, solid: pa.Array) -> pa.Array:
         return cut_into_tiles(geoms, solid, cell_size, reach, bounds)
 
-    unnest = F.inline_outer if outer else F.inline
-    return shapes.select("*", unnest(cut("geom", F.expr(wkt.is_polygon("geom.type"))))).drop("geom")
+    def decode_and_cut(texts: pa.Array, solid: pa.Array) -> pa.Array:
+        decoded = decode(texts, solid)
+        is_readable = counts_of(decoded) > 0
+        cells = cut(decoded.flatten(), solid.filter(is_readable))
+        return cells.take(pa.array(is_readable.cumsum() - 1, mask=~is_readable))
+
+    if "geom" in shapes.columns:
+        cells = F.arrow_udf(cut, cells_type)("geom", F.expr(wkt.is_polygon("geom.type")))
+    else:
+        cells = F.arrow_udf(decode_and_cut, cells_type)("shape", _wants_polygon())
+    return shapes.select(*attributes_of(shapes), F.inline_outer(cells) if outer else F.inline(cells))

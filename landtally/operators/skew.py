@@ -44,7 +44,7 @@ def salts_per_key(rows: DataFrame, keys: list[str]) -> Sql | None:
     hot = {key: seen for key, seen in counts.items() if seen > max(per_salt, _CHANCE_SIGHTINGS)}
     if not hot:
         return None
-    salts = ", ".join(f"{key}L, {min(math.ceil(seen / per_salt), 4 * tasks)}" for key, seen in hot.items())
+    salts = ", ".join(f"{key}L, {min(math.ceil(seen / per_salt), seen, 4 * tasks)}" for key, seen in hot.items())
     return f"IF({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), map({salts})[{key_hash}], 1)"
 
 

@@ -6,7 +6,8 @@ the overlay operators reduce tile pairs to pairs of shapes. The columns of each
 its rows and differ in name from those of the other side.
 
 * ``ZoneIndex`` pairs features with boundary layers. Its tiles are measured and broadcast, so the
-  features are tested where they are read; an index too large for that is joined by shuffle.
+  features are tested where they are read; an index too large for that is joined by shuffle. Features
+  may come unparsed, which saves a step in Python.
 * ``pair_shapes`` pairs two tables that both grow, by shuffle.
 
 Coordinates have no limit. Shapes too large for the grid are paired on coarser ones.
@@ -28,6 +29,7 @@ from landtally.operators.shapes import (
     LEVEL_FACTOR,
     MOST_CELLS_ACROSS,
     Box,
+    attributes_of,
     cut_ordinary_shapes,
     grid_level,
     tile_shapes,
@@ -257,7 +259,7 @@ class ZoneIndex:
         For the zones where ``must_overlap`` holds, touching is not enough. The set is empty for a
         feature that is unreadable or matches nothing, and never larger than the boundary layer.
         """
-        identity = columns_except(features, "geom")
+        identity = attributes_of(features)
         if self.is_broadcast:
             pairs = self._join_broadcast(tile_shapes(features, self.cell_size, extent=self.extent, outer=True), "left")
         else:

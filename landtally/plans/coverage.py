@@ -21,7 +21,7 @@ def boundary_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     entered = with_geometry(warehouse.table(CONSULTATION_AREAS).where(land_of(None)), CONSULTATION_AREAS.kind)
     ground = coverage(warehouse.zones(CONSULTATION_AREAS, land_of(None)), warehouse.zones(LANDSCAPE_UNITS))
     boundaries = Boundaries(warehouse, None, [CONSULTATION_AREAS, LANDSCAPE_UNITS])
-    unzoned = boundaries.locate(warehouse.features(where=rules.ACTIVE).drop("map_label")).where("size(units) = 0")
+    unzoned = boundaries.locate(warehouse.feature_texts(where=rules.ACTIVE).drop("map_label")).where("size(units) = 0")
     tallies = union_all(
         [
             entered.selectExpr("contact_organization_name AS zone_name", "geom IS NULL AS is_unreadable"),

@@ -6,7 +6,7 @@ from landtally.functions import rules, years
 from landtally.functions.measures import LEAST_MEASURE
 from landtally.functions.sql import double
 from landtally.operators.frames import derive, named, union_all
-from landtally.operators.shapes import readable, with_geometry
+from landtally.operators.shapes import readable
 from landtally.operators.spatial_join import ZoneIndex, pair_columns, relate, spatial_join
 from landtally.reports.boundaries import Boundaries, land_of
 from landtally.reports.roads import unit_mentions
@@ -29,15 +29,14 @@ def org_landscape_units(spark: SparkSession, folder: str, *, organisation: str =
 def feature_consultation_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature with every consultation area that it touches, for all organisations."""
     warehouse = Warehouse(spark, folder)
-    pairs = spatial_join(warehouse.features(), warehouse.zones(CONSULTATION_AREAS))
+    pairs = spatial_join(warehouse.feature_texts(), warehouse.zones(CONSULTATION_AREAS))
     return pairs.withColumnsRenamed({"zone_id": "area_objectid", "zone_name": "contact_organization_name"})
 
 
 def label_landscape_units(spark: SparkSession, folder: str) -> DataFrame:
     """Each active label with the landscape units that its features touch."""
     warehouse = Warehouse(spark, folder)
-    features = with_geometry(warehouse.feature_texts(where=rules.ACTIVE)).drop("shape")
-    tagged = ZoneIndex(warehouse.zones(LANDSCAPE_UNITS)).tag(features)
+    tagged = ZoneIndex(warehouse.zones(LANDSCAPE_UNITS)).tag(warehouse.feature_texts(where=rules.ACTIVE))
     return (
         tagged.selectExpr(*LABEL, "posexplode_outer(zones.zone_name) AS (place, name)")
         .groupBy("map_label", "dataset")
@@ -70,7 +69,7 @@ def harvest_area_tags(feature_texts: DataFrame, layer: DataFrame) -> DataFrame:
     """``iha_id`` and ``is_iha`` for each label of unparsed features, by the given harvest area layer."""
     index = ZoneIndex(readable(important_harvest_areas(layer), HARVEST_AREAS.kind))
     return (
-        index.tag(with_geometry(feature_texts).drop("shape"))
+        index.tag(feature_texts)
         .selectExpr(*LABEL, f"explode({rules.harvest_area_contribution('zones.area_id')}) AS id")
         .groupBy("map_label", "dataset")
         .agg(*named(ids="collect_set(id)"))
@@ -89,7 +88,7 @@ def road_landscape_units(spark: SparkSession, folder: str, *, organisation: str
     """Each road label with the organisation's landscape units that it touches, repeats kept."""
     warehouse = Warehouse(spark, folder)
     boundaries = Boundaries(warehouse, organisation, [CONSULTATION_AREAS, LANDSCAPE_UNITS])
-    return unit_mentions(boundaries.locate(warehouse.features([ROADS])), boundaries).selectExpr(
+    return unit_mentions(boundaries.locate(warehouse.feature_texts([ROADS])), boundaries).selectExpr(
         "map_label",
         f"{rules.road_unit_text('bag')} AS landscape_unit",
         "aggregate(bag.times, 0L, (so_far, times) -> so_far + times) AS mentions",
@@ -103,7 +102,7 @@ def label_nation_names(spark: SparkSession, folder: str) -> DataFrame:
     index = ZoneIndex(warehouse.zones(NATION_AREAS, "fn_area_r IS NOT NULL"))
     return (
         derive(
-            index.tag(warehouse.features(where=rules.ACTIVE), must_overlap="true"),
+            index.tag(warehouse.feature_texts(where=rules.ACTIVE), must_overlap="true"),
             names="sort_array(array_distinct(zones.zone_name))",
         )
         .groupBy("map_label", "dataset")
@@ -118,7 +117,7 @@ def label_nation_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_organisations(warehouse: Warehouse, features: DataFrame) -> DataFrame:
-    """Replace ``geom`` by ``organisations``: the distinct ones whose land it meets, ascending."""
+    """Replace the geometry by ``organisations``: the distinct ones whose land it meets, ascending."""
     tagged = ZoneIndex(warehouse.zones(CONSULTATION_AREAS, land_of(None))).tag(features)
     return derive(tagged, organisations="sort_array(array_distinct(zones.zone_name))").drop("zones")
 
@@ -133,7 +132,7 @@ def expiring_tenures(spark: SparkSession, folder: str, *, year: int = DEFAULT_YE
         for dataset in (HARVEST, ROADS)
     )
     return (
-        derive(_with_organisations(warehouse, readable(expiring)), contact_organization_name="explode(organisations)")
+        derive(_with_organisations(warehouse, expiring), contact_organization_name="explode(organisations)")
         .groupBy("contact_organization_name", *LABEL)
         .agg(*named(features="count(*)", first_expiry="min(expiry)", last_expiry="max(expiry)"))
     )
@@ -145,7 +144,7 @@ def shared_consultation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     Features are first counted per set of organisations, so pairs are listed once per distinct set.
     """
     warehouse = Warehouse(spark, folder)
-    concerned = _with_organisations(warehouse, warehouse.features(where=rules.ACTIVE).drop("map_label"))
+    concerned = _with_organisations(warehouse, warehouse.feature_texts(where=rules.ACTIVE).drop("map_label"))
     sets = checkpoint(concerned.groupBy("organisations").agg(*named(features="count(*)")))
     members = sets.selectExpr("*", "posexplode(organisations) AS (place, organisation_a)")
     totals = members.groupBy("organisation_a").agg(*named(features_a="sum(features)"))
@@ -170,7 +169,7 @@ def touch_only_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Active features that touch a zone of any layer without entering it, and the boundary they share."""
     warehouse = Warehouse(spark, folder)
     zones = warehouse.all_zones().drop("zone_name")
-    pairs = ZoneIndex(zones).pair_shapes(warehouse.features(where=rules.ACTIVE))
+    pairs = ZoneIndex(zones).pair_shapes(warehouse.feature_texts(where=rules.ACTIVE))
     shares_a_side = f"boundary_m > {double(LEAST_MEASURE)}"
     return (
         relate(pairs, in_depth="true")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from landtally.functions import rules
 from landtally.functions.sql import Sql
-from landtally.operators.frames import columns_except, derive, named
-from landtally.operators.shapes import CELL
+from landtally.operators.frames import derive, named
+from landtally.operators.shapes import CELL, attributes_of
 from landtally.operators.spatial_join import ZoneIndex, relate
 from landtally.sources.schemas import (
     BOUNDARY_LAYERS,
@@ -62,14 +62,14 @@ class Boundaries:
         self.unit_contacts = broadcast_if_small(_unit_contacts(self._index))
 
     def locate(self, shapes: DataFrame) -> DataFrame:
-        """Replace ``geom`` by arrays with one element per zone that the shape meets.
+        """Replace the geometry by arrays with one element per zone that the shape meets.
 
         ``land`` holds the organisation of each consultation area, ``units`` the ``zone_id`` and
         ``zone_name`` of each landscape unit, and ``harvest_areas`` the id of each important harvest
         area. ``nations`` names the nations' areas that the shape overlaps; touching is not enough there.
         """
         return self._index.tag(shapes, must_overlap=f"layer = '{NATION_AREAS.name}'").selectExpr(
-            *columns_except(shapes, "geom"),
+            *attributes_of(shapes),
             f"{_zones_of(CONSULTATION_AREAS)}.zone_name AS land",
             f"{_zones_of(LANDSCAPE_UNITS)} AS units",
             f"CAST({_zones_of(HARVEST_AREAS)}.zone_name AS array<bigint>) AS harvest_areas",

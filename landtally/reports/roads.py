@@ -9,11 +9,10 @@ pairs are formed only to print them.
 from pyspark.sql import DataFrame
 
 from landtally.functions import rules
-from landtally.functions.sql import Sql, record
+from landtally.functions.sql import Sql, quote, record
 from landtally.functions.wkt import LINE
 from landtally.operators.collapse import bag_per_key, first_per_key
 from landtally.operators.frames import columns_except, derive, named, union_all
-from landtally.operators.shapes import with_geometry
 from landtally.operators.skew import either_join, lookup_join
 from landtally.reports import layout
 from landtally.reports.boundaries import Boundaries
@@ -133,7 +132,7 @@ class RoadReport:
 
     def __init__(self, selected: DataFrame, boundaries: Boundaries, options: ReportOptions):
         self._options = options
-        located = checkpoint(boundaries.locate(with_geometry(selected, LINE).drop("shape")))
+        located = checkpoint(boundaries.locate(derive(selected, shape_kind=quote(LINE))))
         on_land = derive(located.where("role = 'line'"), organisation="explode(array_distinct(land))")
         self._lines = on_land.selectExpr(
             *_ROAD, "objectid", *_OF_LINE, "size(filter(land, name -> name = organisation)) AS areas_met"
