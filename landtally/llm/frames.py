@@ -69,6 +69,10 @@ def _as_arrow(values: Any, kind: pa.DataType | None = None) -> pa.Array:
     return values if kind is None else values.cast(kind)
 
 
+def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+
+
 def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     """Values laid end to end as lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), _as_arrow(values))
@@ -83,9 +87,8 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], s
     """``mapInArrow`` for a ``step`` that yields columns by name, as NumPy arrays, Arrow arrays or lists."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches):
-        for columns in step(batches):
-            yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_batch(columns, fields) for columns in step(batches))
 
     return rows.mapInArrow(run, schema)
 
@@ -102,13 +105,12 @@ def map_texts(
     return map_batches(rows, run, schema)
 
 
-def map_groups(groups: GroupedData, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """``applyInArrow`` for a ``step`` that returns columns by name. The caller bounds the size of a group."""
+def map_groups(groups: GroupedData, step: Callable[[Batches], Columns], schema: str) -> DataFrame:
+    """``applyInArrow`` for a ``step`` that reads a group batch by batch and returns columns by name."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(group):
-        columns = step(group)
-        return pa.table([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_batch(step(batches), fields)
 
     return groups.applyInArrow(run, schema)
 

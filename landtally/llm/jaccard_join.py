@@ -7,13 +7,10 @@ Documents with equal sets are one node. The distinct sets go through three steps
    only a few bytes per segment.
 2. **Stars.** Each remaining set is verified against the most typical holder of a few of its segments. That connects
    a group of near copies of any size with a number of comparisons in proportion to it.
-3. **The rest.** Sets that still share enough with *other* groups probe those with their rarest ``slack + 1``
-   segments. Among many edited copies of one text such candidates are dense, so they never become rows: the segments
-   only decide which blocks of sets meet. A task tests two blocks by the Hamming bound of their bit sketches, verifies
-   what passes, and returns just the links that join groups.
+3. **Bridges.** Sets that still share enough with *other* groups are joined with those on their segments, filtered by
+   the Hamming distance of their bit sketches, and verified.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -22,105 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landtally.batches.ragged import as_structs, counts_of, fields, firsts, flags, ranges
-from landtally.llm.frames import (
-    Batches,
-    Columns,
-    hashes_in,
-    keyed_rows,
-    keyed_texts,
-    lists_of,
-    map_batches,
-    map_groups,
-    map_texts,
-    slices,
-    stored,
-    without_rows,
-)
-from landtally.llm.hashing import HashIndex, mix, run_starts, tally
-from landtally.llm.parity_sketch import (
-    SegmentedSketches,
-    ShingleSets,
-    band_of,
-    bit_sketches,
-    segmented_sketches,
-    shingle_sets,
-)
+from landtally.batches.ragged import firsts, ranges
+from landtally.llm.frames import Columns, keyed_rows, keyed_texts, lists_of, map_texts, stored, without_rows
+from landtally.llm.group_bridges import links_across_groups, unsettled_sets
+from landtally.llm.parity_sketch import segmented_sketches, shingle_sets
+from landtally.llm.pigeonhole_join import set_profiles, with_possible_partners
 from landtally.operators.components import connected_components
 from landtally.operators.frames import derive, named
-from landtally.operators.skew import lookup_join, pair_join, with_group_totals
+from landtally.operators.skew import lookup_join, with_group_totals
 from landtally.workspace import broadcast_if_small, checkpoint, checkpoint_measured
 
-_PACKED_SLICE_BYTES = 4 << 20
-_TEXT_BYTES_PER_BUCKET = 8 << 20
-_FEWEST_BUCKETS = 128
 _STAR_SEGMENTS = 8
-_SHINGLES_PER_BLOCK = 1 << 18
-
-# In a pack, this key marks a segment already known to be matched, and this sketch id stands for its holders.
-_MATCHED = 0
-
-
-def _sketch_ids(fingerprints: np.ndarray, sketches: SegmentedSketches) -> np.ndarray:
-    return mix(fingerprints[sketches.owner, 0] + sketches.band.astype(np.uint64))
-
-
-def _profile(width: int, threshold: Fraction, batch: pa.RecordBatch) -> Columns:
-    sets = shingle_sets(batch["text"], width)
-    fingerprints, sketches = sets.fingerprints(), segmented_sketches(sets, threshold)
-    ids = _sketch_ids(fingerprints, sketches).view(np.int64)
-    described = as_structs(sketch_id=ids, filled=sketches.filled, slack=sketches.slack)
-    return {
-        "n_shingles": sets.sizes,
-        "fingerprint": [fingerprint.tobytes() for fingerprint in fingerprints],
-        "sketches": lists_of(described, np.bincount(sketches.owner, minlength=len(batch))),
-    }
-
-
-def _held_segments(texts: pa.Array, width: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every filled segment of the texts' sketches, and the id of its sketch."""
-    sets = shingle_sets(texts, width)
-    sketches = segmented_sketches(sets, threshold)
-    return sketches.keys, np.repeat(_sketch_ids(sets.fingerprints(), sketches), sketches.filled)
-
-
-def _pack_segments(width: int, threshold: Fraction, buckets: int, batch: pa.RecordBatch) -> Columns:
-    """One row per bucket with the segments that belong there.
-
-    A segment with several holders in this batch is sent once, and the news that it is matched travels under its
-    holders' ids. A bucket therefore stays small however many documents share a passage.
-    """
-    distinct_texts = slices([pa.record_batch({"text": batch["text"].unique()})])
-    held = [_held_segments(some["text"], width, threshold) for some in distinct_texts]
-    keys, holders = map(np.concatenate, zip(*held))
-    distinct, counts = tally(keys)
-    frequent = distinct[counts > 2]
-    matched = HashIndex(frequent).find(keys) >= 0
-
-    route = np.concatenate([np.where(matched, holders, keys), frequent])
-    keys = np.concatenate([np.where(matched, _MATCHED, keys), frequent]).astype(np.uint32)
-    holders = np.concatenate([holders, np.full_like(frequent, _MATCHED)])
-    bucket = ((route >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    return {
-        "bucket": bucket[order[starts]],
-        "keys": [part.tobytes() for part in np.split(keys[order], starts)[1:]],
-        "holders": [part.tobytes() for part in np.split(holders[order], starts)[1:]],
-    }
-
-
-def _match_segments(packs: pa.Table) -> Columns:
-    """For each sketch, at least the number of its segments in this bucket that another sketch has too."""
-    keys = np.frombuffer(b"".join(packs["keys"].to_pylist()), np.uint32)
-    holders = np.frombuffer(b"".join(packs["holders"].to_pylist()), np.uint64)
-    order = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)).astype(np.uint32)
-    known = holders[keys == _MATCHED]
-    keys, holders = keys[order[len(known) :]], holders[order[len(known) :]]
-    distinct = run_starts(keys, holders)
-    sharers = np.diff(run_starts(keys[distinct]), append=len(distinct))
-    sketch_id, matched = tally(np.concatenate([known, holders[distinct][np.repeat(sharers > 1, sharers)]]))
-    return {"sketch_id": sketch_id, "matched": matched}
 
 
 def _describe_sets(width: int, threshold: Fraction, batch: pa.RecordBatch) -> Columns:
@@ -134,49 +43,10 @@ def _describe_sets(width: int, threshold: Fraction, batch: pa.RecordBatch) -> Co
     }
 
 
-def _segment_lists(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
-    """The join keys of each sketch, and with how many of them it has to probe.
-
-    Two similar sets can agree on empty segments alone only if neither fills more segments than its slack. Those
-    few sets also meet on their shingles.
-    """
-    for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
-        sets = ShingleSets(hashes_in(batch["shingles"].flatten()), counts_of(batch["shingles"]))
-        sketches = segmented_sketches(sets, threshold)
-        yield {
-            "set_id": batch["set_id"].take(sketches.owner),
-            "band": sketches.band,
-            "probes": sketches.slack + 1,
-            "keys": lists_of(sketches.keys, sketches.filled),
-        }
-        sparse = np.unique(sketches.owner[sketches.filled <= sketches.slack])
-        yield {
-            "set_id": batch["set_id"].take(sparse),
-            "band": np.zeros_like(sparse),
-            "probes": sets.sizes[sparse],
-            "keys": batch["shingles"].take(sparse),
-        }
-
-
-def _sets_with_possible_partners(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = max(_FEWEST_BUCKETS, text_bytes // _TEXT_BYTES_PER_BUCKET)
-    packs = map_texts(
-        texts.select("text"),
-        partial(_pack_segments, width, threshold, buckets),
-        "bucket bigint, keys binary, holders binary",
-        _PACKED_SLICE_BYTES,
-    )
-    matches = map_groups(packs.groupBy("bucket"), _match_segments, "sketch_id bigint, matched bigint")
-    possible = (
-        nodes.selectExpr("row_key", "inline(sketches)")
-        .join(matches.groupBy("sketch_id").agg(*named(matched="sum(matched)")), "sketch_id", "left")
-        .where("filled - coalesce(matched, 0) <= slack")
-        .groupBy("row_key")
-        .agg(*named(oddity="greatest(min(1 - coalesce(matched, 0) / filled), 0)"))
-    )
+def _stored_sets(texts: DataFrame, chosen: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """The shingles of the ``chosen`` rows, each under a new ``set_id``."""
     sets = map_texts(
-        texts.join(broadcast_if_small(possible), "row_key").withColumnRenamed("doc_id", "node"),
+        texts.join(broadcast_if_small(chosen), "row_key").withColumnRenamed("doc_id", "node"),
         partial(_describe_sets, width, threshold),
         "node bigint, row_key string, oddity double, n_shingles bigint, shingles array<bigint>,"
         " star_keys array<bigint>",
@@ -184,6 +54,13 @@ def _sets_with_possible_partners(texts: DataFrame, nodes: DataFrame, width: int,
     return stored(derive(sets, set_id="monotonically_increasing_id()"), "shingle-sets")
 
 
+def _star_pairs(sets: DataFrame) -> DataFrame:
+    holders = sets.selectExpr("set_id", "node", "oddity", "explode(star_keys) AS key")
+    centres = holders.groupBy("key").agg(*named(centre="min(struct(oddity, node, set_id)).set_id"))
+    pairs = lookup_join(holders, centres, ["key"]).where("set_id != centre")
+    return pairs.select("set_id", "centre").distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that reach the threshold, as edges. Adaptive execution splits the partition of a star's centre."""
     common, whole = threshold.as_integer_ratio()
@@ -199,110 +76,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     )
 
 
-def _star_pairs(sets: DataFrame) -> DataFrame:
-    holders = sets.selectExpr("set_id", "node", "oddity", "explode(star_keys) AS key")
-    centres = holders.groupBy("key").agg(*named(centre="min(struct(oddity, node, set_id)).set_id"))
-    pairs = lookup_join(holders, centres, ["key"]).where("set_id != centre")
-    return pairs.select("set_id", "centre").distinct()
-
-
-def _unsettled_sets(sets: DataFrame, stars: DataFrame, threshold: Fraction) -> DataFrame:
-    """Sets that share enough shingles with other groups to link with one, and the largest partner they can have."""
-    common, whole = threshold.as_integer_ratio()
-    grouped = sets.select("set_id").join(stars.toDF("set_id", "component"), "set_id", "left")
-    members = broadcast_if_small(derive(grouped, component="coalesce(component, set_id)"))
-    shingles = sets.join(members, "set_id").selectExpr("set_id", "component", "n_shingles", "explode(shingles) AS key")
-    contested = shingles.groupBy("key").agg(*named(contested="min(component) != max(component)")).where("contested")
-    return (
-        shingles.join(broadcast_if_small(contested.select("key")), "key", "left_semi")
-        .groupBy("set_id", "component", "n_shingles")
-        .agg(*named(shared="count(*)"))
-        .where(f"{whole} * shared >= {common} * n_shingles")
-        .selectExpr("* EXCEPT (shared)", f"{common + whole} * shared DIV {common} - n_shingles AS reach")
-    )
-
-
-def _probed_segments(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every holder of every segment that some set probes with, and whether it ``is_probe`` itself.
-
-    Of two sets, the one in the smaller group does the probing. Segments that cannot lead to a partner are free.
-    """
-    ranks = unsettled.groupBy("component").agg(*named(rank="struct(count(*) AS members, component)"))
-    ranked = broadcast_if_small(lookup_join(unsettled, ranks, ["component"]).drop("component"))
-    lists = map_batches(
-        sets.join(ranked, "set_id", "left_semi").select("set_id", "shingles"),
-        partial(_segment_lists, threshold),
-        "set_id bigint, band int, probes bigint, keys array<bigint>",
-    )
-    segments = checkpoint(lists.join(ranked, "set_id")).selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
-    holders = segments.groupBy("key").agg(*named(holders="count(*)", top="max(rank)", smallest="min(n_shingles)"))
-    rarity = "row_number() OVER (PARTITION BY set_id, band ORDER BY IF(promising, holders, 0), key)"
-    rated = derive(lookup_join(segments, holders, ["key"]), promising="top > rank AND smallest <= reach")
-    marked = checkpoint(
-        derive(rated, rarity=rarity).selectExpr(
-            "key", "holders", "top", "set_id", "rank", "reach", "rarity <= probes AND promising AS is_probe"
-        )
-    )
-    return lookup_join(marked, marked.where("is_probe").select("key").distinct(), ["key"], "left_semi")
-
-
-def _compare_blocks(threshold: Fraction, task: pa.Table) -> Columns:
-    """Enough verified links between the probing sets of a task and its other sets to join the groups that link."""
-    rows, (common, whole) = task.combine_chunks().to_batches()[0], threshold.as_integer_ratio()
-    sets = ShingleSets(hashes_in(rows["shingles"].flatten()), counts_of(rows["shingles"]))
-    shingles = np.split(sets.shingles, firsts(sets.sizes)[1:])
-    reach, is_probe = rows["reach"].to_numpy(), flags(rows["is_probe"])
-    rank = np.unique(np.stack(fields(rows["rank"])), axis=1, return_inverse=True)[1]
-    group, links = rank.copy(), []
-    for band in np.unique(band_of(sets.sizes[is_probe])):
-        probes = np.flatnonzero(is_probe & (band_of(sets.sizes) == band))
-        near = np.flatnonzero(~is_probe & (sets.sizes <= reach[probes].max()) & (reach >= sets.sizes[probes].min()))
-        theirs = bit_sketches(sets.pick(near), band)
-        for probe, sketch in zip(probes, bit_sketches(sets.pick(probes), band)):
-            apart = np.flatnonzero((rank[near] > rank[probe]) & (group[near] != group[probe]))
-            distances = np.bitwise_count(theirs[apart] ^ sketch).sum(axis=1, dtype=np.int64)
-            excess = (whole + common) * distances - (whole - common) * (sets.sizes[probe] + sets.sizes[near[apart]])
-            waiting = near[apart][excess <= 0][np.argsort(excess[excess <= 0])]
-            while len(waiting):
-                other, waiting = waiting[0], waiting[1:]
-                shared = len(np.intersect1d(shingles[probe], shingles[other], assume_unique=True))
-                if (whole + common) * shared >= common * (sets.sizes[probe] + sets.sizes[other]):
-                    links.append((probe, other))
-                    group[group == group[probe]] = group[other]
-                    waiting = waiting[group[waiting] != group[other]]
-    source, target = rows["set_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
-    return {"source": source, "target": target, "place": target}
-
-
-def _links_across_groups(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Deal the holders of probed segments into blocks, and compare the blocks that some such segment connects.
-
-    A set is placed with the largest group that holds its commonest segment, which keeps likely partners together.
-    """
-    probed = checkpoint(_probed_segments(unsettled, sets, threshold))
-    homes = probed.groupBy("set_id", "rank", "reach").agg(
-        *named(home="max(struct(holders, top)).top.component", is_probe="bool_or(is_probe)")
-    )
-    sized = with_group_totals(checkpoint(homes), ["home"], blocks=f"ceil(sum(reach) / {_SHINGLES_PER_BLOCK})")
-    placed = checkpoint(derive(sized, block="xxhash64(home, pmod(xxhash64(set_id), blocks))").drop("home", "blocks"))
-    in_blocks = probed.select("key", "set_id", "is_probe").join(placed.select("set_id", "block"), "set_id")
-    by_block = checkpoint(in_blocks.groupBy("key", "block").agg(*named(is_probe="bool_or(is_probe)")))
-    probing, holding = by_block.where("is_probe").drop("is_probe"), by_block.selectExpr("key", "block AS other")
-    tasks = checkpoint(pair_join(probing, holding, ["key"]).select("block", "other").distinct())
-    roles = pair_join(placed.where("is_probe"), tasks, ["block"]).unionByName(
-        pair_join(derive(placed, is_probe="false").withColumnRenamed("block", "other"), tasks, ["other"])
-    )
-    loaded = sets.select("set_id", "shingles").join(broadcast_if_small(roles), "set_id").groupBy("block", "other")
-    return map_groups(loaded, partial(_compare_blocks, threshold), "source bigint, target bigint, place bigint")
-
-
 def _linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The connected components of the sets that have a link."""
     stars = checkpoint(connected_components(_verified(_star_pairs(sets), sets, threshold)))
-    unsettled, measured = checkpoint_measured(_unsettled_sets(sets, stars, threshold), count="count(*)")
+    unsettled, measured = checkpoint_measured(unsettled_sets(sets, stars, threshold), count="count(*)")
     if not measured["count"]:
         return stars
-    bridges, measured = checkpoint_measured(_links_across_groups(unsettled, sets, threshold), count="count(*)")
+    bridges, measured = checkpoint_measured(links_across_groups(unsettled, sets, threshold), count="count(*)")
     if not measured["count"]:
         return stars
     spokes = stars.selectExpr("node AS source", "component AS target", "component AS place")
@@ -322,17 +102,13 @@ def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.75
     if not 0.5 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0.5 and at most 1, and the width at least 1")
     ratio, texts = Fraction(threshold).limit_denominator(10_000), keyed_texts(documents)
-    schema = (
-        "doc_id bigint, row_key string, n_shingles bigint, fingerprint binary,"
-        " sketches array<struct<sketch_id: bigint, filled: bigint, slack: bigint>>"
-    )
-    profiles = checkpoint(map_texts(texts, partial(_profile, width, ratio), schema))
+    profiles = checkpoint(set_profiles(texts, width, ratio))
     nodes = checkpoint(
         profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("fingerprint")
         .agg(*named(node="min(doc_id)", row_key="min_by(row_key, doc_id)", sketches="first(sketches)"))
     )
-    sets = _sets_with_possible_partners(texts, nodes, width, ratio)
+    sets = _stored_sets(texts, with_possible_partners(nodes, texts, width, ratio), width, ratio)
     linked = sets.select("set_id", "node", "row_key").join(_linked_sets(sets, ratio).toDF("set_id", "group"), "set_id")
     leaders = with_group_totals(checkpoint(linked), ["group"], leader="min(node)").select("row_key", "leader")
     labelled = nodes.join(leaders.distinct(), "row_key", "left").select("fingerprint", "leader", "node")

@@ -2,7 +2,11 @@
 
 Equal vectors are one node. Each node is filed in its few nearest cells, and only nodes that share a cell are
 compared. A crowded cell is cut into blocks, and each pair of blocks is a task of bounded size. Tasks return link
-counts and a spanning forest instead of pairs, so a large group of near copies adds arithmetic but no rows.
+counts and a spanning forest instead of pairs.
+
+Centroids that are near copies of each other are merged, so a large group of near copies has one cell instead of being
+scattered over many. The nodes within half the linking angle of a centroid are its **core**. They all link with each
+other, so they are counted rather than compared, and such a group costs time in proportion to its size.
 """
 
 import math
@@ -26,6 +30,8 @@ _CENTROID_VALUES = 1 << 24
 _PRODUCT_VALUES = 1 << 20
 _SAMPLE_ROWS_PER_TASK = 1 << 13
 _LEAST_GAIN = 0.02
+# Cosines to centroids are single precision, and are trusted only beyond this margin.
+_COSINE_NOISE = 1e-4
 
 _USABLE = (
     "vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -94,21 +100,39 @@ def _fit_centroids(nodes: DataFrame, probes: int, sample_per_cell: int) -> np.nd
         fit = lengths.sum()
 
 
-def _file_in_cells(centroids: Broadcast, probes: int, batches: Batches) -> Iterator[Columns]:
-    probes = min(probes, len(centroids.value))
+def _without_near_copies(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    kept, step = np.ones(len(centroids), bool), _PRODUCT_VALUES // len(centroids) + 1
+    for start in range(0, len(centroids), step):
+        for number, cosines in enumerate(centroids[start : start + step] @ centroids[: start + step].T, start):
+            kept[number] = not (kept[:number] & (cosines[:number] >= threshold)).any()
+    return centroids[kept]
+
+
+def _file_in_cells(centroids: Broadcast, threshold: float, probes: int, batches: Batches) -> Iterator[Columns]:
+    """Add each node's ``cells``, and the cell whose ``core`` it is in, or -1.
+
+    Partners of a core node find it in its own cell, unless they are in another core. It therefore visits only the cells
+    whose core it can reach, and names its own in place of the others.
+    """
+    probes, angle = min(probes, len(centroids.value)), math.acos(threshold)
     for rows, _, cosines in _against_centroids(batches, centroids.value):
-        cells = np.argpartition(-cosines, probes - 1, axis=1)[:, :probes]
-        yield dict(zip(rows.column_names, rows.columns), cells=lists_of(cells.ravel(), np.full(len(rows), probes)))
+        cells = np.argpartition(-cosines, range(probes), axis=1)[:, :probes]
+        nearest = np.take_along_axis(cosines, cells, axis=1)
+        is_whole = counts_of(rows["embedding"]) == centroids.value.shape[1]
+        in_core = is_whole & (nearest[:, 0] >= math.cos(angle / 2) + _COSINE_NOISE)
+        cells = np.where(in_core[:, None] & (nearest < math.cos(1.5 * angle) - _COSINE_NOISE), cells[:, :1], cells)
+        listed, core = lists_of(cells.ravel(), np.full(len(rows), probes)), np.where(in_core, cells[:, 0], -1)
+        yield dict(zip(rows.column_names, rows.columns), cells=listed, core=core)
 
 
-def _compare_blocks(threshold: float, group: pa.Table) -> Columns:
+def _compare_blocks(threshold: float, group: Batches) -> Columns:
     """For the linked nodes of two blocks of a cell: the vectors each links with, and a node of its group.
 
-    A pair that shares several cells counts only in the lowest of them.
+    A pair that shares several cells counts only in the lowest of them, and a pair within one core not at all.
     """
-    rows = group.combine_chunks().to_batches()[0]
+    rows = pa.concat_batches(list(group))
     cell, width, low, high = (rows[name][0].as_py() for name in ("cell", "width", "low", "high"))
-    block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
+    block, copies, core = (rows[name].to_numpy() for name in ("block", "copies", "core"))
     matrix, cells = _matrix(rows["embedding"], width), rows["cells"].flatten().to_numpy().reshape(len(rows), -1)
     squares = np.einsum("ij,ij->i", matrix, matrix)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -117,7 +141,7 @@ def _compare_blocks(threshold: float, group: pa.Table) -> Columns:
     for some in np.array_split(left, len(left) * len(right) // _PRODUCT_VALUES + 1):
         found = np.nonzero(matrix[some] @ columns / np.sqrt(np.outer(squares[some], squares[right])) >= threshold)
         first, second = some[found[0]], right[found[1]]
-        counted = (first < second) | (low != high)
+        counted = ((first < second) | (low != high)) & ((core[first] != core[second]) | (core[first] < 0))
         for lower in np.where(cells < cell, cells, -1).T:
             counted &= (cells[second] != lower[first, None]).all(axis=1)
         first, second = first[counted], second[counted]
@@ -130,21 +154,25 @@ def _compare_blocks(threshold: float, group: pa.Table) -> Columns:
     return {"source": names.take(linked), "target": names.take(root[linked]), "links": links[linked]}
 
 
-def _find_links(nodes: DataFrame, threshold: float, probes: int, block_rows: int, sample_per_cell: int) -> DataFrame:
-    centroids = nodes.sparkSession.sparkContext.broadcast(_fit_centroids(nodes, probes, sample_per_cell))
-    schema = f"{nodes.schema.toDDL()}, cells array<int>"
-    filed = stored(map_batches(nodes, partial(_file_in_cells, centroids, probes), schema), "filed-vectors")
-    members = filed.selectExpr("*", "size(embedding) AS width", "explode(cells) AS cell")
-    sizes = members.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {block_rows})"))
+def _links_between_blocks(filed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Compare every two blocks of each cell, unless both are blocks of its core. Those have negative numbers."""
+    members = filed.selectExpr("*", "size(embedding) AS width", "explode(array_distinct(cells)) AS cell")
+    inner, outer = (f"ceil(count_if(core {relation} cell) / {block_rows})" for relation in ("=", "!="))
+    sizes = members.groupBy("cell").agg(*named(inner=inner, outer=outer))
     blocked = derive(
-        members.join(broadcast_if_small(sizes), "cell"),
-        block="pmod(xxhash64(fingerprint), blocks)",
-        other="explode(sequence(0, blocks - 1))",
+        members.join(broadcast_if_small(sizes.where("outer > 0")), "cell"),
+        block="IF(core = cell, -1 - pmod(xxhash64(fingerprint), inner), pmod(xxhash64(fingerprint), outer))",
+        other="explode(sequence(IF(core = cell, 0, -inner), outer - 1))",
     )
-    paired = derive(blocked, low="least(block, other)", high="greatest(block, other)").drop("blocks", "other")
-    schema = "source string, target string, links bigint"
+    paired = derive(blocked, low="least(block, other)", high="greatest(block, other)").drop("inner", "outer", "other")
     tasks = paired.groupBy("cell", "width", "low", "high")
-    return checkpoint(map_groups(tasks, partial(_compare_blocks, threshold), schema))
+    return map_groups(tasks, partial(_compare_blocks, threshold), "source string, target string, links bigint")
+
+
+def _links_within_cores(filed: DataFrame) -> DataFrame:
+    members = filed.where("core >= 0").select("fingerprint", "core", "copies")
+    cores = with_group_totals(members, ["core"], vectors="sum(copies)", hub="min(fingerprint)")
+    return cores.selectExpr("fingerprint AS source", "hub AS target", "vectors - copies AS links")
 
 
 def near_duplicate_vectors(
@@ -160,12 +188,18 @@ def near_duplicate_vectors(
     different lengths do not link. A row without an id links with nothing, has no component and is not kept. Rows
     that share an id are separate vectors. An empty table gives no rows.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     keyed = vectors.selectExpr(
         "CAST(vec_id AS BIGINT) AS vec_id", "embedding", f"IF({_USABLE}, {_FINGERPRINT}, NULL) AS fingerprint"
     )
     distinct = keyed.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     nodes = stored(distinct.agg(*named(node="min(vec_id)", copies="count(*)", embedding="first(embedding)")), "vectors")
-    links = _find_links(nodes, threshold, probes, block_rows, sample_per_cell)
+    centroids = _without_near_copies(_fit_centroids(nodes, probes, sample_per_cell), threshold)
+    filing = partial(_file_in_cells, vectors.sparkSession.sparkContext.broadcast(centroids), threshold, probes)
+    filed = stored(map_batches(nodes, filing, f"{nodes.schema.toDDL()}, cells array<int>, core int"), "filed-vectors")
+    links = checkpoint(_links_between_blocks(filed, threshold, block_rows).unionByName(_links_within_cores(filed)))
+
     components = connected_components(derive(links, place="xxhash64(target)")).toDF("fingerprint", "group")
     totals = links.groupBy(*named(fingerprint="source")).agg(*named(links="sum(links)"))
     linked = checkpoint(nodes.select("fingerprint", "node").join(components, "fingerprint").join(totals, "fingerprint"))

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from landtally.llm import semantic_dedup
 from landtally.llm.semantic_dedup import near_duplicate_vectors
 from tests.llm.corpus import least_reachable
 
@@ -52,6 +53,18 @@ def test_crowded_cells_count_each_link_once(spark, as_if_huge, block_rows):
     assert results(spark, list(enumerate(vectors.tolist())), block_rows=block_rows) == by_brute_force(vectors)
 
 
+def test_a_group_of_a_third_of_the_vectors_keeps_all_its_links_and_is_not_compared_with_itself(spark, monkeypatch):
+    tasks, run = [], semantic_dedup.map_groups
+    monkeypatch.setattr(semantic_dedup, "map_groups", lambda groups, *rest: tasks.append(groups) or run(groups, *rest))
+    rng = np.random.default_rng(3)
+    base = unit_vectors(rng, 2000)
+    group, fringe = (turned(rng, np.tile(base[0], (size, 1)), cosine) for size, cosine in ((1000, 0.995), (30, 0.955)))
+    vectors = np.vstack([base, group, fringe])
+    assert results(spark, list(enumerate(vectors.tolist())), block_rows=100) == by_brute_force(vectors)
+    compared = tasks[0].count()
+    assert compared.where("low <= -10").count() > 0 and compared.where("high < 0").isEmpty()
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 0.0]]
     linked = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
