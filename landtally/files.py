@@ -4,7 +4,18 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def stored_columns(rows: DataFrame) -> list[str]:
+    """The columns in the first file of a Parquet scan, none if it has no file. Reading a footer takes no Spark job."""
+    java, files = rows.sparkSession._jvm, rows._jdf.inputFiles()
+    if not len(files):
+        return []
+    path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(files[0]))
+    reader = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(rows.sparkSession._jsc.hadoopConfiguration(), path)
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()]
 
 
 class Folder:
@@ -12,7 +23,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 

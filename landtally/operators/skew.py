@@ -3,7 +3,8 @@
 Adaptive execution splits a skewed partition only when both sides of the join come straight from a
 shuffle and the partition is large in bytes. Neither holds for a join with a fresh aggregate, or
 for a key that is small but multiplies, so these joins salt hot keys themselves. They look for
-them first, which reads their input twice: checkpoint an input that is costly to compute.
+them first, which reads their input twice: checkpoint an input that is costly to compute, and
+pass ``may_be_hot=False`` if an earlier search of the same rows found none.
 """
 
 import math
@@ -48,6 +49,10 @@ def salts_per_key(rows: DataFrame, keys: list[str]) -> Sql | None:
     return f"IF({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), map({salts})[{key_hash}], 1)"
 
 
+def _is_marked_for_broadcast(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().analyzed().simpleString(1) == "ResolvedHint (strategy=broadcast)"
+
+
 def salt_sides(split: DataFrame, copied: DataFrame, salts: Sql, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``split`` one of ``salts`` values in column ``salt``, and ``copied`` a row for each.
 
@@ -60,20 +65,25 @@ def salt_sides(split: DataFrame, copied: DataFrame, salts: Sql, salt: str) -> tu
     )
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", may_be_hot: bool = True
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A broadcast lookup moves no rows, so it needs no
+    search for hot keys.
     """
-    salts = salts_per_key(rows, keys)
+    salts = salts_per_key(rows, keys) if may_be_hot and not _is_marked_for_broadcast(lookup) else None
     if salts is None:
         return rows.join(lookup, keys, how)
     rows, lookup = salt_sides(rows, lookup, salts, "key_salt")
     return rows.join(lookup, [*keys, "key_salt"], how).drop("key_salt")
 
 
-def pair_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, keys: list[str], may_be_hot: bool = True) -> DataFrame:
     """An inner join in which a key may be hot on either side or on both."""
+    if not may_be_hot:
+        return left.join(right, keys)
     left_salts, right_salts = concurrently(
         left.sparkSession, [partial(salts_per_key, side, keys) for side in (left, right)]
     )
@@ -87,14 +97,16 @@ def pair_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(right, [*keys, *salted]).drop(*salted)
 
 
-def either_join(left: DataFrame, right: DataFrame, keys: list[str], of_left: Sql, of_right: Sql) -> DataFrame:
+def either_join(
+    left: DataFrame, right: DataFrame, keys: list[str], of_left: Sql, of_right: Sql, may_be_hot: bool = True
+) -> DataFrame:
     """The pairs of a ``pair_join`` for which the left row passes ``of_left`` or the right row ``of_right``.
 
     The tests are part of the join key, so no other pair is ever formed.
     """
     left = derive(left, left_passes=f"({of_left}) IS TRUE")
     right = derive(right, left_passes=f"explode(IF({of_right}, array(true, false), array(true)))")
-    return pair_join(left, right, [*keys, "left_passes"]).drop("left_passes")
+    return pair_join(left, right, [*keys, "left_passes"], may_be_hot).drop("left_passes")
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], **aggregates: Sql) -> DataFrame:

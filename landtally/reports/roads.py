@@ -13,7 +13,7 @@ from landtally.functions.sql import Sql, quote, record
 from landtally.functions.wkt import LINE
 from landtally.operators.collapse import bag_per_key, first_per_key
 from landtally.operators.frames import columns_except, derive, named, union_all
-from landtally.operators.skew import either_join, lookup_join
+from landtally.operators.skew import either_join, lookup_join, salts_per_key
 from landtally.reports import layout
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import ROAD_SECTION_VALUES, current_road_lines
@@ -145,7 +145,8 @@ class RoadReport:
             "size(harvest_areas) AS harvest_areas_met",
         )
         tags = _road_tags(on_land, located.where("role != 'line'"), boundaries)
-        self._sections = checkpoint(lookup_join(sections, tags, ["map_label"]))
+        self._has_hot_label = salts_per_key(located, ["map_label"]) is not None
+        self._sections = checkpoint(lookup_join(sections, tags, ["map_label"], may_be_hot=self._has_hot_label))
 
     def _printed(self, classified: DataFrame) -> DataFrame:
         return layout.complete(derive(classified, dataset=f"'{ROADS.name}'"), self._options)
@@ -161,6 +162,6 @@ class RoadReport:
         unprinted = "objectid", "section_objectid", "areas_met", "harvest_areas_met"
         if self._options.distinct_road_rows:
             return self._printed(_distinct_pairs(lines.drop(*unprinted), sections.drop(*unprinted)))
-        pairs = _classified(either_join(lines, sections, _ROAD, "is_changed", "is_awarded"))
+        pairs = _classified(either_join(lines, sections, _ROAD, "is_changed", "is_awarded", self._has_hot_label))
         repeated = derive(pairs, copy="explode(sequence(1, areas_met * greatest(harvest_areas_met, 1)))")
         return self._printed(repeated.drop("copy", *unprinted))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A row can stand for much geometry, so even small shuffles are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Size estimates know nothing of tiling and unnesting, so only measured sizes may lead to a broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
@@ -52,7 +54,7 @@ def concurrently[Result](spark: SparkSession, steps: Sequence[Callable[[], Resul
     """
 
     def in_session(step: Callable[[], Result]) -> Result:
-        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
         return step()
 
     if len(steps) < 2:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from landtally.files import Folder
+from landtally.files import Folder, stored_columns
 from landtally.functions.sql import Sql
 from landtally.functions.wkt import POLYGON
 from landtally.operators.frames import union_all
@@ -32,7 +32,6 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.layer_paths = dict(layer_paths or {})
-        self._files: dict[str, list[str]] = {}
 
     def with_nation_layer(self, path: str | None) -> "Warehouse":
         """This warehouse with the layer file at ``path``, if one is given, in place of its nations' areas."""
@@ -45,20 +44,13 @@ class Warehouse:
         path = self.path(table)
         if table.name in self.layer_paths:
             return load_layer(self.spark, path, table)
-        if table.name not in self._files:
-            self._files[table.name] = self._checked_files(table)
-        return self.spark.read.schema(table.ddl).parquet(*self._files[table.name])
-
-    def _checked_files(self, table: Table) -> list[str]:
-        """Where a table's current files are. Spark would read a column that they lack as null, so that is refused."""
-        path = self.path(table)
-        files = VersionedTable(self.spark, path).folders() or [path]
         try:
-            found = self.spark.read.parquet(*files).columns
+            rows = self.spark.read.schema(table.ddl).parquet(*VersionedTable(self.spark, path).folders() or [path])
         except AnalysisException as error:
             raise SourceError(f"cannot read {table.name} at {path}: {error.getMessage()}") from None
-        table.require_columns(found, path)
-        return files
+        # Spark would read a column that the files lack as null, and a report would silently come out empty.
+        table.require_columns(stored_columns(rows), path)
+        return rows
 
     def present_tables(self) -> list[Table]:
         return [table for table in TABLES if Folder(self.spark, self.path(table)).exists()]

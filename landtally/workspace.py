@@ -67,7 +67,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     size = f"coalesce(sum({_HASHED_ROW_BYTES} + octet_length(to_json(struct(*)))), 0)"
     stored, measured = checkpoint_measured(rows, size=size)
-    heap = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    heap = getattr(rows.sparkSession._jvm, "java.lang.Runtime").getRuntime().maxMemory()
     if measured["size"] <= min(BROADCAST_BYTES.of(rows.sparkSession), heap * _BROADCAST_HEAP_SHARE):
         return F.broadcast(stored)
     return stored.hint("merge")

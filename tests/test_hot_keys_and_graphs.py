@@ -9,13 +9,16 @@ from itertools import pairwise
 import pytest
 
 from landtally import limits
+from landtally.operators import skew
 from landtally.operators.components import connected_components
 from landtally.operators.kmeans import kmeans
 from landtally.operators.routes import distance_to_sources
 from landtally.operators.sampling import stratified_sample
-from landtally.operators.skew import either_join, lookup_join, pair_join
+from landtally.operators.skew import either_join, lookup_join, pair_join, salts_per_key
 from landtally.plans.models import amendment_likelihood
 from landtally.plans.selection import road_selection
+from landtally.plans.yearly_reports import road_report
+from landtally.workspace import broadcast_if_small
 from tests.support.tables import write_warehouse
 
 
@@ -43,6 +46,38 @@ def test_a_key_that_is_hot_on_both_sides_is_shared_by_all_tasks(rows, as_if_huge
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_a_key_is_hot_by_its_share_even_in_a_small_table(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20"})
+    table = spark.range(20_000)
+    assert salts_per_key(table.selectExpr("id % 5000 AS key"), ["key"]) is None
+    skewed = table.selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    assert skewed.where(f"{salts_per_key(skewed, ['key'])} > 4").distinct().collect() == [(0,)]
+
+
+def test_a_broadcast_lookup_does_not_read_the_rows_in_advance(spark):
+    unreadable = spark.range(10_000).selectExpr("bigint(raise_error('read too early')) AS id")
+    assert lookup_join(unreadable, broadcast_if_small(spark.range(3)), ["id"]).columns == ["id"]
+
+
+def test_equal_lines_of_a_hot_road_are_spread_over_the_salts(spark, tmp_path, monkeypatch):
+    spread, salt = [], skew.salt_sides
+
+    def recording(*arguments):
+        split, copied = salt(*arguments)
+        if "areas_met" in split.columns:
+            spread.append(split.select(arguments[-1]).distinct().count())
+        return split, copied
+
+    monkeypatch.setattr(skew, "salt_sides", recording)
+    line = dict(forest_file_id="R1", road_section_id="1", update_userid="jlee", shape="LINESTRING (1 1, 2 2)")
+    land = dict(objectid=1, contact_organization_name="Osk", shape="POLYGON ((0 0, 9 0, 9 9, 0 0))")
+    section = dict(objectid=1, map_label="R1 1", life_cycle_status_code="ACTIVE", award_date=datetime(2025, 1, 1))
+    lines = [dict(line, objectid=number) for number in range(3000)]
+    folder = write_warehouse(tmp_path, {"consultation_areas": [land], "road_lines": lines, "road_sections": [section]})
+    assert road_report(spark, folder, organisation="Osk").count() == 3000
+    assert spread and min(spread) > 1
+
+
 def test_an_either_join_equals_the_filtered_join(rows, as_if_huge):
     others, tests = rows.withColumnRenamed("id", "other_id"), ("nullif(id % 5, 1) = 0", "nullif(other_id % 7, 1) = 0")
     plain = rows.join(others, "key").where(" OR ".join(tests))

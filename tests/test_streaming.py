@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from landtally.cli import main
+from landtally.sinks.tables import VersionedTable
 from landtally.sources.warehouse import Warehouse
 from landtally.streaming.amendments import FirstAmendments, MonthlyAmendmentCounts
 from landtally.streaming.job import StreamJob, open_feed
@@ -66,6 +67,18 @@ def test_alerts_are_sent_once_and_unreadable_lines_are_set_aside(spark, awkward,
     ]
 
 
+def test_fifty_batches_of_alerts_leave_few_folders(spark, awkward, tmp_path):
+    lines = pq.read_table(f"{awkward.folder}/road_lines.parquet")
+    (tmp_path / "landing").mkdir()
+    for part in range(50):
+        pq.write_table(lines.take(list(range(part, len(lines), 50))), tmp_path / "landing" / f"{part}.parquet")
+    job = RoadAlerts(Warehouse(spark, awkward.folder), f"{tmp_path}/output")
+    job.start(open_feed(spark, f"{tmp_path}/landing", job.feeds[0], 1)).awaitTermination()
+    assert_right("stream_road_alerts", job.read().collect(), awkward)
+    alerts = VersionedTable(spark, f"{tmp_path}/output/alerts")
+    assert len(alerts.folders()) <= 10 < alerts.latest_version() < 50
+
+
 def test_the_command_line_starts_a_stream(spark, awkward, tmp_path):
     deliver(awkward, tmp_path, FirstAmendments, 0, 1, 2)
     folders = ["--warehouse", awkward.folder, "--landing", str(tmp_path), "--output", f"{tmp_path}/output"]
