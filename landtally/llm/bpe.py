@@ -32,7 +32,7 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _FIRST_UNSETTLED_BYTE = 0xD4
 _LONGEST_FAST_STRETCH = 256
 
-_CACHE_BITS = 20
+_CACHE_BITS = 19
 _CACHED_BYTES = 23
 _CACHED_IDS = 11
 
@@ -88,7 +88,7 @@ class ByteBpe:
 
     @cached_property
     def _cache(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per slot, a stretch spelled out in three numbers, and its ids after their count. 48 MB in all."""
+        """Per slot, a stretch spelled out in three numbers, and its ids after their count. 24 MB in all."""
         slots = 1 << _CACHE_BITS
         return np.zeros((slots, 3), np.uint64), np.zeros((slots, 1 + _CACHED_IDS), self.id_type)
 

@@ -1,5 +1,7 @@
 """Running NumPy steps over DataFrames of texts, and tying their findings back to the rows."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -83,12 +85,20 @@ def hashes_in(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and their allocators would otherwise keep the peak of one step through all later ones."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``step`` that yields columns by name, as NumPy arrays, Arrow arrays or lists."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, fields) for columns in step(batches))
+        yield from (_as_batch(columns, fields) for columns in step(batches))
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
