@@ -1,5 +1,6 @@
 """Extracts, layer files, the database reader and the shared folder."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -110,14 +111,22 @@ def test_layers_of_unknown_format_or_in_another_grid_or_with_unfit_records_are_r
 
 
 @pytest.fixture
-def database(spark, awkward, tmp_path) -> str:
-    """The address of an in-memory database, without server or port, that holds the awkward rows."""
+def database(spark, awkward, tmp_path) -> Iterator[str]:
+    """The address of an in-memory database, without server or port, that holds the awkward rows.
+
+    It is filled in UTC and then read in another time zone.
+    """
+    zones = spark._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("UTC"))
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{tmp_path.name}"
     for name, relation in DATABASE_RELATIONS.items():
         rows = Warehouse(spark, awkward.folder).table(table_named(name))
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", relation)
-    return url
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    yield url
+    zones.setDefault(usual_zone)
 
 
 def test_a_database_is_copied_and_loading_again_doubles_nothing(spark, awkward, database, as_if_huge, tmp_path):
