@@ -15,6 +15,8 @@ _MAILBOX = re.compile(r"[A-Za-z0-9._%+-]*")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_UNBROKEN_CARD = re.compile(r"[0-9](?<![0-9]{2})[0-9]{12,18}(?![0-9])")
+_PHONE_START = re.compile(r"\+[0-9](?:[\x20().-]*+[0-9]){8,14}(?![0-9])")
 
 
 class Span(NamedTuple):
@@ -55,3 +57,11 @@ def find_identifiers(text: str) -> list[Span]:
     for kind, pattern, valid in (("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
         spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if valid(match[0])]
     return spans
+
+
+def find_hidden_numbers(text: str, found: list[Span]) -> list[Span]:
+    """Card and phone numbers that were not ``found`` because they run together with a number beside them."""
+    starts = {span.start for span in found if span.kind in ("card", "phone")}
+    cards = (match for match in _UNBROKEN_CARD.finditer(text) if _is_card(match[0]))
+    matches = (match for match in (*cards, *_PHONE_START.finditer(text)) if match.start() not in starts)
+    return sorted(Span("number", *match.span()) for match in matches)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from landtally.batches.ragged import flags, owners
 from landtally.llm.frames import Columns, HashFilter, keyed_rows, keyed_texts, lists_of, map_texts
 from landtally.llm.hashing import distinct_per_list, span_hashes, tally
-from landtally.llm.identifiers import TELLTALE, Span, find_identifiers
+from landtally.llm.identifiers import TELLTALE, Span, find_hidden_numbers, find_identifiers
 from landtally.llm.words import PLAIN_WORD, split_words, text_bytes
 from landtally.operators.frames import named, no_rows
 from landtally.operators.skew import lookup_join
@@ -59,6 +59,7 @@ class Policy:
 
     def entities_in(self, text: str) -> list[Span]:
         spans = find_identifiers(text)
+        spans += find_hidden_numbers(text, spans)
         if self.names:
             names = "|".join(map(re.escape, sorted(self.names, key=len, reverse=True)))
             spans += [Span("name", *match.span()) for match in re.finditer(rf"(?i)(?<!\w)(?:{names})(?!\w)", text)]
@@ -216,8 +217,8 @@ def personal_data(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     """Each row's ``doc_id``, its sanitised ``text`` and the ``spans`` masked in the original.
 
     A span has ``kind``, ``start`` and ``end`` in code points. Spans are ordered by kind (``email``, ``ip``, ``card``,
-    ``phone``, ``name``, ``term``), then by start. Overlapping spans are all listed and share one mask. A null text has
-    no spans and stays null. A repeated row counts as another document but not as another setting.
+    ``phone``, ``number``, ``name``, ``term``), then by start. Overlapping spans are all listed and share one mask. A
+    null text has no spans and stays null. A repeated row counts as another document but not as another setting.
     """
     return _sanitised_rows(documents, policy).selectExpr(
         "CAST(document.doc_id AS BIGINT) AS doc_id",

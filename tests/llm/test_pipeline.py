@@ -46,3 +46,10 @@ def test_odd_rows_reach_the_end(spark, tmp_path):
 def test_empty_tables_reach_the_end(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # The text is corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, concat('a@b.org ', CAST(X'FF' AS STRING)) AS text, 9L AS n_chars")
+    encoded = corpus_pipeline.encode(spark, corpus_pipeline.sanitise(spark, docs, ""), "")
+    assert decode_documents(encoded).first().text == "[EMAIL] \N{REPLACEMENT CHARACTER}"

@@ -46,9 +46,15 @@ def test_identifiers_equal_the_plain_patterns(text):
     assert find_identifiers(text) == by_plain_patterns(text)
 
 
+def test_numbers_that_run_together_are_still_protected():
+    text = "call +1 (555) 010-9999 4242424242424242 10.0.0.1, not 4242424242424241"
+    found = [(span.kind, text[span.start : span.end]) for span in Policy().entities_in(text)]
+    assert found == [("ip", "10.0.0.1"), ("number", "+1 (555) 010-9999"), ("number", "4242424242424242")]
+
+
 def test_long_runs_take_linear_time():
     text = f"{'a' * 300_000} {'1' * 300_000} {'0' * 9000}1.2.3.4 {'a@' * 100_000} x@y.z"
-    assert [span.kind for span in find_identifiers(text)] == ["email", "ip"]
+    assert [span.kind for span in Policy().entities_in(text)] == ["email", "ip"]
 
 
 def clinic_corpus():
