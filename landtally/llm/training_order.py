@@ -117,8 +117,10 @@ def _cut_fragments(tokenizer: Broadcast, layout: Layout, batch: pa.RecordBatch)
 
 
 def _publish(folder: str, name: str, content: np.ndarray) -> None:
-    """Write a file that appears whole or not at all. A task that runs again writes the same bytes."""
+    """Write a file that appears whole or not at all. If an earlier attempt left it, it has the same bytes."""
     system, root = FileSystem.from_uri(folder)
+    if system.get_file_info(f"{root}/{name}").is_file:
+        return
     draft = f"{root}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as stream:
         stream.write(content.reshape(-1).view(np.uint8))
