@@ -35,12 +35,15 @@ from landtally.llm.hashing import run_starts, span_hashes
 from landtally.llm.words import text_bytes
 from landtally.operators.frames import derive
 from landtally.operators.skew import task_count
-from landtally.workspace import checkpoint
+from landtally.workspace import checkpoint_measured
 
 # The rolling hash covers sixteen bytes, built by doubling the window four times.
 _WINDOW_STEPS = (1, 2, 4, 8)
 _ROLLING_BASE = 0x9E3779B1
 
+# Copies of a chunk up to which spreading them over tasks cannot pay.
+_NEVER_HOT = 256
+
 
 class TokenColumns(NamedTuple):
     """What to return for each document: a ``schema`` and a function of the tokenizer, the ids and their counts."""
@@ -103,8 +106,9 @@ def _find_sharing(texts: DataFrame, chunk_bytes: int) -> _Sharing:
         return {"chunk_hash": chunks.hashes[np.diff(chunks.cuts) >= chunk_bytes // 2]}
 
     hashes = map_texts(texts.select("text"), hashes_worth_sharing, "chunk_hash bigint")
-    repeated = checkpoint(hashes.groupBy("chunk_hash").count().where("count > 1"))
-    hot = repeated.where(f"count > {HOT_KEY_ROWS.of(texts.sparkSession)}")
+    repeated, measured = checkpoint_measured(hashes.groupBy("chunk_hash").count().where("count > 1"), uses="sum(count)")
+    fair_share = max((measured["uses"] or 0) // task_count(texts), _NEVER_HOT)
+    hot = repeated.where(f"count > {min(fair_share, HOT_KEY_ROWS.of(texts.sparkSession))}")
     return _Sharing(chunk_bytes, HashFilter(repeated.select("chunk_hash")), HashFilter(hot.select("chunk_hash")))
 
 
