@@ -1,5 +1,7 @@
 """64-bit hashes of many values at once, and lookups by them."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 from landtally.batches.ragged import firsts, ranges
@@ -8,6 +10,7 @@ from landtally.batches.ragged import firsts, ranges
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_TALLIED_AT_ONCE = 1 << 22
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -66,6 +69,17 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
+def partial_tallies(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tallies that together count the hashes of all ``arrays``, as few as bounded memory allows."""
+    held = [np.empty(0, np.uint64)]
+    for hashes in arrays:
+        if sum(map(len, held)) >= _TALLIED_AT_ONCE:
+            yield tally(np.concatenate(held))
+            held = []
+        held.append(hashes)
+    yield tally(np.concatenate(held))
+
+
 def distinct_per_list(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort each of the lists laid end to end in ``values`` and drop its repeats: the values and counts left."""
     values, ends = values.copy(), np.cumsum(counts)

@@ -31,7 +31,7 @@ from landtally.llm.frames import (
     stored,
     texts_of,
 )
-from landtally.llm.hashing import HashIndex, mix, tally
+from landtally.llm.hashing import HashIndex, mix, partial_tallies
 from landtally.llm.log_bilinear import LogBilinear, Trainer
 from landtally.llm.words import SPACED_WORD, split_words
 from landtally.operators.frames import derive, named
@@ -41,7 +41,6 @@ _UNITS = 2048
 # The low bits of a token's hash hold its spelling class.
 _SPELLINGS = 512
 _END = np.uint64(0)
-_TOKENS_COUNTED_AT_ONCE = 1 << 22
 # Each phase trains on its own sixteenths of the texts. The short early ones give all tasks a common start, without
 # which their vectors could not be averaged.
 _PHASES = ((0, 0), (1, 3), (4, 15))
@@ -93,13 +92,8 @@ class CorpusModel(NamedTuple):
 
 
 def _count_tokens(batches: Batches) -> Iterator[Columns]:
-    held = [np.empty(0, np.uint64)]
-    for batch in slices(batches):
-        if sum(map(len, held)) >= _TOKENS_COUNTED_AT_ONCE:
-            yield dict(zip(("token", "uses"), tally(np.concatenate(held))))
-            held = []
-        held.append(_tokens(batch["text"])[0])
-    yield dict(zip(("token", "uses"), tally(np.concatenate(held))))
+    for token, uses in partial_tallies(_tokens(batch["text"])[0] for batch in slices(batches)):
+        yield {"token": token, "uses": uses}
 
 
 def _train_copy(vocabulary: Broadcast, start: LogBilinear, batches: Batches) -> Iterator[Columns]:

@@ -25,8 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.batches.ragged import flags, owners
-from landtally.llm.frames import Columns, HashFilter, keyed_rows, keyed_texts, lists_of, map_texts
-from landtally.llm.hashing import distinct_per_list, span_hashes, tally
+from landtally.llm.frames import (
+    Batches,
+    Columns,
+    HashFilter,
+    keyed_rows,
+    keyed_texts,
+    lists_of,
+    map_batches,
+    map_texts,
+    slices,
+)
+from landtally.llm.hashing import distinct_per_list, partial_tallies, span_hashes
 from landtally.llm.identifiers import TELLTALE, Span, find_hidden_numbers, find_identifiers
 from landtally.llm.words import PLAIN_WORD, split_words, text_bytes
 from landtally.operators.frames import named, no_rows
@@ -121,11 +131,12 @@ def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The number of documents ``with_term`` for the ``key`` of each of ``terms``, and of a few other terms."""
     wanted = _shared_filter(terms)
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(("key", "with_term"), tally(_wanted_keys(wanted, batch["text"])[0])))
+    def count(batches: Batches) -> Iterator[Columns]:
+        for key, with_term in partial_tallies(_wanted_keys(wanted, batch["text"])[0] for batch in slices(batches)):
+            yield {"key": key, "with_term": with_term}
 
-    per_batch = map_texts(texts.select("text"), count, "key bigint, with_term bigint")
-    return per_batch.groupBy("key").agg(*named(with_term="sum(with_term)"))
+    per_task = map_batches(texts.select("text"), count, "key bigint, with_term bigint")
+    return per_task.groupBy("key").agg(*named(with_term="sum(with_term)"))
 
 
 def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -210,7 +221,8 @@ def _sanitised_rows(documents: DataFrame, policy: Policy) -> DataFrame:
         return pa.array(results, _SANITISED_IN_ARROW)
 
     rows = keyed_rows(documents).join(broadcast_if_small(replacements), "row_key", "left")
-    return rows.select("document", sanitise(F.col("document.text").cast("string"), "replacements").alias("sanitised"))
+    text = F.make_valid_utf8(F.col("document.text").cast("string"))
+    return rows.select("document", sanitise(text, "replacements").alias("sanitised"))
 
 
 def personal_data(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
