@@ -23,6 +23,9 @@ from landtally.llm.words import text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+# Each worker caches two to this power of stretches, at 48 bytes each.
+DEFAULT_CACHE_BITS = 19
+
 # How the byte-level pre-tokenizer splits a text.
 _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # First bytes of the UTF-8 forms of the white space beyond ASCII.
@@ -32,7 +35,6 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _FIRST_UNSETTLED_BYTE = 0xD4
 _LONGEST_FAST_STRETCH = 256
 
-_CACHE_BITS = 19
 _CACHED_BYTES = 23
 _CACHED_IDS = 11
 
@@ -52,14 +54,14 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class ByteBpe:
     """Encodes and decodes exactly as the ``tokenizers`` library does, without special tokens being added."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bits: int = DEFAULT_CACHE_BITS):
         described = json.loads(definition)
         model, splitter, added = described["model"], described["pre_tokenizer"] or {}, described["added_tokens"]
         plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
         spaced = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
         if model["type"] != "BPE" or described["normalizer"] or not plain or spaced:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
-        self._definition = definition
+        self._definition, self._cache_bits = definition, cache_bits
         self.special_ids = {token["content"]: token["id"] for token in added}
         symbols = _byte_of_symbol()
         spelled = {number: token.translate(symbols).encode("latin-1") for token, number in model["vocab"].items()}
@@ -88,8 +90,8 @@ class ByteBpe:
 
     @cached_property
     def _cache(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per slot, a stretch spelled out in three numbers, and its ids after their count. 24 MB in all."""
-        slots = 1 << _CACHE_BITS
+        """Per slot, a stretch spelled out in three numbers, and its ids after their count."""
+        slots = 1 << self._cache_bits
         return np.zeros((slots, 3), np.uint64), np.zeros((slots, 1 + _CACHED_IDS), self.id_type)
 
     def _encode_stretches(self, data: np.ndarray, lengths: np.ndarray, anchored: np.ndarray) -> np.ndarray:
@@ -115,8 +117,7 @@ class ByteBpe:
         places = _spread(slots * cached_ids.shape[1] + 1, counts[chosen])
         cached_ids.reshape(-1)[places] = ids[_spread(firsts(counts)[chosen], counts[chosen])]
 
-    @staticmethod
-    def _cache_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _cache_keys(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot of each stretch, and its first bytes and length as three numbers."""
         lengths = ends - starts
         keys = np.zeros((len(starts), 3), np.uint64)
@@ -126,7 +127,7 @@ class ByteBpe:
             keys[long, part] = leading_bytes(data, starts[long] + 8 * part, ends[long])
         keys[:, 2] |= np.minimum(lengths, 255).astype(np.uint64) << 56
         folded = (keys[:, 2] * GOLDEN + keys[:, 1]) * GOLDEN + keys[:, 0]
-        return ((folded ^ (folded >> 29)) * GOLDEN >> (64 - _CACHE_BITS)).view(np.int64), keys
+        return ((folded ^ (folded >> 29)) * GOLDEN >> (64 - self._cache_bits)).view(np.int64), keys
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and how many each has."""
@@ -166,7 +167,7 @@ class ByteBpe:
         return [spelling.decode(errors="replace") for spelling in self.spell(ids, counts).to_pylist()]
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
+def share_tokenizer(spark: SparkSession, path: str | None = None, cache_bits: int = DEFAULT_CACHE_BITS) -> Broadcast:
     """Send the tokenizer file at ``path`` to the executors; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    return spark.sparkContext.broadcast(ByteBpe(file.read_text(encoding="utf-8")))
+    return spark.sparkContext.broadcast(ByteBpe(file.read_text(encoding="utf-8"), cache_bits))

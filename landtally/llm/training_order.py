@@ -34,6 +34,8 @@ from landtally.workspace import broadcast_if_small, checkpoint
 _FEISTEL_STEPS = 8
 # The stream is laid out in this many stretches of about equal size, whose totals are added up in one task.
 _STREAM_STRETCHES = 1 << 14
+# Nearly all the time goes into tokenizing, which is worth a larger cache than usual.
+_CACHE_BITS = 20
 _LAYOUT_NOTE = "layout.json"
 
 
@@ -178,7 +180,7 @@ def write_training_shards(
     target = Folder(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    tokenizer = share_tokenizer(spark, tokenizer_path)
+    tokenizer = share_tokenizer(spark, tokenizer_path, _CACHE_BITS)
     _place_documents(texts, tokenizer).write.parquet(f"{target.path}/documents.parquet")
     placed = spark.read.parquet(f"{target.path}/documents.parquet")
     total = placed.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
