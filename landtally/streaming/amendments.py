@@ -8,7 +8,7 @@ from landtally.operators.frames import derive, named
 from landtally.sinks.tables import KeyedTable
 from landtally.sources.schemas import HARVEST_AMEND
 from landtally.sources.warehouse import Warehouse
-from landtally.streaming.job import StreamJob, upserting
+from landtally.streaming.job import StreamJob, first_sightings, upserting
 
 _PERMIT = ["forest_file_id", "cutting_permit_id"]
 
@@ -34,10 +34,7 @@ class FirstAmendments(StreamJob):
 
 
 class MonthlyAmendmentCounts(StreamJob):
-    """Per calendar month, the rows delivered, the distinct amendments among them and the rows that came late.
-
-    Copies of one amendment pass through one task, so the size of a batch bounds what they can cost.
-    """
+    """Per calendar month, the rows delivered, the distinct amendments among them and the rows that came late."""
 
     feeds = (HARVEST_AMEND,)
 
@@ -50,11 +47,9 @@ class MonthlyAmendmentCounts(StreamJob):
         dated = amendments.where("amend_status_date IS NOT NULL")
         is_late = f"entry_timestamp > amend_status_date + INTERVAL {self._late_after_hours} HOURS"
         deliveries = dated.selectExpr("amend_status_date", "true AS is_delivery", f"{is_late} AS is_late")
-        first_sightings = dated.select(*_PERMIT, "amend_status_date").dropDuplicates()
+        distinct = first_sightings(dated.select(*_PERMIT, "amend_status_date"))
         counts = (
-            deliveries.unionByName(
-                first_sightings.selectExpr("amend_status_date", "false AS is_delivery", "false AS is_late")
-            )
+            deliveries.unionByName(distinct.selectExpr("amend_status_date", "false AS is_delivery", "false AS is_late"))
             .groupBy(*named(month_start="trunc(date(amend_status_date), 'MONTH')"))
             .agg(
                 *named(

@@ -5,7 +5,9 @@ with the number of keys instead; ``landtally.session`` keeps it in RocksDB, off
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +21,20 @@ def open_feed(spark: SparkSession, path: str, table: Table, files_per_batch: int
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first arrives. Nulls equal each other.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a row that floods the feed would fall on
+    one task. The tasks that read the feed therefore drop the repeats in each of their Arrow batches first.
+    """
+    return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates()
+
+
 def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Store the groups of a streaming aggregate that each batch changes.
 

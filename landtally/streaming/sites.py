@@ -13,7 +13,7 @@ from landtally.sinks.tables import KeyedTable
 from landtally.sources.datasets import RECREATION_AREAS, SPECIAL_USE
 from landtally.sources.schemas import RECREATION_POLY, SPECIAL_USE_PERMIT, SPECIAL_USE_POLY
 from landtally.sources.warehouse import Warehouse
-from landtally.streaming.job import StreamJob
+from landtally.streaming.job import StreamJob, first_sightings
 from landtally.workspace import checkpoint
 
 
@@ -47,7 +47,7 @@ class SpecialUseMatches(StreamJob):
         entered = (
             permits.where(f"{rules.EDITED_BY_STAFF} AND {years.in_year('entry_timestamp', self._year)}")
             .selectExpr("forest_file_id AS map_label", "entry_timestamp")
-            .dropDuplicates()
+            .transform(first_sightings)
             .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
         )
         matches = in_use.join(entered, ["map_label", "salt"]).select(

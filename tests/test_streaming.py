@@ -1,5 +1,6 @@
 """Each stream, fed in batches and made to repeat one after a crash, ends with the result of a batch job."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +8,7 @@ from landtally.cli import main
 from landtally.sinks.tables import VersionedTable
 from landtally.sources.warehouse import Warehouse
 from landtally.streaming.amendments import FirstAmendments, MonthlyAmendmentCounts
-from landtally.streaming.job import StreamJob, open_feed
+from landtally.streaming.job import StreamJob, first_sightings, open_feed
 from landtally.streaming.roads import EditSessions, RoadAlerts
 from landtally.streaming.sites import RecreationReport, SpecialUseMatches
 from tests.support.counterparts import assert_right
@@ -54,6 +55,21 @@ def test_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, job_type, co
     assert_right(counterpart, run_with_a_crash(spark, awkward, tmp_path, job_type).read().collect(), awkward)
 
 
+def test_a_row_that_floods_a_feed_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for part in range(2):
+        files = ["A1"] * 50_000 + [None, None, f"B{part}"]
+        pq.write_table(pa.table({"file": files}), tmp_path / "landing" / f"{part}.parquet")
+    feed = spark.readStream.schema("file string").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/landing")
+    writer = first_sightings(feed).writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/seen", checkpointLocation=f"{tmp_path}/progress")
+    query.awaitTermination()
+    seen = spark.read.parquet(f"{tmp_path}/seen").sort("file").collect()
+    assert [row.file for row in seen] == [None, "A1", "B0", "B1"]
+    states = [batch.stateOperators[0] for batch in query.recentProgress]
+    assert 0 < sum(state.customMetrics["numDroppedDuplicateRows"] for state in states) < 20
+
+
 def test_alerts_are_sent_once_and_unreadable_lines_are_set_aside(spark, awkward, tmp_path):
     job = run_with_a_crash(spark, awkward, tmp_path, RoadAlerts)
     assert_right("stream_road_alerts", job.read().collect(), awkward)
