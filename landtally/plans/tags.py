@@ -22,7 +22,7 @@ LABEL = ["dataset", "map_label"]
 def org_landscape_units(spark: SparkSession, folder: str, *, organisation: str = DEFAULT_ORGANISATION) -> DataFrame:
     """The names of the landscape units that touch an organisation's land; its reports are limited to these."""
     boundaries = Boundaries(Warehouse(spark, folder), organisation, [CONSULTATION_AREAS, LANDSCAPE_UNITS])
-    by_name = boundaries.unit_contacts.groupBy(*named(landscape_unit_name="unit_name"))
+    by_name = boundaries.unit_contacts().groupBy(*named(landscape_unit_name="unit_name"))
     return by_name.agg(*named(units="count(*)", contacts="sum(areas)"))
 
 

@@ -1,5 +1,6 @@
 """The boundary layers as the reports use them, in one index, so that a shape is located in one pass."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,21 +33,10 @@ def _zones_of(layer: Table) -> Sql:
     return f"filter(zones, zone -> zone.layer = '{layer.name}')"
 
 
-def _unit_contacts(index: ZoneIndex) -> DataFrame:
-    units = index.tiles.where(f"layer = '{LANDSCAPE_UNITS.name}'").selectExpr(
-        *CELL, "zone_id AS unit_id", "zone_name AS unit_name", "other AS tile"
-    )
-    contacts = relate(index.pair_tiles(units).where(f"layer = '{CONSULTATION_AREAS.name}'")).where("meets")
-    by_unit = contacts.groupBy("unit_id", "unit_name", *named(organisation="zone_name"))
-    return by_unit.agg(*named(areas="bigint(size(collect_set(zone_id)))"))
-
-
 class Boundaries:
     """An organisation's land, the landscape units, the important harvest areas and the nations' areas.
 
     Leave a layer out of ``layers`` if its tags are not needed; shapes then lie in none of its zones.
-    ``unit_contacts`` lists per ``organisation`` each ``unit_id`` and ``unit_name`` on its land, with how
-    many of its consultation ``areas`` that unit meets.
     """
 
     def __init__(self, warehouse: Warehouse, organisation: str | None, layers: Sequence[Table] = BOUNDARY_LAYERS):
@@ -59,7 +49,23 @@ class Boundaries:
         zones = warehouse.layered_zones(*((layer, relevant[layer.name]) for layer in layers))
         name = f"IF(layer = '{HARVEST_AREAS.name}', string({rules.harvest_area_id('zone_name')}), zone_name)"
         self._index = ZoneIndex(derive(zones, zone_name=name))
-        self.unit_contacts = broadcast_if_small(_unit_contacts(self._index))
+        self._contacts, self._finding_contacts = None, threading.Lock()
+
+    def unit_contacts(self) -> DataFrame:
+        """Per ``organisation``, each ``unit_id`` and ``unit_name`` on its land, and how many ``areas`` it meets."""
+        units = self._index.tiles.where(f"layer = '{LANDSCAPE_UNITS.name}'").selectExpr(
+            *CELL, "zone_id AS unit_id", "zone_name AS unit_name", "other AS tile"
+        )
+        contacts = relate(self._index.pair_tiles(units).where(f"layer = '{CONSULTATION_AREAS.name}'")).where("meets")
+        by_unit = contacts.groupBy("unit_id", "unit_name", *named(organisation="zone_name"))
+        return by_unit.agg(*named(areas="bigint(size(collect_set(zone_id)))"))
+
+    def contact_lookup(self) -> DataFrame:
+        """The ``unit_contacts``, ready to be joined. They are stored when the first report needs them."""
+        with self._finding_contacts:
+            if self._contacts is None:
+                self._contacts = broadcast_if_small(self.unit_contacts())
+        return self._contacts
 
     def locate(self, shapes: DataFrame) -> DataFrame:
         """Replace the geometry by arrays with one element per zone that the shape meets.
@@ -83,4 +89,4 @@ class Boundaries:
         """
         on_land = derive(located, organisation="explode(array_distinct(land))")
         in_units = derive(on_land, unit_name="explode(array_distinct(units.zone_name))")
-        return in_units.join(self.unit_contacts, ["organisation", "unit_name"], "left_semi").drop("land", "units")
+        return in_units.join(self.contact_lookup(), ["organisation", "unit_name"], "left_semi").drop("land", "units")

@@ -67,9 +67,9 @@ class Reports:
         )
         if only_labels is not None:
             selected = [rows.join(only_labels, "map_label", "left_semi") for rows in selected]
-        self._parts = concurrently(
-            spark, [partial(build, rows, boundaries, scope.options) for build, rows in zip(report_types, selected)]
-        )
+        # Likewise, locating them does not have to wait for the units on the organisation's land.
+        builds = [partial(build, rows, boundaries, scope.options) for build, rows in zip(report_types, selected)]
+        _, *self._parts = concurrently(spark, [boundaries.contact_lookup, *builds])
 
     def labels(self) -> DataFrame:
         """One row per label, with the ``objectid`` of the shape that stands for it; for roads, that of a line."""

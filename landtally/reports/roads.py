@@ -39,7 +39,7 @@ _OF_SECTION = [
 def unit_mentions(located_sections: DataFrame, boundaries: Boundaries) -> DataFrame:
     """Per organisation and label, a ``bag`` with one unit name per section, unit it meets and area that unit meets."""
     by_unit = located_sections.selectExpr("map_label", "explode(units.zone_id) AS unit_id")
-    return bag_per_key(by_unit.join(boundaries.unit_contacts, "unit_id"), _ROAD, "unit_name", times="areas")
+    return bag_per_key(by_unit.join(boundaries.contact_lookup(), "unit_id"), _ROAD, "unit_name", times="areas")
 
 
 def road_candidates(warehouse: Warehouse, scope: Scope, year: int) -> DataFrame:
