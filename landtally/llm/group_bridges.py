@@ -31,7 +31,7 @@ def unsettled_sets(sets: DataFrame, components: DataFrame, threshold: Fraction)
     shingles = sets.join(members, "set_id").selectExpr("set_id", "component", "n_shingles", "explode(shingles) AS key")
     contested = shingles.groupBy("key").agg(*named(contested="min(component) != max(component)")).where("contested")
     return (
-        shingles.join(broadcast_if_small(contested.select("key")), "key", "left_semi")
+        lookup_join(shingles, broadcast_if_small(contested.select("key")), ["key"], "left_semi")
         .groupBy("set_id", "component", "n_shingles")
         .agg(*named(shared="count(*)"))
         .where(f"{whole} * shared >= {common} * n_shingles")

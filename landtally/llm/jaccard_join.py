@@ -62,12 +62,11 @@ def _star_pairs(sets: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that reach the threshold, as edges. Adaptive execution splits the partition of a star's centre."""
+    """The pairs that reach the threshold, as edges. The centre of a large star is copied to several tasks."""
     common, whole = threshold.as_integer_ratio()
     side = sets.select("set_id", "shingles")
     return (
-        side.join(broadcast_if_small(pairs), "set_id")
-        .join(side.toDF("centre", "others"), "centre")
+        lookup_join(side.join(broadcast_if_small(pairs), "set_id"), side.toDF("centre", "others"), ["centre"])
         .where(
             f"{common + whole}L * size(array_intersect(shingles, others))"
             f" >= {common}L * (size(shingles) + size(others))"
