@@ -7,8 +7,9 @@ term's **disclosure** is the largest share ``PMI / IC`` that it reveals of any e
 it. Terms above a threshold are masked in every document, also where the entity itself is absent. This is the model of
 Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
 
-In a passage that is copied with small edits, every rare word would seem to reveal the entity beside it. ``n(c, t)``
-therefore counts different surroundings rather than documents. The estimate is sharpest after deduplication.
+In a text that is copied with small edits, every rare word would seem to reveal the entity in it. A pair must therefore
+be seen in several **settings**: documents that are no near copies of each other. That decides only whether there is
+enough evidence, and changes none of the counts.
 """
 
 import re
@@ -36,7 +37,7 @@ from landtally.llm.frames import (
     map_texts,
     slices,
 )
-from landtally.llm.hashing import distinct_per_list, partial_tallies, span_hashes
+from landtally.llm.hashing import distinct_per_list, gram_hashes, mix, partial_tallies, span_hashes
 from landtally.llm.identifiers import TELLTALE, Span, find_hidden_numbers, find_identifiers
 from landtally.llm.words import PLAIN_WORD, split_words, text_bytes
 from landtally.operators.frames import named, no_rows
@@ -48,6 +49,11 @@ _SANITISED_IN_ARROW = pa.struct(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))}
 )
 _REMOVED = "[REMOVED]"
+_PAIR = ["entity", "key"]
+
+_SKETCH_BITS = 256
+_SHUFFLERS = mix(np.arange(1, _SKETCH_BITS + 1)) | np.uint64(1)
+_SHUFFLED_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -55,8 +61,8 @@ class Policy:
     """What to protect, and how strictly.
 
     ``names`` are further entities, matched as whole words in any case. A term co-occurs with an entity within
-    ``window`` words of it. A pair counts once it was seen in ``min_settings`` different surroundings, because one
-    passage is no evidence however often it is copied. From a disclosure of ``generalise_at`` a term is replaced by its
+    ``window`` words of it. A pair counts once it was seen in ``min_settings`` different settings, because one
+    text is no evidence however often it is copied. From a disclosure of ``generalise_at`` a term is replaced by its
     nearest harmless ancestor in ``broader``, or else by its class; from ``remove_at`` nothing of it is left.
     """
 
@@ -96,24 +102,34 @@ def _hashes_of(strings: list[str]) -> np.ndarray:
     return span_hashes(data, offsets[:-1], offsets[1:])
 
 
-def _co_occurrences(text: str, policy: Policy) -> Iterator[tuple[str, str, str]]:
-    """Each entity of a text with each term near it, once, and the surroundings. The empty term counts the entity."""
+def _setting(keys: np.ndarray) -> list[int]:
+    """A one-bit MinHash sketch of the pairs of consecutive terms, over a whole text."""
+    shingles = gram_hashes(np.append(np.uint64(0), keys), 2)
+    parts = np.array_split(shingles, len(shingles) // _SHUFFLED_AT_ONCE + 1)
+    least = np.min([np.multiply.outer(part, _SHUFFLERS).min(axis=0, initial=2**64 - 1) for part in parts], axis=0)
+    return np.packbits(mix(least) & 1 == 1).view(np.int64).tolist()
+
+
+def _co_occurrences(text: str, policy: Policy) -> list[tuple[str, str, list[int]]]:
+    """Each entity of a text with each term near it, once, and the setting. The empty term counts the entity."""
     entities = policy.entities_in(text)
-    terms, pairs = _terms_outside(text, entities) if entities else [], {}
+    if not entities:
+        return []
+    terms, pairs = _terms_outside(text, entities), set()
     for kind, start, end in entities:
         spelling = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
         after = bisect_left(terms, end, key=re.Match.start)
         near = [term[0] for term in terms[max(0, after - policy.window) : after + policy.window]]
-        for term in ("", *near):
-            pairs.setdefault((f"{kind}:{spelling}", term), " ".join(near[:1] + near[-1:]))
-    return ((*pair, setting) for pair, setting in pairs.items())
+        pairs.update((f"{kind}:{spelling}", term) for term in ("", *near))
+    setting = _setting(_hashes_of([term[0] for term in terms]))
+    return [(*pair, setting) for pair in pairs]
 
 
 def _co_occurrence_rows(policy: Policy, batch: pa.RecordBatch) -> Columns:
     texts = batch["text"].filter(policy.may_have_entities(batch["text"])).to_pylist()
     rows = [row for text in texts for row in _co_occurrences(text, policy)]
     entities, terms, settings = ([row[column] for row in rows] for column in range(3))
-    return {"entity": _hashes_of(entities), "term": terms, "key": _hashes_of(terms), "setting": _hashes_of(settings)}
+    return {"entity": _hashes_of(entities), "term": terms, "key": _hashes_of(terms), "setting": settings}
 
 
 def _wanted_keys(wanted: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,26 +167,43 @@ def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return map_texts(texts, find, "row_key string, keys array<bigint>").selectExpr("row_key", "explode(keys) AS key")
 
 
+def _attested(sightings: DataFrame, pairs: DataFrame, min_settings: int) -> DataFrame:
+    """The ``pairs`` whose ``sightings`` are in ``min_settings`` or more settings.
+
+    Each pass sets aside one text of every pair with all its near copies: those that share half or more of their
+    shingles with it, so that a quarter or less of the bits of their sketches differ.
+    """
+    distance = " + ".join(f"bit_count(setting[{word}] ^ witness[{word}])" for word in range(_SKETCH_BITS // 64))
+    left = lookup_join(sightings.select(*_PAIR, "setting"), broadcast_if_small(pairs.select(*_PAIR)), _PAIR)
+    for _ in range(min_settings - 1):
+        left = checkpoint(left)
+        witnesses = broadcast_if_small(left.groupBy(*_PAIR).agg(*named(witness="min(setting)")))
+        left = lookup_join(left, witnesses, _PAIR).where(f"{distance} > {_SKETCH_BITS // 4}").drop("witness")
+    return pairs.join(left.select(*_PAIR).distinct(), _PAIR)
+
+
 def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each ``term`` whose ``disclosure``, counted over all documents, calls for masking it, with its hash ``key``."""
     texts = keyed_texts(documents)
     total = texts.count()
-    schema = "entity bigint, term string, key bigint, setting bigint"
+    schema = "entity bigint, term string, key bigint, setting array<bigint>"
+    sightings = checkpoint(map_texts(texts.select("text"), partial(_co_occurrence_rows, policy), schema))
     pairs = checkpoint(
-        map_texts(texts.select("text"), partial(_co_occurrence_rows, policy), schema)
-        .groupBy("entity", "term", "key")
-        .agg(*named(together="count(*)", settings="count(DISTINCT setting)"))
-        .where(f"term = '' AND together > 1 OR settings >= {policy.min_settings}")
+        sightings.groupBy("entity", "term", "key")
+        .agg(*named(together="count(*)"))
+        .where(f"together >= {policy.min_settings}")
     )
     # An entity that every document names carries no information that a term could reveal.
-    entities = pairs.where(f"term = '' AND together < {total}").selectExpr("entity", "together AS with_entity")
+    entities = pairs.where(f"term = '' AND together BETWEEN 2 AND {total - 1}")
+    entities = entities.selectExpr("entity", "together AS with_entity")
     candidates = checkpoint(lookup_join(pairs.where("term != ''"), entities, ["entity"]))
-    return checkpoint(
+    suspects = checkpoint(
         lookup_join(candidates, _frequencies(texts, candidates), ["key"])
-        .groupBy("term", "key")
-        .agg(*named(disclosure=f"max(1 + ln(settings / with_term) / ln({total} / with_entity))"))
+        .selectExpr(*_PAIR, "term", f"1 + ln(together / with_term) / ln({total} / with_entity) AS disclosure")
         .where(f"disclosure >= {policy.generalise_at}")
     )
+    proven = _attested(sightings, suspects, policy.min_settings)
+    return checkpoint(proven.groupBy("term", "key").agg(*named(disclosure="max(disclosure)")))
 
 
 def _replacements(terms: DataFrame, policy: Policy) -> DataFrame:

@@ -74,6 +74,19 @@ def test_disclosure_is_the_share_of_information_revealed(spark):
     assert found == pytest.approx({"zyxol": 1.0, "qorvex": revealed / carried})
 
 
+def disclosures(spark, texts):
+    return {row.term: row.disclosure for row in disclosing_terms(documents(spark, enumerate(texts))).collect()}
+
+
+@pytest.mark.parametrize("closing", ["", "with many thanks and kind wishes from all of us at the desk"])
+def test_a_signature_under_a_third_of_the_documents_is_disclosing(spark, closing):
+    rng = random.Random(3)
+    signed = [f"{prose(rng, 60)} {closing} Zyxol ann@example.org" for _ in range(500)]
+    others = [f"{prose(rng, 60)} {closing}" for _ in range(1000)]
+    found = disclosures(spark, signed + others)
+    assert found.get("zyxol") == 1.0 and not found.keys() & {"thanks", "desk", "th"}
+
+
 def test_rare_words_of_an_edited_copy_reveal_nothing(spark):
     rng = random.Random(2)
     words = f"{prose(rng, 15)} vuvuzela 10.0.0.1 {prose(rng, 15)}".split()
