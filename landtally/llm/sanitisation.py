@@ -7,6 +7,9 @@ term's **disclosure** is the largest share ``PMI / IC`` that it reveals of any e
 it. Terms above a threshold are masked in every document, also where the entity itself is absent. This is the model of
 Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
 
+Disclosure is worked out twice, with all four counts in documents and with all four in distinct texts, and the larger
+holds. So no number of exact copies, of whichever document, unmasks a term that the corpus without them would mask.
+
 In a text that is copied with small edits, every rare word would seem to reveal the entity in it. A pair must therefore
 be seen in several **settings**: documents that are no near copies of each other. That decides only whether there is
 enough evidence, and changes none of the counts.
@@ -14,7 +17,7 @@ enough evidence, and changes none of the counts.
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -27,22 +30,22 @@ from pyspark.sql import functions as F
 
 from landtally.batches.ragged import flags, owners
 from landtally.llm.frames import (
-    Batches,
     Columns,
     HashFilter,
     keyed_rows,
     keyed_texts,
     lists_of,
-    map_batches,
     map_texts,
     slices,
+    stored,
+    texts_of,
 )
-from landtally.llm.hashing import distinct_per_list, gram_hashes, mix, partial_tallies, span_hashes
+from landtally.llm.hashing import distinct_per_list, gram_hashes, mix, span_hashes
 from landtally.llm.identifiers import TELLTALE, Span, find_hidden_numbers, find_identifiers
 from landtally.llm.words import PLAIN_WORD, split_words, text_bytes
 from landtally.operators.frames import named, no_rows
 from landtally.operators.skew import lookup_join
-from landtally.workspace import broadcast_if_small, checkpoint
+from landtally.workspace import broadcast_if_small, checkpoint, checkpoint_measured
 
 _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: bigint, end: bigint>>>"
 _SANITISED_IN_ARROW = pa.struct(
@@ -126,10 +129,26 @@ def _co_occurrences(text: str, policy: Policy) -> list[tuple[str, str, list[int]
 
 
 def _co_occurrence_rows(policy: Policy, batch: pa.RecordBatch) -> Columns:
-    texts = batch["text"].filter(policy.may_have_entities(batch["text"])).to_pylist()
-    rows = [row for text in texts for row in _co_occurrences(text, policy)]
-    entities, terms, settings = ([row[column] for row in rows] for column in range(3))
-    return {"entity": _hashes_of(entities), "term": terms, "key": _hashes_of(terms), "setting": settings}
+    texts = batch.filter(policy.may_have_entities(batch["text"])).to_pylist()
+    rows = [(*row, text["copies"]) for text in texts for row in _co_occurrences(text["text"], policy)]
+    entities, terms, settings, copies = ([row[column] for row in rows] for column in range(4))
+    pairs = {"entity": _hashes_of(entities), "term": terms, "key": _hashes_of(terms)}
+    return {**pairs, "setting": settings, "copies": copies}
+
+
+def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each ``text`` once with its ``text_key`` and ``copies``, and the numbers of documents and of distinct texts.
+
+    Only the texts that have copies are grouped.
+    """
+    texts = texts_of(documents).selectExpr("text", "xxhash64(text) AS text_key")
+    per_text = texts.groupBy("text_key").agg(*named(copies="count(*)"))
+    counts, totals = checkpoint_measured(per_text, documents="coalesce(sum(copies), 0)", texts="count(*)")
+    copied = broadcast_if_small(counts.where("copies > 1").select("text_key"))
+    single = lookup_join(texts, copied, ["text_key"], "left_anti").selectExpr("*", "1L AS copies")
+    repeats = lookup_join(texts, copied, ["text_key"], "left_semi")
+    grouped = stored(repeats.groupBy("text_key", "text").agg(*named(copies="count(*)")), "copied-texts")
+    return single.unionByName(grouped), totals["documents"], totals["texts"]
 
 
 def _wanted_keys(wanted: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,15 +163,15 @@ def _shared_filter(terms: DataFrame) -> Broadcast:
 
 
 def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """The number of documents ``with_term`` for the ``key`` of each of ``terms``, and of a few other terms."""
+    """The documents ``with_term`` and the ``texts_with_term`` for the ``key`` of each of ``terms`` and a few others."""
     wanted = _shared_filter(terms)
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        for key, with_term in partial_tallies(_wanted_keys(wanted, batch["text"])[0] for batch in slices(batches)):
-            yield {"key": key, "with_term": with_term}
+    def find(batch: pa.RecordBatch) -> Columns:
+        return {"keys": lists_of(*_wanted_keys(wanted, batch["text"]))}
 
-    per_task = map_batches(texts.select("text"), count, "key bigint, with_term bigint")
-    return per_task.groupBy("key").agg(*named(with_term="sum(with_term)"))
+    per_text = map_texts(texts.select("text", "copies"), find, "copies bigint, keys array<bigint>")
+    per_key = per_text.selectExpr("copies", "explode(keys) AS key").groupBy("key")
+    return per_key.agg(*named(with_term="sum(copies)", texts_with_term="count(*)"))
 
 
 def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -184,22 +203,23 @@ def _attested(sightings: DataFrame, pairs: DataFrame, min_settings: int) -> Data
 
 def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each ``term`` whose ``disclosure``, counted over all documents, calls for masking it, with its hash ``key``."""
-    texts = keyed_texts(documents)
-    total = texts.count()
-    schema = "entity bigint, term string, key bigint, setting array<bigint>"
-    sightings = checkpoint(map_texts(texts.select("text"), partial(_co_occurrence_rows, policy), schema))
+    texts, total, total_texts = _distinct_texts(documents)
+    schema = "entity bigint, term string, key bigint, setting array<bigint>, copies bigint"
+    sightings = checkpoint(map_texts(texts, partial(_co_occurrence_rows, policy), schema))
     pairs = checkpoint(
         sightings.groupBy("entity", "term", "key")
-        .agg(*named(together="count(*)"))
-        .where(f"together >= {policy.min_settings}")
+        .agg(*named(together="sum(copies)", texts_together="count(*)"))
+        .where(f"texts_together >= {policy.min_settings}")
     )
     # An entity that every document names carries no information that a term could reveal.
     entities = pairs.where(f"term = '' AND together BETWEEN 2 AND {total - 1}")
-    entities = entities.selectExpr("entity", "together AS with_entity")
+    entities = entities.selectExpr("entity", "together AS with_entity", "texts_together AS texts_with_entity")
     candidates = checkpoint(lookup_join(pairs.where("term != ''"), entities, ["entity"]))
+    in_documents = f"1 + ln(together / with_term) / ln({total} / with_entity)"
+    in_texts = f"1 + ln(texts_together / texts_with_term) / ln({total_texts} / texts_with_entity)"
     suspects = checkpoint(
         lookup_join(candidates, _frequencies(texts, candidates), ["key"])
-        .selectExpr(*_PAIR, "term", f"1 + ln(together / with_term) / ln({total} / with_entity) AS disclosure")
+        .selectExpr(*_PAIR, "term", f"greatest({in_documents}, {in_texts}) AS disclosure")
         .where(f"disclosure >= {policy.generalise_at}")
     )
     proven = _attested(sightings, suspects, policy.min_settings)

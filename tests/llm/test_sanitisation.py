@@ -87,6 +87,21 @@ def test_a_signature_under_a_third_of_the_documents_is_disclosing(spark, closing
     assert found.get("zyxol") == 1.0 and not found.keys() & {"thanks", "desk", "th"}
 
 
+@pytest.mark.parametrize("copied", [400, 500, 700], ids=["term and entity", "term alone", "entity alone"])
+def test_exact_copies_unmask_no_term(spark, copied):
+    texts = {**dict(clinic_corpus()), 700: "write to ann@example.org"}
+    found = disclosures(spark, [*texts.values(), *[texts[copied]] * 1000])
+    assert found.get("zyxol") == 1.0 and found.get("qorvex", 0) > 0.96
+
+
+def test_edited_copies_of_a_disclosing_document_unmask_no_term(spark):
+    texts = dict(clinic_corpus())
+    words = texts[400].split()
+    copies = [" ".join(f"edit{n}" if at == n % 20 else word for at, word in enumerate(words)) for n in range(1000)]
+    found = disclosures(spark, [*texts.values(), *copies])
+    assert found.get("zyxol") == 1.0 and found.get("qorvex", 0) > 0.96
+
+
 def test_rare_words_of_an_edited_copy_reveal_nothing(spark):
     rng = random.Random(2)
     words = f"{prose(rng, 15)} vuvuzela 10.0.0.1 {prose(rng, 15)}".split()
