@@ -1,7 +1,7 @@
 """Removing personal data, and the terms that would give it away.
 
 The **protected entities** are the direct identifiers in the corpus and any names that the caller adds. Masking them is
-not enough if another term nearly always stands beside one. Over ``N`` documents, an entity ``c`` carries
+not enough if another term nearly always comes with one. Over ``N`` documents, an entity ``c`` carries
 ``IC(c) = log(N / n(c))`` of information, of which a term ``t`` reveals ``PMI(c; t) = log(N n(c, t) / (n(c) n(t)))``. A
 term's **disclosure** is the largest share ``PMI / IC`` that it reveals of any entity; at 1, the term alone identifies
 it. Terms above a threshold are masked in every document, also where the entity itself is absent. This is the model of
@@ -16,7 +16,6 @@ enough evidence, and changes none of the counts.
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -63,14 +62,13 @@ _SHUFFLED_AT_ONCE = 2048
 class Policy:
     """What to protect, and how strictly.
 
-    ``names`` are further entities, matched as whole words in any case. A term co-occurs with an entity within
-    ``window`` words of it. A pair counts once it was seen in ``min_settings`` different settings, because one
+    ``names`` are further entities, matched as whole words in any case. A term co-occurs with every entity
+    of its document. A pair counts once it was seen in ``min_settings`` different settings, because one
     text is no evidence however often it is copied. From a disclosure of ``generalise_at`` a term is replaced by its
     nearest harmless ancestor in ``broader``, or else by its class; from ``remove_at`` nothing of it is left.
     """
 
     names: tuple[str, ...] = ()
-    window: int = 10
     min_settings: int = 3
     generalise_at: float = 0.9
     remove_at: float = 0.99
@@ -113,27 +111,54 @@ def _setting(keys: np.ndarray) -> list[int]:
     return np.packbits(mix(least) & 1 == 1).view(np.int64).tolist()
 
 
-def _co_occurrences(text: str, policy: Policy) -> list[tuple[str, str, list[int]]]:
-    """Each entity of a text with each term near it, once, and the setting. The empty term counts the entity."""
-    entities = policy.entities_in(text)
-    if not entities:
-        return []
-    terms, pairs = _terms_outside(text, entities), set()
-    for kind, start, end in entities:
-        spelling = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-        after = bisect_left(terms, end, key=re.Match.start)
-        near = [term[0] for term in terms[max(0, after - policy.window) : after + policy.window]]
-        pairs.update((f"{kind}:{spelling}", term) for term in ("", *near))
-    setting = _setting(_hashes_of([term[0] for term in terms]))
-    return [(*pair, setting) for pair in pairs]
+def _spelling(text: str, entity: Span) -> str:
+    found = text[entity.start : entity.end]
+    return f"{entity.kind}:{re.sub('[^0-9]', '', found) if entity.kind in ('card', 'phone') else found.lower()}"
 
 
-def _co_occurrence_rows(policy: Policy, batch: pa.RecordBatch) -> Columns:
-    texts = batch.filter(policy.may_have_entities(batch["text"])).to_pylist()
-    rows = [(*row, text["copies"]) for text in texts for row in _co_occurrences(text["text"], policy)]
-    entities, terms, settings, copies = ([row[column] for row in rows] for column in range(4))
-    pairs = {"entity": _hashes_of(entities), "term": terms, "key": _hashes_of(terms)}
-    return {**pairs, "setting": settings, "copies": copies}
+def _entity_lists(policy: Policy, batch: pa.RecordBatch) -> Columns:
+    """The distinct ``entities`` of each text."""
+    spellings, counts = [], np.zeros(len(batch), np.int64)
+    for row in np.flatnonzero(policy.may_have_entities(batch["text"])):
+        text = batch["text"][row].as_py()
+        found = sorted({_spelling(text, entity) for entity in policy.entities_in(text)})
+        spellings += found
+        counts[row] = len(found)
+    return {"entities": lists_of(_hashes_of(spellings), counts)}
+
+
+def _term_lists(policy: Policy, batch: pa.RecordBatch) -> Columns:
+    """The distinct ``terms`` of each text, their ``keys``, and the text's ``setting``."""
+    columns = {"terms": [], "keys": [], "setting": []}
+    for text in batch["text"].to_pylist():
+        terms = [term[0] for term in _terms_outside(text, policy.entities_in(text))]
+        keys = _hashes_of(terms)
+        distinct, places = np.unique(keys, return_index=True)
+        columns["terms"].append([terms[place] for place in places])
+        columns["keys"].append(distinct.view(np.int64))
+        columns["setting"].append(_setting(keys))
+    return columns
+
+
+def _sightings(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` of ``mentions`` with every ``term`` and ``key`` of its text, and ``copies`` and ``setting``.
+
+    What is stored has one row per text. The pairs are formed where they are read, so each task can total them first.
+    """
+    per_text = broadcast_if_small(mentions.groupBy("text_key").agg(*named(entities="collect_list(entity)")))
+    schema = "copies bigint, entities array<bigint>, terms array<string>, keys array<bigint>, setting array<bigint>"
+    lists = stored(map_texts(texts.join(per_text, "text_key"), partial(_term_lists, policy), schema), "terms")
+    per_entity = lists.selectExpr("copies", "setting", "terms", "keys", "explode(entities) AS entity")
+    return per_entity.selectExpr("copies", "setting", "entity", "inline(arrays_zip(terms, keys)) AS (term, key)")
+
+
+def _without_entities(texts: pa.Array, policy: Policy) -> pa.Array:
+    """The texts without the words that belong to an entity, which are no terms."""
+    plain = texts.to_pylist()
+    for row in np.flatnonzero(policy.may_have_entities(texts)):
+        if entities := policy.entities_in(plain[row]):
+            plain[row] = " ".join(term[0] for term in _terms_outside(plain[row], entities))
+    return pa.array(plain, texts.type)
 
 
 def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, int, int]:
@@ -162,12 +187,12 @@ def _shared_filter(terms: DataFrame) -> Broadcast:
     return terms.sparkSession.sparkContext.broadcast(HashFilter(terms.select("key")))
 
 
-def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
+def _frequencies(texts: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
     """The documents ``with_term`` and the ``texts_with_term`` for the ``key`` of each of ``terms`` and a few others."""
     wanted = _shared_filter(terms)
 
     def find(batch: pa.RecordBatch) -> Columns:
-        return {"keys": lists_of(*_wanted_keys(wanted, batch["text"]))}
+        return {"keys": lists_of(*_wanted_keys(wanted, _without_entities(batch["text"], policy)))}
 
     per_text = map_texts(texts.select("text", "copies"), find, "copies bigint, keys array<bigint>")
     per_key = per_text.selectExpr("copies", "explode(keys) AS key").groupBy("key")
@@ -204,21 +229,25 @@ def _attested(sightings: DataFrame, pairs: DataFrame, min_settings: int) -> Data
 def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each ``term`` whose ``disclosure``, counted over all documents, calls for masking it, with its hash ``key``."""
     texts, total, total_texts = _distinct_texts(documents)
-    schema = "entity bigint, term string, key bigint, setting array<bigint>, copies bigint"
-    sightings = checkpoint(map_texts(texts, partial(_co_occurrence_rows, policy), schema))
+    lists = map_texts(texts, partial(_entity_lists, policy), "text_key bigint, copies bigint, entities array<bigint>")
+    mentions = checkpoint(lists.selectExpr("text_key", "copies", "explode(entities) AS entity"))
+    # An entity that every document names carries no information that a term could reveal.
+    entities = broadcast_if_small(
+        mentions.groupBy("entity")
+        .agg(*named(with_entity="sum(copies)", texts_with_entity="count(*)"))
+        .where(f"texts_with_entity >= {policy.min_settings} AND with_entity BETWEEN 2 AND {total - 1}")
+    )
+    sightings = _sightings(texts, lookup_join(mentions, entities, ["entity"]), policy)
     pairs = checkpoint(
         sightings.groupBy("entity", "term", "key")
         .agg(*named(together="sum(copies)", texts_together="count(*)"))
         .where(f"texts_together >= {policy.min_settings}")
     )
-    # An entity that every document names carries no information that a term could reveal.
-    entities = pairs.where(f"term = '' AND together BETWEEN 2 AND {total - 1}")
-    entities = entities.selectExpr("entity", "together AS with_entity", "texts_together AS texts_with_entity")
-    candidates = checkpoint(lookup_join(pairs.where("term != ''"), entities, ["entity"]))
+    candidates = checkpoint(lookup_join(pairs, entities, ["entity"]))
     in_documents = f"1 + ln(together / with_term) / ln({total} / with_entity)"
     in_texts = f"1 + ln(texts_together / texts_with_term) / ln({total_texts} / texts_with_entity)"
     suspects = checkpoint(
-        lookup_join(candidates, _frequencies(texts, candidates), ["key"])
+        lookup_join(candidates, _frequencies(texts, candidates, policy), ["key"])
         .selectExpr(*_PAIR, "term", f"greatest({in_documents}, {in_texts}) AS disclosure")
         .where(f"disclosure >= {policy.generalise_at}")
     )

@@ -102,6 +102,13 @@ def test_edited_copies_of_a_disclosing_document_unmask_no_term(spark):
     assert found.get("zyxol") == 1.0 and found.get("qorvex", 0) > 0.96
 
 
+def test_a_name_at_the_head_of_a_letter_reveals_the_address_at_its_foot(spark):
+    rng = random.Random(4)
+    letters = [f"Zyxol {prose(rng, 50)} zyxol@example.org" for _ in range(8)]
+    unsigned = [f"{prose(rng, 50)} zyxol@example.org" for _ in range(8)]
+    assert disclosures(spark, letters + unsigned + [prose(rng, 50) for _ in range(400)]) == {"zyxol": 1.0}
+
+
 def test_rare_words_of_an_edited_copy_reveal_nothing(spark):
     rng = random.Random(2)
     words = f"{prose(rng, 15)} vuvuzela 10.0.0.1 {prose(rng, 15)}".split()
