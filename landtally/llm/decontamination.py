@@ -3,9 +3,9 @@
 A **tile** is a run of words common to an item and a document; no word is in two tiles. Tiles may stand in any order,
 so an item is found even if its sentences were shuffled, split up or lightly edited.
 
-Every run of ``min_match`` words of the benchmark is a **seed**. The seeds are joined to the corpus where it is read,
-one block of bounded size at a time, so no text is shuffled. Seeds bound the coverage that tiling can reach, and only
-pairs whose bound meets the threshold are tiled.
+Every run of ``min_match`` words of the benchmark is a **seed**. Seeds bound the coverage that tiling can reach, and
+only pairs whose bound meets the threshold are tiled. The seeds of a small benchmark are broadcast, so no text is
+shuffled. Those of a larger one stay a table that is joined to the seeds of the documents.
 """
 
 from collections import defaultdict, deque
@@ -18,16 +18,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from landtally.batches.ragged import firsts, ranges
-from landtally.llm.frames import Columns, keyed_texts, map_texts, without_rows
-from landtally.llm.hashing import GOLDEN, HashIndex, gram_hashes, run_starts, tally
+from landtally.batches.ragged import firsts, owners, ranges
+from landtally.llm.frames import Columns, HashFilter, keyed_texts, lists_of, map_texts, stored, without_rows
+from landtally.llm.hashing import GOLDEN, HashIndex, distinct_per_list, gram_hashes, run_starts, tally
 from landtally.llm.words import PLAIN_WORD, split_words
-from landtally.operators.frames import named, union_all
-from landtally.workspace import broadcast_if_small
+from landtally.operators.frames import named
+from landtally.operators.skew import lookup_join, pair_join
+from landtally.workspace import broadcast_if_small, checkpoint
 
 _MATCH = (
     "struct<item_id: bigint, coverage: double, tiles: array<struct<item_word: int, document_word: int, length: int>>>"
 )
+_MATCHED_ROW = f"doc_id bigint, row_key string, found {_MATCH}"
 
 
 class Tile(NamedTuple):
@@ -98,6 +100,13 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, usable: np.ndarray, min
     return [tile._replace(document_word=int(places[tile.document_word])) for tile in tiles]
 
 
+def _tiling(item: np.ndarray, document: np.ndarray, shared: np.ndarray, min_match: int) -> dict:
+    """The ``tiles`` and ``coverage`` of an item whose seeds begin at the words ``shared`` of a document."""
+    usable = tally(np.add.outer(shared, np.arange(min_match)).ravel())[0]
+    tiles = greedy_tiles(item, document, usable, min_match)
+    return {"coverage": sum(tile.length for tile in tiles) / len(item), "tiles": tiles}
+
+
 class _SeedIndex:
     """A block of benchmark items, and for each distinct seed the places where it starts among their words."""
 
@@ -123,12 +132,10 @@ class _SeedIndex:
         for run in np.flatnonzero(reachable >= threshold):
             number = item[bounds[run]]
             shared = starts[np.isin(seeds, seed[bounds[run] : bounds[run + 1]])]
-            usable = tally(np.add.outer(shared, np.arange(self.min_match)).ravel())[0]
             words = self._words[self._firsts[number] :][: self._lengths[number]]
-            tiles = greedy_tiles(words, document, usable, self.min_match)
-            coverage = sum(tile.length for tile in tiles) / len(words)
-            if coverage >= threshold:
-                yield {"item_id": self._item_ids[number], "coverage": coverage, "tiles": tiles}
+            tiling = _tiling(words, document, shared, self.min_match)
+            if tiling["coverage"] >= threshold:
+                yield {"item_id": self._item_ids[number], **tiling}
 
 
 def _match_batch(shared_index: Broadcast, threshold: float, batch: pa.RecordBatch) -> Columns:
@@ -147,6 +154,60 @@ def _match_batch(shared_index: Broadcast, threshold: float, batch: pa.RecordBatc
     return {"doc_id": batch["doc_id"].take(taken), "row_key": batch["row_key"].take(taken), "found": matches}
 
 
+def _seeds(texts: pa.Array, min_match: int) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of all texts laid end to end, and how many each text has."""
+    words = split_words(texts, PLAIN_WORD)
+    counts = np.maximum(words.counts - min_match + 1, 0)
+    return gram_hashes(words.hashes, min_match)[ranges(firsts(words.counts), counts)[1]], counts
+
+
+def _item_seeds(min_match: int, batch: pa.RecordBatch) -> Columns:
+    return {"seeds": lists_of(*_seeds(batch["text"], min_match))}
+
+
+def _document_seeds(wanted: Broadcast, min_match: int, batch: pa.RecordBatch) -> Columns:
+    seeds, counts = _seeds(batch["text"], min_match)
+    passed = wanted.value.may_hold(seeds)
+    left = np.bincount(owners(counts)[passed], minlength=len(batch))
+    return {"seeds": lists_of(*distinct_per_list(seeds[passed], left))}
+
+
+def _tile_pairs(min_match: int, batch: pa.RecordBatch) -> Columns:
+    sides = (split_words(batch[column], PLAIN_WORD) for column in ("item_text", "text"))
+    items, documents = (np.split(words.hashes, np.cumsum(words.counts)[:-1]) for words in sides)
+    found = []
+    for item_id, item, document in zip(batch["item_id"].to_pylist(), items, documents):
+        shared = np.flatnonzero(np.isin(gram_hashes(document, min_match), gram_hashes(item, min_match)))
+        found.append({"item_id": item_id, **_tiling(item, document, shared, min_match)})
+    return {"found": found}
+
+
+def _joined_matches(texts: DataFrame, items: DataFrame, min_match: int, threshold: float) -> DataFrame:
+    """Match by a join on seeds, for a benchmark of any size."""
+    items = stored(items.selectExpr("*", "concat_ws(':', item_id, hex(xxhash64(text))) AS item_key"), "items")
+    item_seeds = stored(
+        map_texts(items, partial(_item_seeds, min_match), "item_key string, seeds array<bigint>")
+        .selectExpr("item_key", f"size(seeds) + {min_match - 1} AS words", "explode(seeds) AS seed")
+        .groupBy("item_key", "words", "seed")
+        .agg(*named(uses="count(*)")),
+        "item-seeds",
+    )
+    wanted = texts.sparkSession.sparkContext.broadcast(HashFilter(item_seeds.select("seed")))
+    lists = map_texts(texts, partial(_document_seeds, wanted, min_match), "row_key string, seeds array<bigint>")
+    document_seeds = stored(lists.selectExpr("row_key", "explode(seeds) AS seed"), "document-seeds")
+    # Each use of a shared seed lets tiles cover at most ``min_match`` more words of the item.
+    pairs = checkpoint(
+        pair_join(document_seeds, item_seeds, ["seed"])
+        .groupBy("row_key", "item_key", "words")
+        .agg(*named(uses="sum(uses)"))
+        .where(f"uses * {min_match} / words >= {threshold}")
+        .select("row_key", "item_key")
+    )
+    candidates = broadcast_if_small(lookup_join(pairs, items.withColumnRenamed("text", "item_text"), ["item_key"]))
+    tiled = map_texts(texts.join(candidates, "row_key"), partial(_tile_pairs, min_match), _MATCHED_ROW)
+    return tiled.where(f"found.coverage >= {threshold}")
+
+
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5, block_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -154,19 +215,17 @@ def benchmark_matches(
 
     Rows have ``doc_id``, ``row_key``, ``item_id``, ``coverage`` and ``tiles``, with words counted from 0. Words are
     runs of letters and digits; punctuation and the case of A to Z are ignored. An item with fewer than ``min_match``
-    words, null and empty ones included, matches nothing. A repeated item counts once. The corpus is read once for
-    every ``block_bytes`` of benchmark text.
+    words, null and empty ones included, matches nothing. A repeated item counts once. A benchmark under
+    ``block_bytes`` is broadcast and the corpus read once; any larger one is joined and the corpus read twice.
     """
     items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "CAST(text AS STRING) AS text").distinct()
-    blocks = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] // block_bytes + 1
-
-    def matches_of(block: int) -> DataFrame:
-        chosen = items.where(f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {blocks}) = {block}")
-        index = documents.sparkSession.sparkContext.broadcast(_SeedIndex(chosen.toArrow(), min_match))
-        step = partial(_match_batch, index, threshold)
-        return map_texts(keyed_texts(documents), step, f"doc_id bigint, row_key string, found {_MATCH}")
-
-    return union_all(map(matches_of, range(blocks))).select("doc_id", "row_key", "found.*")
+    texts, items = keyed_texts(documents), items.where("text IS NOT NULL")
+    if items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] < block_bytes:
+        index = documents.sparkSession.sparkContext.broadcast(_SeedIndex(items.toArrow(), min_match))
+        matches = map_texts(texts, partial(_match_batch, index, threshold), _MATCHED_ROW)
+    else:
+        matches = _joined_matches(texts, items, min_match, threshold)
+    return matches.select("doc_id", "row_key", "found.*")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, **tiling: float) -> DataFrame:
