@@ -11,7 +11,7 @@ Disclosure is worked out twice, with all four counts in documents and with all f
 holds. So no number of exact copies, of whichever document, unmasks a term that the corpus without them would mask.
 
 In a text that is copied with small edits, every rare word would seem to reveal the entity in it. A pair must therefore
-be seen in several **settings**: documents that are no near copies of each other. That decides only whether there is
+be seen in several **settings**: documents that no chain of near copies connects. That decides only whether there is
 enough evidence, and changes none of the counts.
 """
 
@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from landtally.batches.ragged import flags, owners
 from landtally.llm.frames import (
+    Batches,
     Columns,
     HashFilter,
+    hashes_in,
     keyed_rows,
     keyed_texts,
     lists_of,
+    map_groups,
     map_texts,
     slices,
     stored,
@@ -211,19 +214,35 @@ def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return map_texts(texts, find, "row_key string, keys array<bigint>").selectExpr("row_key", "explode(keys) AS key")
 
 
-def _attested(sightings: DataFrame, pairs: DataFrame, min_settings: int) -> DataFrame:
-    """The ``pairs`` whose ``sightings`` are in ``min_settings`` or more settings.
+def _has_settings(sketches: np.ndarray, wanted: int) -> bool:
+    """Whether the sketches fall into ``wanted`` or more groups that no chain of near copies connects.
 
-    Each pass sets aside one text of every pair with all its near copies: those that share half or more of their
-    shingles with it, so that a quarter or less of the bits of their sketches differ.
+    Near copies share half or more of their shingles, so that a quarter or less of the bits of their sketches differ.
     """
-    distance = " + ".join(f"bit_count(setting[{word}] ^ witness[{word}])" for word in range(_SKETCH_BITS // 64))
-    left = lookup_join(sightings.select(*_PAIR, "setting"), broadcast_if_small(pairs.select(*_PAIR)), _PAIR)
-    for _ in range(min_settings - 1):
-        left = checkpoint(left)
-        witnesses = broadcast_if_small(left.groupBy(*_PAIR).agg(*named(witness="min(setting)")))
-        left = lookup_join(left, witnesses, _PAIR).where(f"{distance} > {_SKETCH_BITS // 4}").drop("witness")
-    return pairs.join(left.select(*_PAIR).distinct(), _PAIR)
+    found = 0
+    while len(sketches) and (found := found + 1) < wanted:
+        # An outlier tends to have few copies, so its group is soon set aside.
+        reached = [sketches[np.bitwise_count(sketches ^ sketches[0]).sum(axis=1).argmax()]]
+        while reached and len(sketches):
+            near = np.bitwise_count(sketches ^ reached.pop()).sum(axis=1) <= _SKETCH_BITS // 4
+            reached.extend(sketches[near])
+            sketches = sketches[~near]
+    return found >= wanted
+
+
+def _attested(sightings: DataFrame, pairs: DataFrame, min_settings: int) -> DataFrame:
+    """The ``pairs`` whose ``sightings`` are in ``min_settings`` or more settings."""
+
+    def judge(batches: Batches) -> Columns:
+        pair, parts = {}, []
+        for batch in batches:
+            pair = batch.select(_PAIR).slice(0, 1).to_pydict()
+            parts.append(hashes_in(batch["setting"].flatten()).reshape(len(batch), -1).copy())
+        return {**pair, "attested": [_has_settings(np.concatenate(parts), min_settings)]}
+
+    wanted = lookup_join(sightings.select(*_PAIR, "setting"), broadcast_if_small(pairs.select(*_PAIR)), _PAIR)
+    judged = map_groups(wanted.groupBy(*_PAIR), judge, "entity bigint, key bigint, attested boolean")
+    return pairs.join(judged.where("attested"), _PAIR, "left_semi")
 
 
 def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

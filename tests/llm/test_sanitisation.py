@@ -116,6 +116,14 @@ def test_rare_words_of_an_edited_copy_reveal_nothing(spark):
     assert disclosing_terms(documents(spark, enumerate([*copies, "a vuvuzela", *["other"] * 500]))).collect() == []
 
 
+def test_copies_of_copies_are_one_setting_however_far_they_drift(spark):
+    rng = random.Random(5)
+    words = prose(rng, 100).split()
+    versions = [[*(f"edit{at}" for at in range(edited)), *words[edited:]] for edited in range(0, 101, 5)]
+    copies = [" ".join([*version, "vuvuzela 10.0.0.1"]) for version in versions]
+    assert disclosures(spark, copies + [prose(rng, 40) for _ in range(400)]) == {}
+
+
 def test_revealing_terms_are_masked_everywhere_and_clean_rows_are_untouched(spark, as_if_huge):
     rows = [*clinic_corpus(), (700, "call +1 4242 4242 4242 or 4242-4242-4242-4242, a1.2.3.4@b.c"), *odd_rows()]
     frame = documents(spark, rows).selectExpr("*", "-1 AS size")
