@@ -125,6 +125,20 @@ def map_groups(groups: GroupedData, step: Callable[[Batches], Columns], schema:
     return groups.applyInArrow(run, schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: list[str], step: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``step`` to the rows of both frames that share a key. Each such group must be of bounded size."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        columns = step(ours, theirs)
+        return pa.table([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+
+    # Naming the columns anew keeps Spark from confusing two frames that come from the same table.
+    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys)).applyInArrow(run, schema)
+
+
 class HashFilter:
     """A Bloom filter over the one bigint column of ``hashes``, of at most 16 MB however many there are.
 

@@ -1,4 +1,4 @@
-"""Splitting a batch of texts into hashed words."""
+"""Splitting a batch of texts into hashed or numbered words."""
 
 import re
 from typing import NamedTuple
@@ -23,6 +23,16 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
+class NumberedWords(NamedTuple):
+    """The words of all texts of a batch as positions in their ``vocabulary``, and how many each text has."""
+
+    vocabulary: pa.Array
+    numbers: np.ndarray
+    counts: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts laid end to end, and the offsets that bound each. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -42,11 +52,33 @@ def runs_of_kind(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return starts, cuts[wanted + 1], np.diff(np.searchsorted(starts, offsets))
 
 
+def bytes_matching(data: np.ndarray, pattern: str) -> np.ndarray:
+    """Whether each byte, read as a character, matches ``pattern``."""
+    table = bytes(match is not None for match in map(re.compile(pattern).match, map(chr, range(256))))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` from each of the ascending ``bounds`` to the next, without copying them."""
+    buffers = [None, pa.py_buffer(np.asarray(bounds, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _lowered_words(texts: pa.Array, word: str) -> tuple[np.ndarray, ...]:
+    data, offsets = text_bytes(texts)
+    data = np.frombuffer(data.tobytes().lower(), np.uint8)
+    return data, *runs_of_kind(bytes_matching(data, word), offsets)
+
+
 def split_words(texts: pa.Array, word: str) -> Words:
     """The words of ``texts`` with A to Z in lower case; ``word`` is one of the two patterns above."""
-    data, offsets = text_bytes(texts)
-    lowered = data.tobytes().lower()
-    in_word = bytes(match is not None for match in map(re.compile(word).match, map(chr, range(256))))
-    starts, ends, counts = runs_of_kind(np.frombuffer(lowered.translate(in_word), np.uint8), offsets)
-    data = np.frombuffer(lowered, np.uint8)
+    data, starts, ends, counts = _lowered_words(texts, word)
     return Words(span_hashes(data, starts, ends), counts, data, starts, ends)
+
+
+def number_words(texts: pa.Array, word: str) -> NumberedWords:
+    """Like ``split_words``, but words are told apart by their spelling instead of a hash."""
+    data, starts, ends, counts = _lowered_words(texts, word)
+    with_gaps = cut_bytes(data, np.append(np.column_stack([starts, ends]), len(data)))
+    encoded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+    return NumberedWords(encoded.dictionary, encoded.indices.to_numpy(), counts, data, starts)
