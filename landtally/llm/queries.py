@@ -3,18 +3,22 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.batches.ragged import firsts
 from landtally.llm.bpe import ByteBpe
 from landtally.llm.chunked_encoding import TokenColumns, encode_documents
+from landtally.llm.collocations import mine_collocations
 from landtally.llm.decontamination import contamination
 from landtally.llm.frames import Columns
 from landtally.llm.identifiers import KINDS
 from landtally.llm.jaccard_join import jaccard_groups
 from landtally.llm.language_id import identify_languages, train_language_model
+from landtally.llm.lexical_search import search_documents
 from landtally.llm.license_scan import scan_licenses
 from landtally.llm.lm_scoring import score_documents, train_corpus_model
+from landtally.llm.rank_bpe import RankTokenizer, map_encoded
 from landtally.llm.sanitisation import personal_data
 from landtally.llm.semantic_dedup import near_duplicate_vectors
 from landtally.llm.site_quality import assess_quality
@@ -51,6 +55,63 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN components USING (doc_id)
 """
 
+# What `phrase_collocations` computes, in DuckDB.
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH
+pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3]) AS size FROM pieces),
+grams AS (SELECT lang, unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS words FROM split),
+counts AS (SELECT lang, words, count(*) AS f FROM grams GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+cuts AS (SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts WHERE f >= 10),
+scored AS (
+    SELECT cuts.*, head.words AS head, tail.words AS tail, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]),
+subsumed AS (
+    SELECT lang, head AS words FROM scored WHERE 100 * a >= 50 * l
+    UNION SELECT lang, tail FROM scored WHERE 100 * a >= 50 * r),
+kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM scored ANTI JOIN subsumed USING (lang, words)
+    QUALIFY row_number() OVER (PARTITION BY lang, words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
+
+# What `benchmark_search` computes, in DuckDB.
+BENCHMARK_SEARCH_SQL = r"""
+WITH
+texts AS (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT DISTINCT NULL, * FROM benchmark),
+terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL),
+norms AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m FROM postings GROUP BY doc_id),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM norms) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, term FROM terms WHERE doc_id IS NULL)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -160,3 +221,26 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids (as 32-bit little-endian) and of their decoding."""
     return encode_documents(read_table(spark, folder), output=TOKEN_DIGESTS)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur ten times or more."""
+    return mine_collocations(read_table(spark, folder))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25."""
+    return search_documents(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def multilingual_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``bpe_digests``, by the ranks of the tokenizer for many languages."""
+
+    def digests(tokenizer: RankTokenizer, ids: pa.Array) -> Columns:
+        return {
+            "n_tokens": ids.value_lengths(),
+            "ids_sha256": [hashlib.sha256(listed.values.to_numpy().astype("<u4")).hexdigest() for listed in ids],
+            "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in tokenizer.decode(ids).to_pylist()],
+        }
+
+    return map_encoded(read_table(spark, folder), digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
