@@ -171,7 +171,7 @@ def _select(carried: pa.Table, postings: pa.Table, k1_tenths: int, top: int) ->
 def search_documents(
     documents: DataFrame, items: DataFrame, top: int = 10, bm25: Bm25 = Bm25(), pipeline: Pipeline = Pipeline()
 ) -> DataFrame:
-    """For each of ``items`` (``item_id``, ``text``), its ``top`` documents: ``item_id``, ``rank``, ``doc_id``, ``score``.
+    """The ``top`` documents for the ``text`` of each of ``items``: ``item_id``, ``rank``, ``doc_id`` and ``score``.
 
     Terms are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Of N documents with L
     terms in all, df hold a term; one with n terms holds it tf times. For each time that the item holds the term, the

@@ -31,7 +31,7 @@ def character_classes() -> np.ndarray:
 
 
 def split_pieces(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The matches of ``PIECE_PATTERN`` in all texts laid end to end, as bytes, and the offsets that bound each text's."""
+    """The matches of ``PIECE_PATTERN`` in all texts, as bytes, and the offsets that bound those of each text."""
     data, offsets = text_bytes(texts)
     points = _code_points(data.tobytes().decode())
     first_bytes = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))

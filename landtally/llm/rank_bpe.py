@@ -219,7 +219,7 @@ def _with_tokenizer(
 def map_encoded(
     documents: DataFrame, step: Callable[[RankTokenizer, pa.Array], Columns], schema: str, path: str | None = None
 ) -> DataFrame:
-    """Like ``encode_by_ranks``, but ``step`` makes the columns of ``schema`` from the lists of ids, in the same task."""
+    """Like ``encode_by_ranks``, but ``step`` makes the columns of ``schema`` from the ids, in the same task."""
 
     def encode(tokenizer: RankTokenizer, batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, _SLICE_BYTES):
