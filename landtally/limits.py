@@ -19,6 +19,15 @@ class Limit:
 # Measured bytes up to which a table is broadcast; a larger one is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.landtally.broadcastBytes", 128 * 1024 * 1024)
 
+# Bytes of the Bloom filter that is broadcast in place of a larger lookup table.
+KEY_FILTER_BYTES = Limit("spark.landtally.keyFilterBytes", 512 * 1024 * 1024)
+
+# Bytes of source files for each bucket of the year store.
+BUCKET_BYTES = Limit("spark.landtally.bucketBytes", 512 * 1024 * 1024)
+
+# Files of a table up to which their footers are read without starting tasks.
+FOOTERS_WITHOUT_TASKS = Limit("spark.landtally.footersWithoutTasks", 16)
+
 # Rows of one join key beyond which the key is salted over several tasks, however large the table is.
 HOT_KEY_ROWS = Limit("spark.landtally.hotKeyRows", 10_000)
 

@@ -49,7 +49,7 @@ def salts_per_key(rows: DataFrame, keys: list[str]) -> Sql | None:
     return f"IF({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), map({salts})[{key_hash}], 1)"
 
 
-def _is_marked_for_broadcast(rows: DataFrame) -> bool:
+def is_marked_for_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().simpleString(1) == "ResolvedHint (strategy=broadcast)"
 
 
@@ -73,7 +73,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A broadcast lookup moves no rows, so it needs no
     search for hot keys.
     """
-    salts = salts_per_key(rows, keys) if may_be_hot and not _is_marked_for_broadcast(lookup) else None
+    salts = salts_per_key(rows, keys) if may_be_hot and not is_marked_for_broadcast(lookup) else None
     if salts is None:
         return rows.join(lookup, keys, how)
     rows, lookup = salt_sides(rows, lookup, salts, "key_salt")

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landtally.limits import BROADCAST_BYTES
+from landtally.limits import BROADCAST_BYTES, Limit
 from landtally.session import concurrently
 
 _CHOOSING_FOLDER = threading.Lock()
@@ -60,14 +60,20 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a lookup table and mark it for broadcast if its measured size allows.
+def broadcast_room(spark: SparkSession, limit: Limit = BROADCAST_BYTES) -> int:
+    """The bytes that a broadcast may have. Spark builds it in the submitting process, whose heap also bounds it."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(limit.of(spark), int(heap * _BROADCAST_HEAP_SHARE))
+
 
-    Spark builds the hash table in the submitting process, so it must also be small for that one's heap.
-    """
+def counted_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
+    """What ``broadcast_if_small`` returns, and the number of rows."""
     size = f"coalesce(sum({_HASHED_ROW_BYTES} + octet_length(to_json(struct(*)))), 0)"
-    stored, measured = checkpoint_measured(rows, size=size)
-    heap = getattr(rows.sparkSession._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-    if measured["size"] <= min(BROADCAST_BYTES.of(rows.sparkSession), heap * _BROADCAST_HEAP_SHARE):
-        return F.broadcast(stored)
-    return stored.hint("merge")
+    stored, measured = checkpoint_measured(rows, size=size, count="count(*)")
+    is_small = measured["size"] <= broadcast_room(rows.sparkSession)
+    return F.broadcast(stored) if is_small else stored.hint("merge"), measured["count"]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint a lookup table and mark it for broadcast if its measured size allows."""
+    return counted_lookup(rows)[0]
