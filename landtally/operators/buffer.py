@@ -5,8 +5,10 @@ of the probes near it, and ``bit_or`` merges all sides before the shuffle, so th
 bounded by the ground covered however many lines lie there. Rows and columns are shifted against
 each other by the golden ratio, so that straight lines along an axis do not line up with the probes.
 
-An edge that runs east to west can still be off by a word or two. That is nothing among many words, so
-only the zones with few are probed again, on a lattice with sixteen times as many.
+An edge that runs east to west can still be off by a word or two. Each row starts its shifts at a height that
+is hashed from its number, so the errors of different edges are independent, however the lines are spaced, and
+add up only like a random walk. That is nothing among many thousands of words. Zones with fewer are probed
+again, on a lattice with sixteen times as many.
 """
 
 import math
@@ -26,7 +28,7 @@ _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _WORD = ("word_column", "word_row")
 
 _COARSE_ROWS_PER_RADIUS, _FINE_ROWS_PER_RADIUS = 6, 24
-_WORDS_OF_A_SETTLED_ZONE = 1024
+_WORDS_OF_A_SETTLED_ZONE = 16384
 
 
 class _Lattice:
@@ -39,7 +41,8 @@ class _Lattice:
 
     def word(self, column: Sql, row: Sql) -> Sql:
         """The ``x`` of a word's first probe and the ``y`` of all its probes."""
-        across, up = (f"pmod({number} * {double(_GOLDEN_RATIO)}, 1D)" for number in (row, column))
+        across = f"pmod({row} * {double(_GOLDEN_RATIO)}, 1D)"
+        up = f"pmod({column} * {double(_GOLDEN_RATIO)} + hash({row}) / {double(2**32)}, 1D)"
         return record(
             x=f"{column} * {double(self.word_width)} + {across} * {double(self.probe_gap)}",
             y=f"({row} + {up}) * {double(self.row_height)}",
@@ -97,12 +100,7 @@ def _covered_words(lines: DataFrame, radius: float, lattice: _Lattice, extent: B
 
 def _probed_area(lines: DataFrame, radius: float, zones: ZoneIndex, lattice: _Lattice) -> DataFrame:
     words = derive(_covered_words(lines, radius, lattice, zones.extent), word=lattice.word(*_WORD))
-    placed = derive(
-        words,
-        cell_x=f"floor(word.x / {double(zones.cell_size)})",
-        cell_y=f"floor(word.y / {double(zones.cell_size)})",
-        tile=record(xmin="word.x", ymin="word.y", xmax=f"word.x + {double(63 * lattice.probe_gap)}", ymax="word.y"),
-    )
+    box = record(xmin="word.x", ymin="word.y", xmax=f"word.x + {double(63 * lattice.probe_gap)}", ymax="word.y")
 
     # Each side flips the probes whose path, as described in ``functions.tiles``, it crosses.
     crossing = f"edge.x1 + try_divide({sides.dx('edge')} * (word.y - edge.y1), {sides.dy('edge')})"
@@ -111,7 +109,7 @@ def _probed_area(lines: DataFrame, radius: float, zones: ZoneIndex, lattice: _La
         for end in "12"
     ]
     inside = (
-        Loop(zones.pair_tiles(placed))
+        Loop(zones.pair_boxes(derive(words, tile=box)))
         .unpack("word", ("x", "y"))
         .unpack("other", tiles.FIELDS)
         .each("edge", tiles.closed_sides("other"), sides.FIELDS)

@@ -40,7 +40,8 @@ def coverage(zones: DataFrame, others: DataFrame) -> DataFrame:
 
     Both layers have ``zone_id``, ``zone_name`` and ``geom``. A zone whose rings cross counts by its even-odd inside.
     """
-    index = ZoneIndex(derive(zones, is_other="false").unionByName(derive(others, is_other="true", zone_name="''")))
+    layers = derive(zones, is_other="false").unionByName(derive(others, is_other="true", zone_name="''"))
+    index = ZoneIndex(layers, most_grids=1)
     tiles = index.tiles.withColumnRenamed("other", "tile").repartition(task_count(zones), *CELL)
     simple = ramps_per_cell(tiles).withColumn("ramps", _ground("ramps", lambda turns: turns % 2 == 1))
     stacked = simple.groupBy(*CELL, "is_other", "zone_name").agg(*named(ramps="flatten(collect_list(ramps))"))

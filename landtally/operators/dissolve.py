@@ -91,17 +91,13 @@ def _dissolve(strips: DataFrame) -> DataFrame:
 
 def covered_area(shapes: DataFrame, zones: ZoneIndex) -> DataFrame:
     """The zones' columns and ``covered_m2``: their area under at least one of the polygons."""
-    size, cells_per_zone_cell = double(FEATURE_CELL_M), double(zones.cell_size / FEATURE_CELL_M)
+    size = double(FEATURE_CELL_M)
     west, south = f"cell_x * {size}", f"cell_y * {size}"
     box = {"xmin": west, "ymin": south, "xmax": f"{west} + {size}", "ymax": f"{south} + {size}"}
-    unions = _dissolve(_as_strips(shapes, zones.extent)).selectExpr(
-        "ramps",
-        f"{record(**box)} AS tile",
-        *(f"floor({axis} / {cells_per_zone_cell}) AS {axis}" for axis in CELL),
-    )
+    unions = _dissolve(_as_strips(shapes, zones.extent)).selectExpr("ramps", f"{record(**box)} AS tile")
     # The zone's ramps may reach down to the south edge of its own, larger cell; the union's never do.
     frame = {"xmin": "tile.xmin", "xmax": "tile.xmax", "ymax": "tile.ymax", "south": "other.south"}
-    pairs = Loop(derive(zones.pair_tiles(unions), frame=record(**frame))).unpack("frame", tuple(frame))
+    pairs = Loop(derive(zones.pair_boxes(unions), frame=record(**frame))).unpack("frame", tuple(frame))
     terms = (
         each_ramp(pairs.unpack("other", tiles.FIELDS), "theirs", "other", "frame")
         .each("ours", "ramps", integrals.RAMP_FIELDS)

@@ -1,18 +1,12 @@
 """Distances between shapes that have already been paired."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landtally.batches.refine import gaps_between
 from landtally.functions import sides
-from landtally.functions.sql import Sql, double
+from landtally.functions.sql import double
 from landtally.operators.frames import columns_except, named
 from landtally.operators.skew import task_count
-from landtally.operators.spatial_join import pair_columns, relate
-
-
-def _gaps(our_sides: Sql, their_sides: Sql) -> Column:
-    return F.arrow_udf(gaps_between, "struct<least: double, greatest: double>")(F.expr(our_sides), F.expr(their_sides))
+from landtally.operators.spatial_join import gaps, pair_columns, relate
 
 
 def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
@@ -21,7 +15,7 @@ def separation(pairs: DataFrame, reach: float | None = None) -> DataFrame:
     If the tiles were paired with a ``reach``, pass it: pairs further apart are left out.
     """
     keys = pair_columns(pairs)
-    gap = _gaps("IF(meets, NULL, tile.sides)", "IF(meets, NULL, other.sides)")["least"]
+    gap = gaps("IF(meets, NULL, tile.sides)", "IF(meets, NULL, other.sides)")["least"]
     least = relate(pairs).withColumn("gap", gap).groupBy(*keys).agg(*named(distance="min(IF(meets, 0D, gap))"))
     if reach is None:
         return least
@@ -35,5 +29,5 @@ def greatest_offset(pairs: DataFrame) -> DataFrame:
     This is the Hausdorff distance taken at the written points.
     """
     keys = columns_except(pairs, "geom", "other_geom")
-    offset = _gaps(sides.of_shape("geom"), sides.of_shape("other_geom"))["greatest"]
+    offset = gaps(sides.of_shape("geom"), sides.of_shape("other_geom"))["greatest"]
     return pairs.repartition(task_count(pairs), *keys).select(*keys, offset.alias("offset"))

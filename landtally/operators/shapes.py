@@ -1,7 +1,7 @@
 """From shape text to ``geom`` columns, and from shapes to the tiles that spatial joins work on."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +28,21 @@ class Box(NamedTuple):
     xmax: float
     ymax: float
 
+    def grown(self, margin: float) -> "Box":
+        return Box(self.xmin - margin, self.ymin - margin, self.xmax + margin, self.ymax + margin)
+
+
+class Grid(NamedTuple):
+    """Cells of one size within an extent. The grid's ``number`` is part of ``cell_x``, so grids share no cell."""
+
+    number: int
+    cell_size: float
+    extent: Box
+
+    @property
+    def first_column(self) -> int:
+        return self.number << 52
+
 
 EVERYWHERE = Box(-math.inf, -math.inf, math.inf, math.inf)
 
@@ -101,6 +116,24 @@ def cut_ordinary_shapes(
     return cells, set(seen.get["levels"]) - {0}
 
 
+def _cells(cell_size: float, reach: float, extent: Box, is_parsed: bool) -> Column:
+    """Each shape's cells with their tiles, as an array."""
+    bounds, cells_type = tuple(extent), f"array<struct<cell_x: bigint, cell_y: bigint, tile: {tiles.TILE_TYPE}>>"
+
+    def cut(geoms: pa.Array, solid: pa.Array) -> pa.Array:
+        return cut_into_tiles(geoms, solid, cell_size, reach, bounds)
+
+    def decode_and_cut(texts: pa.Array, solid: pa.Array) -> pa.Array:
+        decoded = decode(texts, solid)
+        is_readable = counts_of(decoded) > 0
+        cells = cut(decoded.flatten(), solid.filter(is_readable))
+        return cells.take(pa.array(is_readable.cumsum() - 1, mask=~is_readable))
+
+    if is_parsed:
+        return F.arrow_udf(cut, cells_type)("geom", F.expr(wkt.is_polygon("geom.type")))
+    return F.arrow_udf(decode_and_cut, cells_type)("shape", _wants_polygon())
+
+
 def tile_shapes(
     shapes: DataFrame, cell_size: float, *, reach: float = 0.0, extent: Box = EVERYWHERE, outer: bool = False
 ) -> DataFrame:
@@ -110,19 +143,19 @@ def tile_shapes(
     outside ``extent`` are not produced; without one, the shapes must be of level 0 for this cell size.
     With ``outer`` a shape without cells keeps one row of nulls. Unparsed shapes are decoded in the same step.
     """
-    bounds, cells_type = tuple(extent), f"array<struct<cell_x: bigint, cell_y: bigint, tile: {tiles.TILE_TYPE}>>"
+    return tile_on_grids(shapes, [Grid(0, cell_size, extent)], reach=reach, outer=outer)
 
-    def cut(geoms: pa.Array, solid: pa.Array) -> pa.Array:
-        return cut_into_tiles(geoms, solid, cell_size, reach, bounds)
 
-    def decode_and_cut(texts: pa.Array, solid: pa.Array) -> pa.Array:
-        decoded = decode(texts, solid)
-        is_readable = counts_of(decoded) > 0
-        cells = cut(decoded.flatten(), solid.filter(is_readable))
-        return cells.take(pa.array(is_readable.cumsum() - 1, mask=~is_readable))
+def tile_on_grids(shapes: DataFrame, grids: Sequence[Grid], *, reach: float = 0.0, outer: bool = False) -> DataFrame:
+    """Like ``tile_shapes``, on several grids in one pass."""
+    if len(grids) > 1 and "geom" not in shapes.columns:
+        shapes = with_geometry(shapes).drop("shape")
+
+    def cells_on(grid: Grid) -> Column:
+        cells = _cells(grid.cell_size, reach, grid.extent, "geom" in shapes.columns)
+        if grid.number == 0:
+            return cells
+        return F.transform(cells, lambda cell: cell.withField("cell_x", cell.cell_x + grid.first_column))
 
-    if "geom" in shapes.columns:
-        cells = F.arrow_udf(cut, cells_type)("geom", F.expr(wkt.is_polygon("geom.type")))
-    else:
-        cells = F.arrow_udf(decode_and_cut, cells_type)("shape", _wants_polygon())
+    cells = F.concat(*map(cells_on, grids)) if len(grids) > 1 else cells_on(grids[0])
     return shapes.select(*attributes_of(shapes), F.inline_outer(cells) if outer else F.inline(cells))

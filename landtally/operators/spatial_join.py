@@ -13,25 +13,29 @@ its rows and differ in name from those of the other side.
 Coordinates have no limit. Shapes too large for the grid are paired on coarser ones.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from landtally.batches.refine import relate_tiles
+from landtally.batches.refine import gaps_between, relate_tiles
 from landtally.functions import tiles
-from landtally.functions.sql import Sql, double, record
+from landtally.functions.sides import COORDINATE_NOISE_M
+from landtally.functions.sql import Sql, clamp, double, record
 from landtally.limits import BROADCAST_BYTES, CROWDED_CELL_ROWS
-from landtally.operators.frames import columns_except, derive, named, union_all
+from landtally.operators.frames import columns_except, derive, derive_once, named, union_all
+from landtally.operators.quadtree import plan_grids, spans_few_cells
 from landtally.operators.shapes import (
     CELL,
     LEVEL_FACTOR,
-    MOST_CELLS_ACROSS,
     Box,
+    Grid,
     attributes_of,
     cut_ordinary_shapes,
     grid_level,
+    tile_on_grids,
     tile_shapes,
 )
 from landtally.operators.skew import lookup_join, salt_sides, task_count
@@ -42,6 +46,8 @@ from landtally.workspace import checkpoint, checkpoint_measured
 ZONE_CELL_M = 16384.0
 FEATURE_CELL_M = 1024.0
 
+MOST_GRIDS = 16
+
 _BOXES_MEET = tiles.boxes_meet("tile", "other")
 _CROWDED_CELL_BYTES = 64
 _RELATION_TYPE = (
@@ -175,10 +181,24 @@ def pair_columns(pairs: DataFrame) -> list[str]:
     return columns_except(pairs, *CELL, "tile", "other")
 
 
-def relate(pairs: DataFrame, in_depth: Sql = "false") -> DataFrame:
+def gaps(our_sides: Sql, their_sides: Sql) -> Column:
+    """The ``least`` and ``greatest`` distance from a point of either array of sides to the other array."""
+    return F.arrow_udf(gaps_between, "struct<least: double, greatest: double>")(F.expr(our_sides), F.expr(their_sides))
+
+
+def _bridging(related: DataFrame, tolerance: float) -> DataFrame:
+    """Let tiles that share no point meet if two of their sides are at most ``tolerance`` apart."""
+    near = f"filter(other.sides, side -> {tiles.is_near('side', 'tile', tolerance)})"
+    doubtful = derive_once(related, near_sides=f"IF(meets, NULL, {near})")
+    gap = gaps("IF(array_size(near_sides) > 0, tile.sides, NULL)", "near_sides")["least"]
+    return doubtful.withColumn("meets", F.col("meets") | (gap <= tolerance + 2 * COORDINATE_NOISE_M)).drop("near_sides")
+
+
+def relate(pairs: DataFrame, in_depth: Sql = "false", tolerance: float = 0.0) -> DataFrame:
     """Add how the two tiles relate. Two shapes relate that way exactly if some of their cells show it.
 
     * ``meets``: they share a point, because their sides do or a ring or line of one is inside the other.
+      With a ``tolerance``, it is enough that they come that close; ``other`` must have been cut with that reach.
     * ``is_divided``: the boundary of ``other`` reaches the shape.
     * ``starts_inside``: how many of the shape's rings or lines start inside ``other``.
 
@@ -198,60 +218,84 @@ def relate(pairs: DataFrame, in_depth: Sql = "false") -> DataFrame:
     )
     doubtful = [F.expr(f"IF({is_covered}, NULL, {side})") for side in ("tile", "other")]
     examined = F.arrow_udf(relate_tiles, _RELATION_TYPE)(*doubtful, F.expr(in_depth))
-    return pairs.select("*", F.inline(F.array(F.when(F.expr(is_covered), F.expr(covered)).otherwise(examined))))
+    related = pairs.select("*", F.inline(F.array(F.when(F.expr(is_covered), F.expr(covered)).otherwise(examined))))
+    return _bridging(related, tolerance) if tolerance else related
 
 
-def meeting(pairs: DataFrame) -> DataFrame:
-    """One row per pair of shapes that share a point. Touching counts; lying in a hole does not."""
-    return relate(pairs).where("meets").select(*pair_columns(pairs)).distinct()
+def meeting(pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """One row per pair of shapes that meet as ``relate`` says. Touching counts; lying in a hole does not."""
+    return relate(pairs, tolerance=tolerance).where("meets").select(*pair_columns(pairs)).distinct()
 
 
 class ZoneIndex:
     """The tiles of a boundary layer, built once and joined with any number of feature tables.
 
-    If the layer spans too many cells of ``cell_size``, the index takes larger ones. That bounds the tiles of every
-    zone, and of every feature too, since features are cut only within the layer's extent.
+    Each zone is cut on one of the index's ``grids``, none of which spans more than a few hundred cells. That bounds the
+    tiles of every zone, and of every feature too, since features are cut only within the grids. An ordinary layer has
+    one grid of ``cell_size``; ``quadtree`` plans up to ``most_grids`` for one with huge or scattered zones.
+
+    With a ``reach``, features are also paired with the zones within that distance, and ``tag`` counts those as met.
     """
 
-    def __init__(self, zones: DataFrame, cell_size: float = ZONE_CELL_M, reach: float = 0.0):
-        self.cell_size = cell_size
-        self.columns = columns_except(zones, "geom")
-        self._build(zones, reach)
-        half_span = max(self.extent.xmax / 2 - self.extent.xmin / 2, self.extent.ymax / 2 - self.extent.ymin / 2)
-        self.cell_size *= LEVEL_FACTOR**self._highest_level
-        while half_span / self.cell_size > MOST_CELLS_ACROSS:
-            self.cell_size *= 2
-        if self.cell_size != cell_size:
-            self._build(zones, reach)
-
-    def _build(self, zones: DataFrame, reach: float) -> None:
-        """Cut the zones that suit the cell size, and measure all of them in the same pass."""
-        level, layer = grid_level(self.cell_size), Observation()
+    def __init__(
+        self, zones: DataFrame, cell_size: float = ZONE_CELL_M, reach: float = 0.0, most_grids: int = MOST_GRIDS
+    ):
+        if not 0 <= reach < math.inf:
+            raise ValueError(f"a distance must be finite and not negative, unlike {reach}")
+        self.reach, self.columns, self._zones = reach, columns_except(zones, "geom"), zones
+
+        # Most layers suit one grid, so the zones are cut in the same pass that finds out whether this one does.
+        level, layer = grid_level(cell_size), Observation()
         edges = {edge: f"coalesce({edge[1:]}(geom.{edge}), 0D)" for edge in Box._fields}
         suited = zones.observe(layer, *named(**edges, level=f"coalesce(max({level}), 0)")).where(f"{level} = 0")
+        self._store(tile_shapes(suited, cell_size, reach=reach))
+        extent, highest_level = Box(*map(layer.get.get, Box._fields)), layer.get["level"]
+        self.extent = extent.grown(reach)
+        self.grids = [Grid(0, cell_size, self.extent)]
+        if highest_level or not spans_few_cells(extent, cell_size):
+            placed = checkpoint(zones.where("geom IS NOT NULL"))
+            grids, number = plan_grids(placed, cell_size, extent, highest_level, most_grids)
+            self.grids = [grid._replace(extent=grid.extent.grown(reach)) for grid in grids]
+            own = [tile_on_grids(placed.where(f"{number} = {grid.number}"), [grid], reach=reach) for grid in self.grids]
+            self._store(union_all(own))
+
+    def _store(self, tiled: DataFrame) -> None:
         attributes = f"octet_length(to_json(struct({', '.join(self.columns)})))"
         self.tiles, measured = checkpoint_measured(
-            tile_shapes(suited, self.cell_size, reach=reach).withColumnRenamed("tile", "other"),
+            tiled.withColumnRenamed("tile", "other"),
             size=f"sum(160 + {attributes} + 48 * size(other.sides) + 32 * size(other.starts))",
         )
-        xmin, ymin, xmax, ymax, self._highest_level = map(layer.get.get, (*Box._fields, "level"))
-        self.extent = Box(xmin - reach, ymin - reach, xmax + reach, ymax + reach)
-        self.is_broadcast = (measured["size"] or 0) <= BROADCAST_BYTES.of(zones.sparkSession)
+        self.is_broadcast = (measured["size"] or 0) <= BROADCAST_BYTES.of(tiled.sparkSession)
 
     def _join_broadcast(self, tiled: DataFrame, how: str) -> DataFrame:
         zones = F.broadcast(self.tiles.withColumnsRenamed({"cell_x": "zone_x", "cell_y": "zone_y"}))
         on = F.expr(f"cell_x = zone_x AND cell_y = zone_y AND {_BOXES_MEET}")
         return tiled.join(zones, on, how).drop("zone_x", "zone_y")
 
-    def pair_tiles(self, tiled: DataFrame) -> DataFrame:
-        """Tile pairs for rows that already have a cell of this index and a ``tile`` with a box in it."""
+    def _pair_tiles(self, tiled: DataFrame) -> DataFrame:
         if self.is_broadcast:
             return self._join_broadcast(tiled, "inner")
         return pair_tiles(checkpoint(tiled), self.tiles)
 
+    def pair_boxes(self, rows: DataFrame) -> DataFrame:
+        """Tile pairs for rows whose ``tile`` is just a box, each within one cell of the size that was asked for."""
+
+        def cell_on(grid: Grid) -> Sql:
+            near, size = grid.extent.grown(2 * grid.cell_size), double(grid.cell_size)
+            x, y = (clamp(f"tile.{axis}min", *map(double, near[place::2])) for place, axis in enumerate("xy"))
+            return record(cell_x=f"floor({x} / {size}) + {grid.first_column}L", cell_y=f"floor({y} / {size})")
+
+        return self._pair_tiles(rows.selectExpr("*", f"inline(array({', '.join(map(cell_on, self.grids))}))"))
+
     def pair_shapes(self, features: DataFrame) -> DataFrame:
         """Tile pairs of features and zones."""
-        return self.pair_tiles(tile_shapes(features, self.cell_size, extent=self.extent))
+        return self._pair_tiles(tile_on_grids(features, self.grids))
+
+    def pair_zones(self, where: Sql, **columns: Sql) -> DataFrame:
+        """Tile pairs of all zones with those that pass ``where``, which go by the given ``columns``."""
+        if len(self.grids) > 1:
+            return self.pair_shapes(self._zones.where(where).select(*named(**columns), "geom"))
+        return self._pair_tiles(self.tiles.where(where).select(*CELL, *named(**columns, tile="other")))
 
     def tag(self, features: DataFrame, must_overlap: Sql = "false") -> DataFrame:
         """One row per feature, with ``zones``: the set of zones that it meets.
@@ -261,28 +305,29 @@ class ZoneIndex:
         """
         identity = attributes_of(features)
         if self.is_broadcast:
-            pairs = self._join_broadcast(tile_shapes(features, self.cell_size, extent=self.extent, outer=True), "left")
+            pairs = self._join_broadcast(tile_on_grids(features, self.grids, outer=True), "left")
         else:
             pairs = union_all([self.pair_shapes(features), features.select(*identity)])
         zone = f"IF(IF({must_overlap}, enters, meets), struct({', '.join(self.columns)}), NULL)"
-        matches = relate(pairs, must_overlap).selectExpr(*identity, f"{zone} AS zone")
+        matches = relate(pairs, must_overlap, self.reach).selectExpr(*identity, f"{zone} AS zone")
         # Spark gathers sets by sorting on the keys, which is far quicker when the first key tells rows apart.
         keys = [*named(sort_key=f"xxhash64({', '.join(identity)})"), *identity]
         return matches.groupBy(*keys).agg(*named(zones="collect_set(zone)")).drop("sort_key")
 
 
 def spatial_join(
-    features: DataFrame, zones: DataFrame, how: str = "inner", cell_size: float = ZONE_CELL_M
+    features: DataFrame, zones: DataFrame, how: str = "inner", cell_size: float = ZONE_CELL_M, eps: float = 0.0
 ) -> DataFrame:
     """Join features with the zones whose shapes share a point with theirs; ``geom`` is dropped.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With a tolerance ``eps``, shapes also meet if
+    the least distance between them is at most that many metres.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unknown join type {how!r}")
-    index = ZoneIndex(zones, cell_size)
+    index = ZoneIndex(zones, cell_size, eps)
     if how == "inner":
-        return meeting(index.pair_shapes(features))
+        return meeting(index.pair_shapes(features), eps)
     tagged = index.tag(features)
     if how == "left":
         return tagged.selectExpr("*", "inline_outer(zones)").drop("zones")

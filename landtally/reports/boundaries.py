@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landtally.functions import rules
 from landtally.functions.sql import Sql
 from landtally.operators.frames import derive, named
-from landtally.operators.shapes import CELL, attributes_of
+from landtally.operators.shapes import attributes_of
 from landtally.operators.spatial_join import ZoneIndex, relate
 from landtally.sources.schemas import (
     BOUNDARY_LAYERS,
@@ -37,9 +37,16 @@ class Boundaries:
     """An organisation's land, the landscape units, the important harvest areas and the nations' areas.
 
     Leave a layer out of ``layers`` if its tags are not needed; shapes then lie in none of its zones.
+    Shapes meet zones, and units meet land, across gaps of up to ``tolerance`` metres.
     """
 
-    def __init__(self, warehouse: Warehouse, organisation: str | None, layers: Sequence[Table] = BOUNDARY_LAYERS):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        organisation: str | None,
+        layers: Sequence[Table] = BOUNDARY_LAYERS,
+        tolerance: float = 0.0,
+    ):
         relevant = {
             CONSULTATION_AREAS.name: land_of(organisation),
             LANDSCAPE_UNITS.name: "true",
@@ -48,15 +55,14 @@ class Boundaries:
         }
         zones = warehouse.layered_zones(*((layer, relevant[layer.name]) for layer in layers))
         name = f"IF(layer = '{HARVEST_AREAS.name}', string({rules.harvest_area_id('zone_name')}), zone_name)"
-        self._index = ZoneIndex(derive(zones, zone_name=name))
+        self._index = ZoneIndex(derive(zones, zone_name=name), reach=tolerance)
         self._contacts, self._finding_contacts = None, threading.Lock()
 
     def unit_contacts(self) -> DataFrame:
         """Per ``organisation``, each ``unit_id`` and ``unit_name`` on its land, and how many ``areas`` it meets."""
-        units = self._index.tiles.where(f"layer = '{LANDSCAPE_UNITS.name}'").selectExpr(
-            *CELL, "zone_id AS unit_id", "zone_name AS unit_name", "other AS tile"
-        )
-        contacts = relate(self._index.pair_tiles(units).where(f"layer = '{CONSULTATION_AREAS.name}'")).where("meets")
+        pairs = self._index.pair_zones(f"layer = '{LANDSCAPE_UNITS.name}'", unit_id="zone_id", unit_name="zone_name")
+        on_land = pairs.where(f"layer = '{CONSULTATION_AREAS.name}'")
+        contacts = relate(on_land, tolerance=self._index.reach).where("meets")
         by_unit = contacts.groupBy("unit_id", "unit_name", *named(organisation="zone_name"))
         return by_unit.agg(*named(areas="bigint(size(collect_set(zone_id)))"))
 

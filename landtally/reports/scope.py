@@ -18,6 +18,8 @@ class ReportOptions:
     * ``drop_zero_id``: print '12' instead of '0; 12' when only some of a label's shapes meet a harvest area.
     * ``keep_amend_date``: print the date of the first amendment instead of leaving it to be filled in.
     * ``nations_from_all_shapes``: name the nations under all of a label's shapes, not just its first.
+    * ``tolerance_m``: let shapes meet across a gap of up to that many metres, as a spatial database does. Nations
+      still go by true overlap.
     """
 
     include_last_day: bool = False
@@ -25,6 +27,7 @@ class ReportOptions:
     drop_zero_id: bool = False
     keep_amend_date: bool = False
     nations_from_all_shapes: bool = False
+    tolerance_m: float = 0.0
 
 
 STANDARD_RULES = ReportOptions()
