@@ -4,17 +4,14 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
-def stored_columns(rows: DataFrame) -> list[str]:
-    """The columns in the first file of a Parquet scan, none if it has no file. Reading a footer takes no Spark job."""
-    java, files = rows.sparkSession._jvm, rows._jdf.inputFiles()
-    if not len(files):
-        return []
-    path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(files[0]))
-    reader = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(rows.sparkSession._jsc.hadoopConfiguration(), path)
+def stored_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns in the footer of one Parquet file. Reading it takes no Spark job."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
     return [field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()]
 
 
@@ -31,6 +28,10 @@ class Folder:
         """The path with its file system spelled out, for libraries that do not know the session's default one."""
         return self._system.makeQualified(self._root).toUri().toASCIIString()
 
+    def absolute_path(self) -> str:
+        """The path as Spark takes it from any working folder."""
+        return self._system.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._root)
 

@@ -1,12 +1,12 @@
-"""From the warehouse's equal-area grid (EPSG:3005) to degrees and to Web Mercator (EPSG:3857).
+"""Between the warehouse's equal-area grid (EPSG:3005), degrees and Web Mercator (EPSG:3857).
 
-The inverse Albers projection follows Snyder, Map Projections: A Working Manual (1987), with the
+The Albers projection follows Snyder, Map Projections: A Working Manual (1987), and its inverse uses the
 authalic series of Karney, On auxiliary latitudes (2024). No datum shift is applied.
 """
 
 import math
 
-from landtally.functions.sql import Sql, clamp, double, let
+from landtally.functions.sql import Sql, clamp, double, let, record
 
 WEB_MERCATOR = 3857
 DEGREES = 4326
@@ -103,6 +103,33 @@ def position(point: Sql, srid: int) -> Sql:
     raise ValueError(f"cannot project to EPSG:{srid}; use {WEB_MERCATOR} or {DEGREES}")
 
 
+def grid_point(point: Sql, srid: int) -> Sql:
+    """The grid point, to the nearest millimetre, for the ``x`` and ``y`` of one in Web Mercator or in degrees.
+
+    Both coordinates are NaN for a point beyond a pole or more than a turn around the globe.
+    """
+    if srid == WEB_MERCATOR:
+        radius = double(SEMI_MAJOR_AXIS_M)
+        east, sine = f"degrees({point}.x / {radius})", f"tanh({point}.y / {radius})"
+    elif srid == DEGREES:
+        east, sine = f"{point}.x", f"IF(abs({point}.y) > 90, double('NaN'), sin(radians({point}.y)))"
+    else:
+        raise ValueError(f"cannot project from EPSG:{srid}; use {WEB_MERCATOR} or {DEGREES}")
+    flattened = f"({double(_ECCENTRICITY)} * sine)"
+    zone_area = f"(sine / (1 - power({flattened}, 2)) + atanh({flattened}) / {double(_ECCENTRICITY)})"
+    squared = f"{double(_AT_EQUATOR)} - {double(_CONE * (1 - _ECCENTRICITY**2))} * {zone_area}"
+    from_origin = f"IF(abs({east}) > 360, double('NaN'), pmod({east} - {double(ORIGIN_LONGITUDE - 180)}, 360D) - 180)"
+    polar = record(
+        radius=let("sine", sine, f"{double(SEMI_MAJOR_AXIS_M / _CONE)} * sqrt({squared})"),
+        angle=f"{double(_CONE)} * radians({from_origin})",
+    )
+    exact = {
+        "x": f"{double(FALSE_EASTING_M)} + polar.radius * sin(polar.angle)",
+        "y": f"{double(_APEX_NORTHING_M)} - polar.radius * cos(polar.angle)",
+    }
+    return let("polar", polar, record(**{axis: f"rint(1000 * ({value})) / 1000 + 0D" for axis, value in exact.items()}))
+
+
 def _tile_number(offset: Sql, zoom: Sql) -> Sql:
     tiles = f"power(2, {zoom})"
     return f"int({clamp(f'{offset} / {double(2 * HALF_WORLD_M)} * {tiles}', '0D', f'{tiles} - 1')})"

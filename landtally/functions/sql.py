@@ -29,3 +29,8 @@ def clamp(value: Sql, low: Sql, high: Sql) -> Sql:
 def quote(text: str) -> Sql:
     """A string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def identifier(name: str) -> Sql:
+    """A column of any name."""
+    return "`" + name.replace("`", "``") + "`"

@@ -27,6 +27,11 @@ def is_polygon(geometry_type: Sql) -> Sql:
     return f"endswith({geometry_type}, '{POLYGON}')"
 
 
+def each_point(pieces: Sql, replacement: Sql) -> Sql:
+    """The pieces with ``replacement``, a formula of ``point``, in place of every point."""
+    return f"transform({pieces}, piece -> transform(piece, ring -> transform(ring, point -> {replacement})))"
+
+
 def _listed(items: Sql, name: str, text: Sql) -> Sql:
     return f"array_join(transform({items}, {name} -> {text}), ', ')"
 

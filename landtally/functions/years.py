@@ -8,14 +8,19 @@ rest of 31 August belongs to no year unless ``include_last_day`` is asked for. T
 from landtally.functions.sql import Sql
 
 
+def bounds(first: int, last: int, include_last_day: bool = False) -> tuple[str, str]:
+    """The first instant of year ``first`` and the last instant of year ``last``."""
+    end = "23:59:59.999999" if include_last_day else "00:00:00"
+    return f"{first - 1:04d}-09-01 00:00:00", f"{last:04d}-08-31 {end}"
+
+
 def in_years(time: Sql, first: int, last: int, include_last_day: bool = False) -> Sql:
     """Whether a time lies from the start of year ``first`` through the end of ``last``.
 
     The bounds are literals, so the test is pushed down to the scan.
     """
-    end = "23:59:59.999999" if include_last_day else "00:00:00"
-    return f"""({time} >= TIMESTAMP_NTZ '{first - 1:04d}-09-01 00:00:00'
-        AND {time} <= TIMESTAMP_NTZ '{last:04d}-08-31 {end}')"""
+    start, end = bounds(first, last, include_last_day)
+    return f"({time} >= TIMESTAMP_NTZ '{start}' AND {time} <= TIMESTAMP_NTZ '{end}')"
 
 
 def in_year(time: Sql, year: int, include_last_day: bool = False) -> Sql:

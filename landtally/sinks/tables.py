@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landtally.files import Folder
-from landtally.functions.sql import Sql
+from landtally.functions.sql import Sql, identifier
 from landtally.operators.frames import derive, no_rows, union_all
 
 # This many appended folders of one tier are rewritten as one folder of the next.
@@ -79,7 +79,7 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.format(self.file_format).schema(schema).load(paths).select(*schema.names)
+        return self.spark.read.load(paths, self.file_format, schema).select(*map(identifier, schema.names))
 
     def folders(self) -> list[str]:
         """The paths of the folders that make up the newest version."""

@@ -1,30 +1,84 @@
-"""Boundary layers kept as files outside the warehouse."""
+"""Boundary layers and outlines kept as files outside the warehouse, in its grid or in another."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landtally.functions import projection, wkt
+from landtally.functions.sql import Sql, record
+from landtally.operators.frames import derive, derive_once
+from landtally.operators.shapes import with_geometry
+from landtally.sinks.tables import VersionedTable
 from landtally.sources.extracts import RAW_RECORD, read_extract
+from landtally.sources.listing import check_footers
 from landtally.sources.schemas import SRID, SourceError, Table
 from landtally.workspace import checkpoint_measured
 
+KNOWN_GRIDS = (SRID, projection.DEGREES, projection.WEB_MERCATOR)
+
+_NO_GRID = "CAST(NULL AS int)"
+_FEATURE = """struct<type: string, crs: struct<properties: struct<name: string>>, properties: map<string, string>,
+    geometry: struct<type: string, coordinates: string>>"""
+
+
+def _all_fitting(records: DataFrame, is_unfit: Sql, complaint: str) -> DataFrame:
+    stored, measured = checkpoint_measured(records, unfit=f"count_if({is_unfit})")
+    if measured["unfit"]:
+        raise SourceError(complaint)
+    return stored
+
 
 def _read_parquet(spark: SparkSession, path: str, layer: Table) -> DataFrame:
-    found = spark.read.parquet(path)
-    layer.require_columns(found.columns, path)
-    if "srid" in (column.lower() for column in found.columns):
-        foreign = found.where(f"srid != {SRID}").select("srid").first()
-        if foreign:
-            raise SourceError(f"{layer.name} at {path} is in EPSG:{foreign[0]}, not EPSG:{SRID}")
-    return spark.read.schema(layer.ddl).parquet(path)
+    paths = VersionedTable(spark, path).folders() or [path]
+    found = spark.read.parquet(*paths)
+    check_footers(found, layer, paths)
+    grid_type = {name.lower(): kind for name, kind in found.dtypes}.get("srid", "int")
+    return derive(spark.read.schema(f"{layer.ddl}, srid {grid_type}").parquet(*paths), srid="int(srid)")
 
 
 def _read_csv(spark: SparkSession, path: str, layer: Table) -> DataFrame:
-    records, measured = checkpoint_measured(read_extract(spark, path, layer), unfit=f"count({RAW_RECORD})")
-    if measured["unfit"]:
-        raise SourceError(f"{layer.name} at {path} has records that do not fit its schema")
-    return records.drop(RAW_RECORD)
+    complaint = f"{layer.name} at {path} has records that do not fit its schema"
+    records = _all_fitting(read_extract(spark, path, layer), f"{RAW_RECORD} IS NOT NULL", complaint)
+    return derive(records.drop(RAW_RECORD), srid=_NO_GRID)
+
+
+def _feature_geometry() -> Sql:
+    """The ``type`` and ``pieces`` of a Feature's polygons or lines, without heights; null for anything else."""
 
+    def nested(depth: int) -> Sql:
+        return f"from_json(feature.geometry.coordinates, '{'array<' * depth}double{'>' * depth}')"
 
-_READERS = {"parquet": _read_parquet, "csv": _read_csv}
+    pieces = f"""CASE feature.geometry.type
+        WHEN 'Polygon' THEN array({nested(3)}) WHEN 'MultiPolygon' THEN {nested(4)}
+        WHEN 'LineString' THEN array(array({nested(2)}))
+        WHEN 'MultiLineString' THEN transform({nested(3)}, path -> array(path)) END"""
+    points = wkt.each_point(pieces, record(x="get(point, 0)", y="get(point, 1)"))
+    return record(type="upper(feature.geometry.type)", pieces=points)
+
+
+def _read_features(spark: SparkSession, path: str, layer: Table) -> DataFrame:
+    """GeoJSON, one Feature to a line. ``shape`` is only the geometry's type until it is written from ``geom``."""
+    lines = spark.read.text(path).where("trim(value) != ''")
+    features = lines.selectExpr(f"explode(array(from_json(value, '{_FEATURE}'))) AS feature")
+    values, faults = [], ["NOT feature.type <=> 'Feature'"]
+    for column, kind in layer.columns.items():
+        if column != "shape":
+            found = f"map_values(map_filter(feature.properties, (name, text) -> lower(name) = '{column}'))"
+            text, value = f"get({found}, 0)", f"try_cast(get({found}, 0) AS {kind})"
+            values.append(f"{value} AS {column}")
+            faults.append(f"NOT array_size({found}) <=> 1 OR {text} IS NOT NULL AND {value} IS NULL")
+    system = "feature.crs.properties.name"
+    code = rf"coalesce(try_cast(regexp_extract({system}, r'(?i)EPSG.*?(\d+)$') AS int), 0)"
+    records = features.selectExpr(
+        *values,
+        "feature.geometry.type AS shape",
+        f"{_feature_geometry()} AS geom",
+        f"CASE WHEN {system} LIKE '%CRS84' THEN {projection.DEGREES} WHEN {system} IS NOT NULL THEN {code} END AS srid",
+        f"{' OR '.join(faults)} AS is_unfit",
+    )
+    complaint = f"{layer.name} at {path} has lines that are no Features or whose properties do not fit its schema"
+    return _all_fitting(records, "is_unfit", complaint).drop("is_unfit")
+
+
+_READERS = {"parquet": _read_parquet, "csv": _read_csv, "geojsonl": _read_features}
 
 
 def layer_format(path: str) -> str:
@@ -35,10 +89,42 @@ def layer_format(path: str) -> str:
     raise SourceError(f"cannot read the layer {path}: the path must end in .{' or .'.join(_READERS)}")
 
 
-def load_layer(spark: SparkSession, path: str, layer: Table) -> DataFrame:
-    """Read a boundary layer with its declared schema, choosing the reader by the path's suffix.
+def _grid_of(rows: DataFrame, stated: int | None, usual: int, where: str) -> int:
+    """The one grid that the rows and the caller agree on."""
+    marked = {row.srid for row in rows.where("srid IS NOT NULL").select("srid").distinct().take(len(KNOWN_GRIDS))}
+    grid, *others = sorted(marked | ({stated} - {None})) or [usual]
+    if others:
+        raise SourceError(f"{where} is said to be both in EPSG:{grid} and in EPSG:{others[0]}")
+    if grid not in KNOWN_GRIDS:
+        raise SourceError(f"{where} is in the unknown grid EPSG:{grid}; known are {', '.join(map(str, KNOWN_GRIDS))}")
+    return grid
+
+
+def load_layer(
+    spark: SparkSession, path: str, layer: Table, srid: int | None = None, convert: bool = False
+) -> DataFrame:
+    """Read a layer with its declared schema, choosing the reader by the path's suffix.
 
     A missing zone would silently change every report, so a file with an unknown suffix, a missing
-    column or an unfit record is refused, as is one whose ``srid`` column names another grid.
+    column or an unfit record is refused.
+
+    The layer's grid is ``srid``, which must agree with any that the file names in a ``srid`` column or ``crs`` member.
+    If neither says, GeoJSON is in degrees and anything else in the warehouse's grid. An unknown grid is refused, and so
+    are degrees and Web Mercator unless ``convert`` is set. Then every point is moved to the warehouse's grid and
+    rounded to the millimetre, so that zones which shared a point still do. Unreadable shapes stay unreadable.
     """
-    return _READERS[layer_format(path)](spark, path, layer)
+    file_format, where = layer_format(path), f"{layer.name} at {path}"
+    rows = _READERS[file_format](spark, path, layer)
+    is_parsed = "geom" in rows.columns
+    grid = _grid_of(rows, srid, projection.DEGREES if is_parsed else SRID, where)
+    if grid != SRID and not convert:
+        raise SourceError(f"{where} is in EPSG:{grid}, not EPSG:{SRID}; import it with conversion first")
+    if grid == SRID and not is_parsed:
+        return rows.select(*layer.columns)
+
+    pieces = "geom.pieces" if grid == SRID else wkt.each_point("geom.pieces", projection.grid_point("point", grid))
+    moved = derive_once(rows if is_parsed else with_geometry(rows, layer.kind), moved=pieces)
+    shaped = derive(moved, shape=f"coalesce({wkt.to_text('geom.type', 'moved')}, shape)", is_moved="moved IS NOT NULL")
+    complaint = f"{where} has points that are not on the globe in EPSG:{grid}; are they in that grid, east first?"
+    is_off_the_globe = "is_moved AND contains(shape, 'NaN')"
+    return _all_fitting(shaped.select(*layer.columns, "is_moved"), is_off_the_globe, complaint).drop("is_moved")
