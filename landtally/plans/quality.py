@@ -11,36 +11,15 @@ from landtally.operators.shapes import readable, with_geometry
 from landtally.operators.skew import pair_join
 from landtally.sources import schemas
 from landtally.sources.datasets import DATASETS, ROADS, TRAILS, Dataset
+from landtally.sources.tenures import EVENT_TIMES, JOINED_TABLES, label_of
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import checkpoint_all
 
-# Tables whose label is not a ``map_label`` column.
-_LABELS = {
-    schemas.HARVEST_AMEND.name: rules.PERMIT_LABEL,
-    schemas.ROAD_LINES.name: rules.ROAD_LABEL,
-    schemas.SPECIAL_USE_PERMIT.name: "forest_file_id",
-}
-
-# The time by which each table's rows are assigned to a reporting year.
-_EVENT_TIMES = (
-    (schemas.HARVEST_AMEND, "amend_status_date"),
-    (schemas.ROAD_LINES, "change_timestamp4"),
-    (schemas.SPECIAL_USE_PERMIT, "entry_timestamp"),
-    *((dataset.table, dataset.start) for dataset in DATASETS if dataset.start),
-)
-
-# Tables that the reports join by label.
-_JOINED_TABLES = (
-    (schemas.HARVEST_AMEND, schemas.HARVEST_AUTH),
-    (schemas.ROAD_LINES, schemas.ROAD_SECTIONS),
-    (schemas.SPECIAL_USE_POLY, schemas.SPECIAL_USE_PERMIT),
-)
-
 _ROW_FAULTS = ("unknown_status", "null_district", "null_date", "expiry_before_start", "unreadable_shapes")
 
 
 def _label(table: schemas.Table) -> Sql:
-    return f"{_LABELS.get(table.name, 'map_label')} AS map_label"
+    return f"{label_of(table)} AS map_label"
 
 
 def _audited_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
@@ -94,10 +73,10 @@ def unmatched_labels(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     labels = union_all(
         warehouse.table(table).selectExpr(f"{link} AS link", f"{side} AS side", _label(table))
-        for link, tables in enumerate(_JOINED_TABLES)
+        for link, tables in enumerate(JOINED_TABLES)
         for side, table in enumerate(tables)
     )
-    names = ", ".join(f"array('{first.name}', '{second.name}')" for first, second in _JOINED_TABLES)
+    names = ", ".join(f"array('{first.name}', '{second.name}')" for first, second in JOINED_TABLES)
     return (
         labels.groupBy("link", "map_label")
         .agg(*named(side="min(side)", other_side="max(side)", source_rows="count(*)"))
@@ -122,7 +101,7 @@ def year_end_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr(
             f"'{table.name}' AS source_table", f"year({time}) AS report_year", _label(table), f"{time} AS moment"
         )
-        for table, time in _EVENT_TIMES
+        for table, time in zip(map(schemas.table_named, EVENT_TIMES), EVENT_TIMES.values())
     )
     totals = named(lost_events="count(*)", first_lost="min(moment)", last_lost="max(moment)")
     return lost.groupBy("source_table", "report_year", "map_label").agg(*totals)

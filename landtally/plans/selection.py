@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landtally.functions import rules, years
 from landtally.operators.frames import derive, named
 from landtally.operators.shapes import with_geometry
-from landtally.operators.skew import either_join, lookup_join, with_group_totals
+from landtally.operators.skew import with_group_totals
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import ROAD_SECTION_VALUES, candidates, current_road_lines
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, Scope
@@ -19,28 +19,37 @@ from landtally.sources.schemas import (
     ROAD_SECTIONS,
 )
 from landtally.sources.warehouse import Warehouse
+from landtally.sources.year_store import LabelShare
 from landtally.workspace import checkpoint
 
 
-def first_amendment_in_year(spark: SparkSession, folder: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Each cutting permit's first amendment within the reporting year."""
+def _first_amendments(share: LabelShare, year: int) -> DataFrame:
     return (
-        Warehouse(spark, folder)
-        .table(HARVEST_AMEND)
+        share.rows(HARVEST_AMEND, [year])
         .where(years.in_year("amend_status_date", year))
-        .groupBy("forest_file_id", "cutting_permit_id")
-        .agg(*named(map_label=rules.PERMIT_LABEL, amend_date="min(amend_status_date)"))
+        .groupBy("forest_file_id", "cutting_permit_id", "map_label")
+        .agg(*named(amend_date="min(amend_status_date)"))
     )
 
 
+def first_amendment_in_year(spark: SparkSession, folder: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each cutting permit's first amendment within the reporting year."""
+    return Warehouse(spark, folder).by_label(HARVEST_AMEND, lambda share: _first_amendments(share, year))
+
+
 def harvest_selection(spark: SparkSession, folder: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """The active cutting authorisations issued or amended in the year, classified, wherever they lie.
 
     Two pairs of ids can spell the same label; a block then has a row for each pair.
     """
-    blocks = Warehouse(spark, folder).table(HARVEST_AUTH).where(rules.ACTIVE).drop("shape")
+
+    def amended(share: LabelShare) -> DataFrame:
+        blocks = share.rows(HARVEST_AUTH).where(rules.ACTIVE).drop("shape")
+        return share.joins.lookup(blocks, _first_amendments(share, year), "left")
+
     return (
-        lookup_join(blocks, first_amendment_in_year(spark, folder, year=year), ["map_label"], "left")
+        Warehouse(spark, folder)
+        .by_label(HARVEST_AUTH, amended)
         .where(f"amend_date IS NOT NULL OR {years.in_year('issue_date', year)}")
         .selectExpr(
             "objectid",
@@ -58,14 +67,18 @@ def harvest_selection(spark: SparkSession, folder: str, *, year: int = DEFAULT_Y
 
 def road_selection(spark: SparkSession, folder: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """The pairs of a road line and an active section that changed or were awarded in the year, classified."""
-    warehouse = Warehouse(spark, folder)
-    lines = current_road_lines(warehouse.table(ROAD_LINES)).selectExpr(
-        "objectid AS line_objectid", "map_label", "change_timestamp4", "entry_timestamp"
-    )
-    sections = warehouse.table(ROAD_SECTIONS).where(rules.ACTIVE)
-    sections = sections.select("map_label", "award_date", *named(section_objectid="objectid", **ROAD_SECTION_VALUES))
     is_changed, is_awarded = (years.in_year(date, year) for date in ("change_timestamp4", "award_date"))
-    return either_join(lines, sections, ["map_label"], is_changed, is_awarded).selectExpr(
+
+    def paired(share: LabelShare) -> DataFrame:
+        lines = current_road_lines(share.rows(ROAD_LINES)).selectExpr(
+            "objectid AS line_objectid", "map_label", "change_timestamp4", "entry_timestamp"
+        )
+        values = named(section_objectid="objectid", **ROAD_SECTION_VALUES)
+        sections = share.rows(ROAD_SECTIONS).where(rules.ACTIVE).select("map_label", "award_date", *values)
+        return share.joins.either(lines, sections, is_changed, is_awarded)
+
+    pairs = Warehouse(spark, folder).by_label(ROAD_LINES, paired)
+    return pairs.selectExpr(
         "line_objectid",
         "section_objectid",
         "map_label",

@@ -26,12 +26,15 @@ def yearly_report(
     organisation: str = DEFAULT_ORGANISATION,
     nation_layer: str | None = None,
     options: ReportOptions = STANDARD_RULES,
+    tolerance_m: float = 0.0,
     output: str | None = None,
 ) -> DataFrame:
     """Write one dataset's report, sorted by label, and return it as read back.
 
-    ``nation_layer`` is the path of a layer file to use instead of the warehouse's nation areas.
+    ``nation_layer`` is the path of a layer file to use instead of the warehouse's nation areas. Shapes meet across
+    gaps of up to ``tolerance_m``, which is short for the option of that name.
     """
+    options = replace(options, tolerance_m=tolerance_m or options.tolerance_m)
     warehouse = Warehouse(spark, folder).with_nation_layer(nation_layer)
     rows = Reports(warehouse, Scope((year,), organisation, options), [dataset]).rows()
     return YearOutputs(warehouse, output or new_folder(spark, "report"), year).write_table(dataset, rows)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from landtally.operators.frames import union_all
+from landtally.operators.frames import derive, union_all
 from landtally.reports import labels
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
@@ -32,6 +32,9 @@ class _CollapsedReports:
     def labels(self) -> DataFrame:
         return self._rows
 
+    def labels_with_row_counts(self) -> DataFrame:
+        return derive(self._rows, report_rows="1L")
+
     def rows(self) -> DataFrame:
         return self._rows
 
@@ -63,7 +66,7 @@ class Reports:
         # Selecting rows needs no boundaries, so it goes on while they are indexed.
         spark = warehouse.spark
         boundaries, *selected = concurrently(
-            spark, [partial(Boundaries, warehouse, scope.organisation, layers), *selectors]
+            spark, [partial(Boundaries, warehouse, scope.organisation, layers, scope.options.tolerance_m), *selectors]
         )
         if only_labels is not None:
             selected = [rows.join(only_labels, "map_label", "left_semi") for rows in selected]
@@ -75,6 +78,10 @@ class Reports:
         """One row per label, with the ``objectid`` of the shape that stands for it; for roads, that of a line."""
         return union_all(part.labels() for part in self._parts)
 
+    def labels_with_row_counts(self) -> DataFrame:
+        """The ``labels``, each with its number of ``report_rows``."""
+        return union_all(part.labels_with_row_counts() for part in self._parts)
+
     def rows(self) -> DataFrame:
         """The rows of all the reports; only the road report can have several per label."""
         return union_all(part.rows() for part in self._parts)

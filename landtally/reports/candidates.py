@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from landtally.functions import rules
 from landtally.functions.sql import Sql, record
-from landtally.operators.frames import derive, named
-from landtally.operators.skew import lookup_join
+from landtally.operators.frames import named
+from landtally.operators.label_joins import BY_SHUFFLE, LabelJoins
 from landtally.reports.scope import Scope
 from landtally.sources import schemas
 from landtally.sources.datasets import HARVEST, SPECIAL_USE, TRAILS, Dataset
+from landtally.sources.tenures import with_label
 from landtally.sources.warehouse import Warehouse
+from landtally.sources.year_store import LabelShare
 
 _NO_TIME = "CAST(NULL AS timestamp_ntz)"
 
@@ -51,10 +53,12 @@ def _by_amendment_number(year: int, condition: Sql) -> Sql:
 
 def labelled_amendments(amendments: DataFrame) -> DataFrame:
     """Rows of the amendment log as ``map_label`` and ``amend_status_date``."""
-    return amendments.selectExpr(f"{rules.PERMIT_LABEL} AS map_label", "amend_status_date")
+    return with_label(amendments, schemas.HARVEST_AMEND).select("map_label", "amend_status_date")
 
 
-def harvest_candidates(blocks: DataFrame, amendments: DataFrame, scope: Scope) -> DataFrame:
+def harvest_candidates(
+    blocks: DataFrame, amendments: DataFrame, scope: Scope, joins: LabelJoins = BY_SHUFFLE
+) -> DataFrame:
     """Active blocks that were issued in a year or whose label has one of the labelled ``amendments`` in it."""
     earliest = {
         f"amended_{year}": f"min(amend_status_date) FILTER (WHERE {scope.in_year('amend_status_date', year)})"
@@ -71,19 +75,22 @@ def harvest_candidates(blocks: DataFrame, amendments: DataFrame, scope: Scope) -
         )
         return f"IF({amended} IS NOT NULL OR {scope.in_year('issue_date', year)}, {fields}, NULL)"
 
-    rows = lookup_join(blocks.where(rules.ACTIVE), first_amendments, ["map_label"], "left")
+    rows = joins.selecting(first_amendments)(blocks.where(rules.ACTIVE), or_else=scope.in_any_year("issue_date"))
     return _candidates(rows, HARVEST, scope, appearance, "file_type_description", "file_type_code", "issue_date")
 
 
-def special_use_candidates(sites: DataFrame, permits: DataFrame, scope: Scope) -> DataFrame:
+def special_use_candidates(
+    sites: DataFrame, permits: DataFrame, scope: Scope, joins: LabelJoins = BY_SHUFFLE
+) -> DataFrame:
     """Active, unretired sites whose permit was entered in a year, other than by a data repair."""
     entered = {f"entered_{year}": f"bool_or({scope.in_year('entry_timestamp', year)})" for year in scope.years}
     files = (
-        permits.where(f"{rules.EDITED_BY_STAFF} AND {scope.in_any_year('entry_timestamp')}")
-        .groupBy(*named(map_label="forest_file_id"))
+        with_label(permits, schemas.SPECIAL_USE_PERMIT)
+        .where(f"{rules.EDITED_BY_STAFF} AND {scope.in_any_year('entry_timestamp')}")
+        .groupBy("map_label")
         .agg(*named(**entered))
     )
-    rows = lookup_join(sites.where(f"{rules.ACTIVE} AND {rules.NOT_RETIRED}"), files, ["map_label"])
+    rows = joins.selecting(files)(sites.where(f"{rules.ACTIVE} AND {rules.NOT_RETIRED}"))
     return _candidates(rows, SPECIAL_USE, scope, lambda year: _by_amendment_number(year, f"entered_{year}"))
 
 
@@ -98,17 +105,23 @@ def recreation_candidates(projects: DataFrame, dataset: Dataset, scope: Scope) -
 
 def candidates(warehouse: Warehouse, dataset: Dataset, scope: Scope) -> DataFrame:
     """The candidates of any dataset but roads."""
-    rows = warehouse.table(dataset.table)
-    if dataset == HARVEST:
-        return harvest_candidates(rows, labelled_amendments(warehouse.table(schemas.HARVEST_AMEND)), scope)
-    if dataset == SPECIAL_USE:
-        return special_use_candidates(rows, warehouse.table(schemas.SPECIAL_USE_PERMIT), scope)
-    return recreation_candidates(rows, dataset, scope)
+
+    def blocks(share: LabelShare) -> DataFrame:
+        amendments = labelled_amendments(share.rows(schemas.HARVEST_AMEND, scope.years))
+        return harvest_candidates(share.rows(dataset.table), amendments, scope, share.joins)
+
+    def sites(share: LabelShare) -> DataFrame:
+        permits = share.rows(schemas.SPECIAL_USE_PERMIT, scope.years)
+        return special_use_candidates(share.rows(dataset.table), permits, scope, share.joins)
+
+    if dataset in (HARVEST, SPECIAL_USE):
+        return warehouse.by_label(dataset.table, blocks if dataset == HARVEST else sites)
+    return recreation_candidates(warehouse.table(dataset.table, scope.years), dataset, scope)
 
 
 def current_road_lines(lines: DataFrame) -> DataFrame:
     """The road lines that are in use and were last edited by staff, with their ``map_label``."""
-    return derive(lines.where(f"{rules.NOT_RETIRED} AND {rules.EDITED_BY_STAFF}"), map_label=rules.ROAD_LABEL)
+    return with_label(lines.where(f"{rules.NOT_RETIRED} AND {rules.EDITED_BY_STAFF}"), schemas.ROAD_LINES)
 
 
 # What a road section prints whichever of its label's lines it is paired with.

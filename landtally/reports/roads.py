@@ -21,6 +21,7 @@ from landtally.reports.scope import ReportOptions, Scope
 from landtally.sources.datasets import ROADS
 from landtally.sources.schemas import ROAD_LINES, ROAD_SECTIONS
 from landtally.sources.warehouse import Warehouse
+from landtally.sources.year_store import LabelShare
 from landtally.workspace import checkpoint, checkpoint_all
 
 _ROAD = ["map_label", "organisation"]
@@ -42,30 +43,30 @@ def unit_mentions(located_sections: DataFrame, boundaries: Boundaries) -> DataFr
     return bag_per_key(by_unit.join(boundaries.contact_lookup(), "unit_id"), _ROAD, "unit_name", times="areas")
 
 
-def road_candidates(warehouse: Warehouse, scope: Scope, year: int) -> DataFrame:
-    """The lines that have a pair in the year, stacked on all sections of their labels, whatever their status."""
-    lines = derive(
-        current_road_lines(warehouse.table(ROAD_LINES)),
-        is_changed=f"{scope.in_year('change_timestamp4', year)} IS TRUE",
-    )
+def _roads_in_play(share: LabelShare, scope: Scope, year: int) -> DataFrame:
+    """The year's events name the labels in play. Only then are shapes read, and only theirs go any further."""
+    is_changed, is_awarded = (scope.in_year(time, year) for time in ("change_timestamp4", "award_date"))
+    changes = current_road_lines(share.rows(ROAD_LINES, [year])).where(is_changed)
+    awards = share.rows(ROAD_SECTIONS, [year]).where(f"{rules.ACTIVE} AND {is_awarded}")
+    events = changes.selectExpr("map_label", "false AS is_award").union(awards.selectExpr("map_label", "true"))
+    in_play = share.joins.selecting(events.groupBy("map_label").agg(*named(has_award="bool_or(is_award)")))
+
+    lines = derive(current_road_lines(share.rows(ROAD_LINES)), is_changed=f"{is_changed} IS TRUE", role="'line'")
     sections = derive(
-        warehouse.table(ROAD_SECTIONS), **ROAD_SECTION_VALUES, is_awarded=f"{scope.in_year('award_date', year)} IS TRUE"
-    )
-    section_role = f"IF({rules.ACTIVE}, 'active section', 'other section')"
-    stacked = union_all(
-        [
-            lines.selectExpr("objectid", "map_label", "'line' AS role", *_OF_LINE, "shape"),
-            sections.selectExpr("objectid", "map_label", f"{section_role} AS role", *_OF_SECTION, "shape"),
-        ]
-    )
-    states = named(
-        has_both="bool_or(role = 'line') AND bool_or(role = 'active section')",
-        has_change="bool_or(is_changed)",
-        has_award="bool_or(is_awarded AND role = 'active section')",
+        share.rows(ROAD_SECTIONS),
+        **ROAD_SECTION_VALUES,
+        is_awarded=f"{is_awarded} IS TRUE",
+        role=f"IF({rules.ACTIVE}, 'active section', 'other section')",
     )
-    in_play = stacked.groupBy("map_label").agg(*states).where("has_both AND (has_change OR has_award)")
-    paired = lookup_join(stacked, in_play, ["map_label"]).where("role != 'line' OR is_changed OR has_award")
-    return warehouse.spread(paired.selectExpr(*stacked.columns, f"{year} AS report_year"), [ROAD_LINES, ROAD_SECTIONS])
+    common = "objectid", "map_label", "role", "shape"
+    paired_lines = in_play(lines).where("is_changed OR has_award")
+    return union_all([paired_lines.select(*common, *_OF_LINE), in_play(sections).select(*common, *_OF_SECTION)])
+
+
+def road_candidates(warehouse: Warehouse, scope: Scope, year: int) -> DataFrame:
+    """The lines whose dates allow a pair in the year, stacked on all sections of their labels, active or not."""
+    stacked = warehouse.by_label(ROAD_LINES, lambda share: _roads_in_play(share, scope, year))
+    return warehouse.spread(derive(stacked, report_year=str(year)), [ROAD_LINES, ROAD_SECTIONS])
 
 
 def _road_tags(lines: DataFrame, sections: DataFrame, boundaries: Boundaries) -> DataFrame:
@@ -156,6 +157,16 @@ class RoadReport:
         pairs = _classified(self._sections.selectExpr("* EXCEPT (first_line, harvest_areas_met)", "first_line.*"))
         return self._printed(first_per_key(pairs, _ROAD, "section_objectid").drop("section_objectid"))
 
+    def labels_with_row_counts(self) -> DataFrame:
+        """The ``labels`` with their number of ``report_rows``, which is worked out without forming repeated rows."""
+        if self._options.distinct_road_rows:
+            return self.labels().join(self.rows().groupBy(*_ROAD).agg(*named(report_rows="count(*)")), _ROAD)
+        sections = self._sections.selectExpr(*_ROAD, "is_awarded", "greatest(harvest_areas_met, 1) AS copies")
+        count = """sum(IF(is_changed, areas_met, 0)) * sum(copies)
+            + sum(IF(NOT is_changed, areas_met, 0)) * sum(IF(is_awarded, copies, 0))"""
+        counts = union_all([self._lines, sections]).groupBy(*_ROAD).agg(*named(report_rows=count))
+        return self.labels().join(counts, _ROAD)
+
     def rows(self) -> DataFrame:
         """Every pair, once per consultation area that its line meets and harvest area that its section meets."""
         lines, sections = self._lines, self._sections.drop("first_line")

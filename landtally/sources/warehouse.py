@@ -1,21 +1,33 @@
 """The warehouse: the tables that every job reads."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from landtally.files import Folder, stored_columns
+from landtally.files import Folder
 from landtally.functions.sql import Sql
 from landtally.functions.wkt import POLYGON
 from landtally.operators.frames import union_all
+from landtally.operators.label_joins import BY_SHUFFLE
 from landtally.operators.shapes import readable
 from landtally.session import concurrently
 from landtally.sinks.tables import VersionedTable
 from landtally.sources.datasets import DATASETS, Dataset
 from landtally.sources.layers import load_layer
-from landtally.sources.schemas import BOUNDARY_LAYERS, NATION_AREAS, TABLES, ZONE_NAME, SourceError, Table
+from landtally.sources.listing import check_footers, file_states
+from landtally.sources.schemas import (
+    BOUNDARY_LAYERS,
+    NATION_AREAS,
+    TABLES,
+    TENURE_TABLES,
+    ZONE_NAME,
+    SourceError,
+    Table,
+)
+from landtally.sources.tenures import with_label
+from landtally.sources.year_store import LabelShare, YearStore
 
 # Below this much input per core, a scan has too few splits to keep all cores parsing shapes.
 _SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
@@ -24,36 +36,81 @@ _SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
 class Warehouse:
     """A folder with one ``<table>.parquet`` file or folder per table, read with declared schemas.
 
-    ``layer_paths`` names files that replace boundary layers of the folder, by table name. A table may also be
-    a ``VersionedTable``, as copies from a database are. One that is absent or lacks a column is a ``SourceError``.
+    A table may also be a ``VersionedTable``, as copies from a database are, and the whole folder a ``YearStore``.
+    A table that is absent, or has a file that lacks a column, is a ``SourceError``.
+
+    By table name, ``layer_paths`` names layer files that replace boundary layers, and ``table_paths`` other places
+    within the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layer_paths: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layer_paths: Mapping[str, str] | None = None,
+        table_paths: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.layer_paths = dict(layer_paths or {})
+        self.layer_paths, self._table_paths = dict(layer_paths or {}), dict(table_paths or {})
+        self._edition = YearStore(spark, self.folder).latest()
+        self._checked: set[str] = set()
 
     def with_nation_layer(self, path: str | None) -> "Warehouse":
         """This warehouse with the layer file at ``path``, if one is given, in place of its nations' areas."""
-        return Warehouse(self.spark, self.folder, {**self.layer_paths, NATION_AREAS.name: path}) if path else self
+        layer_paths = {**self.layer_paths, NATION_AREAS.name: path}
+        return Warehouse(self.spark, self.folder, layer_paths, self._table_paths) if path else self
 
     def path(self, table: Table) -> str:
-        return self.layer_paths.get(table.name, f"{self.folder}/{table.name}.parquet")
+        if table.name in self.layer_paths:
+            return self.layer_paths[table.name]
+        if self._edition:
+            return self._edition.path(table)
+        return f"{self.folder}/{self._table_paths.get(table.name, f'{table.name}.parquet')}"
+
+    def size(self, table: Table) -> int:
+        return Folder(self.spark, self.path(table)).size()
 
-    def table(self, table: Table) -> DataFrame:
-        path = self.path(table)
+    def _current_paths(self, table: Table) -> list[str]:
+        return VersionedTable(self.spark, self.path(table)).folders() or [self.path(table)]
+
+    def table(self, table: Table, years: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows. With ``years``, a year store leaves out those whose event is in none of them."""
         if table.name in self.layer_paths:
-            return load_layer(self.spark, path, table)
+            return load_layer(self.spark, self.path(table), table)
+        if self._edition and table in TENURE_TABLES:
+            return self.by_label(table, lambda share: share.rows(table, years).select(*table.columns))
+        paths = self._current_paths(table)
         try:
-            rows = self.spark.read.schema(table.ddl).parquet(*VersionedTable(self.spark, path).folders() or [path])
+            rows = self.spark.read.schema(table.ddl).parquet(*paths)
         except AnalysisException as error:
-            raise SourceError(f"cannot read {table.name} at {path}: {error.getMessage()}") from None
-        # Spark would read a column that the files lack as null, and a report would silently come out empty.
-        table.require_columns(stored_columns(rows), path)
+            raise SourceError(f"cannot read {table.name} at {self.path(table)}: {error.getMessage()}") from None
+        if not self._checked.issuperset(paths):
+            check_footers(rows, table, paths)
+            self._checked.update(paths)
         return rows
 
-    def present_tables(self) -> list[Table]:
-        return [table for table in TABLES if Folder(self.spark, self.path(table)).exists()]
+    def by_label(self, table: Table, job: Callable[[LabelShare], DataFrame]) -> DataFrame:
+        """The result of a ``job`` that treats each label of ``table``, and of the table joined with it, on its own.
+
+        A year store has it done once for the ordinary labels, which need no shuffle, and once for the hot ones.
+        """
+        if self._edition:
+            return union_all(map(job, self._edition.shares(table)))
+        return job(LabelShare(lambda wanted, years=None: with_label(self.table(wanted), wanted), BY_SHUFFLE))
+
+    def present_tables(self, tables: Sequence[Table] = TABLES) -> list[Table]:
+        return [table for table in tables if Folder(self.spark, self.path(table)).exists()]
+
+    def file_states(self) -> dict[str, str]:
+        """By table name, a text that changes whenever the table's files do."""
+        return file_states(self.spark, {table.name: self._current_paths(table) for table in self.present_tables()})
+
+    def require_unchanged(self, states: Mapping[str, str], when: str) -> None:
+        """Stop with a ``SourceError`` unless these still are the ``file_states``."""
+        now = self.file_states()
+        if changed := [table.name for table in TABLES if now.get(table.name) != states.get(table.name)]:
+            raise SourceError(f"the files of {', '.join(changed)} changed {when}")
 
     def verify(self, tables: Sequence[Table] = TABLES) -> None:
         """Stop with a ``SourceError`` if a table lacks a declared column or has a row without a label."""
@@ -70,7 +127,7 @@ class Warehouse:
     def spread(self, rows: DataFrame, tables: Iterable[Table]) -> DataFrame:
         """Deal rows read from small ``tables`` out to all cores; large tables stay where they are read."""
         cores = self.spark.sparkContext.defaultParallelism
-        size = sum(Folder(self.spark, self.path(table)).size() for table in tables)
+        size = sum(map(self.size, tables))
         return rows.repartition(cores, "objectid") if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
     def shape_texts(self, tables: Sequence[Table]) -> DataFrame:
