@@ -5,13 +5,18 @@ The output folder records the run's progress, so starting it again completes it:
     tables/<dataset>_<year>      the report table
     maps/<dataset>_<year>        its GeoJSON Features
     rejects/shapes_<year>        the sources' shapes that could not be read
-    _run_<year>/                 one note per attempt and per finished dataset
+    _run_<year>/                 notes on the sources, on each attempt and on each finished dataset
+
+All datasets of a run come from the same state of the warehouse. A run that is given a folder for snapshots pins its
+sources there, and can be finished and replayed whatever becomes of them. Any other run only notes the state of their
+files, and refuses to go on once that has changed.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +30,14 @@ from landtally.session import concurrently
 from landtally.sinks.tables import VersionedTable
 from landtally.sources.datasets import DATASETS, ROADS, Dataset
 from landtally.sources.schemas import TABLES
+from landtally.sources.snapshots import Snapshot, Snapshots
 from landtally.sources.warehouse import Warehouse
 from landtally.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+_SOURCES_NOTE = "sources.json"
+
 
 class Attempt:
     """One attempt at the datasets that a run has not finished yet."""
@@ -57,7 +65,7 @@ class Attempt:
 
 
 class AnnualRun:
-    """A run into one output folder, which may take several attempts."""
+    """A run into one output folder, which may take several attempts. ``snapshots`` is where it pins its sources."""
 
     def __init__(
         self,
@@ -66,34 +74,74 @@ class AnnualRun:
         year: int = DEFAULT_YEAR,
         organisation: str = DEFAULT_ORGANISATION,
         options: ReportOptions = STANDARD_RULES,
+        snapshots: str | None = None,
     ):
-        self._warehouse, self._spark = warehouse, warehouse.spark
-        self._scope = Scope((year,), organisation, options)
+        self._warehouse, self._spark, self._snapshots = warehouse, warehouse.spark, snapshots
+        self._year, self._scope = year, Scope((year,), organisation, options)
         self._parameters = {"organisation": organisation, **asdict(options)}
+        self._replayed: Snapshot | None = None
         self.outputs = YearOutputs(warehouse, output, year)
         self.rejects = VersionedTable(self._spark, f"{self.outputs.folder}/rejects/shapes_{year}")
         self._notes = Folder(self._spark, f"{self.outputs.folder}/_run_{year}")
 
+    @classmethod
+    def replaying(cls, snapshot: Snapshot, output: str) -> Self:
+        """The run that pinned ``snapshot`` once more, with the same parameters, into another folder."""
+        year, organisation, options = (snapshot.remarks[name] for name in ("year", "organisation", "options"))
+        run = cls(snapshot.warehouse, output, year, organisation, ReportOptions(**options))
+        if run._notes.has(_SOURCES_NOTE) and run.snapshot_name() != snapshot.name:
+            raise ValueError(f"{output} holds this year's run from other sources")
+        run._replayed = snapshot
+        return run
+
+    def snapshot_name(self) -> str | None:
+        """The snapshot that the run is recorded to read, if any."""
+        return self._notes.read_note(_SOURCES_NOTE).get("snapshot") if self._notes.has(_SOURCES_NOTE) else None
+
+    def _first_sources(self) -> Warehouse:
+        """Check the sources, pin them if that is wanted, and record them."""
+        self._warehouse.verify()
+        snapshot = self._replayed
+        if self._snapshots:
+            remarks = {"organisation": self._scope.organisation, "options": asdict(self._scope.options)}
+            snapshot = Snapshots(self._spark, self._snapshots).pin(self._warehouse, year=self._year, **remarks)
+            log.info("the sources are pinned as snapshot %s", snapshot.name)
+        if snapshot is None:
+            self._notes.write_note(_SOURCES_NOTE, {"files": self._warehouse.file_states()})
+            return self._warehouse
+        self._notes.write_note(_SOURCES_NOTE, {"snapshots": snapshot.folder, "snapshot": snapshot.name})
+        return snapshot.warehouse
+
+    def _recorded_sources(self) -> Warehouse:
+        """What the first attempt read, or a ``SourceError`` if that is no longer to be had."""
+        note = self._notes.read_note(_SOURCES_NOTE)
+        if "snapshot" not in note:
+            self._warehouse.require_unchanged(note["files"], "since the run began; start it again in a new folder")
+            return self._warehouse
+        snapshots = Snapshots(self._spark, self._snapshots or note["snapshots"])
+        return (self._replayed or snapshots.open(note["snapshot"])).warehouse
+
     def pending(self) -> Sequence[Dataset]:
         """The datasets that no attempt has finished."""
         noted = self._notes.names()
-        if "attempt-1.json" in noted and self._notes.read_note("attempt-1.json") != self._parameters:
+        first = self._notes.read_note("attempt-1.json") if "attempt-1.json" in noted else self._parameters
+        if asdict(STANDARD_RULES) | first != self._parameters:
             raise ValueError(f"{self.outputs.folder} holds this year's run with other parameters")
         return [dataset for dataset in DATASETS if f"{dataset.name}.json" not in noted]
 
-    def _set_unreadable_shapes_aside(self) -> None:
+    def _set_unreadable_shapes_aside(self, sources: Warehouse) -> None:
         if not self.rejects.has_files():
-            self.rejects.write(unreadable(self._warehouse.shape_texts(TABLES)))
+            self.rejects.write(unreadable(sources.shape_texts(TABLES)))
 
     def begin_attempt(self) -> Attempt:
         """Check the sources, set unreadable shapes aside and work out the reports that are still pending."""
         datasets = self.pending()
-        self._warehouse.verify()
+        sources = self._recorded_sources() if self._notes.has(_SOURCES_NOTE) else self._first_sources()
         number = 1 + sum(name.startswith("attempt-") for name in self._notes.names())
         self._notes.write_note(f"attempt-{number}.json", self._parameters)
-        steps = [partial(Reports, self._warehouse, self._scope, datasets), self._set_unreadable_shapes_aside]
+        steps = [partial(Reports, sources, self._scope, datasets), partial(self._set_unreadable_shapes_aside, sources)]
         reports, _ = concurrently(self._spark, steps)
-        return Attempt(number, reports, self.outputs, self._notes)
+        return Attempt(number, reports, YearOutputs(sources, self.outputs.folder, self._year), self._notes)
 
     def complete(self) -> None:
         """Finish every pending dataset. On a finished run this changes nothing."""
@@ -132,13 +180,25 @@ def annual_report_run(
     nation_layer: str | None = None,
     options: ReportOptions = STANDARD_RULES,
     output: str | None = None,
+    snapshots: str | None = None,
 ) -> DataFrame:
     """Write the year's five report tables and their map features, and count what was written.
 
     ``nation_layer`` is the path of a layer file to use instead of the warehouse's nation areas. If
-    ``output`` holds a run that stopped midway, that run is completed.
+    ``output`` holds a run that stopped midway, that run is completed. With ``snapshots``, a folder,
+    the sources are pinned there first.
     """
     warehouse = Warehouse(spark, folder).with_nation_layer(nation_layer)
-    run = AnnualRun(warehouse, output or new_folder(spark, "annual-run"), year, organisation, options)
+    run = AnnualRun(warehouse, output or new_folder(spark, "annual-run"), year, organisation, options, snapshots)
+    run.complete()
+    return run.summary().drop("finished_in")
+
+
+def replay_run(spark: SparkSession, snapshots: str, name: str, output: str) -> DataFrame:
+    """Write the tables and map features of the run that pinned a snapshot again, and count what was written.
+
+    A snapshot that is missing or was altered is a ``SourceError``.
+    """
+    run = AnnualRun.replaying(Snapshots(spark, snapshots).open(name), output)
     run.complete()
     return run.summary().drop("finished_in")
