@@ -8,21 +8,31 @@ import os
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landtally.catalogue import batch_jobs
-from landtally.plans.annual_run import annual_report_run
+from landtally.functions.wkt import LINE, POLYGON
+from landtally.plans.annual_run import annual_report_run, replay_run
+from landtally.plans.comparisons import report_drift
+from landtally.plans.further_datasets import report_rows
+from landtally.plans.importing import import_layer
 from landtally.plans.loading import DATABASE_RELATIONS, load_database
+from landtally.plans.storing import build_year_store
+from landtally.reports.outputs import YearOutputs
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, ReportOptions
 from landtally.session import open_session
+from landtally.sources.database import read_statement
 from landtally.sources.extracts import write_extract
-from landtally.sources.schemas import SourceError
+from landtally.sources.schemas import SourceError, table_named
+from landtally.sources.statements import run_statement
 from landtally.sources.warehouse import Warehouse
 from landtally.streaming.amendments import FirstAmendments, MonthlyAmendmentCounts
 from landtally.streaming.job import open_feed
 from landtally.streaming.roads import EditSessions, RoadAlerts
 from landtally.streaming.sites import RecreationReport, SpecialUseMatches
+from landtally.workspace import checkpoint
 
 STREAMS = {
     "first_amendments": FirstAmendments,
@@ -45,6 +55,24 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _options(arguments: argparse.Namespace) -> ReportOptions:
+    return ReportOptions(**{option.name: getattr(arguments, option.name) for option in fields(ReportOptions)})
+
+
+def _connection(arguments: argparse.Namespace) -> dict[str, str]:
+    given = {"url": arguments.database, "user": arguments.user, "password": arguments.password}
+    return {option: value for option, value in given.items() if value is not None}
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path is None:
+        result.show(truncate=40)
+    elif path.endswith(".csv"):
+        write_extract(result, path)
+    else:
+        result.write.parquet(path)
+
+
 def _annual(spark: SparkSession, arguments: argparse.Namespace) -> None:
     annual_report_run(
         spark,
@@ -52,15 +80,43 @@ def _annual(spark: SparkSession, arguments: argparse.Namespace) -> None:
         year=arguments.year,
         organisation=arguments.organisation,
         nation_layer=arguments.nation_layer,
-        options=ReportOptions(**{option.name: getattr(arguments, option.name) for option in fields(ReportOptions)}),
+        options=_options(arguments),
         output=arguments.output,
+        snapshots=arguments.snapshots,
     ).orderBy("dataset").show()
 
 
+def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    replay_run(spark, arguments.snapshots, arguments.snapshot, arguments.output).orderBy("dataset").show()
+
+
+def _drift(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    runs = [YearOutputs(Warehouse(spark, run), run, arguments.year) for run in (arguments.pinned, arguments.live)]
+    _deliver(report_drift(*runs).where("drift != 'same'"), arguments.save)
+
+
+def _statement(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse).with_nation_layer(arguments.nation_layer)
+    asked = Path(arguments.file).read_text(), arguments.year, arguments.include_last_day
+    if arguments.database:
+        rows = checkpoint(read_statement(spark, _connection(arguments), *asked))
+    else:
+        rows = run_statement(warehouse, *asked)
+    scope = {"year": arguments.year, "organisation": arguments.organisation, "options": _options(arguments)}
+    _deliver(report_rows(warehouse, rows, arguments.dataset, arguments.output, kind=arguments.kind, **scope), None)
+
+
+def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    build_year_store(Warehouse(spark, arguments.warehouse), arguments.output)
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    layer = table_named(arguments.layer)
+    import_layer(spark, arguments.file, layer, arguments.output, arguments.srid, arguments.convert)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    given = {"url": arguments.database, "user": arguments.user, "password": arguments.password}
-    connection = {option: value for option, value in given.items() if value is not None}
-    profile = load_database(spark, connection, arguments.output, DATABASE_RELATIONS | dict(arguments.table))
+    profile = load_database(spark, _connection(arguments), arguments.output, DATABASE_RELATIONS | dict(arguments.table))
     profile.select("source_table", "loaded_rows").distinct().orderBy("source_table").show()
 
 
@@ -68,13 +124,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     warehouse.verify(warehouse.present_tables())
     parameters = {name: ReportOptions(**value) if name == "options" else value for name, value in arguments.set}
-    result = batch_jobs()[arguments.job](spark, arguments.warehouse, **parameters)
-    if arguments.save is None:
-        result.show(truncate=40)
-    elif arguments.save.endswith(".csv"):
-        write_extract(result, arguments.save)
-    else:
-        result.write.parquet(arguments.save)
+    _deliver(batch_jobs()[arguments.job](spark, arguments.warehouse, **parameters), arguments.save)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,6 +137,12 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Warehouse(spark, arguments.warehouse).verify()
 
 
+def _add_database(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--database", required=required, metavar="JDBC_URL")
+    command.add_argument("--user")
+    command.add_argument("--password", default=os.environ.get("LANDTALLY_PASSWORD"), help="or $LANDTALLY_PASSWORD")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landtally", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="command")
@@ -99,28 +155,62 @@ def _parser() -> argparse.ArgumentParser:
         "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
     )
 
-    annual = commands.add_parser("annual", parents=[source], help="write, or finish writing, a year's reports and maps")
-    annual.add_argument("--output", required=True)
-    annual.add_argument("--year", type=int, default=DEFAULT_YEAR)
-    annual.add_argument("--organisation", default=DEFAULT_ORGANISATION)
-    annual.add_argument("--nation-layer", help="a .parquet or .csv layer to use instead of the warehouse's")
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--save", help="a new folder for the result: CSV if it ends in .csv, otherwise Parquet")
+    yearly = argparse.ArgumentParser(add_help=False, parents=[source])
+    yearly.add_argument("--output", required=True)
+    yearly.add_argument("--year", type=int, default=DEFAULT_YEAR)
+    yearly.add_argument("--organisation", default=DEFAULT_ORGANISATION)
+    yearly.add_argument("--nation-layer", help="a layer file to use instead of the warehouse's")
     for option in fields(ReportOptions):
-        annual.add_argument(f"--{option.name.replace('_', '-')}", action="store_true")
+        form = {"action": "store_true"} if option.type is bool else {"type": option.type, "default": option.default}
+        yearly.add_argument(f"--{option.name.replace('_', '-')}", **form)
+
+    annual = commands.add_parser("annual", parents=[yearly], help="write, or finish writing, a year's reports and maps")
+    annual.add_argument("--snapshots", help="a folder in which to pin the sources")
     annual.set_defaults(action=_annual)
 
+    replay = commands.add_parser("replay", help="repeat the annual run that pinned a snapshot")
+    replay.add_argument("snapshot")
+    replay.add_argument("--snapshots", required=True)
+    replay.add_argument("--output", required=True)
+    replay.set_defaults(action=_replay)
+
+    drift = commands.add_parser("drift", parents=[saving], help="list the labels in which two annual runs differ")
+    drift.add_argument("pinned", help="the output folder of the earlier run")
+    drift.add_argument("live", help="the output folder of the later run")
+    drift.add_argument("--year", type=int, default=DEFAULT_YEAR)
+    drift.set_defaults(action=_drift)
+
+    statement = commands.add_parser("statement", parents=[yearly], help="report on the rows of an SQL statement")
+    statement.add_argument("dataset")
+    statement.add_argument("file", help="the statement, over the warehouse or else over --database")
+    statement.add_argument("--kind", choices=(POLYGON, LINE), help="count shapes of the other kind as unreadable")
+    _add_database(statement, required=False)
+    statement.set_defaults(action=_statement)
+
+    store = commands.add_parser("store", parents=[source], help="copy the warehouse, arranged by year and label")
+    store.add_argument("--output", required=True)
+    store.set_defaults(action=_store)
+
+    layer = commands.add_parser("import", help="bring a layer file into a warehouse folder")
+    layer.add_argument("layer", help="the table that the file holds")
+    layer.add_argument("file")
+    layer.add_argument("--srid", type=int, help="the EPSG code of the file's grid")
+    layer.add_argument("--convert", action="store_true", help="move degrees or Web Mercator to the warehouse's grid")
+    layer.add_argument("--output", required=True)
+    layer.set_defaults(action=_import)
+
     load = commands.add_parser("load", help="copy the warehouse's tables out of a database")
-    load.add_argument("--database", required=True, metavar="JDBC_URL")
-    load.add_argument("--user")
-    load.add_argument("--password", default=os.environ.get("LANDTALLY_PASSWORD"), help="default: $LANDTALLY_PASSWORD")
+    _add_database(load, required=True)
     load.add_argument("--output", required=True, help="the warehouse folder to create or bring up to date")
     load.add_argument(
         "--table", type=_setting, action="append", default=[], metavar="NAME=RELATION", help="where a table is found"
     )
     load.set_defaults(action=_load)
 
-    run = commands.add_parser("run", parents=[source, settings], help="run one batch job")
+    run = commands.add_parser("run", parents=[source, settings, saving], help="run one batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
-    run.add_argument("--save", help="a new folder for the result: CSV if it ends in .csv, otherwise Parquet")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[source, settings], help="start or resume a streaming job")
