@@ -211,6 +211,27 @@ def distance(a: Shape, b: Shape) -> float:
     return 0.0 if meet(a, b) else float(point_distances(a, b).min())
 
 
+def _squared_gap(point: Point, side: Side) -> Fraction:
+    (x, y), ((x1, y1), (x2, y2)) = point, side
+    ahead, squared_length = (x - x1) * (x2 - x1) + (y - y1) * (y2 - y1), (x2 - x1) ** 2 + (y2 - y1) ** 2
+    foot = along(side, min(max(Fraction(ahead, squared_length or 1), 0), 1))
+    return (x - foot[0]) ** 2 + (y - foot[1]) ** 2
+
+
+def within(a: Shape, b: Shape, tolerance: float) -> bool:
+    """Whether the least distance between two shapes, insides included, is at most the tolerance as written."""
+    if (do_meet := meet(a, b)) or not tolerance:
+        return do_meet
+    margins = np.array([-tolerance, -tolerance, tolerance, tolerance])
+    return any(
+        _squared_gap(point, side) <= Fraction(str(tolerance)) ** 2
+        for one, other in ((a, b), (b, a))
+        for near in one.sides_in(*(other.box + margins))
+        for side in other.sides_in(*(box_of(near) + margins))
+        for point in near
+    )
+
+
 def self_crossings(shape: Shape) -> list[tuple[Point, bool]]:
     """Each crossing of two of a shape's sides, and whether they belong to one ring."""
     ring_of = [number for number, ring in enumerate(shape.rings) for _ in ring[1:]]

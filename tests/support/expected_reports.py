@@ -59,8 +59,9 @@ def nations(tables: Tables, row) -> list[str]:
 
 
 def land_met(tables: Tables, row, organisation: str) -> int:
-    areas = tables.layer("consultation_areas").around(row.geom)
-    return sum(area.contact_organization_name == organisation and exact.meet(row.geom, area.geom) for area in areas)
+    areas = tables.layer("consultation_areas").around(row.geom, tables.tolerance)
+    own = [area for area in areas if area.contact_organization_name == organisation]
+    return sum(exact.within(row.geom, area.geom, tables.tolerance) for area in own)
 
 
 @cache
@@ -470,3 +471,68 @@ def nation_changes(earlier: Tables, later: Tables):
                 before, after = set(old["nations"]), set(new["nations"])
                 gained, lost = len(after - before), len(before - after)
                 yield dataset, old["map_label"], old["fn"], new["fn"], new["fn"], gained, lost
+
+
+def _compared(tables) -> dict[tuple, tuple]:
+    rows = [row for dataset in FEATURE_TABLES for row in report(tables, dataset)]
+    by_label = grouped(rows, lambda row: (row["dataset"], row["map_label"]))
+    return {key: (len(rows), rows[0]["landscape_unit"], rows[0]["iha_id"]) for key, rows in by_label.items()}
+
+
+def report_tolerance_audit(tables, tolerances=(0.005, 10)):
+    usual = _compared(tables)
+    for tolerance in tolerances:
+        for key, values in _compared(Tables(tables.folder, tolerance)).items():
+            effect = "added" if key not in usual else "same" if usual[key] == values else "changed"
+            yield round(1000 * tolerance), *key, effect, *values
+
+
+def report_drift(pinned_tables, live_tables):
+    pinned, live, absent = _compared(pinned_tables), _compared(live_tables), (0, None, None)
+    for key in pinned | live:
+        before, after = pinned.get(key, absent), live.get(key, absent)
+        drift = "same" if before == after else "added" if not before[0] else "changed" if after[0] else "dropped"
+        yield *key, drift, *(value for both in zip(before, after) for value in both)
+
+
+def statement_report(tables):
+    roads = grouped(tables["road_lines"], lambda row: label(row.forest_file_id, row.road_section_id))
+    for name, lines in roads.items():
+        closed = lines if all(row.retirement_date for row in lines) else []
+        on_land = [row for row in closed if in_year(row.retirement_date, 2025) and land_met(tables, row, ORGANISATION)]
+        taken = [row for row in on_land if listed_units(tables, row, ORGANISATION)]
+        if taken:
+            first, iha_id = taken[0], iha_text(tables.important_areas(), taken)
+            units = joined([unit for row in taken for unit in listed_units(tables, row, ORGANISATION)], "; ")
+            own = first.objectid, first.retirement_date, first.update_userid, len(lines)
+            yield name, *own, units, "YES" if iha_id else "NO", iha_id, joined(nations(tables, first), " & ")
+
+
+def warehouse_year_store(tables):
+    times_and_labels = {
+        "harvest_auth": "issue_date map_label",
+        "harvest_amend": "amend_status_date forest_file_id cutting_permit_id",
+        "road_lines": "change_timestamp4 forest_file_id road_section_id",
+        "road_sections": "award_date map_label",
+        "special_use_poly": "no_time map_label",
+        "special_use_permit": "entry_timestamp forest_file_id",
+        "recreation_poly": "project_established_date map_label",
+        "recreation_lines": "project_established_date map_label",
+    }
+    selected = {
+        "harvest_auth": {row[0] for row in harvest_selection(tables)},
+        "road_lines": {row[0] for row in road_selection(tables)},
+        "road_sections": {row[1] for row in road_selection(tables)},
+    }
+
+    def part(time):
+        if time is None:
+            return "undated", None
+        year = time.year + (time.month >= 9)
+        return "year" if in_year(time, year) else "gap", year
+
+    for name, (time, *ids) in zip(times_and_labels, map(str.split, times_and_labels.values())):
+        for key, rows in grouped(tables[name], lambda row: part(getattr(row, time, None))).items():
+            spelled = {" ".join(getattr(row, column) or "" for column in ids) for row in rows}
+            chosen = sum(row.objectid in selected[name] for row in rows) if name in selected else None
+            yield name, *key, len(rows), len(spelled), chosen

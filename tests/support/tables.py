@@ -69,10 +69,10 @@ def grouped(items: Iterable, key: Callable) -> dict:
 
 
 class Nearby:
-    """The readable rows of a table, searchable by bounding box."""
+    """The readable rows of a table, searchable by bounding box. Shapes meet them across gaps up to ``tolerance``."""
 
-    def __init__(self, rows: Iterable[SimpleNamespace]):
-        self.rows = [row for row in rows if row.geom]
+    def __init__(self, rows: Iterable[SimpleNamespace], tolerance: float = 0.0):
+        self.rows, self._tolerance = [row for row in rows if row.geom], tolerance
         self._boxes = np.array([row.geom.box for row in self.rows]).reshape(-1, 4)
 
     def box_gaps(self, shape: exact.Shape) -> np.ndarray:
@@ -83,7 +83,7 @@ class Nearby:
         return [self.rows[i] for i in np.flatnonzero(self.box_gaps(shape) <= reach + 1e-6)] if shape else []
 
     def meeting(self, shape: exact.Shape | None) -> list[SimpleNamespace]:
-        return [row for row in self.around(shape) if exact.meet(shape, row.geom)]
+        return [row for row in self.around(shape, self._tolerance) if exact.within(shape, row.geom, self._tolerance)]
 
     def overlapping(self, shape: exact.Shape | None) -> list[tuple[SimpleNamespace, float]]:
         return [(row, common) for row in self.around(shape) if (common := exact.overlap(shape, row.geom)) > 0]
@@ -92,8 +92,8 @@ class Nearby:
 class Tables:
     """The rows of a warehouse folder. A row with a shape also has ``geom``, ``dataset`` and ``district``."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, folder: str, tolerance: float = 0.0):
+        self.folder, self.tolerance = folder, tolerance
 
     @cache
     def __getitem__(self, name: str) -> list[SimpleNamespace]:
@@ -114,10 +114,9 @@ class Tables:
 
     @cache
     def layer(self, name: str) -> Nearby:
-        return Nearby(self[name])
+        return Nearby(self[name], self.tolerance)
 
     @cache
     def important_areas(self, statuses: tuple[str, ...] = ("ACTIVE",)) -> Nearby:
-        return Nearby(
-            row for row in self["harvest_areas"] if row.area_type == "Important Harvest Area" and row.status in statuses
-        )
+        areas = [row for row in self["harvest_areas"] if row.area_type == "Important Harvest Area"]
+        return Nearby([row for row in areas if row.status in statuses], self.tolerance)

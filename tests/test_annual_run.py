@@ -2,12 +2,14 @@
 
 import json
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from landtally.cli import main
 from landtally.plans.annual_run import AnnualRun, annual_report_run
+from landtally.plans.comparisons import report_tolerance_audit
 from landtally.plans.yearly_reports import harvest_report, map_features_export
 from landtally.reports import layout
 from landtally.reports.outputs import YearOutputs
@@ -15,8 +17,10 @@ from landtally.reports.scope import ReportOptions
 from landtally.sources.datasets import DATASETS, HARVEST, ROADS, SPECIAL_USE
 from landtally.sources.schemas import SourceError
 from landtally.sources.warehouse import Warehouse
+from tests.support import expected_reports
 from tests.support.awkward import polygon_text, rectangle
 from tests.support.columns import assert_columns
+from tests.support.compare import assert_same_rows
 from tests.support.counterparts import assert_right
 from tests.support.tables import as_arrow, file_states, write_warehouse
 
@@ -119,6 +123,29 @@ def test_options_depart_from_the_standard_rules(spark, two_labels):
     assert reported(departures) == [("A1 1", "12", "East & West", datetime(2025, 2, 3)), ("A2 1", None, "West", None)]
 
 
+def test_a_tolerance_lets_shapes_meet_across_gaps_but_not_overlap(spark, tmp_path):
+    block = {"objectid": 1, "life_cycle_status_code": "ACTIVE", "issue_date": datetime(2025, 1, 1), "map_label": "A1 1"}
+    important = {"area_type": "Important Harvest Area", "status": "ACTIVE", "treaty_side_agreement_id": "4"}
+    west = {"objectid": 1, "shape": "POLYGON ((0 0, 100 0, 100 100, 0 100, 0 0))"}
+    east = {"objectid": 2, "shape": "POLYGON ((100.003 0, 200 0, 200 100, 100.003 100, 100.003 0))"}
+    rows = {
+        "consultation_areas": [{**west, "contact_organization_name": ORGANISATION}],
+        "landscape_units": [{**east, "landscape_unit_name": "Ridge"}],
+        "harvest_areas": [west | important],
+        "nation_areas": [{**west, "fn_area_r": "West"}, {**east, "fn_area_r": "East"}],
+        "harvest_auth": [east | block],
+    }
+    report = partial(harvest_report, spark, write_warehouse(tmp_path, rows), organisation=ORGANISATION)
+    assert report(tolerance_m=0.002).isEmpty()
+    assert report(tolerance_m=0.005).select("landscape_unit", "iha_id", "fn").collect() == [("Ridge", "4", "East")]
+
+
+def test_a_wide_tolerance_adds_and_changes_labels_as_exact_distances_say(spark, awkward):
+    audited = report_tolerance_audit(spark, awkward.folder, tolerances_m=[200]).collect()
+    assert_same_rows(audited, expected_reports.report_tolerance_audit(awkward, [200]))
+    assert {row.effect for row in audited} == {"added", "changed", "same"}
+
+
 def test_a_rerun_replaces_map_features_even_with_nothing(spark, awkward, tmp_path):
     features = map_features_export(spark, awkward.folder, output=str(tmp_path))
     assert_columns("map_features_export", features)

@@ -12,21 +12,24 @@ JOBS = batch_jobs()
 # These have tests of their own, on extracts and on an output folder.
 TESTED_ELSEWHERE = ("load_extracts", "annual_report_run", "map_features_export")
 
-# The awkward rows lie on a lattice, so none of them oversteps a boundary by a sliver.
-TESTED_ON_THE_SAMPLE = ("traced_outline_cleanup",)
+# The awkward rows lie on a lattice, so none of them oversteps a boundary by a sliver, and hardly a road is closed.
+TESTED_ON_THE_SAMPLE = ("traced_outline_cleanup", "statement_report")
 
 WITH_PATHS_FOR_HUGE_TABLES = (
     "activity_hotspots",
     "amendment_history",
     "dissolved_harvest_footprint",
     "harvest_openings",
+    "harvest_report",
     "harvest_selection",
     "nearest_road_to_block",
     "road_report",
     "road_report_distinct",
     "road_revision_history",
+    "statement_report",
     "tenure_conflicts",
     "trail_road_crossings",
+    "warehouse_year_store",
 )
 
 WITH_STEPS_THAT_DEPEND_ON_COUNTS = (
@@ -42,6 +45,7 @@ WITH_STEPS_THAT_DEPEND_ON_COUNTS = (
     "source_quality_audit",
     "tenure_conflicts",
     "tenures_in_force_monthly",
+    "warehouse_year_store",
 )
 
 
@@ -71,7 +75,8 @@ def sample(sample_folder) -> Tables:
 
 
 @pytest.mark.parametrize(
-    "name", ["harvest_report", "nation_overlay_area", "touch_only_contacts", *TESTED_ON_THE_SAMPLE]
+    "name",
+    ["harvest_report", "nation_overlay_area", "report_tolerance_audit", "touch_only_contacts", *TESTED_ON_THE_SAMPLE],
 )
 def test_job_is_right_on_the_sample_warehouse(spark, sample, name):
     result = JOBS[name](spark, sample.folder)

@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from landtally.cli import main
+from landtally.limits import FOOTERS_WITHOUT_TASKS
 from landtally.plans.loading import DATABASE_RELATIONS, describe_layers, load_database, load_extracts
 from landtally.plans.yearly_reports import harvest_report
 from landtally.sinks.tables import VersionedTable
+from landtally.sources import listing
+from landtally.sources.database import read_statement
 from landtally.sources.extracts import load_extract, write_extract
 from landtally.sources.layers import load_layer
 from landtally.sources.schemas import NATION_AREAS, SPECIAL_USE_PERMIT, TENURE_TABLES, SourceError, table_named
@@ -18,6 +21,7 @@ from landtally.sources.warehouse import Warehouse
 from landtally.workspace import new_folder, shared_folder
 from tests.support.columns import assert_columns
 from tests.support.compare import assert_same_rows
+from tests.support.expected_reports import in_year
 from tests.support.tables import as_arrow, write_warehouse
 
 HEADER = "forest_file_id,entry_timestamp,update_timestamp,update_userid"
@@ -156,6 +160,34 @@ def test_a_failed_connection_or_a_missing_table_or_column_stops_a_load_before_it
     assert not list(tmp_path.iterdir())
 
 
+def test_a_statement_in_the_database_brings_its_own_columns(spark, awkward, database):
+    statement = """SELECT objectid, issue_date AS "Issued on", :year + 1 AS later, ':year' AS note FROM harvest_auth
+        WHERE issue_date BETWEEN :year_start AND :year_end;"""
+    rows = read_statement(spark, {"url": database}, statement, 2025)
+    assert dict(rows.dtypes) == {"OBJECTID": "bigint", "Issued on": "timestamp_ntz", "LATER": "int", "NOTE": "string"}
+    issued = [row for row in awkward["harvest_auth"] if in_year(row.issue_date, 2025)]
+    assert_same_rows(rows.collect(), [(row.objectid, row.issue_date, 2026, ":year") for row in issued])
+
+
+@pytest.mark.parametrize("without_tasks", ["0", "16"])
+def test_every_file_that_lacks_a_column_or_a_footer_is_named(spark, tmp_path, configure, monkeypatch, without_tasks):
+    configure({FOOTERS_WITHOUT_TASKS.key: without_tasks})
+    folder = tmp_path / "ä b" / "special_use_permit.parquet"
+    folder.mkdir(parents=True)
+    permits = as_arrow("special_use_permit", [{"forest_file_id": "S1"}])
+    for number in range(5):
+        pq.write_table(permits.rename_columns(HEADER.upper().split(",")), folder / f"part {number}.parquet")
+    read_again, read = [], listing.stored_columns
+    monkeypatch.setattr(listing, "stored_columns", lambda *given: read_again.append(given) or read(*given))
+    assert Warehouse(spark, str(folder.parent)).table(SPECIAL_USE_PERMIT).count() == 5
+    assert len(read_again) == (0 if without_tasks == "0" else 5)
+
+    pq.write_table(permits.drop("update_userid"), folder / "part-8.parquet")
+    (folder / "part-9.parquet").write_text("corrupted on purpose for the test")
+    with pytest.raises(SourceError, match="8.parquet lacks the column.s. update_userid\n.*9.parquet has no readable"):
+        Warehouse(spark, str(folder.parent)).table(SPECIAL_USE_PERMIT)
+
+
 def test_any_job_stops_at_a_missing_column_or_table(spark, tmp_path):
     folder = write_warehouse(tmp_path, {})
     pq.write_table(as_arrow("harvest_auth", []).drop("life_cycle_status_code"), tmp_path / "harvest_auth.parquet")

@@ -15,7 +15,7 @@ from landtally.operators.nearest import contenders, nearest
 from landtally.operators.overlay import common_area, common_length
 from landtally.operators.rebuild import repair
 from landtally.operators.shapes import with_geometry
-from landtally.operators.spatial_join import ZoneIndex, spatial_join
+from landtally.operators.spatial_join import ZoneIndex, meeting, spatial_join
 from landtally.plans.slivers import boundary_sliver_cleanup
 from landtally.plans.tags import label_landscape_units, label_nation_names
 from tests.support import exact
@@ -105,6 +105,62 @@ def test_zones_may_lie_anywhere_and_have_any_size(spark):
     assert sorted(joined.collect()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+@pytest.mark.parametrize("most_grids", [1, 3, 16])
+def test_mistyped_zones_get_grids_of_their_own_and_the_pairs_stay_the_same(spark, most_grids):
+    rng = random.Random(4)
+    zones = {n: box(x, y, x + 90, y + 70) for n in range(30) for x, y in [rng.sample(range(-300, 300), 2)]}
+    zones |= {30: "POLYGON ((0 0, 50 0, 20 7e9, 0 0))", 31: box(4e7, 0, 4e7 + 9, 9), 32: box(-6e6, -9e5, -200, 0)}
+    places = {str(n): box(x, y, x + 30, y + 9) for n in range(80) for x, y in [rng.sample(range(-400, 400), 2)]}
+    places |= {"far": box(4e7, 9, 4e7 + 1, 10), "huge": box(100, 5, 5e7, 6), "unreadable": None}
+    index = ZoneIndex(shapes(spark, "zone_id", zones | {33: None}), 16, most_grids=most_grids)
+
+    sizes = {row.zone_id: row.size for row in index.tiles.select("zone_id", "other.size").collect()}
+    assert len(index.grids) == min(most_grids, 4) and ({sizes[n] for n in range(30)} == {16}) == (most_grids > 1)
+    read = {key: exact.read(text, POLYGON) for key, text in (zones | places).items()}
+    tagged = index.tag(shapes(spark, "name", places)).selectExpr("name", "sort_array(zones.zone_id)")
+    assert dict(tagged.collect()) == {
+        name: [zone for zone in zones if read[name] and exact.meet(read[name], read[zone])] for name in places
+    }
+
+
+def test_ground_is_measured_in_zones_on_different_grids(spark):
+    zones = shapes(spark, "zone_id", {1: box(0, 0, 150, 50), 2: box(50, -9e6, 9e6, 9e6), 3: box(4e7, 0, 4e7 + 9, 9)})
+    index, blocks = ZoneIndex(zones), shapes(spark, "objectid", {1: box(0, 0, 100, 100), 2: box(4e7, 0, 4e7 + 2, 3)})
+    assert len(index.grids) == 3
+    for areas in (covered_area(blocks, index), common_area(index.pair_shapes(blocks)).drop("objectid")):
+        assert dict(areas.collect()) == pytest.approx({1: 5000, 2: 5000, 3: 6})
+    contacts = meeting(index.pair_zones("zone_id != 2", own_id="zone_id")).where("own_id != zone_id")
+    assert sorted(contacts.collect()) == [(1, 2)]
+
+
+@pytest.mark.parametrize(("eps", "is_huge"), [(0, False), (0.005, False), (0.005, True), (12, False)])
+def test_shapes_meet_across_gaps_up_to_the_tolerance(spark, frame, request, eps, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    gaps = {
+        "3 mm beside": box(100.003, 10, 120, 20),
+        "5 mm beside": box(-9, 10, -0.005, 20),
+        "6 mm beside": box(10, 100.006, 20, 120),
+        "5 mm off a corner": box(100.003, 100.004, 110, 110),
+        "4 mm off a corner both ways": box(-9, -9, -0.004, -0.004),
+        "3 mm within the hole": box(40.003, 45, 50, 55),
+        "slanting past a corner": "POLYGON ((-50.007 50, 50 -50.007, -50 -50, -50.007 50))",
+        "a cell away": box(112, 0, 200, 9),
+    }
+    features, zone = POLYGONS | gaps, exact.read(FRAME, POLYGON)
+    read = {name: exact.read(text, POLYGON) for name, text in features.items()}
+    expected = sorted(name for name, shape in read.items() if shape and exact.within(shape, zone, eps))
+    assert ("3 mm beside" in expected, "6 mm beside" in expected) == (eps > 0, eps > 0.005)
+    for how in ("inner", "left_semi"):
+        joined = spatial_join(shapes(spark, "name", features), frame, how, cell_size=8, eps=eps)
+        assert sorted(row.name for row in joined.collect()) == expected
+
+
+def test_a_negative_tolerance_is_refused(frame):
+    with pytest.raises(ValueError, match="not negative"):
+        spatial_join(frame, frame, eps=-1)
+
+
 def features(*texts: str) -> list[dict]:
     return [
         {"objectid": number, "map_label": f"L{number}", "life_cycle_status_code": "ACTIVE", "shape": text}
@@ -186,6 +242,23 @@ def test_buffers_along_the_borders_of_small_zones_are_within_a_tenth_of_a_hectar
     assert dict(estimates.collect()) == pytest.approx(expected, abs=300)
 
 
+def test_errors_of_parallel_roads_do_not_add_up(spark):
+    rng = random.Random(5)
+    cases = [(938118, 600207, 200, 200, 100, False), (1_938_118, 600207, 200, 200, 640, False)]
+    for step in range(36):
+        corner = 40_000 * (step % 6) + rng.randrange(999), 40_000 * (step // 6) + rng.randrange(999)
+        cases.append((*corner, rng.choice([0, 200, 700]), (128, 200, 256)[step % 3], 100, step % 2 == 0))
+    zones, roads, expected = {}, [], {}
+    for number, (x, y, length, spacing, count, runs_north) in enumerate(cases):
+        for across in range(0, count * spacing, spacing):
+            ends = [(x + across, y + along) if runs_north else (x + along, y + across) for along in (0, length)]
+            roads.append(f"LINESTRING ({', '.join(f'{east} {north}' for east, north in ends)})")
+        zones[number] = box(x - 99, y - 99, ends[1][0] + 99, ends[1][1] + 99)
+        expected[number] = count * (100 * length + math.pi * 50**2)
+    estimates = buffered_area(shapes(spark, "road", dict(enumerate(roads)), LINE), 50, shapes(spark, "zone_id", zones))
+    assert dict(estimates.collect()) == pytest.approx(expected, rel=0.005)
+
+
 def test_rows_per_probe_do_not_grow_with_a_pile(spark):
     rng = random.Random(2)
 
