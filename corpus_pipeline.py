@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of tables, in which it finds
 ``labels`` and ``benchmark``. All stages but the last return the columns they were given. Each treats null, empty and
 repeated rows as its operator documents, and an empty table passes through all of them.
+
+Every stage needs ``doc_id`` and ``text``. The first also needs ``source`` and ``lang``, and the fourth ``n_chars``; a
+stage stops with an error that names a column it lacks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from landtally.llm.site_quality import drop_rejected
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably junk or toxic."""
+    """Drop the documents that are probably junk or toxic, given their text, ``source`` and ``lang``."""
     return drop_rejected(docs, defect_classifier(spark, docs, sf_dir), DOCUMENT_ADDRESS)
 
 
