@@ -1,22 +1,23 @@
 """Removing personal data, and the terms that would give it away.
 
 The **protected entities** are the direct identifiers in the corpus and any names that the caller adds. Masking them is
-not enough if another term nearly always comes with one. Over ``N`` documents, an entity ``c`` carries
+not enough if another term nearly always comes with one. Over ``N`` texts, an entity ``c`` carries
 ``IC(c) = log(N / n(c))`` of information, of which a term ``t`` reveals ``PMI(c; t) = log(N n(c, t) / (n(c) n(t)))``. A
 term's **disclosure** is the largest share ``PMI / IC`` that it reveals of any entity; at 1, the term alone identifies
-it. Terms above a threshold are masked in every document, also where the entity itself is absent. This is the model of
-Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
+it. Terms at or above a threshold are masked in every document, also where the entity itself is absent. This is the
+model of Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
 
-Disclosure is worked out twice, with all four counts in documents and with all four in distinct texts, and the larger
-holds. So no number of exact copies, of whichever document, unmasks a term that the corpus without them would mask.
+All four counts are taken in **settings**: a text with all its exact and edited copies (see ``settings``), which holds
+whatever any of them holds. So copies neither make the rare words of a text seem to reveal its entity, nor outvote the
+texts in which a term does.
 
-In a text that is copied with small edits, every rare word would seem to reveal the entity in it. A pair must therefore
-be seen in several **settings**: documents that no chain of near copies connects. That decides only whether there is
-enough evidence, and changes none of the counts.
+Among millions of pairs, some always stand together by luck, above all beside a common entity such as a footer. A pair
+therefore counts only if chance cannot explain it, allowing for the number of pairs and for long texts holding more.
 """
 
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -28,25 +29,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landtally.batches.ragged import flags, owners
+from landtally.functions.sql import double
 from landtally.llm.frames import (
     Batches,
     Columns,
     HashFilter,
-    hashes_in,
     keyed_rows,
     keyed_texts,
     lists_of,
-    map_groups,
+    map_batches,
     map_texts,
     slices,
     stored,
     texts_of,
 )
-from landtally.llm.hashing import distinct_per_list, gram_hashes, mix, span_hashes
+from landtally.llm.hashing import distinct_per_list, partial_tallies, span_hashes
 from landtally.llm.identifiers import TELLTALE, Span, find_hidden_numbers, find_identifiers
-from landtally.llm.words import PLAIN_WORD, split_words, text_bytes
+from landtally.llm.settings import signatures, with_settings
+from landtally.llm.words import PLAIN_WORD, number_words, split_words, text_bytes
+from landtally.operators.bloom import SelectiveLookup
 from landtally.operators.frames import named, no_rows
-from landtally.operators.skew import lookup_join
+from landtally.operators.skew import lookup_join, pair_join
 from landtally.workspace import broadcast_if_small, checkpoint, checkpoint_measured
 
 _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: bigint, end: bigint>>>"
@@ -54,25 +57,21 @@ _SANITISED_IN_ARROW = pa.struct(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))}
 )
 _REMOVED = "[REMOVED]"
-_PAIR = ["entity", "key"]
-
-_SKETCH_BITS = 256
-_SHUFFLERS = mix(np.arange(1, _SKETCH_BITS + 1)) | np.uint64(1)
-_SHUFFLED_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class Policy:
     """What to protect, and how strictly.
 
-    ``names`` are further entities, matched as whole words in any case. A term co-occurs with every entity
-    of its document. A pair counts once it was seen in ``min_settings`` different settings, because one
-    text is no evidence however often it is copied. From a disclosure of ``generalise_at`` a term is replaced by its
-    nearest harmless ancestor in ``broader``, or else by its class; from ``remove_at`` nothing of it is left.
+    ``names`` are further entities, matched as whole words in any case. A term co-occurs with every entity of its
+    setting. A pair counts once it was seen in ``min_settings`` settings, and so often that the chance of any unrelated
+    pair counting is at most ``false_alarm``. From a disclosure of ``generalise_at`` a term is replaced by its nearest
+    harmless ancestor in ``broader``, or else by its class; from ``remove_at`` nothing of it is left.
     """
 
     names: tuple[str, ...] = ()
     min_settings: int = 3
+    false_alarm: float = 0.01
     generalise_at: float = 0.9
     remove_at: float = 0.99
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -106,53 +105,29 @@ def _hashes_of(strings: list[str]) -> np.ndarray:
     return span_hashes(data, offsets[:-1], offsets[1:])
 
 
-def _setting(keys: np.ndarray) -> list[int]:
-    """A one-bit MinHash sketch of the pairs of consecutive terms, over a whole text."""
-    shingles = gram_hashes(np.append(np.uint64(0), keys), 2)
-    parts = np.array_split(shingles, len(shingles) // _SHUFFLED_AT_ONCE + 1)
-    least = np.min([np.multiply.outer(part, _SHUFFLERS).min(axis=0, initial=2**64 - 1) for part in parts], axis=0)
-    return np.packbits(mix(least) & 1 == 1).view(np.int64).tolist()
-
-
 def _spelling(text: str, entity: Span) -> str:
     found = text[entity.start : entity.end]
     return f"{entity.kind}:{re.sub('[^0-9]', '', found) if entity.kind in ('card', 'phone') else found.lower()}"
 
 
-def _entity_lists(policy: Policy, batch: pa.RecordBatch) -> Columns:
-    """The distinct ``entities`` of each text."""
+def _profiles(policy: Policy, batch: pa.RecordBatch) -> Columns:
+    """The distinct ``entities`` of each text, and what ``signatures`` gives."""
     spellings, counts = [], np.zeros(len(batch), np.int64)
     for row in np.flatnonzero(policy.may_have_entities(batch["text"])):
         text = batch["text"][row].as_py()
         found = sorted({_spelling(text, entity) for entity in policy.entities_in(text)})
         spellings += found
         counts[row] = len(found)
-    return {"entities": lists_of(_hashes_of(spellings), counts)}
+    return {"entities": lists_of(_hashes_of(spellings), counts), **signatures(batch["text"])}
 
 
 def _term_lists(policy: Policy, batch: pa.RecordBatch) -> Columns:
-    """The distinct ``terms`` of each text, their ``keys``, and the text's ``setting``."""
-    columns = {"terms": [], "keys": [], "setting": []}
-    for text in batch["text"].to_pylist():
-        terms = [term[0] for term in _terms_outside(text, policy.entities_in(text))]
-        keys = _hashes_of(terms)
-        distinct, places = np.unique(keys, return_index=True)
-        columns["terms"].append([terms[place] for place in places])
-        columns["keys"].append(distinct.view(np.int64))
-        columns["setting"].append(_setting(keys))
-    return columns
-
-
-def _sightings(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` of ``mentions`` with every ``term`` and ``key`` of its text, and ``copies`` and ``setting``.
-
-    What is stored has one row per text. The pairs are formed where they are read, so each task can total them first.
-    """
-    per_text = broadcast_if_small(mentions.groupBy("text_key").agg(*named(entities="collect_list(entity)")))
-    schema = "copies bigint, entities array<bigint>, terms array<string>, keys array<bigint>, setting array<bigint>"
-    lists = stored(map_texts(texts.join(per_text, "text_key"), partial(_term_lists, policy), schema), "terms")
-    per_entity = lists.selectExpr("copies", "setting", "terms", "keys", "explode(entities) AS entity")
-    return per_entity.selectExpr("copies", "setting", "entity", "inline(arrays_zip(terms, keys)) AS (term, key)")
+    """The distinct ``terms`` of each text, and their ``keys``."""
+    words = number_words(_without_entities(batch["text"], policy), PLAIN_WORD)
+    numbers, counts = distinct_per_list(words.numbers, words.counts)
+    data, bounds = text_bytes(words.vocabulary)
+    keys = span_hashes(data, bounds[:-1], bounds[1:])
+    return {"terms": lists_of(words.vocabulary.take(numbers), counts), "keys": lists_of(keys[numbers], counts)}
 
 
 def _without_entities(texts: pa.Array, policy: Policy) -> pa.Array:
@@ -164,21 +139,6 @@ def _without_entities(texts: pa.Array, policy: Policy) -> pa.Array:
     return pa.array(plain, texts.type)
 
 
-def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each ``text`` once with its ``text_key`` and ``copies``, and the numbers of documents and of distinct texts.
-
-    Only the texts that have copies are grouped.
-    """
-    texts = texts_of(documents).selectExpr("text", "xxhash64(text) AS text_key")
-    per_text = texts.groupBy("text_key").agg(*named(copies="count(*)"))
-    counts, totals = checkpoint_measured(per_text, documents="coalesce(sum(copies), 0)", texts="count(*)")
-    copied = broadcast_if_small(counts.where("copies > 1").select("text_key"))
-    single = lookup_join(texts, copied, ["text_key"], "left_anti").selectExpr("*", "1L AS copies")
-    repeats = lookup_join(texts, copied, ["text_key"], "left_semi")
-    grouped = stored(repeats.groupBy("text_key", "text").agg(*named(copies="count(*)")), "copied-texts")
-    return single.unionByName(grouped), totals["documents"], totals["texts"]
-
-
 def _wanted_keys(wanted: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of each text that pass the filter, and how many they are."""
     words = split_words(texts, PLAIN_WORD)
@@ -190,16 +150,24 @@ def _shared_filter(terms: DataFrame) -> Broadcast:
     return terms.sparkSession.sparkContext.broadcast(HashFilter(terms.select("key")))
 
 
-def _frequencies(texts: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
-    """The documents ``with_term`` and the ``texts_with_term`` for the ``key`` of each of ``terms`` and a few others."""
+def _frequencies(texts: DataFrame, copied: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """The settings ``with_term`` for the ``key`` of each of ``terms`` and a few others.
+
+    Each task counts the documents. Only those that are ``copied`` are then grouped by setting, to take off the surplus.
+    """
     wanted = _shared_filter(terms)
 
-    def find(batch: pa.RecordBatch) -> Columns:
-        return {"keys": lists_of(*_wanted_keys(wanted, _without_entities(batch["text"], policy)))}
+    def keys_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _wanted_keys(wanted, _without_entities(batch["text"], policy))
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for key, documents in partial_tallies(keys_in(batch)[0] for batch in slices(batches)):
+            yield {"key": key, "documents": documents}
 
-    per_text = map_texts(texts.select("text", "copies"), find, "copies bigint, keys array<bigint>")
-    per_key = per_text.selectExpr("copies", "explode(keys) AS key").groupBy("key")
-    return per_key.agg(*named(with_term="sum(copies)", texts_with_term="count(*)"))
+    lists = map_texts(copied, lambda batch: {"keys": lists_of(*keys_in(batch))}, "setting bigint, keys array<bigint>")
+    surplus = lists.selectExpr("setting", "explode(keys) AS key").groupBy("setting", "key").count().where("count > 1")
+    counts = map_batches(texts.select("text"), count, "key bigint, documents bigint")
+    return counts.union(surplus.selectExpr("key", "1 - count")).groupBy("key").agg(*named(with_term="sum(documents)"))
 
 
 def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -214,64 +182,73 @@ def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return map_texts(texts, find, "row_key string, keys array<bigint>").selectExpr("row_key", "explode(keys) AS key")
 
 
-def _has_settings(sketches: np.ndarray, wanted: int) -> bool:
-    """Whether the sketches fall into ``wanted`` or more groups that no chain of near copies connects.
+def _recurring_entities(mentions: DataFrame, total: int, all_words: int, policy: Policy) -> DataFrame:
+    """Each ``entity`` that recurs, the settings ``with_entity`` and the ``chance`` that a word is in one of them.
 
-    Near copies share half or more of their shingles, so that a quarter or less of the bits of their sketches differ.
+    Entities that are in the very same settings, as those of a directory are, have the same disclosing terms, and one
+    stands for all. An entity that is in every setting carries no information that a term could reveal.
     """
-    found = 0
-    while len(sketches) and (found := found + 1) < wanted:
-        # An outlier tends to have few copies, so its group is soon set aside.
-        reached = [sketches[np.bitwise_count(sketches ^ sketches[0]).sum(axis=1).argmax()]]
-        while reached and len(sketches):
-            near = np.bitwise_count(sketches ^ reached.pop()).sum(axis=1) <= _SKETCH_BITS // 4
-            reached.extend(sketches[near])
-            sketches = sketches[~near]
-    return found >= wanted
-
-
-def _attested(sightings: DataFrame, pairs: DataFrame, min_settings: int) -> DataFrame:
-    """The ``pairs`` whose ``sightings`` are in ``min_settings`` or more settings."""
+    chance = f"greatest(sum(words) / {all_words}L, count(*) / {total}L)"
+    return (
+        mentions.groupBy("entity")
+        .agg(*named(with_entity="count(*)", chance=chance, where="bit_xor(xxhash64(setting))"))
+        .where(f"with_entity BETWEEN {policy.min_settings} AND {total - 1}L")
+        .groupBy("where", "with_entity", "chance")
+        .agg(*named(entity="min(entity)"))
+        .drop("where")
+    )
 
-    def judge(batches: Batches) -> Columns:
-        pair, parts = {}, []
-        for batch in batches:
-            pair = batch.select(_PAIR).slice(0, 1).to_pydict()
-            parts.append(hashes_in(batch["setting"].flatten()).reshape(len(batch), -1).copy())
-        return {**pair, "attested": [_has_settings(np.concatenate(parts), min_settings)]}
 
-    wanted = lookup_join(sightings.select(*_PAIR, "setting"), broadcast_if_small(pairs.select(*_PAIR)), _PAIR)
-    judged = map_groups(wanted.groupBy(*_PAIR), judge, "entity bigint, key bigint, attested boolean")
-    return pairs.join(judged.where("attested"), _PAIR, "left_semi")
+def _disclosures(entities: DataFrame, terms: DataFrame, total: int, pairs_tried: int, policy: Policy) -> DataFrame:
+    """The disclosing terms, from the settings of each entity and term. Their own counts rule out most pairs."""
+    information = f"ln({total}L / with_entity)"
+    together = (
+        pair_join(entities, terms, ["setting"])
+        .where(f"1 + ln(with_entity / with_term) / {information} >= {policy.generalise_at}")
+        .groupBy("entity", "with_entity", "chance", "term", "key", "with_term")
+        .agg(*named(share="count(*) / with_term", together="count(*)"))
+        .where(f"together >= {policy.min_settings} AND share > chance")
+    )
+    # By the Chernoff bound, luck gives such a share with a probability of at most e to the power of minus this.
+    misses = "IF(share < 1, (1 - share) * ln(try_divide(1 - share, 1 - chance)), 0)"
+    surprise = f"with_term * (share * ln(share / chance) + {misses})"
+    return (
+        together.where(f"{surprise} >= {double(math.log(pairs_tried / policy.false_alarm))}")
+        .groupBy("term", "key")
+        .agg(*named(disclosure=f"max(1 + ln(share) / {information})"))
+        .where(f"disclosure >= {policy.generalise_at}")
+    )
 
 
 def disclosing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each ``term`` whose ``disclosure``, counted over all documents, calls for masking it, with its hash ``key``."""
-    texts, total, total_texts = _distinct_texts(documents)
-    lists = map_texts(texts, partial(_entity_lists, policy), "text_key bigint, copies bigint, entities array<bigint>")
-    mentions = checkpoint(lists.selectExpr("text_key", "copies", "explode(entities) AS entity"))
-    # An entity that every document names carries no information that a term could reveal.
-    entities = broadcast_if_small(
-        mentions.groupBy("entity")
-        .agg(*named(with_entity="sum(copies)", texts_with_entity="count(*)"))
-        .where(f"texts_with_entity >= {policy.min_settings} AND with_entity BETWEEN 2 AND {total - 1}")
-    )
-    sightings = _sightings(texts, lookup_join(mentions, entities, ["entity"]), policy)
-    pairs = checkpoint(
-        sightings.groupBy("entity", "term", "key")
-        .agg(*named(together="sum(copies)", texts_together="count(*)"))
-        .where(f"texts_together >= {policy.min_settings}")
-    )
-    candidates = checkpoint(lookup_join(pairs, entities, ["entity"]))
-    in_documents = f"1 + ln(together / with_term) / ln({total} / with_entity)"
-    in_texts = f"1 + ln(texts_together / texts_with_term) / ln({total_texts} / texts_with_entity)"
-    suspects = checkpoint(
-        lookup_join(candidates, _frequencies(texts, candidates, policy), ["key"])
-        .selectExpr(*_PAIR, "term", f"greatest({in_documents}, {in_texts}) AS disclosure")
-        .where(f"disclosure >= {policy.generalise_at}")
-    )
-    proven = _attested(sightings, suspects, policy.min_settings)
-    return checkpoint(proven.groupBy("term", "key").agg(*named(disclosure="max(disclosure)")))
+    texts = texts_of(documents).selectExpr("text", "xxhash64(coalesce(text, '')) AS text_key")
+    schema = "text_key bigint, entities array<bigint>, words bigint, signature array<int>"
+    per_row = map_texts(texts, partial(_profiles, policy), schema)
+    profiles = stored(with_settings(stored(per_row.groupBy(*per_row.columns).count(), "texts")), "settings")
+    sizes = profiles.groupBy("setting").agg(*named(words="max(words)", documents="sum(count)"))
+    settings, measured = checkpoint_measured(sizes, total="count(*)", words="coalesce(sum(words), 0)")
+    total, all_words = measured["total"], max(measured["words"], 1)
+
+    named_in = profiles.selectExpr("setting", "explode(entities) AS entity").distinct()
+    mentions = checkpoint(lookup_join(named_in, settings.drop("documents"), ["setting"]))
+    entities, measured = checkpoint_measured(_recurring_entities(mentions, total, all_words, policy), count="count(*)")
+    if not measured["count"]:
+        return no_rows(documents.sparkSession, "term string, key bigint, disclosure double")
+    mentions = checkpoint(lookup_join(mentions.drop("words"), entities, ["entity"]))
+
+    def texts_in(chosen: DataFrame) -> DataFrame:
+        members = lookup_join(profiles.select("text_key", "setting"), chosen.select("setting").distinct(), ["setting"])
+        return SelectiveLookup(members, ["text_key"]).join(texts)
+
+    schema = "setting bigint, terms array<string>, keys array<bigint>"
+    lists = map_texts(texts_in(mentions), partial(_term_lists, policy), schema)
+    beside = stored(lists.selectExpr("setting", "inline(arrays_zip(terms, keys)) AS (term, key)").distinct(), "terms")
+    recurring = checkpoint(beside.groupBy("key").count().where(f"count >= {policy.min_settings}").select("key"))
+    frequencies = _frequencies(texts, texts_in(settings.where("documents > 1")), recurring, policy)
+    terms = stored(SelectiveLookup(frequencies.join(recurring, "key"), ["key"]).join(beside), "counted-terms")
+    pairs_tried = measured["count"] * max(all_words // policy.min_settings, 1)
+    return checkpoint(_disclosures(mentions, terms, total, pairs_tried, policy))
 
 
 def _replacements(terms: DataFrame, policy: Policy) -> DataFrame:
@@ -331,7 +308,7 @@ def personal_data(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
     A span has ``kind``, ``start`` and ``end`` in code points. Spans are ordered by kind (``email``, ``ip``, ``card``,
     ``phone``, ``number``, ``name``, ``term``), then by start. Overlapping spans are all listed and share one mask. A
-    null text has no spans and stays null. A repeated row counts as another document but not as another setting.
+    null text has no spans and stays null. A repeated row is sanitised each time, and counts once.
     """
     return _sanitised_rows(documents, policy).selectExpr(
         "CAST(document.doc_id AS BIGINT) AS doc_id",

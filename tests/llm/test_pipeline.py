@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
 from landtally.llm.chunked_encoding import decode_documents
 from landtally.llm.frames import stored
@@ -48,6 +51,14 @@ def test_empty_tables_reach_the_end(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_missing_column_is_named(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, [(1, "text")], [], [])
+    with pytest.raises(AnalysisException, match="`source`"):
+        corpus_pipeline.filter_quality(spark, docs.drop("source"), str(tmp_path))
+    with pytest.raises(KeyError, match="n_chars"):
+        corpus_pipeline.sanitise(spark, docs.drop("n_chars"), str(tmp_path))
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     # The text is corrupted on purpose for the test.
     docs = spark.sql("SELECT 1L AS doc_id, concat('a@b.org ', CAST(X'FF' AS STRING)) AS text, 9L AS n_chars")

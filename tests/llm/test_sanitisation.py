@@ -4,16 +4,18 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from landtally.llm import sanitisation
 from landtally.llm.identifiers import find_identifiers
 from landtally.llm.queries import personal_data_spans
 from landtally.llm.sanitisation import Policy, disclosing_terms, personal_data, sanitise_documents
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, plain_words, prose
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -70,12 +72,70 @@ def clinic_corpus():
 def test_disclosure_is_the_share_of_information_revealed(spark):
     rows = clinic_corpus()
     found = {row.term: row.disclosure for row in disclosing_terms(documents(spark, rows)).collect()}
-    revealed, carried = math.log(len(rows) * 8 / (8 * 9)), math.log(len(rows) / 8)
+    texts = len(set(dict(rows).values()))
+    revealed, carried = math.log(texts * 8 / (8 * 9)), math.log(texts / 8)
     assert found == pytest.approx({"zyxol": 1.0, "qorvex": revealed / carried})
 
 
-def disclosures(spark, texts):
-    return {row.term: row.disclosure for row in disclosing_terms(documents(spark, enumerate(texts))).collect()}
+def disclosures(spark, texts, *policy):
+    found = disclosing_terms(documents(spark, enumerate(texts)), *policy)
+    return {row.term: row.disclosure for row in found.collect()}
+
+
+def disclosures_by_brute_force(families, policy):
+    """For texts that are given grouped with their copies, and whose only entities are e-mail addresses."""
+    entities, terms, expected = defaultdict(set), defaultdict(set), {}
+    for number, text in enumerate(map(" ".join, families)):
+        for found in re.finditer(PATTERNS["email"], text):
+            entities[found[0]].add(number)
+        for term in plain_words(re.sub(PATTERNS["email"], " ", text)):
+            terms[term].add(number)
+    sizes = [max(len(plain_words(text)) for text in family) for family in families]
+    recurring = {frozenset(named) for named in entities.values() if policy.min_settings <= len(named) < len(sizes)}
+    tried = len(recurring) * (sum(sizes) // policy.min_settings)
+    for named, (term, holders) in product(recurring, terms.items()):
+        hits, misses, share = len(holders & named), len(holders - named), len(holders & named) / len(holders)
+        chance = max(sum(sizes[n] for n in named) / sum(sizes), len(named) / len(sizes))
+        if hits >= policy.min_settings and share > chance:
+            luck = (chance / share) ** hits * ((1 - chance) / ((1 - share) or 1)) ** misses
+            disclosure = math.log(len(sizes) * share / len(named)) / math.log(len(sizes) / len(named))
+            if luck * tried <= policy.false_alarm and disclosure >= policy.generalise_at:
+                expected[term] = max(disclosure, expected.get(term, 0))
+    return expected
+
+
+def test_all_disclosing_terms_equal_brute_force(spark):
+    rng, families, policy = random.Random(6), [], Policy(generalise_at=0.7)
+    for _ in range(600):
+        people = [n for n in range(12) if rng.random() < 0.004 * (1 + n * n / 2)]
+        hints = [f"hint{n}x{k}" for n in range(12) for k in range(5) if rng.random() < (n in people) * 0.6 + k / 150]
+        words = [*prose(rng, rng.randint(60, 200)).split(), *hints, *(f"p{n}@example.org" for n in people)]
+        rng.shuffle(words)
+        edits = ([*words[:at], "edited", *words[at + 1 :]] for at in rng.sample(range(60), rng.choice([0, 0, 0, 4])))
+        families.append([" ".join(version) for version in [words] * rng.randint(1, 2) + list(edits)])
+    expected = disclosures_by_brute_force(families, policy)
+    assert disclosures(spark, [text for family in families for text in family], policy) == pytest.approx(expected)
+    assert 20 < len(expected) < 60 and all(term.startswith("hint") for term in expected)
+
+
+def test_a_disclosure_of_exactly_the_threshold_counts(spark):
+    assert disclosures(spark, dict(clinic_corpus()).values(), Policy(generalise_at=1)) == {"zyxol": 1.0}
+
+
+def test_edited_copies_without_the_entity_count_once(spark):
+    words = prose(random.Random(7), 40).split()
+    copies = [" ".join([*words[: n % 40], f"edit{n}", *words[n % 40 + 1 :], "Zyxol"]) for n in range(500)]
+    found = disclosures(spark, [*dict(clinic_corpus()).values(), *copies])
+    assert found["zyxol"] == found["qorvex"] > 0.96
+
+
+def test_the_addresses_of_a_directory_are_not_each_paired_with_all_its_words(spark, monkeypatch):
+    joined, join = [], sanitisation.pair_join
+    monkeypatch.setattr(sanitisation, "pair_join", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    rng = random.Random(8)
+    editions = [" ".join(f"name{n} a{k}{n} b{k}{n} p{n}@example.org" for n in range(20_000)) for k in "xyz"]
+    assert disclosures(spark, editions + [prose(rng, 40) for _ in range(100)]) == {}
+    assert joined[0].count() == 3 * 20_000
 
 
 @pytest.mark.parametrize("closing", ["", "with many thanks and kind wishes from all of us at the desk"])
@@ -83,8 +143,7 @@ def test_a_signature_under_a_third_of_the_documents_is_disclosing(spark, closing
     rng = random.Random(3)
     signed = [f"{prose(rng, 60)} {closing} Zyxol ann@example.org" for _ in range(500)]
     others = [f"{prose(rng, 60)} {closing}" for _ in range(1000)]
-    found = disclosures(spark, signed + others)
-    assert found.get("zyxol") == 1.0 and not found.keys() & {"thanks", "desk", "th"}
+    assert disclosures(spark, signed + others) == {"zyxol": 1.0}
 
 
 @pytest.mark.parametrize("copied", [400, 500, 700], ids=["term and entity", "term alone", "entity alone"])
