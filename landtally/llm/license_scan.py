@@ -1,27 +1,29 @@
 """Finding license notices by an exact set-containment join, in Spark SQL alone.
 
 A text is cut into **blocks** at blank lines and at line breaks that end a sentence, so a wrapped sentence stays whole.
-A block matches a template if it holds a given share of the template's distinct words, in any order. Words that are in
-no template cannot add to that share and are left out at once. The others are ranked by their frequency in the corpus,
-rarest first, and three filters of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008), prune
-the join without losing a match. If a template needs ``k`` of its ``n`` words:
-
-* **length**: the block has at least ``k`` template words;
-* **prefix**: it has one of the template's ``n - k + 1`` rarest words;
-* **position**: from the first shared word on, at least ``k`` of the block's words remain.
+Its **tokens** are its pairs of consecutive words. A block matches a template if it holds a given share of the
+template's distinct tokens, and among them those that decide which license is meant. Tokens that are in no template
+cannot add to that share and are left out at once. The others are ranked by their frequency in the corpus, rarest first,
+and three filters of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008), prune the join
+without losing a match. If a template needs ``k`` of its ``n`` tokens:
+
+* **length**: the block has at least ``k`` template tokens;
+* **prefix**: it has one of the template's ``n - k + 1`` rarest tokens;
+* **position**: from the first shared token on, at least ``k`` of the block's tokens remain.
 """
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtally.functions.sql import Sql, quote
 from landtally.llm.frames import stored, texts_of
-from landtally.llm.license_notices import PHRASES, TEMPLATES
+from landtally.llm.license_notices import OVERRULES, PHRASES, TEMPLATES
 from landtally.operators.frames import derive, literal_rows, named
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -39,7 +41,11 @@ def _words_of(wording: str) -> list[str]:
     return words
 
 
-def _array(words: list[str]) -> Sql:
+def _tokens_of(*wordings: str) -> set[str]:
+    return {" ".join(pair) for wording in wordings for pair in pairwise(_words_of(wording))}
+
+
+def _array(words: Iterable[str]) -> Sql:
     return f"array({', '.join(map(quote, words))})"
 
 
@@ -48,7 +54,7 @@ def _phrase_places(phrases: Mapping[str, str]) -> Sql:
     places = []
     for phrase, label in phrases.items():
         wanted = _words_of(phrase)
-        present = " AND ".join(f"array_contains(known, {quote(word)})" for word in wanted)
+        present = " AND ".join(f"array_contains(words, {quote(word)})" for word in wanted)
         here = f"word = {quote(wanted[0])} AND slice(words, at + 1, {len(wanted)}) = {_array(wanted)}"
         found = f"transform(words, (word, at) -> IF({here}, struct({quote(label)} AS label, at AS word), NULL))"
         places.append(f"IF({present}, array_compact({found}), array())")
@@ -56,7 +62,7 @@ def _phrase_places(phrases: Mapping[str, str]) -> Sql:
 
 
 def _read_blocks(documents: DataFrame, phrases: Mapping[str, str], vocabulary: list[str]) -> DataFrame:
-    """The one pass over the texts: per row its phrases, and of each block the distinct words of the vocabulary."""
+    """The one pass over the texts: per row its phrases, and of each block the distinct tokens of the vocabulary."""
     text = F.coalesce("text", F.lit(""))
     for capital in _FALSE_CAPITALS:
         text = F.replace(text, F.lit(capital), F.lit("\N{REPLACEMENT CHARACTER}"))
@@ -65,14 +71,18 @@ def _read_blocks(documents: DataFrame, phrases: Mapping[str, str], vocabulary: l
         return F.array_remove(F.split(block, _SEPARATORS), "")
 
     def known_of(words: Column) -> Column:
-        return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        openers = sorted({token.split()[0] for token in vocabulary})
+        pairs = F.transform(
+            words, lambda word, at: F.when(word.isin(openers), F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        )
+        return F.array_distinct(F.filter(pairs, lambda pair: pair.isin(vocabulary)))
 
     # Passing a value through a generator keeps Catalyst from computing it again for each use.
     split = texts_of(documents).select(
         "doc_id", F.explode(F.array(F.transform(F.split(F.lower(text), _BLOCK_END), words_of))).alias("all_blocks")
     )
     reduced = split.select("*", F.explode(F.array(F.transform("all_blocks", known_of))).alias("blocks"))
-    flat = derive(reduced, words="flatten(all_blocks)", known="flatten(blocks)")
+    flat = derive(reduced, words="flatten(all_blocks)")
     return flat.selectExpr(
         "monotonically_increasing_id() AS row",
         "doc_id",
@@ -85,12 +95,20 @@ def _read_blocks(documents: DataFrame, phrases: Mapping[str, str], vocabulary: l
 def _template_prefixes(
     blocks: DataFrame, templates: Mapping[str, str], rank: Mapping[str, int], threshold: Fraction
 ) -> DataFrame:
-    """A row for each ``token`` of each template's prefix, with all its ``wanted`` tokens and the number ``needed``."""
-    rows = []
-    for wording, label in templates.items():
-        tokens = sorted({rank[word] for word in _words_of(wording)})
-        wanted = f"array({', '.join(map(str, tokens))})"
-        rows.append({"label": quote(label), "wanted": wanted, "needed": str(math.ceil(threshold * len(tokens)))})
+    """A row per ``token`` of each template's prefix, with the tokens ``wanted``, ``deciding`` and ``needed``."""
+
+    def ranks(tokens: set[str]) -> Sql:
+        return f"CAST(array({', '.join(map(str, sorted(map(rank.get, tokens))))}) AS array<int>)"
+
+    rows = [
+        {
+            "label": quote(label),
+            "wanted": ranks(_tokens_of(wording)),
+            "deciding": ranks(_tokens_of(*re.findall(r"\[(.+?)\]", wording))),
+            "needed": str(math.ceil(threshold * len(_tokens_of(wording)))),
+        }
+        for wording, label in templates.items()
+    ]
     prefix = "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (template_position, token)"
     return literal_rows(blocks.sparkSession, rows).selectExpr("*", prefix)
 
@@ -104,8 +122,8 @@ def _matching_blocks(
     ordered = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
     prefixes = _template_prefixes(blocks, templates, {word: place for place, word in enumerate(ordered)}, share)
 
-    fewest = min(math.ceil(share * len(set(_words_of(wording)))) for wording in templates)
-    # Searched from the frequent end, where nearly all words are found.
+    fewest = min(math.ceil(share * len(_tokens_of(wording))) for wording in templates)
+    # Searched from the frequent end, where nearly all tokens are found.
     rank = f"CAST({len(ordered)} - array_position({_array(ordered[::-1])}, word) AS INT)"
     ranked = derive(blocks.where(f"size(words) >= {fewest}"), tokens=f"sort_array(transform(words, word -> {rank}))")
     candidates = (
@@ -114,7 +132,8 @@ def _matching_blocks(
         .where("size(tokens) - position >= needed")
         .where("NOT arrays_overlap(slice(tokens, 1, position), slice(wanted, 1, template_position))")
     )
-    verified = derive(candidates, shared="size(array_intersect(tokens, wanted))").where("shared >= needed")
+    counted = derive(candidates, shared="size(array_intersect(tokens, wanted))")
+    verified = counted.where("shared >= needed AND size(array_except(deciding, tokens)) = 0")
     return verified.selectExpr("row", "struct(block, label, shared / size(wanted) AS containment) AS notice")
 
 
@@ -123,21 +142,30 @@ def scan_licenses(
     templates: Mapping[str, str] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.8,
+    overrules: Mapping[str, str] = OVERRULES,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``phrases`` and ``notices``.
 
     ``templates`` and ``phrases`` map ASCII wording to a label. ``notices`` has the ``block`` number, ``label`` and
-    ``containment`` of every block that holds at least ``threshold`` of a template's words, ties included. ``phrases``
-    has the ``label`` and first ``word`` (from 0) of every place where a phrase's words stand in a row. Words are runs
-    of letters, digits and non-ASCII characters, in any case. A null or empty text has no words and empty lists.
+    ``containment`` of every block that holds at least ``threshold`` of a template's pairs of words, ties included, and
+    all those that the template has in square brackets. Within a block, a label ``overrules`` the one that it maps to.
+    ``phrases`` has the ``label`` and first ``word`` (from 0) of every place where a phrase's words stand in a row.
+
+    Words are runs of letters, digits and non-ASCII characters, in any case. A null or empty text has no words and empty
+    lists.
     """
     words = [word for wording in (*templates, *phrases) for word in _words_of(wording)]
     if not templates or not phrases or len(words) > _MOST_TEMPLATE_WORDS or not 0 < threshold <= 1:
         raise ValueError(f"give templates and phrases of up to {_MOST_TEMPLATE_WORDS} words and a threshold in (0, 1]")
-    vocabulary = sorted(set(words))
+    if not all(map(_tokens_of, templates)):
+        raise ValueError("a template must have two or more words")
+    vocabulary = sorted(_tokens_of(*templates))
     rows = stored(_read_blocks(documents, phrases, vocabulary), "license-blocks")
     matches = _matching_blocks(rows, templates, vocabulary, Fraction(threshold).limit_denominator(10_000))
     notices = matches.groupBy("row").agg(*named(notices="array_sort(collect_list(notice))"))
-    return rows.join(notices, "row", "left").selectExpr(
+    rules = _array(f"{stricter} {looser}" for stricter, looser in overrules.items())
+    beats = f"rival.block = notice.block AND array_contains({rules}, concat(rival.label, ' ', notice.label))"
+    standing = derive(notices, notices=f"filter(notices, notice -> NOT exists(notices, rival -> {beats}))")
+    return rows.join(standing, "row", "left").selectExpr(
         "doc_id", "n_words", "phrases", "coalesce(notices, array()) AS notices"
     )

@@ -1,11 +1,13 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
 from landtally.llm import license_scan
-from landtally.llm.license_notices import PHRASES, TEMPLATES
+from landtally.llm.license_notices import OVERRULES, PHRASES, TEMPLATES
 from landtally.llm.license_scan import scan_licenses
 from landtally.llm.queries import license_labels
 from tests.llm.corpus import documents, odd_rows, plain_words, prose
@@ -17,22 +19,27 @@ def phrases_by_brute_force(text):
     return [(label, at) for run, label in wanted for at in range(len(words)) if words[at : at + len(run)] == run]
 
 
+def notices_by_brute_force(block, threshold):
+    own, found = set(pairwise(plain_words(block))), []
+    for wording, label in TEMPLATES.items():
+        wanted = set(pairwise(plain_words(wording)))
+        deciding = {pair for marked in re.findall(r"\[(.*?)\]", wording) for pair in pairwise(plain_words(marked))}
+        if len(own & wanted) >= threshold * len(wanted) and deciding <= own:
+            found.append((label, len(own & wanted) / len(wanted)))
+    return [notice for notice in found if notice[0] not in {OVERRULES.get(label) for label, _ in found}]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_filters_lose_no_block(spark, threshold):
-    rng, templates = random.Random(1), [(set(plain_words(text)), label) for text, label in TEMPLATES.items()]
+    rng = random.Random(1)
 
     def block():
-        words = sorted(rng.choice(templates)[0])
-        return f"{' '.join(rng.sample(words, rng.randint(len(words) // 3, len(words))))} {prose(rng, 5)}"
+        words, lost = plain_words(" ".join(rng.sample(list(TEMPLATES), 2))), rng.choice([0, 0.05, 0.1, 0.3])
+        return f"{' '.join(word for word in words if rng.random() >= lost)} {prose(rng, 5)}"
 
     texts = [[block() for _ in range(4)] for _ in range(150)]
     expected = {
-        doc_id: sorted(
-            (number, label, shared / len(words))
-            for number, text in enumerate(blocks)
-            for words, label in templates
-            if (shared := len(words & set(plain_words(text)))) >= threshold * len(words)
-        )
+        doc_id: sorted((n, *hit) for n, text in enumerate(blocks) for hit in notices_by_brute_force(text, threshold))
         for doc_id, blocks in enumerate(texts)
     }
     frame = documents(spark, enumerate(rng.choice([".\n", "\n\n", "!\r\n"]).join(blocks) for blocks in texts))
@@ -49,6 +56,20 @@ def test_a_wrapped_notice_is_one_block(spark):
     assert [notice.label for notice in scan_licenses(documents(spark, [(1, header)])).first().notices] == ["bsd"]
 
 
+def test_similar_wording_does_not_get_the_label_of_another_license(spark):
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    expected = {
+        "Licensed under the Mozilla Public License, Version 2.0": {"mpl"},
+        "Licensed under the GNU General Public License, Version 2.0": {"gpl"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License": {"cc-by-nc"},
+        "Creative Commons Attribution 3.0.\nImages: Creative Commons Attribution-ShareAlike": {"cc-by", "cc-by-sa"},
+        f"{gnu} Lesser General Public License as published by the Free Software Foundation": {"lgpl"},
+        "We reserved a table and talked all evening about human rights": set(),
+    }
+    found = sorted(scan_licenses(documents(spark, enumerate(expected))).collect())
+    assert [{notice.label for notice in row.notices} for row in found] == list(expected.values())
+
+
 def test_phrases_and_word_counts_on_odd_rows(spark):
     texts = ["MIT License; mit\n\nLICENSE", "MİT license", "submit license", "cc-by cc_by CC  BY", "apache licenseé"]
     rows = [*enumerate(texts), (49, "cc"), (50, "the GNU General.\nPublic License"), *odd_rows()]
