@@ -2,10 +2,12 @@
 
 The vocabulary is open and grows with the corpus, so a token is predicted in two steps. The neural model predicts its
 **unit**: the token itself if it is frequent, else a class of tokens that are spelled alike. Within a class, a token has
-its share of the exact corpus counts, with half a count added to each and to the unknown token.
+its share of the exact corpus counts, with half a count added to each and to the unknown token. Tokens that are common
+enough to learn from also have vectors of their own, by which the context moves shares among them (``member_softmax``).
 
-Every training token is counted and trained on. Tasks train copies of the model on their own rows, and Spark averages
-them. The counts of frequent tokens are broadcast; the rest stay in a table and are joined.
+Every training token is counted and trained on. Copies of the model learn from shards of the texts, and Spark averages
+them. Shards and their order follow from the content, so the model does not depend on how the table is partitioned.
+The counts of frequent tokens are broadcast; the rest stay in a table and are joined.
 """
 
 import math
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from landtally.batches.ragged import firsts, owners
+from landtally.batches.ragged import firsts, owners, ranges
 from landtally.functions.sql import double
 from landtally.llm.frames import (
     Batches,
@@ -26,6 +28,7 @@ from landtally.llm.frames import (
     hashes_in,
     lists_of,
     map_batches,
+    map_groups,
     map_texts,
     slices,
     stored,
@@ -33,6 +36,7 @@ from landtally.llm.frames import (
 )
 from landtally.llm.hashing import HashIndex, mix, partial_tallies
 from landtally.llm.log_bilinear import LogBilinear, Trainer
+from landtally.llm.member_softmax import GROUP_SIZE, MemberSoftmax
 from landtally.llm.words import SPACED_WORD, split_words
 from landtally.operators.frames import derive, named
 from landtally.operators.skew import lookup_join
@@ -44,6 +48,11 @@ _END = np.uint64(0)
 # Each phase trains on its own sixteenths of the texts. The short early ones give all tasks a common start, without
 # which their vectors could not be averaged.
 _PHASES = ((0, 0), (1, 3), (4, 15))
+# A shard has this many tokens, or one for each number in the model, so that copies weigh less than their texts.
+_LEAST_SHARD_TOKENS = 1 << 20
+_VALUES_PER_ROW = 1 << 16
+_COPIES_PER_SUM = 64
+_WEIGHTED_VALUES = "copy int, chunk int, weight bigint, values binary"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +65,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Vocabulary:
-    """The most frequent tokens with their counts and units, and the smoothed count of each unit."""
+    """The most frequent tokens with their counts, units and member numbers, and the smoothed count of each unit.
 
-    def __init__(self, tokens: np.ndarray, uses: np.ndarray, spelling_masses: np.ndarray):
+    The members of a spelling class form groups in the order of their counts; ``shares`` has a row for each group.
+    """
+
+    def __init__(self, tokens: np.ndarray, uses: np.ndarray, spelling_masses: np.ndarray, min_count: int):
         order = np.argsort(tokens)
         tokens, uses = tokens[order], uses[order]
         own = np.argsort(-uses, kind="stable")[: _UNITS - _SPELLINGS]
@@ -69,22 +81,43 @@ class Vocabulary:
         taken = np.bincount((tokens[own] & (_SPELLINGS - 1)).view(np.int64), uses[own] + 0.5, _SPELLINGS)
         self.masses = np.append(spelling_masses + 0.5 - taken, uses[own] + 0.5)
 
-    def _look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        members = np.flatnonzero((self._own_unit[:-1] < 0) & (uses >= min_count))
+        spelling = (tokens[members] & (_SPELLINGS - 1)).view(np.int64)
+        members, sizes = members[np.lexsort((-uses[members], spelling))], np.bincount(spelling)
+        groups, self._member = -(-sizes // GROUP_SIZE), np.full(len(tokens) + 1, -1, np.int32)
+        self._member[members] = ranges(firsts(groups) * GROUP_SIZE, sizes)[1]
+        self.shares = np.zeros((groups.sum(), GROUP_SIZE), np.float32)
+        self.shares.ravel()[self._member[members]] = uses[members] + 0.5
+        self.shares /= self.shares.sum(axis=1, keepdims=True)
+
+    def read(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's trigram of units, its count or 0, and its member number or -1. A text starts after two ends."""
         at = self._index.find(tokens)
-        return np.maximum(self._own_unit[at], (tokens & (_SPELLINGS - 1)).view(np.int64)), self._uses[at]
-
-    def read(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's trigram of units, and its count if it is frequent. A text starts after two ends."""
-        units, uses = self._look_up(tokens)
+        units = np.maximum(self._own_unit[at], (tokens & (_SPELLINGS - 1)).view(np.int64))
         trigrams = np.stack([np.roll(units, 2), np.roll(units, 1), units], axis=1)
         trigrams[firsts(counts), 0] = units[-1]
-        return trigrams, uses
+        return trigrams, self._uses[at], self._member[at]
+
+
+class Network(NamedTuple):
+    """The two factors of a token's probability."""
+
+    units: LogBilinear
+    members: MemberSoftmax
+
+    def values(self) -> np.ndarray:
+        return np.append(self.units.parameters, self.members.vectors)
+
+    def with_values(self, values: np.ndarray) -> "Network":
+        of_units, of_members = np.split(values, [len(self.units.parameters)])
+        members = self.members._replace(vectors=of_members.reshape(self.members.vectors.shape))
+        return Network(LogBilinear(self.units.unigram, self.units.width, of_units), members)
 
 
 class CorpusModel(NamedTuple):
     """All that was learned: ``rare`` has the ``token`` and ``uses`` of what the ``vocabulary`` has no room for."""
 
-    network: LogBilinear
+    network: Network
     vocabulary: Broadcast
     rare: DataFrame
     tokens: int
@@ -96,34 +129,62 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
         yield {"token": token, "uses": uses}
 
 
-def _train_copy(vocabulary: Broadcast, start: LogBilinear, batches: Batches) -> Iterator[Columns]:
-    trainer = Trainer(start, TaskContext.get().partitionId())
+def _train_copy(vocabulary: Broadcast, start: Broadcast, batches: Batches) -> Iterator[Columns]:
+    shard = TaskContext.get().partitionId()
+    trainer, members = Trainer(start.value.units, shard), start.value.with_values(start.value.values()).members
+    squares = np.ones_like(members.shares)
     for batch in slices(batches):
-        trainer.learn(vocabulary.value.read(*_tokens(batch["text"]))[0])
-    if trainer.trigrams_seen:
-        values = trainer.model.parameters
-        yield {"slot": np.arange(len(values)), "value": values, "weight": np.full(len(values), trainer.trigrams_seen)}
-
-
-def _train_network(texts: DataFrame, vocabulary: Broadcast, width: int) -> LogBilinear:
-    network = LogBilinear(vocabulary.value.masses / vocabulary.value.masses.sum(), width)
+        trigrams, _, member = vocabulary.value.read(*_tokens(batch["text"]))
+        trainer.learn(trigrams)
+        members.learn(member[member >= 0], trainer.model.predicted(trigrams[member >= 0]), squares)
+    values = Network(trainer.model, members).values()
+    for chunk, first in enumerate(range(0, len(values) if trainer.trigrams_seen else 0, _VALUES_PER_ROW)):
+        packed = values[first : first + _VALUES_PER_ROW].tobytes()
+        yield {"copy": [shard], "chunk": [chunk], "weight": [trainer.trigrams_seen], "values": [packed]}
+
+
+def _weighted_mean(batches: Batches) -> Columns:
+    total, weight = 0.0, 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        total += row["weight"] * np.frombuffer(row["values"], np.float32).astype(float)
+        weight += row["weight"]
+    mean = (total / weight).astype(np.float32)
+    return {"copy": [row["copy"]], "chunk": [row["chunk"]], "weight": [weight], "values": [mean.tobytes()]}
+
+
+def _averaged(copies: DataFrame, count: int) -> np.ndarray:
+    """The weighted mean of that many copies of the model, taken in a tree. It is empty if none has learned anything."""
+    while count > 1:
+        batched = derive(copies, copy=f"int(copy DIV {_COPIES_PER_SUM})").groupBy("copy", "chunk")
+        copies, count = map_groups(batched, _weighted_mean, _WEIGHTED_VALUES), math.ceil(count / _COPIES_PER_SUM)
+    return np.frombuffer(b"".join(copies.toArrow().sort_by("chunk")["values"].to_pylist()), np.float32)
+
+
+def _train_network(texts: DataFrame, vocabulary: Broadcast, width: int, tokens: int) -> Network:
+    masses, shares = vocabulary.value.masses, vocabulary.value.shares
+    members = MemberSoftmax(shares, np.zeros((len(shares), width, GROUP_SIZE), np.float32))
+    network = Network(LogBilinear(masses / masses.sum(), width), members)
     for first, last in _PHASES:
         share = texts.where(f"pmod(xxhash64(text), 16) BETWEEN {first} AND {last}")
-        copies = map_batches(share, partial(_train_copy, vocabulary, network), "slot int, value float, weight bigint")
-        mean = copies.groupBy("slot").agg(*named(value="sum(double(value) * weight) / sum(weight)")).toArrow()
-        if len(mean):
-            network = LogBilinear(network.unigram, width, mean.sort_by("slot")["value"].to_numpy())
+        shards = 1 + tokens * (last - first + 1) // (16 * max(_LEAST_SHARD_TOKENS, members.vectors.size))
+        dealt = derive(share, draw="xxhash64(doc_id, text)").repartition(shards, "draw").sortWithinPartitions("draw")
+        start = texts.sparkSession.sparkContext.broadcast(network)
+        mean = _averaged(map_batches(dealt, partial(_train_copy, vocabulary, start), _WEIGHTED_VALUES), shards)
+        network = network.with_values(mean) if len(mean) else network
+        start.unpersist()
     return network
 
 
-def train_corpus_model(documents: DataFrame, width: int = 16, frequent_tokens: int = 1 << 19) -> CorpusModel:
-    """Learn from all ``documents``, with vectors of ``width`` numbers.
+def train_corpus_model(
+    documents: DataFrame, width: int = 16, frequent_tokens: int = 1 << 19, min_count: int = 16
+) -> CorpusModel:
+    """Learn from all ``documents``, with a vector of ``width`` numbers for each token that occurs ``min_count`` times.
 
-    At most ``frequent_tokens`` counts are broadcast, which affects the cost and no count. Without any document, every
-    token is unknown.
+    The model is broadcast, so it holds at most the ``frequent_tokens`` commonest tokens. Rarer ones keep their exact
+    counts and share the vectors of their spelling class. Without any document, every token is unknown.
     """
-    texts = texts_of(documents).select("text")
-    per_task = map_batches(texts, _count_tokens, "token bigint, uses bigint")
+    texts = texts_of(documents)
+    per_task = map_batches(texts.select("text"), _count_tokens, "token bigint, uses bigint")
     counts = stored(per_task.groupBy("token").agg(*named(uses="sum(uses)")), "token-counts")
 
     # A few hundred levels of frequency by spelling class: enough to choose the cut, and bounded.
@@ -135,17 +196,18 @@ def train_corpus_model(documents: DataFrame, width: int = 16, frequent_tokens: i
 
     frequent = counts.where(f"uses > {cut}").toArrow()
     masses = np.bincount(spelling, uses + 0.5 * types, _SPELLINGS)
-    vocabulary = Vocabulary(hashes_in(frequent["token"]), frequent["uses"].to_numpy(), masses)
+    vocabulary = Vocabulary(hashes_in(frequent["token"]), frequent["uses"].to_numpy(), masses, min_count)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    rare = counts.where(f"uses <= {cut}")
-    return CorpusModel(_train_network(texts, shared, width), shared, rare, int(uses.sum()), int(types.sum()))
+    rare, tokens = counts.where(f"uses <= {cut}"), int(uses.sum())
+    return CorpusModel(_train_network(texts, shared, width, tokens), shared, rare, tokens, int(types.sum()))
 
 
 def _score_batch(vocabulary: Broadcast, network: Broadcast, batch: pa.RecordBatch) -> Columns:
     """Sums per text that take every token outside the vocabulary as unknown, and those tokens."""
     tokens, counts = _tokens(batch["text"])
-    trigrams, uses = vocabulary.value.read(tokens, counts)
-    per_count = network.value.log_probabilities(trigrams) - np.log(vocabulary.value.masses)[trigrams[:, 2]]
+    (trigrams, uses, member), (units, members) = vocabulary.value.read(tokens, counts), network.value
+    per_count = units.log_probabilities(trigrams) - np.log(vocabulary.value.masses)[trigrams[:, 2]]
+    per_count[member >= 0] += members.log_gains(member[member >= 0], units.predicted(trigrams[member >= 0]))
     others = np.bincount(owners(counts)[uses == 0], minlength=len(batch))
     return {
         "n_tokens": counts,

@@ -10,10 +10,10 @@ from functools import cached_property
 
 import numpy as np
 
-_NOISE_SAMPLES = 8
+NOISE_SAMPLES = 8
 # Trigrams in a row that share their noise samples, so that scoring the noise is a matrix product.
 _SHARING_NOISE = 32
-_STEP_SIZE = 0.1
+STEP_SIZE = 0.1
 _ROWS_PER_PRODUCT = 8192
 
 
@@ -21,7 +21,7 @@ def _sum_by_unit(units: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.stack([np.bincount(units, column, count) for column in np.ascontiguousarray(rows.T, float)], axis=1)
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
@@ -49,8 +49,8 @@ class LogBilinear:
         predicted, seen_vectors, noise_vectors = history @ positions, targets.take(seen, axis=0), targets[noise]
         grouped = predicted.reshape(len(noise), -1, self.width)
 
-        pull = _sigmoid(log_samples - np.einsum("ij,ij->i", predicted, seen_vectors) - biases[seen])
-        push = -_sigmoid(grouped @ noise_vectors.transpose(0, 2, 1) + biases[noise][:, None] - log_samples)
+        pull = sigmoid(log_samples - np.einsum("ij,ij->i", predicted, seen_vectors) - biases[seen])
+        push = -sigmoid(grouped @ noise_vectors.transpose(0, 2, 1) + biases[noise][:, None] - log_samples)
         of_predicted = pull[:, None] * seen_vectors + (push @ noise_vectors).reshape(-1, self.width)
         of_noise = (push.transpose(0, 2, 1) @ grouped).reshape(-1, self.width)
         scored = np.append(seen, noise)
@@ -76,13 +76,16 @@ class LogBilinear:
             np.exp(np.subtract(scores, peak, out=scores), out=scores)
         return np.log(earlier @ later.T) + peaks[0] + peaks[1].T
 
+    def predicted(self, trigrams: np.ndarray) -> np.ndarray:
+        """The vector that the first two units of each trigram predict."""
+        contexts, _, positions, _ = self._parts()
+        return contexts.take(trigrams[:, :2], axis=0).reshape(-1, 2 * self.width) @ positions
+
     def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The exactly normalised natural log-probability of the last unit of each trigram."""
-        contexts, targets, positions, biases = self._parts()
-        products = []
-        for some in np.array_split(trigrams, len(trigrams) // _ROWS_PER_PRODUCT + 1):
-            predicted = contexts.take(some[:, :2], axis=0).reshape(-1, 2 * self.width) @ positions
-            products.append(np.einsum("ij,ij->i", predicted, targets.take(some[:, 2], axis=0)))
+        _, targets, _, biases = self._parts()
+        parts = np.array_split(trigrams, len(trigrams) // _ROWS_PER_PRODUCT + 1)
+        products = [np.einsum("ij,ij->i", self.predicted(some), targets.take(some[:, 2], axis=0)) for some in parts]
         scores = np.concatenate(products) + (biases + np.log(self.unigram))[trigrams[:, 2]]
         return scores - self._log_normalisers[trigrams[:, 0], trigrams[:, 1]]
 
@@ -99,11 +102,11 @@ class Trainer:
         """One pass in random order. A few trigrams come twice, to fill the last group."""
         groups = -(-len(trigrams) // _SHARING_NOISE)
         order = np.resize(self._random.permutation(len(trigrams)), (groups, _SHARING_NOISE))
-        noise = self._random.choice(len(self.model.unigram), (groups, _NOISE_SAMPLES), p=self.model.unigram)
+        noise = self._random.choice(len(self.model.unigram), (groups, NOISE_SAMPLES), p=self.model.unigram)
         per_step = int(np.clip(groups // 16, 8, 256))
         for first in range(0, groups, per_step):
             chosen = slice(first, first + per_step)
             gradient = self.model.gradient(trigrams.take(order[chosen].ravel(), axis=0), noise[chosen])
             self._squares += gradient * gradient
-            self.model.parameters += _STEP_SIZE * gradient / np.sqrt(self._squares)
+            self.model.parameters += STEP_SIZE * gradient / np.sqrt(self._squares)
         self.trigrams_seen += len(trigrams)

@@ -3,10 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from landtally.llm import lm_scoring
 from landtally.llm.lm_scoring import score_documents, train_corpus_model
-from landtally.llm.log_bilinear import LogBilinear, Trainer
+from landtally.llm.log_bilinear import NOISE_SAMPLES, LogBilinear, Trainer
+from landtally.llm.member_softmax import GROUP_SIZE, MemberSoftmax
 from landtally.llm.queries import language_model_scores
 from tests.llm.corpus import FRENCH, documents, odd_rows, prose, spaced_words
 
@@ -45,6 +48,27 @@ def test_gradient_is_that_of_the_noise_contrastive_objective():
     assert model.gradient(trigrams, noise) == pytest.approx(slopes, abs=0.01)
 
 
+def test_members_follow_a_softmax_and_the_gradient_of_their_objective():
+    rng = np.random.default_rng(5)
+    model = MemberSoftmax(rng.dirichlet(np.ones(GROUP_SIZE), 3), rng.normal(size=(3, 2, GROUP_SIZE)))
+    members, predicted = np.append(rng.integers(0, GROUP_SIZE, 40), 2 * GROUP_SIZE), rng.normal(size=(41, 2))
+    group, own = members // GROUP_SIZE, (range(41), members % GROUP_SIZE)
+
+    def odds(vectors):
+        return np.exp(np.einsum("nd,ndm->nm", predicted, vectors[group]))
+
+    def objective(vectors):
+        real = odds(vectors) / (odds(vectors) + NOISE_SAMPLES)
+        return np.log(real[own]).sum() + NOISE_SAMPLES * (model.shares[group] * np.log(1 - real)).sum()
+
+    gains = odds(model.vectors)[own] / (model.shares[group] * odds(model.vectors)).sum(axis=1)
+    assert np.exp(model.log_gains(members, predicted)) == pytest.approx(gains, rel=1e-4)
+    steps = 1e-4 * np.eye(model.vectors.size).reshape(-1, *model.vectors.shape)
+    slopes = [(objective(model.vectors + step) - objective(model.vectors - step)) / 2e-4 for step in steps]
+    groups, gradient = model.gradient(members, predicted)
+    assert groups.tolist() == [0, 2] and gradient == pytest.approx(np.reshape(slopes, (3, 2, -1))[groups], abs=1e-4)
+
+
 def test_training_learns_what_follows_what():
     units = np.arange(200_000) % 20
     trigrams = np.stack([np.roll(units, 2), np.roll(units, 1), units], axis=1)
@@ -82,6 +106,33 @@ def test_the_model_prefers_the_word_order_it_has_seen(spark):
     assert forwards.score > 0.6 * forwards.unigram_score and backwards.score < backwards.unigram_score
 
 
+def test_every_common_token_is_predicted_from_its_context_however_the_table_is_partitioned(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_LEAST_SHARD_TOKENS", 150_000)
+    monkeypatch.setattr(lm_scoring, "_COPIES_PER_SUM", 2)
+    rng, words = random.Random(6), [f"xx{n}" for n in range(5000)]
+    phrases = [f"{('even', 'odd')[n % 2]} {word}" for n, word in enumerate(words)]
+    frame = documents(spark, [(n, " ".join(rng.choices(phrases, k=500))) for n in range(500)])
+    model, other = (train_corpus_model(frame.repartition(partitions)) for partitions in (1, 32))
+    probes = documents(spark, enumerate(f"odd xx1 {lead} {word}" for word in words for lead in ("even", "odd")))
+    scores, again = ([row.score for row in sorted(score_documents(probes, used).collect())] for used in (model, other))
+    assert scores == pytest.approx(again, rel=1e-4)
+
+    vocabulary, (units, members) = model.vocabulary.value, model.network
+    tokens = lm_scoring._tokens(pa.array([" ".join([*words, "even", "odd"])]))[0]
+    trigrams, uses, member = vocabulary.read(tokens, np.array([len(tokens)]))
+    assert np.count_nonzero(member >= 0) == len(tokens) - 1536
+    gains = []
+    for lead in trigrams[-3:-1, 2].tolist():
+        trigrams[:, :2] = trigrams[member.argmax(), 2], lead
+        gains.append(members.log_gains(member[member >= 0], units.predicted(trigrams[member >= 0])))
+        every_unit = np.column_stack([trigrams[: len(vocabulary.masses), :2], np.arange(len(vocabulary.masses))])
+        per_count = np.exp(units.log_probabilities(every_unit)) / vocabulary.masses
+        chances = per_count[trigrams[:, 2]] * (uses + 0.5)
+        chances[member >= 0] *= np.exp(gains[-1])
+        assert chances.sum() + 0.5 * per_count[:512].sum() == pytest.approx(1, abs=1e-4)
+    assert np.mean((gains[1] > gains[0]) == np.flatnonzero(member >= 0) % 2) > 0.99
+
+
 def test_empty_tables(spark):
     model = train_corpus_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).collect() == []
