@@ -4,6 +4,10 @@ Equal vectors are one node. Each node is filed in its few nearest cells, and onl
 compared. A crowded cell is cut into blocks, and each pair of blocks is a task of bounded size. Tasks return link
 counts and a spanning forest instead of pairs.
 
+How many cells are enough depends on how the vectors lie, so it is measured: a sample of nodes is compared with all
+others, and the links found that way set the number. Or else a node is filed in every cell that geometry cannot rule
+out, which loses no link.
+
 Centroids that are near copies of each other are merged, so a large group of near copies has one cell instead of being
 scattered over many. The nodes within half the linking angle of a centroid are its **core**. They all link with each
 other, so they are counted rather than compared, and such a group costs time in proportion to its size.
@@ -25,7 +29,7 @@ from landtally.operators.frames import derive, named
 from landtally.operators.skew import lookup_join, with_group_totals
 from landtally.workspace import broadcast_if_small, checkpoint
 
-# The most numbers in the centroid table, which is broadcast, and in one matrix of products.
+# The most numbers in a broadcast table of vectors, and in one matrix of products.
 _CENTROID_VALUES = 1 << 24
 _PRODUCT_VALUES = 1 << 20
 _SAMPLE_ROWS_PER_TASK = 1 << 13
@@ -108,21 +112,67 @@ def _without_near_copies(centroids: np.ndarray, threshold: float) -> np.ndarray:
     return centroids[kept]
 
 
-def _file_in_cells(centroids: Broadcast, threshold: float, probes: int, batches: Batches) -> Iterator[Columns]:
+def _some_partners(asked: Broadcast, threshold: float, batches: Batches) -> Iterator[Columns]:
+    """For each sampled node that links with any of these nodes, the one of them with the least ``draw``."""
+    own_draws, queries = asked.value
+    none = np.iinfo(np.int64).max
+    draws, partners = np.full(len(queries), none), np.zeros_like(queries)
+    for rows, directions, cosines in _against_centroids(batches, queries):
+        offered = rows["draw"].to_numpy()[:, None]
+        reached = np.flatnonzero(cosines.max(axis=0) >= threshold)
+        offers = np.where((cosines[:, reached] >= threshold) & (offered != own_draws[reached]), offered, none)
+        better = offers.min(axis=0) < draws[reached]
+        draws[reached[better]] = offers.min(axis=0)[better]
+        partners[reached[better]] = directions[offers.argmin(axis=0)[better]]
+    found = np.flatnonzero(draws < none)
+    listed = lists_of(partners[found].ravel(), np.full(len(found), partners.shape[1]))
+    yield {"query": found, "draw": draws[found], "partner": listed}
+
+
+def _probes_for_recall(nodes: DataFrame, centroids: np.ndarray, threshold: float, recall: float, sample: int) -> int:
+    """In how many of their nearest cells nodes must be filed for that share of a sample of true links to meet."""
+    width = centroids.shape[1]
+    drawn = nodes.where(f"size(embedding) = {width}").selectExpr("xxhash64(fingerprint) AS draw", "embedding")
+    sampled = drawn.orderBy("draw").limit(min(sample, _CENTROID_VALUES // width)).toArrow()
+    if len(centroids) == 1 or len(sampled) == 0:
+        return 1
+    queries = _directions(_matrix(sampled["embedding"].combine_chunks(), width))
+    asked = nodes.sparkSession.sparkContext.broadcast((sampled["draw"].to_numpy(), queries))
+    offers = map_batches(drawn, partial(_some_partners, asked, threshold), "query int, draw long, partner array<float>")
+    links = offers.groupBy("query").agg(*named(partner="min_by(partner, draw)")).toArrow()
+    partners = links["partner"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    needed = [
+        1 + np.argsort(np.argsort(-np.stack(ends) @ centroids.T)).max(axis=0).min()
+        for ends in zip(queries[links["query"].to_numpy()], partners)
+    ]
+    return int(np.quantile(needed or [1], recall, method="higher"))
+
+
+def _file_in_cells(centroids: Broadcast, threshold: float, probes: int | None, batches: Batches) -> Iterator[Columns]:
     """Add each node's ``cells``, and the cell whose ``core`` it is in, or -1.
 
     Partners of a core node find it in its own cell, unless they are in another core. It therefore visits only the cells
-    whose core it can reach, and names its own in place of the others.
+    whose core it can reach.
+
+    Without ``probes``, no link is lost: of two linked nodes, one is at most half their distance from the plane between
+    their cells, and goes to the other's cell too.
     """
-    probes, angle = min(probes, len(centroids.value)), math.acos(threshold)
-    for rows, _, cosines in _against_centroids(batches, centroids.value):
-        cells = np.argpartition(-cosines, range(probes), axis=1)[:, :probes]
-        nearest = np.take_along_axis(cosines, cells, axis=1)
-        is_whole = counts_of(rows["embedding"]) == centroids.value.shape[1]
-        in_core = is_whole & (nearest[:, 0] >= math.cos(angle / 2) + _COSINE_NOISE)
-        cells = np.where(in_core[:, None] & (nearest < math.cos(1.5 * angle) - _COSINE_NOISE), cells[:, :1], cells)
-        listed, core = lists_of(cells.ravel(), np.full(len(rows), probes)), np.where(in_core, cells[:, 0], -1)
-        yield dict(zip(rows.column_names, rows.columns), cells=listed, core=core)
+    centres, angle = centroids.value, math.acos(threshold)
+    for rows, _, cosines in _against_centroids(batches, centres):
+        home, best = cosines.argmax(axis=1), cosines.max(axis=1)
+        is_whole = counts_of(rows["embedding"]) == centres.shape[1]
+        in_core = is_whole & (best >= math.cos(angle / 2) + _COSINE_NOISE)
+        reaches_core = cosines >= math.cos(1.5 * angle) - _COSINE_NOISE
+        if probes is None:
+            apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0) + _COSINE_NOISE)
+            visits = reaches_core | (best[:, None] - cosines <= math.sin(angle / 2) * apart + _COSINE_NOISE)
+            visits[~is_whole] = np.arange(len(centres)) == 0
+        else:
+            visits = np.zeros(cosines.shape, bool)
+            np.put_along_axis(visits, np.argpartition(-cosines, min(probes, len(centres)) - 1)[:, :probes], True, 1)
+        visits[in_core] &= reaches_core[in_core]
+        listed = lists_of(np.nonzero(visits)[1], visits.sum(axis=1))
+        yield dict(zip(rows.column_names, rows.columns), cells=listed, core=np.where(in_core, home, -1))
 
 
 def _compare_blocks(threshold: float, group: Batches) -> Columns:
@@ -133,18 +183,26 @@ def _compare_blocks(threshold: float, group: Batches) -> Columns:
     rows = pa.concat_batches(list(group))
     cell, width, low, high = (rows[name][0].as_py() for name in ("cell", "width", "low", "high"))
     block, copies, core = (rows[name].to_numpy() for name in ("block", "copies", "core"))
-    matrix, cells = _matrix(rows["embedding"], width), rows["cells"].flatten().to_numpy().reshape(len(rows), -1)
+    matrix, filings = _matrix(rows["embedding"], width), counts_of(rows["cells"])
+    cells = np.full((len(rows), filings.max()), cell)
+    cells[ranges(np.zeros_like(filings), filings)] = rows["cells"].flatten().to_numpy()
     squares = np.einsum("ij,ij->i", matrix, matrix)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    links, root, columns = np.zeros(len(rows), np.int64), np.arange(len(rows)), matrix[right].T
+    links, root, columns = np.zeros(len(rows), np.int64), np.arange(len(rows)), matrix[right]
 
     for some in np.array_split(left, len(left) * len(right) // _PRODUCT_VALUES + 1):
-        found = np.nonzero(matrix[some] @ columns / np.sqrt(np.outer(squares[some], squares[right])) >= threshold)
-        first, second = some[found[0]], right[found[1]]
-        counted = ((first < second) | (low != high)) & ((core[first] != core[second]) | (core[first] < 0))
-        for lower in np.where(cells < cell, cells, -1).T:
-            counted &= (cells[second] != lower[first, None]).all(axis=1)
+        # Within one block, the earlier rows have already met these.
+        skipped = some[0] if low == high and len(some) else 0
+        others, products = right[skipped:], matrix[some] @ columns[skipped:].T
+        least = (threshold - _COSINE_NOISE) * np.sqrt(squares[some, None])
+        close = np.flatnonzero(products * squares[others] ** -0.5 >= least)
+        first, second = some[close // len(others)], others[close % len(others)]
+        counted = products.ravel()[close] / np.sqrt(squares[first] * squares[second]) >= threshold
+        counted &= ((first < second) | (low != high)) & ((core[first] != core[second]) | (core[first] < 0))
         first, second = first[counted], second[counted]
+        for lower in np.where(cells < cell, cells, -1).T:
+            is_lowest = (cells[second] != lower[first, None]).all(axis=1)
+            first, second = first[is_lowest], second[is_lowest]
         np.add.at(links, first, copies[second])
         np.add.at(links, second, copies[first])
         root = least_connected(root[first], root[second], len(rows))[root]
@@ -156,7 +214,7 @@ def _compare_blocks(threshold: float, group: Batches) -> Columns:
 
 def _links_between_blocks(filed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Compare every two blocks of each cell, unless both are blocks of its core. Those have negative numbers."""
-    members = filed.selectExpr("*", "size(embedding) AS width", "explode(array_distinct(cells)) AS cell")
+    members = filed.selectExpr("*", "size(embedding) AS width", "explode(cells) AS cell")
     inner, outer = (f"ceil(count_if(core {relation} cell) / {block_rows})" for relation in ("=", "!="))
     sizes = members.groupBy("cell").agg(*named(inner=inner, outer=outer))
     blocked = derive(
@@ -176,27 +234,37 @@ def _links_within_cores(filed: DataFrame) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, probes: int = 4, block_rows: int = 2048, sample_per_cell: int = 32
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    probes: int = 4,
+    block_rows: int = 2048,
+    sample_per_cell: int = 32,
+    recall: float = 0.995,
+    recall_sample: int = 4096,
 ) -> DataFrame:
     """Per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors link if they share one of their ``probes`` nearest cells and their cosine, in double precision, is at
-    least ``threshold``. ``component_id`` is the least id reachable by links, and that vector is kept. Only the
-    centroids are fitted on a sample, of about ``sample_per_cell`` vectors a cell; every vector is filed and compared.
+    Vectors link if they share a cell and their cosine, in double precision, is at least ``threshold``, ties included.
+    ``component_id`` is the least id reachable by links, and that vector is kept.
+
+    Every vector is filed in its ``probes`` nearest cells, or in as many more as it takes to reach ``recall`` on the
+    links that brute force finds for ``recall_sample`` vectors. A ``recall`` of 1 finds every link, at a cost that
+    can be quadratic. The centroids too are fitted on a sample, of about ``sample_per_cell`` vectors a cell.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths do not link. A row without an id links with nothing, has no component and is not kept. Rows
     that share an id are separate vectors. An empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("the threshold and the recall must be above 0 and at most 1")
     keyed = vectors.selectExpr(
         "CAST(vec_id AS BIGINT) AS vec_id", "embedding", f"IF({_USABLE}, {_FINGERPRINT}, NULL) AS fingerprint"
     )
     distinct = keyed.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     nodes = stored(distinct.agg(*named(node="min(vec_id)", copies="count(*)", embedding="first(embedding)")), "vectors")
     centroids = _without_near_copies(_fit_centroids(nodes, probes, sample_per_cell), threshold)
-    filing = partial(_file_in_cells, vectors.sparkSession.sparkContext.broadcast(centroids), threshold, probes)
+    enough = max(probes, _probes_for_recall(nodes, centroids, threshold, recall, recall_sample)) if recall < 1 else None
+    filing = partial(_file_in_cells, vectors.sparkSession.sparkContext.broadcast(centroids), threshold, enough)
     filed = stored(map_batches(nodes, filing, f"{nodes.schema.toDDL()}, cells array<int>, core int"), "filed-vectors")
     links = checkpoint(_links_between_blocks(filed, threshold, block_rows).unionByName(_links_within_cores(filed)))
 

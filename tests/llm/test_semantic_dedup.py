@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landtally.llm import semantic_dedup
@@ -9,7 +10,8 @@ from tests.llm.corpus import least_reachable
 
 
 def results(spark, rows, **options):
-    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    frame = spark.createDataFrame(pa.table(list(map(list, zip(*rows))) or [[], []], schema=schema))
     found = near_duplicate_vectors(frame.selectExpr("*", "1 AS kept", "2 AS fingerprint"), **options)
     assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
     return sorted(map(tuple, found.collect()), key=str)
@@ -44,6 +46,31 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert all(found[n][1:] == (0, n, True) for n in range(7000, 8000))
 
 
+def cone(count):
+    """Vectors that all point much the same way, so that links are long compared with cells."""
+    aside = np.random.default_rng(3).normal(size=(count, 20))
+    aside *= math.sqrt(0.2) / np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.hstack([np.full((count, 1), math.sqrt(0.8)), aside])
+
+
+@pytest.mark.parametrize("count", [12_000, 40_000])
+def test_recall_holds_in_a_cone_of_any_size(spark, count):
+    vectors = cone(count)
+    true = sum(np.count_nonzero(some @ vectors.T >= 0.95) for some in np.split(vectors, 2000)) - count
+    assert 0.98 * true <= sum(row[1] for row in results(spark, list(enumerate(vectors.tolist())))) <= true
+
+
+def test_the_exact_setting_equals_brute_force(spark):
+    vectors = cone(4000)
+    vectors = np.vstack([vectors, turned(np.random.default_rng(4), np.tile(vectors[0], (300, 1)), 0.997)])
+    assert results(spark, list(enumerate(vectors.tolist())), recall=1) == by_brute_force(vectors)
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0, 0.0]), (2, [19.0, 5.0, 3.0, 2.0, 1.0]), (3, [19.0, -5.0, -3.0, -2.0, -1.000001])]
+    assert results(spark, rows) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 @pytest.mark.parametrize("block_rows", [40, 2048])
 def test_crowded_cells_count_each_link_once(spark, as_if_huge, block_rows):
     rng = np.random.default_rng(2)
