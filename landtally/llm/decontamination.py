@@ -5,7 +5,8 @@ so an item is found even if its sentences were shuffled, split up or lightly edi
 
 Every run of ``min_match`` words of the benchmark is a **seed**. Seeds bound the coverage that tiling can reach, and
 only pairs whose bound meets the threshold are tiled. The seeds of a small benchmark are broadcast, so no text is
-shuffled. Those of a larger one stay a table that is joined to the seeds of the documents.
+shuffled. Those of a larger one stay a table that is joined to the seeds of the documents, except for the stock
+phrases that would pair many items with many documents.
 """
 
 from collections import defaultdict, deque
@@ -22,7 +23,7 @@ from landtally.batches.ragged import firsts, owners, ranges
 from landtally.llm.frames import Columns, HashFilter, keyed_texts, lists_of, map_texts, stored, without_rows
 from landtally.llm.hashing import GOLDEN, HashIndex, distinct_per_list, gram_hashes, run_starts, tally
 from landtally.llm.words import PLAIN_WORD, split_words
-from landtally.operators.frames import named
+from landtally.operators.frames import derive, named
 from landtally.operators.skew import lookup_join, pair_join
 from landtally.workspace import broadcast_if_small, checkpoint
 
@@ -30,6 +31,8 @@ _MATCH = (
     "struct<item_id: bigint, coverage: double, tiles: array<struct<item_word: int, document_word: int, length: int>>>"
 )
 _MATCHED_ROW = f"doc_id bigint, row_key string, found {_MATCH}"
+# A seed that at most this many items, or at most this many documents, hold makes few pairs.
+_FEW_HOLDERS = 2
 
 
 class Tile(NamedTuple):
@@ -182,25 +185,42 @@ def _tile_pairs(min_match: int, batch: pa.RecordBatch) -> Columns:
     return {"found": found}
 
 
+def _telling_seeds(item_seeds: DataFrame, document_seeds: DataFrame, min_match: int, threshold: float) -> DataFrame:
+    """The ``uses`` of each item's seeds but its commonest, and how many of its words those ``unseen`` ones cover.
+
+    That is always too few for the threshold, so every match also shares one of the seeds that are left.
+    """
+    in_items = item_seeds.groupBy("seed").agg(*named(items="count(*)"))
+    holders = document_seeds.groupBy("seed").count().join(in_items, "seed")
+    commonness = holders.selectExpr("seed", "least(count, items) AS commonness")
+    placed = named(seeds="sort_array(collect_list(struct(place, seed, coalesce(commonness, 0) AS commonness)))")
+    listed = lookup_join(item_seeds, commonness, ["seed"], "left").groupBy("item_key").agg(*placed)
+
+    over_word = f"slice(seeds, greatest(word - {min_match - 1}, 1), least(word, {min_match})).commonness"
+    per_word = f"transform(sequence(1, size(seeds) + {min_match - 1}), word -> array_max({over_word}))"
+    ranked = derive(listed, by_word=f"explode(array(sort_array({per_word}, false)))")
+    enough = f"least(greatest(int({threshold} * size(by_word)), 1), size(by_word))"
+    limited = derive(ranked, most=f"explode(array(greatest(element_at(by_word, {enough}), {_FEW_HOLDERS})))")
+    kept = derive(limited, unseen="explode(array(size(filter(by_word, common -> common > most))))").selectExpr(
+        "item_key", "size(by_word) AS words", "unseen", "inline(filter(seeds, seed -> seed.commonness <= most))"
+    )
+    return stored(kept.groupBy("item_key", "words", "unseen", "seed").agg(*named(uses="count(*)")), "telling-seeds")
+
+
 def _joined_matches(texts: DataFrame, items: DataFrame, min_match: int, threshold: float) -> DataFrame:
     """Match by a join on seeds, for a benchmark of any size."""
     items = stored(items.selectExpr("*", "concat_ws(':', item_id, hex(xxhash64(text))) AS item_key"), "items")
-    item_seeds = stored(
-        map_texts(items, partial(_item_seeds, min_match), "item_key string, seeds array<bigint>")
-        .selectExpr("item_key", f"size(seeds) + {min_match - 1} AS words", "explode(seeds) AS seed")
-        .groupBy("item_key", "words", "seed")
-        .agg(*named(uses="count(*)")),
-        "item-seeds",
-    )
+    per_item = map_texts(items, partial(_item_seeds, min_match), "item_key string, seeds array<bigint>")
+    item_seeds = stored(per_item.selectExpr("item_key", "posexplode(seeds) AS (place, seed)"), "item-seeds")
     wanted = texts.sparkSession.sparkContext.broadcast(HashFilter(item_seeds.select("seed")))
     lists = map_texts(texts, partial(_document_seeds, wanted, min_match), "row_key string, seeds array<bigint>")
     document_seeds = stored(lists.selectExpr("row_key", "explode(seeds) AS seed"), "document-seeds")
     # Each use of a shared seed lets tiles cover at most ``min_match`` more words of the item.
     pairs = checkpoint(
-        pair_join(document_seeds, item_seeds, ["seed"])
-        .groupBy("row_key", "item_key", "words")
+        pair_join(document_seeds, _telling_seeds(item_seeds, document_seeds, min_match, threshold), ["seed"])
+        .groupBy("row_key", "item_key", "words", "unseen")
         .agg(*named(uses="sum(uses)"))
-        .where(f"uses * {min_match} / words >= {threshold}")
+        .where(f"(unseen + uses * {min_match}) / words >= {threshold}")
         .select("row_key", "item_key")
     )
     candidates = broadcast_if_small(lookup_join(pairs, items.withColumnRenamed("text", "item_text"), ["item_key"]))
