@@ -23,10 +23,8 @@ from landtally.operators.frames import named
 
 UNDETERMINED = "und"
 
-# The model is broadcast, so it has at most this many weights, whatever the corpus.
-_MODEL_WEIGHTS = 1 << 23
-_MOST_FEATURE_BITS = 18
-_MOST_LANGUAGES = 2048
+# The model is broadcast, so one with more weights than this is refused.
+_MOST_WEIGHTS = 1 << 25
 
 _SHARE_OF_A_USED_SCRIPT = 0.05
 _POOLED_SHARE = 0.05
@@ -74,14 +72,17 @@ def _count_features(languages: list[str], bits: int, scripts: Broadcast, batches
     yield {"slot": slots, "uses": counts[slots]}
 
 
-def train_language_model(documents: DataFrame) -> LanguageModel:
-    """Count the features of every row of ``documents`` that has a ``lang``."""
-    labelled = texts_of(documents, "CAST(lang AS STRING) AS lang").drop("doc_id").dropna()
-    names = documents.selectExpr("CAST(lang AS STRING) AS lang").dropna().distinct().take(_MOST_LANGUAGES + 1)
-    if len(names) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
+def train_language_model(documents: DataFrame, bits: int = 18) -> LanguageModel:
+    """Count the features of every row of ``documents`` that has a ``lang``, hashed to ``bits`` bits.
+
+    The model has two to that power of weights for each language. More than 128 languages at the default, or twice as
+    many for each bit less, are a ``ValueError``.
+    """
+    labelled, most = texts_of(documents, "CAST(lang AS STRING) AS lang").drop("doc_id").dropna(), _MOST_WEIGHTS >> bits
+    names = documents.selectExpr("CAST(lang AS STRING) AS lang").dropna().distinct().take(most + 1)
+    if len(names) > most:
+        raise ValueError(f"lang has more than {most} values; use fewer than {bits} bits")
     languages, scripts = sorted(row.lang for row in names), script_table()
-    bits = min(_MOST_FEATURE_BITS, (_MODEL_WEIGHTS // max(len(languages), 1)).bit_length() - 1)
 
     count = partial(_count_features, languages, bits, documents.sparkSession.sparkContext.broadcast(scripts))
     totals = map_batches(labelled, count, "slot int, uses bigint").groupBy("slot").agg(*named(uses="sum(uses)"))

@@ -27,7 +27,6 @@ _BYTE_CLASSES = (
     b"!",
     b"#$%&*+/<=>@[\\]^_`{|}~",
 )
-_MOST_TELLING_WORDS = 1 << 18
 _STRONGEST_WORDS = 3
 # Imagined documents of average quality that every word is taken to occur in.
 _WORD_PRIOR = 2
@@ -175,8 +174,6 @@ def _learn_lexicon(examples: DataFrame, defects: int) -> Lexicon:
             F.array(*(F.expr(f"coalesce(sum({label}), 0)") for label in labels)).alias("flawed"),
         )
         .where(f"array_max(flawed) >= {_WORD_PRIOR} AND array_max(array({margins})) > 0")
-        .orderBy(F.array_max("flawed").desc(), "word")
-        .limit(_MOST_TELLING_WORDS)
         .toArrow()
     )
     holders, flawed = (_rows_of(telling[name], defects) for name in ("holders", "flawed"))
@@ -196,7 +193,8 @@ def train_classifier(documents: DataFrame, labels: DataFrame, max_labelled: int
     """Fit on a sample of at most ``max_labelled`` of the documents that ``labels`` covers.
 
     ``labels`` has ``doc_id`` and one boolean column per defect. Null labels and labels of absent documents are ignored,
-    and conflicting ones are averaged. Without labels, every document is taken to be probably clean.
+    and conflicting ones are averaged. Without labels, every document is taken to be probably clean. The classifier
+    keeps every word of the sample that points to a defect, so ``max_labelled`` is all that bounds its size.
     """
     defects = [name for name in labels.columns if name != "doc_id"]
     examples = _examples(documents, labels, defects, max_labelled)

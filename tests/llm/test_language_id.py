@@ -58,6 +58,18 @@ def test_odd_rows(spark, model):
         assert bool(row.spans) == lettered
 
 
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    found = identify_languages(documents(spark, enumerate(["постра queeau", "queeau постра"])), model).collect()
+    assert [(row.lang_pred, len(row.spans)) for row in found] == [("fr", 2)] * 2
+
+
+def test_the_width_of_the_model_is_asked_for_and_never_shrunk(spark):
+    frame = documents(spark, [(n, "text", f"l{n}") for n in range(129)], "lang")
+    assert train_language_model(frame, bits=10).weights.shape == (129, 1024)
+    with pytest.raises(ValueError, match="more than 128 values"):
+        train_language_model(frame)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     untrained = train_language_model(documents(spark, [], "lang"))
