@@ -11,5 +11,5 @@ Unless an operator says otherwise, a table of documents needs ``doc_id`` (a whol
 * every input row gets its own result row, also if its id is null or the row is repeated;
 * an empty table gives an empty result with the usual columns.
 
-Words and shingles are compared by 64-bit hashes.
+Collocations and search tell words apart by their spelling; elsewhere, words and shingles are compared by 64-bit hashes.
 """

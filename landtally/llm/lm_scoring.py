@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landtally.batches.ragged import firsts, owners, ranges
 from landtally.functions.sql import double
@@ -167,7 +168,8 @@ def _train_network(texts: DataFrame, vocabulary: Broadcast, width: int, tokens:
     for first, last in _PHASES:
         share = texts.where(f"pmod(xxhash64(text), 16) BETWEEN {first} AND {last}")
         shards = 1 + tokens * (last - first + 1) // (16 * max(_LEAST_SHARD_TOKENS, members.vectors.size))
-        dealt = derive(share, draw="xxhash64(doc_id, text)").repartition(shards, "draw").sortWithinPartitions("draw")
+        drawn = derive(share, draw="xxhash64(doc_id, text)")
+        dealt = drawn.repartitionById(shards, F.expr(f"int(pmod(draw, {shards}))")).sortWithinPartitions("draw")
         start = texts.sparkSession.sparkContext.broadcast(network)
         mean = _averaged(map_batches(dealt, partial(_train_copy, vocabulary, start), _WEIGHTED_VALUES), shards)
         network = network.with_values(mean) if len(mean) else network
