@@ -63,11 +63,11 @@ class Sizes:
     * ``shard_bytes``: the text whose n-grams are sorted at once.
     * ``range_bytes``: the text that a range stands for, unless that would make more than ``most_ranges``. Their
       boundaries are broadcast, with 16 bytes a word at most.
-    * ``parts_per_task``: the parts that are looked up at once.
+    * ``parts_per_task``: the most parts that are looked up at once.
     """
 
     shard_bytes: int = 4 << 20
-    range_bytes: int = 8 << 20
+    range_bytes: int = 4 << 20
     most_ranges: int = 1 << 21
     parts_per_task: int = 250_000
 
@@ -192,8 +192,8 @@ def _parts(counted: DataFrame, boundaries: Broadcast) -> DataFrame:
 
 def _with_part_counts(parts: DataFrame, counted: DataFrame, parts_per_task: int) -> DataFrame:
     """Add each part's count as ``f``. A range that very many parts go to is copied to as many tasks as they need."""
-    loads = parts.groupBy(*_RANGE).agg(*named(copies=f"int(ceil(count(*) / {parts_per_task}))"))
-    loads = broadcast_if_small(loads)
+    per_copy = min(parts_per_task, parts.count() // task_count(parts) + 1)
+    loads = broadcast_if_small(parts.groupBy(*_RANGE).agg(*named(copies=f"int(ceil(count(*) / {per_copy}))")))
     asked, automata = salt_sides(lookup_join(parts, loads, _RANGE), counted.join(loads, _RANGE), "copies", "copy")
 
     def look_up(wanted: pa.Table, held: pa.Table) -> Columns:
