@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.functions import rules, years
-from landtally.operators.frames import derive, named
+from landtally.operators.frames import derive, named, union_all
 from landtally.operators.shapes import with_geometry
 from landtally.operators.skew import with_group_totals
 from landtally.reports.boundaries import Boundaries
@@ -65,17 +65,39 @@ def harvest_selection(spark: SparkSession, folder: str, *, year: int = DEFAULT_Y
     )
 
 
+def _road_sides(share: LabelShare, year: int) -> tuple[DataFrame, DataFrame]:
+    """The lines and sections that can be paired, with whether each ``is_changed`` or ``is_awarded`` in the year."""
+    lines, sections = current_road_lines(share.rows(ROAD_LINES)), share.rows(ROAD_SECTIONS).where(rules.ACTIVE)
+    of_line = named(line_objectid="objectid", is_changed=years.in_year("change_timestamp4", year))
+    of_section = named(section_objectid="objectid", is_awarded=years.in_year("award_date", year), **ROAD_SECTION_VALUES)
+    return (
+        lines.select("map_label", "change_timestamp4", "entry_timestamp", *of_line),
+        sections.select("map_label", "award_date", *of_section),
+    )
+
+
+def selected_road_rows(warehouse: Warehouse, year: int) -> DataFrame:
+    """The ``source_table`` and ``objectid`` of each row in the ``road_selection``, found without forming its pairs."""
+
+    def paired(share: LabelShare) -> DataFrame:
+        lines, sections = _road_sides(share, year)
+        states = named(has_change="bool_or(is_changed)", has_award="bool_or(is_awarded)")
+        events = lines.selectExpr("map_label", "is_changed IS TRUE AS is_changed")
+        events = union_all([events, sections.selectExpr("map_label", "is_awarded IS TRUE AS is_awarded")])
+        labels = events.groupBy("map_label").agg(*states).dropna(subset=["has_change", "has_award"])
+        lines = share.joins.lookup(lines, labels).where("is_changed OR has_award")
+        sections = share.joins.lookup(sections, labels).where("is_awarded OR has_change")
+        of_lines = lines.select(*named(source_table=f"'{ROAD_LINES.name}'", objectid="line_objectid"))
+        return of_lines.union(sections.selectExpr(f"'{ROAD_SECTIONS.name}'", "section_objectid"))
+
+    return warehouse.by_label(ROAD_LINES, paired)
+
+
 def road_selection(spark: SparkSession, folder: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """The pairs of a road line and an active section that changed or were awarded in the year, classified."""
-    is_changed, is_awarded = (years.in_year(date, year) for date in ("change_timestamp4", "award_date"))
 
     def paired(share: LabelShare) -> DataFrame:
-        lines = current_road_lines(share.rows(ROAD_LINES)).selectExpr(
-            "objectid AS line_objectid", "map_label", "change_timestamp4", "entry_timestamp"
-        )
-        values = named(section_objectid="objectid", **ROAD_SECTION_VALUES)
-        sections = share.rows(ROAD_SECTIONS).where(rules.ACTIVE).select("map_label", "award_date", *values)
-        return share.joins.either(lines, sections, is_changed, is_awarded)
+        return share.joins.either(*_road_sides(share, year), "is_changed", "is_awarded")
 
     pairs = Warehouse(spark, folder).by_label(ROAD_LINES, paired)
     return pairs.selectExpr(

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landtally.functions.sql import record
 from landtally.operators.frames import derive, named, union_all
-from landtally.plans.selection import harvest_selection, road_selection
+from landtally.plans.selection import harvest_selection, selected_road_rows
 from landtally.reports.scope import DEFAULT_YEAR
 from landtally.sources.schemas import (
     BOUNDARY_LAYERS,
@@ -34,10 +33,8 @@ def build_year_store(source: Warehouse, output: str) -> Warehouse:
 def _selected_rows(store: Warehouse, year: int) -> DataFrame:
     """The ``source_table`` and ``objectid`` of each row in the year's harvest or road selection, once."""
     blocks = harvest_selection(store.spark, store.folder, year=year)
-    sides = {ROAD_LINES.name: "line_objectid", ROAD_SECTIONS.name: "section_objectid"}
-    both = ", ".join(record(source_table=f"'{name}'", objectid=column) for name, column in sides.items())
-    roads = road_selection(store.spark, store.folder, year=year).selectExpr(f"inline(array({both}))")
-    return blocks.selectExpr(f"'{HARVEST_AUTH.name}' AS source_table", "objectid").unionByName(roads).distinct()
+    once = blocks.selectExpr(f"'{HARVEST_AUTH.name}' AS source_table", "objectid").distinct()
+    return once.unionByName(selected_road_rows(store, year))
 
 
 def warehouse_year_store(

@@ -32,7 +32,7 @@ from landtally.operators.frames import derive, union_all
 from landtally.operators.label_joins import BY_SHUFFLE, BucketJoins, LabelJoins
 from landtally.operators.skew import lookup_join
 from landtally.session import concurrently
-from landtally.sources.schemas import RECREATION_LINES, RECREATION_POLY, TENURE_TABLES, TIME, Table
+from landtally.sources.schemas import RECREATION_LINES, RECREATION_POLY, TENURE_TABLES, TIME, SourceError, Table
 from landtally.sources.tenures import EVENT_TIMES, JOINED_TABLES, with_label
 from landtally.workspace import counted_lookup
 
@@ -88,6 +88,8 @@ class Edition:
 
     def _ordinary(self, table: Table, wanted_years: Sequence[int] | None = None) -> DataFrame:
         path = f"{self.path(table)}/ordinary"
+        if not Folder(self._spark, path).exists():
+            raise SourceError(f"the year store has lost {path}")
         name = _catalog_name(path)
         with _ENTERING_TABLE:
             if not self._spark.catalog.tableExists(name):

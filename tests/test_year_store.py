@@ -106,6 +106,12 @@ def test_a_failed_edition_leaves_the_one_before_in_place(spark, awkward, stores,
     assert Warehouse(spark, copy).table(HARVEST_AMEND).count() == len(awkward["harvest_amend"])
 
 
+def test_a_lost_table_is_not_read_as_an_empty_one(spark, stores, tmp_path):
+    copy = shutil.copytree(stores["calm"], tmp_path / "copy", ignore=shutil.ignore_patterns("harvest_amend"))
+    with pytest.raises(SourceError, match="has lost .*harvest_amend"):
+        harvest_selection(spark, str(copy))
+
+
 def test_a_file_without_a_column_stops_the_store_before_anything_is_written(spark, tmp_path):
     folder = write_warehouse(tmp_path / "warehouse", {})
     pq.write_table(as_arrow("road_lines", []).drop_columns("revision_count"), f"{folder}/road_lines.parquet")
