@@ -38,6 +38,7 @@ WORD = r"[^.,;:!?\x09-\x0D\x20]+"
 
 _DRAWS_PER_RANGE = 32
 _BOUNDARY_WORD_BYTES = 12
+_HEATS_MERGED = 8
 _RANGE = ["lang", "range"]
 
 
@@ -227,13 +228,16 @@ def _scored(parts: DataFrame, rules: PhraseRules) -> DataFrame:
 
 
 def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
-    """Each language's first ``top`` phrases with their ``rank``. They are first ranked in one heat per task."""
+    """Each language's first ``top`` phrases with their ``rank``. They are ranked in heats, then among the winners."""
 
     def first(rows: DataFrame, within: str) -> DataFrame:
         rank = f"bigint(row_number() OVER (PARTITION BY {within} ORDER BY score DESC, a DESC, phrase))"
         return derive(rows, rank=rank).where(f"rank <= {top}")
 
-    return first(first(scored, f"lang, pmod(xxhash64(phrase), {task_count(scored)})"), "lang")
+    heats = _HEATS_MERGED ** math.ceil(math.log(task_count(scored), _HEATS_MERGED))
+    while heats > 1:
+        scored, heats = first(scored, f"lang, pmod(xxhash64(phrase), {heats})"), heats // _HEATS_MERGED
+    return first(scored, "lang")
 
 
 def mine_collocations(documents: DataFrame, rules: PhraseRules = PhraseRules(), sizes: Sizes = Sizes()) -> DataFrame:
