@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, by spherical k-means cells and blocked cosine products.
 
 Equal vectors are one node. Each node is filed in its few nearest cells, and only nodes that share a cell are
-compared. A crowded cell is cut into blocks, and each pair of blocks is a task of bounded size. Tasks return link
-counts and a spanning forest instead of pairs.
+compared. Crowded cells are divided again (see ``cell_tree``). A cell is then cut into blocks, and each pair of blocks
+is a task of bounded size. Tasks return link counts and a spanning forest instead of pairs.
 
 How many cells are enough depends on how the vectors lie, so it is measured: a sample of nodes is compared with all
 others, and the links found that way set the number. Or else a node is filed in every cell that geometry cannot rule
@@ -22,16 +22,25 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from landtally.batches.ragged import counts_of, firsts, ranges
+from landtally.batches.ragged import counts_of, ranges
+from landtally.llm.cell_tree import IS_CORE, CellTree, divide_cells
+from landtally.llm.directions import (
+    PRODUCT_VALUES,
+    against_centroids,
+    directions_of,
+    matrix_of,
+    nearest_cells,
+    probes_for_recall,
+    probes_to_meet,
+)
 from landtally.llm.frames import Batches, Columns, lists_of, map_batches, map_groups, stored
 from landtally.operators.components import connected_components, least_connected
 from landtally.operators.frames import derive, named
 from landtally.operators.skew import lookup_join, with_group_totals
 from landtally.workspace import broadcast_if_small, checkpoint
 
-# The most numbers in a broadcast table of vectors, and in one matrix of products.
+# The most numbers in a broadcast table of vectors.
 _CENTROID_VALUES = 1 << 24
-_PRODUCT_VALUES = 1 << 20
 _SAMPLE_ROWS_PER_TASK = 1 << 13
 _LEAST_GAIN = 0.02
 # Cosines to centroids are single precision, and are trusted only beyond this margin.
@@ -44,46 +53,20 @@ _USABLE = (
 _FINGERPRINT = "concat_ws(':', hex(xxhash64(embedding)), hex(xxhash64(1, embedding)))"
 
 
-def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, folded or padded to ``width``.
-
-    Each is scaled by a power of two, which is exact and keeps squares from overflowing or vanishing.
-    """
-    sizes, values = counts_of(embeddings), embeddings.flatten().to_numpy().astype(np.float64)
-    row, column = ranges(np.zeros_like(sizes), sizes)
-    values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), firsts(sizes)))[1][row])
-    return np.bincount(row * width + column % width, values, len(sizes) * width).reshape(-1, width)
-
-
-def _directions(matrix: np.ndarray) -> np.ndarray:
-    return (matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)).astype(np.float32)
-
-
-def _against_centroids(
-    batches: Batches, centroids: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the rows with their directions and their cosines to all centroids."""
-    step = max(16, _PRODUCT_VALUES // len(centroids))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            rows = batch.slice(start, step)
-            directions = _directions(_matrix(rows["embedding"], centroids.shape[1]))
-            yield rows, directions, directions @ centroids.T
-
-
 def _cell_sums(centroids: Broadcast, batches: Batches) -> Iterator[Columns]:
     sums = np.zeros(centroids.value.shape)
-    for _, directions, cosines in _against_centroids(batches, centroids.value):
+    for _, directions, cosines in against_centroids(batches, centroids.value):
         np.add.at(sums, cosines.argmax(axis=1), directions)
     slots = np.flatnonzero(sums)
     yield {"slot": slots, "total": sums.ravel()[slots]}
 
 
-def _fit_centroids(nodes: DataFrame, probes: int, sample_per_cell: int) -> np.ndarray:
+def _fit_centroids(nodes: DataFrame, probes: int, sample_per_cell: int, fanout: int) -> np.ndarray:
     """Spherical k-means on a sample, until a pass raises the summed cosine by less than ``_LEAST_GAIN``."""
     count, width = nodes.selectExpr("count(*)", "coalesce(mode(size(embedding), true), 1)").first()
     # This many cells make filing the vectors cost as much as comparing them.
-    cells = max(1, min(int(probes * math.sqrt(count / 2)), count // sample_per_cell, _CENTROID_VALUES // width))
+    balanced = int(probes * math.sqrt(count / 2))
+    cells = max(1, min(balanced, count // sample_per_cell, fanout, _CENTROID_VALUES // width))
     one_in = max(1, count // (cells * sample_per_cell))
     sample = nodes.where(f"pmod(hash(fingerprint), {one_in}) = 0").select("fingerprint", "embedding")
     sample = checkpoint(sample).coalesce(count // one_in // _SAMPLE_ROWS_PER_TASK + 1)
@@ -91,21 +74,21 @@ def _fit_centroids(nodes: DataFrame, probes: int, sample_per_cell: int) -> np.nd
     if len(seeds) < 2:
         return np.ones((1, width), np.float32)
 
-    centroids, fit = _directions(_matrix(seeds.combine_chunks(), width)), 0.0
+    centroids, fit = directions_of(matrix_of(seeds.combine_chunks(), width)), 0.0
     while True:
         shared = nodes.sparkSession.sparkContext.broadcast(centroids)
         partial_sums = map_batches(sample, partial(_cell_sums, shared), "slot bigint, total double")
         totals = partial_sums.groupBy("slot").agg(*named(total="sum(total)")).toArrow()
         sums = np.bincount(totals["slot"].to_numpy(), totals["total"].to_numpy(), centroids.size).reshape(-1, width)
         lengths = np.linalg.norm(sums, axis=1)
-        centroids = np.where(lengths[:, None] > 0, _directions(sums), centroids)
+        centroids = np.where(lengths[:, None] > 0, directions_of(sums), centroids)
         if lengths.sum() <= fit * (1 + _LEAST_GAIN):
             return centroids
         fit = lengths.sum()
 
 
 def _without_near_copies(centroids: np.ndarray, threshold: float) -> np.ndarray:
-    kept, step = np.ones(len(centroids), bool), _PRODUCT_VALUES // len(centroids) + 1
+    kept, step = np.ones(len(centroids), bool), PRODUCT_VALUES // len(centroids) + 1
     for start in range(0, len(centroids), step):
         for number, cosines in enumerate(centroids[start : start + step] @ centroids[: start + step].T, start):
             kept[number] = not (kept[:number] & (cosines[:number] >= threshold)).any()
@@ -117,7 +100,7 @@ def _some_partners(asked: Broadcast, threshold: float, batches: Batches) -> Iter
     own_draws, queries = asked.value
     none = np.iinfo(np.int64).max
     draws, partners = np.full(len(queries), none), np.zeros_like(queries)
-    for rows, directions, cosines in _against_centroids(batches, queries):
+    for rows, directions, cosines in against_centroids(batches, queries):
         offered = rows["draw"].to_numpy()[:, None]
         reached = np.flatnonzero(cosines.max(axis=0) >= threshold)
         offers = np.where((cosines[:, reached] >= threshold) & (offered != own_draws[reached]), offered, none)
@@ -129,23 +112,18 @@ def _some_partners(asked: Broadcast, threshold: float, batches: Batches) -> Iter
     yield {"query": found, "draw": draws[found], "partner": listed}
 
 
-def _probes_for_recall(nodes: DataFrame, centroids: np.ndarray, threshold: float, recall: float, sample: int) -> int:
-    """In how many of their nearest cells nodes must be filed for that share of a sample of true links to meet."""
-    width = centroids.shape[1]
+def _sample_links(nodes: DataFrame, width: int, threshold: float, sample: int) -> np.ndarray:
+    """The directions of both ends of one link of each sampled node that has any, found by brute force."""
     drawn = nodes.where(f"size(embedding) = {width}").selectExpr("xxhash64(fingerprint) AS draw", "embedding")
     sampled = drawn.orderBy("draw").limit(min(sample, _CENTROID_VALUES // width)).toArrow()
-    if len(centroids) == 1 or len(sampled) == 0:
-        return 1
-    queries = _directions(_matrix(sampled["embedding"].combine_chunks(), width))
+    if len(sampled) == 0:
+        return np.zeros((0, 2, width), np.float32)
+    queries = directions_of(matrix_of(sampled["embedding"].combine_chunks(), width))
     asked = nodes.sparkSession.sparkContext.broadcast((sampled["draw"].to_numpy(), queries))
     offers = map_batches(drawn, partial(_some_partners, asked, threshold), "query int, draw long, partner array<float>")
     links = offers.groupBy("query").agg(*named(partner="min_by(partner, draw)")).toArrow()
     partners = links["partner"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    needed = [
-        1 + np.argsort(np.argsort(-np.stack(ends) @ centroids.T)).max(axis=0).min()
-        for ends in zip(queries[links["query"].to_numpy()], partners)
-    ]
-    return int(np.quantile(needed or [1], recall, method="higher"))
+    return np.stack([queries[links["query"].to_numpy()], partners], axis=1)
 
 
 def _file_in_cells(centroids: Broadcast, threshold: float, probes: int | None, batches: Batches) -> Iterator[Columns]:
@@ -158,7 +136,7 @@ def _file_in_cells(centroids: Broadcast, threshold: float, probes: int | None, b
     their cells, and goes to the other's cell too.
     """
     centres, angle = centroids.value, math.acos(threshold)
-    for rows, _, cosines in _against_centroids(batches, centres):
+    for rows, _, cosines in against_centroids(batches, centres):
         home, best = cosines.argmax(axis=1), cosines.max(axis=1)
         is_whole = counts_of(rows["embedding"]) == centres.shape[1]
         in_core = is_whole & (best >= math.cos(angle / 2) + _COSINE_NOISE)
@@ -169,12 +147,30 @@ def _file_in_cells(centroids: Broadcast, threshold: float, probes: int | None, b
             visits[~is_whole] = np.arange(len(centres)) == 0
         else:
             visits = np.zeros(cosines.shape, bool)
-            np.put_along_axis(visits, np.argpartition(-cosines, min(probes, len(centres)) - 1)[:, :probes], True, 1)
+            np.put_along_axis(visits, nearest_cells(cosines, probes), True, 1)
         visits[in_core] &= reaches_core[in_core]
         listed = lists_of(np.nonzero(visits)[1], visits.sum(axis=1))
         yield dict(zip(rows.column_names, rows.columns), cells=listed, core=np.where(in_core, home, -1))
 
 
+def _filed(nodes: DataFrame, centroids: np.ndarray, threshold: float, probes: int | None) -> DataFrame:
+    filing = partial(_file_in_cells, nodes.sparkSession.sparkContext.broadcast(centroids), threshold, probes)
+    return stored(map_batches(nodes, filing, f"{nodes.schema.toDDL()}, cells array<bigint>, core int"), "filed-vectors")
+
+
+def _filed_in_tree(nodes: DataFrame, centroids: np.ndarray, tree: CellTree, probes: int, sample: int) -> DataFrame:
+    """File the nodes under the root's ``centroids`` and further down, with the probes that sampled links call for."""
+    ends = _sample_links(nodes, tree.width, tree.threshold, sample)
+    needed = probes_to_meet(ends, centroids)
+    probes = max(probes, probes_for_recall(needed.min(axis=1), tree.recall))
+    links = {
+        "link": np.arange(len(ends)),
+        "ends": lists_of(ends.ravel(), np.full(len(ends), 2 * tree.width)),
+        "cells": lists_of(np.nonzero(needed <= probes)[1], (needed <= probes).sum(axis=1)),
+    }
+    return divide_cells(tree, _filed(nodes, centroids, tree.threshold, probes), pa.table(links))
+
+
 def _compare_blocks(threshold: float, group: Batches) -> Columns:
     """For the linked nodes of two blocks of a cell: the vectors each links with, and a node of its group.
 
@@ -183,14 +179,14 @@ def _compare_blocks(threshold: float, group: Batches) -> Columns:
     rows = pa.concat_batches(list(group))
     cell, width, low, high = (rows[name][0].as_py() for name in ("cell", "width", "low", "high"))
     block, copies, core = (rows[name].to_numpy() for name in ("block", "copies", "core"))
-    matrix, filings = _matrix(rows["embedding"], width), counts_of(rows["cells"])
+    matrix, filings = matrix_of(rows["embedding"], width), counts_of(rows["cells"])
     cells = np.full((len(rows), filings.max()), cell)
     cells[ranges(np.zeros_like(filings), filings)] = rows["cells"].flatten().to_numpy()
     squares = np.einsum("ij,ij->i", matrix, matrix)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     links, root, columns = np.zeros(len(rows), np.int64), np.arange(len(rows)), matrix[right]
 
-    for some in np.array_split(left, len(left) * len(right) // _PRODUCT_VALUES + 1):
+    for some in np.array_split(left, len(left) * len(right) // PRODUCT_VALUES + 1):
         # Within one block, the earlier rows have already met these.
         skipped = some[0] if low == high and len(some) else 0
         others, products = right[skipped:], matrix[some] @ columns[skipped:].T
@@ -215,12 +211,12 @@ def _compare_blocks(threshold: float, group: Batches) -> Columns:
 def _links_between_blocks(filed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Compare every two blocks of each cell, unless both are blocks of its core. Those have negative numbers."""
     members = filed.selectExpr("*", "size(embedding) AS width", "explode(cells) AS cell")
-    inner, outer = (f"ceil(count_if(core {relation} cell) / {block_rows})" for relation in ("=", "!="))
+    inner, outer = (f"ceil(count_if({test}) / {block_rows})" for test in (IS_CORE, f"NOT {IS_CORE}"))
     sizes = members.groupBy("cell").agg(*named(inner=inner, outer=outer))
     blocked = derive(
-        members.join(broadcast_if_small(sizes.where("outer > 0")), "cell"),
-        block="IF(core = cell, -1 - pmod(xxhash64(fingerprint), inner), pmod(xxhash64(fingerprint), outer))",
-        other="explode(sequence(IF(core = cell, 0, -inner), outer - 1))",
+        lookup_join(members, broadcast_if_small(sizes.where("outer > 0")), ["cell"]),
+        block=f"IF({IS_CORE}, -1 - pmod(xxhash64(fingerprint), inner), pmod(xxhash64(fingerprint), outer))",
+        other=f"explode(sequence(IF({IS_CORE}, 0, -inner), outer - 1))",
     )
     paired = derive(blocked, low="least(block, other)", high="greatest(block, other)").drop("inner", "outer", "other")
     tasks = paired.groupBy("cell", "width", "low", "high")
@@ -241,6 +237,8 @@ def near_duplicate_vectors(
     sample_per_cell: int = 32,
     recall: float = 0.995,
     recall_sample: int = 4096,
+    fanout: int = 1024,
+    cell_rows: int = 8192,
 ) -> DataFrame:
     """Per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -251,6 +249,10 @@ def near_duplicate_vectors(
     links that brute force finds for ``recall_sample`` vectors. A ``recall`` of 1 finds every link, at a cost that
     can be quadratic. The centroids too are fitted on a sample, of about ``sample_per_cell`` vectors a cell.
 
+    The index starts with at most ``fanout`` cells. Unless ``recall`` is 1, a cell with more than ``cell_rows`` vectors
+    outside its core is divided into at most that many again, for as many levels as it pays. Each level keeps
+    ``recall`` of the sampled links that reach it.
+
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths do not link. A row without an id links with nothing, has no component and is not kept. Rows
     that share an id are separate vectors. An empty table gives no rows.
@@ -262,10 +264,13 @@ def near_duplicate_vectors(
     )
     distinct = keyed.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     nodes = stored(distinct.agg(*named(node="min(vec_id)", copies="count(*)", embedding="first(embedding)")), "vectors")
-    centroids = _without_near_copies(_fit_centroids(nodes, probes, sample_per_cell), threshold)
-    enough = max(probes, _probes_for_recall(nodes, centroids, threshold, recall, recall_sample)) if recall < 1 else None
-    filing = partial(_file_in_cells, vectors.sparkSession.sparkContext.broadcast(centroids), threshold, enough)
-    filed = stored(map_batches(nodes, filing, f"{nodes.schema.toDDL()}, cells array<int>, core int"), "filed-vectors")
+    centroids = _without_near_copies(_fit_centroids(nodes, probes, sample_per_cell, fanout), threshold)
+    if recall < 1:
+        # Below the root a link has a chance in each cell that its ends share, so fewer probes will do.
+        tree = CellTree(centroids.shape[1], threshold, recall, (probes + 1) // 2, fanout, cell_rows, sample_per_cell)
+        filed = _filed_in_tree(nodes, centroids, tree, probes, recall_sample)
+    else:
+        filed = _filed(nodes, centroids, threshold, None)
     links = checkpoint(_links_between_blocks(filed, threshold, block_rows).unionByName(_links_within_cores(filed)))
 
     components = connected_components(derive(links, place="xxhash64(target)")).toDF("fingerprint", "group")

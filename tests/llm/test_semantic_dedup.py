@@ -92,6 +92,45 @@ def test_a_group_of_a_third_of_the_vectors_keeps_all_its_links_and_is_not_compar
     assert compared.where("low <= -10").count() > 0 and compared.where("high < 0").isEmpty()
 
 
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """The number of nodes in each cell of the index, once the operator has run."""
+    sizes, compare = [], semantic_dedup._links_between_blocks
+
+    def measure(filed, *rest):
+        sizes.extend(size for _, size in filed.selectExpr("explode(cells) AS cell").groupBy("cell").count().collect())
+        return compare(filed, *rest)
+
+    monkeypatch.setattr(semantic_dedup, "_links_between_blocks", measure)
+    return sizes
+
+
+def test_crowded_cells_are_divided_level_by_level_and_recall_holds(spark, cell_sizes):
+    vectors = np.random.default_rng(5).normal(size=(8000, 3))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = np.concatenate([(some @ vectors.T >= 0.9999).sum(axis=1) - 1 for some in np.split(vectors, 80)])
+    options = {"threshold": 0.9999, "probes": 2, "fanout": 20, "cell_rows": 60, "sample_per_cell": 4, "recall": 0.99}
+    found = np.array([row[1] for row in sorted(results(spark, list(enumerate(vectors.tolist())), **options))])
+    assert len(cell_sizes) > 20**2 and max(cell_sizes) <= 60
+    assert (found <= true).all() and found.sum() >= 0.98 * true.sum() > 1000
+
+
+def test_a_divided_cell_keeps_its_core_and_counts_no_link_twice(spark, as_if_huge, cell_sizes):
+    rng = np.random.default_rng(6)
+    base = unit_vectors(rng, 2500)
+    group = turned(rng, np.tile(base[0], (1500, 1)), 0.995)
+    vectors = np.vstack([base, group, turned(rng, base[1:600], 0.9999)])
+    found = results(spark, list(enumerate(vectors.tolist())), fanout=32, cell_rows=200, sample_per_cell=8)
+    assert len(cell_sizes) > 32 and found == by_brute_force(vectors)
+
+
+def test_cells_stay_whole_where_dividing_would_cut_their_links(spark, cell_sizes):
+    rng = np.random.default_rng(7)
+    vectors = turned(rng, np.tile(unit_vectors(rng, 1), (600, 1)), 0.975)
+    assert results(spark, list(enumerate(vectors.tolist())), fanout=16, cell_rows=100) == by_brute_force(vectors)
+    assert max(cell_sizes) == 600
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 0.0]]
     linked = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
