@@ -12,8 +12,9 @@ they cross the network once, straight to their shard.
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from landtally.llm.bpe import share_tokenizer
 from landtally.llm.frames import Batches, Columns, keyed_texts, map_batches, map_texts
 from landtally.llm.hashing import mix
 from landtally.operators.frames import derive, named
+from landtally.operators.skew import task_count
 from landtally.workspace import broadcast_if_small, checkpoint
 
 _FEISTEL_STEPS = 8
@@ -129,24 +131,19 @@ def _publish(folder: str, name: str, content: np.ndarray) -> None:
     system.move(draft, f"{root}/{name}")
 
 
-def _write_shard(folder: str, layout: Layout, batches: Batches) -> Iterator[Columns]:
+def _write_shard(folder: str, layout: Layout, shard: int, fragments: Iterable[tuple]) -> Columns:
     """Put the fragments of one range of slots in their places, write the shard and describe its sequences."""
     tokens = np.full((layout.shard_sequences, layout.sequence_length), layout.end_id, layout.id_type)
     sequence_ids, filled = np.zeros((2, layout.shard_sequences), np.int64)
     sources = [{} for _ in range(layout.shard_sequences)]
-    shard = None
-    for batch in batches:
-        for doc_id, sequence_id, slot, position, packed in zip(*batch.to_pydict().values()):
-            shard, row = divmod(slot, layout.shard_sequences)
-            ids = np.frombuffer(packed, layout.id_type)
-            tokens[row, position : position + len(ids)] = ids
-            sequence_ids[row], filled[row] = sequence_id, max(filled[row], position + len(ids))
-            sources[row][position] = doc_id
-    if shard is None:
-        return
+    for doc_id, sequence_id, slot, position, packed in fragments:
+        row, ids = slot % layout.shard_sequences, np.frombuffer(packed, layout.id_type)
+        tokens[row, position : position + len(ids)] = ids
+        sequence_ids[row], filled[row] = sequence_id, max(filled[row], position + len(ids))
+        sources[row][position] = doc_id
     count = len(layout.slots_of(shard))
     _publish(folder, shard_name(shard), tokens[:count])
-    yield {
+    return {
         "slot": np.array(layout.slots_of(shard)),
         "sequence_id": sequence_ids[:count],
         "shard": [shard_name(shard)] * count,
@@ -157,6 +154,21 @@ def _write_shard(folder: str, layout: Layout, batches: Batches) -> Iterator[Colu
     }
 
 
+def _write_shards(folder: str, layout: Layout, batches: Batches) -> Iterator[Columns]:
+    """Write a run of shards, whose fragments come shard by shard, holding one at a time."""
+    fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for shard, own in groupby(fragments, lambda row: row[2] // layout.shard_sequences):
+        yield _write_shard(folder, layout, shard, own)
+
+
+def _in_runs(fragments: DataFrame, layout: Layout, shards_per_task: int) -> DataFrame:
+    """A partition for each run of consecutive shards. Slots are dense, so the bounds are known without sampling."""
+    run = max(1, min(shards_per_task, layout.shards // task_count(fragments)))
+    shard = f"slot DIV {layout.shard_sequences}"
+    ranged = fragments.repartitionById(max(-(-layout.shards // run), 1), F.expr(f"CAST({shard} DIV {run} AS INT)"))
+    return ranged.sortWithinPartitions(F.expr(shard)) if run > 1 else ranged
+
+
 def write_training_shards(
     documents: DataFrame,
     folder: str,
@@ -165,13 +177,15 @@ def write_training_shards(
     shard_sequences: int = 4096,
     tokenizer_path: str | None = None,
     end_token: str = "<|endoftext|>",
+    shards_per_task: int = 16,
 ) -> DataFrame:
     """Write the shards into a new ``folder`` that all executors share, and return one row per sequence.
 
     The rows have ``slot``, ``sequence_id``, ``shard``, ``byte_offset``, ``n_tokens``, ``doc_ids`` and the ``sha256``
     of the stored bytes. They are kept in ``sequences.parquet``; ``documents.parquet`` says where each document starts
     in the stream. ``layout.json`` is written last and marks the folder as complete. The bytes depend only on the
-    rows and the arguments, not on partitioning.
+    rows and the arguments, not on partitioning. Once there are enough shards to keep the cluster busy, a task writes
+    up to ``shards_per_task`` of them, so that small shards do not make for a wide shuffle.
 
     No token is dropped: the last sequence is padded with end tokens. A null or empty text is a lone end token. Rows
     that repeat both id and text are one document. An empty table gives a layout without shards.
@@ -192,11 +206,9 @@ def write_training_shards(
         partial(_cut_fragments, tokenizer, layout),
         "doc_id bigint, sequence_id bigint, slot bigint, position int, ids binary",
     )
-    # Slots are dense, so the bounds of the ranges are known without sampling.
-    ranged = fragments.repartitionById(max(layout.shards, 1), F.expr(f"CAST(slot DIV {shard_sequences} AS INT)"))
     map_batches(
-        ranged,
-        partial(_write_shard, target.uri(), layout),
+        _in_runs(fragments, layout, shards_per_task),
+        partial(_write_shards, target.uri(), layout),
         "slot bigint, sequence_id bigint, shard string, byte_offset bigint, n_tokens bigint, doc_ids array<bigint>,"
         " sha256 string",
     ).write.parquet(f"{target.path}/sequences.parquet")

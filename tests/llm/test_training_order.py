@@ -56,6 +56,19 @@ def test_shards_hold_every_document_whatever_the_partitioning(spark, tmp_path, r
         write_training_shards(documents(spark, rows), folder)
 
 
+def test_a_task_writes_a_run_of_shards_with_the_same_bytes(spark, tmp_path):
+    rng = random.Random(2)
+    corpus = documents(spark, [(n, prose(rng, 50)) for n in range(40)])
+    index, shards, tasks = {}, {}, {}
+    for run in (1, 4):
+        folder, options = tmp_path / str(run), {"sequence_length": 16, "shard_sequences": 9, "shards_per_task": run}
+        index[run] = sorted(write_training_shards(corpus, str(folder), **options).collect())
+        shards[run] = {file.name: file.read_bytes() for file in folder.glob("shard-*")}
+        tasks[run] = len(list(folder.glob("sequences.parquet/part-*")))
+    assert index[1] == index[4] and shards[1] == shards[4]
+    assert tasks == {1: len(shards[1]), 4: -(-len(shards[1]) // 4)}
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert write_training_shards(documents(spark, []), str(tmp_path)).collect() == []
     assert list(read_sequences(str(tmp_path))) == []
