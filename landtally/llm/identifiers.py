@@ -6,8 +6,11 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Every identifier holds one of these characters.
-TELLTALE = "[0-9@]"
+# Every identifier holds a match of this: a domain, four dotted numbers, 13 digits, or a plus and 9 digits. Arrow
+# searches a whole batch for it in linear time, and few other texts have one.
+TELLTALE = (
+    r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9](?:\.[0-9]+){3}|[0-9](?:[\x20-]?[0-9]){12}|\+[0-9](?:[\x20().-]*[0-9]){8}"
+)
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _MAILBOX = re.compile(r"[A-Za-z0-9._%+-]*")

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +49,19 @@ def test_identifiers_equal_the_plain_patterns(text):
     assert find_identifiers(text) == by_plain_patterns(text)
 
 
+@settings(deadline=None, max_examples=1500)
+@given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
+def test_the_search_of_a_batch_misses_no_text_with_an_entity(text):
+    assert Policy().may_have_entities(pa.array([text]))[0] or not Policy().entities_in(text)
+
+
+def test_only_texts_that_may_hold_an_entity_are_read_one_by_one():
+    shortest = ["a@b.c", "0.0.0.0", "4222222222222", "4-2 2222222222-2", "+123456789", "+1 (2).3--456789"]
+    harmless = ["born 1984, page 12", "v1.2.3 @home", "+44 20", "2024-01-31 10:00", "", None]
+    assert all(Policy().entities_in(text) for text in shortest)
+    assert Policy().may_have_entities(pa.array(shortest + harmless)).tolist() == [True] * 6 + [False] * 6
+
+
 def test_numbers_that_run_together_are_still_protected():
     text = "call +1 (555) 010-9999 4242424242424242 10.0.0.1, not 4242424242424241"
     found = [(span.kind, text[span.start : span.end]) for span in Policy().entities_in(text)]
