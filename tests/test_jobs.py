@@ -9,8 +9,14 @@ from tests.support.tables import Tables, write_warehouse
 
 JOBS = batch_jobs()
 
-# These have tests of their own, on extracts and on an output folder.
-TESTED_ELSEWHERE = ("load_extracts", "annual_report_run", "map_features_export")
+# These have tests of their own, on extracts, on an output folder and on shapes of a few metres.
+TESTED_ELSEWHERE = (
+    "load_extracts",
+    "annual_report_run",
+    "map_features_export",
+    "rounded_shape_export",
+    "rounding_contact_changes",
+)
 
 # The awkward rows lie on a lattice, so none of them oversteps a boundary by a sliver, and hardly a road is closed.
 TESTED_ON_THE_SAMPLE = ("traced_outline_cleanup", "statement_report")
