@@ -17,15 +17,19 @@ import math
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from landtally.batches.ragged import flags
 from landtally.batches.refine import gaps_between, relate_tiles
 from landtally.functions import tiles
 from landtally.functions.sides import COORDINATE_NOISE_M
 from landtally.functions.sql import Sql, clamp, double, record
 from landtally.limits import BROADCAST_BYTES, CROWDED_CELL_ROWS
 from landtally.operators.frames import columns_except, derive, derive_once, named, union_all
+from landtally.operators.nesting import ORIGIN, nest, with_origin
 from landtally.operators.quadtree import plan_grids, spans_few_cells
 from landtally.operators.shapes import (
     CELL,
@@ -49,6 +53,8 @@ FEATURE_CELL_M = 1024.0
 MOST_GRIDS = 16
 
 _BOXES_MEET = tiles.boxes_meet("tile", "other")
+_IS_COVERED = "size(other.sides) = 0"
+_MEETS_COVER, _ENTERS_COVER = "size(tile.starts) > 0", "array_contains(tile.starts.flat, false)"
 _CROWDED_CELL_BYTES = 64
 _RELATION_TYPE = (
     "struct<meets: boolean, is_divided: boolean, starts_inside: bigint, enters: boolean, boundary_m: double>"
@@ -208,17 +214,16 @@ def relate(pairs: DataFrame, in_depth: Sql = "false", tolerance: float = 0.0) ->
     * ``boundary_m``: the length of the shape's sides that runs along its boundary in the cell.
     """
     # Most features lie in cells that a zone covers whole. That settles it, and Python sees only nulls.
-    is_covered = "size(other.sides) = 0"
     covered = record(
-        meets="size(tile.starts) > 0",
+        meets=_MEETS_COVER,
         is_divided="false",
         starts_inside="bigint(size(tile.starts))",
-        enters=f"({in_depth}) IS TRUE AND array_contains(tile.starts.flat, false)",
+        enters=f"({in_depth}) IS TRUE AND {_ENTERS_COVER}",
         boundary_m="0D",
     )
-    doubtful = [F.expr(f"IF({is_covered}, NULL, {side})") for side in ("tile", "other")]
+    doubtful = [F.expr(f"IF({_IS_COVERED}, NULL, {side})") for side in ("tile", "other")]
     examined = F.arrow_udf(relate_tiles, _RELATION_TYPE)(*doubtful, F.expr(in_depth))
-    related = pairs.select("*", F.inline(F.array(F.when(F.expr(is_covered), F.expr(covered)).otherwise(examined))))
+    related = pairs.select("*", F.inline(F.array(F.when(F.expr(_IS_COVERED), F.expr(covered)).otherwise(examined))))
     return _bridging(related, tolerance) if tolerance else related
 
 
@@ -227,6 +232,13 @@ def meeting(pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
     return relate(pairs, tolerance=tolerance).where("meets").select(*pair_columns(pairs)).distinct()
 
 
+def _is_match(settled: pa.Array, ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array) -> np.ndarray:
+    """Whether each two tiles meet or, where they must, overlap. A ``settled`` pair comes without its tiles."""
+    relation = relate_tiles(ours, theirs, must_overlap)
+    examined = np.where(flags(must_overlap), flags(relation.field("enters")), flags(relation.field("meets")))
+    return np.where(flags(settled.is_valid()), flags(settled), examined)
+
+
 class ZoneIndex:
     """The tiles of a boundary layer, built once and joined with any number of feature tables.
 
@@ -297,17 +309,33 @@ class ZoneIndex:
             return self.pair_shapes(self._zones.where(where).select(*named(**columns), "geom"))
         return self._pair_tiles(self.tiles.where(where).select(*CELL, *named(**columns, tile="other")))
 
+    def _tag_in_place(self, features: DataFrame, must_overlap: Sql) -> DataFrame:
+        pairs = self._join_broadcast(tile_on_grids(with_origin(features), self.grids, outer=True), "left")
+        is_settled = f"other IS NULL OR {_IS_COVERED}"
+        is_match = f"other IS NOT NULL AND IF({must_overlap}, {_ENTERS_COVER}, {_MEETS_COVER})"
+        if self.reach:
+            pairs = relate(pairs, must_overlap, self.reach)
+            is_settled, is_match = "true", f"IF({must_overlap}, enters, meets)"
+        tested = {
+            "settled": f"IF({is_settled}, ({is_match}) IS TRUE, NULL)",
+            **{side: f"IF({is_settled}, NULL, {side})" for side in ("tile", "other")},
+            "must_overlap": must_overlap,
+        }
+        zones = f"struct({', '.join(self.columns)})"
+        candidates = pairs.select(*attributes_of(features), ORIGIN, *named(zones=zones, **tested))
+        return derive(nest(candidates, "zones", _is_match, *tested), zones="array_distinct(zones)")
+
     def tag(self, features: DataFrame, must_overlap: Sql = "false") -> DataFrame:
         """One row per feature, with ``zones``: the set of zones that it meets.
 
         For the zones where ``must_overlap`` holds, touching is not enough. The set is empty for a
         feature that is unreadable or matches nothing, and never larger than the boundary layer.
+        If the index is broadcast, each feature is tagged in the task that read it and no row is shuffled.
         """
-        identity = attributes_of(features)
         if self.is_broadcast:
-            pairs = self._join_broadcast(tile_on_grids(features, self.grids, outer=True), "left")
-        else:
-            pairs = union_all([self.pair_shapes(features), features.select(*identity)])
+            return self._tag_in_place(features, must_overlap)
+        identity = attributes_of(features)
+        pairs = union_all([self.pair_shapes(features), features.select(*identity)])
         zone = f"IF(IF({must_overlap}, enters, meets), struct({', '.join(self.columns)}), NULL)"
         matches = relate(pairs, must_overlap, self.reach).selectExpr(*identity, f"{zone} AS zone")
         # Spark gathers sets by sorting on the keys, which is far quicker when the first key tells rows apart.
@@ -326,9 +354,9 @@ def spatial_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unknown join type {how!r}")
     index = ZoneIndex(zones, cell_size, eps)
-    if how == "inner":
+    if how == "inner" and not index.is_broadcast:
         return meeting(index.pair_shapes(features), eps)
     tagged = index.tag(features)
-    if how == "left":
-        return tagged.selectExpr("*", "inline_outer(zones)").drop("zones")
+    if how in ("inner", "left"):
+        return tagged.selectExpr("*", "inline(zones)" if how == "inner" else "inline_outer(zones)").drop("zones")
     return tagged.where("size(zones) > 0" if how == "left_semi" else "size(zones) = 0").drop("zones")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -20,6 +21,7 @@ from landtally.plans.slivers import boundary_sliver_cleanup
 from landtally.plans.tags import label_landscape_units, label_nation_names
 from tests.support import exact
 from tests.support.counterparts import assert_right
+from tests.support.plans import plan_text
 from tests.support.tables import Tables, write_warehouse
 
 
@@ -72,6 +74,21 @@ def test_join_types(spark, frame):
         joined("full")
 
 
+@pytest.mark.parametrize("eps", [0, 0.5])
+def test_a_join_with_a_small_layer_shuffles_nothing(spark, frame, eps):
+    assert not re.search(r"\bExchange", plan_text(spatial_join(shapes(spark, "name", POLYGONS), frame, eps=eps)))
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_the_tiles_of_a_feature_may_lie_in_several_batches(spark, frame, configure, batch_rows):
+    index = ZoneIndex(frame.union(shapes(spark, "zone_id", {2: FRAME})), 32)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    tagged = index.tag(shapes(spark, "name", POLYGONS), must_overlap="zone_id = 2")
+    expected = dict.fromkeys(POLYGONS, [1]) | dict.fromkeys(("in the hole", "apart", "unreadable"), [])
+    expected |= dict.fromkeys(("crossing", "inside", "around", "second piece inside"), [1, 2])
+    assert sorted(tagged.selectExpr("name", "sort_array(zones.zone_id)").collect()) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("cell_size", [20, 4096])
 def test_touching_is_no_overlap_but_a_line_on_the_boundary_is(spark, frame, cell_size):
     index = ZoneIndex(frame, cell_size)
