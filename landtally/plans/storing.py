@@ -1,5 +1,8 @@
 """Arranging the warehouse by reporting year and label, so that yearly runs read and shuffle less."""
 
+from decimal import Decimal
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landtally.operators.frames import derive, named, union_all
@@ -23,13 +26,46 @@ def build_year_store(source: Warehouse, output: str) -> Warehouse:
     """Check every file of ``source`` and make its rows the content of the ``YearStore`` in ``output``.
 
     Boundary layers and traced outlines are copied if the source has them, so that ``output`` can stand in for it.
+    Years that the store already holds unchanged are not written again. If a source changes meanwhile, this is a
+    ``SourceError`` and the store stays as it was.
     """
     tables = [*TENURE_TABLES, *source.present_tables([*BOUNDARY_LAYERS, TRACED_OUTLINES])]
     source.verify(tables)
-    YearStore(source.spark, output).write(tables, source.table, source.size)
+    confirm = partial(source.require_unchanged, source.file_states(), "while the year store was being written")
+    YearStore(source.spark, output).write(tables, source.table, source.size, confirm)
     return Warehouse(source.spark, output)
 
 
+def refresh_year_store(source: Warehouse, output: str) -> DataFrame:
+    """Bring the store in ``output`` up to date with ``source``, and tell which reporting years that changed.
+
+    There is one row per ``source_table`` and ``report_year`` (null for undated rows) that has rows now or had some
+    before, with its ``earlier_rows`` and the ``stored_rows`` that are read back. ``change`` is 'added', 'dropped',
+    'same' or, if any value of any row differs, 'changed'. A change in a closed year may call for a reissue.
+    """
+    years = YearStore(source.spark, output)
+    earlier = years.latest()
+    store = build_year_store(source, output)
+    editions = [(-1, earlier), (1, years.latest())] if earlier else [(1, years.latest())]
+    noted = [
+        (table.name, part.year, part.rows * (sign < 0), Decimal(sign * part.checksum))
+        for sign, edition in editions
+        for table in TENURE_TABLES
+        for part in edition.parts(table)
+    ]
+    schema = "source_table string, report_year int, earlier_rows bigint, checksum decimal(38)"
+
+    def read_back(table: Table) -> DataFrame:
+        rows = store.by_label(table, lambda share: share.rows(table))
+        return rows.selectExpr(f"'{table.name}' AS source_table", "report_year", "true AS is_stored")
+
+    totals = named(earlier_rows="coalesce(sum(earlier_rows), 0)", stored_rows="count(is_stored)", gap="sum(checksum)")
+    change = """CASE WHEN earlier_rows = 0 THEN 'added' WHEN stored_rows = 0 THEN 'dropped'
+        WHEN earlier_rows = stored_rows AND gap = 0 THEN 'same' ELSE 'changed' END"""
+    tallies = union_all([source.spark.createDataFrame(noted, schema), *map(read_back, TENURE_TABLES)])
+    return derive(tallies.groupBy("source_table", "report_year").agg(*totals), change=change).drop("gap")
+
+
 def _selected_rows(store: Warehouse, year: int) -> DataFrame:
     """The ``source_table`` and ``objectid`` of each row in the year's harvest or road selection, once."""
     blocks = harvest_selection(store.spark, store.folder, year=year)

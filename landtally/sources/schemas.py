@@ -24,6 +24,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
 
+    @property
+    def checksum(self) -> str:
+        """An aggregate that depends on all values of all rows, but not on their order. Those of parts add up."""
+        values = ", ".join(f"{column}, {column} IS NULL" for column in self.columns)
+        return f"sum(CAST(xxhash64({values}) AS decimal(28)))"
+
     def require_columns(self, found: list[str], where: str) -> None:
         """Stop unless all declared columns are among those ``found``; case does not matter."""
         present = {column.lower() for column in found}

@@ -44,8 +44,7 @@ class Snapshots:
     def _digest(self, table: Table, copy: str) -> str:
         """A text that depends on all values of all rows, but not on their order or on the files they are in."""
         rows = Warehouse(self._spark, self.folder, table_paths={table.name: copy}).table(table)
-        values = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
-        return rows.selectExpr(f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS decimal(28))))").first()[0]
+        return rows.selectExpr(f"concat_ws(':', count(*), {table.checksum})").first()[0]
 
     def _is_intact(self, table: Table, entry: dict[str, str]) -> bool:
         try:

@@ -68,11 +68,14 @@ class Warehouse:
             return self._edition.path(table)
         return f"{self.folder}/{self._table_paths.get(table.name, f'{table.name}.parquet')}"
 
+    def _paths(self, table: Table) -> list[str]:
+        return self._edition.paths(table) if self._edition and table in TENURE_TABLES else [self.path(table)]
+
     def size(self, table: Table) -> int:
-        return Folder(self.spark, self.path(table)).size()
+        return sum(Folder(self.spark, path).size() for path in self._paths(table))
 
     def _current_paths(self, table: Table) -> list[str]:
-        return VersionedTable(self.spark, self.path(table)).folders() or [self.path(table)]
+        return VersionedTable(self.spark, self.path(table)).folders() or self._paths(table)
 
     def table(self, table: Table, years: Sequence[int] | None = None) -> DataFrame:
         """The table's rows. With ``years``, a year store leaves out those whose event is in none of them."""

@@ -9,8 +9,10 @@ task, so the labels that are hot in either table are kept apart, in files that a
     e000001-3f2a9c1e/road_lines/hot/report_year=2025/part-*.parquet
     e000001-3f2a9c1e/landscape_units/part-*.parquet
 
-One note switches all tables to a new edition, so two joined tables always agree on buckets and hot labels. Spark knows
-of buckets only through its catalog, so each table is entered there as an external table when it is first read.
+Past years seldom change, so a new edition shuffles and writes only the years whose rows did, and takes over the folders
+of the others from the edition before. One note switches all tables to it, so two joined tables always agree on buckets
+and hot labels. Spark knows of buckets only through its catalog, so each table is entered there as an external table
+when it is first read.
 """
 
 import hashlib
@@ -28,7 +30,7 @@ from landtally.files import Folder
 from landtally.functions import years
 from landtally.functions.sql import quote
 from landtally.limits import BUCKET_BYTES, HOT_KEY_ROWS
-from landtally.operators.frames import derive, union_all
+from landtally.operators.frames import derive, named, no_rows, union_all
 from landtally.operators.label_joins import BY_SHUFFLE, BucketJoins, LabelJoins
 from landtally.operators.skew import lookup_join
 from landtally.session import concurrently
@@ -41,9 +43,29 @@ _FAMILIES = (*JOINED_TABLES, (RECREATION_POLY,), (RECREATION_LINES,))
 # Small tables get a bucket per core, unless that makes buckets of less than this.
 _SMALLEST_BUCKET_BYTES = 1024 * 1024
 
+# Another number of buckets means writing all years again, so it is kept until it is off by more than this factor.
+_BUCKET_SLACK = 2
+
+_ORDINARY, _HOT = "ordinary", "hot"
+_UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 _ENTERING_TABLE = threading.Lock()
 
 
+class Part(NamedTuple):
+    """A table's ordinary or hot ``share`` of one ``year``, which is None for undated rows, and who wrote it."""
+
+    share: str
+    year: int | None
+    rows: int
+    checksum: int
+    edition: str
+
+    @property
+    def content(self) -> tuple:
+        return self.share, self.year, self.rows, self.checksum
+
+
 class LabelShare(NamedTuple):
     """Some of the labels, and the ``joins`` that suit them.
 
@@ -73,108 +95,175 @@ def _placed(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _of_years(rows: DataFrame, wanted: Sequence[int] | None) -> DataFrame:
-    return rows if wanted is None else rows.where(F.col("report_year").isin(*wanted))
+def _of_years(rows: DataFrame, wanted: Sequence[int | None] | None) -> DataFrame:
+    if wanted is None:
+        return rows
+    is_dated = F.col("report_year").isin([year for year in wanted if year is not None])
+    return rows.where(is_dated | F.isnull("report_year") if None in wanted else is_dated)
+
+
+def _year_folder(part: Part) -> str:
+    return f"report_year={_UNDATED_FOLDER if part.year is None else part.year}"
 
 
 class Edition:
     """The tables of one edition. Rows of tenure tables also have ``map_label``, ``period`` and ``report_year``."""
 
-    def __init__(self, spark: SparkSession, folder: str, layouts: dict[str, dict[str, int]]):
-        self._spark, self._folder, self._layouts = spark, folder, layouts
+    def __init__(self, spark: SparkSession, store: str, name: str, layouts: dict[str, dict[str, Any]]):
+        self.name, self._spark, self._store, self._layouts = name, spark, store, layouts
 
     def path(self, table: Table) -> str:
-        return f"{self._folder}/{table.name}"
+        return f"{self._store}/{self.name}/{table.name}"
+
+    def paths(self, table: Table) -> list[str]:
+        """All folders that the table needs: its own, and those that it took over from earlier editions."""
+        inherited = [part for part in self.parts(table) if part.edition != self.name]
+        return [self.path(table), *(self._part_path(table, part) for part in inherited)]
+
+    def parts(self, table: Table) -> list[Part]:
+        return [Part(**part) for part in self._layouts.get(table.name, {}).get("parts", ())]
+
+    def buckets(self, table: Table) -> int:
+        return self._layouts[table.name]["buckets"]
+
+    def _share_path(self, table: Table, share: str, edition: str) -> str:
+        return f"{self._store}/{edition}/{table.name}/{share}"
+
+    def _part_path(self, table: Table, part: Part) -> str:
+        return f"{self._share_path(table, part.share, part.edition)}/{_year_folder(part)}"
+
+    def _homes(self, table: Table, share: str) -> dict[str, list[Part]]:
+        """The parts of a share by the folder that they lie in. Spark would read a lost one as empty."""
+        homes = {}
+        for part in self.parts(table):
+            if part.share == share:
+                homes.setdefault(self._share_path(table, share, part.edition), []).append(part)
+        for home, parts in homes.items():
+            if lost := set(map(_year_folder, parts)).difference(Folder(self._spark, home).names()):
+                raise SourceError(f"the year store has lost {home}/{min(lost)}")
+        return homes
 
     def _ordinary(self, table: Table, wanted_years: Sequence[int] | None = None) -> DataFrame:
-        path = f"{self.path(table)}/ordinary"
-        if not Folder(self._spark, path).exists():
-            raise SourceError(f"the year store has lost {path}")
-        name = _catalog_name(path)
+        path = self._share_path(table, _ORDINARY, self.name)
+        inherited = "".join(
+            f" PARTITION (report_year = {'NULL' if part.year is None else part.year})"
+            f" LOCATION {quote(self._part_path(table, part))}"
+            for home, parts in self._homes(table, _ORDINARY).items()
+            for part in parts
+            if home != path
+        )
+        name = _catalog_name(path + inherited)
         with _ENTERING_TABLE:
             if not self._spark.catalog.tableExists(name):
                 self._spark.sql(
                     f"""CREATE TABLE {name} ({_stored_ddl(table)}) USING parquet PARTITIONED BY (report_year)
-                    CLUSTERED BY (map_label) SORTED BY (map_label) INTO {self._layouts[table.name]["buckets"]} BUCKETS
+                    CLUSTERED BY (map_label) SORTED BY (map_label) INTO {self.buckets(table)} BUCKETS
                     LOCATION {quote(path)}"""
                 )
                 self._spark.catalog.recoverPartitions(name)
+                if inherited:
+                    self._spark.sql(f"ALTER TABLE {name} ADD{inherited}")
         return _of_years(self._spark.table(name), wanted_years)
 
     def _hot(self, table: Table, wanted_years: Sequence[int] | None = None) -> DataFrame:
-        return _of_years(self._spark.read.schema(_stored_ddl(table)).parquet(f"{self.path(table)}/hot"), wanted_years)
+        def read(home: str, parts: list[Part]) -> DataFrame:
+            reader = self._spark.read.schema(_stored_ddl(table)).option("basePath", home)
+            return reader.parquet(*(self._part_path(table, part) for part in parts))
+
+        found = [read(home, parts) for home, parts in self._homes(table, _HOT).items()]
+        return _of_years(union_all(found or [no_rows(self._spark, _stored_ddl(table))]), wanted_years)
 
     def shares(self, table: Table) -> list[LabelShare]:
         """The ordinary labels of a table and those joined with it and, if there are any, the hot ones."""
-        layout = self._layouts[table.name]
-        ordinary = LabelShare(self._ordinary, BucketJoins(layout["buckets"]))
-        return [ordinary, LabelShare(self._hot, BY_SHUFFLE)] if layout["hot_labels"] else [ordinary]
+        ordinary = LabelShare(self._ordinary, BucketJoins(self.buckets(table)))
+        return [ordinary, LabelShare(self._hot, BY_SHUFFLE)] if self._layouts[table.name]["hot_labels"] else [ordinary]
 
 
 class YearStore:
-    """The editions in one folder. The newest is the store's content; older ones are left to a retention policy."""
+    """The editions in one folder. The newest is the store's content; a retention policy must spare its ``paths``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder.rstrip("/")
-        self._notes = Folder(spark, f"{self._folder}/_editions")
+        self._spark, self._folder = spark, Folder(spark, folder)
+        self._notes = Folder(spark, f"{self._folder.path}/_editions")
 
     def _noted(self) -> list[str]:
         return [name for name in self._notes.names() if name.endswith(".json")]
 
-    def _address(self, edition: str) -> str:
-        return f"{Folder(self._spark, self._folder).absolute_path()}/{edition}"
-
     def latest(self) -> Edition | None:
         """None if the folder holds no store."""
         if not (noted := self._noted()):
             return None
         note = self._notes.read_note(noted[-1])
-        return Edition(self._spark, self._address(note["folder"]), note["layouts"])
+        return Edition(self._spark, self._folder.absolute_path(), note["folder"], note["layouts"])
 
-    def _bucket_count(self, size: int) -> int:
+    def _bucket_count(self, size: int, so_far: int | None) -> int:
         for_cores = min(self._spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_BUCKET_BYTES))
         wanted = max(math.ceil(size / BUCKET_BYTES.of(self._spark)), for_cores, 1)
-        return min(wanted, int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        wanted = min(wanted, int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        return so_far if so_far and so_far / _BUCKET_SLACK <= wanted <= so_far * _BUCKET_SLACK else wanted
 
-    def _write_family(self, tables: dict[str, DataFrame], size: int, folder: str) -> dict[str, Any]:
+    def _write_family(
+        self, family: Sequence[Table], tables: dict[str, DataFrame], size: int, edition: str, earlier: Edition | None
+    ) -> dict[str, Any]:
         """Store tables that are joined by label, and return the layout of each."""
-        buckets, limit = self._bucket_count(size), HOT_KEY_ROWS.of(self._spark)
+        buckets = self._bucket_count(size, earlier.buckets(family[0]) if earlier else None)
         # Rows without a label are never joined, but they too can flood a bucket.
         keyed = {name: derive(rows, label_key="coalesce(map_label, '')") for name, rows in tables.items()}
         loads = union_all(rows.select("label_key") for rows in keyed.values()).groupBy("label_key").count()
-        hot, hot_labels = counted_lookup(loads.where(f"count > {limit}").drop("count"))
-
-        def part(name: str, how: str) -> DataFrame:
-            return lookup_join(keyed[name], hot, ["label_key"], how).drop("label_key")
-
-        def write_ordinary(name: str) -> None:
-            rows, path = part(name, "left_anti") if hot_labels else tables[name], f"{folder}/{name}/ordinary"
-            writer = rows.repartition(buckets, "map_label").write.format("parquet").partitionBy("report_year")
-            writer.bucketBy(buckets, "map_label").sortBy("map_label").saveAsTable(_catalog_name(path), path=path)
-
-        def write_hot(name: str) -> None:
-            rows = part(name, "left_semi").hint("rebalance", "report_year")
-            rows.write.partitionBy("report_year").parquet(f"{folder}/{name}/hot")
-
-        writers = [write_ordinary, write_hot] if hot_labels else [write_ordinary]
-        concurrently(self._spark, [partial(write, name) for name in tables for write in writers])
-        return dict.fromkeys(tables, {"buckets": buckets, "hot_labels": hot_labels})
-
-    def write(self, tables: Sequence[Table], read: Callable[[Table], DataFrame], size: Callable[[Table], int]) -> None:
-        """Add an edition of ``tables``, which must include all tenure tables. The others are copied as they are."""
-        number = len(self._noted()) + 1
+        hot, hot_labels = counted_lookup(loads.where(f"count > {HOT_KEY_ROWS.of(self._spark)}").drop("count"))
+
+        def write_share(table: Table, share: str) -> list[Part]:
+            """A label that turns hot, or cools, changes both shares of its years, so those are written again."""
+            rows, path = tables[table.name], f"{self._folder.absolute_path()}/{edition}/{table.name}/{share}"
+            if hot_labels:
+                how = "left_semi" if share == _HOT else "left_anti"
+                rows = lookup_join(keyed[table.name], hot, ["label_key"], how).drop("label_key")
+            may_inherit = earlier and (share == _HOT or earlier.buckets(table) == buckets)
+            stored = {part.content: part for part in earlier.parts(table)} if may_inherit else {}
+            per_year = rows.groupBy("report_year").agg(*named(rows="count(*)", checksum=table.checksum)).collect()
+            found = (Part(share, year, count, int(checksum), edition) for year, count, checksum in per_year)
+            parts = [stored.get(part.content, part) for part in found]
+
+            rows = _of_years(rows, [part.year for part in parts if part.edition == edition])
+            if share == _HOT:
+                rows.hint("rebalance", "report_year").write.partitionBy("report_year").parquet(path)
+            else:
+                writer = rows.repartition(buckets, "map_label").write.format("parquet").partitionBy("report_year")
+                writer.bucketBy(buckets, "map_label").sortBy("map_label").saveAsTable(_catalog_name(path), path=path)
+            return parts
+
+        def write_table(table: Table) -> dict[str, Any]:
+            shares = [_ORDINARY, _HOT] if hot_labels else [_ORDINARY]
+            written = concurrently(self._spark, [partial(write_share, table, share) for share in shares])
+            parts = [part._asdict() for share in written for part in share]
+            return {"buckets": buckets, "hot_labels": hot_labels, "parts": parts}
+
+        return dict(zip(tables, concurrently(self._spark, [partial(write_table, table) for table in family])))
+
+    def write(
+        self,
+        tables: Sequence[Table],
+        read: Callable[[Table], DataFrame],
+        size: Callable[[Table], int],
+        confirm: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Add an edition of ``tables``, which must include all tenure tables. The others are copied as they are.
+
+        Each tenure table is read more than once. ``confirm`` runs last, and withholds the edition if it raises.
+        """
+        number, earlier = len(self._noted()) + 1, self.latest()
         edition = f"e{number:06d}-{uuid.uuid4().hex[:8]}"
-        folder = self._address(edition)
 
         def arrange(family: Sequence[Table]) -> dict[str, Any]:
             placed = {table.name: _placed(read(table), table) for table in family}
-            return self._write_family(placed, sum(map(size, family)), folder)
+            return self._write_family(family, placed, sum(map(size, family)), edition, earlier)
 
         def copy(table: Table) -> dict[str, Any]:
-            read(table).write.parquet(f"{folder}/{table.name}")
+            read(table).write.parquet(f"{self._folder.absolute_path()}/{edition}/{table.name}")
             return {}
 
         steps = [partial(arrange, family) for family in _FAMILIES]
         steps += [partial(copy, table) for table in tables if table not in TENURE_TABLES]
         layouts = {name: layout for written in concurrently(self._spark, steps) for name, layout in written.items()}
+        confirm()
         self._notes.write_note(f"{number:06d}.json", {"folder": edition, "layouts": layouts})
