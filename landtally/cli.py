@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landtally.catalogue import batch_jobs
 from landtally.functions.wkt import LINE, POLYGON
-from landtally.plans.annual_run import annual_report_run, replay_run
+from landtally.plans.annual_run import AnnualRun, annual_report_run, replay_run
+from landtally.plans.changes import changes_between, with_causes
 from landtally.plans.comparisons import report_drift
 from landtally.plans.further_datasets import report_rows
 from landtally.plans.importing import import_layer
 from landtally.plans.loading import DATABASE_RELATIONS, load_database
-from landtally.plans.storing import build_year_store
+from landtally.plans.storing import refresh_year_store
 from landtally.reports.outputs import YearOutputs
 from landtally.reports.scope import DEFAULT_ORGANISATION, DEFAULT_YEAR, ReportOptions
 from landtally.session import open_session
 from landtally.sources.database import read_statement
 from landtally.sources.extracts import write_extract
 from landtally.sources.schemas import SourceError, table_named
+from landtally.sources.snapshots import Snapshots
 from landtally.sources.statements import run_statement
 from landtally.sources.warehouse import Warehouse
 from landtally.streaming.amendments import FirstAmendments, MonthlyAmendmentCounts
@@ -90,9 +92,25 @@ def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
     replay_run(spark, arguments.snapshots, arguments.snapshot, arguments.output).orderBy("dataset").show()
 
 
+def _states(spark: SparkSession, names: Sequence[str], snapshots: str | None) -> list[Warehouse]:
+    """The warehouses in these folders or, given a folder of ``snapshots``, the snapshots of these names."""
+    return [Snapshots(spark, snapshots).open(name).warehouse if snapshots else Warehouse(spark, name) for name in names]
+
+
 def _drift(spark: SparkSession, arguments: argparse.Namespace) -> None:
     runs = [YearOutputs(Warehouse(spark, run), run, arguments.year) for run in (arguments.pinned, arguments.live)]
-    _deliver(report_drift(*runs).where("drift != 'same'"), arguments.save)
+    drift = report_drift(*runs).where("drift != 'same'")
+    if arguments.snapshots:
+        names = [AnnualRun(Warehouse(spark, run.folder), run.folder, arguments.year).snapshot_name() for run in runs]
+        if None in names:
+            raise SourceError(f"the run in {runs[names.index(None)].folder} did not pin its sources")
+        drift = with_causes(drift, changes_between(*_states(spark, names, arguments.snapshots)))
+    _deliver(drift, arguments.save)
+
+
+def _changes(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    states = _states(spark, [arguments.earlier, arguments.later], arguments.snapshots)
+    _deliver(changes_between(*states), arguments.save)
 
 
 def _statement(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -107,7 +125,8 @@ def _statement(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    build_year_store(Warehouse(spark, arguments.warehouse), arguments.output)
+    years = refresh_year_store(Warehouse(spark, arguments.warehouse), arguments.output)
+    _deliver(years.where("change != 'same'").orderBy("source_table", "report_year"), arguments.save)
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -180,8 +199,15 @@ def _parser() -> argparse.ArgumentParser:
     drift.add_argument("pinned", help="the output folder of the earlier run")
     drift.add_argument("live", help="the output folder of the later run")
     drift.add_argument("--year", type=int, default=DEFAULT_YEAR)
+    drift.add_argument("--snapshots", help="where both runs pinned their sources, to name the cause of each difference")
     drift.set_defaults(action=_drift)
 
+    changes = commands.add_parser("changes", parents=[saving], help="list the labels whose source rows have changed")
+    changes.add_argument("earlier", help="a warehouse folder or, with --snapshots, the name of a snapshot")
+    changes.add_argument("later", help="another one")
+    changes.add_argument("--snapshots")
+    changes.set_defaults(action=_changes)
+
     statement = commands.add_parser("statement", parents=[yearly], help="report on the rows of an SQL statement")
     statement.add_argument("dataset")
     statement.add_argument("file", help="the statement, over the warehouse or else over --database")
@@ -189,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_database(statement, required=False)
     statement.set_defaults(action=_statement)
 
-    store = commands.add_parser("store", parents=[source], help="copy the warehouse, arranged by year and label")
+    store = commands.add_parser("store", parents=[source, saving], help="keep a copy arranged by year and label")
     store.add_argument("--output", required=True)
     store.set_defaults(action=_store)
 

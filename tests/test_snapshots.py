@@ -51,6 +51,12 @@ def test_a_pinned_run_is_finished_from_its_snapshot_and_the_next_one_drifts(spar
     assert spark.read.parquet(f"{tmp_path}/drift").count() == sum(row.drift != "same" for row in drift)
 
 
+def test_every_drifted_label_has_a_cause_in_the_tables_that_changed(spark, runs, tmp_path):
+    folders = runs.first.outputs.folder, runs.second.outputs.folder
+    assert main(["drift", *folders, "--snapshots", str(runs.pins), "--save", f"{tmp_path}/causes"]) == 0
+    assert {row.cause.partition(":")[0] for row in spark.read.parquet(f"{tmp_path}/causes").collect()} == set(CHANGING)
+
+
 def test_only_changed_tables_are_copied_again(spark, runs):
     names = [runs.first.snapshot_name(), runs.second.snapshot_name()]
     assert Snapshots(spark, str(runs.pins)).names() == names
