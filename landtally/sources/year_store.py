@@ -53,7 +53,7 @@ _ENTERING_TABLE = threading.Lock()
 
 
 class Part(NamedTuple):
-    """A table's ordinary or hot ``share`` of one ``year``, which is None for undated rows, and who wrote it."""
+    """A table's ordinary or hot ``share`` of one ``year``, None for undated rows, and the ``edition`` that wrote it."""
 
     share: str
     year: int | None
@@ -152,7 +152,7 @@ class Edition:
             for part in parts
             if home != path
         )
-        name = _catalog_name(path + inherited)
+        name = _catalog_name(path)
         with _ENTERING_TABLE:
             if not self._spark.catalog.tableExists(name):
                 self._spark.sql(
@@ -161,8 +161,8 @@ class Edition:
                     LOCATION {quote(path)}"""
                 )
                 self._spark.catalog.recoverPartitions(name)
-                if inherited:
-                    self._spark.sql(f"ALTER TABLE {name} ADD{inherited}")
+            if inherited:
+                self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS{inherited}")
         return _of_years(self._spark.table(name), wanted_years)
 
     def _hot(self, table: Table, wanted_years: Sequence[int] | None = None) -> DataFrame:
