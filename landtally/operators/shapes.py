@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landtally.batches.decode import decode
-from landtally.batches.ragged import counts_of
+from landtally.batches.ragged import as_structs, counts_of
 from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
 from landtally.functions import tiles, wkt
@@ -51,6 +51,8 @@ EVERYWHERE = Box(-math.inf, -math.inf, math.inf, math.inf)
 MOST_CELLS_ACROSS = 256
 LEVEL_FACTOR = 16
 
+_CELLS_TYPE = f"array<struct<cell_x: bigint, cell_y: bigint, tile: {tiles.TILE_TYPE}>>"
+
 
 def _wants_polygon(kind: str | None = None) -> Column:
     return F.expr(f"{repr(kind) if kind else 'shape_kind'} = '{wkt.POLYGON}'")
@@ -117,22 +119,42 @@ def cut_ordinary_shapes(
     return cells, set(seen.get["levels"]) - {0}
 
 
+def _measured_cells(texts: pa.Array, solid: pa.Array, cell_size: float, reach: float, bounds: tuple) -> pa.Array:
+    """The ``area`` and the ``cells`` of each text, both null if it is unreadable."""
+    decoded = decode(texts, solid)
+    is_readable, geoms = counts_of(decoded) > 0, decoded.flatten()
+    cells = cut_into_tiles(geoms, solid.filter(is_readable), cell_size, reach, bounds)
+    rows = pa.array(is_readable.cumsum() - 1, mask=~is_readable)
+    return as_structs(area=geoms.field("area").take(rows), cells=cells.take(rows))
+
+
 def _cells(cell_size: float, reach: float, extent: Box, is_parsed: bool) -> Column:
     """Each shape's cells with their tiles, as an array."""
-    bounds, cells_type = tuple(extent), f"array<struct<cell_x: bigint, cell_y: bigint, tile: {tiles.TILE_TYPE}>>"
+    bounds = tuple(extent)
 
     def cut(geoms: pa.Array, solid: pa.Array) -> pa.Array:
         return cut_into_tiles(geoms, solid, cell_size, reach, bounds)
 
     def decode_and_cut(texts: pa.Array, solid: pa.Array) -> pa.Array:
-        decoded = decode(texts, solid)
-        is_readable = counts_of(decoded) > 0
-        cells = cut(decoded.flatten(), solid.filter(is_readable))
-        return cells.take(pa.array(is_readable.cumsum() - 1, mask=~is_readable))
+        return _measured_cells(texts, solid, cell_size, reach, bounds).field("cells")
 
     if is_parsed:
-        return F.arrow_udf(in_steps(cut), cells_type)("geom", F.expr(wkt.is_polygon("geom.type")))
-    return F.arrow_udf(in_steps(decode_and_cut), cells_type)("shape", _wants_polygon())
+        return F.arrow_udf(in_steps(cut), _CELLS_TYPE)("geom", F.expr(wkt.is_polygon("geom.type")))
+    return F.arrow_udf(in_steps(decode_and_cut), _CELLS_TYPE)("shape", _wants_polygon())
+
+
+def tile_and_measure(texts: DataFrame, cell_size: float, extent: Box) -> DataFrame:
+    """An outer ``tile_shapes`` of unparsed shapes that adds their ``area_m2`` in the same step."""
+    bounds = tuple(extent)
+
+    @F.arrow_udf(f"struct<area: double, cells: {_CELLS_TYPE}>")
+    @in_steps
+    def measure_and_cut(shapes: pa.Array, solid: pa.Array) -> pa.Array:
+        return _measured_cells(shapes, solid, cell_size, 0.0, bounds)
+
+    measured = texts.withColumn("measured", measure_and_cut("shape", _wants_polygon()))
+    unpacked = measured.selectExpr(*attributes_of(texts), "inline(array(measured)) AS (area_m2, cells)")
+    return unpacked.selectExpr("* EXCEPT (cells)", "inline_outer(cells)")
 
 
 def tile_shapes(

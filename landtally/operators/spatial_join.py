@@ -29,7 +29,7 @@ from landtally.functions.sides import COORDINATE_NOISE_M
 from landtally.functions.sql import Sql, clamp, double, record
 from landtally.limits import BROADCAST_BYTES, CROWDED_CELL_ROWS
 from landtally.operators.frames import columns_except, derive, derive_once, named, union_all
-from landtally.operators.nesting import ORIGIN, nest, with_origin
+from landtally.operators.nesting import nest, with_origin
 from landtally.operators.quadtree import plan_grids, spans_few_cells
 from landtally.operators.shapes import (
     CELL,
@@ -39,8 +39,10 @@ from landtally.operators.shapes import (
     attributes_of,
     cut_ordinary_shapes,
     grid_level,
+    tile_and_measure,
     tile_on_grids,
     tile_shapes,
+    with_geometry,
 )
 from landtally.operators.skew import lookup_join, salt_sides, task_count
 from landtally.session import concurrently
@@ -309,8 +311,8 @@ class ZoneIndex:
             return self.pair_shapes(self._zones.where(where).select(*named(**columns), "geom"))
         return self._pair_tiles(self.tiles.where(where).select(*CELL, *named(**columns, tile="other")))
 
-    def _tag_in_place(self, features: DataFrame, must_overlap: Sql) -> DataFrame:
-        pairs = self._join_broadcast(tile_on_grids(with_origin(features), self.grids, outer=True), "left")
+    def _tag_in_place(self, tiled: DataFrame, must_overlap: Sql) -> DataFrame:
+        pairs = self._join_broadcast(tiled, "left")
         is_settled = f"other IS NULL OR {_IS_COVERED}"
         is_match = f"other IS NOT NULL AND IF({must_overlap}, {_ENTERS_COVER}, {_MEETS_COVER})"
         if self.reach:
@@ -322,7 +324,7 @@ class ZoneIndex:
             "must_overlap": must_overlap,
         }
         zones = f"struct({', '.join(self.columns)})"
-        candidates = pairs.select(*attributes_of(features), ORIGIN, *named(zones=zones, **tested))
+        candidates = pairs.select(*columns_except(tiled, *CELL, "tile"), *named(zones=zones, **tested))
         return derive(nest(candidates, "zones", _is_match, *tested), zones="array_distinct(zones)")
 
     def tag(self, features: DataFrame, must_overlap: Sql = "false") -> DataFrame:
@@ -333,7 +335,7 @@ class ZoneIndex:
         If the index is broadcast, each feature is tagged in the task that read it and no row is shuffled.
         """
         if self.is_broadcast:
-            return self._tag_in_place(features, must_overlap)
+            return self._tag_in_place(tile_on_grids(with_origin(features), self.grids, outer=True), must_overlap)
         identity = attributes_of(features)
         pairs = union_all([self.pair_shapes(features), features.select(*identity)])
         zone = f"IF(IF({must_overlap}, enters, meets), struct({', '.join(self.columns)}), NULL)"
@@ -342,6 +344,16 @@ class ZoneIndex:
         keys = [*named(sort_key=f"xxhash64({', '.join(identity)})"), *identity]
         return matches.groupBy(*keys).agg(*named(zones="collect_set(zone)")).drop("sort_key")
 
+    def tag_and_measure(self, texts: DataFrame, must_overlap: Sql = "false") -> DataFrame:
+        """``tag`` for unparsed features, with their ``area_m2``, which is null exactly for the unreadable ones.
+
+        On an ordinary layer this takes one Python worker less in each task than parsing the features first.
+        """
+        if self.is_broadcast and [grid.number for grid in self.grids] == [0]:
+            _, cell_size, extent = self.grids[0]
+            return self._tag_in_place(tile_and_measure(with_origin(texts), cell_size, extent), must_overlap)
+        return self.tag(derive(with_geometry(texts).drop("shape"), area_m2="geom.area"), must_overlap)
+
 
 def spatial_join(
     features: DataFrame, zones: DataFrame, how: str = "inner", cell_size: float = ZONE_CELL_M, eps: float = 0.0

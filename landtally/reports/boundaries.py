@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from landtally.functions import rules
 from landtally.functions.sql import Sql
 from landtally.operators.frames import derive, named
-from landtally.operators.shapes import attributes_of
 from landtally.operators.spatial_join import ZoneIndex, relate
 from landtally.sources.schemas import (
     BOUNDARY_LAYERS,
@@ -73,15 +72,17 @@ class Boundaries:
                 self._contacts = broadcast_if_small(self.unit_contacts())
         return self._contacts
 
-    def locate(self, shapes: DataFrame) -> DataFrame:
+    def locate(self, shapes: DataFrame, measure: bool = False) -> DataFrame:
         """Replace the geometry by arrays with one element per zone that the shape meets.
 
         ``land`` holds the organisation of each consultation area, ``units`` the ``zone_id`` and
         ``zone_name`` of each landscape unit, and ``harvest_areas`` the id of each important harvest
         area. ``nations`` names the nations' areas that the shape overlaps; touching is not enough there.
+        With ``measure`` the shapes must be unparsed, and also get their ``area_m2``.
         """
-        return self._index.tag(shapes, must_overlap=f"layer = '{NATION_AREAS.name}'").selectExpr(
-            *attributes_of(shapes),
+        tag = self._index.tag_and_measure if measure else self._index.tag
+        return tag(shapes, must_overlap=f"layer = '{NATION_AREAS.name}'").selectExpr(
+            "* EXCEPT (zones)",
             f"{_zones_of(CONSULTATION_AREAS)}.zone_name AS land",
             f"{_zones_of(LANDSCAPE_UNITS)} AS units",
             f"CAST({_zones_of(HARVEST_AREAS)}.zone_name AS array<bigint>) AS harvest_areas",

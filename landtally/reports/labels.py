@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from landtally.functions import measures, rules, wkt
 from landtally.operators.frames import columns_except, derive, named
-from landtally.operators.shapes import readable
 from landtally.reports import layout
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.layout import LABEL_KEY
@@ -17,8 +16,9 @@ from landtally.reports.scope import ReportOptions
 
 def summarise(candidates: DataFrame, boundaries: Boundaries) -> DataFrame:
     """One summary per label of the candidates that lie on an organisation's land and in one of its units."""
-    area = f"IF({wkt.is_polygon('geom.type')}, round({measures.hectares('geom')}, 2), NULL)"
-    taken = boundaries.qualify(boundaries.locate(derive(readable(candidates), area_ha=area)))
+    located = boundaries.locate(derive(candidates, is_polygon=f"shape_kind = '{wkt.POLYGON}'"), measure=True)
+    area = f"IF(is_polygon, round(area_m2 / {measures.M2_PER_HECTARE}, 2), NULL)"
+    taken = boundaries.qualify(derive(located, area_ha=area).drop("is_polygon", "area_m2"))
     yearly = taken.selectExpr("* EXCEPT (appearances)", "inline(appearances)")
     own_values = columns_except(yearly, *LABEL_KEY, "unit_name", "harvest_areas")
     return (

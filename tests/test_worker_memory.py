@@ -1,5 +1,6 @@
 """What bounds the memory of Python on an executor: few workers to a task, and little work at once in each."""
 
+import re
 import tracemalloc
 
 import pyarrow as pa
@@ -9,6 +10,13 @@ from landtally.batches.decode import decode
 from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
 from landtally.operators.shapes import EVERYWHERE
+from landtally.reports.boundaries import Boundaries
+from landtally.reports.candidates import candidates
+from landtally.reports.labels import summarise
+from landtally.reports.scope import DEFAULT_ORGANISATION, Scope
+from landtally.sources.datasets import HARVEST
+from landtally.sources.warehouse import Warehouse
+from tests.support.plans import plan_text
 
 
 def zigzags(rows: int) -> tuple[pa.Array, pa.Array]:
@@ -40,3 +48,13 @@ def test_working_memory_does_not_grow_with_the_batch(helper):
     assert in_steps(helper)(*large) == helper(*large)
     assert len(in_steps(helper)(*(column[:0] for column in small))) == 0
     assert working_bytes(in_steps(helper), *large) < 1.5 * working_bytes(in_steps(helper), *small)
+
+
+def python_steps(rows) -> int:
+    return len(re.findall(r"^\(\d+\) (?:ArrowEvalPython|MapInArrow)", plan_text(rows), re.MULTILINE))
+
+
+def test_report_rows_are_parsed_measured_and_located_by_two_workers(spark, awkward):
+    warehouse = Warehouse(spark, awkward.folder)
+    blocks, boundaries = candidates(warehouse, HARVEST, Scope()), Boundaries(warehouse, DEFAULT_ORGANISATION)
+    assert python_steps(summarise(blocks, boundaries)) == 2
