@@ -100,11 +100,9 @@ def label_nation_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each active label with the nations under its first shape and under all, and how many the first misses."""
     warehouse = Warehouse(spark, folder)
     index = ZoneIndex(warehouse.zones(NATION_AREAS, "fn_area_r IS NOT NULL"))
+    tagged = index.tag_and_measure(warehouse.feature_texts(where=rules.ACTIVE), must_overlap="true")
     return (
-        derive(
-            index.tag(warehouse.features(where=rules.ACTIVE), must_overlap="true"),
-            names="sort_array(array_distinct(zones.zone_name))",
-        )
+        derive(tagged.where("area_m2 IS NOT NULL"), names="sort_array(array_distinct(zones.zone_name))")
         .groupBy("map_label", "dataset")
         .agg(*named(of_first="min_by(names, objectid)", of_all=rules.union_of_sets("names")))
         .selectExpr(

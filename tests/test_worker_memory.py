@@ -9,6 +9,7 @@ import pytest
 from landtally.batches.decode import decode
 from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
+from landtally.catalogue import batch_jobs
 from landtally.operators.shapes import EVERYWHERE
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
@@ -58,3 +59,7 @@ def test_report_rows_are_parsed_measured_and_located_by_two_workers(spark, awkwa
     warehouse = Warehouse(spark, awkward.folder)
     blocks, boundaries = candidates(warehouse, HARVEST, Scope()), Boundaries(warehouse, DEFAULT_ORGANISATION)
     assert python_steps(summarise(blocks, boundaries)) == 2
+
+
+def test_nations_are_named_by_two_workers(spark, awkward):
+    assert python_steps(batch_jobs()["label_nation_names"](spark, awkward.folder)) == 2
