@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from landtally.batches.ragged import flags
 from landtally.batches.refine import gaps_between, relate_tiles
+from landtally.batches.steps import in_steps
 from landtally.functions import tiles
 from landtally.functions.sides import COORDINATE_NOISE_M
 from landtally.functions.sql import Sql, clamp, double, record
@@ -191,7 +192,8 @@ def pair_columns(pairs: DataFrame) -> list[str]:
 
 def gaps(our_sides: Sql, their_sides: Sql) -> Column:
     """The ``least`` and ``greatest`` distance from a point of either array of sides to the other array."""
-    return F.arrow_udf(gaps_between, "struct<least: double, greatest: double>")(F.expr(our_sides), F.expr(their_sides))
+    measure = F.arrow_udf(in_steps(gaps_between), "struct<least: double, greatest: double>")
+    return measure(F.expr(our_sides), F.expr(their_sides))
 
 
 def _bridging(related: DataFrame, tolerance: float) -> DataFrame:
@@ -224,7 +226,7 @@ def relate(pairs: DataFrame, in_depth: Sql = "false", tolerance: float = 0.0) ->
         boundary_m="0D",
     )
     doubtful = [F.expr(f"IF({_IS_COVERED}, NULL, {side})") for side in ("tile", "other")]
-    examined = F.arrow_udf(relate_tiles, _RELATION_TYPE)(*doubtful, F.expr(in_depth))
+    examined = F.arrow_udf(in_steps(relate_tiles), _RELATION_TYPE)(*doubtful, F.expr(in_depth))
     related = pairs.select("*", F.inline(F.array(F.when(F.expr(_IS_COVERED), F.expr(covered)).otherwise(examined))))
     return _bridging(related, tolerance) if tolerance else related
 
@@ -234,11 +236,17 @@ def meeting(pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
     return relate(pairs, tolerance=tolerance).where("meets").select(*pair_columns(pairs)).distinct()
 
 
+def _examine(ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array) -> pa.Array:
+    relation = relate_tiles(ours, theirs, must_overlap)
+    return pa.array(np.where(flags(must_overlap), flags(relation.field("enters")), flags(relation.field("meets"))))
+
+
 def _is_match(settled: pa.Array, ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array) -> np.ndarray:
     """Whether each two tiles meet or, where they must, overlap. A ``settled`` pair comes without its tiles."""
-    relation = relate_tiles(ours, theirs, must_overlap)
-    examined = np.where(flags(must_overlap), flags(relation.field("enters")), flags(relation.field("meets")))
-    return np.where(flags(settled.is_valid()), flags(settled), examined)
+    is_match, is_open = flags(settled), settled.is_null()
+    doubtful = (column.filter(is_open) for column in (ours, theirs, must_overlap))
+    is_match[flags(is_open)] = flags(in_steps(_examine)(*doubtful))
+    return is_match
 
 
 class ZoneIndex:

@@ -11,6 +11,7 @@ from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
 from landtally.catalogue import batch_jobs
 from landtally.operators.shapes import EVERYWHERE
+from landtally.operators.spatial_join import _is_match
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
 from landtally.reports.labels import summarise
@@ -51,6 +52,21 @@ def test_working_memory_does_not_grow_with_the_batch(helper):
     assert working_bytes(in_steps(helper), *large) < 1.5 * working_bytes(in_steps(helper), *small)
 
 
+def test_matching_tiles_takes_no_more_working_memory_for_a_larger_batch():
+    def tile_of(text: str) -> pa.Array:
+        solid = pa.array([text.startswith("POLYGON")])
+        return cut(decode(pa.array([text]), solid).flatten(), solid).flatten().field("tile")
+
+    line, zone = tile_of(zigzags(4)[0][0].as_py()), tile_of("POLYGON ((5 0.5, 9 0.5, 9 9, 5 0.5))")
+
+    def pairs(rows: int) -> tuple[pa.Array, ...]:
+        tiles = pa.array([0, None, None] * rows)
+        return pa.array([None, False, True] * rows), line.take(tiles), zone.take(tiles), pa.array([False] * 3 * rows)
+
+    assert _is_match(*pairs(500)).tolist() == [True, False, True] * 500
+    assert working_bytes(_is_match, *pairs(500)) < 1.5 * working_bytes(_is_match, *pairs(50))
+
+
 def python_steps(rows) -> int:
     return len(re.findall(r"^\(\d+\) (?:ArrowEvalPython|MapInArrow)", plan_text(rows), re.MULTILINE))
 
