@@ -99,10 +99,10 @@ def landscape_unit_harvest_history(spark: SparkSession, folder: str) -> DataFram
     """The hectares authorised for cutting in each landscape unit per calendar year, with running totals."""
     warehouse = Warehouse(spark, folder)
     issued = "life_cycle_status_code IN ('ACTIVE', 'RETIRED') AND issue_date IS NOT NULL"
-    blocks = warehouse.features([HARVEST], issued, ["year(issue_date) AS issue_year"]).drop("dataset", "map_label")
+    blocks = warehouse.feature_texts([HARVEST], issued, ["year(issue_date) AS issue_year"])
     by_year = "PARTITION BY zone_id ORDER BY issue_year"
     return (
-        common_area(ZoneIndex(warehouse.zones(LANDSCAPE_UNITS)).pair_shapes(blocks))
+        common_area(ZoneIndex(warehouse.zones(LANDSCAPE_UNITS)).pair_shapes(blocks.drop("dataset", "map_label")))
         .groupBy("zone_id", "zone_name", "issue_year")
         .agg(*named(blocks="count(*)", issued_ha=f"sum({_COMMON_HA})"))
         .selectExpr(

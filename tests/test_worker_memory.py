@@ -79,3 +79,7 @@ def test_report_rows_are_parsed_measured_and_located_by_two_workers(spark, awkwa
 
 def test_nations_are_named_by_two_workers(spark, awkward):
     assert python_steps(batch_jobs()["label_nation_names"](spark, awkward.folder)) == 2
+
+
+def test_the_harvest_history_takes_one_worker(spark, awkward):
+    assert python_steps(batch_jobs()["landscape_unit_harvest_history"](spark, awkward.folder)) == 1
