@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from landtally.batches.ragged import as_structs, counts_of, fields, firsts, flags, owners, ranges
+from landtally.batches.ragged import as_lists, as_structs, counts_of, fields, firsts, flags, owners, ranges
 from landtally.batches.sides import Sides, SideTree
 from landtally.functions.measures import LEAST_MEASURE
 
@@ -161,3 +161,15 @@ def gaps_between(ours: pa.Array, theirs: pa.Array) -> pa.Array:
             np.minimum.at(least, row, distances)
             np.maximum.at(greatest, row, distances)
     return as_structs(least=least, greatest=greatest)
+
+
+def come_within(tiles: pa.Array, others: pa.Array, distance: float) -> np.ndarray:
+    """Per row, whether two tiles that share no point have sides at most ``distance`` apart."""
+    theirs, is_close = Tiles(others), np.zeros(len(tiles), dtype=bool)
+    west, south, east, north = Tiles(tiles).box
+    around = Sides(west - distance, south - distance, east + distance, north + distance)
+    near = np.flatnonzero(theirs.sides.boxes_meet(around.pick(theirs.side_row)))
+    rows, owner = np.unique(theirs.side_row[near], return_inverse=True)
+    near_sides = as_lists(as_structs(**theirs.sides.pick(near)._asdict()), owner, len(rows))
+    is_close[rows] = gaps_between(tiles.field("sides").take(rows), near_sides).field("least").to_numpy() <= distance
+    return is_close

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landtally.batches.ragged import flags
-from landtally.batches.refine import gaps_between, relate_tiles
+from landtally.batches.refine import come_within, gaps_between, relate_tiles
 from landtally.batches.steps import in_steps
 from landtally.functions import tiles
 from landtally.functions.sides import COORDINATE_NOISE_M
@@ -236,16 +236,22 @@ def meeting(pairs: DataFrame, tolerance: float = 0.0) -> DataFrame:
     return relate(pairs, tolerance=tolerance).where("meets").select(*pair_columns(pairs)).distinct()
 
 
-def _examine(ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array) -> pa.Array:
+def _examine(ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array, reach: float) -> pa.Array:
     relation = relate_tiles(ours, theirs, must_overlap)
-    return pa.array(np.where(flags(must_overlap), flags(relation.field("enters")), flags(relation.field("meets"))))
+    is_match = np.where(flags(must_overlap), flags(relation.field("enters")), flags(relation.field("meets")))
+    if reach:
+        apart = np.flatnonzero(~(is_match | flags(must_overlap)))
+        is_match[apart] = come_within(ours.take(apart), theirs.take(apart), reach + 2 * COORDINATE_NOISE_M)
+    return pa.array(is_match)
 
 
-def _is_match(settled: pa.Array, ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array) -> np.ndarray:
-    """Whether each two tiles meet or, where they must, overlap. A ``settled`` pair comes without its tiles."""
+def _is_match(
+    settled: pa.Array, ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array, reach: float = 0.0
+) -> np.ndarray:
+    """Whether each two tiles come within ``reach`` or, where they must, overlap. A ``settled`` pair has no tiles."""
     is_match, is_open = flags(settled), settled.is_null()
     doubtful = (column.filter(is_open) for column in (ours, theirs, must_overlap))
-    is_match[flags(is_open)] = flags(in_steps(_examine)(*doubtful))
+    is_match[flags(is_open)] = flags(in_steps(partial(_examine, reach=reach))(*doubtful))
     return is_match
 
 
@@ -323,9 +329,6 @@ class ZoneIndex:
         pairs = self._join_broadcast(tiled, "left")
         is_settled = f"other IS NULL OR {_IS_COVERED}"
         is_match = f"other IS NOT NULL AND IF({must_overlap}, {_ENTERS_COVER}, {_MEETS_COVER})"
-        if self.reach:
-            pairs = relate(pairs, must_overlap, self.reach)
-            is_settled, is_match = "true", f"IF({must_overlap}, enters, meets)"
         tested = {
             "settled": f"IF({is_settled}, ({is_match}) IS TRUE, NULL)",
             **{side: f"IF({is_settled}, NULL, {side})" for side in ("tile", "other")},
@@ -333,7 +336,8 @@ class ZoneIndex:
         }
         zones = f"struct({', '.join(self.columns)})"
         candidates = pairs.select(*columns_except(tiled, *CELL, "tile"), *named(zones=zones, **tested))
-        return derive(nest(candidates, "zones", _is_match, *tested), zones="array_distinct(zones)")
+        tagged = nest(candidates, "zones", partial(_is_match, reach=self.reach), *tested)
+        return derive(tagged, zones="array_distinct(zones)")
 
     def tag(self, features: DataFrame, must_overlap: Sql = "false") -> DataFrame:
         """One row per feature, with ``zones``: the set of zones that it meets.

@@ -10,8 +10,8 @@ from landtally.batches.decode import decode
 from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
 from landtally.catalogue import batch_jobs
-from landtally.operators.shapes import EVERYWHERE
-from landtally.operators.spatial_join import _is_match
+from landtally.operators.shapes import EVERYWHERE, readable
+from landtally.operators.spatial_join import ZoneIndex, _is_match
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
 from landtally.reports.labels import summarise
@@ -83,3 +83,15 @@ def test_nations_are_named_by_two_workers(spark, awkward):
 
 def test_the_harvest_history_takes_one_worker(spark, awkward):
     assert python_steps(batch_jobs()["landscape_unit_harvest_history"](spark, awkward.folder)) == 1
+
+
+def test_a_tolerance_takes_no_further_worker(spark):
+    def texts(key: str, kind: str, rows: dict[int, str]):
+        return spark.createDataFrame([(*row, kind) for row in rows.items()], [key, "shape", "shape_kind"])
+
+    zones = readable(texts("zone_id", "POLYGON", dict.fromkeys((1, 2), "POLYGON ((0 0, 100 0, 100 90, 0 90, 0 0))")))
+    lines = texts("gap", "LINESTRING", {gap: f"LINESTRING ({100 + gap} 50, 200 50)" for gap in (-5, 0, 10, 11)})
+    tagged = ZoneIndex(zones, reach=10.0).tag(lines, must_overlap="zone_id = 2")
+    assert python_steps(tagged) == 2
+    found = dict(tagged.selectExpr("gap", "sort_array(zones.zone_id)").collect())
+    assert found == {-5: [1, 2], 0: [1], 10: [1], 11: []}
