@@ -12,6 +12,7 @@ from landtally.batches.tiling import cut_into_tiles
 from landtally.catalogue import batch_jobs
 from landtally.operators.shapes import EVERYWHERE, readable
 from landtally.operators.spatial_join import ZoneIndex, _is_match
+from landtally.reports import builder
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
 from landtally.reports.labels import summarise
@@ -95,3 +96,16 @@ def test_a_tolerance_takes_no_further_worker(spark):
     assert python_steps(tagged) == 2
     found = dict(tagged.selectExpr("gap", "sort_array(zones.zone_id)").collect())
     assert found == {-5: [1, 2], 0: [1], 10: [1], 11: []}
+
+
+@pytest.fixture
+def report_workers(monkeypatch) -> list[int]:
+    """The Python steps of each pass that locates and summarises report rows."""
+    counts, store = [], builder.checkpoint
+    monkeypatch.setattr(builder, "checkpoint", lambda rows: counts.append(python_steps(rows)) or store(rows))
+    return counts
+
+
+def test_the_summary_locates_its_rows_with_two_workers(spark, awkward, report_workers):
+    batch_jobs()["report_summary_rollup"](spark, awkward.folder)
+    assert report_workers == [2]
