@@ -109,3 +109,8 @@ def report_workers(monkeypatch) -> list[int]:
 def test_the_summary_locates_its_rows_with_two_workers(spark, awkward, report_workers):
     batch_jobs()["report_summary_rollup"](spark, awkward.folder)
     assert report_workers == [2]
+
+
+def test_a_backfill_locates_all_its_years_with_two_workers(spark, awkward, report_workers):
+    batch_jobs()["harvest_report_backfill"](spark, awkward.folder)
+    assert set(report_workers) == {2}
