@@ -12,6 +12,7 @@ from landtally.batches.tiling import cut_into_tiles
 from landtally.catalogue import batch_jobs
 from landtally.operators.shapes import EVERYWHERE, readable
 from landtally.operators.spatial_join import ZoneIndex, _is_match
+from landtally.plans.annual_run import AnnualRun
 from landtally.reports import builder
 from landtally.reports.boundaries import Boundaries
 from landtally.reports.candidates import candidates
@@ -114,3 +115,9 @@ def test_the_summary_locates_its_rows_with_two_workers(spark, awkward, report_wo
 def test_a_backfill_locates_all_its_years_with_two_workers(spark, awkward, report_workers):
     batch_jobs()["harvest_report_backfill"](spark, awkward.folder)
     assert set(report_workers) == {2}
+
+
+def test_a_pinned_run_locates_its_rows_with_two_workers(spark, awkward, report_workers, tmp_path):
+    run = AnnualRun(Warehouse(spark, awkward.folder), str(tmp_path / "run"), snapshots=str(tmp_path / "pins"))
+    run.begin_attempt().finish(HARVEST)
+    assert set(report_workers) == {2}
