@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from landtally.batches.ragged import flags
 from landtally.operators.frames import columns_except
 
 ORIGIN = "origin_row"
+_PASSED = "passed_test"
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -22,26 +24,35 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ORIGIN, F.monotonically_increasing_id())
 
 
+def _starts_origin(batch: pa.RecordBatch) -> np.ndarray:
+    return np.diff(batch[ORIGIN].to_numpy(), prepend=-1) != 0
+
+
 def nest(rows: DataFrame, column: str, test: Callable[..., np.ndarray], *arguments: str) -> DataFrame:
     """One row per ``ORIGIN``, in which ``column`` is the array of its values in the rows that pass ``test``.
 
     The test gets the columns ``arguments`` of an Arrow batch, which are then dropped. All other columns must be the
-    same in the rows of an origin, and no shuffle may lie between ``with_origin`` and here. A task holds one batch and
-    the rows of one origin.
+    same in the rows of an origin, and no shuffle may lie between ``with_origin`` and here. A batch is tested as it
+    arrives, so the ``arguments``, which may be large, are neither copied nor kept for an origin that goes on.
     """
     kept = columns_except(rows, ORIGIN, column, *arguments)
     listed = StructField(column, ArrayType(rows.schema[column].dataType))
 
+    def tested(batch: pa.RecordBatch) -> pa.RecordBatch:
+        passes = test(*(batch[name] for name in arguments))
+        outcomes = batch.select([ORIGIN, *kept, column]).append_column(_PASSED, pa.array(passes))
+        # A batch arrives in one buffer, all of which a slice would keep alive.
+        return outcomes.take(np.flatnonzero(passes | _starts_origin(batch)))
+
     def nested(batch: pa.RecordBatch) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.diff(batch[ORIGIN].to_numpy(), prepend=-1))
-        passed = np.flatnonzero(test(*(batch[name] for name in arguments)))
+        starts, passed = np.flatnonzero(_starts_origin(batch)), np.flatnonzero(flags(batch[_PASSED]))
         offsets = np.append(np.searchsorted(passed, starts), len(passed)).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, batch[column].take(passed))
         return pa.record_batch([*(batch[name].take(starts) for name in kept), lists], names=[*kept, column])
 
     def nest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in batches:
+        for batch in map(tested, batches):
             held = pa.concat_batches([*unfinished, batch])
             origins = held[ORIGIN].to_numpy()
             if finished := int(np.searchsorted(origins, origins[-1])):

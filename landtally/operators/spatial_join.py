@@ -249,9 +249,13 @@ def _is_match(
     settled: pa.Array, ours: pa.Array, theirs: pa.Array, must_overlap: pa.Array, reach: float = 0.0
 ) -> np.ndarray:
     """Whether each two tiles come within ``reach`` or, where they must, overlap. A ``settled`` pair has no tiles."""
+
+    @in_steps
+    def examine_where(is_wanted: pa.Array, *columns: pa.Array) -> pa.Array:
+        return _examine(*(column.filter(is_wanted) for column in columns), reach)
+
     is_match, is_open = flags(settled), settled.is_null()
-    doubtful = (column.filter(is_open) for column in (ours, theirs, must_overlap))
-    is_match[flags(is_open)] = flags(in_steps(partial(_examine, reach=reach))(*doubtful))
+    is_match[flags(is_open)] = flags(examine_where(is_open, ours, theirs, must_overlap))
     return is_match
 
 

@@ -2,6 +2,8 @@
 
 import re
 import tracemalloc
+from collections.abc import Callable
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from landtally.batches.decode import decode
 from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
 from landtally.catalogue import batch_jobs
+from landtally.operators.nesting import ORIGIN, nest
 from landtally.operators.shapes import EVERYWHERE, readable
 from landtally.operators.spatial_join import ZoneIndex, _is_match
 from landtally.plans.annual_run import AnnualRun
@@ -22,6 +25,9 @@ from landtally.sources.datasets import HARVEST
 from landtally.sources.warehouse import Warehouse
 from tests.support.plans import plan_text
 
+# A pool must outlive every buffer that came from it.
+POOLS: list[pa.MemoryPool] = []
+
 
 def zigzags(rows: int) -> tuple[pa.Array, pa.Array]:
     """Long lines between short and unreadable ones, and that none of them is a polygon."""
@@ -69,6 +75,43 @@ def test_matching_tiles_takes_no_more_working_memory_for_a_larger_batch():
     assert working_bytes(_is_match, *pairs(500)) < 1.5 * working_bytes(_is_match, *pairs(50))
 
 
+def arrow_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Arrow, which ``tracemalloc`` does not see, hands out at once during some work."""
+    usual = pa.default_memory_pool()
+    POOLS.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(POOLS[-1])
+    try:
+        work()
+        return POOLS[-1].max_memory()
+    finally:
+        pa.set_memory_pool(usual)
+
+
+@pytest.mark.parametrize("pairs_per_feature", [3, 10_000])
+def test_tagging_neither_copies_nor_keeps_the_tiles_of_a_batch(spark, monkeypatch, pairs_per_feature):
+    solid = pa.array([False, True])
+    texts = pa.array([zigzags(4)[0][0].as_py(), "POLYGON ((5 0.5, 9 0.5, 9 9, 5 0.5))"])
+    tiles = cut(decode(texts, solid).flatten(), solid).flatten().field("tile")
+    tested = ["settled", "tile", "other", "must_overlap"]
+    rows = spark.range(0).selectExpr(*(f"id AS {name}" for name in (ORIGIN, "zones", *tested)))
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, function, schema: function)
+    task = nest(rows, "zones", _is_match, *tested)
+
+    def batch(numbers: range) -> pa.RecordBatch:
+        size, origins = len(numbers), [number // pairs_per_feature for number in numbers]
+        pairs = [pa.nulls(size, pa.bool_()), tiles.take([0] * size), tiles.take([1] * size), [False] * size]
+        return pa.record_batch([origins, list(numbers), *pairs], names=rows.columns)
+
+    def peak(size: int) -> int:
+        batches, found = [batch(range(start, start + size)) for start in range(0, 3 * size, size)], []
+        most = arrow_bytes(lambda: found.extend(task(iter(batches))))
+        expected = [list(zones) for zones in batched(range(3 * size), pairs_per_feature)]
+        assert pa.Table.from_batches(found)["zones"].to_pylist() == expected
+        return most
+
+    assert peak(1000) < 1.5 * peak(100)
+
+
 def python_steps(rows) -> int:
     return len(re.findall(r"^\(\d+\) (?:ArrowEvalPython|MapInArrow)", plan_text(rows), re.MULTILINE))
 
