@@ -7,13 +7,14 @@ from itertools import batched
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from landtally.batches.decode import decode
 from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
 from landtally.catalogue import batch_jobs
 from landtally.operators.nesting import ORIGIN, nest
-from landtally.operators.shapes import EVERYWHERE, readable
+from landtally.operators.shapes import EVERYWHERE, readable, unreadable
 from landtally.operators.spatial_join import ZoneIndex, _is_match
 from landtally.plans.annual_run import AnnualRun
 from landtally.reports import builder
@@ -112,6 +113,21 @@ def test_tagging_neither_copies_nor_keeps_the_tiles_of_a_batch(spark, monkeypatc
     assert peak(1000) < 1.5 * peak(100)
 
 
+@pytest.fixture
+def worker_functions(monkeypatch) -> list[Callable]:
+    """The functions of columns that operators hand to Spark's Python workers."""
+    functions, define = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda function, *rest: functions.append(function) or define(function, *rest))
+    return functions
+
+
+def test_finding_unreadable_shapes_does_not_keep_the_readable_ones(spark, worker_functions):
+    texts = spark.createDataFrame(enumerate(zigzags(4)[0].to_pylist()), "objectid bigint, shape string")
+    assert sorted(unreadable(texts, "LINESTRING").collect()) == [(1, None), (3, "LINESTRING (1")]
+    [examine], small, large = worker_functions, zigzags(800), zigzags(8000)
+    assert arrow_bytes(lambda: examine(*large)) < 1.5 * arrow_bytes(lambda: examine(*small))
+
+
 def python_steps(rows) -> int:
     return len(re.findall(r"^\(\d+\) (?:ArrowEvalPython|MapInArrow)", plan_text(rows), re.MULTILINE))
 
