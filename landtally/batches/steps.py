@@ -4,7 +4,7 @@ Spark fills a batch by rows, whether each has five points or thousands, and the
 as working memory. A Python worker keeps the most that it ever needed, and every Python step of a task has its own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import wraps
 
 import numpy as np
@@ -29,14 +29,33 @@ def _row_bytes(column: pa.Array) -> np.ndarray | int:
     return _VALUE_BYTES
 
 
+def _results(function: Callable[..., pa.Array], columns: tuple[pa.Array, ...]) -> Iterator[pa.Array]:
+    for step in steps_of(sum(map(_row_bytes, columns), np.zeros(len(columns[0]))), _STEP_BYTES):
+        yield function(*(column[step] for column in columns))
+
+
 def in_steps(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
     """A ``function`` of columns that treats each row on its own, given a bounded number of bytes and a row at once."""
 
     @wraps(function)
     def stepwise(*columns: pa.Array) -> pa.Array:
-        steps = steps_of(sum(map(_row_bytes, columns), np.zeros(len(columns[0]))), _STEP_BYTES)
-        result = pa.concat_arrays([function(*(column[step] for column in columns)) for step in steps])
+        result = pa.concat_arrays(list(_results(function, columns)))
         pa.default_memory_pool().release_unused()
         return result
 
     return stepwise
+
+
+def streamed(function: Callable[..., pa.Array]) -> Callable[..., Iterator[pa.Array]]:
+    """``in_steps`` for large results: an iterator UDF that hands each step's rows to Spark before it takes the next.
+
+    The ``function`` must take several columns, and a projection can have only one such UDF.
+    """
+
+    def stepwise(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield from _results(function, columns)
+            pa.default_memory_pool().release_unused()
+
+    stepwise.__name__ = function.__name__
+    return stepwise

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landtally.batches.decode import decode
 from landtally.batches.ragged import as_structs, counts_of
-from landtally.batches.steps import in_steps
+from landtally.batches.steps import in_steps, streamed
 from landtally.batches.tiling import cut_into_tiles
 from landtally.functions import tiles, wkt
 from landtally.functions.sql import Sql, clamp, double
@@ -59,7 +59,7 @@ def _wants_polygon(kind: str | None = None) -> Column:
 
 
 def _decoded(kind: str | None) -> Column:
-    return F.arrow_udf(in_steps(decode), f"array<{wkt.GEOM_TYPE}>")("shape", _wants_polygon(kind))
+    return F.arrow_udf(streamed(decode), f"array<{wkt.GEOM_TYPE}>")("shape", _wants_polygon(kind))
 
 
 def attributes_of(shapes: DataFrame) -> list[str]:
@@ -135,9 +135,9 @@ def _measured_cells(texts: pa.Array, solid: pa.Array, cell_size: float, reach: f
     return as_structs(area=geoms.field("area").take(rows), cells=cells.take(rows))
 
 
-def _cells(cell_size: float, reach: float, extent: Box, is_parsed: bool) -> Column:
+def _cells(cell_size: float, reach: float, extent: Box, is_parsed: bool, shares_worker: bool) -> Column:
     """Each shape's cells with their tiles, as an array."""
-    bounds = tuple(extent)
+    bounds, stepwise = tuple(extent), in_steps if shares_worker else streamed
 
     def cut(geoms: pa.Array, solid: pa.Array) -> pa.Array:
         return cut_into_tiles(geoms, solid, cell_size, reach, bounds)
@@ -146,8 +146,8 @@ def _cells(cell_size: float, reach: float, extent: Box, is_parsed: bool) -> Colu
         return _measured_cells(texts, solid, cell_size, reach, bounds).field("cells")
 
     if is_parsed:
-        return F.arrow_udf(in_steps(cut), _CELLS_TYPE)("geom", F.expr(wkt.is_polygon("geom.type")))
-    return F.arrow_udf(in_steps(decode_and_cut), _CELLS_TYPE)("shape", _wants_polygon())
+        return F.arrow_udf(stepwise(cut), _CELLS_TYPE)("geom", F.expr(wkt.is_polygon("geom.type")))
+    return F.arrow_udf(stepwise(decode_and_cut), _CELLS_TYPE)("shape", _wants_polygon())
 
 
 def tile_and_measure(texts: DataFrame, cell_size: float, extent: Box) -> DataFrame:
@@ -155,7 +155,7 @@ def tile_and_measure(texts: DataFrame, cell_size: float, extent: Box) -> DataFra
     bounds = tuple(extent)
 
     @F.arrow_udf(f"struct<area: double, cells: {_CELLS_TYPE}>")
-    @in_steps
+    @streamed
     def measure_and_cut(shapes: pa.Array, solid: pa.Array) -> pa.Array:
         return _measured_cells(shapes, solid, cell_size, 0.0, bounds)
 
@@ -182,7 +182,7 @@ def tile_on_grids(shapes: DataFrame, grids: Sequence[Grid], *, reach: float = 0.
         shapes = with_geometry(shapes).drop("shape")
 
     def cells_on(grid: Grid) -> Column:
-        cells = _cells(grid.cell_size, reach, grid.extent, "geom" in shapes.columns)
+        cells = _cells(grid.cell_size, reach, grid.extent, "geom" in shapes.columns, len(grids) > 1)
         if grid.number == 0:
             return cells
         return F.transform(cells, lambda cell: cell.withField("cell_x", cell.cell_x + grid.first_column))

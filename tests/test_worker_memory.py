@@ -1,8 +1,10 @@
 """What bounds the memory of Python on an executor: few workers to a task, and little work at once in each."""
 
+import inspect
 import re
 import tracemalloc
 from collections.abc import Callable
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from landtally.batches.steps import in_steps
 from landtally.batches.tiling import cut_into_tiles
 from landtally.catalogue import batch_jobs
 from landtally.operators.nesting import ORIGIN, nest
-from landtally.operators.shapes import EVERYWHERE, readable, unreadable
+from landtally.operators.shapes import EVERYWHERE, readable, tile_and_measure, tile_shapes, unreadable
 from landtally.operators.spatial_join import ZoneIndex, _is_match
 from landtally.plans.annual_run import AnnualRun
 from landtally.reports import builder
@@ -117,7 +119,14 @@ def test_tagging_neither_copies_nor_keeps_the_tiles_of_a_batch(spark, monkeypatc
 def worker_functions(monkeypatch) -> list[Callable]:
     """The functions of columns that operators hand to Spark's Python workers."""
     functions, define = [], F.arrow_udf
-    monkeypatch.setattr(F, "arrow_udf", lambda function, *rest: functions.append(function) or define(function, *rest))
+
+    def record(function: Callable | str, result_type: str | None = None) -> Callable:
+        if isinstance(function, str):
+            return partial(record, result_type=function)
+        functions.append(function)
+        return define(function, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", record)
     return functions
 
 
@@ -128,6 +137,26 @@ def test_finding_unreadable_shapes_does_not_keep_the_readable_ones(spark, worker
     assert arrow_bytes(lambda: examine(*large)) < 1.5 * arrow_bytes(lambda: examine(*small))
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [readable, partial(tile_shapes, cell_size=4096), partial(tile_and_measure, cell_size=4096, extent=EVERYWHERE)],
+    ids=["parsing", "tiling", "measuring"],
+)
+def test_a_worker_does_not_gather_the_geometry_of_a_whole_batch(spark, worker_functions, operator):
+    rows = [(*row, "LINESTRING") for row in enumerate(zigzags(1600)[0].to_pylist())]
+    result = operator(spark.createDataFrame(rows, "objectid bigint, shape string, shape_kind string").coalesce(1))
+    sides = "size(tile.sides)" if "tile" in result.columns else "size(geom.pieces[0][0]) - 1"
+    found = result.selectExpr("objectid", f"{sides} AS sides").where("sides > 0")
+    assert sorted(found.collect()) == [(number, 1 if number % 4 else 999) for number in range(0, 1600, 2)]
+    [function] = worker_functions
+
+    def work_through(columns: tuple[pa.Array, pa.Array]) -> None:
+        results = function(iter([columns])) if inspect.isgeneratorfunction(function) else [function(*columns)]
+        assert sum(map(len, results)) == len(columns[0])
+
+    assert arrow_bytes(partial(work_through, zigzags(8000))) < 1.5 * arrow_bytes(partial(work_through, zigzags(1600)))
+
+
 def python_steps(rows) -> int:
     return len(re.findall(r"^\(\d+\) (?:ArrowEvalPython|MapInArrow)", plan_text(rows), re.MULTILINE))
 
