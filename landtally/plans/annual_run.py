@@ -13,10 +13,11 @@ files, and refuses to go on once that has changed.
 """
 
 import logging
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,28 +40,61 @@ log = logging.getLogger(__name__)
 _SOURCES_NOTE = "sources.json"
 
 
+class _Reported(NamedTuple):
+    """A dataset's number of labels, and frames that hold its ``labels`` and its ``rows`` among others."""
+
+    label_count: int
+    labels: DataFrame
+    rows: DataFrame
+
+
 class Attempt:
-    """One attempt at the datasets that a run has not finished yet."""
+    """One attempt at the ``pending`` datasets of a run. A report is worked out when it is first needed."""
 
-    def __init__(self, number: int, reports: Reports, outputs: YearOutputs, notes: Folder):
-        self._number, self._reports, self._outputs, self._notes = number, reports, outputs, notes
-        self._labels, self._label_counts = counted_labels(reports)
+    def __init__(
+        self,
+        number: int,
+        pending: Sequence[Dataset],
+        build: Callable[[Sequence[Dataset]], Reports],
+        outputs: YearOutputs,
+        notes: Folder,
+    ):
+        self._number, self._pending, self._build, self._outputs, self._notes = number, pending, build, outputs, notes
+        self._reported: dict[str, _Reported] = {}
+        self._working_out = threading.Lock()
+
+    def work_out(self, datasets: Sequence[Dataset]) -> None:
+        """Build the reports that these datasets still lack, together, so that they share one boundary index."""
+        with self._working_out:
+            if lacking := [dataset for dataset in datasets if dataset.name not in self._reported]:
+                reports = self._build(lacking)
+                labels, counts = counted_labels(reports)
+                for dataset in lacking:
+                    rows = reports.rows() if dataset == ROADS else labels
+                    self._reported[dataset.name] = _Reported(counts[dataset.name], labels, rows)
+
+    def _report(self, dataset: Dataset) -> _Reported:
+        """Roads take a pass of their own, and all other datasets share one."""
+        self.work_out([other for other in self._pending if (other == ROADS) == (dataset == ROADS)])
+        return self._reported[dataset.name]
 
     def write_table(self, dataset: Dataset) -> None:
         """Write a dataset's report table, unless it is empty or an earlier attempt completed it."""
-        if self._label_counts[dataset.name] and not self._outputs.table(dataset).has_files():
-            self._outputs.write_table(dataset, self._reports.rows() if dataset == ROADS else self._labels)
+        if dataset in self._pending and not self._outputs.table(dataset).has_files():
+            if (report := self._report(dataset)).label_count:
+                self._outputs.write_table(dataset, report.rows)
 
     def write_map(self, dataset: Dataset) -> None:
         """Write a dataset's map features, unless it is empty or an earlier attempt completed them."""
-        if self._label_counts[dataset.name] and not self._outputs.map(dataset).has_files():
-            self._outputs.write_map(dataset, self._labels)
+        if dataset in self._pending and not self._outputs.map(dataset).has_files():
+            if (report := self._report(dataset)).label_count:
+                self._outputs.write_map(dataset, report.labels)
 
     def finish(self, dataset: Dataset) -> None:
         """Write whatever a dataset still lacks, then record it as finished."""
-        if not self._label_counts[dataset.name]:
+        if dataset in self._pending and not self._report(dataset).label_count:
             log.warning("%s has nothing to report; no table or map features are written", dataset.name)
-        concurrently(self._labels.sparkSession, [partial(self.write_table, dataset), partial(self.write_map, dataset)])
+        concurrently(self._outputs.spark, [partial(self.write_table, dataset), partial(self.write_map, dataset)])
         self._notes.write_note(f"{dataset.name}.json", {"finished_in": self._number})
 
 
@@ -134,19 +168,20 @@ class AnnualRun:
             self.rejects.write(unreadable(sources.shape_texts(TABLES)))
 
     def begin_attempt(self) -> Attempt:
-        """Check the sources, set unreadable shapes aside and work out the reports that are still pending."""
+        """Check the sources and set unreadable shapes aside, ready for the datasets that are still pending."""
         datasets = self.pending()
         sources = self._recorded_sources() if self._notes.has(_SOURCES_NOTE) else self._first_sources()
         number = 1 + sum(name.startswith("attempt-") for name in self._notes.names())
         self._notes.write_note(f"attempt-{number}.json", self._parameters)
-        steps = [partial(Reports, sources, self._scope, datasets), partial(self._set_unreadable_shapes_aside, sources)]
-        reports, _ = concurrently(self._spark, steps)
-        return Attempt(number, reports, YearOutputs(sources, self.outputs.folder, self._year), self._notes)
+        self._set_unreadable_shapes_aside(sources)
+        outputs = YearOutputs(sources, self.outputs.folder, self._year)
+        return Attempt(number, datasets, partial(Reports, sources, self._scope), outputs, self._notes)
 
     def complete(self) -> None:
         """Finish every pending dataset. On a finished run this changes nothing."""
         if datasets := self.pending():
             attempt = self.begin_attempt()
+            attempt.work_out(datasets)
             concurrently(self._spark, [partial(attempt.finish, dataset) for dataset in datasets])
 
     def _finished_in(self, dataset: Dataset) -> int | None:

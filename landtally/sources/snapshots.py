@@ -13,9 +13,11 @@ from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from landtally.files import Folder
+from landtally.functions.sql import Sql
+from landtally.operators.frames import named
 from landtally.session import concurrently
 from landtally.sources.schemas import TABLES, SourceError, Table
 from landtally.sources.warehouse import Warehouse
@@ -30,6 +32,11 @@ class Snapshot(NamedTuple):
     remarks: dict[str, Any]
 
 
+def _digest_of(table: Table) -> Sql:
+    """A text that depends on all values of all rows, but not on their order or on the files they are in."""
+    return f"concat_ws(':', count(*), {table.checksum})"
+
+
 class Snapshots:
     """The snapshots in one folder. They stay valid if the folder is moved as a whole."""
 
@@ -42,9 +49,8 @@ class Snapshots:
         return [name.removesuffix(".json") for name in self._notes.names() if name.endswith(".json")]
 
     def _digest(self, table: Table, copy: str) -> str:
-        """A text that depends on all values of all rows, but not on their order or on the files they are in."""
         rows = Warehouse(self._spark, self.folder, table_paths={table.name: copy}).table(table)
-        return rows.selectExpr(f"concat_ws(':', count(*), {table.checksum})").first()[0]
+        return rows.selectExpr(_digest_of(table)).first()[0]
 
     def _is_intact(self, table: Table, entry: dict[str, str]) -> bool:
         try:
@@ -67,9 +73,9 @@ class Snapshots:
             entry, state = earlier.get(table.name), states.get(table.name)
             if entry and entry["source"] == state and self._is_intact(table, entry):
                 return entry
-            copy = f"copies/{table.name}-{uuid.uuid4().hex[:8]}"
-            live.table(table).write.parquet(f"{self.folder}/{copy}")
-            return {"copy": copy, "source": state, "digest": self._digest(table, copy)}
+            copy, copied = f"copies/{table.name}-{uuid.uuid4().hex[:8]}", Observation()
+            live.table(table).observe(copied, *named(digest=_digest_of(table))).write.parquet(f"{self.folder}/{copy}")
+            return {"copy": copy, "source": state, "digest": copied.get["digest"]}
 
         entries = concurrently(self._spark, [partial(keep, table) for table in TABLES])
         live.require_unchanged(states, "while a snapshot was being taken")

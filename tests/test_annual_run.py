@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from landtally.cli import main
+from landtally.plans import annual_run
 from landtally.plans.annual_run import AnnualRun, annual_report_run
 from landtally.plans.comparisons import report_tolerance_audit
 from landtally.plans.yearly_reports import harvest_report, map_features_export
@@ -63,6 +64,26 @@ def two_labels(tmp_path) -> str:
     return write_warehouse(tmp_path / "warehouse", rows)
 
 
+@pytest.fixture
+def built(monkeypatch) -> list[list[str]]:
+    """The datasets of each set of reports that an annual run builds."""
+    names, build = [], annual_run.Reports
+
+    def recording(warehouse, scope, datasets):
+        names.append([dataset.name for dataset in datasets])
+        return build(warehouse, scope, datasets)
+
+    monkeypatch.setattr(annual_run, "Reports", recording)
+    return names
+
+
+def test_an_attempt_builds_a_report_only_when_it_is_needed_and_only_once(spark, two_labels, tmp_path, built):
+    attempt = AnnualRun(Warehouse(spark, two_labels), f"{tmp_path}/out", organisation=ORGANISATION).begin_attempt()
+    attempt.finish(HARVEST)
+    attempt.finish(SPECIAL_USE)
+    assert built == [[dataset.name for dataset in DATASETS if dataset != ROADS]]
+
+
 def test_an_interrupted_run_is_completed_without_redoing_or_doubling_anything(spark, awkward, tmp_path):
     run = AnnualRun(Warehouse(spark, awkward.folder), str(tmp_path))
     attempt = run.begin_attempt()

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from landtally.plans.annual_run import AnnualRun, replay_run
 from landtally.plans.comparisons import report_drift
 from landtally.reports.outputs import YearOutputs
 from landtally.sources.datasets import DATASETS, HARVEST
-from landtally.sources.schemas import SourceError
+from landtally.sources.schemas import TABLES, SourceError
 from landtally.sources.snapshots import Snapshots
 from landtally.sources.warehouse import Warehouse
 from tests.support import expected_reports
@@ -110,3 +111,18 @@ def test_a_change_while_pinning_leaves_no_snapshot(spark, tmp_path, monkeypatch)
     with pytest.raises(SourceError, match="changed while a snapshot was being taken"):
         snapshots.pin(live)
     assert snapshots.names() == []
+
+
+def test_pinning_reads_no_copy_back_and_its_digests_hold_for_odd_rows(spark, tmp_path, monkeypatch):
+    twice = [{"objectid": 1, "map_label": "A1 1", "shape": ""}] * 2
+    rows = {"harvest_auth": twice, "harvest_amend": [{}, {}], "road_lines": [{"objectid": None, "revision_count": 1}]}
+    (tmp_path / "nations.csv").write_text("objectid,fn_area_r,shape\n1,,POLYGON EMPTY\n")
+    live = Warehouse(spark, write_warehouse(tmp_path / "live", rows)).with_nation_layer(f"{tmp_path}/nations.csv")
+    snapshots, folders_read, read = Snapshots(spark, f"{tmp_path}/pins"), [], Warehouse.table
+    monkeypatch.setattr(Warehouse, "table", lambda self, table: folders_read.append(self.folder) or read(self, table))
+
+    name = snapshots.pin(live).name
+    assert folders_read == [live.folder] * len(TABLES)
+    opened = snapshots.open(name).warehouse
+    for table in TABLES:
+        assert Counter(opened.table(table).collect()) == Counter(live.table(table).collect())
