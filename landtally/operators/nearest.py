nearest_road_to_block: send few shapes to a second block of roads

Symptom: The query shuffled nine times the size of its input, most of it harvest shapes on their way to further blocks of road sides.
Evidence: On 0.05 GB it wrote and read 451 MB of shuffle. One box around a stretch of the Z curve covers much empty ground, so 118,206 shapes made 371,087 further visits (127 MB), after all of them had been shuffled again by id (42 MB).
Fix: A block is now boxed by the few quadtree cells it has sides in, and the first search hands back only the shapes that another block could still match. The second search joins just those.
Effect: at 1 GB of input CPU 1366 -> 1116 s, shuffle 3.99 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 155 -> 143 MB; at 6 GB of input CPU 5759 -> 5124 s, shuffle 23.78 -> 14.81 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 319 MB; with hot keys, at 1 GB of input CPU 1271 -> 1257 s, shuffle 3.99 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 155 -> 143 MB.

@@ -3,25 +3,28 @@
 The sides of the targets are sorted along a Z curve and cut into blocks of equal size, over which stands
 a tree of boxes, one table per level. All probes descend it together, one join per level. At each level
 the distance to a known target point bounds a probe's search, and boxes beyond that bound are dropped.
-A remote probe thus visits a few boxes per level instead of everything within a growing radius.
+A remote probe thus visits a few boxes per level instead of everything within a growing radius. Where the
+curve jumps, a block's box covers ground far from its sides, so the tree ends in a few tight boxes per block.
 
-A probe is then sent to its most promising block, which gives an exact distance, and only after that to
-the other blocks within that distance. A block answers with its best side, so however many targets are
-piled up, no row is made for the others.
+A probe is then sent to its most promising block, which gives an exact distance. Only if other blocks lie
+within that distance is its shape handed back and sent on to them. A block answers with its best side, so
+however many targets are piled up, no row is made for the others.
 """
 
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landtally.batches.closest import closest_sides
 from landtally.batches.refine import Tiles
 from landtally.batches.sides import Sides
 from landtally.functions import sides, tiles
 from landtally.functions.projection import z_order
-from landtally.functions.sql import double, let, record
+from landtally.functions.sql import Sql, double, let, record
 from landtally.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_EDGES
 from landtally.operators.frames import derive, derive_once, named, no_rows
 from landtally.operators.skew import lookup_join, salt_sides, task_count
@@ -33,9 +36,15 @@ _NODE_BYTES = 96
 # A block holds this share of the edges that fit into a task, since its search tree is built there too.
 _BLOCK_SHARE = 1 / 64
 
+# A block's stretch of the curve is as long as two to four of the quadtree cells by which its sides are boxed.
+_CELL_BITS = 2
+
 # A box of the tree, and one point of a target in it.
 _BOX = ("xmin", "ymin", "xmax", "ymax", "x", "y")
 
+_FOUND = "probe bigint, target bigint, distance double"
+_UNBOUNDED = "double('Infinity')"
+
 
 def _piece_boxes(probes: DataFrame) -> DataFrame:
     """The box of every piece, and one of its points."""
@@ -64,45 +73,66 @@ def _ranked_sides(targets: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _block_boxes(blocked: DataFrame, block_size: int) -> DataFrame:
-    """The leaves of the tree, ranked by block."""
+    """The leaves of the tree, ranked by block: a box for each ``cell`` of the curve in which the block has sides."""
+    shift = f"greatest(length(bin(max(place) - min(place))) - {_CELL_BITS}, 0)"
+    shifts = broadcast_if_small(blocked.groupBy("block").agg(*named(shift=shift)))
     edges = {f"{axis}min": f"min(least({axis}1, {axis}2))" for axis in "xy"}
     edges |= {f"{axis}max": f"max(greatest({axis}1, {axis}2))" for axis in "xy"}
     middle = {axis: f"min_by({axis}1, pmod(rank - {block_size // 2}, {block_size}))" for axis in "xy"}
-    return checkpoint(blocked.groupBy("block").agg(*named(**edges, **middle)).withColumnRenamed("block", "rank"))
+    cells = blocked.join(shifts, "block").groupBy("block", *named(cell="shiftright(place, shift)"))
+    return checkpoint(cells.agg(*named(**edges, **middle)).withColumnRenamed("block", "rank"))
 
 
 def _level(leaves: DataFrame, span: int) -> DataFrame:
-    """The tree's boxes over ``span`` leaves each, as ``child`` of the ``node`` above."""
+    """The tree's boxes over ``span`` blocks each, as ``child`` of the ``node`` above."""
     edges = {edge: f"{edge[1:]}({edge})" for edge in _BOX[:4]}
-    middle = {axis: f"min_by({axis}, pmod(rank - {span // 2}, {span}))" for axis in "xy"}
+    middle = {axis: f"min_by({axis}, struct(pmod(rank - {span // 2}, {span}), -cell))" for axis in "xy"}
     boxes = leaves.groupBy(*named(child=f"rank DIV {span}")).agg(*named(**edges, **middle))
     return derive(boxes, node=f"child DIV {_FAN_OUT}")
 
 
-def _within_bound(visits: DataFrame, probe_columns: list[str], slack: float) -> DataFrame:
-    """Keep the visits to boxes that may hold the nearest target, and step down into them.
+def _with_boxes(visits: DataFrame, boxes: DataFrame, box_count: float) -> DataFrame:
+    """Each visit to a ``node`` with the ``boxes`` below it, of which there are at most ``box_count`` in all."""
+    if box_count * _NODE_BYTES <= BROADCAST_BYTES.of(visits.sparkSession):
+        return visits.join(F.broadcast(boxes), "node")
+    return lookup_join(checkpoint(visits), boxes.hint("merge"), ["node"])
 
-    The probe's bound from the level above, ``at_most``, rules out most boxes before it is tightened.
-    """
+
+def _may_hold_nearest(slack: float) -> Sql:
+    return f"gap <= at_most + {double(slack)}"
+
+
+def _measured(visits: DataFrame, slack: float) -> DataFrame:
+    """The visits that the probe's bound, ``at_most``, allows, with the distances to the box and its known point."""
     gaps = [f"greatest({axis}min - probe_{axis}max, probe_{axis}min - {axis}max, 0D)" for axis in "xy"]
     measured = derive(
         visits,
         gap=f"sqrt(power({gaps[0]}, 2) + power({gaps[1]}, 2))",
         to_known_point="sqrt(power(x - probe_x, 2) + power(y - probe_y, 2))",
     )
-    may_hold_nearest = f"gap <= at_most + {double(slack)}"
+    return measured.where(_may_hold_nearest(slack))
+
+
+def _within_bound(visits: DataFrame, probe_columns: list[str], slack: float) -> DataFrame:
+    """Keep the visits to boxes that may hold the nearest target, and step down into them.
+
+    The probe's bound from the level above, ``at_most``, rules out most boxes before it is tightened.
+    """
     tightened = "min(least(at_most, to_known_point)) OVER (PARTITION BY probe)"
-    bounded = derive(measured.where(may_hold_nearest), at_most=tightened)
-    return bounded.where(may_hold_nearest).selectExpr(*probe_columns, "child AS node", "gap", "to_known_point")
+    bounded = derive(_measured(visits, slack), at_most=tightened)
+    return bounded.where(_may_hold_nearest(slack)).selectExpr(*probe_columns, "child AS node")
 
 
-def _candidate_blocks(probes: DataFrame, leaves: DataFrame, leaf_count: int, slack: float) -> DataFrame:
-    """Each ``probe`` with every ``block`` that may hold its nearest target, the ``gap`` to it and its ``turn``."""
-    unbounded = derive(_piece_boxes(probes), at_most="double('Infinity')")
+def _candidate_blocks(probes: DataFrame, leaves: DataFrame, block_count: int, slack: float) -> DataFrame:
+    """Each ``probe`` with every ``block`` that may hold its nearest target, the ``gap`` to it and its ``turn``.
+
+    The gap is that to the block's nearest leaf. ``next_gap`` is the one of the next turn, if there is any.
+    """
+    unbounded = derive(_piece_boxes(probes), at_most=_UNBOUNDED)
     boxes = unbounded.repartition(task_count(probes), "probe")
 
     span = 1
-    while span * _FAN_OUT < leaf_count:
+    while span * _FAN_OUT < block_count:
         span *= _FAN_OUT
     top = [
         record(child=f"{box.child}L", **{name: double(box[name]) for name in _BOX})
@@ -111,50 +141,58 @@ def _candidate_blocks(probes: DataFrame, leaves: DataFrame, leaf_count: int, sla
     visits = _within_bound(boxes.selectExpr("*", f"inline(array({', '.join(top)}))"), boxes.columns, slack)
     while span > 1:
         span //= _FAN_OUT
-        if leaf_count / span * _NODE_BYTES <= BROADCAST_BYTES.of(probes.sparkSession):
-            visits = visits.join(F.broadcast(_level(leaves, span)), "node")
-        else:
-            visits = lookup_join(checkpoint(visits), _level(leaves, span).hint("merge"), ["node"])
-        visits = _within_bound(visits, boxes.columns, slack)
-    blocks = visits.groupBy("probe", *named(block="node")).agg(*named(gap="min(gap)", promise="min(to_known_point)"))
-    return derive(blocks, turn="row_number() OVER (PARTITION BY probe ORDER BY gap, promise, block)").drop("promise")
+        visits = _within_bound(_with_boxes(visits, _level(leaves, span), block_count / span), boxes.columns, slack)
+    visits = _with_boxes(visits, leaves.selectExpr("rank AS node", *_BOX), block_count * (2**_CELL_BITS + 1))
+    by_block = _measured(visits, slack).groupBy("probe", *named(block="node"))
+    blocks = by_block.agg(*named(gap="min(gap)", promise="min(to_known_point)"))
+    in_turn = "OVER (PARTITION BY probe ORDER BY gap, promise, block)"
+    return derive(blocks, turn=f"row_number() {in_turn}", next_gap=f"lead(gap) {in_turn}").drop("promise")
 
 
-def _search(visits: DataFrame, probes: DataFrame, blocked: DataFrame, tie: float) -> DataFrame:
-    """What each ``probe`` finds in the ``block`` it visits, up to ``at_most`` away: ``target`` and ``distance``."""
+def _search(visits: DataFrame, shapes: DataFrame, blocked: DataFrame, tie: float) -> DataFrame:
+    """What each ``probe`` finds in the ``block`` it visits, up to ``at_most`` away: ``target`` and ``distance``.
+
+    If a block that is ``next_gap`` away could still match its best find, that row also has its ``tile`` of ``shapes``.
+    """
 
     def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
         *ends, target = (column.to_numpy() for column in block.select([*sides.FIELDS, "target"]).sort_by("target"))
-        shapes = Tiles(visitors["tile"].combine_chunks())
-        row, side, distance = closest_sides(shapes, visitors["at_most"].to_numpy(), Sides(*ends), tie)
-        return pa.table({"probe": visitors["probe"].take(row), "target": target[side], "distance": distance})
-
-    visits, tasks = checkpoint(visits), task_count(probes)
-    salts = visits.groupBy("block").agg(*named(salts=f"ceil(count(*) / {HOT_KEY_ROWS.of(probes.sparkSession)})"))
+        tile = visitors["tile"].combine_chunks()
+        row, side, distance = closest_sides(Tiles(tile), visitors["at_most"].to_numpy(), Sides(*ends), tie)
+        goes_on = (np.diff(row, prepend=-1) != 0) & (visitors["next_gap"].to_numpy()[row] <= distance + 2 * tie)
+        finds = {"probe": visitors["probe"].take(row), "target": target[side], "distance": distance}
+        return pa.table({**finds, "tile": tile.take(pa.array(row, mask=~goes_on))})
+
+    visits, tasks = checkpoint(visits), task_count(shapes)
+    salts = visits.groupBy("block").agg(*named(salts=f"ceil(count(*) / {HOT_KEY_ROWS.of(shapes.sparkSession)})"))
     salts = broadcast_if_small(salts)
     visitors, held = salt_sides(visits.join(salts, "block"), blocked.join(salts, "block"), "salts", "salt")
-    shapes = derive_once(probes, tile=tiles.whole("geom")).drop("geom").hint("merge")
-    visitors = visitors.join(shapes, "probe").repartition(tasks, "block", "salt").groupBy("block", "salt")
+    visitors = visitors.join(shapes.hint("merge"), "probe").repartition(tasks, "block", "salt").groupBy("block", "salt")
     held = held.selectExpr("block AS home", "salt AS copy", "target", *sides.FIELDS).repartition(tasks, "home", "copy")
     found = visitors.cogroup(held.groupBy("home", "copy"))
-    return found.applyInArrow(search, "probe bigint, target bigint, distance double")
+    return found.applyInArrow(search, StructType.fromDDL(_FOUND).add("tile", shapes.schema["tile"].dataType))
 
 
 def contenders(probes: DataFrame, targets: DataFrame, tie: float) -> DataFrame:
     """A few rows of ``probe``, ``target`` and ``distance`` for each probe, among them those that decide ``nearest``."""
     ranked, side_count = _ranked_sides(targets)
     if side_count == 0:
-        return no_rows(probes.sparkSession, "probe bigint, target bigint, distance double")
+        return no_rows(probes.sparkSession, _FOUND)
     block_size = max(int(TASK_EDGES.of(probes.sparkSession) * _BLOCK_SHARE), _FAN_OUT)
     blocked = derive(ranked, block=f"rank DIV {block_size}")
-    leaves, leaf_count = _block_boxes(blocked, block_size), -(-side_count // block_size)
-    candidates = checkpoint(_candidate_blocks(probes, leaves, leaf_count, 2 * tie))
-
-    first_visits = candidates.where("turn = 1").selectExpr("probe", "block", "double('Infinity') AS at_most")
-    first = checkpoint(_search(first_visits, probes, blocked, tie))
-    bounded = candidates.join(first.groupBy("probe").agg(*named(at_most="min(distance)")), "probe")
-    further_visits = bounded.where(f"turn > 1 AND gap <= at_most + {double(2 * tie)}").drop("turn", "gap")
-    return first.unionByName(_search(further_visits, probes, blocked, tie))
+    leaves, block_count = _block_boxes(blocked, block_size), -(-side_count // block_size)
+    candidates = checkpoint(_candidate_blocks(probes, leaves, block_count, 2 * tie))
+
+    shapes = derive_once(probes, tile=tiles.whole("geom")).drop("geom")
+    first_visits = candidates.where("turn = 1").select("probe", "block", "next_gap", *named(at_most=_UNBOUNDED))
+    first = checkpoint(_search(first_visits, shapes, blocked, tie))
+
+    unsettled = first.where("tile IS NOT NULL")
+    bounds = unsettled.groupBy("probe").agg(*named(at_most="min(distance)"))
+    bounded = candidates.where("turn > 1").join(bounds, "probe").where(_may_hold_nearest(2 * tie))
+    further_visits = bounded.selectExpr("probe", "block", "double(NULL) AS next_gap", "at_most")
+    further = _search(further_visits, unsettled.select("probe", "tile"), blocked, tie)
+    return first.drop("tile").unionByName(further.drop("tile"))
 
 
 def nearest(probes: DataFrame, targets: DataFrame, tie: float = 1e-6) -> DataFrame:

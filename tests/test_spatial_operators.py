@@ -7,15 +7,17 @@ from collections import Counter
 
 import pytest
 
+from landtally import limits
 from landtally.catalogue import batch_jobs
 from landtally.functions.wkt import LINE, POLYGON
+from landtally.operators import nearest as nearest_module
 from landtally.operators.buffer import buffered_area
 from landtally.operators.crossings import self_crossings
 from landtally.operators.dissolve import covered_area
 from landtally.operators.nearest import contenders, nearest
 from landtally.operators.overlay import common_area, common_length
 from landtally.operators.rebuild import repair
-from landtally.operators.shapes import with_geometry
+from landtally.operators.shapes import readable, with_geometry
 from landtally.operators.spatial_join import ZoneIndex, meeting, spatial_join
 from landtally.plans.slivers import boundary_sliver_cleanup
 from landtally.plans.tags import label_landscape_units, label_nation_names
@@ -303,6 +305,36 @@ def test_the_nearest_target_may_be_far_and_ties_go_to_the_lowest_id(spark):
     ]
 
 
+def test_only_shapes_that_their_first_block_leaves_unsettled_are_sent_on(spark, configure, monkeypatch):
+    configure({limits.TASK_EDGES.key: "30"})
+    places = {20 * x + y: (1000 * x, 1000 * y) for x in range(20) for y in range(20)}
+    lines = {n: f"LINESTRING ({x} {y}, {x + 10} {y})" for n, (x, y) in places.items()}
+    blocks = {n: box(x, y + 5, x + 10, y + 15) for n, (x, y) in places.items()}
+    between = {1000 + n: box(x + 400, y, x + 610, y + 10) for n, (x, y) in places.items() if y == 0}
+    sent, search = [], nearest_module._search
+
+    def counting(visits, sent_shapes, *others):
+        sent.append((visits.count(), sent_shapes.count()))
+        return search(visits, sent_shapes, *others)
+
+    monkeypatch.setattr(nearest_module, "_search", counting)
+    found = nearest(shapes(spark, "probe", blocks | between), shapes(spark, "target", lines, LINE)).collect()
+    assert sorted(found) == [(n, n, 5) for n in blocks] + [(n, n - 1000, 390) for n in between]
+    first, further = sent
+    assert first == (420, 420) and 0 < min(further) and max(further) < len(blocks) / 5
+
+
+def test_nearest_pools_the_shapes_of_a_repeated_id_and_skips_a_null_one(spark, configure):
+    configure({limits.TASK_EDGES.key: "30"})
+    lines = {n: f"LINESTRING ({1000 * n} 0, {1000 * n} 10)" for n in range(100)}
+    rows = [(1, box(100, 0, 110, 10)), (1, box(90_020, 0, 90_030, 10)), (None, box(0, 0, 9, 9)), (2, "POLYGON EMPTY")]
+    rows += [(3, box(15_400, 0, 15_600, 10))] * 2
+    probes = readable(spark.createDataFrame(rows, "probe bigint, shape string"), POLYGON)
+    targets = shapes(spark, "target", lines, LINE)
+    assert sorted(nearest(probes, targets).collect()) == [(1, 90, 20), (3, 15, 400)]
+    assert nearest(probes.limit(0), targets).isEmpty() and nearest(probes, targets.limit(0)).isEmpty()
+
+
 def test_only_outlines_that_overstep_by_a_sliver_are_snapped(spark, tmp_path):
     units = {
         "West": "POLYGON ((0 0, 1000 0, 1000.3 500, 1000 1000, 0 1000, 0 0))",
