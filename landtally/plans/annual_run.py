@@ -6,6 +6,7 @@ The output folder records the run's progress, so starting it again completes it:
     maps/<dataset>_<year>        its GeoJSON Features
     rejects/shapes_<year>        the sources' shapes that could not be read
     _run_<year>/                 notes on the sources, on each attempt and on each finished dataset
+    _run_<year>/labels           the reports other than roads as an attempt worked them out, for the next attempt
 
 All datasets of a run come from the same state of the warehouse. A run that is given a folder for snapshots pins its
 sources there, and can be finished and replayed whatever becomes of them. Any other run only notes the state of their
@@ -20,6 +21,7 @@ from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landtally.files import Folder
 from landtally.operators.frames import literal_rows, named, union_all
@@ -33,7 +35,7 @@ from landtally.sources.datasets import DATASETS, ROADS, Dataset
 from landtally.sources.schemas import TABLES
 from landtally.sources.snapshots import Snapshot, Snapshots
 from landtally.sources.warehouse import Warehouse
-from landtally.workspace import new_folder
+from landtally.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,18 +62,36 @@ class Attempt:
         notes: Folder,
     ):
         self._number, self._pending, self._build, self._outputs, self._notes = number, pending, build, outputs, notes
+        self._kept_labels = VersionedTable(outputs.spark, f"{notes.path}/labels")
         self._reported: dict[str, _Reported] = {}
         self._working_out = threading.Lock()
 
+    def _build_reports(self, datasets: Sequence[Dataset]) -> None:
+        """Build reports and keep their labels. The road report has more rows than labels, so it is not kept."""
+        reports = self._build(datasets)
+        labels, counts = counted_labels(reports)
+        if kept := {dataset.name: counts[dataset.name] for dataset in datasets if dataset != ROADS}:
+            self._kept_labels.write(labels.where(F.col("dataset").isin(*kept)), partition_by=["dataset"], **kept)
+        for dataset in datasets:
+            rows = reports.rows() if dataset == ROADS else labels
+            self._reported[dataset.name] = _Reported(counts[dataset.name], labels, rows)
+
+    def _take_up_kept_labels(self, datasets: Sequence[Dataset]) -> None:
+        counts = self._kept_labels.remarks()
+        if names := [dataset.name for dataset in datasets if dataset.name in counts]:
+            labels = checkpoint(self._kept_labels.read().where(F.col("dataset").isin(names)))
+            self._reported |= {name: _Reported(counts[name], labels, labels) for name in names}
+
+    def _lacking(self, datasets: Sequence[Dataset]) -> list[Dataset]:
+        return [dataset for dataset in datasets if dataset.name not in self._reported]
+
     def work_out(self, datasets: Sequence[Dataset]) -> None:
-        """Build the reports that these datasets still lack, together, so that they share one boundary index."""
+        """Take these datasets' reports over from an earlier attempt, and build the rest on one boundary index."""
         with self._working_out:
-            if lacking := [dataset for dataset in datasets if dataset.name not in self._reported]:
-                reports = self._build(lacking)
-                labels, counts = counted_labels(reports)
-                for dataset in lacking:
-                    rows = reports.rows() if dataset == ROADS else labels
-                    self._reported[dataset.name] = _Reported(counts[dataset.name], labels, rows)
+            if lacking := self._lacking(datasets):
+                self._take_up_kept_labels(lacking)
+            if lacking := self._lacking(datasets):
+                self._build_reports(lacking)
 
     def _report(self, dataset: Dataset) -> _Reported:
         """Roads take a pass of their own, and all other datasets share one."""

@@ -1,6 +1,7 @@
 """The annual run, its restart, its options and what it leaves in the output folder."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +20,7 @@ from landtally.sources.datasets import DATASETS, HARVEST, ROADS, SPECIAL_USE
 from landtally.sources.schemas import SourceError
 from landtally.sources.warehouse import Warehouse
 from tests.support import expected_reports
-from tests.support.awkward import polygon_text, rectangle
+from tests.support.awkward import awkward_rows, polygon_text, rectangle
 from tests.support.columns import assert_columns
 from tests.support.compare import assert_same_rows
 from tests.support.counterparts import assert_right
@@ -84,6 +85,32 @@ def test_an_attempt_builds_a_report_only_when_it_is_needed_and_only_once(spark,
     assert built == [[dataset.name for dataset in DATASETS if dataset != ROADS]]
 
 
+@pytest.mark.parametrize("has_rows", [True, False])
+def test_a_resumed_run_takes_over_the_labels_and_writes_what_an_uninterrupted_one_does(
+    spark, tmp_path, built, has_rows
+):
+    rows = awkward_rows() if has_rows else {}
+    for name in ("special_use_poly", "recreation_poly", "recreation_lines") if has_rows else ():
+        rows[name] += [*rows[name][::3], *(row | {"shape": None, "file_status_code": None} for row in rows[name][::4])]
+    warehouse = Warehouse(spark, write_warehouse(tmp_path / "warehouse", rows))
+    attempt = AnnualRun(warehouse, f"{tmp_path}/resumed").begin_attempt()
+    attempt.finish(HARVEST)
+    attempt.write_table(SPECIAL_USE)
+
+    built.clear()
+    resumed, whole = (AnnualRun(warehouse, f"{tmp_path}/{name}") for name in ("resumed", "whole"))
+    resumed.complete()
+    whole.complete()
+    assert built == [[ROADS.name], [dataset.name for dataset in DATASETS]]
+    for dataset in DATASETS:
+        for part in (YearOutputs.table, YearOutputs.map):
+            ours, theirs = part(resumed.outputs, dataset), part(whole.outputs, dataset)
+            assert ours.has_files() == theirs.has_files() == has_rows
+            if has_rows:
+                assert ours.read().dtypes == theirs.read().dtypes
+                assert Counter(ours.read().collect()) == Counter(theirs.read().collect())
+
+
 def test_an_interrupted_run_is_completed_without_redoing_or_doubling_anything(spark, awkward, tmp_path):
     run = AnnualRun(Warehouse(spark, awkward.folder), str(tmp_path))
     attempt = run.begin_attempt()
